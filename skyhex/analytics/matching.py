@@ -9,9 +9,9 @@ from skyhex.curation.hits import weather_as_of
 from skyhex.curation.states import distinct_states
 from skyhex.curation.weather import fresh_fields, observations
 from skyhex.functions import clock
+from skyhex.functions.grid import with_adjacent_cells
 from skyhex.operators.keyed import first_per_key, lookup, with_presence
 from skyhex.operators.ranking import with_share
-from skyhex.operators.spatial import with_adjacent_cells
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.tables import WEATHER_HISTORY
 
@@ -74,27 +74,23 @@ def neighbour_weather(
     states: DataFrame, history: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each state with the nearest weather of its cell or, failing that, ``borrowed`` next door."""
-    observed = observations(history.where(F.col("weather").isNotNull()), "label")
-    offered = with_adjacent_cells(observed, "served", include_own=True).withColumnsRenamed(
-        {"cell": "weather_cell", "served": "cell"}
+    history = history.where(F.col("weather").isNotNull())
+    observed = observations(history)
+    lent = with_adjacent_cells(observed, "neighbour", include_own=False).select(
+        "history_id", F.col("neighbour").alias("cell"), "fetched_at"
     )
-    borrowed = F.col("weather_cell") != F.col("cell")
-    own = weather_as_of(observed.withColumn("weather_cell", F.col("cell")), settings.match_tolerance)
-    adjacent = weather_as_of(offered.where(borrowed).select(own.observations.columns), own.tolerance)
+    own = weather_as_of(observed.select(lent.columns), settings.match_tolerance)
+    adjacent = weather_as_of(lent, settings.match_tolerance)
 
+    sources = observations(history, "label").withColumnRenamed("cell", "weather_cell")
     matches = (
         adjacent.nearest(own.nearest(own.instants_of(states), "own"), "adjacent")
-        .withColumn("match", F.coalesce("own", "adjacent"))
-        .where(F.col("match").isNotNull())
-        .select("cell", "ts", "match.*")
-    )
-    return (
-        distinct_states(states)
-        .join(matches, ["cell", "ts"])
-        .select(
-            "icao24", "ts", "cell", "history_id", "weather_cell", borrowed.alias("borrowed"), "label"
-        )
+        .select("cell", "ts", F.coalesce("own", "adjacent")["history_id"].alias("history_id"))
+        .join(sources, "history_id")
+        .withColumn("borrowed", F.col("weather_cell") != F.col("cell"))
     )
+    matched = distinct_states(states).join(matches, ["cell", "ts"])
+    return matched.select("icao24", "ts", "cell", "history_id", "weather_cell", "borrowed", "label")
 
 
 def interpolate_temperature(

@@ -17,7 +17,8 @@ def tile_feed_health(snapshots: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """
     hourly = (
         snapshots.where(clock.is_epoch_second("epoch_s"))
-        .groupBy("tile_id", clock.hour_start(F.timestamp_seconds("epoch_s")).alias("hour_start"))
+        .withColumn("ts", F.timestamp_seconds("epoch_s"))
+        .groupBy("tile_id", clock.hour_start("ts").alias("hour_start"))
         .agg(
             F.count("*").alias("n_snapshots"),
             F.count_if(list_length() == 0).alias("n_empty"),
@@ -52,10 +53,11 @@ def provider_usage_daily(raw: DataFrame, settings: Settings = DEFAULTS) -> DataF
         F.count("*").alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
     )
     previous_call = F.lag("last").over(Window.partitionBy("cell").orderBy("first"))
-    still_fresh = clock.micros_between(previous_call, "first") <= clock.micros(fresh_for)
+    still_fresh = clock.micros_between("previous", "first") <= clock.micros(fresh_for)
     wasted = F.when(F.col("cell").isNull(), 0).when(still_fresh, F.col("n")).otherwise(F.col("n") - 1)
     days = (
-        slices.withColumn("wasted", wasted)
+        slices.withColumn("previous", previous_call)
+        .withColumn("wasted", wasted)
         .groupBy("dt")
         .agg(
             F.sum("n").alias("n_calls"),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from skyhex.curation.weather import fresh_fields
 from skyhex.functions import clock
 from skyhex.functions.geo import is_valid_position
-from skyhex.functions.grid import cell_center, cell_of
+from skyhex.functions.grid import cell_center, with_adjacent_cells, with_cell
 from skyhex.operators.keyed import lookup
-from skyhex.operators.spatial import nearest_place, with_adjacent_cells
+from skyhex.operators.spatial import nearest_place
 from skyhex.settings import DEFAULTS, Settings
 
 
@@ -39,7 +39,7 @@ def city_weather_traffic(
         .groupBy(F.col("centre").alias("cell"))
         .agg(F.count_distinct("icao24").alias("n_aircraft"))
     )
-    placed = cities.where(is_valid_position()).select("city_id", cell_of().alias("cell"))
+    placed = with_cell(cities.where(is_valid_position())).select("city_id", "cell")
     fresh = fresh_fields(current, now, settings.current_max_age, "label").drop("weather_ts")
     return lookup(lookup(placed, fresh, "cell"), nearby, "cell").fillna({"n_aircraft": 0})
 

@@ -13,9 +13,10 @@ from skyhex.functions.grid import (
     LATTICE_WIDTH_KM,
     cell_axes,
     cell_center,
-    cell_of,
+    with_cell,
 )
 from skyhex.functions.payload import is_wet, with_payload_fields
+from skyhex.functions.values import constant
 from skyhex.operators.chains import chain_origins
 from skyhex.operators.keyed import first_per_key, lookup
 from skyhex.operators.regions import connected_regions
@@ -64,8 +65,8 @@ def track_storms(history: DataFrame, states: DataFrame, max_drift_kmh: float = 7
     tracked = checkpoint(_with_tracks(regions, checkpoint(_fits(cells, max_drift_kmh))))
 
     moving = lookup(cells, tracked.select(*_REGION, "lat_per_hour", "lon_per_hour"), _REGION)
-    next_cell = cell_of(F.col("lat") + F.col("lat_per_hour"), F.col("lon") + F.col("lon_per_hour"))
-    ahead = moving.select(*_REGION, next_cell.alias("cell"))
+    moved = {axis: F.col(axis) + F.col(f"{axis}_per_hour") for axis in ("lat", "lon")}
+    ahead = with_cell(moving.withColumns(moved))
     return (
         tracked.join(_aircraft_in(cells, states, "aircraft_inside"), _REGION, "left")
         .join(_aircraft_in(ahead, states, "aircraft_ahead"), _REGION, "left")
@@ -110,9 +111,9 @@ def _fits(cells: DataFrame, reach_km: float) -> DataFrame:
     ).count()
 
     span = range(-_PATCHES_PER_REACH, _PATCHES_PER_REACH + 1)
-    shifts = [list(s) for s in product(span, span) if math.hypot(*s) <= _PATCHES_PER_REACH]
+    shifts = [s for s in product(span, span) if math.hypot(*s) <= _PATCHES_PER_REACH]
     east, north = F.col("shift")[0], F.col("shift")[1]
-    carried = patches.withColumn("shift", F.explode(F.lit(shifts))).select(
+    carried = patches.withColumn("shift", F.explode(constant(shifts, "array<array<int>>"))).select(
         F.col("node").alias("previous"),
         (F.col("hour") + 1).alias("hour"),
         (F.col("x") + east).alias("x"),

@@ -5,8 +5,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhex.functions.geo import is_valid_position
-from skyhex.functions.grid import cell_of
+from skyhex.functions.grid import with_cell
 from skyhex.functions.json_text import json_integer, json_number, json_string, member
 from skyhex.functions.values import decimal_number
 from skyhex.operators.documents import Document
@@ -104,10 +103,9 @@ def with_recomputed_cells(cities: DataFrame) -> DataFrame:
 
     A city without a valid position keeps the cell it had.
     """
-    cell = F.coalesce(cell_of(), "cell")
-    return cities.withColumns(
-        {"valid": is_valid_position(), "changed": ~cell.eqNullSafe(F.col("cell")), "cell": cell}
-    )
+    cell = F.coalesce("computed", "cell")
+    flags = {"valid": F.col("computed").isNotNull(), "changed": ~cell.eqNullSafe(F.col("cell"))}
+    return with_cell(cities, "computed").withColumns(flags | {"cell": cell}).drop("computed")
 
 
 def city_cells(indexed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from skyhex.curation.states import distinct_states, flatten_objects
 from skyhex.curation.weather import fresh_weather, observations
 from skyhex.functions import clock
 from skyhex.functions.geo import is_valid_position
-from skyhex.functions.grid import cell_of
+from skyhex.functions.grid import with_cell
 from skyhex.functions.values import clean_callsign, last_known
 from skyhex.operators.asof import AsOf
 from skyhex.settings import DEFAULTS, Settings
@@ -69,10 +69,9 @@ def current_weather_hits(
     than once has its last position and its last callsign that is not blank.
     """
     listed = F.struct("snapshot_id", "pos")
+    identified = F.col("icao24").isNotNull() & F.col("ts").isNotNull()
     states = (
-        flatten_objects(snapshots.where(F.col("ts").isNotNull()))
-        .where(F.col("icao24").isNotNull() & is_valid_position())
-        .withColumn("cell", cell_of())
+        with_cell(flatten_objects(snapshots).where(identified & is_valid_position()))
         .groupBy(*HITS.key)
         .agg(
             last_known("callsign", listed).alias("callsign"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyhex.functions import clock
 from skyhex.functions.geo import is_valid_position
-from skyhex.functions.grid import cell_of
+from skyhex.functions.grid import with_cell
 from skyhex.functions.values import clean_callsign, decimal_number
 from skyhex.functions.vectors import read_vector, slot, state_as_vector
 from skyhex.operators.keyed import first_per_key, present_in, top_per_key
@@ -50,12 +50,9 @@ def flatten_vectors(snapshots: DataFrame) -> DataFrame:
     cell of a state without a valid position.
     """
     time = clock.from_epoch_seconds("epoch_s").alias("ts")
-    return (
-        snapshots.select("snapshot_id", time, F.posexplode("states").alias("pos", "vector"))
-        .withColumns(read_vector("vector"))
-        .withColumn("cell", cell_of())
-        .select("snapshot_id", "pos", *STATES.key, *STATE_VALUES)
-    )
+    vectors = snapshots.select("snapshot_id", time, F.posexplode("states").alias("pos", "vector"))
+    typed = with_cell(vectors.withColumns(read_vector("vector")))
+    return typed.select("snapshot_id", "pos", *STATES.key, *STATE_VALUES)
 
 
 def _keyed_vectors(snapshots: DataFrame) -> DataFrame:
@@ -101,12 +98,9 @@ def validate_positions(snapshots: DataFrame) -> DataFrame:
         .when(is_valid_position(), "valid")
         .otherwise("out_of_range")
     )
-    return (
-        snapshots.select("snapshot_id", F.posexplode("states").alias("pos", "vector"))
-        .withColumns({axis: decimal_number(text) for axis, text in reported.items()})
-        .withColumns({"verdict": verdict, "cell": cell_of()})
-        .drop("vector")
-    )
+    vectors = snapshots.select("snapshot_id", F.posexplode("states").alias("pos", "vector"))
+    read = vectors.withColumns({axis: decimal_number(text) for axis, text in reported.items()})
+    return with_cell(read.withColumn("verdict", verdict)).drop("vector")
 
 
 def flatten_objects(snapshots: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyhex.functions.values import ColumnOrName, as_column
-
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -36,48 +34,47 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
 
 
-def since(time: ColumnOrName, start: datetime) -> Column:
+def since(time: str, start: datetime) -> Column:
     """Whether ``time`` is at or after ``start``. Clocks differ, so there is no upper bound."""
-    return as_column(time) >= instant(start)
+    return F.col(time) >= instant(start)
 
 
-def before(time: ColumnOrName, end: datetime) -> Column:
+def before(time: str, end: datetime) -> Column:
     """Whether ``time`` is strictly before ``end``."""
-    return as_column(time) < instant(end)
+    return F.col(time) < instant(end)
 
 
-def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier)
+def micros_between(earlier: str, later: str) -> Column:
+    return F.expr(f"unix_micros({later}) - unix_micros({earlier})")
 
 
-def is_epoch_second(seconds: ColumnOrName) -> Column:
-    return as_column(seconds).between(0, LAST_EPOCH_SECOND)
+def is_epoch_second(seconds: str) -> Column:
+    return F.col(seconds).between(0, LAST_EPOCH_SECOND)
 
 
-def from_epoch_seconds(seconds: ColumnOrName) -> Column:
+def from_epoch_seconds(seconds: str) -> Column:
     """Unix seconds as a timestamp; null before 1970 and after 9999."""
-    return F.timestamp_seconds(F.when(is_epoch_second(seconds), as_column(seconds)))
+    return F.timestamp_seconds(F.when(is_epoch_second(seconds), F.col(seconds)))
 
 
-def slice_number(time: ColumnOrName, width: timedelta, shift: timedelta = timedelta(0)) -> Column:
+def slice_number(time: str, width: timedelta, shift: timedelta = timedelta(0)) -> Column:
     """Which slice of the given width holds ``time + shift``, counted from the epoch."""
-    elapsed, step = F.unix_micros(time) + micros(shift), F.lit(micros(width))
-    return F.call_function("div", elapsed - F.pmod(elapsed, step), step)
+    return F.expr(_slice_number(time, width, shift))
 
 
-def hour_start(time: ColumnOrName) -> Column:
+def hour_start(time: str) -> Column:
     return F.timestamp_micros(slice_number(time, HOUR) * micros(HOUR))
 
 
-def utc_date(time: ColumnOrName) -> Column:
+def utc_date(time: str) -> Column:
     return F.date_from_unix_date(slice_number(time, DAY).cast("int"))
 
 
-def utc_hour(time: ColumnOrName) -> Column:
+def utc_hour(time: str) -> Column:
     return F.pmod(slice_number(time, HOUR), F.lit(24)).cast("int")
 
 
-def folder_columns(time: ColumnOrName) -> dict[str, Column]:
+def folder_columns(time: str) -> dict[str, Column]:
     """The values that name a row's folders: ``dt`` as yyyy-MM-dd and ``hour`` as two digits."""
     return {
         "dt": utc_date(time).cast("string"),
@@ -94,6 +91,11 @@ def in_hours(time: str, hours: Hours) -> Column:
     inside = column.isNull() if None in hours else F.lit(False)
     if numbers := sorted(hour for hour in hours if hour is not None):
         start, end = (F.timestamp_seconds(F.lit(3600 * n)) for n in (numbers[0], numbers[-1] + 1))
-        listed = slice_number(time, HOUR).isin(numbers)
+        listed = F.expr(f"{_slice_number(time, HOUR)} IN ({', '.join(map(str, numbers))})")
         inside |= column.isNotNull() & (column >= start) & (column < end) & listed
     return inside
+
+
+def _slice_number(time: str, width: timedelta, shift: timedelta = timedelta(0)) -> str:
+    elapsed, step = f"unix_micros({time}) + {micros(shift)}", micros(width)
+    return f"(({elapsed} - pmod({elapsed}, {step})) div {step})"

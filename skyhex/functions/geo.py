@@ -1,42 +1,47 @@
-"""Positions and distances on a spherical Earth. Angles are in degrees."""
+"""Positions and distances on a spherical Earth. A position is ``lat`` and ``lon`` in degrees."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyhex.functions.values import ColumnOrName, as_column, clamp
-
 EARTH_RADIUS_KM = 6371.0088
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 
 
-def is_valid_position(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
-    """Whether the position lies on the map, bounds included. False for null and NaN."""
-    lat, lon = as_column(lat), as_column(lon)
-    return lat.isNotNull() & lon.isNotNull() & lat.between(-90, 90) & lon.between(-180, 180)
+def is_valid_position() -> Column:
+    """Whether the row's position lies on the map, bounds included. False for null and NaN."""
+    return F.expr(
+        "lat IS NOT NULL AND lat BETWEEN -90 AND 90"
+        " AND lon IS NOT NULL AND lon BETWEEN -180 AND 180"
+    )
 
 
-def is_usable_position(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
+def is_usable_position() -> Column:
     """Valid and not (0, 0), which a receiver reports when it has no fix."""
-    return is_valid_position(lat, lon) & ((as_column(lat) != 0) | (as_column(lon) != 0))
+    return is_valid_position() & F.expr("lat != 0 OR lon != 0")
 
 
-def position(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
-    return F.struct(as_column(lat).alias("lat"), as_column(lon).alias("lon"))
+def position() -> Column:
+    """The row's position as one value."""
+    return F.struct("lat", "lon")
 
 
-def distance_km(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The great-circle distance between two :func:`position` values, by the haversine formula."""
-    start, end = as_column(start), as_column(end)
-    north = F.sin(F.radians(end["lat"] - start["lat"]) / 2)
-    east = F.sin(F.radians(end["lon"] - start["lon"]) / 2)
-    narrowing = F.cos(F.radians(start["lat"])) * F.cos(F.radians(end["lat"]))
-    half_chord = F.sqrt(clamp(north * north + narrowing * east * east, 0.0, 1.0))
-    return 2 * EARTH_RADIUS_KM * F.asin(half_chord)
+def distance_km(start: str, end: str) -> Column:
+    """The great-circle distance between two :func:`position` columns, by the haversine formula."""
+    haversine = f"""
+        pow(sin(radians({end}.lat - {start}.lat) / 2), 2)
+        + pow(sin(radians({end}.lon - {start}.lon) / 2), 2)
+          * cos(radians({start}.lat)) * cos(radians({end}.lat))
+    """
+    # Between antipodes, floating-point error can take the sine past 1.
+    return 2 * EARTH_RADIUS_KM * F.expr(f"nanvl(asin(sqrt({haversine})), pi() / 2)")
 
 
-def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> list[Column]:
-    """The position as x, y and z on the unit sphere, where nothing wraps or degenerates."""
-    lat, lon = F.radians(lat), F.radians(lon)
-    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+def unit_vector() -> list[Column]:
+    """The row's position as x, y and z on the unit sphere, where nothing wraps or degenerates."""
+    return [
+        F.expr("cos(radians(lat)) * cos(radians(lon))"),
+        F.expr("cos(radians(lat)) * sin(radians(lon))"),
+        F.expr("sin(radians(lat))"),
+    ]

@@ -7,11 +7,11 @@ and north, so both are even on one lattice and odd on the other. Nothing wraps a
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.functions.geo import EARTH_RADIUS_KM, is_valid_position
-from skyhex.functions.values import ColumnOrName, as_column, clamp
+from skyhex.functions.values import ColumnOrName, as_column, clamp, evaluated_once
 
 EDGE_KM = 3.7245
 # The hexagons are regular at this latitude, the middle of the contiguous United States.
@@ -36,27 +36,24 @@ def cell_axes(cell: ColumnOrName = "cell") -> dict[str, Column]:
     }
 
 
-def nearest_hexagon(u: Column, v: Column) -> tuple[Column, Column]:
-    """The ``a`` and ``b`` of the centre nearest to a point given in lattice steps."""
-
-    def squared_distance(centre_u: Column, centre_v: Column) -> Column:
-        return (u - centre_u) ** 2 + 3 * (v - centre_v) ** 2
-
-    to_even = squared_distance(F.floor(u + 0.5), F.floor(v + 0.5))
-    to_odd = squared_distance(F.floor(u) + 0.5, F.floor(v) + 0.5)
-    # Choosing by arithmetic rather than by branches lets Spark evaluate u and v only once.
-    odd = (to_odd < to_even).cast("int")
-    a, b = (2 * F.floor(axis + 0.5 * (1 - odd)) + odd for axis in (u, v))
-    return a, b
+def with_nearest_hexagon(rows: DataFrame, u: Column, v: Column) -> DataFrame:
+    """Add ``_a`` and ``_b`` of the centre nearest to the point ``u``, ``v`` in lattice steps."""
+    # A point is nearer to the odd lattice if it lies beyond the slanted edges of the even hexagon.
+    odd = F.expr("int(abs(_u - floor(_u + 0.5D)) + 3 * abs(_v - floor(_v + 0.5D)) > 1)")
+    axes = {
+        axis: F.expr(f"2 * floor({steps} + 0.5D * (1 - _odd)) + _odd")
+        for axis, steps in (("_a", "_u"), ("_b", "_v"))
+    }
+    located = rows.withColumns({"_u": u, "_v": v}).withColumn("_odd", odd).withColumns(axes)
+    return located.drop("_u", "_v", "_odd")
 
 
-def cell_of(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
-    """The id of the cell that holds the position; null if the position is invalid."""
-    valid = is_valid_position(lat, lon)
-    lat, lon = F.when(valid, F.radians(lat)), F.when(valid, F.radians(lon))
-    u = EARTH_RADIUS_KM * lon * TRUE_SCALE / LATTICE_WIDTH_KM
-    v = EARTH_RADIUS_KM * F.sin(lat) / TRUE_SCALE / LATTICE_HEIGHT_KM
-    return _cell_id(*nearest_hexagon(u, v))
+def with_cell(rows: DataFrame, name: str = "cell") -> DataFrame:
+    """Add the id of the cell that holds each row's position; null if the position is invalid."""
+    u = EARTH_RADIUS_KM * F.radians("lon") * TRUE_SCALE / LATTICE_WIDTH_KM
+    v = EARTH_RADIUS_KM * F.sin(F.radians("lat")) / TRUE_SCALE / LATTICE_HEIGHT_KM
+    located = with_nearest_hexagon(rows, F.when(is_valid_position(), u), v)
+    return located.withColumn(name, evaluated_once(F.expr(_cell_id("_a", "_b")))).drop("_a", "_b")
 
 
 def cell_center(cell: ColumnOrName = "cell") -> dict[str, Column]:
@@ -69,14 +66,24 @@ def cell_center(cell: ColumnOrName = "cell") -> dict[str, Column]:
     }
 
 
-def neighbour_ids(a: Column, b: Column) -> list[Column]:
-    """The ids of the six cells around ``(a, b)``; null beyond the range that ids can name."""
-    steps = ((a + east, b + north) for east, north in NEIGHBOUR_STEPS)
-    return [
-        F.when(F.greatest(*map(F.abs, axes)) <= _LARGEST_AXIS_VALUE, _cell_id(*axes))
-        for axes in steps
-    ]
+def with_adjacent_cells(rows: DataFrame, name: str, *, include_own: bool) -> DataFrame:
+    """Repeat each row for every neighbour of its ``cell``, given in the column ``name``.
+
+    A malformed id has no neighbours and is nobody's. With ``include_own``, the cell itself is
+    listed too.
+    """
+    cells = ["cell"] if include_own else []
+    for east, north in NEIGHBOUR_STEPS:
+        a, b = f"_a + {east}", f"_b + {north}"
+        can_be_named = f"greatest(abs({a}), abs({b})) <= {_LARGEST_AXIS_VALUE}"
+        cells.append(f"if({can_be_named}, {_cell_id(a, b)}, NULL)")
+    return (
+        rows.withColumns({f"_{axis}": value for axis, value in cell_axes().items()})
+        .withColumn(name, F.expr(f"explode(array({', '.join(cells)}))"))
+        .where(F.col(name).isNotNull())
+        .drop("_a", "_b")
+    )
 
 
-def _cell_id(a: Column, b: Column) -> Column:
-    return F.concat(F.lit("hx6:"), a.cast("string"), F.lit(":"), b.cast("string"))
+def _cell_id(a: str, b: str) -> str:
+    return f"concat('hx6:', string({a}), ':', string({b}))"

@@ -48,6 +48,8 @@ _INTERIOR = ((0, 0), (1, 0), (0, 1), (-1, -1))
 _AT_HOME_IN_BAND = (((1, 1), (-1, 0)), ((0, -1), _I_CORNER), ((1, 1), _I_CORNER), ((-1, 0), (0, -1)))
 _POLAR_HOMES = (0, 19)
 
+# The step (i, j) from a cell's middle child to the child with each digit.
+_DIRECTIONS = ((0, 0), (-1, -1), (0, 1), (-1, 0), (1, 0), (0, -1), (1, 1))
 # Turning a direction by 60° counter-clockwise multiplies its digit by 5, modulo 7.
 _TURN = 5
 # The direction that pentagons lack.
@@ -67,12 +69,29 @@ def face_frames() -> np.ndarray:
     return np.stack([centre, x / _BASE_CELL_SPACING, np.cross(centre, x) / _BASE_CELL_SPACING], 1)
 
 
+def refinement(resolution: int) -> complex:
+    """The factor that takes a face's plane to one where the cells of a resolution are whole points.
+
+    Each resolution has seven times the cells of the one before, turned alternately left and right.
+    """
+    return 7 ** (resolution // 2) * (2 - OMEGA) ** (resolution % 2)
+
+
+def grandchildren() -> list[dict]:
+    """The ``digits`` and offset ``i``, ``j`` of a cell's 49 grandchildren, by offset modulo 7."""
+    places = [
+        {"digits": f"{first}{second}", "i": 3 * i - j + fine_i, "j": i + 2 * j + fine_j}
+        for (first, (i, j)), (second, (fine_i, fine_j)) in product(enumerate(_DIRECTIONS), repeat=2)
+    ]
+    return sorted(places, key=lambda place: (place["i"] % 7, place["j"] % 7))
+
+
 @cache
-def base_cells() -> list[tuple[int, int, int, int, list[int]]]:
-    """``(face, i, j, base cell, factors)`` for every base cell that reaches onto a face.
+def base_cells() -> list[tuple[int, int, int, int, list[str]]]:
+    """``(face, i, j, base cell, turned)`` for every base cell that reaches onto a face.
 
-    Multiplying a cell's digits by ``factors[its first digit other than 0]``, modulo 7, turns them
-    from the face's orientation into that of the base cell's home.
+    ``turned[a cell's first digit other than 0]`` spells what the digits 0 to 6 become when they
+    are turned from the face's orientation into that of the base cell's home.
     """
     homes = [(face, at) for face in range(20) for at in _INTERIOR + _AT_HOME_IN_BAND[face // 5]]
     homes += [(face, _I_CORNER) for face in _POLAR_HOMES]
@@ -88,14 +107,14 @@ def base_cells() -> list[tuple[int, int, int, int, list[int]]]:
                 factors = [_pentagon_factor(face, (i, j), digit) for digit in range(7)]
             else:
                 factors = [_hexagon_factor(face, (i, j), homes[number][0])] * 7
-            rows.append((face, i, j, number, factors))
+            turned = ["".join(str(digit * factor % 7) for digit in range(7)) for factor in factors]
+            rows.append((face, i, j, number, turned))
     return rows
 
 
 def _on_sphere(face: int, at: tuple[float, float]) -> np.ndarray:
     point = at[0] + at[1] * OMEGA
-    vector = np.array([1, point.real, point.imag]) * [1, *[_BASE_CELL_SPACING**2] * 2]
-    vector = vector @ face_frames()[face]
+    vector = np.linalg.solve(face_frames()[face], [1, point.real, point.imag])
     return vector / np.linalg.norm(vector)
 
 

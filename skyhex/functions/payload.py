@@ -13,7 +13,7 @@ from skyhex.functions.json_text import (
     member,
     parse_strictly,
 )
-from skyhex.functions.values import ColumnOrName, as_column
+from skyhex.functions.values import ColumnOrName, as_column, evaluated_once
 
 UNKNOWN = "Unknown"
 # The provider's conditions that mean precipitation.
@@ -75,9 +75,8 @@ def with_payload_fields(rows: DataFrame, *names: str, payload: str = "weather")
     }
     if "parsed" in names:
         columns["parsed"] = document.isNotNull()
-    # Filters cannot move below a generator, where each would parse the text again.
-    parsed_once = F.explode(F.array(parse_strictly(payload, shape)))
-    return rows.withColumn("_document", parsed_once).withColumns(columns).drop("_document")
+    rows = rows.withColumn("_document", evaluated_once(parse_strictly(payload, shape)))
+    return rows.withColumns(columns).drop("_document")
 
 
 def is_wet(condition: ColumnOrName) -> Column:

@@ -1,5 +1,7 @@
 """Cleaning single values, and picking the known ones among many."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,20 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: list, sql_type: str) -> Column:
+    """A nested literal. Sent as JSON it takes one call to the JVM, not several per element."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value, for use as a whole new column that later filters and joins must not recompute.
+
+    Spark pushes a filter down by copying into it the expressions behind its columns. It stops at a
+    generator, even one that gives a single row.
+    """
+    return F.explode(F.array(value))
+
+
 def clean_callsign(callsign: ColumnOrName) -> Column:
     """The callsign without surrounding Unicode white space, or null if nothing is left."""
     return F.nullif(F.regexp_replace(callsign, _OUTER_WHITE_SPACE, ""), F.lit(""))
@@ -26,7 +42,9 @@ def is_finite(number: ColumnOrName) -> Column:
 
 def finite(number: ColumnOrName) -> Column:
     """The number, or null in place of NaN and the infinities."""
-    return F.when(is_finite(number), as_column(number))
+    # The remainder turns an infinity into NaN and changes nothing else. Unlike a test followed by
+    # the value, it evaluates a costly expression only once.
+    return F.nanvl(as_column(number) % float("inf"), F.lit(None))
 
 
 def clamp(number: ColumnOrName, low: float, high: float) -> Column:

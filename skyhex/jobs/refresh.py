@@ -16,7 +16,16 @@ from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.export_runs import run_id_of
 from skyhex.sources.files import Files
 from skyhex.sources.warehouse import Warehouse
-from skyhex.tables import CITIES, CITY_DOCS, HITS, STATES, WEATHER_CURRENT, WEATHER_RAW, Table
+from skyhex.tables import (
+    CITIES,
+    CITY_DOCS,
+    HITS,
+    LANDED,
+    STATES,
+    WEATHER_CURRENT,
+    WEATHER_RAW,
+    Table,
+)
 
 REFRESHED = (CITY_DOCS, CITIES, WEATHER_RAW, WEATHER_CURRENT, STATES, HITS)
 
@@ -29,6 +38,10 @@ class Landed(NamedTuple):
     tile_snapshots: DataFrame
     region_snapshots: DataFrame
 
+    @classmethod
+    def read_with(cls, read: Callable[[Table], DataFrame]) -> "Landed":
+        return cls(**{table.name: read(table) for table in LANDED if table.name in cls._fields})
+
 
 class StepFailed(RuntimeError):
     """A refresh stopped at ``step``. The steps before it stand."""

@@ -100,4 +100,4 @@ class AsOf:
         )
 
     def _gap(self, side: str) -> Column:
-        return F.abs(micros_between(self.time, F.col(side)[self.observed]))
+        return F.abs(micros_between(self.time, f"{side}.{self.observed}"))

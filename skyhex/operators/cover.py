@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhex.operators.spatial import with_adjacent_cells
+from skyhex.functions.grid import with_adjacent_cells
 
 # Choosing a cell lowers the gain only of the cells within two steps of it, itself included.
 _CELLS_AFFECTED_BY_A_CHOICE = 19

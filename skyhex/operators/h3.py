@@ -1,6 +1,6 @@
 """Ids of the standard global hexagon index H3, for joining data from elsewhere.
 
-The id is worked out by column arithmetic and two joins with fixed tables of 20 and 380 rows, so it
+The id is worked out by column arithmetic and lookups in fixed tables of at most 380 rows, so it
 needs no extension on the cluster, no Python worker and no shuffle.
 """
 
@@ -9,83 +9,76 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyhex.functions import icosahedron
 from skyhex.functions.geo import is_valid_position, unit_vector
-from skyhex.functions.grid import nearest_hexagon
-from skyhex.functions.icosahedron import OMEGA, base_cells, face_frames
+from skyhex.functions.grid import with_nearest_hexagon
+from skyhex.functions.values import constant, evaluated_once
 from skyhex.session import small_frame
 
 FINEST_RESOLUTION = 15
 
-# Where the fields of an id begin, in bits. Below them stand 15 digits of three bits; 7 is unused.
+# Where the fields of an id begin, in bits. Below them stand 15 octal digits; 7 means unused.
 _CELL_MODE_BIT, _RESOLUTION_BIT, _BASE_CELL_BIT = 59, 52, 45
-# Each resolution has seven times the cells of the one before, turned alternately left and right:
-# positions are multiplied by a + b * OMEGA, with this (a, b) into even and odd resolutions.
-_REFINEMENT = ((3, 1), (2, -1))
 
 
 def with_h3_cell(points: DataFrame, name: str, resolution: int = 6) -> DataFrame:
-    """Add the id, in hexadecimal, of the cell at ``lat`` and ``lon``; null if they are invalid."""
+    """Add the id, in hexadecimal, of the cell at each row's position; null if that is invalid."""
     if not 0 <= resolution <= FINEST_RESOLUTION:
         raise ValueError(f"The resolution must be from 0 to {FINEST_RESOLUTION}.")
 
-    rows = _with_lattice_position(points, resolution)
-    levels = range(1, resolution + 1)
-    for level in reversed(levels):
-        rows = _step_to_parent(rows, level)
+    rows = _with_lattice_position(points, resolution).withColumn("_digits", F.lit(""))
+    if resolution % 2:
+        # Resolutions are climbed in pairs, so start from the middle child, at (3 + OMEGA) times.
+        rows = rows.withColumns({"_i": F.expr("3 * _i - _j"), "_j": F.expr("_i + 2 * _j")})
+    for _ in range(0, resolution, 2):
+        rows = _to_grandparent(rows)
     bases = small_frame(
         points.sparkSession,
-        base_cells(),
-        "_face bigint, _i bigint, _j bigint, _base bigint, _factors array<bigint>",
+        icosahedron.base_cells(),
+        "_face bigint, _i bigint, _j bigint, _base bigint, _turned array<string>",
     )
-    rows = rows.join(F.broadcast(bases), ["_face", "_i", "_j"], "left")
 
-    digits = {level: F.col(f"_digit_{level}") for level in levels}
-    leading = F.coalesce(*map(F.nullifzero, digits.values()), F.lit(0))
-    unused = (1 << 3 * (FINEST_RESOLUTION - resolution)) - 1
-    fixed_bits = (1 << _CELL_MODE_BIT) + (resolution << _RESOLUTION_BIT) + unused
-    index = F.shiftleft("_base", _BASE_CELL_BIT) + fixed_bits
-    for level, digit in digits.items():
-        index += F.shiftleft(digit * F.col("_factors")[leading] % 7, 3 * (FINEST_RESOLUTION - level))
-    return rows.select(*points.columns, F.lower(F.hex(index)).alias(name))
+    leading_digit = "int(left(ltrim('0', _digits) || '0', 1))"
+    turned = f"translate(left(_digits, {resolution}), '0123456', _turned[{leading_digit}])"
+    digits = f"rpad({turned}, {FINEST_RESOLUTION}, '7')"
+    header = (1 << _CELL_MODE_BIT) + (resolution << _RESOLUTION_BIT)
+    index = F.expr(f"{header} + shiftleft(_base, {_BASE_CELL_BIT}) + bigint(conv({digits}, 8, 10))")
+    return rows.join(F.broadcast(bases), ["_face", "_i", "_j"], "left").select(
+        *points.columns, F.lower(F.hex(index)).alias(name)
+    )
 
 
 def _with_lattice_position(points: DataFrame, resolution: int) -> DataFrame:
     """Add the nearest ``_face`` and the position ``_i``, ``_j`` of the point's cell on it."""
-    frames = face_frames()
-    scale = math.prod(a + b * OMEGA for a, b in (_REFINEMENT[(r + 1) % 2] for r in range(resolution)))
-    axes = (frames[:, 1] + 1j * frames[:, 2]) * scale
-    faces = small_frame(
-        points.sparkSession,
-        zip(range(len(frames)), axes.real.tolist(), (axes.imag / math.sqrt(3)).tolist()),
-        "_face bigint, _u_axis array<double>, _v_axis array<double>",
+    frames = icosahedron.face_frames()
+    axes = (frames[:, 1] + 1j * frames[:, 2]) * icosahedron.refinement(resolution)
+    centres, u_axes, v_axes = (
+        constant(vectors.tolist(), "array<array<double>>")
+        for vectors in (frames[:, 0], axes.real, axes.imag / math.sqrt(3))
     )
 
-    def along(axis: Column | list[float]) -> Column:
+    def along(axis: Column) -> Column:
         return F.col("_x") * axis[0] + F.col("_y") * axis[1] + F.col("_z") * axis[2]
 
-    on_sphere = unit_vector(F.when(is_valid_position(), F.col("lat")), "lon")
-    a, b = nearest_hexagon(F.col("_u"), F.col("_v"))
-    return (
-        points.withColumns(dict(zip(("_x", "_y", "_z"), on_sphere)))
-        .withColumn("_depths", F.array(*map(along, frames[:, 0].tolist())))
+    nearest_face = F.when(is_valid_position(), F.array_position("_depths", F.col("_depth")) - 1)
+    on_face = (
+        points.withColumns(dict(zip(("_x", "_y", "_z"), unit_vector())))
+        .withColumn("_depths", F.transform(centres, along))
         .withColumn("_depth", F.array_max("_depths"))
-        # A generator keeps the optimizer from copying this long expression into the joins.
-        .withColumn("_face", F.explode(F.array(F.array_position("_depths", F.col("_depth")) - 1)))
-        .join(F.broadcast(faces), "_face", "left")
-        .withColumns({n: along(F.col(f"{n}_axis")) / F.col("_depth") for n in ("_u", "_v")})
-        .withColumns({"_i": F.shiftright(a + b, 1), "_j": b})
+        .withColumn("_face", evaluated_once(nearest_face))
     )
-
-
-def _step_to_parent(rows: DataFrame, level: int) -> DataFrame:
-    """Move ``_i`` and ``_j`` to the parent cell, and note where in it the child lies as a digit."""
-    a, b = _REFINEMENT[level % 2]
-    i, j, parent_i, parent_j = map(F.col, ("_i", "_j", "_parent_i", "_parent_j"))
-    offset_i = i - (a * parent_i - b * parent_j)
-    offset_j = j - (b * parent_i + (a - b) * parent_j)
-    parent = {"_parent_i": (a - b) * i + b * j, "_parent_j": a * j - b * i}
-    return rows.withColumns(
-        {name: F.rint(sevenfold / 7).cast("bigint") for name, sevenfold in parent.items()}
-    ).withColumns(
-        {f"_digit_{level}": F.pmod(4 * offset_i + 2 * offset_j, 7), "_i": parent_i, "_j": parent_j}
+    u, v = (along(axis[F.col("_face")]) / F.col("_depth") for axis in (u_axes, v_axes))
+    position = {"_i": F.expr("(_a + _b) div 2"), "_j": F.col("_b")}
+    return with_nearest_hexagon(on_face, u, v).withColumns(position)
+
+
+def _to_grandparent(rows: DataFrame) -> DataFrame:
+    """Move ``_i`` and ``_j`` up by two resolutions, and put the two digits in front of ``_digits``."""
+    places = constant(icosahedron.grandchildren(), "array<struct<digits: string, i: int, j: int>>")
+    return rows.withColumn("_place", places[F.expr("7 * pmod(_i, 7) + pmod(_j, 7)")]).withColumns(
+        {
+            "_digits": F.concat("_place.digits", "_digits"),
+            "_i": F.expr("(_i - _place.i) div 7"),
+            "_j": F.expr("(_j - _place.j) div 7"),
+        }
     )

@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyhex.functions.values import ColumnOrName
+from skyhex.functions.values import ColumnOrName, constant
 from skyhex.session import checkpoint
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
@@ -29,7 +29,7 @@ def with_place(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    first_places = F.lit(list(accumulate(earlier, initial=1)))
+    first_places = constant(list(accumulate(earlier, initial=1)), "array<bigint>")
     place = first_places[partition] + F.col("_id") % (1 << _ROW_BITS)
     return ordered.withColumn("place", place).drop("_id")
 

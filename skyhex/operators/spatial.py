@@ -13,24 +13,12 @@ from skyhex.functions.geo import (
     position,
     unit_vector,
 )
-from skyhex.functions.grid import cell_axes, neighbour_ids
-from skyhex.functions.values import clamp
+from skyhex.functions.values import clamp, constant
 from skyhex.operators.keyed import first_per_key
 
 _SQUARE_DEGREES = 2
 
 
-def with_adjacent_cells(rows: DataFrame, name: str, *, include_own: bool) -> DataFrame:
-    """Repeat each row for every neighbour of its ``cell``, given in the column ``name``.
-
-    A malformed id has no neighbours. With ``include_own``, the cell itself is listed too.
-    """
-    axes = {f"_{axis}": value for axis, value in cell_axes().items()}
-    cells = neighbour_ids(F.col("_a"), F.col("_b")) + ([F.col("cell")] if include_own else [])
-    repeated = rows.withColumns(axes).withColumn(name, F.explode(F.array(*cells)))
-    return repeated.where(F.col(name).isNotNull()).drop(*axes)
-
-
 def assign_tiles(points: DataFrame, tiles: DataFrame, how: str = "inner") -> DataFrame:
     """Repeat each point for every tile whose box holds it, bounds included, adding ``tile_id``.
 
@@ -72,7 +60,7 @@ def nearest_place(
     place_cubes = located(distinct_places, place_id, "place").withColumns(
         {axis: F.floor(f"place_{axis}") for axis in axes}
     )
-    steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=len(axes))])
+    steps = constant(list(product((-1, 0, 1), repeat=len(axes))), "array<array<int>>")
     point_cubes = (
         located(points, point_id, "point")
         .withColumn("step", F.explode(steps))

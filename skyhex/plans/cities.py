@@ -9,9 +9,8 @@ from skyhex.analytics import places
 from skyhex.curation import cities
 from skyhex.jobs import cities as jobs
 from skyhex.operators.h3 import with_h3_cell
-from skyhex.plans.folder import NOW, working_copy
+from skyhex.plans.folder import NOW, read_table, read_tables, working_copy
 from skyhex.settings import DEFAULTS
-from skyhex.sources.parquet import read_table, read_tables
 from skyhex.tables import CITIES, CITY_DOCS, CITY_FILES, HITS, STATES, WEATHER_CURRENT
 
 

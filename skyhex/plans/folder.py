@@ -1,11 +1,12 @@
-"""What the plans share: the moment they look from, and a private copy of the tables to work on."""
+"""What the plans share: the tables of a data folder, and the moment to look at them from."""
 
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from skyhex.session import new_folder
-from skyhex.sources.parquet import has_table, table_path
+from skyhex.session import new_folder, tuned
+from skyhex.sources.files import Files
+from skyhex.sources.parquet import read_parquet
 from skyhex.sources.warehouse import Warehouse
 from skyhex.tables import Table
 
@@ -13,13 +14,36 @@ from skyhex.tables import Table
 NOW = datetime(2025, 3, 12, 0, 10, tzinfo=UTC)
 
 
+def table_path(data_dir: str, table: Table) -> str:
+    """Where a data folder keeps a table, be it one file or a folder of files."""
+    return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
+
+
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    stored = Warehouse(spark, data_dir)[table]
+    return Files(spark).exists(table_path(data_dir, table)) or stored.exists()
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    stored = Warehouse(tuned(spark), data_dir)[table]
+    if stored.exists():
+        return stored.read()
+    return read_parquet(spark, table, table_path(data_dir, table))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def working_copy(
     spark: SparkSession, data_dir: str, *tables: Table, optional: tuple[Table, ...] = ()
 ) -> Warehouse:
     """A new warehouse that starts from some of the folder's tables. Only changes get written."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse(tuned(spark), new_folder(spark, "warehouse"))
     for table in (*tables, *optional):
-        if has_table(spark, data_dir, table):
+        if (stored := Warehouse(spark, data_dir)[table]).exists():
+            warehouse[table].branch_from(stored)
+        elif has_table(spark, data_dir, table):
             warehouse[table].create(starting_from=table_path(data_dir, table))
         elif table not in optional:
             raise FileNotFoundError(f"{data_dir} has no table {table.name}.")

@@ -10,8 +10,7 @@ from skyhex.curation import hits
 from skyhex.curation.states import latest_snapshots
 from skyhex.functions.payload import with_payload_fields
 from skyhex.jobs import hits as jobs
-from skyhex.plans.folder import NOW, working_copy
-from skyhex.sources.parquet import read_table, read_tables
+from skyhex.plans.folder import NOW, read_table, read_tables, working_copy
 from skyhex.tables import (
     HITS,
     REGION_SNAPSHOTS,

@@ -1,6 +1,7 @@
 """Plans that run the warehouse: the full refresh, upkeep and exports."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,21 +9,17 @@ from pyspark.sql import functions as F
 from skyhex.analytics import reports
 from skyhex.curation.states import list_length
 from skyhex.jobs import exports, maintenance, refresh
-from skyhex.plans.folder import NOW, working_copy
+from skyhex.plans.folder import NOW, read_table, working_copy
 from skyhex.sources.database import Database, embedded_database
 from skyhex.sources.export_runs import ExportRuns
-from skyhex.sources.parquet import read_tables
 from skyhex.tables import (
     CITIES,
-    CITY_FILES,
     HITS,
-    REGION_SNAPSHOTS,
     STATES,
     TILE_SNAPSHOTS,
     WEATHER_CURRENT,
     WEATHER_HISTORY,
     WEATHER_RAW,
-    WEATHER_RESPONSES,
 )
 
 DATABASE_URL_SETTING = "spark.skyhex.database.url"
@@ -31,8 +28,7 @@ DATABASE_URL_SETTING = "spark.skyhex.database.url"
 def full_refresh(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Run the whole refresh; the size of each resulting table."""
     warehouse = working_copy(spark, data_dir, CITIES, WEATHER_CURRENT, WEATHER_RAW, STATES, HITS)
-    fetched = (CITY_FILES, WEATHER_RESPONSES, TILE_SNAPSHOTS, REGION_SNAPSHOTS)
-    landed = refresh.Landed(*read_tables(spark, data_dir, *fetched))
+    landed = refresh.Landed.read_with(partial(read_table, spark, data_dir))
     return refresh.full_refresh(warehouse, landed, now).rows
 
 

@@ -1,7 +1,7 @@
 WITH steps AS (
     SELECT icao24, ts, lat, lon, lag(lat) OVER along AS lat0, lag(lon) OVER along AS lon0
     FROM leg_states
-    WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0)
+    WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0)
     WINDOW along AS (PARTITION BY icao24, leg ORDER BY ts)
 ), distances AS (
     SELECT icao24, ts,

@@ -1,7 +1,7 @@
 WITH cells AS (
     SELECT cell, count(*) AS n_hits FROM flight_hits WHERE cell IS NOT NULL GROUP BY cell
 ), placed AS MATERIALIZED (
-    SELECT * FROM cities_us WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+    SELECT * FROM cities_us WHERE abs(lat) <= 90 AND abs(lon) <= 180
 ), distances AS (
     SELECT m.cell, c.city_id, c.name,
            2 * 6371.0088 * asin(sqrt(least(1,

@@ -12,7 +12,7 @@ WITH positions AS (
            floor(u + 0.5) AS au, floor(v + 0.5) AS av, floor(u) + 0.5 AS bu, floor(v) + 0.5 AS bv,
            pow(u - au, 2) + 3 * pow(v - av, 2) <= pow(u - bu, 2) + 3 * pow(v - bv, 2) AS takes_a
     FROM positions
-    WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+    WHERE abs(lat) <= 90 AND abs(lon) <= 180
 )
 SELECT lat, lon,
        'hx6:' || CAST(2 * if(takes_a, au, bu) AS BIGINT)

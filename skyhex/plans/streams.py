@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyhex.functions.payload import with_payload_fields
-from skyhex.plans.folder import NOW, working_copy
-from skyhex.sources.parquet import table_path
+from skyhex.plans.folder import NOW, table_path, working_copy
 from skyhex.streaming import hits, traffic, weather
 from skyhex.streaming.runtime import read_stream
 from skyhex.tables import (

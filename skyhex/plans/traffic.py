@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from skyhex.analytics import flights, monitoring, sketches
 from skyhex.curation import states
 from skyhex.functions.clock import folder_columns
-from skyhex.functions.grid import cell_of
+from skyhex.functions.grid import with_cell
 from skyhex.functions.json_text import to_json_text
 from skyhex.functions.values import clean_callsign
 from skyhex.functions.vectors import slot
 from skyhex.jobs import summaries
 from skyhex.jobs import traffic as jobs
 from skyhex.operators import spatial
-from skyhex.plans.folder import NOW, working_copy
-from skyhex.sources.parquet import read_table, read_tables
+from skyhex.plans.folder import NOW, read_table, read_tables, working_copy
 from skyhex.tables import HITS, REGION_SNAPSHOTS, STATES, TILE_SNAPSHOTS, TILES
 
 
@@ -82,7 +81,7 @@ def serialize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell of every stored state's position, next to the cell it was stored with."""
     stored = read_table(spark, data_dir, STATES).withColumnRenamed("cell", "stored_cell")
-    return stored.select("state_id", "stored_cell", cell_of().alias("cell"))
+    return with_cell(stored).select("state_id", "stored_cell", "cell")
 
 
 def assign_tiles(spark: SparkSession, data_dir: str) -> DataFrame:

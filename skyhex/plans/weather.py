@@ -9,9 +9,8 @@ from skyhex.analytics import history, monitoring, reports, sampling
 from skyhex.curation import requests, weather
 from skyhex.functions.payload import with_payload_fields
 from skyhex.jobs import weather as jobs
-from skyhex.plans.folder import NOW, working_copy
+from skyhex.plans.folder import NOW, has_table, read_table, read_tables, working_copy
 from skyhex.settings import DEFAULTS
-from skyhex.sources.parquet import has_table, read_table, read_tables
 from skyhex.sources.sql import run_statement
 from skyhex.tables import (
     CURATED,

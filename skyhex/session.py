@@ -13,19 +13,24 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SESSION_OPTIONS = {
+# Settings that only a new session can take.
+_START_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_TUNING = {
     # Split a hot join key even when the next step has to shuffle again for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Narrow rows take much work per byte, as does a small result that fills hundreds of folders.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a key to repeat in an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -33,10 +38,16 @@ def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. Under ``spark-submit``, leave ``master`` out."""
-    builder = SparkSession.builder.appName("skyhex").config(map=_SESSION_OPTIONS)
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(options or {})).getOrCreate()
+    builder = SparkSession.builder.appName("skyhex").config(map={**_START_OPTIONS, **(options or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a running session the settings that these jobs prefer, unless it has set them itself."""
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

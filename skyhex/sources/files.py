@@ -12,6 +12,11 @@ class Files:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    def absolute(self, path: str) -> str:
+        """The path in full, with its file system, so that it means the same to every process."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)

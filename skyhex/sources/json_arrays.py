@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhex.functions.json_text import parse_strictly
+from skyhex.functions.values import evaluated_once
 from skyhex.session import small_frame
 
 
@@ -16,13 +17,12 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     in ``17-towns.json``, gives that ``file_id``; other files have none. Empty files are included.
     """
     texts = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    bodies = texts.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("body"))
+    bodies = texts.select(_location("_metadata.file_path"), F.col("value").alias("body"))
     # A scan passes over files of no length, but they belong in the report of rejected files.
     listed = small_frame(spark, [(uri,) for uri in texts.inputFiles()], "uri string")
-    location = F.regexp_replace("uri", ":/+", ":/")
-    files = listed.select(location.alias("uri")).join(bodies.withColumn("uri", location), "uri", "left")
+    files = listed.select(_location("uri")).join(bodies, "location", "left")
 
-    file_name = F.substring_index("uri", "/", -1)
+    file_name = F.substring_index("location", "/", -1)
     return files.select(
         F.regexp_extract(file_name, r"\A([0-9]+)-", 1).try_cast("bigint").alias("file_id"),
         file_name.alias("file_name"),
@@ -37,12 +37,17 @@ def array_objects(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     that is no well-formed JSON array gives a single row, in which ``readable`` is false.
     """
     shape = "struct<" + ", ".join(f"{name}: variant" for name in fields) + ">"
-    parsed_once = F.explode(F.array(parse_strictly("body", "array<variant>")))
     return (
-        files.withColumn("elements", parsed_once)
+        files.withColumn("elements", evaluated_once(parse_strictly("body", "array<variant>")))
         .withColumn("readable", F.col("elements").isNotNull())
         .select("*", F.posexplode_outer("elements").alias("pos", "element"))
         .withColumn("document", F.col("element").try_cast(shape))
         .where(F.col("document").isNotNull() | ~F.col("readable"))
         .drop("body", "elements", "element")
     )
+
+
+def _location(uri: str) -> Column:
+    """One spelling for a file's URI, which scans and listings write differently."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, ":/+", ":/").alias("location")

@@ -12,28 +12,11 @@ from skyhex.sources.files import Files
 from skyhex.tables import BY_HOUR, Table
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a data folder keeps a table, be it one file or a folder of files."""
-    return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
-
-
 def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """All files under the paths, with the table's declared schema."""
     return spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_parquet(spark, table, table_path(data_dir, table))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
-
-
-def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
-    return Files(spark).exists(table_path(data_dir, table))
-
-
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table that the optimizer recognises as such."""
     nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from skyhex.functions.clock import EPOCH, HOUR, Hours
 from skyhex.sources.files import Files
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# A table's own parts are saved relative to its folder, so that a warehouse can be moved or copied.
+_OWN_FOLDER = "./"
 
 
 @dataclass(frozen=True)
@@ -16,20 +19,23 @@ class Part:
     """The result of one write.
 
     Attributes:
+        layout: Its folder levels.
         hours: The hours that it has rows for, or ``None`` if it is not laid out by time.
         replaced: The hours that later writes have taken over.
     """
 
     path: str
+    layout: Sequence[str] = ()
     hours: list[int | None] | None = None
     replaced: list[int | None] = field(default_factory=list)
 
-    def folders(self, hours: Hours, layout: tuple[str, ...]) -> list[str]:
+    def folders(self, hours: Hours) -> list[str]:
         """The folders to read for some of this part's hours."""
         live = set(hours).difference(self.replaced)
-        if len(live) == len(self.hours):
-            return [self.path]
-        return sorted({f"{self.path}/{_folder_name(hour, layout)}" for hour in live})
+        return [self.path] if len(live) == len(self.hours) else self._folders_of(live)
+
+    def replaced_folders(self) -> list[str]:
+        return self._folders_of(self.replaced) if self.layout else []
 
     def without(self, hours: Hours) -> Part | None:
         """What is left once the hours are replaced."""
@@ -40,6 +46,14 @@ class Part:
                 return None
         return replace(self, replaced=list(gone))
 
+    def moved(self, source: str, target: str) -> Part:
+        """The part with ``target`` in place of ``source``, if its path begins with that."""
+        inside = self.path.startswith(source)
+        return replace(self, path=target + self.path.removeprefix(source)) if inside else self
+
+    def _folders_of(self, hours: Hours) -> list[str]:
+        return sorted({f"{self.path}/{_folder_name(hour, self.layout)}" for hour in hours})
+
 
 @dataclass(frozen=True)
 class Version:
@@ -62,18 +76,21 @@ class Version:
         if not found:
             return Version()
         saved = json.loads(files.read_text(_file_name(folder, found)))
-        return Version(found, tuple(Part(**part) for part in saved["parts"]), saved["last_id"])
+        parts = (Part(**part).moved(_OWN_FOLDER, f"{folder}/") for part in saved["parts"])
+        return Version(found, tuple(parts), saved["last_id"])
 
     def save(self, files: Files, folder: str) -> None:
         """Make this the current version. Fails if another writer has used its number."""
-        files.create_text(_file_name(folder, self.number), json.dumps(asdict(self)))
+        parts = [asdict(part.moved(f"{folder}/", _OWN_FOLDER)) for part in self.parts]
+        text = json.dumps({"parts": parts, "last_id": self.last_id})
+        files.create_text(_file_name(folder, self.number), text)
 
 
 def _file_name(folder: str, number: int) -> str:
     return f"{folder}/versions/{number:010d}.json"
 
 
-def _folder_name(hour: int | None, layout: tuple[str, ...]) -> str:
+def _folder_name(hour: int | None, layout: Sequence[str]) -> str:
     if hour is None:
         return "/".join(f"{level}={_NO_VALUE}" for level in layout)
     start = EPOCH + hour * HOUR

@@ -54,9 +54,13 @@ class StoredTable:
         That dataset is read in place and never changed.
         """
         if not self.exists():
-            parts = (Part(starting_from),) if starting_from else ()
+            parts = (Part(self._files.absolute(starting_from)),) if starting_from else ()
             Version(1, parts).save(self._files, self.folder)
 
+    def branch_from(self, other: "StoredTable") -> None:
+        """Create the table with the present contents of another. Both share those files."""
+        replace(other._version(), number=1).save(self._files, self.folder)
+
     def read(self, *, since: datetime | None = None, hours: Hours | None = None) -> DataFrame:
         """The table, or its rows from a time on or in some hours. Other folders are not opened."""
         table = self.table
@@ -69,7 +73,7 @@ class StoredTable:
         frames, folders = [], []
         for part in self._version().parts:
             if part.hours is not None:
-                folders += part.folders(list(filter(is_wanted, part.hours)), table.layout)
+                folders += part.folders(list(filter(is_wanted, part.hours)))
             elif part.replaced:
                 standing = ~clock.in_hours(table.time, part.replaced)
                 frames.append(read_parquet(self.spark, table, part.path).where(standing))
@@ -155,20 +159,6 @@ class StoredTable:
             self.overwrite(survivors, hours)
         return sum(per_hour.values())
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that the current version no longer uses.
-
-        Readers of earlier versions may still need them, so removing them is left to the owner.
-        """
-        version, layout = self._version(), self.table.layout
-        in_use = {part.path for part in version.parts}
-        data = f"{self.folder}/data"
-        obsolete = {f"{data}/{name}" for name in self._files.names_in(data)} - in_use
-        for part in version.parts:
-            if part.hours is not None and part.replaced:
-                obsolete.update(Part(part.path, part.hours).folders(part.replaced, layout))
-        return sorted(obsolete)
-
     def _version(self) -> Version:
         return Version.latest(self._files, self.folder)
 
@@ -195,7 +185,7 @@ class StoredTable:
 
         seen = observation.get
         hours = sorted(seen["hours"]) + [None] * bool(seen["timeless"]) if table.layout else None
-        parts = (*keeping, Part(path, hours)) if seen["n_rows"] else keeping
+        parts = (*keeping, Part(path, table.layout, hours)) if seen["n_rows"] else keeping
         if parts != version.parts or not version.number:
             Version(version.number + 1, parts, seen.get("last_id")).save(self._files, self.folder)
         return seen["n_rows"]
@@ -210,7 +200,7 @@ class Warehouse:
     """A folder of stored tables, with room for their exports and the jobs' progress."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, str(root).rstrip("/")
+        self.spark, self.root = spark, Files(spark).absolute(str(root))
 
     def __getitem__(self, table: Table) -> StoredTable:
         return StoredTable(self.spark, self.path("tables", table.name), table)
@@ -221,5 +211,19 @@ class Warehouse:
         without_ids = replace(table, columns=columns, row_id=None)
         return HourlyFolders(self.spark, self.path("hourly", table.name), without_ids)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no table's current version uses. Ask while no job is writing.
+
+        Readers of earlier versions may still need them, so removing them is left to the owner.
+        """
+        files, obsolete = Files(self.spark), set()
+        for name in files.names_in(self.path("tables")):
+            data = self.path("tables", name, "data")
+            written = {f"{data}/{write}" for write in files.names_in(data)}
+            parts = Version.latest(files, self.path("tables", name)).parts
+            obsolete |= written - {part.path for part in parts}
+            obsolete.update(*(part.replaced_folders() for part in parts if part.path in written))
+        return sorted(obsolete)
+
     def path(self, *names: str) -> str:
         return "/".join((self.root, *names))

@@ -19,7 +19,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.sql("SET TimeZone = 'UTC'")
         for table in tables.ALL:
             path = Path(data_dir) / f"{table.name}.parquet"
-            connection.read_parquet(str(path)).create_view(table.name)
+            # Loaded rather than viewed: DuckDB trusts Parquet statistics, which leave out NaN.
+            connection.read_parquet(str(path)).create(table.name)
         return connection.sql(statement).to_arrow_table()
 
 
