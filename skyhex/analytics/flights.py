@@ -14,6 +14,7 @@ from skyhex.functions.payload import is_wet, with_payload_fields
 from skyhex.functions.values import clean_callsign, finite, first_known, is_finite, last_known
 from skyhex.operators.keyed import first_per_key, lookup
 from skyhex.operators.runs import Runs, once_per_piece, unpack_members, with_previous
+from skyhex.session import spread
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.tables import STATES
 
@@ -79,7 +80,7 @@ def leg_progress(states: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def exposure_episodes(hits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each unbroken stretch that an aircraft spent under one weather label."""
-    measured = with_payload_fields(hits, "label", "temp_k", "wind_ms")
+    measured = with_payload_fields(spread(hits), "label", "temp_k", "wind_ms")
     pieces = Runs("icao24", "ts", max_gap=settings.leg_gap, label="label").pieces(
         first_per_key(measured, STATES.key, F.desc("hit_id")),
         cells=F.collect_set("cell"),

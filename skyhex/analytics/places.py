@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyhex.curation.weather import fresh_fields
 from skyhex.functions import clock
 from skyhex.functions.geo import is_valid_position
-from skyhex.functions.grid import cell_center, with_adjacent_cells, with_cell
+from skyhex.functions.grid import with_adjacent_cells, with_cell, with_center
 from skyhex.operators.keyed import lookup
 from skyhex.operators.spatial import nearest_place
 from skyhex.settings import DEFAULTS, Settings
@@ -22,7 +22,7 @@ def distinct_cells(*tables: DataFrame) -> DataFrame:
 
 def cell_centers(*tables: DataFrame) -> DataFrame:
     """The centre, where weather is sampled, of every cell in any of the tables."""
-    return distinct_cells(*tables).withColumns(cell_center())
+    return with_center(distinct_cells(*tables))
 
 
 def city_weather_traffic(

@@ -12,7 +12,7 @@ from skyhex.functions import clock
 from skyhex.functions.payload import with_payload_fields
 from skyhex.operators.ranking import top, with_share
 from skyhex.operators.spatial import assign_tiles
-from skyhex.session import checkpoint_and_measure
+from skyhex.session import checkpoint_and_measure, spread
 from skyhex.settings import DEFAULTS, Settings
 
 NO_CALLSIGN = "UNKNOWN"
@@ -21,8 +21,8 @@ NO_TILE = "(none)"
 
 def weather_mix(hits: DataFrame, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest hits per weather label, with their total and a percentage to one decimal."""
-    recent = with_payload_fields(hits.where(clock.since("ts", now - settings.hit_window)), "label")
-    counts = recent.groupBy("label").agg(F.count("*").alias("n_hits"))
+    recent = spread(hits.where(clock.since("ts", now - settings.hit_window)))
+    counts = with_payload_fields(recent, "label").groupBy("label").agg(F.count("*").alias("n_hits"))
     n_hits, total = F.col("n_hits"), F.col("total_hits")
     # In integers, so that an exact half always goes up.
     tenths = F.call_function("div", 2000 * n_hits + total, 2 * total)
@@ -46,7 +46,7 @@ def top_callsigns(
 def condition_counts(current: DataFrame) -> DataFrame:
     """The number of cells per condition, ``wx_main``. Cells without one are left out."""
     return (
-        with_payload_fields(current, "summary")
+        with_payload_fields(spread(current), "summary")
         .where(F.col("summary").isNotNull())
         .groupBy(F.col("summary").alias("wx_main"))
         .agg(F.count("*").alias("n_cells"))
@@ -56,7 +56,7 @@ def condition_counts(current: DataFrame) -> DataFrame:
 def temperature_histogram(current: DataFrame, n_bins: int = 40) -> DataFrame:
     """Cells per temperature bin, of equal width from the coldest to the warmest, empty ones too."""
     temperatures, seen = checkpoint_and_measure(
-        with_payload_fields(current, "temp_k").select("temp_k").dropna(),
+        with_payload_fields(spread(current), "temp_k").select("temp_k").dropna(),
         low=F.min("temp_k"),
         high=F.max("temp_k"),
     )
@@ -84,7 +84,7 @@ def temperature_histogram(current: DataFrame, n_bins: int = 40) -> DataFrame:
 
 def tile_weather_mix(hits: DataFrame, tiles: DataFrame) -> DataFrame:
     """The mix of weather flown through per tile and day. A hit on an edge counts in each tile."""
-    placed = assign_tiles(with_payload_fields(hits, "label"), tiles, "left")
+    placed = assign_tiles(with_payload_fields(spread(hits), "label"), tiles, "left")
     dated = placed.fillna({"tile_id": NO_TILE}).withColumn("dt", clock.utc_date("ts"))
     return _mix(dated, "tile_id", "dt")
 

@@ -9,7 +9,7 @@ from skyhex.curation.states import distinct_states
 from skyhex.curation.weather import fresh_fields
 from skyhex.functions import clock
 from skyhex.operators.cover import greedy_cover
-from skyhex.operators.spread import nearest_sources
+from skyhex.operators.reach import nearest_sources
 from skyhex.settings import DEFAULTS, Settings
 
 

@@ -9,6 +9,7 @@ from skyhex.analytics.reports import NO_CALLSIGN
 from skyhex.functions import clock
 from skyhex.functions.payload import with_payload_fields
 from skyhex.functions.values import clean_callsign
+from skyhex.session import spread
 
 # 2^14 HyperLogLog registers: 16 kB at most, for a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -59,7 +60,7 @@ def exposure_quantiles(hits: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Low, typical and high temperature, wind and visibility met by flights, per weather label."""
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), math.ceil(1 / rank_error))
     return (
-        with_payload_fields(hits, "label", *_EXPOSURE_MEASURES)
+        with_payload_fields(spread(hits), "label", *_EXPOSURE_MEASURES)
         .unpivot("label", _EXPOSURE_MEASURES, "measure", "value")
         .dropna(subset="value")
         .groupBy("label", "measure")

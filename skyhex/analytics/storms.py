@@ -11,9 +11,9 @@ from skyhex.functions.geo import KM_PER_DEGREE
 from skyhex.functions.grid import (
     LATTICE_HEIGHT_KM,
     LATTICE_WIDTH_KM,
-    cell_axes,
-    cell_center,
+    with_axes,
     with_cell,
+    with_center,
 )
 from skyhex.functions.payload import is_wet, with_payload_fields
 from skyhex.functions.values import constant
@@ -56,7 +56,7 @@ def track_storms(history: DataFrame, states: DataFrame, max_drift_kmh: float = 7
     hour's aircraft in the cells where another hour of that drift puts the storm. Both are null in a
     track's first hour.
     """
-    cells = storm_cells(history).withColumns(cell_center())
+    cells = with_center(storm_cells(history))
     regions = checkpoint(
         cells.groupBy(_REGION)
         .agg(F.count("*").alias("n_cells"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
@@ -102,12 +102,12 @@ def _fits(cells: DataFrame, reach_km: float) -> DataFrame:
     Overlap is therefore counted on coarse patches and fades with the distance between them. A patch
     has room for only a few regions, which bounds the pairs.
     """
-    patch_km, axes = reach_km / _PATCHES_PER_REACH, cell_axes()
-    patches = cells.groupBy(
+    patch_km = reach_km / _PATCHES_PER_REACH
+    patches = with_axes(cells).groupBy(
         F.struct(*_REGION).alias("node"),
         clock.slice_number("hour_start", clock.HOUR).alias("hour"),
-        F.floor(axes["a"] * (LATTICE_WIDTH_KM / 2 / patch_km)).alias("x"),
-        F.floor(axes["b"] * (LATTICE_HEIGHT_KM / 2 / patch_km)).alias("y"),
+        F.floor(F.col("a") * (LATTICE_WIDTH_KM / 2 / patch_km)).alias("x"),
+        F.floor(F.col("b") * (LATTICE_HEIGHT_KM / 2 / patch_km)).alias("y"),
     ).count()
 
     span = range(-_PATCHES_PER_REACH, _PATCHES_PER_REACH + 1)

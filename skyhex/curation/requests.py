@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.functions import clock
-from skyhex.functions.grid import cell_center
+from skyhex.functions.grid import with_center
 from skyhex.functions.payload import with_payload_fields
 from skyhex.operators.keyed import first_per_key, present_in
 from skyhex.operators.ranking import top, with_place
@@ -96,15 +96,12 @@ def answers(cells: DataFrame, responses: DataFrame, now: datetime) -> DataFrame:
         .when(F.col("status") != 200, F.concat(F.lit("http_"), F.col("status").cast("string")))
         .when(~F.col("parsed"), "bad_payload")
     )
-    return (
-        cells.join(checked, "cell", "left")
-        .select(
-            *cells.columns,
-            F.lit("standard").alias("units"),
-            F.lit(SOURCE).alias("source"),
-            clock.instant(now).alias("fetched_at"),
-            F.col("body").alias("payload"),
-            failure.alias("failure"),
-        )
-        .withColumns(cell_center())
+    envelopes = cells.join(checked, "cell", "left").select(
+        *cells.columns,
+        F.lit("standard").alias("units"),
+        F.lit(SOURCE).alias("source"),
+        clock.instant(now).alias("fetched_at"),
+        F.col("body").alias("payload"),
+        failure.alias("failure"),
     )
+    return with_center(envelopes)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.functions.geo import EARTH_RADIUS_KM, is_valid_position
-from skyhex.functions.values import ColumnOrName, as_column, clamp, evaluated_once
+from skyhex.functions.values import clamp, evaluated_once
 
 EDGE_KM = 3.7245
 # The hexagons are regular at this latitude, the middle of the contiguous United States.
@@ -27,13 +27,11 @@ _AXIS_VALUE = "(0|-?[1-9][0-9]{0,4})"
 _WELL_FORMED_ID = rf"\Ahx6:{_AXIS_VALUE}:{_AXIS_VALUE}\z"
 
 
-def cell_axes(cell: ColumnOrName = "cell") -> dict[str, Column]:
-    """The ``a`` and ``b`` of a cell id; both null if the id is malformed."""
-    well_formed = F.when(as_column(cell).rlike(_WELL_FORMED_ID), as_column(cell))
-    return {
-        axis: F.split_part(well_formed, F.lit(":"), F.lit(part)).cast("int")
-        for axis, part in (("a", 2), ("b", 3))
-    }
+def with_axes(rows: DataFrame) -> DataFrame:
+    """Add the ``a`` and ``b`` of each row's ``cell``; both null if the id is malformed."""
+    a, b = (F.regexp_extract("cell", _WELL_FORMED_ID, group).try_cast("int") for group in (1, 2))
+    parsed = rows.withColumn("_axes", evaluated_once(F.struct(a.alias("a"), b.alias("b"))))
+    return parsed.select(*rows.columns, "_axes.*")
 
 
 def with_nearest_hexagon(rows: DataFrame, u: Column, v: Column) -> DataFrame:
@@ -56,14 +54,14 @@ def with_cell(rows: DataFrame, name: str = "cell") -> DataFrame:
     return located.withColumn(name, evaluated_once(F.expr(_cell_id("_a", "_b")))).drop("_a", "_b")
 
 
-def cell_center(cell: ColumnOrName = "cell") -> dict[str, Column]:
-    """The ``lat`` and ``lon`` of a cell's centre; both null if the id is malformed."""
-    axes = cell_axes(cell)
-    sine = axes["b"] / 2 * LATTICE_HEIGHT_KM * TRUE_SCALE / EARTH_RADIUS_KM
-    return {
+def with_center(rows: DataFrame) -> DataFrame:
+    """Add the ``lat`` and ``lon`` of each row's ``cell``; both null if the id is malformed."""
+    sine = F.col("b") / 2 * LATTICE_HEIGHT_KM * TRUE_SCALE / EARTH_RADIUS_KM
+    centre = {
         "lat": F.degrees(F.asin(clamp(sine, -1.0, 1.0))),
-        "lon": F.degrees(axes["a"] / 2 * LATTICE_WIDTH_KM / (EARTH_RADIUS_KM * TRUE_SCALE)),
+        "lon": F.degrees(F.col("a") / 2 * LATTICE_WIDTH_KM / (EARTH_RADIUS_KM * TRUE_SCALE)),
     }
+    return with_axes(rows).withColumns(centre).drop("a", "b")
 
 
 def with_adjacent_cells(rows: DataFrame, name: str, *, include_own: bool) -> DataFrame:
@@ -74,14 +72,14 @@ def with_adjacent_cells(rows: DataFrame, name: str, *, include_own: bool) -> Dat
     """
     cells = ["cell"] if include_own else []
     for east, north in NEIGHBOUR_STEPS:
-        a, b = f"_a + {east}", f"_b + {north}"
+        a, b = f"a + {east}", f"b + {north}"
         can_be_named = f"greatest(abs({a}), abs({b})) <= {_LARGEST_AXIS_VALUE}"
         cells.append(f"if({can_be_named}, {_cell_id(a, b)}, NULL)")
     return (
-        rows.withColumns({f"_{axis}": value for axis, value in cell_axes().items()})
+        with_axes(rows)
         .withColumn(name, F.expr(f"explode(array({', '.join(cells)}))"))
         .where(F.col(name).isNotNull())
-        .drop("_a", "_b")
+        .drop("a", "b")
     )
 
 

@@ -78,20 +78,23 @@ def refinement(resolution: int) -> complex:
 
 
 def grandchildren() -> list[dict]:
-    """The ``digits`` and offset ``i``, ``j`` of a cell's 49 grandchildren, by offset modulo 7."""
-    places = [
-        {"digits": f"{first}{second}", "i": 3 * i - j + fine_i, "j": i + 2 * j + fine_j}
-        for (first, (i, j)), (second, (fine_i, fine_j)) in product(enumerate(_DIRECTIONS), repeat=2)
-    ]
+    """A cell's 49 grandchildren, in order of their offset ``i``, ``j`` from its middle, modulo 7.
+
+    Each has a ``coarse`` and a ``fine`` digit; ``leading`` is the first of those that is not 0.
+    """
+    places = []
+    for (coarse, (i, j)), (fine, (fine_i, fine_j)) in product(enumerate(_DIRECTIONS), repeat=2):
+        digits = {"coarse": coarse, "fine": fine, "leading": coarse or fine or None}
+        places.append(digits | {"i": 3 * i - j + fine_i, "j": i + 2 * j + fine_j})
     return sorted(places, key=lambda place: (place["i"] % 7, place["j"] % 7))
 
 
 @cache
-def base_cells() -> list[tuple[int, int, int, int, list[str]]]:
-    """``(face, i, j, base cell, turned)`` for every base cell that reaches onto a face.
+def base_cells() -> list[dict]:
+    """The base cell at each face, ``i`` from -2 to 2 and ``j`` from -2 to 2, in that order.
 
-    ``turned[a cell's first digit other than 0]`` spells what the digits 0 to 6 become when they
-    are turned from the face's orientation into that of the base cell's home.
+    Each has its ``number`` and seven ``factors``. Multiplying a cell's digits by the factor for its
+    leading digit, modulo 7, turns them from the face's orientation into the base cell's own.
     """
     homes = [(face, at) for face in range(20) for at in _INTERIOR + _AT_HOME_IN_BAND[face // 5]]
     homes += [(face, _I_CORNER) for face in _POLAR_HOMES]
@@ -99,17 +102,15 @@ def base_cells() -> list[tuple[int, int, int, int, list[str]]]:
     homes.sort(key=lambda home: -_on_sphere(*home)[2])
     centres = np.array([_on_sphere(*home) for home in homes])
 
-    rows = []
-    for face, i, j in product(range(20), range(-2, 3), range(-2, 3)):
-        if abs(i + j * OMEGA) < 2.1:
-            number = int(np.argmax(centres @ _on_sphere(face, (i, j))))
-            if (i, j) in (_I_CORNER, _J_CORNER, _K_CORNER):
-                factors = [_pentagon_factor(face, (i, j), digit) for digit in range(7)]
-            else:
-                factors = [_hexagon_factor(face, (i, j), homes[number][0])] * 7
-            turned = ["".join(str(digit * factor % 7) for digit in range(7)) for factor in factors]
-            rows.append((face, i, j, number, turned))
-    return rows
+    cells = []
+    for face, at in product(range(20), product(range(-2, 3), repeat=2)):
+        number = int(np.argmax(centres @ _on_sphere(face, at)))
+        if at in (_I_CORNER, _J_CORNER, _K_CORNER):
+            factors = [_pentagon_factor(face, at, digit) for digit in range(7)]
+        else:
+            factors = [_hexagon_factor(face, at, homes[number][0])] * 7
+        cells.append({"number": number, "factors": factors})
+    return cells
 
 
 def _on_sphere(face: int, at: tuple[float, float]) -> np.ndarray:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyhex.session import spread
+
 Document = dict[str, Any]
 DocumentFunction = Callable[[Document], Document | None]
 
@@ -30,4 +32,4 @@ def map_documents(
             kept = [document for document in results if document is not None]
             yield pa.RecordBatch.from_pylist(kept, schema=arrow_schema)
 
-    return documents.mapInArrow(apply, schema)
+    return spread(documents).mapInArrow(apply, schema)

@@ -1,11 +1,12 @@
 """Ids of the standard global hexagon index H3, for joining data from elsewhere.
 
-The id is worked out by column arithmetic and lookups in fixed tables of at most 380 rows, so it
-needs no extension on the cluster, no Python worker and no shuffle.
+The id is worked out by column arithmetic and lookups in small fixed tables, so it needs no
+extension on the cluster, no Python worker and no shuffle.
 """
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,6 @@ from skyhex.functions import icosahedron
 from skyhex.functions.geo import is_valid_position, unit_vector
 from skyhex.functions.grid import with_nearest_hexagon
 from skyhex.functions.values import constant, evaluated_once
-from skyhex.session import small_frame
 
 FINEST_RESOLUTION = 15
 
@@ -26,59 +26,59 @@ def with_h3_cell(points: DataFrame, name: str, resolution: int = 6) -> DataFrame
     if not 0 <= resolution <= FINEST_RESOLUTION:
         raise ValueError(f"The resolution must be from 0 to {FINEST_RESOLUTION}.")
 
-    rows = _with_lattice_position(points, resolution).withColumn("_digits", F.lit(""))
+    rows = _with_lattice_position(points, resolution)
     if resolution % 2:
         # Resolutions are climbed in pairs, so start from the middle child, at (3 + OMEGA) times.
         rows = rows.withColumns({"_i": F.expr("3 * _i - _j"), "_j": F.expr("_i + 2 * _j")})
-    for _ in range(0, resolution, 2):
-        rows = _to_grandparent(rows)
-    bases = small_frame(
-        points.sparkSession,
-        icosahedron.base_cells(),
-        "_face bigint, _i bigint, _j bigint, _base bigint, _turned array<string>",
-    )
-
-    leading_digit = "int(left(ltrim('0', _digits) || '0', 1))"
-    turned = f"translate(left(_digits, {resolution}), '0123456', _turned[{leading_digit}])"
-    digits = f"rpad({turned}, {FINEST_RESOLUTION}, '7')"
-    header = (1 << _CELL_MODE_BIT) + (resolution << _RESOLUTION_BIT)
-    index = F.expr(f"{header} + shiftleft(_base, {_BASE_CELL_BIT}) + bigint(conv({digits}, 8, 10))")
-    return rows.join(F.broadcast(bases), ["_face", "_i", "_j"], "left").select(
-        *points.columns, F.lower(F.hex(index)).alias(name)
-    )
+    places = {level: f"_place_{level}" for level in range(2, resolution + 2, 2)}
+    for place in reversed(places.values()):
+        rows = _to_grandparent(rows, place)
+
+    bases = constant(icosahedron.base_cells(), "array<struct<number: bigint, factors: array<int>>>")
+    leading_digit = F.coalesce(*(f"{place}.leading" for place in places.values()), F.lit(0))
+    rows = rows.withColumn("_base", bases[F.expr("25 * _face + 5 * (_i + 2) + _j + 2")])
+    rows = rows.withColumn("_factor", F.col("_base.factors")[leading_digit].cast("bigint"))
+
+    unused = 8 ** (FINEST_RESOLUTION - resolution) - 1
+    fields = [
+        str((1 << _CELL_MODE_BIT) + (resolution << _RESOLUTION_BIT) + unused),
+        f"shiftleft(_base.number, {_BASE_CELL_BIT})",
+    ]
+    for level in range(1, resolution + 1):
+        digit = f"{places[level + 1]}.coarse" if level % 2 else f"{places[level]}.fine"
+        fields.append(f"shiftleft({digit} * _factor % 7, {3 * (FINEST_RESOLUTION - level)})")
+    index = F.expr(f"translate(hex({' | '.join(fields)}), 'ABCDEF', 'abcdef')")
+    return rows.select(*points.columns, index.alias(name))
 
 
 def _with_lattice_position(points: DataFrame, resolution: int) -> DataFrame:
     """Add the nearest ``_face`` and the position ``_i``, ``_j`` of the point's cell on it."""
     frames = icosahedron.face_frames()
     axes = (frames[:, 1] + 1j * frames[:, 2]) * icosahedron.refinement(resolution)
-    centres, u_axes, v_axes = (
-        constant(vectors.tolist(), "array<array<double>>")
-        for vectors in (frames[:, 0], axes.real, axes.imag / math.sqrt(3))
-    )
-
-    def along(axis: Column) -> Column:
-        return F.col("_x") * axis[0] + F.col("_y") * axis[1] + F.col("_z") * axis[2]
-
-    nearest_face = F.when(is_valid_position(), F.array_position("_depths", F.col("_depth")) - 1)
+    depths = (f"_x * {x}D + _y * {y}D + _z * {z}D" for x, y, z in frames[:, 0])
+    nearest_face = F.when(is_valid_position(), F.expr("array_position(_depths, _depth) - 1"))
     on_face = (
-        points.withColumns(dict(zip(("_x", "_y", "_z"), unit_vector())))
-        .withColumn("_depths", F.transform(centres, along))
+        points.withColumns(dict(zip(("_x", "_y", "_z"), map(F.zeroifnull, unit_vector()))))
+        .withColumn("_depths", F.expr(f"array({', '.join(depths)})"))
         .withColumn("_depth", F.array_max("_depths"))
         .withColumn("_face", evaluated_once(nearest_face))
     )
-    u, v = (along(axis[F.col("_face")]) / F.col("_depth") for axis in (u_axes, v_axes))
+
+    def along(axis_by_face: np.ndarray) -> Column:
+        x, y, z = (constant(c, "array<double>")[F.col("_face")] for c in axis_by_face.T.tolist())
+        return (F.col("_x") * x + F.col("_y") * y + F.col("_z") * z) / F.col("_depth")
+
+    u, v = along(axes.real), along(axes.imag / math.sqrt(3))
     position = {"_i": F.expr("(_a + _b) div 2"), "_j": F.col("_b")}
     return with_nearest_hexagon(on_face, u, v).withColumns(position)
 
 
-def _to_grandparent(rows: DataFrame) -> DataFrame:
-    """Move ``_i`` and ``_j`` up by two resolutions, and put the two digits in front of ``_digits``."""
-    places = constant(icosahedron.grandchildren(), "array<struct<digits: string, i: int, j: int>>")
-    return rows.withColumn("_place", places[F.expr("7 * pmod(_i, 7) + pmod(_j, 7)")]).withColumns(
-        {
-            "_digits": F.concat("_place.digits", "_digits"),
-            "_i": F.expr("(_i - _place.i) div 7"),
-            "_j": F.expr("(_j - _place.j) div 7"),
-        }
+def _to_grandparent(rows: DataFrame, place: str) -> DataFrame:
+    """Move ``_i`` and ``_j`` up by two resolutions, and note the cell's ``place`` in that one."""
+    places = constant(
+        icosahedron.grandchildren(),
+        "array<struct<coarse: int, fine: int, leading: int, i: int, j: int>>",
+    )
+    return rows.withColumn(place, places[F.expr("7 * pmod(_i, 7) + pmod(_j, 7)")]).withColumns(
+        {f"_{axis}": F.expr(f"(_{axis} - {place}.{axis}) div 7") for axis in "ij"}
     )

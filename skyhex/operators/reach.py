@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhex.functions.grid import NEIGHBOUR_STEPS, cell_axes
+from skyhex.functions.grid import NEIGHBOUR_STEPS, with_axes
 
 
 def nearest_sources(cells: DataFrame, max_steps: int, *, block_size: int = 256) -> DataFrame:
@@ -31,7 +31,7 @@ def nearest_sources(cells: DataFrame, max_steps: int, *, block_size: int = 256)
         ]
         return pd.DataFrame(found, columns=["cell", "source_cell", "n_steps"])
 
-    placed = cells.select("cell", "is_source").withColumns(cell_axes())
+    placed = with_axes(cells.select("cell", "is_source"))
     on_grid = (
         placed.withColumn("block_a", blocks_in_reach("a", stride=2))
         .withColumn("block_b", blocks_in_reach("b", stride=1))

@@ -8,10 +8,10 @@ fragments that touch a block's border: a few percent of the grid at most, whatev
 from collections.abc import Hashable, Iterable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhex.functions.grid import NEIGHBOUR_STEPS, cell_axes
+from skyhex.functions.grid import NEIGHBOUR_STEPS, with_axes
 from skyhex.operators.keyed import lookup
 from skyhex.session import checkpoint
 
@@ -42,7 +42,7 @@ def connected_regions(cells: DataFrame, layer: str, *, block_size: int = 256) ->
 def _links(cells: DataFrame, layer: str, block_size: int) -> DataFrame:
     """Every pair of neighbours, ``cell`` and ``other``, with the blocks they lie in."""
     block = F.array(F.floor(F.col("a") / block_size), F.floor(F.col("b") / block_size))
-    placed = cells.select(layer, "cell").withColumns(cell_axes()).withColumn("block", block)
+    placed = with_axes(cells.select(layer, "cell")).withColumn("block", block)
     stepped = (
         placed.withColumnsRenamed({"cell": "other", "block": "other_block"})
         .withColumn("step", F.explode(F.lit(_FORWARD_STEPS)))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skyhex.analytics import history, monitoring, reports, sampling
 from skyhex.curation import requests, weather
-from skyhex.functions.payload import with_payload_fields
 from skyhex.jobs import weather as jobs
 from skyhex.plans.folder import NOW, has_table, read_table, read_tables, working_copy
 from skyhex.settings import DEFAULTS
@@ -99,7 +98,7 @@ def parse_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations per reading of their condition: strict, with a default, and as any text."""
     readings = ("condition", "label", "summary")
-    labelled = with_payload_fields(read_table(spark, data_dir, WEATHER_HISTORY), *readings)
+    labelled = weather.observations(read_table(spark, data_dir, WEATHER_HISTORY), *readings)
     return labelled.groupBy(*readings).agg(F.count("*").alias("n_obs"))
 
 

@@ -1,4 +1,4 @@
-"""Spark sessions, and keeping intermediate results where a lost executor cannot take them."""
+"""Spark sessions, and where and how their intermediate results are kept."""
 
 import tempfile
 import uuid
@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BYTES_WORTH_A_TASK = 128 << 10
+_ROW_GROUP_BYTES = 128 << 20
+
 # Settings that only a new session can take.
 _START_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -94,6 +97,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan of a few small files out to all cores, ahead of work that is costly per row.
+
+    A row group is read by one task, however well it is compressed, and parsing its JSON takes ten
+    times as long as shuffling it. Input that is large enough to occupy the cores stays as it is.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    if size >= cores * _ROW_GROUP_BYTES or tasks <= max(1, len(rows._jdf.inputFiles())):
+        return rows
+    return rows.repartition(tasks)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Sent through Arrow, they need no Python worker to be read."""
     columns = StructType.fromDDL(schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyhex.functions.json_text import parse_strictly
 from skyhex.functions.values import evaluated_once
-from skyhex.session import small_frame
+from skyhex.session import small_frame, spread
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +38,8 @@ def array_objects(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     shape = "struct<" + ", ".join(f"{name}: variant" for name in fields) + ">"
     return (
-        files.withColumn("elements", evaluated_once(parse_strictly("body", "array<variant>")))
+        spread(files)
+        .withColumn("elements", evaluated_once(parse_strictly("body", "array<variant>")))
         .withColumn("readable", F.col("elements").isNotNull())
         .select("*", F.posexplode_outer("elements").alias("pos", "element"))
         .withColumn("document", F.col("element").try_cast(shape))

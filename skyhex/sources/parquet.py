@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from skyhex.functions.clock import folder_columns
+from skyhex.functions.clock import folder_columns, utc_date
 from skyhex.operators.keyed import absent_from
 from skyhex.sources.files import Files
 from skyhex.tables import BY_HOUR, Table
@@ -35,7 +35,7 @@ def arrange_in_folders(rows: DataFrame, time: str, layout: Sequence[str]) -> Dat
 
     Rebalancing gives a quiet hour one file and spreads a busy one over as many tasks as it needs.
     """
-    folders = folder_columns(time)
+    folders = folder_columns(time) | {"dt": utc_date(time)}
     return rows.withColumns({level: folders[level] for level in layout}).hint("rebalance", *layout)
 
 

@@ -13,7 +13,7 @@ from skyhex.functions import clock
 from skyhex.functions.payload import with_payload_fields
 from skyhex.jobs.hits import upsert_hits
 from skyhex.operators.ranking import with_share
-from skyhex.session import cached
+from skyhex.session import cached, spread
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import Warehouse
 from skyhex.streaming.journal import arriving, journal_of, widened
@@ -61,7 +61,8 @@ def stream_hits(
     serve, are matched again.
     """
     reach = {"back": settings.match_tolerance, "ahead": settings.match_tolerance}
-    both = states.dropna(subset="icao24").unionByName(history, allowMissingColumns=True)
+    identified = states.dropna(subset="icao24").select(*_SEEN_STATES.columns)
+    both = identified.unionByName(history, allowMissingColumns=True)
 
     def apply(batch: DataFrame) -> None:
         labelled = observations(batch.dropna(subset="fetched_at"), "label")
@@ -149,10 +150,12 @@ def stream_bad_weather_entries(
     gap, none = settings.leg_gap, timedelta(0)
 
     def apply(batch: DataFrame) -> None:
-        with arriving(warehouse[_SEEN_HITS], with_payload_fields(batch, "condition")) as arrival:
+        labelled = with_payload_fields(spread(batch), "condition")
+        with arriving(warehouse[_SEEN_HITS], labelled) as arrival:
             if hours := widened(arrival.hours, back=none, ahead=gap):
                 seen = arrival.seen(hours=widened(hours, back=gap, ahead=none))
                 alerts = precipitation_entries(seen, settings).where(clock.in_hours("ts", hours))
                 warehouse[PRECIPITATION_ALERTS].overwrite(alerts, hours)
 
-    return start_stream(warehouse, "precipitation_alerts", hits, apply, every)
+    needed = hits.select("hit_id", *HITS.key, "weather")
+    return start_stream(warehouse, "precipitation_alerts", needed, apply, every)

@@ -94,8 +94,9 @@ def stream_flight_legs(
             legs.upsert(reworked, deleting=reopened)
 
     def apply(batch: DataFrame) -> None:
-        with arriving(warehouse[_LEG_STATES], batch.dropna(subset="icao24")) as arrival:
+        with arriving(warehouse[_LEG_STATES], batch) as arrival:
             if arrival.hours:
                 rework(arrival)
 
-    return start_stream(warehouse, "flight_legs", states, apply, every)
+    identified = states.dropna(subset="icao24").select(*_LEG_STATES.columns)
+    return start_stream(warehouse, "flight_legs", identified, apply, every)

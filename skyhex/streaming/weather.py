@@ -11,7 +11,7 @@ from skyhex.curation.weather import latest_documents, only_newer
 from skyhex.functions.payload import with_payload_fields
 from skyhex.operators.keyed import first_per_key, lookup, merge
 from skyhex.operators.throttle import throttle
-from skyhex.session import cached
+from skyhex.session import cached, spread
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import Warehouse
 from skyhex.streaming.journal import Arrival, arriving, journal_of
@@ -37,16 +37,17 @@ def stream_current_weather(
 ) -> StreamingQuery:
     """Keep the newest well-formed payload of each known cell, never going back in time."""
     stored = warehouse[TRACED_CURRENT]
-    checked = with_payload_fields(raw.dropna(subset="fetched_at"), "parsed", payload="payload")
 
-    def apply(usable: DataFrame) -> None:
+    def apply(batch: DataFrame) -> None:
         current = stored.read()
+        usable = with_payload_fields(spread(batch), "parsed", payload="payload").where("parsed")
         updates = latest_documents(usable, current).withColumnsRenamed(
             {"fetched_at": "last_updated", "payload": "weather"}
         )
         stored.overwrite(merge(current, only_newer(updates, current), "cell", insert=False))
 
-    return start_stream(warehouse, "current_weather", checked.where("parsed"), apply, every)
+    timed = raw.select("doc_id", "cell", "fetched_at", "payload").dropna()
+    return start_stream(warehouse, "current_weather", timed, apply, every)
 
 
 def stream_refresh_requests(
@@ -86,9 +87,9 @@ def stream_refresh_requests(
                 requests.upsert(reworked, deleting=stored.where(~stands))
 
     def apply(batch: DataFrame) -> None:
-        visits = batch.select("cell", "ts").dropna().distinct()
-        with arriving(warehouse[_CELL_VISITS], visits) as arrival:
+        with arriving(warehouse[_CELL_VISITS], batch.distinct()) as arrival:
             if arrival.hours:
                 rework(arrival)
 
-    return start_stream(warehouse, "refresh_requests", states, apply, every)
+    placed = states.select(*_CELL_VISITS.columns).dropna()
+    return start_stream(warehouse, "refresh_requests", placed, apply, every)

@@ -22,7 +22,7 @@ from skyhex.operators.ranking import with_place
 from skyhex.operators.regions import connected_regions
 from skyhex.operators.runs import Runs, with_previous
 from skyhex.operators.spatial import nearest_place
-from skyhex.operators.spread import nearest_sources
+from skyhex.operators.reach import nearest_sources
 from skyhex.operators.throttle import throttle
 from skyhex.session import small_frame
 from tests.compare import assert_same_rows, values
