@@ -11,9 +11,10 @@ from skyhex.operators.runs import Runs
 
 def weather_spells(history: DataFrame) -> DataFrame:
     """One validity interval per spell of unchanged label in a cell. The last one has no end."""
-    pieces = Runs("cell", "fetched_at", label="label").pieces(distinct_observations(history, "label"))
     return (
-        pieces.groupBy("cell", F.col("run_start").alias("valid_from"), "label")
+        Runs("cell", "fetched_at", label="label")
+        .pieces(distinct_observations(history, "label"))
+        .groupBy("cell", F.col("run_start").alias("valid_from"), "label")
         .agg(
             F.max_by("next_time", "piece_start").alias("valid_to"),
             F.min_by("previous.label", "piece_start").alias("previous_label"),

@@ -39,8 +39,9 @@ def match_coverage(
         .when(F.col("ever_observed"), f"beyond_{widest}")
         .otherwise("no_weather"),
     )
+    matched = weather.nearest(_states_per_instant(states))
     counts = (
-        with_presence(weather.nearest(_states_per_instant(states)), history, "cell", "ever_observed")
+        with_presence(matched, history, "cell", "ever_observed")
         .groupBy(clock.hour_start("ts").alias("hour_start"), outcome.alias("outcome"))
         .agg(F.sum("n_states").alias("n_states"))
     )
@@ -102,7 +103,8 @@ def interpolate_temperature(
     left out.
     """
     measured = observations(history, "temp_k").where(F.col("temp_k").isNotNull())
-    weather = weather_as_of(first_per_key(measured, WEATHER_HISTORY.key, F.desc("history_id")), reach)
+    corrected = first_per_key(measured, WEATHER_HISTORY.key, F.desc("history_id"))
+    weather = weather_as_of(corrected, reach)
 
     before, after = F.col("before.temp_k"), F.col("after.temp_k")
     elapsed = clock.micros_between("before.fetched_at", "ts")

@@ -136,7 +136,7 @@ def cluster_weather_regimes(history: DataFrame, k: int = 6) -> DataFrame:
 def _kmeans_centres(rows: DataFrame, k: int, good_enough: float) -> list[Sequence[float]]:
     """``k`` centres that are each nearest to some ``point``, or all points if there are no more.
 
-    K-means can settle in a poor optimum, so it starts afresh while its cost exceeds ``good_enough``.
+    K-means can settle in a poor optimum, so it starts anew while its cost exceeds ``good_enough``.
     """
     points, seen = checkpoint_and_measure(rows.groupBy("point").count(), n=F.count("*"))
     if seen["n"] <= k:
@@ -160,7 +160,7 @@ def _kmeans_centres(rows: DataFrame, k: int, good_enough: float) -> list[Sequenc
 
 
 def _nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
-    """The squared ``distance`` from ``point`` to the nearest centre, and that centre's ``number``."""
+    """The squared ``distance`` from ``point`` to the nearest centre, and its ``number``."""
     candidates = []
     for number, centre in enumerate(centres):
         distance = sum((F.col("point")[i] - float(value)) ** 2 for i, value in enumerate(centre))

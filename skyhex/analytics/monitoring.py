@@ -50,11 +50,14 @@ def provider_usage_daily(raw: DataFrame, settings: Settings = DEFAULTS) -> DataF
     # Within a slice as long as weather stays fresh, every call but the first is wasted. So a
     # cell's calls need no ordering, only its slices.
     slices = calls.groupBy("cell", "dt", clock.slice_number("fetched_at", fresh_for)).agg(
-        F.count("*").alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
+        F.count("*").alias("n"),
+        F.min("fetched_at").alias("first"),
+        F.max("fetched_at").alias("last"),
     )
     previous_call = F.lag("last").over(Window.partitionBy("cell").orderBy("first"))
     still_fresh = clock.micros_between("previous", "first") <= clock.micros(fresh_for)
-    wasted = F.when(F.col("cell").isNull(), 0).when(still_fresh, F.col("n")).otherwise(F.col("n") - 1)
+    n = F.col("n")
+    wasted = F.when(F.col("cell").isNull(), 0).when(still_fresh, n).otherwise(n - 1)
     days = (
         slices.withColumn("previous", previous_call)
         .withColumn("wasted", wasted)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhex import tables
-from skyhex.functions.clock import as_utc, utc_now
+from skyhex.functions.clock import DAY, as_utc, utc_now
 from skyhex.jobs import cities, exports, hits, maintenance, refresh, summaries, traffic, weather
 from skyhex.jobs.outcome import Outcome, log
 from skyhex.plans.catalog import all_plans
@@ -93,9 +93,10 @@ JOBS: dict[str, Callable[[Run], Outcome]] = {
     ),
     "compact_states": lambda r: maintenance.compact_states(r.warehouse),
     "compact_hits": lambda r: maintenance.compact_hits(r.warehouse),
+    "merge_small_files": lambda r: maintenance.merge_small_files(r.warehouse, r.now - DAY),
     "check_constraints": lambda r: maintenance.check_constraints(r.warehouse),
     "export_recent_hits": lambda r: exports.export_recent_hits(
-        r.warehouse, r.warehouse.path("exports", "recent_hits"), r.now, r.settings
+        r.warehouse, r.warehouse.path("exports", "recent_hits"), r.now, r.settings, whole_hours=True
     ),
     "export_curated_run": lambda r: exports.export_curated_run(
         r.warehouse, r.warehouse.path("exports", "runs"), r.now, r.settings

@@ -59,7 +59,11 @@ def with_rejection(parsed: DataFrame, stored: DataFrame | None = None) -> DataFr
     contested = (
         claims.where(F.col("doc_id").isNotNull())
         .groupBy("doc_id")
-        .agg(F.min("place").alias("first"), F.max("is_stored").alias("taken"), F.count("*").alias("n"))
+        .agg(
+            F.min("place").alias("first"),
+            F.max("is_stored").alias("taken"),
+            F.count("*").alias("n"),
+        )
         .where(F.col("n") > 1)
     )
     rejection = (

@@ -48,5 +48,12 @@ def checked_rules(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def summary(rules: DataFrame, found: DataFrame) -> DataFrame:
+    """The :func:`checked_rules` with the total of their :func:`violations`."""
+    rule = ["table_name", "rule_name"]
+    totals = found.groupBy(rule).agg(F.sum("n_violations").alias("n_violations"))
+    return rules.join(totals, rule, "left").fillna({"n_violations": 0})
+
+
 def _complete(columns: tuple[str, ...]) -> Column:
     return sum(F.col(name).isNull().cast("int") for name in columns) == 0

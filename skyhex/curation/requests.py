@@ -1,6 +1,6 @@
 """Weather requests: which cells to ask the provider for, and what came back."""
 
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,7 @@ def stalest_cells(
 
 def calls_today(raw: DataFrame, now: datetime) -> DataFrame:
     """The raw rows fetched on the UTC date of ``now``. Each has used one request of the budget."""
-    now = clock.as_utc(now)
-    midnight = datetime.combine(now, time(), now.tzinfo)
+    midnight = clock.floored(now, clock.DAY)
     return raw.where(
         clock.since("fetched_at", midnight) & clock.before("fetched_at", midnight + clock.DAY)
     )

@@ -128,7 +128,7 @@ def latest_snapshots(snapshots: DataFrame, n: int = 1) -> DataFrame:
 
 
 def distinct_states(states: DataFrame) -> DataFrame:
-    """One stored state per aircraft and time: the first to arrive. Loads overlap, so many repeat."""
+    """The first stored state of each aircraft and time. Loads overlap, so many are repeated."""
     return first_per_key(states.where(F.col("icao24").isNotNull()), STATES.key, "state_id")
 
 

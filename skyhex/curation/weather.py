@@ -110,7 +110,7 @@ def screen_for_history(raw: DataFrame, history: DataFrame, current: DataFrame) -
 
 
 def settle_history_verdicts(screened: DataFrame) -> DataFrame:
-    """Of the screened rows without a verdict, each key's last is ``appended``, the rest ``superseded``."""
+    """Of the rows that passed, each key's last is ``appended`` and the rest are ``superseded``."""
     last = (
         screened.where(F.col("verdict").isNull())
         .groupBy(*WEATHER_HISTORY.key)

@@ -29,6 +29,15 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def floored(moment: datetime, unit: timedelta) -> datetime:
+    """The start of the UTC hour or day that holds the moment."""
+    return EPOCH + (as_utc(moment) - EPOCH) // unit * unit
+
+
+def hour_number(moment: datetime) -> int:
+    return (as_utc(moment) - EPOCH) // HOUR
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))

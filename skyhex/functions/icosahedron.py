@@ -45,7 +45,12 @@ _I_CORNER, _J_CORNER, _K_CORNER = (2, 0), (0, 2), (-2, -2)
 _INTERIOR = ((0, 0), (1, 0), (0, 1), (-1, -1))
 # A base cell on an edge or corner is oriented by one face, its home. These are the cells at home
 # on each face of the four bands of five faces, from north to south.
-_AT_HOME_IN_BAND = (((1, 1), (-1, 0)), ((0, -1), _I_CORNER), ((1, 1), _I_CORNER), ((-1, 0), (0, -1)))
+_AT_HOME_IN_BAND = (
+    ((1, 1), (-1, 0)),
+    ((0, -1), _I_CORNER),
+    ((1, 1), _I_CORNER),
+    ((-1, 0), (0, -1)),
+)
 _POLAR_HOMES = (0, 19)
 
 # The step (i, j) from a cell's middle child to the child with each digit.

@@ -33,9 +33,8 @@ def join_hourly_hits(warehouse: Warehouse, now: datetime, settings: Settings = D
     stored, start = warehouse[HITS], now - settings.hit_window
     states = warehouse[STATES].read(since=start)
     history = warehouse[WEATHER_HISTORY].read(since=now - settings.history_window)
-    matched = with_presence(
-        hits.recent_hits(states, history, now, settings), stored.read(since=start), HITS.key, "known"
-    )
+    matched = hits.recent_hits(states, history, now, settings)
+    matched = with_presence(matched, stored.read(since=start), HITS.key, "known")
     matched, counts = checkpoint_and_measure(
         matched.withColumn("appended", ~F.col("known")).drop("known"),
         matched=F.count("*"),
@@ -64,10 +63,11 @@ def populate_latest_hits(
 
 
 def upsert_hits(stored: StoredTable, new_hits: DataFrame) -> DataFrame:
-    """Put hits, unique by key and cheap to read again, in place of the stored ones of their keys."""
+    """Put hits, unique by key and cheap to read again, in place of those stored under the key."""
     hours = hours_of(new_hits, "ts")
     upserts = hits.as_upserts(new_hits, stored.read(hours=hours))
-    stored.upsert(upserts, hours=hours)
+    if hours:
+        stored.upsert(upserts, hours=hours)
     return upserts
 
 
@@ -91,6 +91,7 @@ def rematch_late_weather(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
     repairs, counts = checkpoint_and_measure(
         hits.better_matches(stored.read(), history, settings.match_tolerance), repaired=F.count("*")
     )
-    stored.upsert(repairs, "hit_id")
+    if counts["repaired"]:
+        stored.upsert(repairs, "hit_id")
     account = stored.read().join(repairs.select("hit_id", "history_id"), "hit_id", "left")
     return report("rematch_late_weather", account, **counts)

@@ -14,6 +14,7 @@ from skyhex.curation.states import compacted_states
 from skyhex.functions import clock
 from skyhex.jobs.outcome import Outcome, report
 from skyhex.operators.keyed import with_presence
+from skyhex.session import small_frame
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import Warehouse
 from skyhex.tables import (
@@ -29,6 +30,7 @@ from skyhex.tables import (
 
 # The tables that are appended to without a check of their key.
 AUDITED = (CITY_DOCS, STATES, WEATHER_RAW, WEATHER_HISTORY, HITS)
+APPENDED_OFTEN = (TILE_SNAPSHOTS, STATES, WEATHER_RAW, WEATHER_HISTORY, HITS)
 
 ANONYMOUS_STATES = replace(
     STATES, name="states_without_aircraft", key=("state_id",), row_id=None, layout=()
@@ -104,6 +106,18 @@ def compact_hits(warehouse: Warehouse) -> Outcome:
     return report("compact_hits", compacted, kept=warehouse[HITS].overwrite(compacted))
 
 
+def merge_small_files(
+    warehouse: Warehouse, before: datetime, tables: Sequence[Table] = APPENDED_OFTEN
+) -> Outcome:
+    """Gather the files that frequent small writes have left in the hours before a time.
+
+    The outcome holds the rows rewritten per table.
+    """
+    rewritten = {table.name: warehouse[table].consolidate(before) for table in tables}
+    account = small_frame(warehouse.spark, rewritten.items(), "table_name string, n_rows bigint")
+    return report("merge_small_files", account, **rewritten)
+
+
 def check_constraints(warehouse: Warehouse, tables: Sequence[Table] = AUDITED) -> Outcome:
     """Audit the declared keys and parents, and list the offenders in ``constraint_violations``.
 
@@ -117,7 +131,5 @@ def check_constraints(warehouse: Warehouse, tables: Sequence[Table] = AUDITED) -
         found.append(constraints.violations(table, rows, parents))
 
     offending_keys = warehouse[VIOLATIONS].overwrite(reduce(DataFrame.union, found))
-    rule = ["table_name", "rule_name"]
-    totals = warehouse[VIOLATIONS].read().groupBy(rule).agg(F.sum("n_violations").alias("n_violations"))
-    summary = reduce(DataFrame.union, rules).join(totals, rule, "left").fillna({"n_violations": 0})
+    summary = constraints.summary(reduce(DataFrame.union, rules), warehouse[VIOLATIONS].read())
     return report("check_constraints", summary, offending_keys=offending_keys)

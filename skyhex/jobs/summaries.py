@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from skyhex.analytics.sketches import hourly_cell_sketches, roll_up_cell_sketches
-from skyhex.functions.clock import as_utc, before
+from skyhex.functions import clock
 from skyhex.jobs.outcome import Outcome, report
 from skyhex.sources.warehouse import Warehouse
 from skyhex.tables import STATES, Table
@@ -19,9 +19,9 @@ def summarise_active_cells(warehouse: Warehouse, since: datetime | None = None)
     The outcome estimates the active cells per hour, per day and overall from the stored sketches.
     """
     stored = warehouse[ACTIVE_CELL_SKETCHES]
-    start = as_utc(since).replace(minute=0, second=0, microsecond=0) if since else None
+    start = clock.floored(since, clock.HOUR) if since else None
     sketches = hourly_cell_sketches(warehouse[STATES].read(since=start))
     if start:
-        sketches = sketches.union(stored.read().where(before("hour_start", start)))
+        sketches = sketches.union(stored.read().where(clock.before("hour_start", start)))
     hours = stored.overwrite(sketches)
     return report("summarise_active_cells", roll_up_cell_sketches(stored.read()), hours=hours)

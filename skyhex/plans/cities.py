@@ -11,7 +11,7 @@ from skyhex.jobs import cities as jobs
 from skyhex.operators.h3 import with_h3_cell
 from skyhex.plans.folder import NOW, read_table, read_tables, working_copy
 from skyhex.settings import DEFAULTS
-from skyhex.tables import CITIES, CITY_DOCS, CITY_FILES, HITS, STATES, WEATHER_CURRENT
+from skyhex.tables import CITIES, CITY_DOCS, CITY_FILES, HITS, STATES, WEATHER_CURRENT, Table
 
 
 def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the city documents through a Python function that tidies names and drops the nameless."""
+    """Load the city documents through a function that tidies names and drops the nameless."""
     documents = read_table(spark, data_dir, CITY_DOCS)
     loaded = jobs.load_documents(
         working_copy(spark, data_dir), CITY_DOCS, documents, transform=cities.tidy_name
@@ -82,13 +82,13 @@ def cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_hexagon_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city and state with its standard H3 id at resolution 6, next to its own grid cell."""
-    cities_and_states = (
-        read_table(spark, data_dir, table).select(
-            F.lit(table.name).alias("table_name"), F.col(row_id).alias("row_id"), "lat", "lon", "cell"
-        )
-        for table, row_id in ((CITIES, "city_id"), (STATES, "state_id"))
-    )
-    return with_h3_cell(DataFrame.union(*cities_and_states), "h3_res6", resolution=6)
+
+    def positions(table: Table, row_id: str) -> DataFrame:
+        origin = F.lit(table.name).alias("table_name"), F.col(row_id).alias("row_id")
+        return read_table(spark, data_dir, table).select(*origin, "lat", "lon", "cell")
+
+    both = positions(CITIES, "city_id").union(positions(STATES, "state_id"))
+    return with_h3_cell(both, "h3_res6", resolution=6)
 
 
 def city_weather_traffic(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:

@@ -21,7 +21,7 @@ from skyhex.tables import HITS, REGION_SNAPSHOTS, STATES, TILE_SNAPSHOTS, TILES
 
 
 def collect_tile_snapshots(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
-    """Cut the states into raw snapshots by tile and second; the aircraft in each stored snapshot."""
+    """Cut the states into raw snapshots by tile and second; the aircraft in each of them."""
     traffic, tiles = read_tables(spark, data_dir, STATES, TILES)
     collected = jobs.collect_tile_snapshots(working_copy(spark, data_dir), traffic, tiles, now)
     return collected.rows.select(

@@ -55,6 +55,12 @@ def plan_sampling_cells(spark: SparkSession, data_dir: str, *, now: datetime = N
     return chosen.select("cell", "n_states")
 
 
+def weather_envelope(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """What asking for every known cell would give: a raw weather row, or why it fails."""
+    current, responses = read_tables(spark, data_dir, WEATHER_CURRENT, WEATHER_RESPONSES)
+    return requests.answers(current.select("cell"), responses, now)
+
+
 def fetch_stale_weather(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Ask for the stalest cells and land the answers; the new raw weather rows."""
     warehouse = working_copy(spark, data_dir, WEATHER_CURRENT, WEATHER_RAW)
@@ -78,6 +84,18 @@ def latest_raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("cell", "doc_id", "lat", "lon", "units", "source", "fetched_at", "payload")
 
 
+def prepare_weather_rows(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """The rows that a sync would write to current weather, with the raw row behind each."""
+    tables = read_tables(spark, data_dir, WEATHER_RAW, WEATHER_CURRENT)
+    return weather.current_weather_updates(*tables, now).where("parsed").drop("parsed")
+
+
+def fresh_weather(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """The label and temperature of every cell whose weather is at most an hour old."""
+    current = read_table(spark, data_dir, WEATHER_CURRENT)
+    return weather.fresh_fields(current, now, DEFAULTS.current_max_age, "label", "temp_k")
+
+
 def sync_current_weather(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Copy each known cell's newest raw payload into current weather; the resulting table."""
     warehouse = working_copy(spark, data_dir, WEATHER_RAW, WEATHER_CURRENT)
@@ -108,7 +126,10 @@ def query_weather_for_cells(
     """Recent history of the cells now being flown, asked for in parameterised SQL."""
     present = [table for table in CURATED if has_table(spark, data_dir, table)]
     tables = {table.name: read_table(spark, data_dir, table) for table in present}
-    bounds = {"states_from": now - DEFAULTS.hit_window, "weather_from": now - DEFAULTS.history_window}
+    bounds = {
+        "states_from": now - DEFAULTS.hit_window,
+        "weather_from": now - DEFAULTS.history_window,
+    }
     return run_statement(spark, HISTORY_OF_FLOWN_CELLS, tables, bounds)
 
 

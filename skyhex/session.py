@@ -24,6 +24,9 @@ _START_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream generates the same code for every batch, more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _TUNING = {
     # Split a hot join key even when the next step has to shuffle again for it.
@@ -41,7 +44,8 @@ def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. Under ``spark-submit``, leave ``master`` out."""
-    builder = SparkSession.builder.appName("skyhex").config(map={**_START_OPTIONS, **(options or {})})
+    options = {**_START_OPTIONS, **(options or {})}
+    builder = SparkSession.builder.appName("skyhex").config(map=options)
     return tuned((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -7,6 +7,7 @@ DataFrame keeps showing the version it was read from. Each table takes one write
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyhex.functions import clock
-from skyhex.functions.clock import EPOCH, HOUR, Hours
-from skyhex.operators.keyed import Key, absent_from
+from skyhex.functions.clock import HOUR, Hours
+from skyhex.operators.keyed import Key, absent_from, present_in
 from skyhex.sources.files import Files
 from skyhex.sources.parquet import (
     HourlyFolders,
@@ -64,7 +65,7 @@ class StoredTable:
     def read(self, *, since: datetime | None = None, hours: Hours | None = None) -> DataFrame:
         """The table, or its rows from a time on or in some hours. Other folders are not opened."""
         table = self.table
-        first_hour = (clock.as_utc(since) - EPOCH) // HOUR if since else None
+        first_hour = clock.hour_number(since) if since else None
 
         def is_wanted(hour: int | None) -> bool:
             late_enough = first_hour is None or (hour is not None and hour >= first_hour)
@@ -94,7 +95,7 @@ class StoredTable:
         return self._write(rows, version, keeping=version.parts)
 
     def overwrite(self, rows: DataFrame, hours: Hours | None = None) -> int:
-        """Replace the whole table, or the given hours of it, with ``rows``."""
+        """Replace the whole table, or the given hours of it. Rows of other hours are added."""
         version = self._version()
         if hours is None:
             return self._write(rows, version, keeping=())
@@ -132,16 +133,19 @@ class StoredTable:
         """Put ``changes``, which is read more than once, in place of all stored rows of its keys.
 
         The keys of ``deleting`` are removed in the same step. In a table laid out by time, only
-        the ``hours`` of both are looked at and rewritten; pass them if they are known already.
+        the ``hours`` of both are searched (pass them if they are known), and only those in which a
+        stored row has to go are rewritten.
         """
-        touched = changes
+        key, time, touched = key or self.table.key, self.table.time, changes
         if deleting is not None:
             touched = changes.unionByName(deleting, allowMissingColumns=True)
-        if self.table.layout and hours is None:
-            hours = hours_of(touched, self.table.time)
-        if hours is None or hours:
-            others = absent_from(self.read(hours=hours), touched, key or self.table.key)
-            self.overwrite(others.unionByName(changes, allowMissingColumns=True), hours)
+        if self.table.layout and self._version().parts:
+            searched = self.read(hours=hours_of(touched, time) if hours is None else hours)
+            hours = hours_of(present_in(searched, touched, key), time)
+        else:
+            hours = None
+        others = absent_from(self.read(hours=hours), touched, key)
+        self.overwrite(others.unionByName(changes, allowMissingColumns=True), hours)
 
     def delete(
         self, condition: Column, *, using: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -159,6 +163,17 @@ class StoredTable:
             self.overwrite(survivors, hours)
         return sum(per_hour.values())
 
+    def consolidate(self, before: datetime) -> int:
+        """Rewrite in one piece the hours before a time that several writes have added to."""
+        writes = Counter(
+            hour
+            for part in self._version().parts
+            for hour in set(part.hours or ()).difference(part.replaced)
+        )
+        end = clock.hour_number(before)
+        hours = {hour for hour, n in writes.items() if n > 1 and (hour is None or hour < end)}
+        return self.overwrite(self.read(hours=hours), hours) if hours else 0
+
     def _version(self) -> Version:
         return Version.latest(self._files, self.folder)
 
@@ -166,21 +181,22 @@ class StoredTable:
         table, path = self.table, f"{self.folder}/data/{uuid.uuid4().hex}"
         measures, observation = [F.count("*").alias("n_rows")], Observation()
 
+        if table.row_id and table.row_id not in rows.columns:
+            rows = rows.withColumn(table.row_id, F.lit(None))
+        rows = rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in table.columns.items()))
+        if table.layout:
+            rows = arrange_in_folders(rows, table.time, table.layout)
+            measures.append(F.collect_set(clock.slice_number(table.time, HOUR)).alias("hours"))
+            measures.append(F.bool_or(F.col(table.time).isNull()).alias("timeless"))
         if table.row_id:
+            # After the last shuffle: a recomputed earlier stage could hand out an id twice.
             last_id = self._last_id(version)
-            given = [F.col(table.row_id)] if table.row_id in rows.columns else []
             new_id = F.monotonically_increasing_id() + (last_id + 1)
-            rows = rows.withColumn(table.row_id, F.coalesce(*given, new_id))
+            rows = rows.withColumn(table.row_id, F.coalesce(table.row_id, new_id))
             measures.append(F.greatest(F.max(table.row_id), F.lit(last_id)).alias("last_id"))
-        rows = rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in table.columns.items()))
 
-        if table.layout:
-            measures.append(F.collect_set(clock.slice_number(table.time, HOUR)).alias("hours"))
-            measures.append(F.bool_or(F.col(table.time).isNull()).alias("timeless"))
-            rows = arrange_in_folders(rows, table.time, table.layout)
-            writer = in_time_order(rows.observe(observation, *measures), table.time, table.layout)
-        else:
-            writer = rows.observe(observation, *measures).write
+        rows = rows.observe(observation, *measures)
+        writer = in_time_order(rows, table.time, table.layout) if table.layout else rows.write
         writer.parquet(path)
 
         seen = observation.get

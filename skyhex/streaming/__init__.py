@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables up to date as files arrive.
 
 Rows can be days late and must still count, which rules out watermarks. The jobs keep what they
-need in warehouse tables, open only the hours that a batch touches, and rework those with the batch
-operators. Every write can be repeated, so a batch that is replayed after a stop does no harm.
+need in warehouse tables, open only the hours that a batch touches, and work out again, with the
+batch operators, only the results that its rows can change. Every write can be repeated, so a batch
+that is replayed after a stop does no harm.
 """

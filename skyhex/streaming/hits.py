@@ -1,6 +1,7 @@
 """Streams that make hits, and streams that watch them."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from skyhex.curation.weather import observations
 from skyhex.functions import clock
 from skyhex.functions.payload import with_payload_fields
 from skyhex.jobs.hits import upsert_hits
+from skyhex.operators.keyed import present_in
 from skyhex.operators.ranking import with_share
 from skyhex.session import cached, spread
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import Warehouse
-from skyhex.streaming.journal import arriving, journal_of, widened
+from skyhex.streaming.journal import Arrival, arriving, journal_of, widened
 from skyhex.streaming.runtime import start_stream
 from skyhex.tables import BY_DAY, BY_HOUR, HITS, STATES, WEATHER_CURRENT, WEATHER_HISTORY, Table
 
@@ -40,11 +42,11 @@ PRECIPITATION_ALERTS = Table(
     layout=BY_DAY,
 )
 
-_SEEN_STATES = journal_of(STATES, "seen_states", "state_id", "icao24", "ts", "cell")
-_SEEN_WEATHER = journal_of(
+SEEN_STATES = journal_of(STATES, "seen_states", "state_id", "icao24", "ts", "cell")
+SEEN_WEATHER = journal_of(
     WEATHER_HISTORY, "seen_observations", "history_id", "cell", "fetched_at", label="string"
 )
-_SEEN_HITS = journal_of(HITS, "seen_hits", "hit_id", *HITS.key, condition="string")
+SEEN_HITS = journal_of(HITS, "seen_hits", "hit_id", *HITS.key, condition="string")
 
 
 def stream_hits(
@@ -57,26 +59,31 @@ def stream_hits(
 ) -> StreamingQuery:
     """Keep ``nearest_hits``: each state with the nearest observation that has arrived so far.
 
-    Either stream may run ahead. The hours with new states, and those that a new observation can
-    serve, are matched again.
+    Either stream may run ahead. A batch matches its own states, and once more the earlier ones
+    that one of its observations could serve.
     """
-    reach = {"back": settings.match_tolerance, "ahead": settings.match_tolerance}
-    identified = states.dropna(subset="icao24").select(*_SEEN_STATES.columns)
+    tolerance = settings.match_tolerance
+    identified = states.dropna(subset="icao24").select(*SEEN_STATES.columns)
     both = identified.unionByName(history, allowMissingColumns=True)
 
+    def rework(traffic: Arrival, weather: Arrival) -> None:
+        hours = traffic.hours | widened(weather.hours, tolerance)
+        earlier = traffic.journal.read(hours=hours)
+        served = weather.near_news(earlier, "cell", "ts", tolerance, steps=(-1, 0, 1))
+        rivals = present_in(earlier, served.union(traffic.news), STATES.key)
+        observed = weather.seen(hours=widened(hours, tolerance))
+        matched = nearest_weather(rivals.union(traffic.news), observed, tolerance=tolerance)
+        with cached(matched.select(*NEAREST_HITS.columns)) as hits:
+            warehouse[NEAREST_HITS].upsert(hits, deleting=traffic.news, hours=hours)
+
     def apply(batch: DataFrame) -> None:
         labelled = observations(batch.dropna(subset="fetched_at"), "label")
         with (
-            arriving(warehouse[_SEEN_STATES], batch) as traffic,
-            arriving(warehouse[_SEEN_WEATHER], labelled) as weather,
+            arriving(warehouse[SEEN_STATES], batch) as traffic,
+            arriving(warehouse[SEEN_WEATHER], labelled) as weather,
         ):
-            if hours := traffic.hours | widened(weather.hours, **reach):
-                matched = nearest_weather(
-                    traffic.seen(hours=hours),
-                    weather.seen(hours=widened(hours, **reach)),
-                    tolerance=settings.match_tolerance,
-                )
-                warehouse[NEAREST_HITS].overwrite(matched, hours)
+            if traffic.hours or weather.hours:
+                rework(traffic, weather)
 
     return start_stream(warehouse, "nearest_hits", both, apply, every)
 
@@ -132,7 +139,7 @@ def stream_weather_mix(
 
 
 def windowed_weather_mix(warehouse: Warehouse) -> DataFrame:
-    """The counts that :func:`stream_weather_mix` keeps, with each label's ``share`` of its window."""
+    """The counts of :func:`stream_weather_mix`, with each label's ``share`` of its window."""
     return with_share(warehouse[WINDOW_COUNTS].read(), "n_hits", "window_start")
 
 
@@ -147,15 +154,22 @@ def stream_bad_weather_entries(
 
     A late hit can raise an alert, and can change or withdraw the one that follows it.
     """
-    gap, none = settings.leg_gap, timedelta(0)
+    alerts, gap = warehouse[PRECIPITATION_ALERTS], settings.leg_gap
+
+    def rework(arrival: Arrival) -> None:
+        near_news = partial(arrival.near_news, key="icao24", time="ts", width=gap)
+        hours = widened(arrival.hours, 2 * gap)
+        context = near_news(arrival.journal.read(hours=hours), steps=(-1, 0, 1))
+        entries = precipitation_entries(context.union(arrival.news), settings)
+        outdated = near_news(alerts.read(hours=hours), steps=(0, 1))
+        with cached(near_news(entries, steps=(0, 1))) as reworked:
+            alerts.upsert(reworked, deleting=outdated, hours=hours)
 
     def apply(batch: DataFrame) -> None:
         labelled = with_payload_fields(spread(batch), "condition")
-        with arriving(warehouse[_SEEN_HITS], labelled) as arrival:
-            if hours := widened(arrival.hours, back=none, ahead=gap):
-                seen = arrival.seen(hours=widened(hours, back=gap, ahead=none))
-                alerts = precipitation_entries(seen, settings).where(clock.in_hours("ts", hours))
-                warehouse[PRECIPITATION_ALERTS].overwrite(alerts, hours)
+        with arriving(warehouse[SEEN_HITS], labelled) as arrival:
+            if arrival.hours:
+                rework(arrival)
 
     needed = hits.select("hit_id", *HITS.key, "weather")
     return start_stream(warehouse, "precipitation_alerts", needed, apply, every)

@@ -1,14 +1,16 @@
 """A stream's memory: the rows it has seen, cut down to the columns it needs again."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyhex.functions import clock
-from skyhex.operators.keyed import absent_from
+from skyhex.operators.keyed import absent_from, present_in
 from skyhex.session import cached
 from skyhex.sources.warehouse import StoredTable, hours_of
 from skyhex.tables import BY_DAY, Table
@@ -42,13 +44,17 @@ class Arrival:
         return clock.EPOCH + min(self.hours | hours_of(rows, time)) * clock.HOUR
 
     def seen(self, *, since: datetime | None = None, hours: set[int] | None = None) -> DataFrame:
-        """All rows seen so far, the news included, from a time on or in some hours."""
-        news, time = self.news, self.journal.table.time
-        if since:
-            news = news.where(clock.since(time, since))
-        if hours is not None:
-            news = news.where(clock.in_hours(time, hours))
-        return self.journal.read(since=since, hours=hours).unionByName(news)
+        """The news, and the rows recorded earlier from a time on or in some hours."""
+        return self.journal.read(since=since, hours=hours).unionByName(self.news)
+
+    def near_news(
+        self, rows: DataFrame, key: str, time: str, width: timedelta, steps: Sequence[int]
+    ) -> DataFrame:
+        """The rows in the time slices that lie any of ``steps`` after news of the same key."""
+        own_slice = clock.slice_number(self.journal.table.time, width)
+        slices = F.explode(F.array(*(own_slice + step for step in steps))).alias("_slice")
+        sliced = rows.withColumn("_slice", clock.slice_number(time, width))
+        return present_in(sliced, self.news.select(key, slices), [key, "_slice"]).drop("_slice")
 
 
 @contextmanager
@@ -69,7 +75,7 @@ def arriving(journal: StoredTable, batch: DataFrame) -> Iterator[Arrival]:
             journal.append(news)
 
 
-def widened(hours: set[int], *, back: timedelta, ahead: timedelta) -> set[int]:
-    """The hours that hold any time up to ``back`` before or ``ahead`` after one of the given."""
-    steps = range(-back // clock.HOUR, -(-ahead // clock.HOUR) + 1)
-    return {hour + step for hour in hours for step in steps}
+def widened(hours: set[int], margin: timedelta) -> set[int]:
+    """The hours that hold any time within ``margin`` of one of the given hours."""
+    reach = math.ceil(margin / clock.HOUR)
+    return {hour + step for hour in hours for step in range(-reach, reach + 1)}

@@ -37,7 +37,9 @@ FLIGHT_LEGS = Table(
     time="leg_end",
     layout=BY_DAY,
 )
-_LEG_STATES = journal_of(STATES, "seen_leg_states", "state_id", "icao24", "ts", "cell", "on_ground")
+SEEN_LEG_STATES = journal_of(
+    STATES, "seen_leg_states", "state_id", *STATES.key, "cell", "on_ground"
+)
 
 
 def stream_states(
@@ -80,9 +82,8 @@ def stream_flight_legs(
 
     def rework(arrival: Arrival) -> None:
         first_news = arrival.news.groupBy("icao24").agg(F.min("ts").alias("since"))
-        reopened = lookup(legs.read(since=arrival.start - gap), first_news, "icao24", "inner").where(
-            clock.micros_between("leg_end", "since") <= clock.micros(gap)
-        )
+        recent = lookup(legs.read(since=arrival.start - gap), first_news, "icao24", "inner")
+        reopened = recent.where(clock.micros_between("leg_end", "since") <= clock.micros(gap))
         rewinds = (
             first_news.union(reopened.select("icao24", "leg_start"))
             .groupBy("icao24")
@@ -94,9 +95,9 @@ def stream_flight_legs(
             legs.upsert(reworked, deleting=reopened)
 
     def apply(batch: DataFrame) -> None:
-        with arriving(warehouse[_LEG_STATES], batch) as arrival:
+        with arriving(warehouse[SEEN_LEG_STATES], batch) as arrival:
             if arrival.hours:
                 rework(arrival)
 
-    identified = states.dropna(subset="icao24").select(*_LEG_STATES.columns)
+    identified = states.dropna(subset="icao24").select(*SEEN_LEG_STATES.columns)
     return start_stream(warehouse, "flight_legs", identified, apply, every)

@@ -29,7 +29,7 @@ REFRESH_REQUESTS = Table(
     time="requested_at",
     layout=BY_DAY,
 )
-_CELL_VISITS = journal_of(STATES, "seen_cell_visits", "cell", "ts")
+SEEN_VISITS = journal_of(STATES, "seen_cell_visits", "cell", "ts")
 
 
 def stream_current_weather(
@@ -87,9 +87,9 @@ def stream_refresh_requests(
                 requests.upsert(reworked, deleting=stored.where(~stands))
 
     def apply(batch: DataFrame) -> None:
-        with arriving(warehouse[_CELL_VISITS], batch.distinct()) as arrival:
+        with arriving(warehouse[SEEN_VISITS], batch.distinct()) as arrival:
             if arrival.hours:
                 rework(arrival)
 
-    placed = states.select(*_CELL_VISITS.columns).dropna()
+    placed = states.select(*SEEN_VISITS.columns).dropna()
     return start_stream(warehouse, "refresh_requests", placed, apply, every)

@@ -21,7 +21,8 @@ _POSITIONS = [
 _PATCH = [f"hx6:{a}:{b}" for a in range(-4, 5) for b in range(-2, 3) if (a + b) % 2 == 0]
 _FAR_CELLS = ["hx6:1:0", "hx6:99999:1", "hx6:99998:0", "hx6:0:2000", "hx6:-4956:0", "hx6:-2478:860"]
 _MALFORMED_CELLS = ["hx6:100000:0", "hx6:-0:0", "hx6:02:0", "hx6:0:0 ", "hx6:2:0\n", "HX6:0:0", ""]
-_AIRCRAFT = ["a1"] * 4 + ["A1", "a1 ", "b2", "c3", "", "é", "\N{AIRPLANE DEPARTURE}", "\N{FULLWIDTH TILDE}"]
+# The last two sort one way by code point and the other way in UTF-16.
+_AIRCRAFT = [*["a1"] * 4, "A1", "a1 ", "b2", "c3", "", "é", "\N{ROCKET}", "\N{FULLWIDTH TILDE}"]
 _CALLSIGNS = ["AB1     ", "AB1", "ab1", "\tC D\xa0", "\N{IDEOGRAPHIC SPACE}", "", "UNKNOWN", None]
 _CONDITIONS = ["Clear", "Rain", "Rain", "Snow", "Drizzle", "rain", "Rain ", "Unknown", "5", 'a"b']
 _ODD_CONDITIONS = ["", 5, 2.5, True, None, ["Rain"], {"main": "Rain"}]
@@ -122,7 +123,7 @@ class _Draw(random.Random):
             coord = {axis: self.maybe(self.uniform(-0.2, 0.2), odd, 0.2) for axis in ("lat", "lon")}
             fields = {"id": self.randrange(70), **self.names(), "coord": coord, "zoom": 1}
             fields |= self.maybe({}, [{"_id": self.randrange(70)}], 0.3)
-            spoiled = {name: self.maybe(v, [None, "7", 2.5, {}], 0.06) for name, v in fields.items()}
+            spoiled = {k: self.maybe(v, [None, "7", 2.5, {}], 0.06) for k, v in fields.items()}
             return self.maybe(spoiled, [None, 5, '{"id": 1}', [], [{"id": 1}], {}])
 
         body = json.dumps(self.many(city, self.randrange(9)), indent=self.choice([None, 2]))
@@ -148,7 +149,8 @@ class _Draw(random.Random):
 
     def region_snapshot(self) -> dict:
         def state() -> dict | None:
-            identity = {"icao24": self.maybe(self.choice(_AIRCRAFT)), "callsign": self.choice(_CALLSIGNS)}
+            aircraft = self.maybe(self.choice(_AIRCRAFT))
+            identity = {"icao24": aircraft, "callsign": self.choice(_CALLSIGNS)}
             motion = {"velocity": self.measure(0.1, 1e21), "on_ground": self.maybe(False)}
             return self.maybe(identity | motion | self.position(("latitude", "longitude")))
 

@@ -17,6 +17,7 @@ def spark() -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and off the full hour, to show that no result depends on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyhex.functions import clock
 from skyhex.functions.geo import EARTH_RADIUS_KM, distance_km
-from skyhex.functions.grid import cell_center, with_adjacent_cells, with_cell
+from skyhex.functions.grid import with_adjacent_cells, with_cell, with_center
 from skyhex.functions.json_text import to_json_text
 from skyhex.functions.payload import with_payload_fields
 from skyhex.functions.values import clean_callsign, decimal_number, finite
@@ -78,7 +78,7 @@ def test_distance_between_antipodes_is_half_the_circumference(spark):
 def test_a_cell_holds_its_centre_and_lies_near_its_points(spark):
     points = spark.range(5000).selectExpr("rand(1) * 40 + 15 AS lat", "rand(2) * 358 - 179 AS lon")
     cells = with_cell(points).select("cell", F.struct("lat", "lon").alias("point"))
-    centres = with_cell(cells.withColumns(cell_center()), "cell_of_centre")
+    centres = with_cell(with_center(cells), "cell_of_centre")
     assert centres.where("cell != cell_of_centre").isEmpty()
     centres = centres.withColumn("centre", F.struct("lat", "lon"))
     assert centres.agg(F.max(distance_km("point", "centre"))).first()[0] < 5.5
@@ -124,7 +124,8 @@ def test_serialized_states_parse_back(spark, awkward_dir):
         }
 
     snapshots = records(read_table(spark, awkward_dir, REGION_SNAPSHOTS))
-    rendered = {r["snapshot_id"]: r for r in records(traffic.serialize_payloads(spark, awkward_dir))}
+    serialized = traffic.serialize_payloads(spark, awkward_dir)
+    rendered = {row["snapshot_id"]: row for row in records(serialized)}
     assert len(rendered) == len(snapshots)
     for snapshot in snapshots:
         row, states = rendered[snapshot["snapshot_id"]], snapshot["states"]

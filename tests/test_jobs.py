@@ -5,9 +5,9 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyhex import tables as t
+from skyhex.cli import JOBS, Run
 from skyhex.curation.states import distinct_states, flatten_vectors
 from skyhex.functions.values import finite
 from skyhex.jobs import cities, exports, hits, maintenance, refresh, summaries, traffic, weather
@@ -16,7 +16,7 @@ from skyhex.plans.folder import NOW, read_table, working_copy
 from skyhex.settings import DEFAULTS
 from skyhex.sources.export_runs import ExportRuns
 from tests.compare import assert_same_rows, select, values
-from tests.rows import at, numbered, payload, vector
+from tests.rows import at, numbered, vector
 from tests.stops import Stopped, stop_before
 
 
@@ -37,30 +37,29 @@ def contents(warehouse, table) -> list[tuple]:
 @pytest.mark.parametrize(
     ("job", "table", "count"),
     [
-        (lambda w, _: cities.upsert_cities(w), t.CITIES, "inserted"),
-        (lambda w, _: cities.index_cities(w), t.CITIES, "changed"),
-        (lambda w, _: cities.populate_weather_cells(w), t.WEATHER_CURRENT, "added"),
-        (lambda w, _: weather.backfill_weather_history(w), t.WEATHER_HISTORY, "appended"),
-        (lambda w, g: traffic.load_recent_states(w, g(t.TILE_SNAPSHOTS), NOW), t.STATES, "appended"),
-        (lambda w, _: hits.join_hourly_hits(w, NOW), t.HITS, "appended"),
-        (lambda w, _: hits.rematch_late_weather(w), t.HITS, "repaired"),
-        (lambda w, _: maintenance.expire_raw_weather(w, NOW), t.WEATHER_RAW, "deleted"),
-        (lambda w, _: maintenance.expire_tile_snapshots(w, NOW), t.TILE_SNAPSHOTS, "deleted"),
-        (lambda w, _: maintenance.compact_states(w), t.STATES, "set_aside"),
+        ("load_us_cities", t.CITIES, "inserted"),
+        ("index_cities", t.CITIES, "changed"),
+        ("populate_weather_cells", t.WEATHER_CURRENT, "added"),
+        ("backfill_weather_history", t.WEATHER_HISTORY, "appended"),
+        ("load_recent_states", t.STATES, "appended"),
+        ("join_hourly_hits", t.HITS, "appended"),
+        ("rematch_late_weather", t.HITS, "repaired"),
+        ("expire_raw_weather", t.WEATHER_RAW, "deleted"),
+        ("expire_tile_snapshots", t.TILE_SNAPSHOTS, "deleted"),
+        ("compact_states", t.STATES, "set_aside"),
     ],
-    ids=lambda value: value.name if isinstance(value, t.Table) else None,
 )
-def test_a_second_run_finds_nothing_to_do(new_copy, given, job, table, count):
-    warehouse = new_copy()
-    assert job(warehouse, given).counts[count] > 0
-    after_first = values(warehouse[table].read())
-    assert job(warehouse, given).counts[count] == 0
-    assert_same_rows(values(warehouse[table].read()), after_first)
+def test_a_second_run_finds_nothing_to_do(new_copy, awkward_dir, job, table, count):
+    run = Run(new_copy(), awkward_dir, NOW, DEFAULTS)
+    assert JOBS[job](run).counts[count] > 0
+    after_first = values(run.warehouse[table].read())
+    assert JOBS[job](run).counts[count] == 0
+    assert_same_rows(values(run.warehouse[table].read()), after_first)
 
 
 def test_city_list_reports_what_it_rejects_and_can_append(warehouse, frame):
     def files(*bodies: object):
-        rows = ({"file_id": n, "file_name": "f", "body": json.dumps(b)} for n, b in enumerate(bodies))
+        rows = ({"file_id": n, "body": json.dumps(body)} for n, body in enumerate(bodies))
         return frame(t.CITY_FILES, *rows)
 
     first = files([{"id": 1}, 5, {"id": 2, "_id": 1}, {}, {}], {"id": 3})
@@ -78,7 +77,7 @@ def test_city_list_reports_what_it_rejects_and_can_append(warehouse, frame):
 
 def test_fetching_reports_failures_and_spends_budget_on_successes_only(warehouse, frame):
     warehouse[t.WEATHER_CURRENT].append(frame(t.WEATHER_CURRENT, *({"cell": c} for c in "abcdefg")))
-    answers = [("a", 200, "{}"), ("b", 429, "{}"), ("c", None, None), ("d", 200, "{"), ("f", 200, "{}")]
+    answers = zip("abcdf", [200, 429, None, 200, 200], ["{}", "{}", None, "{", "{}"])
     rows = ({"cell": cell, "status": status, "body": body} for cell, status, body in answers)
     responses = frame(t.WEATHER_RESPONSES, *numbered(t.WEATHER_RESPONSES, rows))
     limits = replace(DEFAULTS, requests_per_run=5, requests_per_day=6)
@@ -234,7 +233,7 @@ def test_an_export_replaces_its_own_run_and_no_other(spark, warehouse, frame, ne
     for moment in (at(-1), NOW):
         exports.export_curated_run(new_copy(), runs.root, moment)
 
-    warehouse[t.WEATHER_CURRENT].append(frame(t.WEATHER_CURRENT, {"cell": "a", "weather": payload()}))
+    warehouse[t.WEATHER_CURRENT].append(frame(t.WEATHER_CURRENT, {"cell": "a"}))
     counts = exports.export_curated_run(warehouse, runs.root, NOW).counts
     assert counts == {"exported_tables": 1, "skipped_tables": 2}
     assert runs.read("20250312_001000", t.WEATHER_CURRENT).count() == 1
@@ -242,6 +241,13 @@ def test_an_export_replaces_its_own_run_and_no_other(spark, warehouse, frame, ne
     assert not runs.read("20250312_000900", t.HITS).isEmpty()
 
 
+def test_exports_of_whole_hours_add_up_to_an_archive(spark, warehouse, frame, tmp_path):
+    warehouse[t.HITS].append(frame(t.HITS, *({"ts": at(minutes)} for minutes in (-100, -65, -5))))
+    for moment in (at(-60), NOW):
+        exports.export_recent_hits(warehouse, str(tmp_path / "export"), moment, whole_hours=True)
+    assert spark.read.parquet(str(tmp_path / "export")).count() == 3
+
+
 def test_cell_sketches_can_be_brought_up_to_date(warehouse, frame):
     def visit(*cells_and_minutes: tuple[str, int]) -> None:
         rows = ({"cell": cell, "ts": at(minutes)} for cell, minutes in cells_and_minutes)

@@ -19,15 +19,17 @@ from skyhex.operators.cover import greedy_cover
 from skyhex.operators.documents import map_documents
 from skyhex.operators.keyed import absent_from, merge, present_in
 from skyhex.operators.ranking import with_place
+from skyhex.operators.reach import nearest_sources
 from skyhex.operators.regions import connected_regions
 from skyhex.operators.runs import Runs, with_previous
 from skyhex.operators.spatial import nearest_place
-from skyhex.operators.reach import nearest_sources
 from skyhex.operators.throttle import throttle
 from skyhex.session import small_frame
 from tests.compare import assert_same_rows, values
 from tests.rows import at
 
+MINUTE = timedelta(minutes=1)
+
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 events = st.lists(st.tuples(st.sampled_from("ab"), st.integers(-60, 60)), min_size=25, max_size=60)
 
@@ -53,7 +55,7 @@ def test_nearest_join_agrees_with_pandas(spark, rows, observed, tolerance):
         tolerance=tolerance,
     ).dropna()
     observations = timeline(spark, observed, "seen")
-    as_of = AsOf(observations, "k", "ts", "seen", "seen_no", timedelta(minutes=tolerance))
+    as_of = AsOf(observations, "k", "ts", "seen", "seen_no", tolerance * MINUTE)
     assert_same_rows(
         values(as_of.join_nearest(timeline(spark, rows)), "ts_no", "seen_no"),
         zip(expected["row"], expected["observation"].astype(int)),
@@ -71,8 +73,9 @@ def test_runs_do_not_depend_on_the_slice_width(spark, pairs, gap, width):
             expected.append([key, at(minute), 0])
         expected[-1][2] += 1
 
-    frame = small_frame(spark, [(k, at(m), x) for k, m, x in rows], "k string, ts timestamp, x boolean")
-    runs = Runs("k", "ts", gap and timedelta(minutes=gap), "x", slice_width=timedelta(minutes=width))
+    timed = [(key, at(minute), label) for key, minute, label in rows]
+    frame = small_frame(spark, timed, "k string, ts timestamp, x boolean")
+    runs = Runs("k", "ts", gap and gap * MINUTE, "x", slice_width=width * MINUTE)
     sizes = runs.pieces(frame).groupBy("k", "run_start").sum("n_rows")
     assert_same_rows(values(sizes), map(tuple, expected))
 
@@ -85,7 +88,7 @@ def test_previous_value_reaches_across_slices(spark, pairs, reach):
         (n, n - 1 if n and pairs[n - 1][0] == key and minute - pairs[n - 1][1] <= reach else None)
         for n, (key, minute) in enumerate(pairs)
     ]
-    found = with_previous(timeline(spark, pairs), "k", "ts", "ts_no", within=timedelta(minutes=reach))
+    found = with_previous(timeline(spark, pairs), "k", "ts", "ts_no", within=reach * MINUTE)
     assert_same_rows(values(found, "ts_no", "previous_ts_no"), expected)
 
 
@@ -97,13 +100,13 @@ def test_throttle_takes_the_first_instant_after_each_pause(spark, pairs, pause):
         if not taken[key] or minute > taken[key][-1] + pause:
             taken[key].append(minute)
     expected = [(key, at(m), n) for key in taken for n, m in enumerate(taken[key], start=1)]
-    found = throttle(timeline(spark, pairs), "k", "ts", timedelta(minutes=pause))
+    found = throttle(timeline(spark, pairs), "k", "ts", pause * MINUTE)
     assert_same_rows(values(found), expected)
 
 
 def test_throttle_carries_on_across_arrow_batches(spark):
     minutes = spark.range(25_000).selectExpr("'a' AS k", "timestamp_seconds(60 * id) AS ts")
-    taken = throttle(minutes, "k", "ts", timedelta(minutes=6))
+    taken = throttle(minutes, "k", "ts", 6 * MINUTE)
     assert taken.where("unix_seconds(ts) = (number - 1) * 7 * 60").count() == math.ceil(25_000 / 7)
     assert taken.count() == math.ceil(25_000 / 7)
 
@@ -173,10 +176,11 @@ def test_nearest_sources_do_not_depend_on_the_block_size(spark, block_size):
     sources = set(list(adjacent)[::25])
     expected = []
     for cell in adjacent:
-        reached = [(n, other) for other, n in steps_from(cell, adjacent).items() if other in sources]
+        reached = [(n, end) for end, n in steps_from(cell, adjacent).items() if end in sources]
         if reached and min(reached)[0] <= 4:
             expected.append((cell, *reversed(min(reached))))
-    cells = small_frame(spark, [(c, c in sources) for c in adjacent], "cell string, is_source boolean")
+    flagged = [(cell, cell in sources) for cell in adjacent]
+    cells = small_frame(spark, flagged, "cell string, is_source boolean")
     assert_same_rows(values(nearest_sources(cells, 4, block_size=block_size)), expected)
 
 
@@ -186,8 +190,8 @@ def test_cover_equals_the_greedy_choice_among_all_cells(spark, n):
     weights = {cell: draw.choice([1, 1, 2, 9]) for cell in adjacent}
     left, expected = dict(weights), {}
     while len(expected) < min(n, len(weights)):
-        gains = {c: sum(left.get(m, 0) for m in [c, *adjacent[c]]) for c in adjacent.keys() - expected}
-        best = min(gains, key=lambda cell: (-gains[cell], cell))
+        gains = {c: sum(left.get(member, 0) for member in [c, *adjacent[c]]) for c in adjacent}
+        best = min(gains.keys() - expected, key=lambda cell: (-gains[cell], cell))
         members = [best, *adjacent[best]]
         expected[best] = (best, len(expected) + 1, sum(map(weights.get, members)), gains[best])
         left = {cell: weight for cell, weight in left.items() if cell not in members}

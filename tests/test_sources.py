@@ -2,7 +2,7 @@
 
 import gzip
 import traceback
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -76,8 +76,8 @@ def test_only_the_newest_run_is_read(spark, frame, tmp_path):
 def test_sql_parameters_are_values_and_never_code(spark, frame):
     tables = {"flight_hits": frame(HITS, hit("a", 0), hit("a", -1), hit("b", 0))}
     statement = "SELECT icao24 FROM flight_hits WHERE icao24 = :who AND ts >= :start"
-    naive_start = at(0).replace(tzinfo=None)
-    assert values(run_statement(spark, statement, tables, {"who": "a", "start": naive_start})) == [("a",)]
+    parameters = {"who": "a", "start": at(0).replace(tzinfo=None)}
+    assert values(run_statement(spark, statement, tables, parameters)) == [("a",)]
     # An injection attempt, made up for the test.
     assert run_statement(spark, statement, tables, {"who": "' OR ''='", "start": at(0)}).isEmpty()
 
@@ -97,6 +97,14 @@ def test_database_upsert_tells_similar_keys_apart_and_keeps_values_exact(spark,
     )
 
 
+def test_any_database_table_is_scanned_in_parallel(spark):
+    database = embedded_database(spark)
+    spark.range(100).toDF("CITY_ID").write.jdbc(database.masked_url, "cities")
+    scanned = database.scan("cities", split_by="city_id")
+    assert scanned.rdd.getNumPartitions() == database.max_connections
+    assert sorted(values(scanned)) == [(number,) for number in range(100)]
+
+
 def test_database_messages_hold_no_password(spark, frame):
     # The credentials are made up for the test.
     url = "jdbc:unknown://reader:first-secret@host/db?password=second-secret"
@@ -108,14 +116,13 @@ def test_database_messages_hold_no_password(spark, frame):
 
 
 def test_database_table_names_are_checked(spark):
-    with pytest.raises(ValueError, match="plain table name"):
+    with pytest.raises(ValueError, match="plain SQL name"):
         embedded_database(spark).read(WEATHER_CURRENT, "t; DROP TABLE t")
 
 
 def test_the_shared_folder_comes_from_the_session_and_is_never_local_on_a_cluster():
-    def cluster_session(settings: dict) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+    def cluster_session(settings: dict) -> Mock:
+        return Mock(conf=settings, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
 
     assert shared_folder(cluster_session({CHECKPOINT_SETTING: "hdfs:/shared/"})) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -52,7 +52,8 @@ def test_a_drifting_storm_is_one_track_that_heads_for_the_traffic(frame):
 def test_the_larger_part_keeps_the_track_through_a_split_and_a_merge(frame):
     whole, large, small = band(100, 115), band(100, 110), band(113, 115)
     scene = observed(frame, {0: whole, 1: large + small, 2: whole})
-    tracked = {(r["hour_start"].hour, r["n_cells"]): r for r in records(track_storms(scene, frame(STATES)))}
+    regions = records(track_storms(scene, frame(STATES)))
+    tracked = {(row["hour_start"].hour, row["n_cells"]): row for row in regions}
     fragment = tracked.pop((1, 3))
     assert (fragment["origin"], fragment["fate"]) == ("split", "merges")
     assert fragment["came_from"] == fragment["goes_to"] == whole[0]
@@ -80,7 +81,8 @@ def flight(name: str, hour: int, **change: float) -> list[dict]:
         place = {"ts": at(60 * hour + step / 2), "lat": lat, "lon": lon, "on_ground": False}
         rows.append({"icao24": name, **place, **noisy})
         north, east = (6.6 * f(math.radians(flown["heading"])) for f in (math.cos, math.sin))
-        lat, lon = lat + north / KM_PER_DEGREE, lon + east / KM_PER_DEGREE / math.cos(math.radians(lat))
+        lon += east / KM_PER_DEGREE / math.cos(math.radians(lat))
+        lat += north / KM_PER_DEGREE
     return rows
 
 
@@ -95,7 +97,8 @@ def test_only_flights_that_deviate_in_bad_weather_are_flagged(spark, frame):
         flight("turns", stormy, heading=30),
     ]
     states = frame(STATES, *numbered(STATES, sum(flights, [])))
-    storm = [(n, 40.25, -98.75 + n / 2, at(60 * stormy + 8), payload("Thunderstorm")) for n in range(2)]
+    thunder = at(60 * stormy + 8), payload("Thunderstorm")
+    storm = [(1, 40.25, -98.75, *thunder), (2, 40.25, -98.25, *thunder)]
     schema = "history_id bigint, lat double, lon double, fetched_at timestamp, weather string"
     history = with_cell(small_frame(spark, storm, schema)).select(*WEATHER_HISTORY.columns)
 

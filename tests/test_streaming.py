@@ -53,7 +53,7 @@ def deliver(source_dir: str, inbox: Path, table: t.Table, batch: int, in_order:
         ]
     folder = Path(table_path(inbox, table))
     folder.mkdir(exist_ok=True)
-    pq.write_table(rows.filter([number == batch for number in batches]), folder / f"{batch}.parquet")
+    pq.write_table(rows.filter([n == batch for n in batches]), folder / f"{batch}.parquet")
 
 
 def stopping_after_the_writes(warehouse, name, stream, apply, every=None):

@@ -57,6 +57,18 @@ def test_an_upsert_rewrites_only_its_hours_and_spares_earlier_readers(warehouse,
     assert before.count() == 4
 
 
+def test_inserts_rewrite_nothing_until_they_are_consolidated(warehouse, frame):
+    hits = warehouse[HITS]
+    for icao24 in "abc":
+        hits.upsert(frame(HITS, hit(icao24, 0), hit(icao24, -90)))
+    scattered = hits.read()
+    assert len(scattered.inputFiles()) == 6
+
+    assert [hits.consolidate(before=at(0)) for _ in range(2)] == [3, 0]
+    assert len(hits.read().inputFiles()) == 4
+    assert values(hits.read()) == values(scattered)
+
+
 def test_a_window_opens_only_its_folders(warehouse, frame):
     hits = warehouse[HITS]
     hits.append(frame(HITS, hit("a", 0), hit("b", -5), hit("c", -90), hit("d", -DAY)))
