@@ -122,7 +122,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
+    arguments.command(build_session(), arguments)
 
 
 def _init(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,4 +1,7 @@
-"""Plans that run a streaming job over the folder's tables to their end and return what it built."""
+"""Plans that run a streaming job over the folder's tables to their end and return what it built.
+
+Each starts from nothing, unless it is given the ``warehouse`` of an earlier run to carry on in.
+"""
 
 from datetime import datetime
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyhex.functions.payload import with_payload_fields
 from skyhex.plans.folder import NOW, table_path, working_copy
+from skyhex.sources.warehouse import Warehouse
 from skyhex.streaming import hits, traffic, weather
 from skyhex.streaming.runtime import read_stream
 from skyhex.tables import (
@@ -21,62 +25,78 @@ from skyhex.tables import (
 )
 
 
-def stream_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_states(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The states stored from the stream of tile snapshots."""
-    warehouse = working_copy(spark, data_dir)
+    warehouse = warehouse or working_copy(spark, data_dir)
     traffic.stream_states(warehouse, _stream(spark, data_dir, TILE_SNAPSHOTS)).awaitTermination()
     return warehouse[STATES].read().select(*STATES.key, *STATE_VALUES)
 
 
-def stream_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flight_legs(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The flight legs followed through the stream of states."""
-    warehouse = working_copy(spark, data_dir)
+    warehouse = warehouse or working_copy(spark, data_dir)
     traffic.stream_flight_legs(warehouse, _stream(spark, data_dir, STATES)).awaitTermination()
     return warehouse[traffic.FLIGHT_LEGS].read()
 
 
-def stream_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_weather(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Current weather after the stream of raw observations."""
-    warehouse = working_copy(spark, data_dir, WEATHER_CURRENT)
+    warehouse = warehouse or working_copy(spark, data_dir, WEATHER_CURRENT)
     raw = _stream(spark, data_dir, WEATHER_RAW)
     weather.stream_current_weather(warehouse, raw).awaitTermination()
     return warehouse[weather.TRACED_CURRENT].read()
 
 
-def stream_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_requests(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The weather requests raised by the stream of states."""
-    warehouse = working_copy(spark, data_dir)
+    warehouse = warehouse or working_copy(spark, data_dir)
     weather.stream_refresh_requests(warehouse, _stream(spark, data_dir, STATES)).awaitTermination()
     return warehouse[weather.REFRESH_REQUESTS].read()
 
 
-def stream_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hits(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The hits made from the streams of states and observations."""
-    warehouse = working_copy(spark, data_dir)
+    warehouse = warehouse or working_copy(spark, data_dir)
     states, history = (_stream(spark, data_dir, table) for table in (STATES, WEATHER_HISTORY))
     hits.stream_hits(warehouse, states, history).awaitTermination()
     return warehouse[hits.NEAREST_HITS].read()
 
 
-def stream_latest_hits(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def stream_latest_hits(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The hits made from the stream of region snapshots and current weather."""
-    warehouse = working_copy(spark, data_dir, WEATHER_CURRENT)
+    warehouse = warehouse or working_copy(spark, data_dir, WEATHER_CURRENT)
     snapshots = _stream(spark, data_dir, REGION_SNAPSHOTS)
     hits.stream_latest_hits(warehouse, snapshots, now=now).awaitTermination()
     labelled = with_payload_fields(warehouse[HITS].read(), "label")
     return labelled.select(*HITS.key, "callsign", "weather_ts", "label")
 
 
-def stream_weather_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_mix(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The weather mix in sliding windows over the stream of hits."""
-    warehouse = working_copy(spark, data_dir)
+    warehouse = warehouse or working_copy(spark, data_dir)
     hits.stream_weather_mix(warehouse, _stream(spark, data_dir, HITS)).awaitTermination()
     return hits.windowed_weather_mix(warehouse)
 
 
-def stream_bad_weather_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bad_weather_entries(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The alerts raised by the stream of hits when an aircraft enters precipitation."""
-    warehouse = working_copy(spark, data_dir)
+    warehouse = warehouse or working_copy(spark, data_dir)
     hits.stream_bad_weather_entries(warehouse, _stream(spark, data_dir, HITS)).awaitTermination()
     return warehouse[hits.PRECIPITATION_ALERTS].read()
 

@@ -20,7 +20,6 @@ _ROW_GROUP_BYTES = 128 << 20
 _START_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,6 +28,8 @@ _START_OPTIONS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 _TUNING = {
+    # No result depends on the time zone, but times are shown and SQL is read in it.
+    "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the next step has to shuffle again for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Narrow rows take much work per byte, as does a small result that fills hundreds of folders.

@@ -1,5 +1,7 @@
+import inspect
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,31 @@ from skyhex.sources.warehouse import Warehouse
 from skyhex.tables import Table
 from tests import awkward
 from tests.rows import as_arrow, write_folder
+from tests.stops import stoppable_files
+
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all cases of a ``side_by_side`` test together, as small jobs leave cores idle."""
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **shared | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stops() -> Iterator[None]:
+    with stoppable_files():
+        yield
 
 
 @pytest.fixture(scope="session")

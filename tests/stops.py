@@ -1,11 +1,13 @@
 """Stopping a job at a chosen write, as a crash would."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import count
+from contextlib import AbstractContextManager, contextmanager
 from unittest import mock
 
 from skyhex.sources.files import Files
+from skyhex.sources.warehouse import Warehouse
+
+_armed: dict[str, str] = {}
 
 
 class Stopped(Exception):
@@ -13,14 +15,23 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_before(path_part: str, occurrence: int = 1) -> Iterator[None]:
+def stop_before(warehouse: Warehouse, path_part: str) -> Iterator[None]:
     """Fail just before a table version or progress note with ``path_part`` in its path is saved."""
-    create_text, seen = Files.create_text, count(1)
+    _armed[warehouse.root] = path_part
+    try:
+        yield
+    finally:
+        del _armed[warehouse.root]
+
+
+def stoppable_files() -> AbstractContextManager:
+    """The patch that makes :func:`stop_before` work."""
+    create_text = Files.create_text
 
     def create_or_stop(files: Files, path: str, text: str) -> None:
-        if path_part in path and next(seen) == occurrence:
-            raise Stopped(path)
+        for root, path_part in _armed.copy().items():
+            if path.startswith(root) and path_part in path.removeprefix(root):
+                raise Stopped(path)
         create_text(files, path, text)
 
-    with mock.patch.object(Files, "create_text", create_or_stop):
-        yield
+    return mock.patch.object(Files, "create_text", create_or_stop)

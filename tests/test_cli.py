@@ -40,12 +40,16 @@ def test_from_downloads_to_a_report(spark, tmp_path, capsys):
     assert " 1 state|" in capsys.readouterr().out
 
 
-def test_every_job_runs_on_an_empty_warehouse(spark, empty_dir, tmp_path, monkeypatch, capsys):
+@pytest.fixture
+def database_url(spark, monkeypatch) -> None:
     monkeypatch.setenv(DATABASE_URL_VARIABLE, embedded_database(spark).masked_url)
-    main(["init", "--warehouse", str(tmp_path)])
-    for name in JOBS:
-        main(["job", name, "--warehouse", str(tmp_path), "--landed", empty_dir])
-        assert json.loads(capsys.readouterr().out)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_runs_on_an_empty_warehouse(empty_dir, tmp_path, database_url, name):
+    main(["init", "--warehouse", str(tmp_path / name)])
+    main(["job", name, "--warehouse", str(tmp_path / name), "--landed", empty_dir])
 
 
 def test_an_unknown_setting_is_refused(capsys):

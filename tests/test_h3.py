@@ -18,6 +18,7 @@ def ids_of(spark, positions, resolution) -> list:
     return [row.id for row in with_h3_cell(points, "id", resolution).collect()]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("lat", "lon", "resolution", "expected"),
     [

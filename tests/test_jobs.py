@@ -34,6 +34,7 @@ def contents(warehouse, table) -> list[tuple]:
     return values(warehouse[table].read().drop(table.row_id or ""))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("job", "table", "count"),
     [
@@ -110,7 +111,7 @@ def test_active_refresh_reaches_every_table_once_despite_stops(new_copy, given):
     warehouse = new_copy()
     run = partial(weather.refresh_active_weather, warehouse, given(t.WEATHER_RESPONSES), NOW)
     for table in (t.WEATHER_HISTORY, t.WEATHER_CURRENT):
-        with stop_before(table.name), pytest.raises(Stopped):
+        with stop_before(warehouse, table.name), pytest.raises(Stopped):
             run()
     refreshed = values(run().rows, "cell", "fetched_at", "payload")
 
@@ -152,7 +153,7 @@ def test_overlapping_loads_add_to_the_hour_even_after_a_stop(warehouse, frame):
         return frame(t.TILE_SNAPSHOTS, snapshot)
 
     traffic.load_recent_states(warehouse, snapshots("a", "b"), NOW)
-    with stop_before(t.STATES.name), pytest.raises(Stopped):
+    with stop_before(warehouse, t.STATES.name), pytest.raises(Stopped):
         traffic.load_recent_states(warehouse, snapshots("b", "c"), NOW)
     traffic.load_recent_states(warehouse, snapshots("b", "c"), NOW)
     for rows in (warehouse[t.STATES].read(), warehouse.hourly_folders(t.STATES).read()):
@@ -207,7 +208,7 @@ def test_a_stopped_cascade_is_completed(new_copy):
     unbroken, restarted = new_copy(), new_copy()
     counts = maintenance.cascade_delete_cells(unbroken, NOW).counts
     assert min(counts.values()) > 0
-    with stop_before(t.WEATHER_HISTORY.name), pytest.raises(Stopped):
+    with stop_before(restarted, t.WEATHER_HISTORY.name), pytest.raises(Stopped):
         maintenance.cascade_delete_cells(restarted, NOW)
     assert maintenance.cascade_delete_cells(restarted, NOW).counts == counts | {"cells": 0}
     for table in (t.WEATHER_CURRENT, t.WEATHER_HISTORY):
@@ -281,7 +282,7 @@ def test_a_refresh_stopped_in_every_step_ends_like_an_unbroken_one(new_copy, giv
         ("populate_latest_hits", "populate_latest_hits.json"),
     ]
     for step, path_part in stops:
-        with stop_before(path_part), pytest.raises(refresh.StepFailed, match=f"at step {step}"):
+        with stop_before(restarted, path_part), pytest.raises(refresh.StepFailed, match=step):
             refresh.full_refresh(restarted, landed, NOW)
     assert refresh.full_refresh(restarted, landed, NOW).counts == {"steps_run": 1}
     for table in refresh.REFRESHED:

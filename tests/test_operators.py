@@ -159,6 +159,7 @@ def steps_from(start: str, adjacent: dict[str, list[str]]) -> dict[str, int]:
     return steps
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("block_size", [1, 7, 256])
 def test_regions_do_not_depend_on_the_block_size(spark, block_size):
     layers = {1: random_map(1, 0.5), 2: random_map(2, 0.3)}
@@ -170,6 +171,7 @@ def test_regions_do_not_depend_on_the_block_size(spark, block_size):
     assert_same_rows(values(found, "layer", "cell", "region_id"), expected)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("block_size", [9, 256])
 def test_nearest_sources_do_not_depend_on_the_block_size(spark, block_size):
     adjacent = random_map(3, 0.6)

@@ -1,7 +1,5 @@
 """Every plan that plain SQL can state, held against that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from skyhex.plans import catalog
@@ -11,20 +9,15 @@ from tests.compare import assert_matches_sql
 PLANS = catalog.all_plans()
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", plan_names())
-def test_plan_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, subtests, name):
-    def check(data_dir: str) -> None:
-        assert_matches_sql(PLANS[name](spark.newSession(), data_dir), plain_sql(name), data_dir)
-
-    # Tables this small leave the cores idle, so the folders are checked side by side.
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
-    with ThreadPoolExecutor() as pool:
-        checks = {kind: pool.submit(check, data_dir) for kind, data_dir in folders.items()}
-    for kind, finished in checks.items():
-        with subtests.test(kind):
-            finished.result()
+def test_plan_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name, tables):
+    data_dir = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}[tables]
+    assert_matches_sql(PLANS[name](spark.newSession(), data_dir), plain_sql(name), data_dir)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - plan_names()))
 def test_plan_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).collect() == []

@@ -4,7 +4,6 @@ import json
 import os
 from datetime import timedelta
 from pathlib import Path
-from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +13,10 @@ from skyhex import tables as t
 from skyhex.plans import streams
 from skyhex.plans.folder import NOW, table_path, working_copy
 from skyhex.plans.plain_sql import plain_sql
-from skyhex.streaming import hits, runtime, traffic, weather
+from skyhex.streaming import runtime, traffic
 from tests.compare import assert_matches_sql, values
 from tests.rows import at, vector
-from tests.stops import Stopped, stop_before
+from tests.stops import stop_before
 
 N_BATCHES = 3
 
@@ -52,51 +51,42 @@ def deliver(source_dir: str, inbox: Path, table: t.Table, batch: int, in_order:
             for index, time in enumerate(times)
         ]
     folder = Path(table_path(inbox, table))
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows.filter([n == batch for n in batches]), folder / f"{batch}.parquet")
 
 
-def stopping_after_the_writes(warehouse, name, stream, apply, every=None):
-    def apply_and_stop(batch):
-        apply(batch)
-        raise Stopped(name)
-
-    return runtime.start_stream(warehouse, name, stream, apply_and_stop, every)
-
-
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", CASES)
-def test_batches_stops_and_replays_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
+def test_batches_stops_and_replays_change_nothing(spark, awkward_dir, tmp_path, name):
     streamed, in_order, written_last = CASES[name]
-    warehouse = working_copy(spark, awkward_dir, t.WEATHER_CURRENT)
+    inbox, warehouse = tmp_path / name, working_copy(spark, awkward_dir, t.WEATHER_CURRENT)
 
     def run(batch: int):
         for table in streamed:
-            deliver(awkward_dir, tmp_path, table, batch, in_order)
-        with mock.patch.object(streams, "working_copy", return_value=warehouse):
-            return getattr(streams, name)(spark, str(tmp_path))
-
-    module = next(module for module in (hits, traffic, weather) if hasattr(module, name))
-    with (
-        mock.patch.object(module, "start_stream", stopping_after_the_writes),
-        pytest.raises(StreamingQueryException, match="Stopped"),
-    ):
-        run(batch=0)
+            deliver(awkward_dir, inbox, table, batch, in_order)
+        return getattr(streams, name)(spark, str(inbox), warehouse=warehouse)
+
+    run(batch=0)
+    # Without its commit record the batch is replayed, as after a stop just behind its last write.
+    for record in Path(warehouse.root.removeprefix("file:")).glob("streams/*/commits/*"):
+        record.unlink()
     run(batch=1)
-    with stop_before(written_last), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_before(warehouse, written_last), pytest.raises(StreamingQueryException, match="Stop"):
         run(batch=2)
     assert_matches_sql(run(batch=2), plain_sql(name), awkward_dir)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("ahead", [t.STATES, t.WEATHER_HISTORY], ids=lambda table: table.name)
-def test_either_stream_of_the_hits_may_run_ahead(spark, awkward_dir, warehouse, tmp_path, ahead):
+def test_either_stream_of_the_hits_may_run_ahead(spark, awkward_dir, tmp_path, ahead):
+    inbox, warehouse = tmp_path / ahead.name, working_copy(spark, awkward_dir)
     order = sorted([t.STATES, t.WEATHER_HISTORY], key=lambda table: table is not ahead)
     for table in order:
-        Path(table_path(tmp_path, table)).mkdir()
+        Path(table_path(inbox, table)).mkdir(parents=True)
     for table in order:
         for batch in range(N_BATCHES):
-            deliver(awkward_dir, tmp_path, table, batch, in_order=True)
-        with mock.patch.object(streams, "working_copy", return_value=warehouse):
-            result = streams.stream_hits(spark, str(tmp_path))
+            deliver(awkward_dir, inbox, table, batch, in_order=True)
+        result = streams.stream_hits(spark, str(inbox), warehouse=warehouse)
     assert_matches_sql(result, plain_sql("stream_hits"), awkward_dir)
 
 
