@@ -21,8 +21,10 @@ NO_TILE = "(none)"
 
 def weather_mix(hits: DataFrame, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest hits per weather label, with their total and a percentage to one decimal."""
-    recent = spread(hits.where(clock.since("ts", now - settings.hit_window)))
-    counts = with_payload_fields(recent, "label").groupBy("label").agg(F.count("*").alias("n_hits"))
+    # One observation serves many hits, so each payload is parsed once, after counting.
+    recent = hits.where(clock.since("ts", now - settings.hit_window)).groupBy("weather").count()
+    labelled = with_payload_fields(recent, "label")
+    counts = labelled.groupBy("label").agg(F.sum("count").alias("n_hits"))
     n_hits, total = F.col("n_hits"), F.col("total_hits")
     # In integers, so that an exact half always goes up.
     tenths = F.call_function("div", 2000 * n_hits + total, 2 * total)

@@ -32,13 +32,19 @@ _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the next step has to shuffle again for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Narrow rows take much work per byte, as does a small result that fills hundreds of folders.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Join without sorting when every partition of one side measures less than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a key to repeat in an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# Spark's partition sizes suit a cluster's data. On one machine they would leave most cores idle.
+_ONE_MACHINE_TUNING = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+}
 
 
 def build_session(
@@ -52,7 +58,8 @@ def build_session(
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a running session the settings that these jobs prefer, unless it has set them itself."""
-    for name, value in _TUNING.items():
+    preferred = _TUNING | (_ONE_MACHINE_TUNING if _is_on_one_machine(spark) else {})
+    for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -66,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="skyhex-")
     if not context.getCheckpointDir():
@@ -123,3 +130,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def _is_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
