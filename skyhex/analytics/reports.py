@@ -20,7 +20,7 @@ NO_TILE = "(none)"
 
 
 def weather_mix(hits: DataFrame, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:
-    """The latest hits per weather label, with their total and a percentage to one decimal."""
+    """The latest hits per weather label, most first, with their total and percentage."""
     # One observation serves many hits, so each payload is parsed once, after counting.
     recent = hits.where(clock.since("ts", now - settings.hit_window)).groupBy("weather").count()
     labelled = with_payload_fields(recent, "label")
@@ -28,8 +28,10 @@ def weather_mix(hits: DataFrame, now: datetime, settings: Settings = DEFAULTS) -
     n_hits, total = F.col("n_hits"), F.col("total_hits")
     # In integers, so that an exact half always goes up.
     tenths = F.call_function("div", 2000 * n_hits + total, 2 * total)
-    return counts.withColumn("total_hits", counts.agg(F.sum("n_hits")).scalar()).withColumn(
-        "pct", tenths / 10
+    return (
+        counts.withColumn("total_hits", counts.agg(F.sum("n_hits")).scalar())
+        .withColumn("pct", tenths / 10)
+        .orderBy(F.desc("n_hits"), "label")
     )
 
 

@@ -27,7 +27,7 @@ from skyhex.sources.warehouse import Warehouse
 from skyhex.streaming import hits as hit_streams
 from skyhex.streaming import traffic as traffic_streams
 from skyhex.streaming import weather as weather_streams
-from skyhex.streaming.runtime import read_stream
+from skyhex.streaming.runtime import follow, read_stream
 
 DATABASE_URL_VARIABLE = "SKYHEX_DATABASE_URL"
 
@@ -49,7 +49,16 @@ class Run:
         return read_table(spark, self.landed_dir, table)
 
     def arriving(self, table: tables.Table) -> DataFrame:
-        return read_stream(self.warehouse.spark, table, table_path(self.landed_dir, table))
+        """The files that land for a table or, in a warehouse, the rows that jobs write to it."""
+        spark = self.warehouse.spark
+        if (stored := Warehouse(spark, self.landed_dir)[table]).exists():
+            return follow(stored)
+        return read_stream(spark, table, table_path(self.landed_dir, table))
+
+    def database(self) -> Database:
+        if DATABASE_URL_VARIABLE not in os.environ:
+            raise SystemExit(f"Set {DATABASE_URL_VARIABLE} to the database's JDBC URL.")
+        return Database(self.warehouse.spark, os.environ[DATABASE_URL_VARIABLE])
 
 
 JOBS: dict[str, Callable[[Run], Outcome]] = {
@@ -101,9 +110,7 @@ JOBS: dict[str, Callable[[Run], Outcome]] = {
     "export_curated_run": lambda r: exports.export_curated_run(
         r.warehouse, r.warehouse.path("exports", "runs"), r.now, r.settings
     ),
-    "publish_to_database": lambda r: exports.publish_current_weather(
-        r.warehouse, Database(r.warehouse.spark, os.environ[DATABASE_URL_VARIABLE])
-    ),
+    "publish_to_database": lambda r: exports.publish_current_weather(r.warehouse, r.database()),
 }
 
 STREAMS: dict[str, tuple[Callable[..., StreamingQuery], tuple[tables.Table, ...]]] = {
@@ -141,6 +148,8 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a streaming job on a warehouse: at intervals, or until it has caught up."""
     run, (start, sources) = _run(spark, arguments), STREAMS[arguments.name]
+    if arguments.name == "weather_mix" and Warehouse(spark, run.landed_dir).exists():
+        raise SystemExit("weather_mix would count rewritten hits twice. Give it a landing folder.")
     options = _accepted(start, settings=run.settings, now=arguments.now, every=arguments.every)
     start(run.warehouse, *map(run.arriving, sources), **options).awaitTermination()
 
@@ -166,8 +175,11 @@ def _obsolete(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> Run:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    if not warehouse.exists() and arguments.name != "full_refresh":
+        raise SystemExit(f"There is no warehouse at {warehouse.root}. Create it with init.")
     return Run(
-        Warehouse(spark, arguments.warehouse),
+        warehouse,
         arguments.landed or arguments.warehouse,
         arguments.now or utc_now(),
         replace(DEFAULTS, **dict(arguments.set)),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from skyhex.functions import clock
 from skyhex.functions.grid import with_center
 from skyhex.functions.payload import with_payload_fields
-from skyhex.operators.keyed import first_per_key, present_in
+from skyhex.operators.keyed import first_per_key, lookup, present_in
 from skyhex.operators.ranking import top, with_place
+from skyhex.operators.throttle import throttle
 from skyhex.settings import DEFAULTS, Settings
 
 SOURCE = "provider_current"
@@ -81,6 +82,24 @@ def stale_active_cells(
     )
 
 
+def traffic_requests(visits: DataFrame, earlier: DataFrame, pause: timedelta) -> DataFrame:
+    """The requests that visits (``cell``, ``ts``) raise after their cell's ``earlier`` requests.
+
+    A visit raises one if the cell's last request is more than ``pause`` ago. ``request_no`` counts
+    on from the earlier ones.
+    """
+    last = earlier.groupBy("cell").agg(
+        F.max("requested_at").alias("last_at"), F.max("request_no").alias("last_no")
+    )
+    pause_is_over = clock.micros_between("last_at", "ts") > clock.micros(pause)
+    due = lookup(visits, last, "cell").where(F.col("last_at").isNull() | pause_is_over)
+    return lookup(throttle(due, "cell", "ts", pause), last, "cell").select(
+        "cell",
+        F.col("ts").alias("requested_at"),
+        (F.zeroifnull("last_no") + F.col("number")).cast("int").alias("request_no"),
+    )
+
+
 def answers(cells: DataFrame, responses: DataFrame, now: datetime) -> DataFrame:
     """Each requested cell's latest response, in the envelope of a raw weather row.
 

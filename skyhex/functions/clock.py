@@ -38,6 +38,10 @@ def hour_number(moment: datetime) -> int:
     return (as_utc(moment) - EPOCH) // HOUR
 
 
+def start_of_hour(number: int) -> datetime:
+    return EPOCH + number * HOUR
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
@@ -106,5 +110,5 @@ def in_hours(time: str, hours: Hours) -> Column:
 
 
 def _slice_number(time: str, width: timedelta, shift: timedelta = timedelta(0)) -> str:
-    elapsed, step = f"unix_micros({time}) + {micros(shift)}", micros(width)
+    elapsed, step = f"unix_micros({time}) + {micros(shift)}", max(1, micros(width))
     return f"(({elapsed} - pmod({elapsed}, {step})) div {step})"

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from skyhex.functions.clock import micros, micros_between, slice_number
 
-_SHORTEST_SLICE = timedelta(seconds=1)
-
 
 @dataclass(frozen=True)
 class AsOf:
@@ -44,7 +42,7 @@ class AsOf:
 
         ``instants`` must already be grouped by key and time; its other columns are passed on.
         """
-        width = max(2 * self.tolerance, _SHORTEST_SLICE)
+        width = 2 * self.tolerance
         asked = instants.withColumns(
             {"_slice": slice_number(self.time, width), "_asked": F.lit(True)}
         )

@@ -1,7 +1,7 @@
 """Ready-made plans over a data folder, which holds each table as ``<name>.parquet``.
 
-Every plan takes ``(spark, data_dir)`` and returns a DataFrame. The root of a warehouse serves as a
-data folder too. The folder is never changed: a plan that runs a job does so in a warehouse of its
-own, in the cluster's shared folder. Where plain SQL can state a plan's result, ``sql/<plan>.sql``
-does, and the tests hold the two against each other.
+Every plan takes ``(spark, data_dir)`` and returns a DataFrame. For batch plans, the root of a
+warehouse serves as a data folder too. The folder is never changed: a plan that runs a job does so
+in a warehouse of its own, in the cluster's shared folder. Where plain SQL can state a plan's
+result, ``sql/<plan>.sql`` does, and the tests hold the two against each other.
 """

@@ -11,7 +11,7 @@ from skyhex.curation.states import list_length
 from skyhex.jobs import exports, maintenance, refresh
 from skyhex.plans.folder import NOW, read_table, working_copy
 from skyhex.sources.database import Database, embedded_database
-from skyhex.sources.export_runs import ExportRuns
+from skyhex.sources.export_runs import ExportRuns, run_id_of
 from skyhex.tables import (
     CITIES,
     HITS,
@@ -86,9 +86,8 @@ def export_curated_run(spark: SparkSession, data_dir: str, *, now: datetime = NO
 
 def latest_run_conditions(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Export current weather, then count the cells per condition in the newest run."""
-    warehouse = working_copy(spark, data_dir, WEATHER_CURRENT)
-    runs = ExportRuns(spark, warehouse.path("exports", "runs"))
-    exports.export_curated_run(warehouse, runs.root, now)
+    runs = ExportRuns(spark, working_copy(spark, data_dir).path("exports", "runs"))
+    runs.write(run_id_of(now), WEATHER_CURRENT, read_table(spark, data_dir, WEATHER_CURRENT))
     return reports.condition_counts(runs.read(runs.newest(), WEATHER_CURRENT))
 
 

@@ -1,9 +1,11 @@
 """Spark sessions, and where and how their intermediate results are kept."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -30,8 +32,9 @@ _START_OPTIONS = {
 _TUNING = {
     # No result depends on the time zone, but times are shown and SQL is read in it.
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even when the next step has to shuffle again for it.
+    # Split a hot join key even if the next step has to shuffle again, or the result is cached.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Join without sorting when every partition of one side measures less than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
@@ -39,8 +42,9 @@ _TUNING = {
     # JSON allows a key to repeat in an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
-# Spark's partition sizes suit a cluster's data. On one machine they would leave most cores idle.
+# Spark's default partitions suit a cluster's data. On one machine they leave most cores idle.
 _ONE_MACHINE_TUNING = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
@@ -68,14 +72,15 @@ def tuned(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, named in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may go without the setting; it gets a temporary folder.
+    Only a session on a single machine may go without the setting; it gets a temporary folder
+    that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not _is_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="skyhex-")
+        folder = _own_temporary_folder().name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -134,3 +139,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def _is_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+@cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="skyhex-", ignore_cleanup_errors=True)

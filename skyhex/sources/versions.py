@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from skyhex.functions.clock import EPOCH, HOUR, Hours
+from skyhex.functions.clock import Hours, start_of_hour
 from skyhex.sources.files import Files
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -93,6 +93,6 @@ def _file_name(folder: str, number: int) -> str:
 def _folder_name(hour: int | None, layout: Sequence[str]) -> str:
     if hour is None:
         return "/".join(f"{level}={_NO_VALUE}" for level in layout)
-    start = EPOCH + hour * HOUR
+    start = start_of_hour(hour)
     values = {"dt": start.date().isoformat(), "hour": f"{start.hour:02d}"}
     return "/".join(f"{level}={values[level]}" for level in layout)

@@ -44,6 +44,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
         self.spark, self.folder, self.table = spark, folder, table
+        self.data_folder = f"{folder}/data"
         self._files = Files(spark)
 
     def exists(self) -> bool:
@@ -178,7 +179,7 @@ class StoredTable:
         return Version.latest(self._files, self.folder)
 
     def _write(self, rows: DataFrame, version: Version, keeping: tuple[Part, ...]) -> int:
-        table, path = self.table, f"{self.folder}/data/{uuid.uuid4().hex}"
+        table, path = self.table, f"{self.data_folder}/{uuid.uuid4().hex}"
         measures, observation = [F.count("*").alias("n_rows")], Observation()
 
         if table.row_id and table.row_id not in rows.columns:
@@ -218,6 +219,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, Files(spark).absolute(str(root))
 
+    def exists(self) -> bool:
+        return Files(self.spark).exists(self.path("tables"))
+
     def __getitem__(self, table: Table) -> StoredTable:
         return StoredTable(self.spark, self.path("tables", table.name), table)
 

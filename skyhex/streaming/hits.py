@@ -71,7 +71,7 @@ def stream_hits(
         earlier = traffic.journal.read(hours=hours)
         served = weather.near_news(earlier, "cell", "ts", tolerance, steps=(-1, 0, 1))
         rivals = present_in(earlier, served.union(traffic.news), STATES.key)
-        observed = weather.seen(hours=widened(hours, tolerance))
+        observed = weather.journal.read(hours=widened(hours, tolerance)).union(weather.news)
         matched = nearest_weather(rivals.union(traffic.news), observed, tolerance=tolerance)
         with cached(matched.select(*NEAREST_HITS.columns)) as hits:
             warehouse[NEAREST_HITS].upsert(hits, deleting=traffic.news, hours=hours)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.functions import clock
-from skyhex.operators.keyed import absent_from, present_in
+from skyhex.operators.keyed import absent_from, lookup, present_in
 from skyhex.session import cached
 from skyhex.sources.warehouse import StoredTable, hours_of
 from skyhex.tables import BY_DAY, Table
@@ -37,15 +37,20 @@ class Arrival:
     @property
     def start(self) -> datetime:
         """A time that none of the news precedes."""
-        return clock.EPOCH + min(self.hours) * clock.HOUR
+        return clock.start_of_hour(min(self.hours))
 
-    def rewound_to(self, rows: DataFrame, time: str) -> datetime:
-        """A time that neither the news nor any of ``rows`` precedes."""
-        return clock.EPOCH + min(self.hours | hours_of(rows, time)) * clock.HOUR
+    def first_news(self, key: str) -> DataFrame:
+        """Each key that has news, and ``since`` when."""
+        return self.news.groupBy(key).agg(F.min(self.journal.table.time).alias("since"))
 
-    def seen(self, *, since: datetime | None = None, hours: set[int] | None = None) -> DataFrame:
-        """The news, and the rows recorded earlier from a time on or in some hours."""
-        return self.journal.read(since=since, hours=hours).unionByName(self.news)
+    def replay(self, rewinds: DataFrame, key: str, start: datetime) -> DataFrame:
+        """The news, and the recorded rows of each key in ``rewinds`` from its ``since`` on.
+
+        ``start`` is a time that no ``since`` precedes.
+        """
+        recorded = lookup(self.journal.read(since=start), rewinds, key, "inner")
+        later = recorded.where(F.col(self.journal.table.time) >= F.col("since"))
+        return later.drop("since").unionByName(self.news)
 
     def near_news(
         self, rows: DataFrame, key: str, time: str, width: timedelta, steps: Sequence[int]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhex.sources.files import Files
-from skyhex.sources.warehouse import Warehouse
+from skyhex.sources.warehouse import StoredTable, Warehouse
 from skyhex.tables import Table
 
 _GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\{}[]*?,"})
@@ -32,6 +32,15 @@ def read_stream(
     return reader.option("recursiveFileLookup", True).load(path)
 
 
+def follow(stored: StoredTable) -> DataFrame:
+    """The rows that jobs write to a stored table, as a stream; it must have been written before.
+
+    A row comes again when its hour is rewritten. That suits every job that ignores repeats, but
+    not one that counts them.
+    """
+    return read_stream(stored.spark, stored.table, stored.data_folder)
+
+
 def start_stream(
     warehouse: Warehouse,
     name: str,

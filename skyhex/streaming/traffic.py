@@ -81,7 +81,7 @@ def stream_flight_legs(
     legs, gap = warehouse[FLIGHT_LEGS], settings.leg_gap
 
     def rework(arrival: Arrival) -> None:
-        first_news = arrival.news.groupBy("icao24").agg(F.min("ts").alias("since"))
+        first_news = arrival.first_news("icao24")
         recent = lookup(legs.read(since=arrival.start - gap), first_news, "icao24", "inner")
         reopened = recent.where(clock.micros_between("leg_end", "since") <= clock.micros(gap))
         rewinds = (
@@ -89,8 +89,8 @@ def stream_flight_legs(
             .groupBy("icao24")
             .agg(F.min("since").alias("since"))
         )
-        seen = arrival.seen(since=arrival.rewound_to(reopened, "leg_start"))
-        affected = lookup(seen, rewinds, "icao24", "inner").where(F.col("ts") >= F.col("since"))
+        start = clock.start_of_hour(min(arrival.hours | hours_of(reopened, "leg_start")))
+        affected = arrival.replay(rewinds, "icao24", start)
         with cached(leg_progress(affected, settings)) as reworked:
             legs.upsert(reworked, deleting=reopened)
 

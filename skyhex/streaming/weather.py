@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyhex.curation.requests import traffic_requests
 from skyhex.curation.weather import latest_documents, only_newer
 from skyhex.functions.payload import with_payload_fields
-from skyhex.operators.keyed import first_per_key, lookup, merge
-from skyhex.operators.throttle import throttle
+from skyhex.operators.keyed import lookup, merge
 from skyhex.session import cached, spread
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import Warehouse
@@ -60,31 +60,17 @@ def stream_refresh_requests(
     """Keep ``refresh_requests``: one whenever traffic finds a cell's last request too old.
 
     A late state can shift every later request of its cell, so each cell with news is replayed
-    from its last request before them.
+    from the earliest of them.
     """
-    requests = warehouse[REFRESH_REQUESTS]
+    requests, pause = warehouse[REFRESH_REQUESTS], settings.active_max_age
 
     def rework(arrival: Arrival) -> None:
-        first_news = arrival.news.groupBy("cell").agg(F.min("ts").alias("since"))
+        first_news = arrival.first_news("cell")
         stored = lookup(requests.read(), first_news, "cell", "inner")
         stands = F.col("requested_at") < F.col("since")
-        with cached(first_per_key(stored.where(stands), "cell", F.desc("requested_at"))) as anchors:
-            rewinds = first_news.join(anchors.drop("since"), "cell", "left").select(
-                "cell", "since", (F.coalesce("request_no", F.lit(1)) - 1).alias("n_earlier")
-            )
-            # Visits between an anchor and the news raised no request, and still raise none.
-            visits = (
-                lookup(arrival.seen(since=arrival.start), first_news, "cell", "inner")
-                .where(F.col("ts") >= F.col("since"))
-                .select("cell", F.col("ts").alias("requested_at"))
-                .union(anchors.select("cell", "requested_at"))
-            )
-            replayed = throttle(visits, "cell", "requested_at", settings.active_max_age)
-            numbered = lookup(replayed, rewinds, "cell").withColumn(
-                "request_no", F.col("n_earlier") + F.col("number")
-            )
-            with cached(numbered.select(*REFRESH_REQUESTS.columns)) as reworked:
-                requests.upsert(reworked, deleting=stored.where(~stands))
+        visits = arrival.replay(first_news, "cell", arrival.start)
+        with cached(traffic_requests(visits, stored.where(stands), pause)) as reworked:
+            requests.upsert(reworked, deleting=stored.where(~stands))
 
     def apply(batch: DataFrame) -> None:
         with arriving(warehouse[SEEN_VISITS], batch.distinct()) as arrival:

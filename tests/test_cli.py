@@ -8,6 +8,8 @@ from skyhex import tables as t
 from skyhex.cli import DATABASE_URL_VARIABLE, JOBS, main
 from skyhex.plans.folder import NOW
 from skyhex.sources.database import embedded_database
+from skyhex.sources.warehouse import Warehouse
+from skyhex.streaming.weather import REFRESH_REQUESTS
 from tests.compare import values
 from tests.rows import at, payload, vector, write_folder
 
@@ -39,6 +41,11 @@ def test_from_downloads_to_a_report(spark, tmp_path, capsys):
     main(["sql", statement, "--data", warehouse, "--bind", f"cell={cell}"])
     assert " 1 state|" in capsys.readouterr().out
 
+    main(["stream", "refresh_requests", "--warehouse", warehouse])
+    assert values(Warehouse(spark, warehouse)[REFRESH_REQUESTS].read()) == [(cell, at(-25), 1)]
+    with pytest.raises(SystemExit, match="twice"):
+        main(["stream", "weather_mix", "--warehouse", warehouse])
+
 
 @pytest.fixture
 def database_url(spark, monkeypatch) -> None:
@@ -52,6 +59,12 @@ def test_every_job_runs_on_an_empty_warehouse(empty_dir, tmp_path, database_url,
     main(["job", name, "--warehouse", str(tmp_path / name), "--landed", empty_dir])
 
 
+def test_a_mistyped_warehouse_is_not_created(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["job", "compact_hits", "--warehouse", str(tmp_path / "typo")])
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_an_unknown_setting_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["job", "compact_hits", "--warehouse", "w", "--set", "colour=blue"])
