@@ -31,6 +31,7 @@ PLAUSIBLE = {
 REGIME_FEATURES = ("temp_k", "humidity", "pressure", "wind_ms", "clouds")
 
 _KMEANS_STARTS = 12
+_NOISE = 1e-12
 
 
 def fit_speed_model(
@@ -72,7 +73,11 @@ def least_squares(
     covariance = np.empty((len(names), len(names)))
     for (i, j), value in zip(pairs, products):
         covariance[i, j] = covariance[j, i] = value
-    slopes = np.linalg.lstsq(covariance[:-1, :-1], covariance[:-1, -1], rcond=1e-13)[0]
+    # Solved in units of each term's spread. A term that is all but constant gets no slope.
+    spread = np.sqrt(covariance.diagonal()[:-1])
+    scale = 1 / np.where(spread > _NOISE * np.abs(means[:-1]), spread, np.inf)
+    correlation = covariance[:-1, :-1] * np.outer(scale, scale)
+    slopes = scale * np.linalg.lstsq(correlation, scale * covariance[:-1, -1], rcond=_NOISE)[0]
     intercept = means[-1] - slopes @ means[:-1]
     return dict(zip(["intercept", *terms], map(float, [intercept, *slopes]))), n
 
@@ -120,7 +125,7 @@ def cluster_weather_regimes(history: DataFrame, k: int = 6) -> DataFrame:
         distinct_observations(history, *REGIME_FEATURES).dropna(subset=list(REGIME_FEATURES)),
         n=F.count("*"),
         means=F.array(*map(F.avg, REGIME_FEATURES)),
-        spreads=F.array(*map(F.stddev_pop, REGIME_FEATURES)),
+        spreads=F.array(*(F.when(F.min(x) < F.max(x), F.stddev_pop(x)) for x in REGIME_FEATURES)),
     )
     scaled = [
         (F.col(name) - mean) / spread if spread else F.lit(0.0)

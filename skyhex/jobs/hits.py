@@ -85,7 +85,7 @@ def backfill_hits(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Outcom
 def rematch_late_weather(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Outcome:
     """Repair the stored hits that lack weather or for which a nearer observation has arrived.
 
-    The outcome holds all hits afterwards, the repaired ones with the ``history_id`` they took.
+    The outcome holds the repaired hits, with the ``history_id`` that each took.
     """
     stored, history = warehouse[HITS], warehouse[WEATHER_HISTORY].read()
     repairs, counts = checkpoint_and_measure(
@@ -93,5 +93,4 @@ def rematch_late_weather(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
     )
     if counts["repaired"]:
         stored.upsert(repairs, "hit_id")
-    account = stored.read().join(repairs.select("hit_id", "history_id"), "hit_id", "left")
-    return report("rematch_late_weather", account, **counts)
+    return report("rematch_late_weather", repairs, **counts)

@@ -58,9 +58,10 @@ def backfill_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rematch_late_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the hits for which a nearer observation has arrived; all hits afterwards."""
-    repaired = jobs.rematch_late_weather(working_copy(spark, data_dir, HITS, WEATHER_HISTORY))
-    labelled = with_payload_fields(repaired.rows, "label")
-    return labelled.select("hit_id", "history_id", "weather_ts", "label")
+    warehouse = working_copy(spark, data_dir, HITS, WEATHER_HISTORY)
+    repaired = jobs.rematch_late_weather(warehouse).rows.select("hit_id", "history_id")
+    stored = with_payload_fields(warehouse[HITS].read(), "label").join(repaired, "hit_id", "left")
+    return stored.select("hit_id", "history_id", "weather_ts", "label")
 
 
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Spark sessions, and where and how their intermediate results are kept."""
 
-import os
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -44,10 +43,9 @@ _TUNING = {
 }
 # Spark's default partitions suit a cluster's data. On one machine they leave most cores idle.
 _ONE_MACHINE_TUNING = {
-    "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
 }
 
 
@@ -62,7 +60,10 @@ def build_session(
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a running session the settings that these jobs prefer, unless it has set them itself."""
-    preferred = _TUNING | (_ONE_MACHINE_TUNING if _is_on_one_machine(spark) else {})
+    preferred = dict(_TUNING)
+    if _is_on_one_machine(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        preferred |= _ONE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": cores}
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -48,7 +48,8 @@ def spark() -> SparkSession:
         # Far from UTC and off the full hour, to show that no result depends on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

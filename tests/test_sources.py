@@ -97,6 +97,12 @@ def test_database_upsert_tells_similar_keys_apart_and_keeps_values_exact(spark,
     )
 
 
+def test_rows_staged_twice_by_a_repeated_task_count_once(spark, frame):
+    database, rows = embedded_database(spark), frame(WEATHER_CURRENT, {"cell": "a"}, {"cell": "b"})
+    assert [database.upsert(rows.union(rows), WEATHER_CURRENT) for _ in range(2)] == [2, 2]
+    assert values(database.read(WEATHER_CURRENT)) == values(rows)
+
+
 def test_any_database_table_is_scanned_in_parallel(spark):
     database = embedded_database(spark)
     spark.range(100).toDF("CITY_ID").write.jdbc(database.masked_url, "cities")

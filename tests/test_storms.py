@@ -71,9 +71,9 @@ def test_every_region_is_tracked_once(spark, awkward_dir):
     assert len({(row["track_id"], row["hour_start"]) for row in tracked}) == len(tracked)
 
 
-def flight(name: str, hour: int, **change: float) -> list[dict]:
-    """Eastbound along one airway; ``change`` sets in where the storms are, east of 99° west."""
-    draw, lat, lon, rows = random.Random(name), 40.25, -100.0, []
+def flight(name: str, hour: int, lat: float = 40.25, **change: float) -> list[dict]:
+    """Eastbound along a parallel; ``change`` sets in where the storms are, east of 99° west."""
+    draw, lon, rows = random.Random(name), -100.0, []
     for step in range(30):
         usual = {"heading": 90, "velocity": 220, "baro_altitude": 9000}
         flown = usual | change if lon >= -99 else usual
@@ -94,11 +94,13 @@ def test_only_flights_that_deviate_in_bad_weather_are_flagged(spark, frame):
         flight("steady", stormy),
         flight("climbs", stormy, baro_altitude=11000),
         flight("slows", stormy, velocity=170),
+        flight("slows where nobody flies", stormy, lat=45.25, velocity=170),
         flight("turns", stormy, heading=30),
     ]
     states = frame(STATES, *numbered(STATES, sum(flights, [])))
     thunder = at(60 * stormy + 8), payload("Thunderstorm")
     storm = [(1, 40.25, -98.75, *thunder), (2, 40.25, -98.25, *thunder)]
+    storm.append((3, 45.25, -98.75, *thunder))
     schema = "history_id bigint, lat double, lon double, fetched_at timestamp, weather string"
     history = with_cell(small_frame(spark, storm, schema)).select(*WEATHER_HISTORY.columns)
 
@@ -113,6 +115,7 @@ def test_only_flights_that_deviate_in_bad_weather_are_flagged(spark, frame):
         "low in fair weather": (False, "altitude", False, None),
         "climbs": (True, "altitude", True, "Thunderstorm"),
         "slows": (True, "speed", False, "Thunderstorm"),
+        "slows where nobody flies": (True, "speed_for_altitude", False, "Thunderstorm"),
         "turns": (True, "turn", False, "Thunderstorm"),
     }
 
@@ -122,4 +125,4 @@ def test_deviations_cope_with_awkward_rows(spark, awkward_dir):
     assert len({(leg["icao24"], leg["leg_start"]) for leg in legs}) == len(legs) > 0
     for leg in legs:
         assert leg["n_deviating"] <= leg["n_judged"] <= leg["n_passes"]
-        assert leg["flagged"] == (leg["hazard"] is not None)
+        assert leg["flagged"] == (leg["hazard"] is not None and abs(leg["score"]) >= 3)

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from skyhex.functions import clock
 from skyhex.sources.files import Files
 from skyhex.sources.versions import Version
 from skyhex.sources.warehouse import Warehouse
-from skyhex.tables import HITS, WEATHER_RAW
+from skyhex.tables import HITS, WEATHER_RAW, Table
 from tests.compare import values
 from tests.rows import at
 
@@ -101,6 +102,18 @@ def test_a_failed_write_changes_nothing(warehouse, frame):
     assert values(hits.read(), "icao24", "weather") == [("a", "old")]
 
 
+def test_tasks_that_fail_halfway_double_neither_rows_nor_ids_nor_counts(spark, warehouse):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    stored = warehouse[Table("numbers", {"row_id": "bigint", "id": "bigint"}, ("id",), "row_id")]
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(fail_first_attempt, "id bigint")
+    assert stored.append(rows) == 50_000
+    assert stored.read().count() == stored.read().select("row_id").distinct().count() == 50_000
+
+
 def test_two_writers_cannot_save_the_same_version(spark, tmp_path):
     Version(1).save(Files(spark), str(tmp_path))
     with pytest.raises(FileExistsError):
