@@ -1,11 +1,14 @@
 """The health of the traffic feed and the use of the weather budget."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyhex.curation.states import is_late, list_length
 from skyhex.functions import clock
-from skyhex.operators.keyed import top_per_key
+from skyhex.functions.vectors import read_vector
+from skyhex.operators.keyed import lookup
 from skyhex.settings import DEFAULTS, Settings
 
 
@@ -42,6 +45,29 @@ def tile_feed_health(snapshots: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
+def snapshot_contents(snapshots: DataFrame) -> DataFrame:
+    """What each tile snapshot holds: vectors, aircraft, valid positions, and the top speed."""
+
+    def each(field: str) -> Column:
+        return F.transform("states", lambda vector: read_vector(vector)[field])
+
+    def count(values: Column) -> Column:
+        return F.zeroifnull(F.array_size(F.array_compact(values))).cast("bigint")
+
+    def is_valid(lat: Column, lon: Column) -> Column:
+        return lat.between(-90, 90) & lon.between(-180, 180)
+
+    valid = F.zip_with(each("lat"), each("lon"), is_valid)
+    return snapshots.select(
+        *("tile_id", "fetched_at", "epoch_s"),
+        F.array_size("states").alias("n_vectors"),
+        count(F.array_distinct(each("icao24"))).alias("n_aircraft"),
+        count(F.array_remove(valid, False)).alias("n_valid"),
+        count(F.array_remove(each("on_ground"), False)).alias("n_on_ground"),
+        F.array_max(each("velocity")).alias("max_velocity"),
+    )
+
+
 def provider_usage_daily(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day: the calls made, when the budget ran out, and the calls for cells still fresh."""
     budget, fresh_for = settings.requests_per_day, settings.queue_max_age
@@ -68,8 +94,7 @@ def provider_usage_daily(raw: DataFrame, settings: Settings = DEFAULTS) -> DataF
             F.sum("wasted").alias("n_wasted"),
         )
     )
-    last_allowed = top_per_key(calls, "dt", "fetched_at", n=budget).where(F.col("place") == budget)
-    return days.join(last_allowed, "dt", "left").select(
+    return days.join(_time_of_call(calls, budget), "dt", "left").select(
         "dt",
         "n_calls",
         "n_cells",
@@ -77,3 +102,21 @@ def provider_usage_daily(raw: DataFrame, settings: Settings = DEFAULTS) -> DataF
         F.col("fetched_at").alias("exhausted_at"),
         "n_wasted",
     )
+
+
+def _time_of_call(calls: DataFrame, number: int) -> DataFrame:
+    """Per day, the ``fetched_at`` of the call with that number.
+
+    Only counts are put in order: a day's minutes, and then the instants of one minute.
+    """
+
+    def reaching(counts: DataFrame, time: str, wanted: Column) -> DataFrame:
+        so_far = F.sum("count").over(Window.partitionBy("dt").orderBy(time))
+        placed = counts.withColumn("place", wanted - so_far + F.col("count"))
+        return placed.where(F.col("place").between(1, F.col("count"))).drop("count")
+
+    timed = calls.withColumn("minute", clock.slice_number("fetched_at", timedelta(minutes=1)))
+    minutes = reaching(timed.groupBy("dt", "minute").count(), "minute", F.lit(number))
+    within = lookup(timed, minutes.drop("dt"), "minute", "inner")
+    instants = within.groupBy("dt", "place", "fetched_at").count()
+    return reaching(instants, "fetched_at", F.col("place"))

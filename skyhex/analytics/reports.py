@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyhex.curation.hits import weather_as_of
@@ -12,7 +12,7 @@ from skyhex.functions import clock
 from skyhex.functions.payload import with_payload_fields
 from skyhex.operators.ranking import top, with_share
 from skyhex.operators.spatial import assign_tiles
-from skyhex.session import checkpoint_and_measure, spread
+from skyhex.session import checkpoint, checkpoint_and_measure
 from skyhex.settings import DEFAULTS, Settings
 
 NO_CALLSIGN = "UNKNOWN"
@@ -21,15 +21,13 @@ NO_TILE = "(none)"
 
 def weather_mix(hits: DataFrame, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest hits per weather label, most first, with their total and percentage."""
-    # One observation serves many hits, so each payload is parsed once, after counting.
-    recent = hits.where(clock.since("ts", now - settings.hit_window)).groupBy("weather").count()
-    labelled = with_payload_fields(recent, "label")
-    counts = labelled.groupBy("label").agg(F.sum("count").alias("n_hits"))
+    recent = hits.where(clock.since("ts", now - settings.hit_window))
+    counts = with_payload_fields(recent, "label").groupBy("label").agg(F.count("*").alias("n_hits"))
     n_hits, total = F.col("n_hits"), F.col("total_hits")
     # In integers, so that an exact half always goes up.
     tenths = F.call_function("div", 2000 * n_hits + total, 2 * total)
     return (
-        counts.withColumn("total_hits", counts.agg(F.sum("n_hits")).scalar())
+        counts.withColumn("total_hits", F.sum("n_hits").over(Window.partitionBy()))
         .withColumn("pct", tenths / 10)
         .orderBy(F.desc("n_hits"), "label")
     )
@@ -50,7 +48,7 @@ def top_callsigns(
 def condition_counts(current: DataFrame) -> DataFrame:
     """The number of cells per condition, ``wx_main``. Cells without one are left out."""
     return (
-        with_payload_fields(spread(current), "summary")
+        with_payload_fields(current, "summary")
         .where(F.col("summary").isNotNull())
         .groupBy(F.col("summary").alias("wx_main"))
         .agg(F.count("*").alias("n_cells"))
@@ -60,7 +58,7 @@ def condition_counts(current: DataFrame) -> DataFrame:
 def temperature_histogram(current: DataFrame, n_bins: int = 40) -> DataFrame:
     """Cells per temperature bin, of equal width from the coldest to the warmest, empty ones too."""
     temperatures, seen = checkpoint_and_measure(
-        with_payload_fields(spread(current), "temp_k").select("temp_k").dropna(),
+        with_payload_fields(current, "temp_k").select("temp_k").dropna(),
         low=F.min("temp_k"),
         high=F.max("temp_k"),
     )
@@ -88,7 +86,7 @@ def temperature_histogram(current: DataFrame, n_bins: int = 40) -> DataFrame:
 
 def tile_weather_mix(hits: DataFrame, tiles: DataFrame) -> DataFrame:
     """The mix of weather flown through per tile and day. A hit on an edge counts in each tile."""
-    placed = assign_tiles(with_payload_fields(spread(hits), "label"), tiles, "left")
+    placed = assign_tiles(with_payload_fields(hits, "label"), tiles, "left")
     dated = placed.fillna({"tile_id": NO_TILE}).withColumn("dt", clock.utc_date("ts"))
     return _mix(dated, "tile_id", "dt")
 
@@ -98,7 +96,8 @@ def hourly_mix_from_snapshots(
 ) -> DataFrame:
     """The hourly mix of weather flown through, straight from raw tile snapshots."""
     weather = weather_as_of(observations(history, "label"), settings.match_tolerance)
-    hits = weather.join_nearest(states_from_snapshots(snapshots))
+    visits = checkpoint(states_from_snapshots(snapshots).select("icao24", "ts", "cell"))
+    hits = weather.join_nearest(visits)
     return _mix(hits.withColumn("hour_start", clock.hour_start("ts")), "hour_start")
 
 

@@ -14,7 +14,6 @@ from skyhex.functions.values import clean_callsign, decimal_number
 from skyhex.functions.vectors import read_vector, slot, state_as_vector
 from skyhex.operators.keyed import first_per_key, present_in, top_per_key
 from skyhex.operators.spatial import assign_tiles
-from skyhex.session import spread
 from skyhex.tables import STATE_VALUES, STATES
 
 
@@ -51,7 +50,7 @@ def flatten_vectors(snapshots: DataFrame) -> DataFrame:
     cell of a state without a valid position.
     """
     time = clock.from_epoch_seconds("epoch_s").alias("ts")
-    vectors = spread(snapshots).select("*", time, F.posexplode("states").alias("pos", "vector"))
+    vectors = snapshots.select("*", time, F.posexplode("states").alias("pos", "vector"))
     typed = with_cell(vectors.withColumns(read_vector("vector")))
     return typed.select("snapshot_id", "pos", *STATES.key, *STATE_VALUES)
 

@@ -14,7 +14,6 @@ from skyhex.functions.payload import (
     with_payload_fields,
 )
 from skyhex.operators.keyed import first_per_key, lookup, present_in, with_presence
-from skyhex.session import spread
 from skyhex.tables import WEATHER_HISTORY
 
 # The verdicts on raw rows that someone should look into.
@@ -34,7 +33,7 @@ def fresh_fields(current: DataFrame, now: datetime, max_age: timedelta, *fields:
 
 def observations(history: DataFrame, *fields: str) -> DataFrame:
     """History rows with the named payload fields in place of the payload, which is far larger."""
-    return (with_payload_fields(spread(history), *fields) if fields else history).drop("weather")
+    return (with_payload_fields(history, *fields) if fields else history).drop("weather")
 
 
 def distinct_observations(history: DataFrame, *fields: str) -> DataFrame:
@@ -46,7 +45,7 @@ def typed_observations(raw: DataFrame) -> DataFrame:
     """Each raw row's label and measurements in standard units, and whether it ``parsed``."""
     fields = ("parsed", "label", *MEASUREMENTS)
     return (
-        with_payload_fields(spread(raw), *fields, payload="payload")
+        with_payload_fields(raw, *fields, payload="payload")
         .withColumn("temp_k", to_kelvin("temp_k", "units"))
         .withColumn("wind_ms", to_metres_per_second("wind_ms", "units"))
         .select("doc_id", "cell", "fetched_at", *fields)
@@ -55,9 +54,8 @@ def typed_observations(raw: DataFrame) -> DataFrame:
 
 def latest_documents(raw: DataFrame, cells: DataFrame) -> DataFrame:
     """The newest raw row of each ``cell`` in ``cells``. A row without a time is the oldest."""
-    placed = raw.where(F.col("cell").isNotNull())
-    latest = first_per_key(placed, "cell", F.desc("fetched_at"), F.desc("doc_id"))
-    return present_in(latest, cells, "cell")
+    wanted = present_in(raw.where(F.col("cell").isNotNull()), cells, "cell")
+    return first_per_key(wanted, "cell", F.desc("fetched_at"), F.desc("doc_id"))
 
 
 def current_weather_updates(raw: DataFrame, current: DataFrame, now: datetime) -> DataFrame:
@@ -96,7 +94,7 @@ def screen_for_history(raw: DataFrame, history: DataFrame, current: DataFrame) -
 
     That is the first of ``FAULTS`` that applies, or ``present`` if the history has its key.
     """
-    rows = with_payload_fields(spread(raw), "parsed", payload="payload")
+    rows = with_payload_fields(raw, "parsed", payload="payload")
     rows = with_presence(rows, current, "cell", "has_parent")
     rows = with_presence(rows, history, WEATHER_HISTORY.key, "is_present")
     verdict = (

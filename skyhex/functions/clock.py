@@ -75,6 +75,11 @@ def slice_number(time: str, width: timedelta, shift: timedelta = timedelta(0)) -
     return F.expr(_slice_number(time, width, shift))
 
 
+def hours(time: str) -> Column:
+    """Aggregate to the list of hours in which ``time`` lies."""
+    return F.collect_set(slice_number(time, HOUR))
+
+
 def hour_start(time: str) -> Column:
     return F.timestamp_micros(slice_number(time, HOUR) * micros(HOUR))
 
@@ -95,14 +100,14 @@ def folder_columns(time: str) -> dict[str, Column]:
     }
 
 
-def in_hours(time: str, hours: Hours) -> Column:
+def in_hours(time: str, wanted: Hours) -> Column:
     """Whether ``time`` lies in one of the hours; never null.
 
     The outer bounds are spelled out as well, because Parquet can skip row groups by those.
     """
     column = F.col(time)
-    inside = column.isNull() if None in hours else F.lit(False)
-    if numbers := sorted(hour for hour in hours if hour is not None):
+    inside = column.isNull() if None in wanted else F.lit(False)
+    if numbers := sorted(hour for hour in wanted if hour is not None):
         start, end = (F.timestamp_seconds(F.lit(3600 * n)) for n in (numbers[0], numbers[-1] + 1))
         listed = F.expr(f"{_slice_number(time, HOUR)} IN ({', '.join(map(str, numbers))})")
         inside |= column.isNotNull() & (column >= start) & (column < end) & listed

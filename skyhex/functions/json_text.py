@@ -5,6 +5,7 @@ value, and turn numbers into strings and back. Provider data needs the opposite,
 parsed as variants, which remember their JSON type, and then read with the functions below.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,7 +14,10 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, String
 
 from skyhex.functions.values import ColumnOrName, as_column, finite
 
+# A key that no text can know, and so none can forge.
+_SEAL = f"seal{secrets.token_hex(8)}"
 _STRICT = {
+    "timeZone": "UTC",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
@@ -27,12 +31,15 @@ _LOSSLESS = {
 
 def parse_strictly(text: ColumnOrName, sql_type: str) -> Column:
     """The text as a value of ``sql_type``; null unless it is exactly one such JSON value."""
-    # Inside an envelope, anything that follows the value becomes a syntax error.
-    envelope = F.concat(F.lit('{"value":'), as_column(text), F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"value {sql_type}, closed boolean, corrupt string", _STRICT)
+    # The text is parsed inside an envelope that must come out with exactly its two members. A tail
+    # after the value breaks the syntax, adds a member, or ends the envelope before its seal.
+    opening, closing = f'{{"{_SEAL}":{{"value":', f',"{_SEAL}":null}}}}'
+    envelope = F.concat(F.lit(opening), as_column(text), F.lit(closing))
+    parsed = F.from_json(envelope, f"{_SEAL} map<string, {sql_type}>, corrupt string", _STRICT)
 
     def opened(result: Column) -> Column:
-        return F.when(result["corrupt"].isNull() & result["closed"], result["value"])
+        is_intact = F.map_keys(result[_SEAL]) == F.lit(["value", _SEAL])
+        return F.when(result["corrupt"].isNull() & is_intact, result[_SEAL]["value"])
 
     # A lambda variable names the parsed text, which would otherwise be parsed once per use.
     return F.transform(F.array(parsed), opened)[0]
@@ -75,6 +82,11 @@ def key_as_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), _LOSSLESS)
 
 
+def value_as_text(column: str) -> Column:
+    """A value of any type as text, the same in any session. Text and null stay as they are."""
+    return F.from_json(key_as_json([column]), "map<string, string>")[column]
+
+
 def _only_finite(value: Column, data_type: DataType) -> Column:
     """The value with null for NaN and the infinities, which JSON cannot spell."""
     if isinstance(data_type, DoubleType | FloatType):

@@ -14,9 +14,6 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_BYTES_WORTH_A_TASK = 128 << 10
-_ROW_GROUP_BYTES = 128 << 20
-
 # Settings that only a new session can take.
 _START_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -41,12 +38,6 @@ _TUNING = {
     # JSON allows a key to repeat in an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
-# Spark's default partitions suit a cluster's data. On one machine they leave most cores idle.
-_ONE_MACHINE_TUNING = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-}
 
 
 def build_session(
@@ -60,11 +51,7 @@ def build_session(
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a running session the settings that these jobs prefer, unless it has set them itself."""
-    preferred = dict(_TUNING)
-    if _is_on_one_machine(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        preferred |= _ONE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": cores}
-    for name, value in preferred.items():
+    for name, value in _TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -115,22 +102,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores, ahead of work that is costly per row.
-
-    A row group is read by one task, however well it is compressed, and parsing its JSON takes ten
-    times as long as shuffling it. Input that is large enough to occupy the cores stays as it is.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if size >= cores * _ROW_GROUP_BYTES or tasks <= max(1, len(rows._jdf.inputFiles())):
-        return rows
-    return rows.repartition(tasks)
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Sent through Arrow, they need no Python worker to be read."""
     columns = StructType.fromDDL(schema)
@@ -139,7 +110,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def _is_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @cache

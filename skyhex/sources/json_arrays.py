@@ -7,27 +7,28 @@ from pyspark.sql import functions as F
 
 from skyhex.functions.json_text import parse_strictly
 from skyhex.functions.values import evaluated_once
-from skyhex.session import small_frame, spread
+from skyhex.session import small_frame
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: ``file_id``, ``file_name`` and the UTF-8 text, ``body``.
 
-    Files whose name ends in ``.gz`` are unpacked. A name that starts with a number and a dash, as
-    in ``17-towns.json``, gives that ``file_id``; other files have none. Empty files are included.
+    ``file_name`` is the whole path, so files in different folders never tie. Those that end in
+    ``.gz`` are unpacked. A name that starts with a number and a dash, as in ``17-towns.json``,
+    gives that ``file_id``; other files have none. Empty files are included.
     """
     texts = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     bodies = texts.select(_location("_metadata.file_path"), F.col("value").alias("body"))
+
     # A scan passes over files of no length, but they belong in the report of rejected files.
     listed = small_frame(spark, [(uri,) for uri in texts.inputFiles()], "uri string")
-    files = listed.select(_location("uri")).join(bodies, "location", "left")
+    sizes = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    filled = sizes.where("length > 0").select(_location("_metadata.file_path"))
+    empty = listed.select(_location("uri")).subtract(filled)
 
-    file_name = F.substring_index("location", "/", -1)
-    return files.select(
-        F.regexp_extract(file_name, r"\A([0-9]+)-", 1).try_cast("bigint").alias("file_id"),
-        file_name.alias("file_name"),
-        F.coalesce("body", F.lit("")).alias("body"),
-    )
+    number = F.regexp_extract(F.substring_index("file_name", "/", -1), r"\A([0-9]+)-", 1)
+    files = bodies.union(empty.withColumn("body", F.lit("")))
+    return files.select(number.try_cast("bigint").alias("file_id"), "file_name", "body")
 
 
 def array_objects(files: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -38,8 +39,7 @@ def array_objects(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     shape = "struct<" + ", ".join(f"{name}: variant" for name in fields) + ">"
     return (
-        spread(files)
-        .withColumn("elements", evaluated_once(parse_strictly("body", "array<variant>")))
+        files.withColumn("elements", evaluated_once(parse_strictly("body", "array<variant>")))
         .withColumn("readable", F.col("elements").isNotNull())
         .select("*", F.posexplode_outer("elements").alias("pos", "element"))
         .withColumn("document", F.col("element").try_cast(shape))
@@ -51,4 +51,4 @@ def array_objects(files: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _location(uri: str) -> Column:
     """One spelling for a file's URI, which scans and listings write differently."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, ":/+", ":/").alias("location")
+    return F.regexp_replace(decoded, ":/+", ":/").alias("file_name")

@@ -44,6 +44,8 @@ def spark() -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.ui.retainedJobs": "3000",
+        "spark.ui.retainedStages": "3000",
         "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and off the full hour, to show that no result depends on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -57,6 +59,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -68,7 +72,9 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_folder(tmp_path_factory.mktemp("empty"), {})
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "snapshot_documents").mkdir()
+    return write_folder(folder, {})
 
 
 @pytest.fixture

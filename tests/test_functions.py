@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyhex.functions import clock
 from skyhex.functions.geo import EARTH_RADIUS_KM, distance_km
 from skyhex.functions.grid import with_adjacent_cells, with_cell, with_center
-from skyhex.functions.json_text import to_json_text
+from skyhex.functions.json_text import parse_strictly, to_json_text
 from skyhex.functions.payload import with_payload_fields
 from skyhex.functions.values import clean_callsign, decimal_number, finite
 from skyhex.plans import traffic
@@ -139,3 +139,24 @@ def test_serialized_states_parse_back(spark, awkward_dir):
 def test_text_is_not_serialized_twice(spark):
     rows = small_frame(spark, [("{}",)], "x string")
     assert values(rows.select(to_json_text("x", rows.schema["x"].dataType))) == [("{}",)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "sql_type"), [(dict, "struct<a: variant>"), (list, "array<variant>")]
+)
+def test_json_is_well_formed_exactly_when_python_says_so(spark, kind, sql_type):
+    # Broken on purpose: tails that would continue any envelope around the text.
+    tails = ["", " \n", ',"cod":200', ',"value":{}', ',"value":[]', ',"closed":true} junk', "}"]
+    tails += ["]", "}}", ",", ",1", '},"x":{"value":{}', '],"x":[1', ',"x":{"y":1', ',"x":"', "//"]
+    heads = ['{"a":[1]}', '[{"a":1}]', "{}", "[]", "", "null", '{"a":1', '[{"a":', '{"a":"']
+    texts = [head + one + other for head in heads for one in tails for other in tails]
+
+    def is_well_formed(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), kind)
+        except ValueError:
+            return False
+
+    rows = small_frame(spark, [(text,) for text in texts], "text string")
+    accepted = rows.where(parse_strictly("text", sql_type).isNotNull())
+    assert {text for (text,) in accepted.collect()} == set(filter(is_well_formed, texts))

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyhex.analytics.monitoring import provider_usage_daily
 from skyhex.operators.keyed import lookup
 from skyhex.plans import catalog
-from skyhex.session import spread, tuned
+from skyhex.plans.folder import read_table
+from skyhex.session import tuned
+from skyhex.settings import Settings
 from skyhex.sources.parquet import arrange_in_folders
-from skyhex.tables import BY_HOUR
+from skyhex.tables import BY_HOUR, WEATHER_RAW
 
 PLANS = catalog.all_plans()
 
@@ -26,6 +29,7 @@ def cluster_like(spark):
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",
         "adaptive.advisoryPartitionSizeInBytes": "64k",
+        "adaptive.coalescePartitions.minPartitionSize": "64k",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "shuffle.partitions": "50",
         "maxMetadataStringLength": "1000",
@@ -97,10 +101,10 @@ def test_a_busy_hour_is_written_by_many_tasks(cluster_like):
     assert largest_share(arrange_in_folders(rows, "ts", BY_HOUR)) < 0.1
 
 
-def test_only_a_scan_of_too_few_files_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for n_files in {1, cores}:
-        path = str(tmp_path / str(n_files))
-        spark.range(200_000, numPartitions=n_files).select(F.rand(1).alias("x")).write.parquet(path)
-        shuffled = "Exchange" in physical_plan(spread(spark.read.parquet(path)))
-        assert shuffled == (n_files < cores)
+def test_the_usage_audit_has_one_plan_for_any_budget(cluster_like, sample_dir):
+    def shape(budget: int) -> str:
+        raw = read_table(cluster_like, sample_dir, WEATHER_RAW)
+        plan = physical_plan(provider_usage_daily(raw, Settings(requests_per_day=budget)))
+        return re.sub(r"\d+", "", plan)
+
+    assert shape(900) == shape(100_000)
