@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.curation.states import distinct_states, flatten_objects
@@ -12,9 +12,13 @@ from skyhex.functions.geo import is_valid_position
 from skyhex.functions.grid import with_cell
 from skyhex.functions.values import clean_callsign, last_known
 from skyhex.operators.asof import AsOf
+from skyhex.operators.keyed import present_in
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.tables import HITS
 
+# The snapshot and list position from which a hit has its position and its callsign.
+TRACES = dict.fromkeys(("position_from", "callsign_from"), "struct<snapshot_id: bigint, pos: int>")
+
 
 def weather_as_of(observed: DataFrame, tolerance: timedelta = DEFAULTS.match_tolerance) -> AsOf:
     """Weather observations, to be looked up by the ``cell`` and ``ts`` of states or hits."""
@@ -51,13 +55,12 @@ def with_payload(matches: DataFrame, history: DataFrame) -> DataFrame:
 def recent_hits(
     states: DataFrame, history: DataFrame, now: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """:func:`nearest_weather` for the latest states, with the payload and its ``summary``."""
+    """:func:`nearest_weather` for the latest states, with the payload's ``summary``."""
     states = states.where(clock.since("ts", now - settings.hit_window))
     history = history.where(clock.since("fetched_at", now - settings.history_window))
     matched = nearest_weather(states, history, "summary", tolerance=settings.match_tolerance)
-    return with_payload(matched, history).select(
-        *HITS.key, "callsign", "lat", "lon", "history_id", "weather_ts", "weather", "summary"
-    )
+    kept = ["callsign", "lat", "lon", "history_id", "weather_ts", "summary"]
+    return matched.select(*HITS.key, *kept)
 
 
 def current_weather_hits(
@@ -68,27 +71,49 @@ def current_weather_hits(
     Freshness is measured from ``now``, whatever the age of the snapshot. An aircraft listed more
     than once has its last position and its last callsign that is not blank.
     """
+    return traced_hits(snapshots, current, now, settings).drop(*TRACES)
+
+
+def traced_hits(
+    snapshots: DataFrame, current: DataFrame, now: datetime, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """:func:`current_weather_hits` with the ``TRACES`` of each hit."""
     listed = F.struct("snapshot_id", "pos")
     identified = F.col("icao24").isNotNull() & F.col("ts").isNotNull()
-    states = (
-        with_cell(flatten_objects(snapshots).where(identified & is_valid_position()))
+    states = with_cell(flatten_objects(snapshots).where(identified & is_valid_position()))
+    traces = {"position_from": listed, "callsign_from": F.when(F.isnotnull("callsign"), listed)}
+    latest = states.withColumns(traces).groupBy(*HITS.key).agg(*_last_listed())
+    fresh = fresh_weather(current, now, settings.current_max_age)
+    weather = [F.col("last_updated").alias("weather_ts"), "weather"]
+    return latest.join(fresh, "cell").select(*HITS.key, "callsign", "position.*", *weather, *TRACES)
+
+
+def merge_traced_hits(hits: DataFrame, stored: DataFrame) -> DataFrame:
+    """New traced hits folded into the stored ones of their key, whichever was listed later."""
+    earlier = present_in(stored, hits, HITS.key).drop("weather_ts", "weather")
+    weather = F.max(F.struct("weather_ts", "weather")).alias("new")
+    return (
+        hits.unionByName(earlier, allowMissingColumns=True)
         .groupBy(*HITS.key)
-        .agg(
-            last_known("callsign", listed).alias("callsign"),
-            F.max_by(F.struct("lat", "lon"), listed).alias("position"),
-        )
-    )
-    return states.join(fresh_weather(current, now, settings.current_max_age), "cell").select(
-        *HITS.key, "callsign", "position.*", F.col("last_updated").alias("weather_ts"), "weather"
+        .agg(F.min("hit_id").alias("hit_id"), weather, *_last_listed("hit_id"))
+        .select("hit_id", *HITS.key, "callsign", "position.*", "new.*", *TRACES)
     )
 
 
+def _last_listed(*ties: str) -> list[Column]:
+    return [
+        last_known("callsign", F.struct("callsign_from", *ties)).alias("callsign"),
+        F.max_by(F.struct("lat", "lon"), F.struct("position_from", *ties)).alias("position"),
+        *(F.max(trace).alias(trace) for trace in TRACES),
+    ]
+
+
 def as_upserts(hits: DataFrame, stored: DataFrame) -> DataFrame:
     """New hits as replacements for the stored ones of their key, telling whether any ``existed``.
 
     A replacement keeps the key's first ``hit_id``, and its last callsign unless it brings one.
     """
-    earlier = stored.groupBy(*HITS.key).agg(
+    earlier = present_in(stored, hits, HITS.key).groupBy(*HITS.key).agg(
         F.min("hit_id").alias("hit_id"),
         last_known("callsign", "hit_id").alias("stored_callsign"),
     )
@@ -103,8 +128,10 @@ def as_upserts(hits: DataFrame, stored: DataFrame) -> DataFrame:
 def compacted_hits(hits: DataFrame) -> DataFrame:
     """The hits as if each had been upserted in turn: one per key, with ``n_rows`` behind it.
 
-    The first gives the id and position, the last the weather, even if null or older.
+    The first gives the id and position, the last the weather, even if null or older. A hit has not
+    ``changed`` if it was alone and its callsign clean.
     """
+    untidy = ~clean_callsign("callsign").eqNullSafe(F.col("callsign"))
     return (
         hits.groupBy(*HITS.key)
         .agg(
@@ -112,8 +139,9 @@ def compacted_hits(hits: DataFrame) -> DataFrame:
             last_known(clean_callsign("callsign"), "hit_id").alias("callsign"),
             F.max_by(F.struct("weather_ts", "weather"), "hit_id").alias("last"),
             F.count("*").alias("n_rows"),
+            ((F.count("*") > 1) | F.bool_or(untidy)).alias("changed"),
         )
-        .select("first.*", *HITS.key, "callsign", "last.*", "n_rows")
+        .select("first.*", *HITS.key, "callsign", "last.*", "n_rows", "changed")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyhex.functions import clock
 from skyhex.functions.grid import with_center
 from skyhex.functions.payload import with_payload_fields
+from skyhex.operators.h3 import with_h3_center
 from skyhex.operators.keyed import first_per_key, lookup, present_in
 from skyhex.operators.ranking import top, with_place
 from skyhex.operators.throttle import throttle
@@ -82,25 +83,40 @@ def stale_active_cells(
     )
 
 
+def visits_from_first_unserved(visits: DataFrame, made: DataFrame, pause: timedelta) -> DataFrame:
+    """Each cell's visits from the first on that no request ``made`` precedes within ``pause``."""
+    own_slice = clock.slice_number("requested_at", pause)
+    serving = made.select(
+        F.col("cell").alias("served_cell"),
+        "requested_at",
+        F.explode(F.array(own_slice, own_slice + 1)).alias("slice"),
+    )
+    is_served = [
+        F.col("cell") == F.col("served_cell"),
+        clock.slice_number("ts", pause) == F.col("slice"),
+        clock.micros_between("requested_at", "ts").between(0, clock.micros(pause)),
+    ]
+    unserved = visits.join(serving, is_served, "left_anti")
+    firsts = unserved.groupBy("cell").agg(F.min("ts").alias("since"))
+    return lookup(visits, firsts, "cell", "inner").where("ts >= since").drop("since")
+
+
 def traffic_requests(visits: DataFrame, earlier: DataFrame, pause: timedelta) -> DataFrame:
-    """The requests that visits (``cell``, ``ts``) raise after their cell's ``earlier`` requests.
+    """The requests that visits (``cell``, ``ts``) raise.
 
-    A visit raises one if the cell's last request is more than ``pause`` ago. ``request_no`` counts
-    on from the earlier ones.
+    A cell's first visit raises one, and so does each that comes more than ``pause`` after the last
+    request. ``request_no`` counts on from the number ``made`` that ``earlier`` gives for the cell.
     """
-    last = earlier.groupBy("cell").agg(
-        F.max("requested_at").alias("last_at"), F.max("request_no").alias("last_no")
-    )
-    pause_is_over = clock.micros_between("last_at", "ts") > clock.micros(pause)
-    due = lookup(visits, last, "cell").where(F.col("last_at").isNull() | pause_is_over)
-    return lookup(throttle(due, "cell", "ts", pause), last, "cell").select(
+    return lookup(throttle(visits, "cell", "ts", pause), earlier, "cell").select(
         "cell",
         F.col("ts").alias("requested_at"),
-        (F.zeroifnull("last_no") + F.col("number")).cast("int").alias("request_no"),
+        (F.zeroifnull("made") + F.col("number")).cast("int").alias("request_no"),
     )
 
 
-def answers(cells: DataFrame, responses: DataFrame, now: datetime) -> DataFrame:
+def answers(
+    cells: DataFrame, responses: DataFrame, now: datetime, units: str = "standard"
+) -> DataFrame:
     """Each requested cell's latest response, in the envelope of a raw weather row.
 
     ``failure`` is null for a success, else ``no_answer``, ``timeout``, ``http_<status>`` or
@@ -116,10 +132,17 @@ def answers(cells: DataFrame, responses: DataFrame, now: datetime) -> DataFrame:
     )
     envelopes = cells.join(checked, "cell", "left").select(
         *cells.columns,
-        F.lit("standard").alias("units"),
+        F.lit(units).alias("units"),
         F.lit(SOURCE).alias("source"),
         clock.instant(now).alias("fetched_at"),
         F.col("body").alias("payload"),
         failure.alias("failure"),
     )
-    return with_center(envelopes)
+    return with_request_point(envelopes)
+
+
+def with_request_point(rows: DataFrame) -> DataFrame:
+    """Add the ``lat`` and ``lon`` to ask for: the centre of ``cell``, be it a grid or an H3 id."""
+    on_grid = with_center(rows).withColumnsRenamed({"lat": "_lat", "lon": "_lon"})
+    either = {axis: F.coalesce(f"_{axis}", axis) for axis in ("lat", "lon")}
+    return with_h3_center(on_grid, "cell").withColumns(either).drop("_lat", "_lon")

@@ -12,6 +12,9 @@ from itertools import product
 import numpy as np
 
 OMEGA = cmath.rect(1, math.radians(120))
+N_BASE_CELLS = 122
+# The directions from a face's centre to its edges, which lie one step away.
+EDGE_NORMALS = (-1, -OMEGA, -(OMEGA**2))
 
 # The standard's orientation of the icosahedron. For faces 0 to 19, in radians: the latitude and
 # longitude of the centre, and the azimuth of the i axis.
@@ -118,6 +121,31 @@ def base_cells() -> list[dict]:
     return cells
 
 
+def digit_steps(resolution: int) -> list[complex]:
+    """For each digit, the step in a face's plane from a parent's centre to that child's."""
+    return [(i + j * OMEGA) / refinement(resolution) for i, j in _DIRECTIONS]
+
+
+@cache
+def placements() -> list[list[dict]]:
+    """:func:`base_cells` turned round: where each base cell and leading digit may have come from.
+
+    A placement is a ``face``, the base cell's ``x`` and ``y`` on it, and the ``cos`` and ``sin`` of
+    the turn from the base cell's orientation back into the face's.
+    """
+    turns = {pow(_TURN, n, 7): cmath.rect(1, -n * math.pi / 3) for n in range(6)}
+    found: list[list[dict]] = [[] for _ in range(7 * N_BASE_CELLS)]
+    for (face, i, j), cell in zip(product(range(20), range(-2, 3), range(-2, 3)), base_cells()):
+        at = i + j * OMEGA
+        # A base cell reaches no face whose edge is more than half a step away.
+        if max((at / normal).real for normal in EDGE_NORMALS) < 1.6:
+            for digit, factor in enumerate(cell["factors"]):
+                turn = {"cos": turns[factor].real, "sin": turns[factor].imag}
+                place = {"face": face, "x": at.real, "y": at.imag}
+                found[7 * cell["number"] + digit * factor % 7].append(place | turn)
+    return found
+
+
 def _on_sphere(face: int, at: tuple[float, float]) -> np.ndarray:
     point = at[0] + at[1] * OMEGA
     vector = np.linalg.solve(face_frames()[face], [1, point.real, point.imag])

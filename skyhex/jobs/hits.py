@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from skyhex.curation import hits
 from skyhex.curation.states import latest_snapshots
+from skyhex.functions import clock
 from skyhex.functions.values import clean_callsign
 from skyhex.jobs.outcome import Outcome, report
 from skyhex.operators.keyed import with_presence
-from skyhex.session import checkpoint_and_measure
+from skyhex.session import checkpoint, checkpoint_and_measure
 from skyhex.settings import DEFAULTS, Settings
-from skyhex.sources.warehouse import StoredTable, Warehouse, hours_of
+from skyhex.sources.warehouse import Warehouse
 from skyhex.tables import BY_HOUR, HITS, STATES, WEATHER_CURRENT, WEATHER_HISTORY, Table
 
 REBUILT_HITS = Table(
@@ -41,9 +42,9 @@ def join_hourly_hits(warehouse: Warehouse, now: datetime, settings: Settings = D
         appended=F.count_if("appended"),
     )
     if counts["matched"]:
-        warehouse.hourly_folders(HITS).append_absent(matched)
+        warehouse.hourly_folders(HITS).append_absent(hits.with_payload(matched, history))
     if counts["appended"]:
-        stored.append(matched.where("appended"))
+        stored.append(hits.with_payload(matched.where("appended"), history))
     return report("join_hourly_hits", matched, **counts)
 
 
@@ -55,20 +56,13 @@ def populate_latest_hits(
     The outcome holds the upserted hits, and which ``existed``.
     """
     current = warehouse[WEATHER_CURRENT].read()
-    joined, counts = checkpoint_and_measure(
-        hits.current_weather_hits(latest_snapshots(snapshots), current, now, settings),
-        upserted=F.count("*"),
-    )
-    return report("populate_latest_hits", upsert_hits(warehouse[HITS], joined), **counts)
-
-
-def upsert_hits(stored: StoredTable, new_hits: DataFrame) -> DataFrame:
-    """Put hits, unique by key and cheap to read again, in place of those stored under the key."""
-    hours = hours_of(new_hits, "ts")
-    upserts = hits.as_upserts(new_hits, stored.read(hours=hours))
+    joined = hits.current_weather_hits(latest_snapshots(snapshots), current, now, settings)
+    joined, seen = checkpoint_and_measure(joined, upserted=F.count("*"), hours=clock.hours("ts"))
+    stored, hours = warehouse[HITS], set(seen["hours"])
+    upserts = checkpoint(hits.as_upserts(joined, stored.read(hours=hours)))
     if hours:
         stored.upsert(upserts, hours=hours)
-    return upserts
+    return report("populate_latest_hits", upserts, upserted=seen["upserted"])
 
 
 def backfill_hits(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Outcome:

@@ -14,7 +14,7 @@ from skyhex.curation.states import compacted_states
 from skyhex.functions import clock
 from skyhex.jobs.outcome import Outcome, report
 from skyhex.operators.keyed import with_presence
-from skyhex.session import small_frame
+from skyhex.session import checkpoint_and_measure, small_frame
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import Warehouse
 from skyhex.tables import (
@@ -50,9 +50,9 @@ VIOLATIONS = Table(
 def expire(warehouse: Warehouse, table: Table, now: datetime, retention: timedelta) -> Outcome:
     """Delete a table's rows that are older than ``retention``. Rows without a time stay.
 
-    Only the day of the cutoff is rewritten. The outcome holds the surviving rows.
+    Only the hour of the cutoff is rewritten. The outcome holds the surviving rows.
     """
-    deleted = warehouse[table].delete(clock.before(table.time, now - retention))
+    deleted = warehouse[table].delete_before(now - retention)
     return report(f"expire {table.name}", warehouse[table].read(), deleted=deleted)
 
 
@@ -88,22 +88,29 @@ def cascade_delete_cells(
 
 
 def compact_states(warehouse: Warehouse) -> Outcome:
-    """Rewrite the state table with one row per aircraft and time.
+    """Leave the state table with one row per aircraft and time.
 
-    Rows without an aircraft move to ``states_without_aircraft``. The outcome holds the survivors,
-    with the ``n_rows`` behind each and whether those were ``conflicting``.
+    Only repeated keys are written. Rows without an aircraft move to ``states_without_aircraft``.
+    The outcome holds the survivors, with the ``n_rows`` behind each and whether those were
+    ``conflicting``.
     """
     states = warehouse[STATES].read()
-    set_aside = warehouse[ANONYMOUS_STATES].append_absent(states.where(F.col("icao24").isNull()))
-    compacted = compacted_states(states)
-    kept = warehouse[STATES].overwrite(compacted)
-    return report("compact_states", compacted, kept=kept, set_aside=set_aside)
+    anonymous = states.where(F.col("icao24").isNull())
+    set_aside = warehouse[ANONYMOUS_STATES].append_absent(anonymous)
+    compacted, counts = checkpoint_and_measure(compacted_states(states), kept=F.count("*"))
+    warehouse[STATES].upsert(compacted.where("n_rows > 1"), deleting=anonymous)
+    return report("compact_states", compacted, **counts, set_aside=set_aside)
 
 
 def compact_hits(warehouse: Warehouse) -> Outcome:
-    """Rewrite the hits table with one row per key. The outcome has the ``n_rows`` behind each."""
-    compacted = compacted_hits(warehouse[HITS].read())
-    return report("compact_hits", compacted, kept=warehouse[HITS].overwrite(compacted))
+    """Leave the hits table with one row per key, writing only the hits that this changes.
+
+    The outcome holds all hits, with the ``n_rows`` behind each.
+    """
+    stored = warehouse[HITS]
+    compacted, counts = checkpoint_and_measure(compacted_hits(stored.read()), kept=F.count("*"))
+    stored.upsert(compacted.where("changed"))
+    return report("compact_hits", compacted.drop("changed"), **counts)
 
 
 def merge_small_files(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from skyhex.curation import requests, weather
 from skyhex.functions import clock
+from skyhex.functions.json_text import key_as_json
 from skyhex.jobs.outcome import Outcome, report
-from skyhex.operators.keyed import merge
+from skyhex.operators.keyed import absent_from, merge
 from skyhex.session import checkpoint, checkpoint_and_measure
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import StoredTable, Warehouse
@@ -53,7 +54,8 @@ def fetch_stale_weather(
 
     allowance = min(settings.requests_per_run, budget)
     queue = requests.stalest_cells(warehouse[WEATHER_CURRENT].read(), now, allowance, settings)
-    fetched, counts = _request(warehouse, queue.select("cell"), responses, now)
+    answers = requests.answers(queue.select("cell"), responses, now, settings.request_units)
+    fetched, counts = _sort_out(warehouse, answers, now)
     if counts["fetched"]:
         _append_once(raw, fetched, now)
     return report("fetch_stale_weather", fetched, **counts, budget_left=budget - counts["fetched"])
@@ -75,7 +77,7 @@ def refresh_active_weather(
         F.col("last_updated").alias("previous_update"),
         (F.col("reason") == "unknown").alias("new_cell"),
     )
-    fetched, counts = _request(warehouse, stale, responses, now)
+    fetched, counts = _sort_out(warehouse, requests.answers(stale, responses, now), now)
     if counts["fetched"]:
         observed = fetched.select("cell", "fetched_at", F.col("payload").alias("weather"))
         _append_once(warehouse[WEATHER_RAW], fetched, now)
@@ -128,12 +130,12 @@ def backfill_weather_history(warehouse: Warehouse) -> Outcome:
     return report("backfill_weather_history", verdicts, appended=appended, rejected=rejected)
 
 
-def _request(
-    warehouse: Warehouse, cells: DataFrame, responses: DataFrame, now: datetime
+def _sort_out(
+    warehouse: Warehouse, answers: DataFrame, now: datetime
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Ask for the cells' weather, record the failures and return the successes."""
+    """Record the failed requests, and return the successes."""
     answers, counts = checkpoint_and_measure(
-        requests.answers(cells, responses, now),
+        answers,
         fetched=F.count_if(F.col("failure").isNull()),
         failed=F.count("failure"),
     )
@@ -146,4 +148,6 @@ def _request(
 def _append_once(stored: StoredTable, batch: DataFrame, now: datetime) -> None:
     """Append a batch fetched ``now``, less the very rows that a stopped run has already written."""
     content = [name for name in stored.table.columns if name != stored.table.row_id]
-    stored.append_absent(batch, content, since=now)
+    digest = F.sha2(key_as_json(content), 256)
+    written = stored.read(since=now).select(digest.alias("digest"))
+    stored.append(absent_from(batch.withColumn("digest", digest), written, "digest"))

@@ -1,7 +1,7 @@
 """Ids of the standard global hexagon index H3, for joining data from elsewhere.
 
-The id is worked out by column arithmetic and lookups in small fixed tables, so it needs no
-extension on the cluster, no Python worker and no shuffle.
+Ids and centres are worked out by column arithmetic and lookups in small fixed tables, so they need
+no extension on the cluster, no Python worker and no shuffle.
 """
 
 import math
@@ -20,6 +20,22 @@ FINEST_RESOLUTION = 15
 # Where the fields of an id begin, in bits. Below them stand 15 octal digits; 7 means unused.
 _CELL_MODE_BIT, _RESOLUTION_BIT, _BASE_CELL_BIT = 59, 52, 45
 
+# The sum of the steps that the digits stand for.
+_OFFSET = """
+    aggregate(
+        transform(regexp_extract_all(_digits, '.', 0), (d, level) -> _steps[7 * level + int(d)]),
+        array(0D, 0D), (total, step) -> array(total[0] + step[0], total[1] + step[1]))
+"""
+# The offset laid out on each possible face; of those points, the one furthest inside its face.
+_INNERMOST = """
+    array_min(transform(
+        transform(_placements, p -> named_struct(
+            'face', p.face,
+            'x', p.x + p.cos * _offset[0] - p.sin * _offset[1],
+            'y', p.y + p.sin * _offset[0] + p.cos * _offset[1])),
+        p -> named_struct('outwards', greatest({outwards}), 'face', p.face, 'x', p.x, 'y', p.y)))
+"""
+
 
 def with_h3_cell(points: DataFrame, name: str, resolution: int = 6) -> DataFrame:
     """Add the id, in hexadecimal, of the cell at each row's position; null if that is invalid."""
@@ -51,6 +67,45 @@ def with_h3_cell(points: DataFrame, name: str, resolution: int = 6) -> DataFrame
     return rows.select(*points.columns, index.alias(name))
 
 
+def with_h3_center(rows: DataFrame, name: str) -> DataFrame:
+    """Add the ``lat`` and ``lon`` of the centre of each id in a column; null if it names no cell.
+
+    The digits give the centre's offset from its base cell. A base cell may lie on up to five faces,
+    and the one that counts is that on which the centre falls inside the edges.
+    """
+    index = F.when(F.col(name).rlike(r"\A8[0-9a-f]{14}\z"), F.conv(name, 16, 10).cast("bigint"))
+    resolution = F.shiftright("_index", _RESOLUTION_BIT) % 16
+    octal = F.substring(F.conv(F.col("_index").cast("string"), 10, 8), -FINEST_RESOLUTION, 99)
+    digits = F.rtrim(octal, F.lit("7"))
+    valid_digits = F.when((F.length(digits) == resolution) & ~digits.contains("7"), digits)
+    parsed = rows.withColumn("_index", index).withColumn("_digits", evaluated_once(valid_digits))
+
+    levels = range(1, FINEST_RESOLUTION + 1)
+    steps = [[step.real, step.imag] for level in levels for step in icosahedron.digit_steps(level)]
+    placements = constant(
+        icosahedron.placements(),
+        "array<array<struct<face: int, x: double, y: double, cos: double, sin: double>>>",
+    )
+    inverses = np.linalg.inv(icosahedron.face_frames()).tolist()
+    unprojections = constant(inverses, "array<array<array<double>>>")
+    base = f"shiftright(_index, {_BASE_CELL_BIT}) % 128"
+    leading = "int(substring(concat(trim(LEADING '0' FROM _digits), '0'), 1, 1))"
+    outwards = ", ".join(f"{n.real}D * p.x + {n.imag}D * p.y" for n in icosahedron.EDGE_NORMALS)
+    placed = (
+        parsed.withColumn("_steps", constant(steps, "array<array<double>>"))
+        .withColumn("_offset", evaluated_once(F.expr(_OFFSET)))
+        .withColumn("_placements", F.get(placements, F.expr(f"int(7 * ({base}) + {leading})")))
+        .withColumn("_point", evaluated_once(F.expr(_INNERMOST.format(outwards=outwards))))
+        .withColumn("_back", unprojections[F.col("_point.face")])
+    )
+    x, y, z = (
+        F.expr(f"_back[{axis}][0] + _back[{axis}][1] * _point.x + _back[{axis}][2] * _point.y")
+        for axis in range(3)
+    )
+    lat, lon = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+    return placed.select(*rows.drop("lat", "lon").columns, lat.alias("lat"), lon.alias("lon"))
+
+
 def _with_lattice_position(points: DataFrame, resolution: int) -> DataFrame:
     """Add the nearest ``_face`` and the position ``_i``, ``_j`` of the point's cell on it."""
     frames = icosahedron.face_frames()

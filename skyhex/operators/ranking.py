@@ -20,18 +20,22 @@ def top(rows: DataFrame, *order: ColumnOrName, n: int) -> DataFrame:
 
 
 def with_place(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-    """Number all rows from 1 without gaps, as ``place``.
+    """Number all rows in order from 1, as ``place``. Unlike a window, this uses many tasks."""
+    return numbered(rows.orderBy(*order), "place")
 
-    A window over everything would run in a single task. Here the rows are sorted across
-    partitions and numbered within each, and only the partitions' sizes are added up centrally.
+
+def numbered(rows: DataFrame, name: str, *, first: int = 1) -> DataFrame:
+    """Number the rows without gaps, as they lie.
+
+    They are numbered within each partition, and only the partitions' sizes are added up centrally.
+    A checkpoint fixes the numbers, which a recomputed task might hand out differently.
     """
-    ordered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    fixed = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
+    sizes = dict(fixed.groupBy(partition).count().collect())
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    first_places = constant(list(accumulate(earlier, initial=1)), "array<bigint>")
-    place = first_places[partition] + F.col("_id") % (1 << _ROW_BITS)
-    return ordered.withColumn("place", place).drop("_id")
+    firsts = constant(list(accumulate(earlier, initial=first)), "array<bigint>")
+    return fixed.withColumn(name, firsts[partition] + F.col("_id") % (1 << _ROW_BITS)).drop("_id")
 
 
 def with_share(counts: DataFrame, count: str, *within: str) -> DataFrame:

@@ -20,6 +20,8 @@ class Settings:
     queue_max_age: timedelta = timedelta(minutes=30)
     requests_per_run: int = 500
     requests_per_day: int = 900
+    # What the collector asked for: standard, metric or imperial.
+    request_units: str = "standard"
 
     # Weather requests for the cells with traffic
     active_window: timedelta = timedelta(minutes=20)

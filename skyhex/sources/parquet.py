@@ -1,16 +1,19 @@
 """Plain Parquet datasets that any tool can read: flat, or in ``dt=…/hour=…`` folders."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from skyhex.functions import clock
 from skyhex.functions.clock import folder_columns, utc_date
 from skyhex.operators.keyed import absent_from
 from skyhex.sources.files import Files
 from skyhex.tables import BY_HOUR, Table
 
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """All files under the paths, with the table's declared schema."""
@@ -30,6 +33,15 @@ def write_dataset(rows: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def hour_folder(path: str, layout: Sequence[str], hour: int | None) -> str:
+    """The folder in which a dataset with this layout keeps an hour."""
+    values = dict.fromkeys(layout, _NO_VALUE)
+    if hour is not None:
+        start = clock.start_of_hour(hour)
+        values = {"dt": start.date().isoformat(), "hour": f"{start.hour:02d}"}
+    return "/".join([path, *(f"{level}={values[level]}" for level in layout)])
+
+
 def arrange_in_folders(rows: DataFrame, time: str, layout: Sequence[str]) -> DataFrame:
     """Add the folder columns and gather each folder's rows.
 
@@ -60,6 +72,14 @@ class HourlyFolders:
         schema = f"{self.table.schema}, dt string, hour string"
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def read_hours(self, hours: Iterable[int | None]) -> DataFrame:
+        """The rows of some hours, without listing the folders of the others."""
+        folders = (hour_folder(self.path, BY_HOUR, hour) for hour in hours)
+        present = list(filter(Files(self.spark).exists, folders))
+        if not present:
+            return no_rows(self.spark, self.table)
+        return read_parquet(self.spark, self.table, *present)
+
     def replace_hours(self, rows: DataFrame) -> None:
         """Wholly replace every hour in which ``rows`` has a row, and no other."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -68,9 +88,8 @@ class HourlyFolders:
     def append_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is not there yet, so that a repeated write doubles nothing."""
         if self.exists():
-            folder = F.concat_ws("/", *BY_HOUR)
-            touched = rows.withColumns(folder_columns(self.table.time)).select(folder).distinct()
-            earlier = self.read().where(folder.isin([name for (name,) in touched.collect()]))
+            touched = rows.select(clock.slice_number(self.table.time, clock.HOUR)).distinct()
+            earlier = self.read_hours(hour for (hour,) in touched.collect())
             rows = absent_from(rows, earlier, self.table.key)
         # With an attempt number of its own, this write cannot commit a killed one's leftovers.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from skyhex.functions.clock import Hours, start_of_hour
+from skyhex.functions.clock import Hours
 from skyhex.sources.files import Files
+from skyhex.sources.parquet import hour_folder
 
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # A table's own parts are saved relative to its folder, so that a warehouse can be moved or copied.
 _OWN_FOLDER = "./"
 
@@ -20,7 +20,7 @@ class Part:
 
     Attributes:
         layout: Its folder levels.
-        hours: The hours that it has rows for, or ``None`` if it is not laid out by time.
+        hours: The hours that it has rows for, or ``None`` if they are not known.
         replaced: The hours that later writes have taken over.
     """
 
@@ -29,13 +29,23 @@ class Part:
     hours: list[int | None] | None = None
     replaced: list[int | None] = field(default_factory=list)
 
-    def folders(self, hours: Hours) -> list[str]:
-        """The folders to read for some of this part's hours."""
-        live = set(hours).difference(self.replaced)
-        return [self.path] if len(live) == len(self.hours) else self._folders_of(live)
+    @property
+    def live_hours(self) -> set[int | None]:
+        return set(self.hours or ()).difference(self.replaced)
 
-    def replaced_folders(self) -> list[str]:
-        return self._folders_of(self.replaced) if self.layout else []
+    def folders(self, is_wanted: Callable[[int | None], bool]) -> list[str]:
+        """The folders that may hold rows of the wanted hours."""
+        wanted = set(filter(is_wanted, self.live_hours))
+        whole = self.hours is None or len(wanted) == len(self.hours)
+        return [self.path] if whole else sorted(set(map(self._folder_of, wanted)))
+
+    def hidden_hours(self) -> list[int | None]:
+        """The replaced hours that share a folder with live ones, and so must be filtered out."""
+        live = {self.path} if self.hours is None else set(map(self._folder_of, self.live_hours))
+        return [hour for hour in self.replaced if self._folder_of(hour) in live]
+
+    def replaced_folders(self) -> set[str]:
+        return set(map(self._folder_of, set(self.replaced).difference(self.hidden_hours())))
 
     def without(self, hours: Hours) -> Part | None:
         """What is left once the hours are replaced."""
@@ -51,16 +61,20 @@ class Part:
         inside = self.path.startswith(source)
         return replace(self, path=target + self.path.removeprefix(source)) if inside else self
 
-    def _folders_of(self, hours: Hours) -> list[str]:
-        return sorted({f"{self.path}/{_folder_name(hour, self.layout)}" for hour in hours})
+    def _folder_of(self, hour: int | None) -> str:
+        return hour_folder(self.path, self.layout, hour)
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one point of its history. Number 0 is a table that does not exist yet."""
+    """A table at one point of its history. Number 0 is a table that does not exist yet.
+
+    ``parts`` hold its rows, and ``removals`` the places of those that upserts have superseded.
+    """
 
     number: int = 0
     parts: tuple[Part, ...] = ()
+    removals: tuple[Part, ...] = ()
     last_id: int | None = None
 
     @staticmethod
@@ -73,26 +87,40 @@ class Version:
             middle = (found + missing) // 2
             exists = files.exists(_file_name(folder, middle))
             found, missing = (middle, missing) if exists else (found, middle)
-        if not found:
+        return Version.load(files, folder, found)
+
+    @staticmethod
+    def load(files: Files, folder: str, number: int) -> Version:
+        if not number:
             return Version()
-        saved = json.loads(files.read_text(_file_name(folder, found)))
-        parts = (Part(**part).moved(_OWN_FOLDER, f"{folder}/") for part in saved["parts"])
-        return Version(found, tuple(parts), saved["last_id"])
+        saved = json.loads(files.read_text(_file_name(folder, number)))
+        parts, removals = (
+            tuple(Part(**part).moved(_OWN_FOLDER, f"{folder}/") for part in saved.get(kind, ()))
+            for kind in ("parts", "removals")
+        )
+        return Version(number, parts, removals, saved["last_id"])
 
     def save(self, files: Files, folder: str) -> None:
         """Make this the current version. Fails if another writer has used its number."""
-        parts = [asdict(part.moved(f"{folder}/", _OWN_FOLDER)) for part in self.parts]
-        text = json.dumps({"parts": parts, "last_id": self.last_id})
+        parts, removals = (
+            [asdict(part.moved(f"{folder}/", _OWN_FOLDER)) for part in kind]
+            for kind in (self.parts, self.removals)
+        )
+        text = json.dumps({"parts": parts, "removals": removals, "last_id": self.last_id})
         files.create_text(_file_name(folder, self.number), text)
 
+    def without(self, hours: Hours | None) -> Version:
+        """What is left once the given hours, or all, are replaced."""
+        parts, removals = (
+            () if hours is None else tuple(filter(None, (part.without(hours) for part in kind)))
+            for kind in (self.parts, self.removals)
+        )
+        return replace(self, parts=parts, removals=removals)
 
-def _file_name(folder: str, number: int) -> str:
-    return f"{folder}/versions/{number:010d}.json"
 
+def versions_folder(folder: str) -> str:
+    return f"{folder}/versions"
 
-def _folder_name(hour: int | None, layout: Sequence[str]) -> str:
-    if hour is None:
-        return "/".join(f"{level}={_NO_VALUE}" for level in layout)
-    start = start_of_hour(hour)
-    values = {"dt": start.date().isoformat(), "hour": f"{start.hour:02d}"}
-    return "/".join(f"{level}={values[level]}" for level in layout)
+
+def _file_name(folder: str, number: int) -> str:
+    return f"{versions_folder(folder)}/{number:010d}.json"

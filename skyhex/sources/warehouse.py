@@ -2,8 +2,9 @@
 
 Spark cannot overwrite files that it is reading, and a write that stops halfway must lose nothing.
 So files are never changed: each write goes to a new folder, and a small version file, created
-last, says which folders now make up the table. A change rewrites only the hours it touches, and a
-DataFrame keeps showing the version it was read from. Each table takes one writer at a time.
+last, says which folders now make up the table. An upsert writes only its own rows and the places of
+those it supersedes, which reads then leave out with an anti-join. A DataFrame keeps showing the
+version it was read from. Each table takes one writer at a time.
 """
 
 import uuid
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from skyhex.functions import clock
 from skyhex.functions.clock import HOUR, Hours
 from skyhex.operators.keyed import Key, absent_from, present_in
+from skyhex.operators.ranking import numbered
 from skyhex.sources.files import Files
 from skyhex.sources.parquet import (
     HourlyFolders,
@@ -28,7 +30,13 @@ from skyhex.sources.parquet import (
     read_parquet,
 )
 from skyhex.sources.versions import Part, Version
-from skyhex.tables import BY_DAY, Table
+from skyhex.tables import Table
+
+# Where a stored row lies: its file, and its number in that file.
+_PLACES = Table("places", {"_file": "string", "_row": "bigint"}, key=("_file", "_row"))
+
+# An hour is gathered into one piece as soon as more writes than this have a share in it.
+MAX_WRITES_PER_HOUR = 24
 
 
 def hours_of(rows: DataFrame, time: str) -> set[int | None]:
@@ -39,12 +47,12 @@ def hours_of(rows: DataFrame, time: str) -> set[int | None]:
 class StoredTable:
     """One table of a :class:`Warehouse`. Until it is first written it reads as empty.
 
-    Writes return the number of rows written. A row without a row id gets one above all stored ids.
+    Writes return the number of rows written. Rows without a row id are numbered on from the highest
+    id ever stored, without gaps.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
         self.spark, self.folder, self.table = spark, folder, table
-        self.data_folder = f"{folder}/data"
         self._files = Files(spark)
 
     def exists(self) -> bool:
@@ -65,48 +73,27 @@ class StoredTable:
 
     def read(self, *, since: datetime | None = None, hours: Hours | None = None) -> DataFrame:
         """The table, or its rows from a time on or in some hours. Other folders are not opened."""
-        table = self.table
-        first_hour = clock.hour_number(since) if since else None
+        return self._scan(self._version(), since, hours)
 
-        def is_wanted(hour: int | None) -> bool:
-            late_enough = first_hour is None or (hour is not None and hour >= first_hour)
-            return late_enough and (hours is None or hour in hours)
+    def written_between(self, first: int, last: int) -> DataFrame:
+        """The rows that the versions ``first`` to ``last`` wrote and that the last one holds."""
+        before, after = (Version.load(self._files, self.folder, n) for n in (first - 1, last))
+        known = {part.path for part in before.parts}
+        new_parts = tuple(part for part in after.parts if part.path not in known)
+        return self._scan(replace(after, parts=new_parts))
 
-        frames, folders = [], []
-        for part in self._version().parts:
-            if part.hours is not None:
-                folders += part.folders(list(filter(is_wanted, part.hours)))
-            elif part.replaced:
-                standing = ~clock.in_hours(table.time, part.replaced)
-                frames.append(read_parquet(self.spark, table, part.path).where(standing))
-            else:
-                folders.append(part.path)
-        if folders:
-            frames.append(read_parquet(self.spark, table, *folders))
-        if not frames:
-            return no_rows(self.spark, table)
-
-        rows = reduce(DataFrame.union, frames)
-        if since:
-            rows = rows.where(clock.since(table.time, since))
-        return rows if hours is None else rows.where(clock.in_hours(table.time, hours))
+    def last_id(self) -> int:
+        """The highest row id that was ever stored, or 0."""
+        return self._base().last_id
 
     def append(self, rows: DataFrame) -> int:
-        version = self._version()
-        return self._write(rows, version, keeping=version.parts)
+        base = self._base()
+        return self._commit(base, self._with_ids(rows, base), keeping=base)
 
     def overwrite(self, rows: DataFrame, hours: Hours | None = None) -> int:
         """Replace the whole table, or the given hours of it. Rows of other hours are added."""
-        version = self._version()
-        if hours is None:
-            return self._write(rows, version, keeping=())
-        if self.table.layout == BY_DAY:
-            days = {hour // 24 for hour in hours if hour is not None}
-            rest = {24 * day + hour for day in days for hour in range(24)}.difference(hours)
-            rows = rows.unionByName(self.read(hours=rest), allowMissingColumns=True)
-            hours = rest.union(hours)
-        remains = (part.without(hours) for part in version.parts)
-        return self._write(rows, version, keeping=tuple(part for part in remains if part))
+        base = self._base()
+        return self._commit(base, self._with_ids(rows, base), keeping=base.without(hours))
 
     def append_absent(
         self,
@@ -130,23 +117,23 @@ class StoredTable:
         *,
         deleting: DataFrame | None = None,
         hours: Hours | None = None,
-    ) -> None:
+    ) -> int:
         """Put ``changes``, which is read more than once, in place of all stored rows of its keys.
 
-        The keys of ``deleting`` are removed in the same step. In a table laid out by time, only
-        the ``hours`` of both are searched (pass them if they are known), and only those in which a
-        stored row has to go are rewritten.
+        The keys of ``deleting`` are removed in the same step. No stored row is rewritten. In a
+        table laid out by time, only the ``hours`` of both are searched; pass them if known.
         """
-        key, time, touched = key or self.table.key, self.table.time, changes
+        table, touched = self.table, changes
+        keeping = base = self._base()
         if deleting is not None:
             touched = changes.unionByName(deleting, allowMissingColumns=True)
-        if self.table.layout and self._version().parts:
-            searched = self.read(hours=hours_of(touched, time) if hours is None else hours)
-            hours = hours_of(present_in(searched, touched, key), time)
-        else:
-            hours = None
-        others = absent_from(self.read(hours=hours), touched, key)
-        self.overwrite(others.unionByName(changes, allowMissingColumns=True), hours)
+        if base.parts:
+            if table.layout and hours is None:
+                hours = hours_of(touched, table.time)
+            searched = self._scan(base, hours=hours, with_places=True)
+            removal, _ = self._write(present_in(searched, touched, key or table.key), _PLACES)
+            keeping = replace(base, removals=base.removals + removal)
+        return self._commit(base, self._with_ids(changes, base), keeping)
 
     def delete(
         self, condition: Column, *, using: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -155,62 +142,141 @@ class StoredTable:
 
         As in SQL's ``DELETE … USING``, ``using`` may join in more columns for the condition.
         """
-        hour = clock.slice_number(self.table.time, HOUR) if self.table.layout else F.lit(None)
-        doomed = using(self.read()).where(condition)
-        per_hour = dict(doomed.groupBy(hour.alias("hour")).count().collect())
-        if per_hour:
-            hours = set(per_hour) if self.table.layout else None
-            survivors = using(self.read(hours=hours)).where(~condition.eqNullSafe(True))
-            self.overwrite(survivors, hours)
-        return sum(per_hour.values())
 
-    def consolidate(self, before: datetime) -> int:
-        """Rewrite in one piece the hours before a time that several writes have added to."""
-        writes = Counter(
-            hour
-            for part in self._version().parts
-            for hour in set(part.hours or ()).difference(part.replaced)
-        )
-        end = clock.hour_number(before)
-        hours = {hour for hour, n in writes.items() if n > 1 and (hour is None or hour < end)}
-        return self.overwrite(self.read(hours=hours), hours) if hours else 0
+        def survivors(hours: Hours | None) -> DataFrame:
+            return using(self.read(hours=hours)).where(~condition.eqNullSafe(True))
+
+        return self._delete(using(self.read()).where(condition), survivors)
+
+    def delete_before(self, cutoff: datetime) -> int:
+        """Delete the rows before a time. Only the hour in which it falls is rewritten."""
+        expired = clock.before(self.table.time, cutoff)
+        if not self.table.layout:
+            return self.delete(expired)
+        doomed = self.read().where(expired)
+        return self._delete(doomed, lambda hours: self.read(since=cutoff, hours=hours))
+
+    def consolidate(self, before: datetime | None = None, *, max_writes: int = 1) -> int:
+        """Rewrite in one piece the hours, before a time, that more than so many writes share."""
+        base = self._base()
+        writes = base.parts + base.removals
+        if self.table.layout:
+            end = clock.hour_number(before) if before else float("inf")
+            shares = Counter(hour for part in writes for hour in part.live_hours)
+            hours = {h for h, n in shares.items() if n > max_writes and (h is None or h < end)}
+        else:
+            hours = None if len(writes) > max_writes else set()
+        if hours is None or hours:
+            return self._commit(base, self.read(hours=hours), keeping=base.without(hours))
+        return 0
 
     def _version(self) -> Version:
         return Version.latest(self._files, self.folder)
 
-    def _write(self, rows: DataFrame, version: Version, keeping: tuple[Part, ...]) -> int:
-        table, path = self.table, f"{self.data_folder}/{uuid.uuid4().hex}"
-        measures, observation = [F.count("*").alias("n_rows")], Observation()
+    def _base(self) -> Version:
+        """The version that a write builds on, with its last row id looked up if it is unknown."""
+        version = self._version()
+        if not self.table.row_id or version.last_id is not None:
+            return version
+        highest = version.parts and self._scan(version).agg(F.max(self.table.row_id)).first()[0]
+        return replace(version, last_id=highest or 0)
+
+    def _scan(
+        self,
+        version: Version,
+        since: datetime | None = None,
+        hours: Hours | None = None,
+        *,
+        with_places: bool = False,
+    ) -> DataFrame:
+        spark, table = self.spark, self.table
+        first_hour = clock.hour_number(since) if since else None
+
+        def is_wanted(hour: int | None) -> bool:
+            late_enough = first_hour is None or (hour is not None and hour >= first_hour)
+            return late_enough and (hours is None or hour in hours)
+
+        removals = [folder for part in version.removals for folder in part.folders(is_wanted)]
+
+        def rows_in(*folders: str) -> DataFrame:
+            rows = read_parquet(spark, table, *folders)
+            if not (with_places or removals):
+                return rows
+            file = F.substring_index("_metadata.file_path", f"/tables/{table.name}/data/", -1)
+            return rows.withColumns({"_file": file, "_row": F.col("_metadata.row_index")})
+
+        frames, plain = [], []
+        for part in version.parts:
+            folders = part.folders(is_wanted)
+            if folders and part.replaced and (hidden := part.hidden_hours()):
+                frames.append(rows_in(*folders).where(~clock.in_hours(table.time, hidden)))
+            else:
+                plain += folders
+        if plain:
+            frames.append(rows_in(*plain))
+        if not frames:
+            places = _PLACES.columns if with_places else {}
+            return no_rows(spark, replace(table, columns={**table.columns, **places}))
 
-        if table.row_id and table.row_id not in rows.columns:
-            rows = rows.withColumn(table.row_id, F.lit(None))
-        rows = rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in table.columns.items()))
-        if table.layout:
-            rows = arrange_in_folders(rows, table.time, table.layout)
-            measures.append(F.collect_set(clock.slice_number(table.time, HOUR)).alias("hours"))
-            measures.append(F.bool_or(F.col(table.time).isNull()).alias("timeless"))
-        if table.row_id:
-            # After the last shuffle: a recomputed earlier stage could hand out an id twice.
-            last_id = self._last_id(version)
-            new_id = F.monotonically_increasing_id() + (last_id + 1)
-            rows = rows.withColumn(table.row_id, F.coalesce(table.row_id, new_id))
-            measures.append(F.greatest(F.max(table.row_id), F.lit(last_id)).alias("last_id"))
-
-        rows = rows.observe(observation, *measures)
-        writer = in_time_order(rows, table.time, table.layout) if table.layout else rows.write
-        writer.parquet(path)
-
-        seen = observation.get
-        hours = sorted(seen["hours"]) + [None] * bool(seen["timeless"]) if table.layout else None
-        parts = (*keeping, Part(path, table.layout, hours)) if seen["n_rows"] else keeping
-        if parts != version.parts or not version.number:
-            Version(version.number + 1, parts, seen.get("last_id")).save(self._files, self.folder)
+        rows = reduce(DataFrame.union, frames)
+        if since:
+            rows = rows.where(clock.since(table.time, since))
+        if hours is not None:
+            rows = rows.where(clock.in_hours(table.time, hours))
+        if removals:
+            rows = rows.join(read_parquet(spark, _PLACES, *removals), [*_PLACES.key], "left_anti")
+        return rows if with_places or not removals else rows.drop(*_PLACES.key)
+
+    def _delete(self, doomed: DataFrame, survivors: Callable[[Hours | None], DataFrame]) -> int:
+        hour = clock.slice_number(self.table.time, HOUR) if self.table.layout else F.lit(None)
+        per_hour = dict(doomed.groupBy(hour.alias("hour")).count().collect())
+        if per_hour:
+            base, hours = self._base(), set(per_hour) if self.table.layout else None
+            self._commit(base, survivors(hours), keeping=base.without(hours))
+        return sum(per_hour.values())
+
+    def _with_ids(self, rows: DataFrame, base: Version) -> DataFrame:
+        row_id = self.table.row_id
+        if not row_id:
+            return rows
+        rows = rows.select(*(name for name in self.table.columns if name in rows.columns))
+        if row_id not in rows.columns:
+            return numbered(rows, row_id, first=base.last_id + 1)
+        new = numbered(rows.where(F.col(row_id).isNull()), row_id, first=base.last_id + 1)
+        return rows.dropna(subset=row_id).unionByName(new)
+
+    def _commit(self, base: Version, rows: DataFrame, keeping: Version) -> int:
+        """Write ``rows``, and make them and what is kept of ``base`` the next version."""
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.table.columns.items())
+        added, seen = self._write(rows.selectExpr(*typed), self.table)
+        if added or keeping != base or not base.number:
+            last_id = max(base.last_id, seen["last_id"] or 0) if self.table.row_id else None
+            version = Version(base.number + 1, keeping.parts + added, keeping.removals, last_id)
+            version.save(self._files, self.folder)
+            if len(version.parts + version.removals) > MAX_WRITES_PER_HOUR:
+                self.consolidate(max_writes=MAX_WRITES_PER_HOUR)
         return seen["n_rows"]
 
-    def _last_id(self, version: Version) -> int:
-        if version.last_id is None and version.parts:
-            return self.read().agg(F.max(self.table.row_id)).first()[0] or 0
-        return version.last_id or 0
+    def _write(self, rows: DataFrame, form: Table) -> tuple[tuple[Part, ...], dict]:
+        """Write rows of the table in the given form. Returns their part, if any, and measures."""
+        time, path = self.table.time, f"{self.folder}/data/{uuid.uuid4().hex}"
+        measures, observation = [F.count("*").alias("n_rows")], Observation()
+        if self.table.layout:
+            measures.append(clock.hours(time).alias("hours"))
+            measures.append(F.bool_or(F.col(time).isNull()).alias("timeless"))
+        if form.row_id:
+            measures.append(F.max(form.row_id).alias("last_id"))
+
+        if form.layout:
+            arranged = arrange_in_folders(rows, time, form.layout).observe(observation, *measures)
+            in_time_order(arranged, time, form.layout).parquet(path)
+        else:
+            rows.observe(observation, *measures).select(*form.columns).write.parquet(path)
+
+        seen, hours = observation.get, None
+        if self.table.layout:
+            hours = sorted(seen["hours"]) + [None] * bool(seen["timeless"])
+        return (Part(path, form.layout, hours),) if seen["n_rows"] else (), seen
 
 
 class Warehouse:
@@ -240,7 +306,8 @@ class Warehouse:
         for name in files.names_in(self.path("tables")):
             data = self.path("tables", name, "data")
             written = {f"{data}/{write}" for write in files.names_in(data)}
-            parts = Version.latest(files, self.path("tables", name)).parts
+            version = Version.latest(files, self.path("tables", name))
+            parts = version.parts + version.removals
             obsolete |= written - {part.path for part in parts}
             obsolete.update(*(part.replaced_folders() for part in parts if part.path in written))
         return sorted(obsolete)

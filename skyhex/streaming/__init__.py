@@ -2,6 +2,7 @@
 
 Rows can be days late and must still count, which rules out watermarks. The jobs keep what they
 need in warehouse tables, open only the hours that a batch touches, and work out again, with the
-batch operators, only the results that its rows can change. Every write can be repeated, so a batch
-that is replayed after a stop does no harm.
+batch operators, only the results that its rows can change. A batch writes only those results, and
+an hour that many batches have written to is gathered into one piece. Every write can be repeated,
+so a batch that is replayed after a stop does no harm.
 """

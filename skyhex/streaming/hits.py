@@ -1,5 +1,6 @@
 """Streams that make hits, and streams that watch them."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -8,19 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhex.analytics.flights import precipitation_entries
-from skyhex.curation.hits import current_weather_hits, nearest_weather
+from skyhex.curation.hits import TRACES, merge_traced_hits, nearest_weather, traced_hits
 from skyhex.curation.weather import observations
 from skyhex.functions import clock
 from skyhex.functions.payload import with_payload_fields
-from skyhex.jobs.hits import upsert_hits
 from skyhex.operators.keyed import present_in
 from skyhex.operators.ranking import with_share
-from skyhex.session import cached, spread
+from skyhex.session import cached
 from skyhex.settings import DEFAULTS, Settings
-from skyhex.sources.warehouse import Warehouse
+from skyhex.sources.warehouse import Warehouse, hours_of
 from skyhex.streaming.journal import Arrival, arriving, journal_of, widened
-from skyhex.streaming.runtime import start_stream
-from skyhex.tables import BY_DAY, BY_HOUR, HITS, STATES, WEATHER_CURRENT, WEATHER_HISTORY, Table
+from skyhex.streaming.runtime import Source, start_stream
+from skyhex.tables import BY_HOUR, HITS, STATES, WEATHER_CURRENT, WEATHER_HISTORY, Table
+
+# Hits with the snapshots behind them, which settles repeats across batches. Readers that do not ask
+# for the extra columns see the plain table.
+TRACED_HITS = replace(HITS, columns={**HITS.columns, **TRACES})
 
 NEAREST_HITS = Table(
     "nearest_hits",
@@ -39,7 +43,7 @@ PRECIPITATION_ALERTS = Table(
     HITS.pick(*HITS.key) | {"label": "string", "previous_label": "string"},
     key=STATES.key,
     time="ts",
-    layout=BY_DAY,
+    layout=BY_HOUR,
 )
 
 SEEN_STATES = journal_of(STATES, "seen_states", "state_id", "icao24", "ts", "cell")
@@ -51,8 +55,8 @@ SEEN_HITS = journal_of(HITS, "seen_hits", "hit_id", *HITS.key, condition="string
 
 def stream_hits(
     warehouse: Warehouse,
-    states: DataFrame,
-    history: DataFrame,
+    states: Source,
+    history: Source,
     settings: Settings = DEFAULTS,
     *,
     every: timedelta | None = None,
@@ -63,8 +67,6 @@ def stream_hits(
     that one of its observations could serve.
     """
     tolerance = settings.match_tolerance
-    identified = states.dropna(subset="icao24").select(*SEEN_STATES.columns)
-    both = identified.unionByName(history, allowMissingColumns=True)
 
     def rework(traffic: Arrival, weather: Arrival) -> None:
         hours = traffic.hours | widened(weather.hours, tolerance)
@@ -76,21 +78,21 @@ def stream_hits(
         with cached(matched.select(*NEAREST_HITS.columns)) as hits:
             warehouse[NEAREST_HITS].upsert(hits, deleting=traffic.news, hours=hours)
 
-    def apply(batch: DataFrame) -> None:
-        labelled = observations(batch.dropna(subset="fetched_at"), "label")
+    def apply(new_states: DataFrame, new_history: DataFrame) -> None:
         with (
-            arriving(warehouse[SEEN_STATES], batch) as traffic,
-            arriving(warehouse[SEEN_WEATHER], labelled) as weather,
+            arriving(warehouse[SEEN_STATES], new_states.dropna(subset="icao24")) as traffic,
+            arriving(warehouse[SEEN_WEATHER], observations(new_history, "label")) as weather,
         ):
             if traffic.hours or weather.hours:
                 rework(traffic, weather)
 
-    return start_stream(warehouse, "nearest_hits", both, apply, every)
+    sources = [states.select(*SEEN_STATES.columns), history]
+    return start_stream(warehouse, "nearest_hits", sources, apply, every)
 
 
 def stream_latest_hits(
     warehouse: Warehouse,
-    snapshots: DataFrame,
+    snapshots: Source,
     settings: Settings = DEFAULTS,
     *,
     now: datetime | None = None,
@@ -99,14 +101,18 @@ def stream_latest_hits(
     """Pair each arriving region snapshot with fresh current weather and upsert the hits.
 
     Freshness is measured from the time of each batch, unless ``now`` holds the clock still.
+    Snapshots may arrive in any order.
     """
+    stored = warehouse[TRACED_HITS]
 
     def apply(batch: DataFrame) -> None:
         current = warehouse[WEATHER_CURRENT].read()
-        with cached(current_weather_hits(batch, current, now or clock.utc_now(), settings)) as hits:
-            upsert_hits(warehouse[HITS], hits)
+        with cached(traced_hits(batch, current, now or clock.utc_now(), settings)) as hits:
+            if hours := hours_of(hits, "ts"):
+                with cached(merge_traced_hits(hits, stored.read(hours=hours))) as merged:
+                    stored.upsert(merged, hours=hours)
 
-    return start_stream(warehouse, "latest_hits", snapshots, apply, every)
+    return start_stream(warehouse, "latest_hits", [snapshots], apply, every)
 
 
 def stream_weather_mix(
@@ -135,7 +141,7 @@ def stream_weather_mix(
         with cached(batch) as changed:
             warehouse[WINDOW_COUNTS].upsert(changed)
 
-    return start_stream(warehouse, "weather_mix", counts, apply, every)
+    return start_stream(warehouse, "weather_mix", [counts], apply, every)
 
 
 def windowed_weather_mix(warehouse: Warehouse) -> DataFrame:
@@ -145,7 +151,7 @@ def windowed_weather_mix(warehouse: Warehouse) -> DataFrame:
 
 def stream_bad_weather_entries(
     warehouse: Warehouse,
-    hits: DataFrame,
+    hits: Source,
     settings: Settings = DEFAULTS,
     *,
     every: timedelta | None = None,
@@ -166,10 +172,10 @@ def stream_bad_weather_entries(
             alerts.upsert(reworked, deleting=outdated, hours=hours)
 
     def apply(batch: DataFrame) -> None:
-        labelled = with_payload_fields(spread(batch), "condition")
+        labelled = with_payload_fields(batch, "condition")
         with arriving(warehouse[SEEN_HITS], labelled) as arrival:
             if arrival.hours:
                 rework(arrival)
 
     needed = hits.select("hit_id", *HITS.key, "weather")
-    return start_stream(warehouse, "precipitation_alerts", needed, apply, every)
+    return start_stream(warehouse, "precipitation_alerts", [needed], apply, every)

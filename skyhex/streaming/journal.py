@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from skyhex.functions import clock
 from skyhex.operators.keyed import absent_from, lookup, present_in
 from skyhex.session import cached
 from skyhex.sources.warehouse import StoredTable, hours_of
-from skyhex.tables import BY_DAY, Table
+from skyhex.tables import BY_HOUR, Table
 
 
 def journal_of(table: Table, name: str, *columns: str, **derived: str) -> Table:
@@ -23,7 +23,7 @@ def journal_of(table: Table, name: str, *columns: str, **derived: str) -> Table:
     """
     key = (table.row_id,) if table.row_id in columns else columns
     kept = table.pick(*columns) | derived
-    return replace(table, name=name, columns=kept, key=key, row_id=None, layout=BY_DAY, parent=None)
+    return Table(name, kept, key, time=table.time, layout=BY_HOUR)
 
 
 @dataclass(frozen=True)
@@ -39,18 +39,16 @@ class Arrival:
         """A time that none of the news precedes."""
         return clock.start_of_hour(min(self.hours))
 
-    def first_news(self, key: str) -> DataFrame:
-        """Each key that has news, and ``since`` when."""
-        return self.news.groupBy(key).agg(F.min(self.journal.table.time).alias("since"))
+    def replay(self, spans: DataFrame, key: str) -> DataFrame:
+        """The news, and the recorded rows of each key in ``spans`` from ``since`` to ``until``.
 
-    def replay(self, rewinds: DataFrame, key: str, start: datetime) -> DataFrame:
-        """The news, and the recorded rows of each key in ``rewinds`` from its ``since`` on.
-
-        ``start`` is a time that no ``since`` precedes.
+        Only the hours that the spans cover are read.
         """
-        recorded = lookup(self.journal.read(since=start), rewinds, key, "inner")
-        later = recorded.where(F.col(self.journal.table.time) >= F.col("since"))
-        return later.drop("since").unionByName(self.news)
+        covered = F.sequence(*(clock.slice_number(end, clock.HOUR) for end in ("since", "until")))
+        hours = {hour for (hour,) in spans.select(F.explode(covered)).distinct().collect()}
+        recorded = lookup(self.journal.read(hours=hours), spans, key, "inner")
+        inside = F.col(self.journal.table.time).between(F.col("since"), F.col("until"))
+        return recorded.where(inside).select(*self.news.columns).union(self.news)
 
     def near_news(
         self, rows: DataFrame, key: str, time: str, width: timedelta, steps: Sequence[int]

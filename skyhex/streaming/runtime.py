@@ -1,12 +1,16 @@
 """Reading tables as streams and running a function on each batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhex.sources.files import Files
+from skyhex.sources.versions import versions_folder
 from skyhex.sources.warehouse import StoredTable, Warehouse
 from skyhex.tables import Table
 
@@ -32,34 +36,71 @@ def read_stream(
     return reader.option("recursiveFileLookup", True).load(path)
 
 
-def follow(stored: StoredTable) -> DataFrame:
-    """The rows that jobs write to a stored table, as a stream; it must have been written before.
+@dataclass(frozen=True)
+class Followed:
+    """A stored table as the source of a stream; see :func:`follow`."""
 
-    A row comes again when its hour is rewritten. That suits every job that ignores repeats, but
-    not one that counts them.
+    stored: StoredTable
+    columns: tuple[str, ...] = ("*",)
+
+    def select(self, *columns: str) -> "Followed":
+        return replace(self, columns=columns)
+
+    def commits(self) -> DataFrame:
+        """The numbers of the table's versions, as a stream."""
+        files = self.stored.spark.readStream.text(versions_folder(self.stored.folder))
+        number = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+        return files.select(number.alias("number"))
+
+    def rows_of(self, commits: DataFrame) -> DataFrame:
+        first, last = commits.agg(F.min("number"), F.max("number")).first()
+        return self.stored.written_between(first or 1, last or 0).select(*self.columns)
+
+
+Source = DataFrame | Followed
+
+
+def follow(stored: StoredTable) -> Followed:
+    """What a stored table holds now, and then whatever jobs commit to it.
+
+    The stream runs over the table's version files, so it never sees an unfinished write or a row
+    that was deleted before it got there. A row comes again when its hour is rewritten. That suits
+    every job that ignores repeats, but not one that counts them.
     """
-    return read_stream(stored.spark, stored.table, stored.data_folder)
+    return Followed(stored)
 
 
 def start_stream(
     warehouse: Warehouse,
     name: str,
-    stream: DataFrame,
-    apply: Callable[[DataFrame], None],
+    sources: Sequence[Source],
+    apply: Callable[..., None],
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Call ``apply`` on a batch of the stream at intervals of ``every``.
+    """Call ``apply`` with a batch from each source at intervals of ``every``.
 
     Without an interval, the query works off what has arrived and stops. Its progress is kept in
     the warehouse under ``name``, so the next start carries on from there.
     """
+    named = {f"source_{number}": source for number, source in enumerate(sources)}
+
+    def packed(column: str) -> DataFrame:
+        source = named[column]
+        stream = source.commits() if isinstance(source, Followed) else source
+        return stream.select(F.struct("*").alias(column))
+
+    def unpacked(batch: DataFrame, column: str) -> DataFrame:
+        source, own = named[column], batch.where(F.isnotnull(column)).select(f"{column}.*")
+        return source.rows_of(own) if isinstance(source, Followed) else own
+
     trigger = {"availableNow": True}
     if every is not None:
         trigger = {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"}
     return (
-        stream.writeStream.outputMode("update")
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(packed, named))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.path("streams", name))
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(lambda batch, _: apply(*(unpacked(batch, column) for column in named)))
         .trigger(**trigger)
         .start()
     )

@@ -15,8 +15,8 @@ from skyhex.session import cached
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import Warehouse, hours_of
 from skyhex.streaming.journal import Arrival, arriving, journal_of
-from skyhex.streaming.runtime import start_stream
-from skyhex.tables import BY_DAY, STATES, TILE_SNAPSHOTS, Table
+from skyhex.streaming.runtime import Source, start_stream
+from skyhex.tables import BY_HOUR, STATES, TILE_SNAPSHOTS, Table
 
 SKIPPED_SNAPSHOTS = Table(
     "skipped_snapshots",
@@ -35,7 +35,7 @@ FLIGHT_LEGS = Table(
     },
     key=("icao24", "leg_start"),
     time="leg_end",
-    layout=BY_DAY,
+    layout=BY_HOUR,
 )
 SEEN_LEG_STATES = journal_of(
     STATES, "seen_leg_states", "state_id", *STATES.key, "cell", "on_ground"
@@ -44,7 +44,7 @@ SEEN_LEG_STATES = journal_of(
 
 def stream_states(
     warehouse: Warehouse,
-    snapshots: DataFrame,
+    snapshots: Source,
     settings: Settings = DEFAULTS,
     *,
     every: timedelta | None = None,
@@ -57,47 +57,47 @@ def stream_states(
     reason = F.when(timeless, "timeless").when(is_late(settings.snapshot_window), "late")
 
     def apply(batch: DataFrame) -> None:
+        batch = batch.withColumn("reason", reason)
         skipped = warehouse[SKIPPED_SNAPSHOTS].append_absent(batch.dropna(subset="reason"))
         usable = batch.where(F.col("reason").isNull())
         hours = hours_of(usable.withColumn("ts", clock.from_epoch_seconds("epoch_s")), "ts")
         appended = warehouse[STATES].append_absent(states_from_snapshots(usable), hours=hours)
         log.info("stream_states: appended=%d, skipped_snapshots=%d", appended, skipped)
 
-    return start_stream(warehouse, "states", snapshots.withColumn("reason", reason), apply, every)
+    return start_stream(warehouse, "states", [snapshots], apply, every)
 
 
 def stream_flight_legs(
     warehouse: Warehouse,
-    states: DataFrame,
+    states: Source,
     settings: Settings = DEFAULTS,
     *,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep ``flight_legs`` up to date, open legs included. A late state may join two legs.
 
-    For each aircraft with news, the legs that its earliest new state could touch, and all later
-    ones, are worked out again.
+    Only the legs that an aircraft's new states could touch are worked out again and written.
     """
     legs, gap = warehouse[FLIGHT_LEGS], settings.leg_gap
 
+    def extents(rows: DataFrame, start: str, end: str) -> DataFrame:
+        return rows.groupBy("icao24").agg(F.min(start).alias("since"), F.max(end).alias("until"))
+
     def rework(arrival: Arrival) -> None:
-        first_news = arrival.first_news("icao24")
-        recent = lookup(legs.read(since=arrival.start - gap), first_news, "icao24", "inner")
-        reopened = recent.where(clock.micros_between("leg_end", "since") <= clock.micros(gap))
-        rewinds = (
-            first_news.union(reopened.select("icao24", "leg_start"))
-            .groupBy("icao24")
-            .agg(F.min("since").alias("since"))
+        news = extents(arrival.news, "ts", "ts")
+        recent = lookup(legs.read(since=arrival.start - gap), news, "icao24", "inner")
+        silence = F.greatest(
+            clock.micros_between("leg_end", "since"), clock.micros_between("until", "leg_start")
         )
-        start = clock.start_of_hour(min(arrival.hours | hours_of(reopened, "leg_start")))
-        affected = arrival.replay(rewinds, "icao24", start)
-        with cached(leg_progress(affected, settings)) as reworked:
-            legs.upsert(reworked, deleting=reopened)
+        with cached(recent.where(silence <= clock.micros(gap))) as reopened:
+            affected = arrival.replay(extents(reopened, "leg_start", "leg_end"), "icao24")
+            with cached(leg_progress(affected, settings)) as reworked:
+                legs.upsert(reworked, deleting=reopened)
 
     def apply(batch: DataFrame) -> None:
-        with arriving(warehouse[SEEN_LEG_STATES], batch) as arrival:
+        with arriving(warehouse[SEEN_LEG_STATES], batch.dropna(subset="icao24")) as arrival:
             if arrival.hours:
                 rework(arrival)
 
-    identified = states.dropna(subset="icao24").select(*SEEN_LEG_STATES.columns)
-    return start_stream(warehouse, "flight_legs", identified, apply, every)
+    needed = states.select(*SEEN_LEG_STATES.columns)
+    return start_stream(warehouse, "flight_legs", [needed], apply, every)

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyhex.curation.requests import traffic_requests
+from skyhex.curation.requests import traffic_requests, visits_from_first_unserved
 from skyhex.curation.weather import latest_documents, only_newer
+from skyhex.functions import clock
 from skyhex.functions.payload import with_payload_fields
-from skyhex.operators.keyed import lookup, merge
-from skyhex.session import cached, spread
+from skyhex.operators.keyed import lookup, merge, present_in
+from skyhex.session import cached
 from skyhex.settings import DEFAULTS, Settings
-from skyhex.sources.warehouse import Warehouse
-from skyhex.streaming.journal import Arrival, arriving, journal_of
-from skyhex.streaming.runtime import start_stream
-from skyhex.tables import BY_DAY, STATES, WEATHER_CURRENT, Table
+from skyhex.sources.warehouse import Warehouse, hours_of
+from skyhex.streaming.journal import Arrival, arriving, journal_of, widened
+from skyhex.streaming.runtime import Source, start_stream
+from skyhex.tables import BY_HOUR, STATES, WEATHER_CURRENT, Table
 
 # Current weather with the raw row behind each value, which settles ties across batches. Readers
 # that do not ask for the extra column see the plain table.
@@ -27,55 +28,75 @@ REFRESH_REQUESTS = Table(
     {"cell": "string", "requested_at": "timestamp", "request_no": "int"},
     key=("cell", "requested_at"),
     time="requested_at",
-    layout=BY_DAY,
+    layout=BY_HOUR,
 )
+REQUEST_COUNTS = Table("refresh_request_counts", {"cell": "string", "made": "int"}, key=("cell",))
 SEEN_VISITS = journal_of(STATES, "seen_cell_visits", "cell", "ts")
 
 
 def stream_current_weather(
-    warehouse: Warehouse, raw: DataFrame, *, every: timedelta | None = None
+    warehouse: Warehouse, raw: Source, *, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the newest well-formed payload of each known cell, never going back in time."""
     stored = warehouse[TRACED_CURRENT]
 
     def apply(batch: DataFrame) -> None:
         current = stored.read()
-        usable = with_payload_fields(spread(batch), "parsed", payload="payload").where("parsed")
+        usable = with_payload_fields(batch.dropna(), "parsed", payload="payload").where("parsed")
         updates = latest_documents(usable, current).withColumnsRenamed(
             {"fetched_at": "last_updated", "payload": "weather"}
         )
         stored.overwrite(merge(current, only_newer(updates, current), "cell", insert=False))
 
-    timed = raw.select("doc_id", "cell", "fetched_at", "payload").dropna()
-    return start_stream(warehouse, "current_weather", timed, apply, every)
+    needed = raw.select("doc_id", "cell", "fetched_at", "payload")
+    return start_stream(warehouse, "current_weather", [needed], apply, every)
 
 
 def stream_refresh_requests(
     warehouse: Warehouse,
-    states: DataFrame,
+    states: Source,
     settings: Settings = DEFAULTS,
     *,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep ``refresh_requests``: one whenever traffic finds a cell's last request too old.
 
-    A late state can shift every later request of its cell, so each cell with news is replayed
-    from the earliest of them.
+    Visits that a stored request serves change nothing. Others usually follow their cell's last
+    request, and need only its count of requests. A late one shifts all later requests of its cell,
+    so only then are earlier visits read again.
     """
-    requests, pause = warehouse[REFRESH_REQUESTS], settings.active_max_age
+    requests, counts = warehouse[REFRESH_REQUESTS], warehouse[REQUEST_COUNTS]
+    pause = settings.active_max_age
 
     def rework(arrival: Arrival) -> None:
-        first_news = arrival.first_news("cell")
-        stored = lookup(requests.read(), first_news, "cell", "inner")
-        stands = F.col("requested_at") < F.col("since")
-        visits = arrival.replay(first_news, "cell", arrival.start)
-        with cached(traffic_requests(visits, stored.where(stands), pause)) as reworked:
-            requests.upsert(reworked, deleting=stored.where(~stands))
+        since = arrival.news.groupBy("cell").agg(F.min("ts").alias("since"))
+        later = lookup(requests.read(since=arrival.start), since, "cell", "inner")
+        with cached(later.where("requested_at > since")) as shifted:
+            last_served = F.unix_micros(F.max("requested_at")) + clock.micros(pause)
+            rewinds = shifted.groupBy("cell", "since").agg(
+                F.timestamp_micros(last_served).alias("until"),
+                (F.min("request_no") - 1).alias("made"),
+            )
+            standing = counts.read().union(rewinds.select("cell", "made"))
+            made = standing.groupBy("cell").agg(F.min("made").alias("made"))
+            with cached(traffic_requests(arrival.replay(rewinds, "cell"), made, pause)) as raised:
+                requests.upsert(raised, deleting=shifted)
+
+    def recount(arrival: Arrival) -> None:
+        latest = present_in(requests.read(since=arrival.start - pause), arrival.news, "cell")
+        made = latest.groupBy("cell").agg(F.max("request_no").alias("made"))
+        with cached(made.subtract(counts.read())) as changed:
+            counts.upsert(changed)
 
     def apply(batch: DataFrame) -> None:
-        with arriving(warehouse[SEEN_VISITS], batch.distinct()) as arrival:
-            if arrival.hours:
-                rework(arrival)
+        with arriving(warehouse[SEEN_VISITS], batch.dropna().distinct()) as arrival:
+            if not arrival.hours:
+                return
+            nearby = requests.read(hours=widened(arrival.hours, pause))
+            with cached(visits_from_first_unserved(arrival.news, nearby, pause)) as due:
+                if hours := hours_of(due, "ts"):
+                    rework(replace(arrival, news=due, hours=hours))
+            recount(arrival)
 
-    placed = states.select(*SEEN_VISITS.columns).dropna()
-    return start_stream(warehouse, "refresh_requests", placed, apply, every)
+    needed = states.select(*SEEN_VISITS.columns)
+    return start_stream(warehouse, "refresh_requests", [needed], apply, every)

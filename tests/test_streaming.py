@@ -8,15 +8,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from skyhex import tables as t
+from skyhex.analytics.flights import leg_progress
 from skyhex.plans import streams
 from skyhex.plans.folder import NOW, table_path, working_copy
 from skyhex.plans.plain_sql import plain_sql
-from skyhex.streaming import runtime, traffic
+from skyhex.sources.warehouse import Warehouse
+from skyhex.streaming import hits, runtime, traffic, weather
 from tests.compare import assert_matches_sql, values
-from tests.rows import at, vector
-from tests.stops import stop_before
+from tests.rows import as_arrow, at, payload, vector
+from tests.stops import Stopped, stop_before
 
 N_BATCHES = 3
 
@@ -24,7 +27,7 @@ N_BATCHES = 3
 # table that a batch writes last.
 CASES = {
     "stream_states": ([t.TILE_SNAPSHOTS], True, "aircraft_states"),
-    "stream_latest_hits": ([t.REGION_SNAPSHOTS], True, "flight_hits"),
+    "stream_latest_hits": ([t.REGION_SNAPSHOTS], False, "flight_hits"),
     "stream_current_weather": ([t.WEATHER_RAW], False, "weather_current"),
     "stream_weather_mix": ([t.HITS], False, "weather_mix_windows"),
     "stream_bad_weather_entries": ([t.HITS], False, "seen_hits"),
@@ -109,3 +112,77 @@ def test_json_snapshots_are_loaded_at_intervals_and_skips_are_reported(spark, wa
     assert values(warehouse[t.STATES].read(), "icao24", "lat") == [("aircraft 0", 40.5)]
     skipped = warehouse[traffic.SKIPPED_SNAPSHOTS].read()
     assert values(skipped, "snapshot_id", "reason") == [(1, "late"), (2, "timeless")]
+
+
+def test_a_followed_table_gives_exactly_its_committed_rows(spark, frame, awkward_dir):
+    warehouse = working_copy(spark, awkward_dir, t.STATES)
+    states = warehouse[t.STATES]
+
+    def assert_caught_up() -> None:
+        traffic.stream_flight_legs(warehouse, runtime.follow(states)).awaitTermination()
+        assert values(warehouse[traffic.FLIGHT_LEGS].read()) == values(leg_progress(states.read()))
+
+    assert states.delete(F.col("icao24") == "b2") > 0
+    assert_caught_up()
+
+    states.append(frame(t.STATES, *({"icao24": name, "ts": at(7)} for name in ("a1", "deleted"))))
+    states.delete(F.col("icao24") == "deleted")
+    with stop_before(warehouse, t.STATES.name), pytest.raises(Stopped):
+        states.append(frame(t.STATES, {"icao24": "never committed", "ts": at()}))
+    assert_caught_up()
+
+
+def test_two_tables_can_be_followed_at_once(spark, awkward_dir):
+    warehouse = working_copy(spark, awkward_dir, t.STATES, t.WEATHER_HISTORY)
+    sources = (runtime.follow(warehouse[table]) for table in (t.STATES, t.WEATHER_HISTORY))
+    hits.stream_hits(warehouse, *sources).awaitTermination()
+    assert_matches_sql(warehouse[hits.NEAREST_HITS].read(), plain_sql("stream_hits"), awkward_dir)
+
+
+def rows_read_and_written(spark, query) -> tuple[int, int]:
+    """The totals over all stages of a finished streaming query."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    # Spark soon forgets the stages that it skipped.
+    numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+    return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("start", "streamed"),
+    [
+        (traffic.stream_flight_legs, [t.STATES]),
+        (weather.stream_refresh_requests, [t.STATES]),
+        (hits.stream_bad_weather_entries, [t.HITS]),
+        (hits.stream_hits, [t.STATES, t.WEATHER_HISTORY]),
+    ],
+)
+def test_a_batch_of_one_row_costs_the_same_after_ten_times_the_history(
+    spark, tmp_path, start, streamed
+):
+    def event(number: int, minutes: int) -> dict:
+        ids = dict.fromkeys(("state_id", "hit_id", "history_id"), 100 * minutes + number)
+        times = dict.fromkeys(("ts", "fetched_at"), at(minutes))
+        names = dict.fromkeys(("icao24", "cell"), str(number))
+        return ids | times | names | {"weather": payload("Rain")}
+
+    def cost(hours: int) -> tuple[int, int]:
+        folder = tmp_path / f"{start.__name__}-{hours}"
+        warehouse = Warehouse(spark, str(folder / "warehouse"))
+        past = [-30, *range(-220, -220 - 60 * hours, -60)]
+        batches = [event(n, minutes) for minutes in past for n in range(50)], [event(0, -12)]
+        for number, rows in enumerate(batches):
+            for table in streamed:
+                (folder / table.name).mkdir(parents=True, exist_ok=True)
+                pq.write_table(as_arrow(table, rows), folder / table.name / f"{number}.parquet")
+            sources = [runtime.read_stream(spark, own, str(folder / own.name)) for own in streamed]
+            (query := start(warehouse, *sources)).awaitTermination()
+        return rows_read_and_written(spark, query)
+
+    (read, written), (read_later, written_later) = cost(hours=2), cost(hours=29)
+    assert 0 < written == written_later <= 6
+    assert 0 < read_later <= 1.2 * read

@@ -3,18 +3,18 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skyhex.functions import clock
 from skyhex.sources.files import Files
 from skyhex.sources.versions import Version
 from skyhex.sources.warehouse import Warehouse
 from skyhex.tables import HITS, WEATHER_RAW, Table
 from tests.compare import values
-from tests.rows import at
+from tests.rows import as_arrow, at
 
 DAY = 24 * 60
 
@@ -43,18 +43,17 @@ def test_new_rows_get_ids_above_all_that_were_ever_stored(warehouse, frame, tmp_
     hits.append(frame(HITS, hit("b", 0), hit("c", -90)))
     hits.append(frame(HITS, hit("d", 0)))
     ids = dict(values(hits.read(), "icao24", "hit_id"))
-    assert 700 < min(ids["b"], ids["c"]) < max(ids["b"], ids["c"]) < ids["d"]
+    assert ({ids["b"], ids["c"]}, ids["d"]) == ({701, 702}, 703)
 
 
-def test_an_upsert_rewrites_only_its_hours_and_spares_earlier_readers(warehouse, frame):
+def test_an_upsert_rewrites_no_file_and_spares_earlier_readers(warehouse, frame):
     hits = warehouse[HITS]
     hits.append(frame(HITS, hit("a", 0), hit("a", 0), hit("b", 0), hit("a", -90)))
     before = hits.read()
-    hits.upsert(frame(HITS, hit("a", 0, "new")))
+    assert hits.upsert(frame(HITS, hit("a", 0, "new"))) == 1
 
     assert values(hits.read(), "icao24", "weather") == [("a", "new"), ("a", "old"), ("b", "old")]
-    (shared,) = set(before.inputFiles()) & set(hits.read().inputFiles())
-    assert "/dt=2025-03-11/hour=22/" in shared
+    assert set(before.inputFiles()) < set(hits.read().inputFiles())
     assert before.count() == 4
 
 
@@ -70,6 +69,25 @@ def test_inserts_rewrite_nothing_until_they_are_consolidated(warehouse, frame):
     assert values(hits.read()) == values(scattered)
 
 
+def test_an_hour_that_many_writes_share_is_gathered(warehouse, frame, monkeypatch):
+    monkeypatch.setattr("skyhex.sources.warehouse.MAX_WRITES_PER_HOUR", 4)
+    stored = warehouse[WEATHER_RAW]
+    stored.append(frame(WEATHER_RAW, raw("a", -30), raw("earlier that day", -200)))
+    for text in "xy":
+        stored.upsert(frame(WEATHER_RAW, raw("a", -30) | {"payload": text}))
+    assert len(stored.read(since=at(-30)).inputFiles()) == 1
+    assert values(stored.read(), "cell", "payload") == [("a", "y"), ("earlier that day", None)]
+
+
+def test_upserts_tell_adopted_files_of_one_name_apart(warehouse, frame, tmp_path):
+    for icao24 in "ab":
+        (tmp_path / "given" / icao24).mkdir(parents=True)
+        pq.write_table(as_arrow(HITS, [hit(icao24, 0)]), tmp_path / "given" / icao24 / "0.parquet")
+    warehouse[HITS].create(starting_from=str(tmp_path / "given"))
+    warehouse[HITS].upsert(frame(HITS, hit("a", 0, "new")))
+    assert values(warehouse[HITS].read(), "icao24", "weather") == [("a", "new"), ("b", "old")]
+
+
 def test_a_window_opens_only_its_folders(warehouse, frame):
     hits = warehouse[HITS]
     hits.append(frame(HITS, hit("a", 0), hit("b", -5), hit("c", -90), hit("d", -DAY)))
@@ -87,7 +105,7 @@ def test_deleting_keeps_the_rest_of_the_day_and_timeless_rows(warehouse, frame,
     else:
         stored.append(rows)
 
-    assert stored.delete(clock.before("fetched_at", at(-30))) == 2
+    assert stored.delete_before(at(-30)) == 2
     assert values(stored.read(), "cell") == [("c",), ("d",)]
     stored.append(frame(WEATHER_RAW, raw("late", -200)))
     assert stored.delete(F.col("fetched_at").isNull()) == 1
@@ -111,7 +129,7 @@ def test_tasks_that_fail_halfway_double_neither_rows_nor_ids_nor_counts(spark, w
     stored = warehouse[Table("numbers", {"row_id": "bigint", "id": "bigint"}, ("id",), "row_id")]
     rows = spark.range(50_000, numPartitions=2).mapInArrow(fail_first_attempt, "id bigint")
     assert stored.append(rows) == 50_000
-    assert stored.read().count() == stored.read().select("row_id").distinct().count() == 50_000
+    assert sorted(values(stored.read(), "row_id")) == [(n,) for n in range(1, 50_001)]
 
 
 def test_two_writers_cannot_save_the_same_version(spark, tmp_path):
@@ -130,6 +148,7 @@ def test_a_copy_without_the_obsolete_folders_holds_the_same_rows(spark, warehous
     hits = warehouse[HITS]
     hits.append(frame(HITS, hit("a", 0), hit("b", -90)))
     hits.append(frame(HITS, hit("c", 0)))
+    hits.consolidate()
     hits.upsert(frame(HITS, hit("a", 0, "new")))
     obsolete = {Path(folder.removeprefix("file:")) for folder in warehouse.obsolete_folders()}
     assert len(obsolete) == 2
