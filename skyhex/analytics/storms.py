@@ -3,22 +3,16 @@
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyhex.analytics.encounters import KM_PER_DEGREE, storm_encounters
 from skyhex.functions import clock
-from skyhex.functions.geo import KM_PER_DEGREE
-from skyhex.functions.grid import (
-    LATTICE_HEIGHT_KM,
-    LATTICE_WIDTH_KM,
-    with_axes,
-    with_cell,
-    with_center,
-)
+from skyhex.functions.grid import LATTICE_HEIGHT_KM, LATTICE_WIDTH_KM, with_axes, with_center
 from skyhex.functions.payload import is_wet, with_payload_fields
 from skyhex.functions.values import constant
 from skyhex.operators.chains import chain_origins
-from skyhex.operators.keyed import first_per_key, lookup
+from skyhex.operators.keyed import absent_from, first_per_key, lookup, present_in
 from skyhex.operators.regions import connected_regions
 from skyhex.session import checkpoint
 
@@ -52,55 +46,86 @@ def track_storms(history: DataFrame, states: DataFrame, max_drift_kmh: float = 7
     Wiener, "TITAN", 1993). So ``origin`` is new, continued or split, and ``fate`` is ends,
     continues or merges.
 
-    The drift is the mean motion of the centre since the track began. ``aircraft_ahead`` counts this
-    hour's aircraft in the cells where another hour of that drift puts the storm. Both are null in a
-    track's first hour.
+    The drift is the mean motion of the centre since the track began, and null in its first hour.
+    ``aircraft_ahead`` counts next hour's aircraft that are on course to meet the storm.
+    ``first_aircraft`` is the one to do so first, at ``first_meeting``; :func:`forecast_encounters`
+    lists them all.
     """
-    cells = with_center(storm_cells(history))
-    regions = checkpoint(
-        cells.groupBy(_REGION)
-        .agg(F.count("*").alias("n_cells"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
-        .withColumn("node", F.struct(*_REGION))
+    cells, tracked = _tracked_regions(history, max_drift_kmh)
+    ahead = storm_encounters(cells, tracked, states).groupBy(_REGION).agg(
+        F.count("*").alias("aircraft_ahead"), F.min(F.struct("meet_at", "icao24")).alias("first")
     )
-    tracked = checkpoint(_with_tracks(regions, checkpoint(_fits(cells, max_drift_kmh))))
-
-    moving = lookup(cells, tracked.select(*_REGION, "lat_per_hour", "lon_per_hour"), _REGION)
-    moved = {axis: F.col(axis) + F.col(f"{axis}_per_hour") for axis in ("lat", "lon")}
-    ahead = with_cell(moving.withColumns(moved))
     return (
         tracked.join(_aircraft_in(cells, states, "aircraft_inside"), _REGION, "left")
-        .join(_aircraft_in(ahead, states, "aircraft_ahead"), _REGION, "left")
+        .join(ahead, _REGION, "left")
         .select(
-            *_REGION,
-            "track_id",
-            "age_hours",
-            "origin",
-            "came_from",
-            "fate",
-            "goes_to",
-            "n_cells",
-            "lat",
-            "lon",
-            (F.col("lon_per_hour") * F.cos(F.radians("lat")) * KM_PER_DEGREE).alias("east_kmh"),
-            (F.col("lat_per_hour") * KM_PER_DEGREE).alias("north_kmh"),
-            F.zeroifnull("aircraft_inside").alias("aircraft_inside"),
-            F.when(F.col("age_hours") > 0, F.zeroifnull("aircraft_ahead")).alias("aircraft_ahead"),
+            *tracked.columns,
+            *(F.zeroifnull(count).alias(count) for count in ("aircraft_inside", "aircraft_ahead")),
+            F.col("first.icao24").alias("first_aircraft"),
+            F.col("first.meet_at").alias("first_meeting"),
         )
     )
 
 
+def forecast_encounters(
+    history: DataFrame, states: DataFrame, max_drift_kmh: float = 75.0
+) -> DataFrame:
+    """The aircraft that will meet a storm of :func:`track_storms` within 30 minutes, and when."""
+    cells, tracked = _tracked_regions(history, max_drift_kmh)
+    track = ["track_start", "track_region"]
+    meetings = storm_encounters(cells, tracked, states)
+    named = lookup(meetings, tracked.select(*_REGION, *track), _REGION)
+    return named.select("icao24", "ts", *_REGION, *track, "meet_at")
+
+
+def _tracked_regions(history: DataFrame, max_drift_kmh: float) -> tuple[DataFrame, DataFrame]:
+    """The :func:`storm_cells`, and their regions with centre, track and drift."""
+    cells = storm_cells(history)
+    regions = checkpoint(
+        with_center(cells)
+        .groupBy(_REGION)
+        .agg(F.count("*").alias("n_cells"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+        .withColumn("node", F.struct(*_REGION))
+    )
+    tracked = _with_tracks(regions, checkpoint(_fits(cells, regions, max_drift_kmh))).select(
+        *_REGION,
+        "track_id",
+        F.col("start.hour_start").alias("track_start"),
+        F.col("start.region_id").alias("track_region"),
+        *("age_hours", "origin", "came_from", "fate", "goes_to", "n_cells", "lat", "lon"),
+        (_degrees_per_hour("lon") * F.cos(F.radians("lat")) * KM_PER_DEGREE).alias("east_kmh"),
+        (_degrees_per_hour("lat") * KM_PER_DEGREE).alias("north_kmh"),
+    )
+    return cells, checkpoint(tracked)
+
+
 def _aircraft_in(cells: DataFrame, states: DataFrame, name: str) -> DataFrame:
     visits = states.select(clock.hour_start("ts").alias("hour_start"), "cell", "icao24")
     crossings = visits.dropna().distinct().join(cells, ["hour_start", "cell"])
     return crossings.groupBy(_REGION).agg(F.count_distinct("icao24").alias(name))
 
 
-def _fits(cells: DataFrame, reach_km: float) -> DataFrame:
-    """How well each region, ``node``, fits each one within reach an hour before, ``previous``.
+def _fits(cells: DataFrame, regions: DataFrame, reach_km: float) -> DataFrame:
+    """How well each region, ``node``, fits its possible forerunners an hour before, ``previous``.
 
-    Weather is observed only here and there, so a moving storm rarely covers the same cells twice.
-    Overlap is therefore counted on coarse patches and fades with the distance between them. A patch
-    has room for only a few regions, which bounds the pairs.
+    Regions that share cells fit by their number. A fast or thinly observed storm shares none with
+    itself, so regions that are left over on both sides fit by nearness, lone cells aside.
+    """
+    located = cells.select("cell", F.struct(*_REGION).alias("node"), "hour_start")
+    next_hour = F.timestamp_micros(F.unix_micros("hour_start") + clock.micros(clock.HOUR))
+    earlier = located.withColumnRenamed("node", "previous").withColumn("hour_start", next_hour)
+    shared = located.join(earlier, ["hour_start", "cell"]).groupBy("previous", "node")
+    overlaps = checkpoint(shared.agg(F.count("*").alias("fit")))
+
+    sizeable = present_in(cells, regions.where("n_cells > 1"), _REGION)
+    near = absent_from(_nearness(sizeable, reach_km), overlaps, "node")
+    return overlaps.unionByName(absent_from(near, overlaps, "previous"))
+
+
+def _nearness(cells: DataFrame, reach_km: float) -> DataFrame:
+    """The overlap of regions an hour apart on coarse patches, fading with the distance between.
+
+    A patch has room for only a few regions, which bounds the pairs.
     """
     patch_km = reach_km / _PATCHES_PER_REACH
     patches = with_axes(cells).groupBy(
@@ -145,16 +170,7 @@ def _with_tracks(regions: DataFrame, fits: DataFrame) -> DataFrame:
         F.col("node.region_id").alias("goes_to"),
         F.col("previous").alias("node"),
     )
-    place = F.struct(*_REGION, "lat", "lon")
-    beginnings = (
-        chain_origins(links.where(mutual))
-        .join(regions.select(F.col("node").alias("origin"), place.alias("start")), "origin")
-        .drop("origin")
-    )
-
-    def hourly_change(axis: str) -> Column:
-        return F.try_divide(F.col(axis) - F.col("start")[axis], "age_hours")
-
+    beginnings = chain_origins(links.where(mutual)).withColumnRenamed("origin", "start")
     began = clock.folder_columns("start.hour_start")
     age = clock.micros_between("start.hour_start", "hour_start") / clock.micros(clock.HOUR)
     return (
@@ -162,8 +178,20 @@ def _with_tracks(regions: DataFrame, fits: DataFrame) -> DataFrame:
         .join(futures, "node", "left")
         .join(beginnings, "node", "left")
         .fillna({"origin": "new", "fate": "ends"})
-        .withColumn("start", F.coalesce("start", place))
+        .withColumn("start", F.coalesce("start", "node"))
         .withColumn("track_id", F.concat_ws("/", began["dt"], began["hour"], "start.region_id"))
         .withColumn("age_hours", age.cast("int"))
-        .withColumns({f"{axis}_per_hour": hourly_change(axis) for axis in ("lat", "lon")})
     )
+
+
+def _degrees_per_hour(axis: str) -> Column:
+    """The mean step of a track's centre so far.
+
+    A split, a merge or a gap in the observations moves the centre too, so a step counts for little
+    if the region's size changed much.
+    """
+    along_track = Window.partitionBy("start").orderBy("hour_start")
+    step = F.col(axis) - F.lag(axis).over(along_track)
+    growth = F.col("n_cells") / F.lag("n_cells").over(along_track)
+    weight = F.least(growth, 1 / growth) ** 4
+    return F.sum(weight * step).over(along_track) / F.sum(weight).over(along_track)

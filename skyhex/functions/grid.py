@@ -56,14 +56,18 @@ def with_cell(rows: DataFrame, name: str = "cell") -> DataFrame:
 
 def with_center(rows: DataFrame) -> DataFrame:
     """Add the ``lat`` and ``lon`` of each row's ``cell``; both null if the id is malformed."""
-    sine = F.col("b") / 2 * LATTICE_HEIGHT_KM * TRUE_SCALE / EARTH_RADIUS_KM
-    centre = {
-        "lat": F.degrees(F.asin(clamp(sine, -1.0, 1.0))),
-        "lon": F.degrees(F.col("a") / 2 * LATTICE_WIDTH_KM / (EARTH_RADIUS_KM * TRUE_SCALE)),
-    }
+    centre = {"lat": _latitude(F.col("b")), "lon": _longitude(F.col("a"))}
     return with_axes(rows).withColumns(centre).drop("a", "b")
 
 
+def with_bounds(rows: DataFrame) -> DataFrame:
+    """Add ``lat_min`` to ``lon_max`` of a box that holds each row's ``cell`` with room to spare."""
+    a, b = F.col("a"), F.col("b")
+    box = {"lat_min": _latitude(b - 1), "lat_max": _latitude(b + 1)}
+    box |= {"lon_min": _longitude(a - 1.5), "lon_max": _longitude(a + 1.5)}
+    return with_axes(rows).withColumns(box).drop("a", "b")
+
+
 def with_adjacent_cells(rows: DataFrame, name: str, *, include_own: bool) -> DataFrame:
     """Repeat each row for every neighbour of its ``cell``, given in the column ``name``.
 
@@ -83,5 +87,14 @@ def with_adjacent_cells(rows: DataFrame, name: str, *, include_own: bool) -> Dat
     )
 
 
+def _latitude(b: Column) -> Column:
+    sine = b / 2 * LATTICE_HEIGHT_KM * TRUE_SCALE / EARTH_RADIUS_KM
+    return F.degrees(F.asin(clamp(sine, -1.0, 1.0)))
+
+
+def _longitude(a: Column) -> Column:
+    return F.degrees(a / 2 * LATTICE_WIDTH_KM / (EARTH_RADIUS_KM * TRUE_SCALE))
+
+
 def _cell_id(a: str, b: str) -> str:
     return f"concat('hx6:', string({a}), ':', string({b}))"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 BY_DAY = ("dt",)
 BY_HOUR = ("dt", "hour")
@@ -212,8 +212,25 @@ HITS = Table(
     layout=BY_HOUR,
 )
 
+# Hourly sweeps over all cells of the watched areas, and the flights that cross those on airways.
+AREA_WEATHER = replace(WEATHER_HISTORY, name="area_weather", parent=None)
+AIRWAY_STATES = replace(
+    STATES,
+    name="airway_states",
+    columns={**STATES.columns, "flight_id": "bigint", "airway": "string"},
+    key=("flight_id", "ts"),
+)
+
 # Filled by the collectors that talk to the providers.
-LANDED = (TILES, CITY_FILES, TILE_SNAPSHOTS, REGION_SNAPSHOTS, WEATHER_RESPONSES)
+LANDED = (
+    TILES,
+    CITY_FILES,
+    TILE_SNAPSHOTS,
+    REGION_SNAPSHOTS,
+    WEATHER_RESPONSES,
+    AREA_WEATHER,
+    AIRWAY_STATES,
+)
 # Kept up to date by the jobs.
 CURATED = (CITIES, STATES, WEATHER_CURRENT, WEATHER_HISTORY, HITS)
 ALL = (*LANDED, CITY_DOCS, WEATHER_RAW, *CURATED)

@@ -31,6 +31,7 @@ _ODD_PAYLOADS = [
     *['{"weather": []}', '{"weather": [null]}', '{"weather": {"main": "Rain"}, "main": 5}'],
     *['{"weather": [{"main": "Snow"}, 7], "main": {"temp": 2.7e2}, "wind": "calm"}'],
     *[payload("Rain")[:-1], payload("Rain")[:40], payload("Rain") + "x", payload("Rain") * 2],
+    *(payload("Rain") + tail for tail in (',"cod":200', ',"value":{}', ',"closed":true} junk')),
     f"[{payload('Rain')}]",
 ]
 _ODD_SLOTS = [None, "", "nan", "Infinity", "n/a", " 1.5 ", "+.5", "5.", "1e1", "1e999", "1f", "\t1"]
@@ -68,6 +69,11 @@ def tables(seed: int) -> dict[t.Table, list[dict]]:
         t.WEATHER_HISTORY: numbered(t.WEATHER_HISTORY, draw.many(draw.observation, 350)),
         t.HITS: numbered(t.HITS, draw.many(draw.hit, 500)),
     }
+    contents[t.AREA_WEATHER] = contents[t.WEATHER_HISTORY]
+    contents[t.AIRWAY_STATES] = [
+        row | {"flight_id": row["state_id"] % 12, "airway": "AB"[row["state_id"] % 2]}
+        for row in contents[t.STATES]
+    ]
     return {table: draw.sample(rows, len(rows)) for table, rows in contents.items()}
 
 
@@ -128,6 +134,7 @@ class _Draw(random.Random):
 
         body = json.dumps(self.many(city, self.randrange(9)), indent=self.choice([None, 2]))
         broken = ["", body[:-1], body + "]", f'{{"list": {body}}}', '{"id": 1}', "null"]
+        broken.append(body + ',"count":1')
         name = self.choice(["towns.json", "towns.json.gz"])
         return {"file_id": number, "file_name": name, "body": self.maybe(body, broken, 0.3)}
 

@@ -1,18 +1,20 @@
-"""Storm tracks and weather deviations, on scenes whose truth is known."""
+"""Storm tracks and forecasts, on scenes whose truth is known."""
 
 import math
-import random
+from collections import defaultdict
+from datetime import timedelta
+from itertools import product
+from random import Random
 
 import pytest
 
-from skyhex.analytics.deviations import detect_weather_deviations
-from skyhex.analytics.storms import track_storms
-from skyhex.functions.geo import KM_PER_DEGREE
-from skyhex.functions.grid import LATTICE_WIDTH_KM, with_cell
+from skyhex.analytics.storms import forecast_encounters, storm_cells, track_storms
+from skyhex.functions.geo import EARTH_RADIUS_KM
+from skyhex.functions.grid import LATTICE_HEIGHT_KM, LATTICE_WIDTH_KM, TRUE_SCALE
 from skyhex.plans import studies
-from skyhex.session import small_frame
-from skyhex.tables import STATES, WEATHER_HISTORY
-from tests.compare import records
+from skyhex.plans.folder import read_table
+from skyhex.tables import AREA_WEATHER, STATES, WEATHER_HISTORY
+from tests.compare import assert_same_rows, records, select, values
 from tests.rows import at, numbered, payload
 
 # A row of the grid near 37° north, where distances on the grid are true.
@@ -32,12 +34,35 @@ def observed(frame, cells_by_hour: dict[int, list[str]]):
     return frame(WEATHER_HISTORY, *numbered(WEATHER_HISTORY, rows))
 
 
-def test_a_drifting_storm_is_one_track_that_heads_for_the_traffic(frame):
+def cell_at(lat: float, lon: float) -> str:
+    u = EARTH_RADIUS_KM * math.radians(lon) * TRUE_SCALE / LATTICE_WIDTH_KM
+    v = EARTH_RADIUS_KM * math.sin(math.radians(lat)) / TRUE_SCALE / LATTICE_HEIGHT_KM
+    centres = (math.floor(u + 0.5), math.floor(v + 0.5)), (math.floor(u) + 0.5, math.floor(v) + 0.5)
+    a, b = min(centres, key=lambda centre: (u - centre[0]) ** 2 + 3 * (v - centre[1]) ** 2)
+    return f"hx6:{round(2 * a)}:{round(2 * b)}"
+
+
+def flying(name: str, column: float, heading: float, velocity: float = 200.0) -> dict:
+    """An aircraft over the row of :func:`band`, one hour after the storms were last observed."""
+    lat = math.degrees(math.asin(ROW / 2 * LATTICE_HEIGHT_KM * TRUE_SCALE / EARTH_RADIUS_KM))
+    lon = math.degrees(column * LATTICE_WIDTH_KM / TRUE_SCALE / EARTH_RADIUS_KM)
+    motion = {"heading": heading, "velocity": velocity, "on_ground": False}
+    return {"icao24": name, "ts": at(320), "lat": lat, "lon": lon} | motion
+
+
+def test_a_drifting_storm_is_one_track_that_names_the_traffic_it_will_meet(frame):
     drifting = {hour: band(100 + 6 * hour, 103 + 6 * hour) for hour in range(5)}
     drifting[2] += band(400, 401)
-    flying = [("inside", 125), ("ahead", 131), ("also ahead", 132), ("behind", 119)]
-    rows = ({"icao24": name, "ts": at(240), "cell": band(n, n)[0]} for name, n in flying)
-    tracked = records(track_storms(observed(frame, drifting), frame(STATES, *rows)))
+    # By now the storm has moved on from the columns 124 to 127 to those from 130 to 133.
+    traffic = frame(
+        STATES,
+        flying("head on", 150, 270),
+        flying("leaving", 135, 90),
+        flying("where it was", 126, 0),
+        flying("hovering ahead", 135, 0, velocity=0.0),
+        flying("too far", 200, 270),
+    )
+    tracked = records(track_storms(observed(frame, drifting), traffic))
 
     storm = sorted((row for row in tracked if row["n_cells"] == 4), key=lambda r: r["hour_start"])
     assert [row["age_hours"] for row in storm] == [0, 1, 2, 3, 4]
@@ -46,7 +71,63 @@ def test_a_drifting_storm_is_one_track_that_heads_for_the_traffic(frame):
     assert (storm[0]["origin"], storm[0]["east_kmh"], storm[-1]["fate"]) == ("new", None, "ends")
     assert storm[-1]["east_kmh"] == pytest.approx(6 * LATTICE_WIDTH_KM, rel=0.01)
     assert storm[-1]["north_kmh"] == pytest.approx(0, abs=1e-6)
-    assert (storm[-1]["aircraft_inside"], storm[-1]["aircraft_ahead"]) == (1, 2)
+    assert (storm[-1]["aircraft_ahead"], storm[-1]["first_aircraft"]) == (2, "head on")
+
+    # 16.5 columns, or 106 km, close at 759 km/h in 505 s; 1.5 columns at 6 an hour take 900 s.
+    meetings = records(forecast_encounters(observed(frame, drifting), traffic))
+    waits = {row["icao24"]: (row["meet_at"] - row["ts"]).seconds for row in meetings}
+    assert waits == {"head on": 510, "hovering ahead": pytest.approx(900, abs=15)}
+    assert {row["track_region"] for row in meetings} == {drifting[0][0]}
+
+
+def test_any_drift_is_recovered_from_sweeps_with_gaps(frame):
+    draw, drifts, scene = Random(1), [(0, 30), (25, 25), (-20, -15), (0, 0)], defaultdict(list)
+    for (number, (east, north)), hour in product(enumerate(drifts), range(6)):
+        for a, b in product(range(-60, 60), range(-30, 40)):
+            gap = a * LATTICE_WIDTH_KM / 2 - east * hour, b * LATTICE_HEIGHT_KM / 2 - north * hour
+            if (a + b) % 2 == 0 and math.hypot(*gap) < 28 and draw.random() > 0.3:
+                scene[hour].append(f"hx6:{a + 400 * number}:{b + ROW}")
+    tracked = records(track_storms(observed(frame, scene), frame(STATES)).orderBy("lon"))
+    last = [row for row in tracked if row["hour_start"].hour == 5 and row["n_cells"] > 20]
+    found = [(row["east_kmh"], row["north_kmh"]) for row in last]
+    half_a_cell_per_hour = LATTICE_WIDTH_KM / 2
+    assert found == [pytest.approx(drift, abs=half_a_cell_per_hour) for drift in drifts]
+
+
+def test_forecasts_equal_flying_every_aircraft_past_every_storm(spark, sample_dir):
+    cells, storms = defaultdict(set), defaultdict(list)
+    for row in records(storm_cells(read_table(spark, sample_dir, AREA_WEATHER))):
+        cells[row["hour_start"], row["region_id"]].add(row["cell"])
+    for storm in records(studies.track_storms(spark, sample_dir)):
+        storms[storm["hour_start"]].append(storm)
+    first_states = """
+        SELECT *, date_trunc('hour', ts) - INTERVAL 1 HOUR AS hour_start
+        FROM (SELECT DISTINCT ON (icao24, ts) * FROM airway_states ORDER BY state_id)
+        WHERE icao24 NOTNULL AND NOT on_ground AND isfinite(velocity) AND isfinite(heading)
+          AND abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0)
+        QUALIFY row_number() OVER (PARTITION BY icao24, hour_start ORDER BY ts) = 1
+    """
+
+    def shift(origin: dict, east_km: float, north_km: float) -> complex:
+        return complex(east_km / math.cos(math.radians(origin["lat"])), north_km) / 111.195
+
+    expected = []
+    for state in select(first_states, sample_dir):
+        heading, start = math.radians(state["heading"]), complex(state["lon"], state["lat"])
+        per_second = shift(state, math.sin(heading), math.cos(heading)) * state["velocity"] / 1000
+        for storm in storms[state["hour_start"]]:
+            per_hour = shift(storm, storm["east_kmh"] or 0, storm["north_kmh"] or 0)
+            region = storm["hour_start"], storm["region_id"]
+            for seconds in range(0, 1801, 15):
+                then = state["ts"] + timedelta(seconds=seconds)
+                hours = (then - storm["hour_start"]) / timedelta(hours=1) - 0.5
+                place = start + per_second * seconds - per_hour * hours
+                if cell_at(place.imag, place.real) in cells[region]:
+                    track = storm["track_start"], storm["track_region"]
+                    expected.append((state["icao24"], state["ts"], *region, *track, then))
+                    break
+    assert len(expected) > 50
+    assert_same_rows(values(studies.forecast_storm_encounters(spark, sample_dir)), expected)
 
 
 def test_the_larger_part_keeps_the_track_through_a_split_and_a_merge(frame):
@@ -69,60 +150,3 @@ def test_every_region_is_tracked_once(spark, awkward_dir):
         tuple(row.values()) for row in regions
     )
     assert len({(row["track_id"], row["hour_start"]) for row in tracked}) == len(tracked)
-
-
-def flight(name: str, hour: int, lat: float = 40.25, **change: float) -> list[dict]:
-    """Eastbound along a parallel; ``change`` sets in where the storms are, east of 99° west."""
-    draw, lon, rows = random.Random(name), -100.0, []
-    for step in range(30):
-        usual = {"heading": 90, "velocity": 220, "baro_altitude": 9000}
-        flown = usual | change if lon >= -99 else usual
-        noisy = {key: value * draw.uniform(0.99, 1.01) for key, value in flown.items()}
-        place = {"ts": at(60 * hour + step / 2), "lat": lat, "lon": lon, "on_ground": False}
-        rows.append({"icao24": name, **place, **noisy})
-        north, east = (6.6 * f(math.radians(flown["heading"])) for f in (math.cos, math.sin))
-        lon += east / KM_PER_DEGREE / math.cos(math.radians(lat))
-        lat += north / KM_PER_DEGREE
-    return rows
-
-
-def test_only_flights_that_deviate_in_bad_weather_are_flagged(spark, frame):
-    stormy = 20
-    flights = [
-        *(flight(f"usual {hour}", hour) for hour in range(12)),
-        flight("low in fair weather", 13, baro_altitude=6000),
-        flight("steady", stormy),
-        flight("climbs", stormy, baro_altitude=11000),
-        flight("slows", stormy, velocity=170),
-        flight("slows where nobody flies", stormy, lat=45.25, velocity=170),
-        flight("turns", stormy, heading=30),
-    ]
-    states = frame(STATES, *numbered(STATES, sum(flights, [])))
-    thunder = at(60 * stormy + 8), payload("Thunderstorm")
-    storm = [(1, 40.25, -98.75, *thunder), (2, 40.25, -98.25, *thunder)]
-    storm.append((3, 45.25, -98.75, *thunder))
-    schema = "history_id bigint, lat double, lon double, fetched_at timestamp, weather string"
-    history = with_cell(small_frame(spark, storm, schema)).select(*WEATHER_HISTORY.columns)
-
-    legs = records(detect_weather_deviations(states, history))
-    assert len(legs) == len(flights)
-    deviations = {
-        leg["icao24"]: (leg["flagged"], leg["kind"], leg["score"] > 0, leg["hazard"])
-        for leg in legs
-        if leg["n_deviating"] or leg["flagged"]
-    }
-    assert deviations == {
-        "low in fair weather": (False, "altitude", False, None),
-        "climbs": (True, "altitude", True, "Thunderstorm"),
-        "slows": (True, "speed", False, "Thunderstorm"),
-        "slows where nobody flies": (True, "speed_for_altitude", False, "Thunderstorm"),
-        "turns": (True, "turn", False, "Thunderstorm"),
-    }
-
-
-def test_deviations_cope_with_awkward_rows(spark, awkward_dir):
-    legs = records(studies.detect_weather_deviations(spark, awkward_dir))
-    assert len({(leg["icao24"], leg["leg_start"]) for leg in legs}) == len(legs) > 0
-    for leg in legs:
-        assert leg["n_deviating"] <= leg["n_judged"] <= leg["n_passes"]
-        assert leg["flagged"] == (leg["hazard"] is not None and abs(leg["score"]) >= 3)
