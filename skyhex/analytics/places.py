@@ -10,6 +10,7 @@ from skyhex.curation.weather import fresh_fields
 from skyhex.functions import clock
 from skyhex.functions.geo import is_valid_position
 from skyhex.functions.grid import with_adjacent_cells, with_cell, with_center
+from skyhex.operators.h3 import with_h3_cell, with_h3_center
 from skyhex.operators.keyed import lookup
 from skyhex.operators.spatial import nearest_place
 from skyhex.settings import DEFAULTS, Settings
@@ -25,6 +26,20 @@ def cell_centers(*tables: DataFrame) -> DataFrame:
     return with_center(distinct_cells(*tables))
 
 
+def standard_cell_centers(documents: DataFrame, states: DataFrame) -> DataFrame:
+    """Each H3 cell of resolution 6 that has city documents or states, with its centre."""
+    cities = documents.select("coord.lat", "coord.lon", F.lit(True).alias("is_city"))
+    reports = states.select("state_id", "lat", "lon").distinct().select("lat", "lon", F.lit(False))
+    counts = (
+        with_h3_cell(cities.union(reports).where(is_valid_position()), "h3_res6", resolution=6)
+        .groupBy("h3_res6")
+        .agg(
+            F.count_if("is_city").alias("n_cities"), F.count_if(~F.col("is_city")).alias("n_states")
+        )
+    )
+    return with_h3_center(counts, "h3_res6").select("h3_res6", "lat", "lon", "n_cities", "n_states")
+
+
 def city_weather_traffic(
     cities: DataFrame,
     current: DataFrame,

@@ -22,14 +22,16 @@ from skyhex.session import build_session
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.database import Database
 from skyhex.sources.json_arrays import read_json_files
+from skyhex.sources.snapshot_documents import read_documents
 from skyhex.sources.sql import run_statement
 from skyhex.sources.warehouse import Warehouse
 from skyhex.streaming import hits as hit_streams
 from skyhex.streaming import traffic as traffic_streams
 from skyhex.streaming import weather as weather_streams
-from skyhex.streaming.runtime import follow, read_stream
+from skyhex.streaming.runtime import Source, follow, read_stream
 
 DATABASE_URL_VARIABLE = "SKYHEX_DATABASE_URL"
+TABLES = {table.name: table for table in tables.ALL}
 
 
 @dataclass(frozen=True)
@@ -48,13 +50,16 @@ class Run:
             return read_json_files(spark, f"{self.landed_dir}/{table.name}")
         return read_table(spark, self.landed_dir, table)
 
-    def arriving(self, table: tables.Table) -> DataFrame:
-        """The files that land for a table or, in a warehouse, the rows that jobs write to it."""
+    def arriving(self, table: tables.Table) -> Source:
+        """The files that land for a table or, in a warehouse, the rows that are committed to it."""
         spark = self.warehouse.spark
         if (stored := Warehouse(spark, self.landed_dir)[table]).exists():
             return follow(stored)
         return read_stream(spark, table, table_path(self.landed_dir, table))
 
+    def exports(self, kind: str) -> str:
+        return self.warehouse.path("exports", kind)
+
     def database(self) -> Database:
         if DATABASE_URL_VARIABLE not in os.environ:
             raise SystemExit(f"Set {DATABASE_URL_VARIABLE} to the database's JDBC URL.")
@@ -65,6 +70,9 @@ JOBS: dict[str, Callable[[Run], Outcome]] = {
     "full_refresh": lambda r: refresh.full_refresh(
         r.warehouse, refresh.Landed.read_with(r.landed), r.now, r.settings
     ),
+    "live_traffic_refresh": lambda r: refresh.live_traffic_refresh(
+        r.warehouse, r.landed(tables.WEATHER_RESPONSES), r.exports("recent_hits"), r.now, r.settings
+    ),
     "load_city_list": lambda r: cities.load_city_list(r.warehouse, r.landed(tables.CITY_FILES)),
     "load_us_cities": lambda r: cities.upsert_cities(r.warehouse, r.settings),
     "index_cities": lambda r: cities.index_cities(r.warehouse),
@@ -80,6 +88,9 @@ JOBS: dict[str, Callable[[Run], Outcome]] = {
     "collect_tile_snapshots": lambda r: traffic.collect_tile_snapshots(
         r.warehouse, r.landed(tables.STATES), r.landed(tables.TILES), r.now
     ),
+    "load_snapshot_documents": lambda r: traffic.load_snapshot_documents(
+        r.warehouse, read_documents(r.warehouse.spark, f"{r.landed_dir}/snapshot_documents")
+    ),
     "load_recent_states": lambda r: traffic.load_recent_states(
         r.warehouse, r.landed(tables.TILE_SNAPSHOTS), r.now, r.settings
     ),
@@ -105,10 +116,10 @@ JOBS: dict[str, Callable[[Run], Outcome]] = {
     "merge_small_files": lambda r: maintenance.merge_small_files(r.warehouse, r.now - DAY),
     "check_constraints": lambda r: maintenance.check_constraints(r.warehouse),
     "export_recent_hits": lambda r: exports.export_recent_hits(
-        r.warehouse, r.warehouse.path("exports", "recent_hits"), r.now, r.settings, whole_hours=True
+        r.warehouse, r.exports("recent_hits"), r.now, r.settings
     ),
     "export_curated_run": lambda r: exports.export_curated_run(
-        r.warehouse, r.warehouse.path("exports", "runs"), r.now, r.settings
+        r.warehouse, r.exports("runs"), r.now, r.settings
     ),
     "publish_to_database": lambda r: exports.publish_current_weather(r.warehouse, r.database()),
 }
@@ -168,6 +179,15 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(run_statement(spark, arguments.statement, named, dict(arguments.bind)), arguments)
 
 
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Export a table of a warehouse to Parquet folders by any columns."""
+    warehouse, table = Warehouse(spark, arguments.warehouse), TABLES[arguments.table]
+    if not warehouse[table].exists():
+        raise SystemExit(f"{warehouse.root} has no table {table.name}.")
+    outcome = exports.export_by_columns(warehouse, table, arguments.output, arguments.by)
+    print(json.dumps(outcome.counts))
+
+
 def _obsolete(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the folders that a warehouse's tables no longer use."""
     for folder in Warehouse(spark, arguments.warehouse).obsolete_folders():
@@ -228,8 +248,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=function)
         return subparser
 
-    init, job, stream, plan, sql, obsolete = map(
-        command, (_init, _job, _stream, _plan, _sql, _obsolete)
+    init, job, stream, plan, sql, export, obsolete = map(
+        command, (_init, _job, _stream, _plan, _sql, _export, _obsolete)
     )
     job.add_argument("name", choices=JOBS)
     stream.add_argument("name", choices=STREAMS)
@@ -237,9 +257,12 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("name", choices=all_plans())
     sql.add_argument("statement")
     sql.add_argument("--bind", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
+    export.add_argument("table", choices=TABLES)
+    export.add_argument("--by", nargs="*", default=[], metavar="COLUMN")
+    export.add_argument("--output", required=True, help="the folder to put the table's folder in")
     init.add_argument("--data", help="a data folder whose tables to start from")
 
-    for subparser in (init, job, stream, obsolete):
+    for subparser in (init, job, stream, export, obsolete):
         subparser.add_argument("--warehouse", required=True)
     for subparser in (job, stream):
         subparser.add_argument("--landed", help="the collectors' data folder, if not the warehouse")

@@ -1,17 +1,26 @@
-"""The full refresh: from city files through cells, weather and states to hits."""
+"""Whole cycles of jobs, each step reading what the ones before it wrote.
+
+A run is known by its ``now``. Each finished step leaves a note under ``runs``, so a restart skips
+those and repeats only the step that was cut short, which every job allows.
+"""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyhex.analytics.reports import weather_mix
+from skyhex.curation.hits import weather_as_of
+from skyhex.curation.weather import observations
 from skyhex.functions import clock
-from skyhex.jobs import cities, hits, maintenance, traffic, weather
+from skyhex.jobs import cities, exports, hits, maintenance, traffic, weather
 from skyhex.jobs.outcome import Outcome, log, report
+from skyhex.operators.keyed import with_presence
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.export_runs import run_id_of
 from skyhex.sources.files import Files
@@ -22,13 +31,25 @@ from skyhex.tables import (
     HITS,
     LANDED,
     STATES,
+    TILE_SNAPSHOTS,
     WEATHER_CURRENT,
+    WEATHER_HISTORY,
     WEATHER_RAW,
     Table,
 )
 
 REFRESHED = (CITY_DOCS, CITIES, WEATHER_RAW, WEATHER_CURRENT, STATES, HITS)
 
+Steps = Mapping[str, Callable[[], Outcome]]
+
+_NEWS = ("n_appended", "n_new_states", "n_new_weather")
+LIVE_MIX = Table(
+    "live_weather_mix",
+    {"label": "string", "n_hits": "bigint", "total_hits": "bigint", "pct": "double"}
+    | dict.fromkeys(_NEWS, "bigint"),
+    key=("label",),
+)
+
 
 class Landed(NamedTuple):
     """What the collectors have fetched from the providers."""
@@ -54,13 +75,11 @@ class StepFailed(RuntimeError):
 def full_refresh(
     warehouse: Warehouse, landed: Landed, now: datetime, settings: Settings = DEFAULTS
 ) -> Outcome:
-    """Bring all tables up to date, each step reading what the ones before it wrote.
+    """Bring all tables up to date, from city files through cells, weather and states to hits.
 
-    A run is known by its ``now``. Each finished step leaves a note under ``runs``, so a restart
-    skips those and repeats only the step that was cut short, which every job allows. The outcome
-    describes the resulting tables.
+    The outcome describes the resulting tables.
     """
-    steps: dict[str, Callable[[], Outcome]] = {
+    steps: Steps = {
         "load_city_list": lambda: cities.load_city_list(warehouse, landed.city_files),
         "load_us_cities": lambda: cities.upsert_cities(warehouse, settings),
         "populate_weather_cells": lambda: cities.populate_weather_cells(warehouse),
@@ -79,10 +98,57 @@ def full_refresh(
     for table in REFRESHED:
         warehouse[table].create()
 
-    files, run_id, steps_run = Files(warehouse.spark), run_id_of(now), 0
+    steps_run = _run_steps(warehouse, run_id_of(now), steps)
+    tables = [_describe(warehouse[table].read(), table, now) for table in REFRESHED]
+    return report("full_refresh", reduce(DataFrame.union, tables), steps_run=steps_run)
+
+
+def live_traffic_refresh(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    export_folder: str,
+    now: datetime,
+    settings: Settings = DEFAULTS,
+) -> Outcome:
+    """Load the stored snapshots' traffic, fetch weather under it, match, export, expire and report.
+
+    The outcome, also kept as ``live_weather_mix``, is the last hour's mix of weather. Per label it
+    tells how many hits this run appended, and of those how many have a state that it loaded or an
+    observation that it fetched. A finished run may be repeated, and then finds nothing to append.
+    """
+    files = Files(warehouse.spark)
+    run_ids = (f"live_{run_id_of(now)}_{number}" for number in count(1))
+    run_id = next(i for i in run_ids if not files.exists(_note(warehouse, i, "weather_mix")))
+    beginning = _note(warehouse, run_id, "last_ids")
+    if not files.exists(beginning):
+        ids = {t.row_id: warehouse[t].last_id() for t in (STATES, WEATHER_HISTORY, HITS)}
+        files.create_text(beginning, json.dumps(ids))
+    last_ids = json.loads(files.read_text(beginning))
+
+    steps: Steps = {
+        "load_recent_states": lambda: traffic.load_recent_states(
+            warehouse, warehouse[TILE_SNAPSHOTS].read(), now, settings
+        ),
+        "refresh_active_weather": lambda: weather.refresh_active_weather(
+            warehouse, responses, now, settings
+        ),
+        "join_hourly_hits": lambda: hits.join_hourly_hits(warehouse, now, settings),
+        "export_recent_hits": lambda: exports.export_recent_hits(
+            warehouse, export_folder, now, settings
+        ),
+        "expire_tile_snapshots": lambda: maintenance.expire_tile_snapshots(
+            warehouse, now, settings
+        ),
+        "weather_mix": lambda: _report_mix(warehouse, last_ids, now, settings),
+    }
+    steps_run = _run_steps(warehouse, run_id, steps)
+    return report("live_traffic_refresh", warehouse[LIVE_MIX].read(), steps_run=steps_run)
+
+
+def _run_steps(warehouse: Warehouse, run_id: str, steps: Steps) -> int:
+    files, steps_run = Files(warehouse.spark), 0
     for step, run in steps.items():
-        note = warehouse.path("runs", run_id, f"{step}.json")
-        if files.exists(note):
+        if files.exists(note := _note(warehouse, run_id, step)):
             log.info("Refresh %s has already finished %s.", run_id, step)
             continue
         try:
@@ -90,9 +156,29 @@ def full_refresh(
         except Exception as error:
             raise StepFailed(step, run_id) from error
         steps_run += 1
+    return steps_run
 
-    tables = [_describe(warehouse[table].read(), table, now) for table in REFRESHED]
-    return report("full_refresh", reduce(DataFrame.union, tables), steps_run=steps_run)
+
+def _note(warehouse: Warehouse, run_id: str, name: str) -> str:
+    return warehouse.path("runs", run_id, f"{name}.json")
+
+
+def _report_mix(
+    warehouse: Warehouse, last_ids: Mapping[str, int], now: datetime, settings: Settings
+) -> Outcome:
+    """Store the mix of weather, with what rows above the ``last_ids`` have added to it."""
+    is_new = {row_id: F.col(row_id) > last for row_id, last in last_ids.items()}
+    recent = warehouse[HITS].read(since=now - settings.hit_window)
+    loaded = warehouse[STATES].read(since=now - settings.hit_window).where(is_new["state_id"])
+    history = warehouse[WEATHER_HISTORY].read(since=now - settings.history_window)
+
+    observed = weather_as_of(observations(history, "label"), settings.match_tolerance)
+    appended = observed.join_nearest(recent.where(is_new["hit_id"]).select(*HITS.key))
+    news = with_presence(appended, loaded, STATES.key, "loaded").groupBy("label").agg(
+        F.count("*"), F.count_if("loaded"), F.count_if(is_new["history_id"])
+    )
+    mix = weather_mix(recent, now, settings).join(news.toDF("label", *_NEWS), "label", "left")
+    return report("weather_mix", mix, labels=warehouse[LIVE_MIX].overwrite(mix.fillna(0)))
 
 
 def _describe(rows: DataFrame, table: Table, now: datetime) -> DataFrame:

@@ -12,9 +12,15 @@ from skyhex.jobs.outcome import Outcome, report
 from skyhex.operators.keyed import absent_from
 from skyhex.session import checkpoint_and_measure
 from skyhex.settings import DEFAULTS, Settings
+from skyhex.sources.snapshot_documents import parse_documents
 from skyhex.sources.warehouse import Warehouse
-from skyhex.tables import STATE_VALUES, STATES, TILE_SNAPSHOTS
+from skyhex.tables import STATE_VALUES, STATES, TILE_SNAPSHOTS, Table
 
+MALFORMED_DOCUMENTS = Table(
+    "malformed_snapshot_documents",
+    {"file_name": "string", "text": "string"},
+    key=("file_name", "text"),
+)
 REBUILT_STATES = replace(
     STATES,
     name="rebuilt_states",
@@ -36,6 +42,23 @@ def collect_tile_snapshots(
     return report("collect_tile_snapshots", collected, written=written)
 
 
+def load_snapshot_documents(warehouse: Warehouse, documents: DataFrame) -> Outcome:
+    """Append the provider's own JSON documents to the raw snapshots, under new ids.
+
+    Repeated, timeless and empty documents all load. Malformed ones are skipped and listed in
+    ``malformed_snapshot_documents``. The outcome holds the new snapshots, as read back.
+    """
+    stored, malformed = warehouse[TILE_SNAPSHOTS], F.col("malformed")
+    parsed, counts = checkpoint_and_measure(
+        parse_documents(documents), loaded=F.count_if(~malformed), skipped=F.count_if(malformed)
+    )
+    if counts["skipped"]:
+        warehouse[MALFORMED_DOCUMENTS].append_absent(parsed.where(malformed))
+    is_new = F.col("snapshot_id") > stored.last_id()
+    stored.append(parsed.where(~malformed))
+    return report("load_snapshot_documents", stored.read().where(is_new), **counts)
+
+
 def load_recent_states(
     warehouse: Warehouse, snapshots: DataFrame, now: datetime, settings: Settings = DEFAULTS
 ) -> Outcome:

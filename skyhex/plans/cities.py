@@ -91,6 +91,11 @@ def standard_hexagon_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_h3_cell(both, "h3_res6", resolution=6)
 
 
+def standard_hexagon_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre of every standard H3 cell, at resolution 6, that holds a city or a state."""
+    return places.standard_cell_centers(*read_tables(spark, data_dir, CITY_DOCS, STATES))
+
+
 def city_weather_traffic(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Each city's current weather and the aircraft that passed nearby in the last hour."""
     tables = read_tables(spark, data_dir, CITIES, WEATHER_CURRENT, STATES)

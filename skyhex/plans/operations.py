@@ -1,5 +1,6 @@
 """Plans that run the warehouse: the full refresh, upkeep and exports."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -14,12 +15,14 @@ from skyhex.sources.database import Database, embedded_database
 from skyhex.sources.export_runs import ExportRuns, run_id_of
 from skyhex.tables import (
     CITIES,
+    CITY_DOCS,
     HITS,
     STATES,
     TILE_SNAPSHOTS,
     WEATHER_CURRENT,
     WEATHER_HISTORY,
     WEATHER_RAW,
+    WEATHER_RESPONSES,
 )
 
 DATABASE_URL_SETTING = "spark.skyhex.database.url"
@@ -32,6 +35,15 @@ def full_refresh(spark: SparkSession, data_dir: str, *, now: datetime = NOW) ->
     return refresh.full_refresh(warehouse, landed, now).rows
 
 
+def live_traffic_refresh(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Run the traffic-driven cycle; the last hour's weather mix, and what the run added to it."""
+    weather = WEATHER_CURRENT, WEATHER_RAW, WEATHER_HISTORY
+    warehouse = working_copy(spark, data_dir, TILE_SNAPSHOTS, STATES, HITS, *weather)
+    responses = read_table(spark, data_dir, WEATHER_RESPONSES)
+    export_folder = warehouse.path("exports", "recent_hits")
+    return refresh.live_traffic_refresh(warehouse, responses, export_folder, now).rows
+
+
 def expire_raw_weather(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Delete raw weather older than 30 days; the rows that are left."""
     survivors = maintenance.expire_raw_weather(working_copy(spark, data_dir, WEATHER_RAW), now)
@@ -78,6 +90,15 @@ def export_recent_hits(spark: SparkSession, data_dir: str, *, now: datetime = NO
     )
 
 
+def export_by_columns(
+    spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("country", "state")
+) -> DataFrame:
+    """Export the raw city documents to folders by some columns; the documents as read back."""
+    warehouse = working_copy(spark, data_dir, CITY_DOCS)
+    exported = exports.export_by_columns(warehouse, CITY_DOCS, warehouse.path("exports"), by).rows
+    return exported.select("doc_id", "id", "name", "state", "country", "coord.lat", "coord.lon")
+
+
 def export_curated_run(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Export the curated tables under one run id; a description of each export."""
     warehouse = working_copy(spark, data_dir, WEATHER_CURRENT, optional=(WEATHER_HISTORY, HITS))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyhex.functions.clock import as_utc
 from skyhex.sources.files import Files
-from skyhex.sources.parquet import read_parquet, write_dataset
+from skyhex.sources.parquet import no_rows, read_parquet, write_dataset
 from skyhex.tables import Table
 
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
@@ -29,6 +29,13 @@ class ExportRuns:
     def write(self, run_id: str, table: Table, rows: DataFrame) -> None:
         write_dataset(rows, self._folder(run_id), table.name)
 
+    def skip(self, run_id: str, table: Table) -> None:
+        """Record that the run goes without a table, in place of any earlier export of it."""
+        path = f"{self._folder(run_id)}/{table.name}"
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+        no_rows(self.spark, table).write.options(**unmarked).mode("overwrite").parquet(path)
+        self._files.create_text(f"{path}/_SKIPPED", "The warehouse had no such table.\n")
+
     def has(self, run_id: str, table: Table) -> bool:
         """Whether the run holds a completely written export of the table."""
         return self._files.exists(f"{self._folder(run_id)}/{table.name}/_SUCCESS")

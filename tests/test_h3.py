@@ -5,12 +5,13 @@ from itertools import cycle, product
 import pytest
 from pyspark.sql import functions as F
 
+from skyhex.curation.requests import with_request_point
 from skyhex.functions import icosahedron
 from skyhex.functions.geo import unit_vector
-from skyhex.operators.h3 import with_h3_cell
-from skyhex.plans.cities import standard_hexagon_ids
+from skyhex.operators.h3 import with_h3_cell, with_h3_center
+from skyhex.plans.cities import standard_hexagon_centers, standard_hexagon_ids
 from skyhex.session import small_frame
-from tests.compare import records, values
+from tests.compare import records, select, values
 
 
 def ids_of(spark, positions, resolution) -> list:
@@ -70,3 +71,45 @@ def test_exactly_the_valid_positions_get_an_id(spark, awkward_dir):
 def test_resolution_is_checked(spark):
     with pytest.raises(ValueError, match="resolution"):
         ids_of(spark, [], 16)
+
+
+def index(base_cell: int, *digits: int) -> str:
+    octal = "".join(map(str, digits)).ljust(15, "7")
+    return f"{1 << 59 | len(digits) << 52 | base_cell << 45 | int(octal, 8):x}"
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tail", [None, (), (2,), (6, 0, 3, 5), (4, 1, 0) * 4 + (6,)])
+def test_every_centre_lies_in_its_own_cell_pentagons_included(spark, tail):
+    paths = [()] if tail is None else [(*pair, *tail) for pair in product(range(7), repeat=2)]
+    ids = [(index(base_cell, *path),) for base_cell in range(122) for path in paths]
+    centres = with_h3_center(small_frame(spark, ids, "id string"), "id")
+    found = values(with_h3_cell(centres, "again", len(paths[0])), "id", "again")
+    # Each of the twelve pentagons lacks the cells whose first digit other than 0 is 1.
+    lacking = 12 * sum(next(filter(None, path), 0) == 1 for path in paths)
+    assert sum(again is None for _, again in found) == lacking
+    assert all(again in (own, None) for own, again in found)
+
+
+def test_requests_carry_the_centre_of_either_kind_of_id(spark):
+    malformed = [None, "", "862A10527FFFFFF", "862a10527fffff", index(122), index(5, 7, 2)]
+    cells = [(cell,) for cell in ["862a10527ffffff", "8928308280fffff", "hx6:0:0", *malformed]]
+    found = with_request_point(small_frame(spark, cells, "cell string")).collect()
+    assert [(row.lat, row.lon) for row in found] == [
+        pytest.approx((41.145490899, -74.154582377), abs=1e-9),
+        pytest.approx((37.776702349, -122.418459323), abs=1e-9),
+        (0, 0),
+        *[(None, None)] * len(malformed),
+    ]
+
+
+def test_centres_count_all_documents_and_distinct_states(spark, awkward_dir):
+    found = records(standard_hexagon_centers(spark, awkward_dir))
+    (expected,) = select(
+        """SELECT count(doc_id) AS n_cities, count(DISTINCT state_id) AS n_states
+           FROM (SELECT doc_id, coord.* FROM city_docs UNION ALL BY NAME FROM aircraft_states)
+           WHERE abs(lat) <= 90 AND abs(lon) <= 180""",
+        awkward_dir,
+    )
+    assert {name: sum(row[name] for row in found) for name in expected} == expected
+    assert all(abs(row["lat"]) <= 90 and abs(row["lon"]) <= 180 for row in found)

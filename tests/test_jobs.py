@@ -15,6 +15,7 @@ from skyhex.operators.spatial import assign_tiles
 from skyhex.plans.folder import NOW, read_table, working_copy
 from skyhex.settings import DEFAULTS
 from skyhex.sources.export_runs import ExportRuns
+from skyhex.sources.snapshot_documents import read_documents
 from tests.compare import assert_same_rows, select, values
 from tests.rows import at, numbered, vector
 from tests.stops import Stopped, stop_before
@@ -81,12 +82,12 @@ def test_fetching_reports_failures_and_spends_budget_on_successes_only(warehouse
     answers = zip("abcdf", [200, 429, None, 200, 200], ["{}", "{}", None, "{", "{}"])
     rows = ({"cell": cell, "status": status, "body": body} for cell, status, body in answers)
     responses = frame(t.WEATHER_RESPONSES, *numbered(t.WEATHER_RESPONSES, rows))
-    limits = replace(DEFAULTS, requests_per_run=5, requests_per_day=6)
+    limits = replace(DEFAULTS, requests_per_run=5, requests_per_day=6, request_units="metric")
     fetch = partial(weather.fetch_stale_weather, warehouse, responses, charge_earlier_runs=True)
 
     for _ in range(2):
         assert fetch(NOW, limits).counts == {"fetched": 1, "failed": 4, "budget_left": 5}
-    assert values(warehouse[t.WEATHER_RAW].read(), "cell") == [("a",)]
+    assert values(warehouse[t.WEATHER_RAW].read(), "cell", "units") == [("a", "metric")]
     assert values(warehouse[weather.FAILED_REQUESTS].read(), "cell", "failure") == [
         *(("b", "http_429"), ("c", "timeout"), ("d", "bad_payload"), ("e", "no_answer"))
     ]
@@ -147,6 +148,31 @@ def test_collected_snapshots_give_their_states_back(warehouse, given):
     assert traffic.collect_tile_snapshots(warehouse, states, tiles, NOW).counts["written"] == 0
 
 
+def test_provider_documents_load_under_new_ids_and_malformed_ones_are_listed(
+    spark, warehouse, frame, tmp_path
+):
+    warehouse[t.TILE_SNAPSHOTS].append(frame(t.TILE_SNAPSHOTS, {"snapshot_id": 40}))
+    mixed = ["007", "AB1 ", "XX", 1, 2, -100, 40.5, None, True, 2.5e2, 90, 0, [7, 8], 1e3]
+    fetched = {"bbox_id": "west", "fetched_at": "2025-03-12T00:10:00.000001", "time": 1741738200}
+    good = json.dumps(fetched | {"states": [mixed, None]})
+    # Broken on purpose for the test.
+    broken = [good[:-1], good + ',"more":1', "[]", '{"time": "soon"}', '{"states": [5]}']
+    (tmp_path / "polls").mkdir()
+    (tmp_path / "polls" / "a.json").write_text("\n".join([good, *broken, "", good, "{}"]))
+
+    outcome = traffic.load_snapshot_documents(warehouse, read_documents(spark, f"{tmp_path}/polls"))
+    assert outcome.counts == {"loaded": 3, "skipped": 5}
+    assert values(outcome.rows, "snapshot_id", "tile_id", "fetched_at") == [
+        *((41, "west", at(micros=1)), (42, "west", at(micros=1)), (43, None, None))
+    ]
+    states = flatten_vectors(outcome.rows).where("snapshot_id = 41")
+    assert values(states, "icao24", "ts", "lat", "on_ground", "velocity", "geo_altitude") == [
+        *(("007", at(), 40.5, True, 250.0, 1000.0), (None, at(), None, None, None, None))
+    ]
+    listed = values(warehouse[traffic.MALFORMED_DOCUMENTS].read(), "text")
+    assert listed == sorted((text,) for text in broken)
+
+
 def test_overlapping_loads_add_to_the_hour_even_after_a_stop(warehouse, frame):
     def snapshots(*aircraft: str):
         snapshot = {"epoch_s": int(NOW.timestamp()), "states": list(map(vector, aircraft))}
@@ -238,15 +264,18 @@ def test_an_export_replaces_its_own_run_and_no_other(spark, warehouse, frame, ne
     counts = exports.export_curated_run(warehouse, runs.root, NOW).counts
     assert counts == {"exported_tables": 1, "skipped_tables": 2}
     assert runs.read("20250312_001000", t.WEATHER_CURRENT).count() == 1
-    assert runs.read("20250312_001000", t.HITS).isEmpty()
+    assert not runs.has("20250312_001000", t.HITS)
+    assert (tmp_path / "runs/run_id=20250312_001000/flight_hits/_SKIPPED").exists()
     assert not runs.read("20250312_000900", t.HITS).isEmpty()
 
 
-def test_exports_of_whole_hours_add_up_to_an_archive(spark, warehouse, frame, tmp_path):
-    warehouse[t.HITS].append(frame(t.HITS, *({"ts": at(minutes)} for minutes in (-100, -65, -5))))
-    for moment in (at(-60), NOW):
-        exports.export_recent_hits(warehouse, str(tmp_path / "export"), moment, whole_hours=True)
-    assert spark.read.parquet(str(tmp_path / "export")).count() == 3
+def test_repeated_exports_add_up_to_an_archive(spark, warehouse, frame, tmp_path):
+    times = [at(minutes) for minutes in (-121, -100, -65, -60, -5)]
+    warehouse[t.HITS].append(frame(t.HITS, *({"ts": ts} for ts in times)))
+    for moment in (at(-60), NOW, NOW):
+        exports.export_recent_hits(warehouse, str(tmp_path / "export"), moment)
+    exported = values(spark.read.parquet(str(tmp_path / "export")), "ts")
+    assert exported == [(ts,) for ts in times[1:]]
 
 
 def test_cell_sketches_can_be_brought_up_to_date(warehouse, frame):
@@ -287,3 +316,30 @@ def test_a_refresh_stopped_in_every_step_ends_like_an_unbroken_one(new_copy, giv
     assert refresh.full_refresh(restarted, landed, NOW).counts == {"steps_run": 1}
     for table in refresh.REFRESHED:
         assert_same_rows(contents(restarted, table), contents(unbroken, table))
+
+
+def test_a_live_cycle_stopped_in_every_step_ends_like_an_unbroken_one(spark, new_copy, given):
+    def run(warehouse):
+        responses, folder = given(t.WEATHER_RESPONSES), warehouse.path("export")
+        return refresh.live_traffic_refresh(warehouse, responses, folder, NOW)
+
+    unbroken, restarted = new_copy(), new_copy()
+    mix = values(run(unbroken).rows)
+    stops = [
+        ("load_recent_states", "load_recent_states.json"),
+        ("refresh_active_weather", "tables/weather_current"),
+        ("join_hourly_hits", "join_hourly_hits.json"),
+        ("export_recent_hits", "export_recent_hits.json"),
+        ("expire_tile_snapshots", "tables/tile_snapshots"),
+        ("weather_mix", "weather_mix.json"),
+    ]
+    for step, path_part in stops:
+        with stop_before(restarted, path_part), pytest.raises(refresh.StepFailed, match=step):
+            run(restarted)
+    assert values(run(restarted).rows) == mix and any(row[-1] for row in mix)
+
+    assert values(run(restarted).rows) == [(*row[:4], 0, 0, 0) for row in mix]
+    for table in (*t.CURATED, t.WEATHER_RAW, t.TILE_SNAPSHOTS):
+        assert_same_rows(contents(restarted, table), contents(unbroken, table))
+    exported = (spark.read.parquet(w.path("export")).drop("hit_id") for w in (unbroken, restarted))
+    assert_same_rows(*map(values, exported))

@@ -1,13 +1,16 @@
 """Files, exports, SQL and databases."""
 
 import gzip
+import json
 import traceback
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from skyhex.jobs.cities import load_city_list
 from skyhex.session import CHECKPOINT_SETTING, shared_folder, tuned
+from skyhex.sources.column_folders import ColumnFolders
 from skyhex.sources.database import Database, DatabaseError, embedded_database
 from skyhex.sources.export_runs import ExportRuns
 from skyhex.sources.json_arrays import read_json_files
@@ -27,10 +30,21 @@ def test_json_files_are_read_plain_gzipped_and_empty(spark, tmp_path):
     (tmp_path / "more files" / "7-a.json").write_text('[\n"é"]', "utf-8")
     (tmp_path / "b c.json.gz").write_bytes(gzip.compress('["町"]'.encode()))
     (tmp_path / "9-empty.json").touch()
-    assert_same_rows(
-        values(read_json_files(spark, str(tmp_path))),
-        [(7, "7-a.json", '[\n"é"]'), (9, "9-empty.json", ""), (None, "b c.json.gz", '["町"]')],
-    )
+    assert values(read_json_files(spark, str(tmp_path))) == [
+        (7, f"file:{tmp_path}/more files/7-a.json", '[\n"é"]'),
+        (9, f"file:{tmp_path}/9-empty.json", ""),
+        (None, f"file:{tmp_path}/b c.json.gz", '["町"]'),
+    ]
+
+
+def test_files_of_one_name_in_two_folders_load_each_id_once(spark, warehouse, tmp_path):
+    for folder in "ab":
+        (tmp_path / "lists" / folder).mkdir(parents=True)
+        body = json.dumps([{"id": 1, "name": folder}, {"id": 2, "name": folder}])
+        (tmp_path / "lists" / folder / "city.list.json").write_text(body)
+    outcome = load_city_list(warehouse, read_json_files(spark, str(tmp_path / "lists")))
+    assert outcome.counts == {"loaded": 2, "rejected_files": 0, "repeated_ids": 2}
+    assert values(outcome.rows, "id", "name") == [(1, "a"), (2, "a")]
 
 
 def test_replacing_hours_leaves_other_hours_and_sorts_each_file(spark, frame, tmp_path):
@@ -57,6 +71,30 @@ def test_appending_doubles_nothing_even_after_a_killed_write(spark, frame, tmp_p
     assert values(folders.read(), "icao24") == [("a",), ("b",)]
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("by", [[], ["icao24"], ["ts", "lat", "icao24"], list(HITS.columns)])
+def test_any_value_names_a_folder_of_its_own_and_reads_back(spark, frame, tmp_path, by):
+    names = ["US", "us", "US ", "", None, "007", "7", "a/b=c%", "..", "町", "x" * 300, "x" * 301]
+    names += ["__HIVE_DEFAULT_PARTITION__", "\0"]
+    rows = frame(HITS, *(hit(name, 0) | {"lat": float("nan")} for name in names))
+    path = tmp_path / "-".join(["by", *by])
+    folders = ColumnFolders(spark, str(path), rows.schema, by)
+    for _ in range(2):
+        folders.replace(rows)
+    assert_same_rows(values(folders.read()), values(rows))
+    files = path.glob("".join(f"{name}=*/" for name in by) + "*.parquet")
+    assert len({file.parent for file in files}) == (len(names) if by else 1)
+
+
+def test_replacing_folders_leaves_the_others(spark, frame, tmp_path):
+    rows = frame(HITS, hit("US", 0), hit("", 0), hit(None, 0))
+    folders = ColumnFolders(spark, str(tmp_path / "hits"), rows.schema, ["icao24"])
+    folders.replace(rows)
+    folders.replace(frame(HITS, hit("", 1)))
+    assert values(folders.read(), "icao24", "ts") == [("", at(1)), (None, at(0)), ("US", at(0))]
+    assert (tmp_path / "hits" / "icao24=US").is_dir()
+
+
 def test_only_the_newest_run_is_read(spark, frame, tmp_path):
     runs = ExportRuns(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="no exported run"):
