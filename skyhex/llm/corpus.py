@@ -26,8 +26,12 @@ def documents_of(rows: DataFrame, *more: str) -> DataFrame:
     return one_row_per_id(named, "doc_id", "text", *more)
 
 
+def join_by_id(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join a table that grows with the corpus. It is never broadcast, so all sizes run one plan."""
+    return documents.join(findings.hint("merge"), "doc_id", how)
+
+
 def keep_documents(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``kept``, once each and with all their columns."""
-    chosen = one_row_per_id(rows).alias("chosen")
-    ids = kept.select("doc_id").alias("ids")
-    return chosen.join(ids, F.col("chosen.doc_id") == F.col("ids.doc_id"), "left_semi")
+    packed = one_row_per_id(rows).select("doc_id", F.struct("*").alias("row"))
+    return join_by_id(packed, kept.select("doc_id"), "left_semi").select("row.*")

@@ -1,11 +1,12 @@
 """Near copies: an exact Jaccard join on word shingles, through prefix trees.
 
 1. All shingles get one global order, rare ones first. Two similar sets must share a shingle within
-   their short prefixes in that order.
+   their short prefixes in that order, and one more for every shingle that the prefixes are made
+   longer. So each set can spare its commonest few, which rules out chance phrases and boilerplate.
 2. Documents with equal sets are replaced by one of them.
-3. Each prefix shingle is owned by the smallest document that has it. All documents with any shingle
-   of one owner form a *cell*, so every similar pair meets in some cell, and a group of near copies
-   needs one or two cells instead of one per shingle.
+3. Each prefix shingle is owned by the first set that has it. All documents with any shingle of one
+   owner form a *cell*, so every similar pair meets in some cell, and a group of near copies needs
+   a few cells instead of one per shingle.
 4. A cell is joined in a :class:`~skyhex.llm.set_trie.SetTrie`. A cell too large for one task is cut
    into *tiles*: first a few that connect its near copies, then every pair of parts that could still
    hold a link between different components.
@@ -24,18 +25,20 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyhex.llm.arrays import Flat, bounds_of, list_array, slices
 from skyhex.llm.components import connected_components
-from skyhex.llm.corpus import documents_of, keep_documents
+from skyhex.llm.corpus import documents_of, join_by_id, keep_documents
 from skyhex.llm.set_trie import SetTrie
 from skyhex.llm.shingles import count_shingles, rarest_first, shingle_sets
 from skyhex.llm.staging import Scratch, stage
 
 # In a tile, a set weighs its size plus this much, which also bounds the number of small sets.
 _WEIGHT_OF_A_SET = 1000
+# Prefixes are longer than they must be by one in so many shingles.
+_SHINGLES_PER_SPARE = 20
 
 
 def near_copy_components(
@@ -65,20 +68,18 @@ def near_copy_components(
 
     with Scratch(spark) as scratch:
         classes, members = _classes_and_cells(documents, join, scratch)
-        sets = scratch.stage(
-            documents.join(members.select("doc_id"), "doc_id", "left_semi").mapInArrow(
-                join.sets, "doc_id long, shingles binary"
-            )
-        )
+        candidates = join_by_id(documents, members.select("doc_id"), "left_semi")
+        sets = scratch.stage(candidates.mapInArrow(join.sets, "doc_id long, shingles binary"))
 
         def links(tiles: DataFrame) -> DataFrame:
             filled = tiles.join(sets, "doc_id").select("tile", "node", "shingles").groupBy("tile")
             return filled.applyInArrow(lambda tile: join.links(tile), "node long, parent long")
 
         parts = F.ceil(F.sum("weight") / tile_weight).alias("parts")
-        large = scratch.stage(members.groupBy("owner").agg(parts).where("parts > 1"))
-        parents = connected_components(links(_first_tiles(members, large)), scratch)
-        if not large.isEmpty():
+        sized = members.groupBy("owner").agg(parts, F.count("*").alias("n"))
+        cells = scratch.stage(sized.where("n > 1").drop("n"))
+        parents = connected_components(links(_first_tiles(members, cells)), scratch)
+        if not (large := cells.where("parts > 1")).isEmpty():
             crowded = _with_component(members.join(large, "owner", "left_semi"), "doc_id", parents)
             tiles = scratch.stage(_remaining_tiles(scratch.stage(crowded), tile_weight, scratch))
             if not tiles.isEmpty():
@@ -102,7 +103,10 @@ class _TreeJoin:
     counters: Broadcast
 
     def profiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The size, digest and prefix of each document's set."""
+        """The size, digest and prefix of each document's set, and how much of that it can spare.
+
+        That is as much as the prefix of its smallest possible partner has been lengthened.
+        """
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], self.width)
             yield pa.record_batch(
@@ -111,6 +115,7 @@ class _TreeJoin:
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
                     "prefix": list_array([self._prefix(shingles) for shingles in sets]),
+                    "spare": [self._least_overlap(own) // _SHINGLES_PER_SPARE for own in sets],
                 }
             )
 
@@ -131,8 +136,12 @@ class _TreeJoin:
                 parents[np.isin(parents, joined)] = joined.min()
         return pa.table({"node": nodes[nodes != parents], "parent": parents[nodes != parents]})
 
+    def _least_overlap(self, shingles: np.ndarray) -> int:
+        return math.ceil(self.threshold * len(shingles))
+
     def _prefix(self, shingles: np.ndarray) -> np.ndarray:
-        length = len(shingles) - math.ceil(self.threshold * len(shingles)) + 1
+        size = len(shingles)
+        length = size - self._least_overlap(shingles) + 1 + size // _SHINGLES_PER_SPARE
         return shingles[rarest_first(shingles, self.counters.value)[:length]]
 
     def _paths(self, sets: list[np.ndarray]) -> list[np.ndarray]:
@@ -152,38 +161,38 @@ def _classes_and_cells(
 ) -> tuple[DataFrame, DataFrame]:
     """Each document with the first that has the same set, and the cells of those first ones."""
     with Scratch(documents.sparkSession) as bulky:
-        schema = "doc_id long, n_shingles long, digest binary, prefix array<long>"
+        schema = "doc_id long, n_shingles long, digest binary, prefix array<long>, spare long"
         profiles = bulky.stage(documents.mapInArrow(join.profiles, schema))
-        copied = bulky.stage(_smallest_holders(profiles.where("n_shingles > 0"), "digest"))
-        classes = scratch.stage(
-            profiles.join(copied, "digest", "left").select(
-                "doc_id", "n_shingles", F.coalesce("owner", "doc_id").alias("first_id")
-            )
+        firsts = profiles.where("n_shingles > 0").groupBy("digest", "n_shingles", "spare")
+        firsts = bulky.stage(firsts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
+        copied = firsts.where("n > 1").select("digest", F.col("doc_id").alias("first_id"))
+        classes = profiles.join(copied, "digest", "left").select(
+            "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")
         )
-        firsts = classes.where("doc_id = first_id")
-        copies = classes.where("doc_id != first_id").select("doc_id")
-        postings = profiles.join(copies, "doc_id", "left_anti").select(
-            "doc_id", F.explode("prefix").alias("shingle")
-        )
-        owners = bulky.stage(_smallest_holders(postings, "shingle"))
-        members = postings.join(owners, "shingle").select("owner", "doc_id").distinct()
-        weight = (F.col("n_shingles") + _WEIGHT_OF_A_SET).alias("weight")
-        return classes, scratch.stage(members.join(firsts.select("doc_id", weight), "doc_id"))
-
 
-def _smallest_holders(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that several documents have, each with the smallest of them as its ``owner``."""
-    held = rows.groupBy(key).agg(F.min("doc_id").alias("owner"), F.count("*").alias("holders"))
-    return held.where("holders > 1").drop("holders")
+        named = profiles.withColumn("set", F.xxhash64("digest"))
+        postings = named.select("doc_id", "set", F.explode("prefix").alias("shingle"))
+        held = postings.groupBy("shingle").agg(
+            F.min("set").alias("owner"), F.max("set").alias("last"), F.count("*").alias("uses")
+        )
+        owners = bulky.stage(held.where("owner != last").drop("last"))
+
+        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle")
+        members = (
+            postings.join(owners, "shingle")
+            .join(firsts, "doc_id")
+            .withColumn("rank", F.row_number().over(commonest_first))
+            .where("rank > spare")
+            .select("owner", "doc_id", (F.col("n_shingles") + _WEIGHT_OF_A_SET).alias("weight"))
+        )
+        return scratch.stage(classes), scratch.stage(members.distinct())
 
 
-def _first_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
+def _first_tiles(members: DataFrame, cells: DataFrame) -> DataFrame:
     """A small cell is one tile. A large one is dealt out twice, so that its tiles overlap."""
-    dealt = members.join(large, "owner", "left").withColumn(
-        "deal", F.explode(F.when(F.col("parts").isNull(), F.lit([0])).otherwise(F.lit([0, 1])))
-    )
-    part = _part(F.coalesce("parts", F.lit(1)), F.col("deal"))
-    tile = F.xxhash64("owner", "deal", part)
+    deals = F.when(F.col("parts") > 1, F.lit([0, 1])).otherwise(F.lit([0]))
+    dealt = members.join(cells, "owner").withColumn("deal", F.explode(deals))
+    tile = F.xxhash64("owner", "deal", _part(F.col("parts"), F.col("deal")))
     return dealt.select(tile.alias("tile"), "doc_id", F.col("doc_id").alias("node"))
 
 
