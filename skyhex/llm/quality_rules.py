@@ -61,7 +61,12 @@ RULES = (
         "n_ended_lines > 0.9 * n_lines",
         "n_lines > 2 AND n_ended_lines < 0.2 * n_lines",
     ),
-    Rule("stop_words", "n_stop_words >= 5", "n_words >= 50 AND n_stop_words < 2"),
+    # Plain letters without known function words may just be another language.
+    Rule(
+        "stop_words",
+        "n_stop_words >= 5",
+        "n_words >= 50 AND n_stop_words < 2 AND n_letters < 0.9 * word_chars",
+    ),
 )
 
 # Documents that go whatever the rules say: too short to judge, or mostly repetition.

@@ -67,6 +67,14 @@ def test_junk_goes_and_clean_text_stays_in_any_mix(spark, n_clean, n_junk):
     assert sorted(doc_id for doc_id in found if found[doc_id]["kept"]) == list(range(n_clean))
 
 
+def test_prose_in_an_unknown_language_stays(spark):
+    random = Random(5)
+    foreign = " ".join(word for word in prose(random, 300).split() if len(word) > 4)
+    texts = [foreign, *(prose(random, 100) for _ in range(1500))]
+    texts += [junk(random, kind) for kind in range(200)]
+    assert by_id(judge_quality(corpus(spark, texts)))[0]["kept"]
+
+
 def test_a_rule_that_votes_at_random_removes_nothing(spark):
     random = Random(4)
     texts = [prose(random, 100 + n) for n in range(200)] + [junk(random, n) for n in range(40)]
