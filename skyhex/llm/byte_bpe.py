@@ -1,47 +1,66 @@
-"""Token ids from a byte-level BPE tokenizer, which sees each distinct word only once."""
+"""Token ids from a byte-level BPE tokenizer, which sees each frequent word only once."""
 
 import json
+import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from skyhex.llm.arrays import binary_array, bounds_of, utf8
+from skyhex.llm.arrays import binary_array, utf8
 
 ID_BYTES = 4
 
-_REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 4096
+_REMEMBERED_BYTES = 32 << 20
+# Latin letters after one space at most, which a byte-level tokenizer takes as a single word.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 class ByteBpe:
     """Encodes batches of text to the ids that the ``tokenizers`` library gives for whole texts.
 
-    A byte-level tokenizer never merges across the space that follows a visible character, so texts
-    can be cut there and the ids of the parts remembered. Other tokenizers get the texts whole.
+    A byte-level tokenizer never merges across words, so texts can be cut between them and the ids
+    of the parts remembered. Other tokenizers get the texts whole.
     """
 
     def __init__(self, definition: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _never_merges_across_spaces(json.loads(definition))
+        self._merge = self._tokenizer.model.tokenize
+        settings = json.loads(definition)
+        self._is_byte_level = _is_plain_byte_level(settings)
+        self._added = "".join(token["content"] for token in settings["added_tokens"])
+        self._alphabet = _byte_alphabet()
         self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as little-endian unsigned 32-bit integers in one binary value."""
         data, bounds = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            visible = (data > 0x20) & (data < 0x7F)
-            is_cut[1 : len(data) - 1] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+        if self._is_byte_level:
+            is_cut[1 : len(data) - 1] = self._word_breaks(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), ids), b"")
 
+    def _word_breaks(self, data: np.ndarray) -> np.ndarray:
+        """For each byte but the first and last, whether a word is sure to start there."""
+        is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+        ends_letters = (data < 0x80) & ~is_letter
+        for mark in set(re.sub("[A-Za-z]", "", self._added).encode()):
+            ends_letters &= data != mark
+        visible = (data > 0x20) & (data < 0x7F)
+        breaks = is_letter[:-2] & ends_letters[1:-1]
+        breaks |= (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+        breaks[1:] |= visible[:-3] & (data[1:-2] == ord("\n")) & visible[2:-1]
+        return breaks
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             # Frequent words turn up early, so the older half is the one to keep.
@@ -52,27 +71,37 @@ class ByteBpe:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
+        new_ids = pa.array(map(self._tokenize, new.to_numpy(zero_copy_only=False)), pa.binary())
+        self._ids = pa.concat_arrays([self._ids, new_ids])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.array([token for word in ids for token in word], "<u4")
-        return binary_array(flat, ID_BYTES * bounds_of([len(word) for word in ids]))
+    def _tokenize(self, word: bytes) -> bytes:
+        # The library takes three times as long to split a word as to merge its bytes.
+        if self._is_byte_level and _PLAIN_WORD.fullmatch(word.decode()):
+            tokens = self._merge(word.decode("latin-1").translate(self._alphabet))
+            return array("I", [token.id for token in tokens]).tobytes()
+        encoded = self._tokenizer.encode(word.decode(), add_special_tokens=False)
+        return array("I", encoded.ids).tobytes()
+
+
+def _byte_alphabet() -> list[str]:
+    """The character that stands for each byte: itself if printable, else the next spare one."""
+    alphabet = sorted(ByteLevel.alphabet())
+    spare = (letter for letter in alphabet if ord(letter) > 0xFF)
+    return [chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256)]
 
 
-def _never_merges_across_spaces(definition: dict) -> bool:
+def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+        and all(
+            re.fullmatch(r"<\S+>", token["content"])
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
     )

@@ -50,7 +50,7 @@ def cut_pieces(
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=8 << 20):
+        for batch in slices(batches, size=4 << 20):
             pieces = []
             encoded = tokenizer.get().encode(batch["text"])
             for doc_id, value in zip(batch["doc_id"].to_pylist(), encoded):

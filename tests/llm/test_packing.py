@@ -32,9 +32,9 @@ def test_piece_lengths_are_the_binary_digits():
 def test_remembered_words_give_the_ids_of_whole_texts(bpe_file, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 2000)
     encoder, library = byte_bpe.ByteBpe(Path(bpe_file).read_bytes()), Tokenizer.from_file(bpe_file)
-    parts = st.sampled_from([*"  \n\t \x1c\x85aé1'.😀", "'s", "the", "<|endoftext|>"])
+    parts = st.sampled_from([*"  \n\t \x1c\x85aé1'.,ß×😀", "'s", "the", "<|endoftext|>"])
 
-    @settings(deadline=None, max_examples=300)
+    @settings(deadline=None, max_examples=1000)
     @given(st.lists(st.lists(parts, max_size=14).map("".join), min_size=1, max_size=4))
     def check(texts):
         assert_encodes_like_the_library(encoder, library, texts)
