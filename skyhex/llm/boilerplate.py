@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhex.llm.corpus import documents_of
+from skyhex.llm.corpus import documents_of, join_by_id
 from skyhex.llm.staging import Scratch, stage
 
 # An estimate this many standard errors from the threshold, and two sites at least, is trusted.
@@ -36,7 +36,7 @@ def remove_boilerplate(
 
     removed = F.coalesce("removed_lines", F.array())
     remaining = F.transform(F.array(F.split("text", "\n")), lambda own: _without(own, removed))[0]
-    return documents.join(removals, "doc_id", "left").select(
+    return join_by_id(documents, removals, "left").select(
         "doc_id",
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed"),
