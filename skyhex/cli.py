@@ -29,6 +29,7 @@ from skyhex.streaming import hits as hit_streams
 from skyhex.streaming import traffic as traffic_streams
 from skyhex.streaming import weather as weather_streams
 from skyhex.streaming.runtime import Source, follow, read_stream
+from skyhex.streaming.upkeep import tidy_streams
 
 DATABASE_URL_VARIABLE = "SKYHEX_DATABASE_URL"
 TABLES = {table.name: table for table in tables.ALL}
@@ -114,6 +115,7 @@ JOBS: dict[str, Callable[[Run], Outcome]] = {
     "compact_states": lambda r: maintenance.compact_states(r.warehouse),
     "compact_hits": lambda r: maintenance.compact_hits(r.warehouse),
     "merge_small_files": lambda r: maintenance.merge_small_files(r.warehouse, r.now - DAY),
+    "tidy_streams": lambda r: tidy_streams(r.warehouse, r.now, r.settings),
     "check_constraints": lambda r: maintenance.check_constraints(r.warehouse),
     "export_recent_hits": lambda r: exports.export_recent_hits(
         r.warehouse, r.exports("recent_hits"), r.now, r.settings

@@ -37,6 +37,9 @@ class Settings:
     match_tolerance: timedelta = timedelta(minutes=15)
     current_max_age: timedelta = timedelta(minutes=60)
 
+    # Streams
+    journal_retention: timedelta = timedelta(days=60)
+
     # Exports
     exported_history: timedelta = timedelta(days=1)
 

@@ -4,7 +4,6 @@ import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from skyhex.functions import clock
 from skyhex.functions.clock import folder_columns, utc_date

@@ -253,7 +253,9 @@ class StoredTable:
             last_id = max(base.last_id, seen["last_id"] or 0) if self.table.row_id else None
             version = Version(base.number + 1, keeping.parts + added, keeping.removals, last_id)
             version.save(self._files, self.folder)
-            if len(version.parts + version.removals) > MAX_WRITES_PER_HOUR:
+            # A flat table is gathered whole, which plain appends do not warrant.
+            scattered = version.removals + (version.parts if self.table.layout else ())
+            if len(scattered) > MAX_WRITES_PER_HOUR:
                 self.consolidate(max_writes=MAX_WRITES_PER_HOUR)
         return seen["n_rows"]
 

@@ -16,7 +16,7 @@ from skyhex.plans import streams
 from skyhex.plans.folder import NOW, table_path, working_copy
 from skyhex.plans.plain_sql import plain_sql
 from skyhex.sources.warehouse import Warehouse
-from skyhex.streaming import hits, runtime, traffic, weather
+from skyhex.streaming import hits, runtime, traffic, upkeep, weather
 from tests.compare import assert_matches_sql, values
 from tests.rows import as_arrow, at, payload, vector
 from tests.stops import Stopped, stop_before
@@ -139,6 +139,15 @@ def test_two_tables_can_be_followed_at_once(spark, awkward_dir):
     assert_matches_sql(warehouse[hits.NEAREST_HITS].read(), plain_sql("stream_hits"), awkward_dir)
 
 
+def test_tidying_forgets_old_journal_rows_and_gathers_past_hours(warehouse, frame):
+    journal, day = warehouse[weather.SEEN_VISITS], 24 * 60
+    for cell in "ab":
+        visits = ({"cell": cell, "ts": at(-days * day)} for days in (61, 2, 0))
+        journal.append(frame(weather.SEEN_VISITS, *visits))
+    assert upkeep.tidy_streams(warehouse, NOW).counts == {"forgotten": 2, "rewritten": 2}
+    assert (journal.read().count(), len(journal.read().inputFiles())) == (4, 3)
+
+
 def rows_read_and_written(spark, query) -> tuple[int, int]:
     """The totals over all stages of a finished streaming query."""
     context = spark.sparkContext
