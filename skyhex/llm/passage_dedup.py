@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyhex.llm import passage_search as steps
 from skyhex.llm.arrays import slices
-from skyhex.llm.corpus import documents_of
+from skyhex.llm.corpus import documents_of, join_by_id
 from skyhex.llm.passage_search import WORD_BYTES, PassageSearch
 from skyhex.llm.staging import Scratch, stage
 
@@ -62,24 +62,23 @@ def remove_repeated_passages(
     documents = documents_of(documents)
     passages = F.collect_list(F.struct("start", "end", "source_id")).alias("passages")
     found = stage(_find(documents, search).groupBy("doc_id").agg(passages))
-    return _map(documents.join(found, "doc_id", "left"), _cut_passages, _CLEANED)
+    return _map(join_by_id(documents, found, "left"), _cut_passages, _CLEANED)
 
 
 def _find(documents: DataFrame, search: PassageSearch) -> DataFrame:
-    spark = documents.sparkSession
-    with Scratch(spark) as scratch:
-        with Scratch(spark) as bulky:
-            matches = _first_occurrences(_map(documents, search.seeds, steps.SEEDS), bulky)
-            own = F.collect_list(F.struct("position", "source_id", "source_position"))
-            by_document = matches.groupBy("doc_id").agg(own.alias("matches"))
-            chained = scratch.stage(_map(by_document, search.chains, steps.CHAINS))
+    with Scratch(documents.sparkSession) as scratch:
+        # These seeds are nearly as large as the texts, and quicker to compute twice than to store.
+        matches = _first_occurrences(_map(documents, search.seeds, steps.SEEDS), scratch)
+        own = F.collect_list(F.struct("position", "source_id", "source_position"))
+        by_document = matches.groupBy("doc_id").agg(own.alias("matches"))
+        chained = scratch.stage(_map(by_document, search.chains, steps.CHAINS))
         chains = chained.select("doc_id", F.inline("chains"))
         stretches = chained.where(F.size("stretches") > 0).select("doc_id", "stretches")
 
         ends = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
         involved = scratch.stage(ends.union(stretches.select("doc_id")).distinct())
         words = scratch.stage(
-            _map(documents.join(involved, "doc_id", "left_semi"), search.words, steps.WORDS)
+            _map(join_by_id(documents, involved, "left_semi"), search.words, steps.WORDS)
         )
         around = _with_words(_with_words(chains, words, "", search), words, "source_", search)
         aligned = scratch.stage(_map(around, search.passages, steps.PASSAGES))
@@ -87,14 +86,14 @@ def _find(documents: DataFrame, search: PassageSearch) -> DataFrame:
         verbatim = F.flatten(F.collect_list("verbatim")).alias("verbatim")
         explained = aligned.groupBy("doc_id").agg(verbatim)
         unexplained = words.join(stretches, "doc_id").join(explained, "doc_id", "left")
-        matches = _first_occurrences(_map(unexplained, search.long_seeds, steps.SEEDS), scratch)
+        long_seeds = scratch.stage(_map(unexplained, search.long_seeds, steps.SEEDS))
+        matches = _first_occurrences(long_seeds, scratch)
         hidden = _verbatim_runs(matches.where("doc_id != source_id"), search.min_words)
         return stage(aligned.drop("verbatim").unionByName(hidden).distinct())
 
 
 def _first_occurrences(seeds: DataFrame, scratch: Scratch) -> DataFrame:
     """Each occurrence of a seed that several documents have, with the place of its first."""
-    seeds = scratch.stage(seeds)
     place = F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
     firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
     shared = firsts.where("first.source_id != last").select("seed", "first.*")
