@@ -1,22 +1,22 @@
-"""Connected components by large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components, by hooking and pointer jumping."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.llm.staging import Scratch
+from skyhex.operators.keyed import lookup
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Turn links ``(node, parent)`` with ``parent < node`` into one row per node, whose parent is
     the smallest node that it can reach. Those smallest nodes have no row.
 
-    The number of rounds grows with the logarithm of a component's size. Each step is an aggregation
-    and a join, so no task gathers the neighbours of a hub.
+    Every round halves the depth of each tree. It consists of aggregations and joins that Spark can
+    split, so no task gathers the neighbours of a hub.
     """
     links = scratch.stage(links.select("node", "parent").distinct())
     while not _are_stars(links):
-        links = scratch.stage(_small_star(links, scratch))
-        links = scratch.stage(_large_star(links, scratch))
+        links = scratch.stage(_hook_and_jump(links))
     return links
 
 
@@ -29,19 +29,10 @@ def _are_stars(links: DataFrame) -> bool:
     return not seen.where("is_child AND n > 1").count()
 
 
-def _small_star(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Link every node and all its parents to the lowest of them."""
-    lowest = _lowest_parents(links, scratch)
-    others = links.join(lowest, "node").where("parent != lowest").select("parent", "lowest")
-    return lowest.union(others).toDF("node", "parent").distinct()
-
-
-def _large_star(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Hand every node's children on to its lowest parent."""
-    lowest = _lowest_parents(links, scratch).withColumnRenamed("node", "parent")
-    handed_on = links.join(lowest, "parent", "left")
-    return handed_on.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
-
-
-def _lowest_parents(links: DataFrame, scratch: Scratch) -> DataFrame:
-    return scratch.stage(links.groupBy("node").agg(F.min("parent").alias("lowest")))
+def _hook_and_jump(links: DataFrame) -> DataFrame:
+    """Link every node, and its other parents, to the lowest parent of its lowest parent."""
+    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
+    ahead = lookup(lookup(links, lowest, "node"), lowest.toDF("lowest", "further"), "lowest")
+    moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    target = F.coalesce("further", "lowest")
+    return ahead.select(moved.alias("node"), target.alias("parent")).distinct()

@@ -8,8 +8,8 @@
    owner form a *cell*, so every similar pair meets in some cell, and a group of near copies needs
    a few cells instead of one per shingle.
 4. A cell is joined in a :class:`~skyhex.llm.set_trie.SetTrie`. A cell too large for one task is cut
-   into *tiles*: first a few that connect its near copies, then every pair of parts that could still
-   hold a link between different components.
+   into *tiles*. First each part meets the cell's most typical member, which connects its near
+   copies. Then come all pairs of parts that could still hold a link between different components.
 
 Only links that connect something new leave a task, so a group of a million near copies costs about
 a million links. What stays quadratic is a large cell whose documents resemble each other without
@@ -75,8 +75,11 @@ def near_copy_components(
             filled = tiles.join(sets, "doc_id").select("tile", "node", "shingles").groupBy("tile")
             return filled.applyInArrow(lambda tile: join.links(tile), "node long, parent long")
 
-        parts = F.ceil(F.sum("weight") / tile_weight).alias("parts")
-        sized = members.groupBy("owner").agg(parts, F.count("*").alias("n"))
+        sized = members.groupBy("owner").agg(
+            F.ceil(F.sum("weight") / tile_weight).alias("parts"),
+            F.max_by("doc_id", "share").alias("typical"),
+            F.count("*").alias("n"),
+        )
         cells = scratch.stage(sized.where("n > 1").drop("n"))
         parents = connected_components(links(_first_tiles(members, cells)), scratch)
         if not (large := cells.where("parts > 1")).isEmpty():
@@ -183,16 +186,20 @@ def _classes_and_cells(
             .join(firsts, "doc_id")
             .withColumn("rank", F.row_number().over(commonest_first))
             .where("rank > spare")
-            .select("owner", "doc_id", (F.col("n_shingles") + _WEIGHT_OF_A_SET).alias("weight"))
+            .groupBy("owner", "doc_id", (F.col("n_shingles") + _WEIGHT_OF_A_SET).alias("weight"))
+            .agg((F.count("*") / F.max("n_shingles")).alias("share"))
         )
-        return scratch.stage(classes), scratch.stage(members.distinct())
+        return scratch.stage(classes), scratch.stage(members)
 
 
 def _first_tiles(members: DataFrame, cells: DataFrame) -> DataFrame:
-    """A small cell is one tile. A large one is dealt out twice, so that its tiles overlap."""
-    deals = F.when(F.col("parts") > 1, F.lit([0, 1])).otherwise(F.lit([0]))
-    dealt = members.join(cells, "owner").withColumn("deal", F.explode(deals))
-    tile = F.xxhash64("owner", "deal", _part(F.col("parts"), F.col("deal")))
+    """Deal each cell out to as many tiles as it needs, with its typical member in all of them."""
+    parts = F.col("parts")
+    everywhere = F.when(F.col("doc_id") == F.col("typical"), F.sequence(F.lit(0), parts - 1))
+    dealt = members.join(cells, "owner").withColumn(
+        "part", F.explode(everywhere.otherwise(F.array(_part(parts))))
+    )
+    tile = F.xxhash64("owner", "part")
     return dealt.select(tile.alias("tile"), "doc_id", F.col("doc_id").alias("node"))
 
 
@@ -215,8 +222,8 @@ def _remaining_tiles(members: DataFrame, tile_weight: int, scratch: Scratch) ->
     return paired.select(tile.alias("tile"), "doc_id", F.col("component_id").alias("node"))
 
 
-def _part(parts: Column, *salt: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "owner", *salt), parts)
+def _part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "owner"), parts)
 
 
 def _with_component(rows: DataFrame, node: str, parents: DataFrame) -> DataFrame:
