@@ -1,7 +1,8 @@
 """Removing lines that occur on many different sites.
 
 How often a line occurs says little: one site may repeat its own catchphrase a million times. Cookie
-notices and licence lines give themselves away by their spread over sites.
+notices and licence lines give themselves away by their spread over sites. So do all lines of a
+document that many sites have copied, which is why this belongs after deduplication.
 """
 
 import math
