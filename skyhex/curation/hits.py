@@ -113,7 +113,7 @@ def as_upserts(hits: DataFrame, stored: DataFrame) -> DataFrame:
 
     A replacement keeps the key's first ``hit_id``, and its last callsign unless it brings one.
     """
-    earlier = present_in(stored, hits, HITS.key).groupBy(*HITS.key).agg(
+    earlier = stored.join(hits, list(HITS.key), "left_semi").groupBy(*HITS.key).agg(
         F.min("hit_id").alias("hit_id"),
         last_known("callsign", "hit_id").alias("stored_callsign"),
     )
