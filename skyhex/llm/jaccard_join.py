@@ -46,6 +46,7 @@ def near_copy_components(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     tile_weight: int = 500_000,
     counter_bits: int = 20,
 ) -> DataFrame:
@@ -56,6 +57,10 @@ def near_copy_components(
     no shingles and no links. Rows without an id, repeated ids and other columns are treated as
     everywhere in :mod:`skyhex.llm`.
 
+    ``count_links`` adds ``n_links``, the exact number of other documents that each is linked with,
+    copies included. No pair leaves a task for that, but all different sets of a component have to
+    meet, which is quadratic in their number. Deduplication can do without it.
+
     Neither ``tile_weight``, roughly the shingles in a task's tree, nor ``counter_bits``, the size
     of the broadcast order (two bytes per counter), affects the result.
     """
@@ -88,7 +93,9 @@ def near_copy_components(
             if not tiles.isEmpty():
                 parents = connected_components(parents.union(links(tiles)), scratch)
         labelled = _with_component(classes, "first_id", parents)
-        return stage(labelled.select("doc_id", "n_shingles", "component_id"))
+        if count_links:
+            labelled = _with_link_counts(scratch.stage(labelled), sets, join, tile_weight, scratch)
+        return stage(labelled.drop("first_id"))
 
 
 def drop_near_copies(documents: DataFrame, **options: object) -> DataFrame:
@@ -130,15 +137,28 @@ class _TreeJoin:
     def links(self, tile: pa.Table) -> pa.Table:
         """Link each node of a tile to the smallest one that it can reach within the tile."""
         nodes = tile["node"].to_numpy()
-        sets = [np.frombuffer(packed, np.int64) for packed in tile["shingles"].to_pylist()]
-        sizes = np.array([len(shingles) for shingles in sets])
         parents = nodes.copy()
-        for one, others in SetTrie(self._paths(sets), sizes).similar_sets(self.threshold):
+        for one, others in self._similar_rows(tile):
             joined = np.append(parents[others], parents[one])
             if joined.min() != joined.max():
                 parents[np.isin(parents, joined)] = joined.min()
         return pa.table({"node": nodes[nodes != parents], "parent": parents[nodes != parents]})
 
+    def link_counts(self, tile: pa.Table) -> pa.Table:
+        """For each set of a tile, the documents that it is linked with in the part that it meets."""
+        own, met, copies = (tile[name].to_numpy() for name in ("own", "met", "copies"))
+        counts = np.zeros(len(tile), np.int64)
+        for one, others in self._similar_rows(tile):
+            partners = others[own[others] == met[one]]
+            counts[one] += copies[partners].sum()
+            counts[partners] += copies[one]
+        return pa.table({"first_id": tile["doc_id"], "n_links": counts}).filter(counts > 0)
+
+    def _similar_rows(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        sets = [np.frombuffer(packed, np.int64) for packed in tile["shingles"].to_pylist()]
+        sizes = np.array([len(shingles) for shingles in sets])
+        return SetTrie(self._paths(sets), sizes).similar_sets(self.threshold)
+
     def _least_overlap(self, shingles: np.ndarray) -> int:
         return math.ceil(self.threshold * len(shingles))
 
@@ -222,6 +242,28 @@ def _remaining_tiles(members: DataFrame, tile_weight: int, scratch: Scratch) ->
     return paired.select(tile.alias("tile"), "doc_id", F.col("component_id").alias("node"))
 
 
+def _with_link_counts(
+    labelled: DataFrame, sets: DataFrame, join: _TreeJoin, tile_weight: int, scratch: Scratch
+) -> DataFrame:
+    """Add ``n_links``. Cells overlap, so here each component is tiled, and a pair meets once."""
+    classes = labelled.where("n_shingles > 0").groupBy("first_id", "component_id", "n_shingles")
+    classes = scratch.stage(classes.count().toDF("doc_id", "owner", "n_shingles", "copies"))
+    weight = F.sum(F.col("n_shingles") + _WEIGHT_OF_A_SET)
+    sized = classes.groupBy("owner").agg(
+        F.ceil(weight / tile_weight).alias("parts"), F.count("*").alias("n")
+    )
+    parts = F.col("parts")
+    dealt = classes.join(scratch.stage(sized.where("n > 1")), "owner").select(
+        "*", _part(parts).alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("met")
+    )
+    tile = {"low": F.least("own", "met"), "high": F.greatest("own", "met")}
+    tiles = dealt.join(sets, "doc_id").withColumns(tile).groupBy("owner", *tile)
+    to_others = tiles.applyInArrow(lambda own: join.link_counts(own), "first_id long, n_links long")
+    to_copies = classes.where("copies > 1").select("doc_id", F.col("copies") - 1)
+    totals = to_others.union(to_copies).groupBy("first_id").agg(F.sum("n_links").alias("n_links"))
+    return labelled.join(scratch.stage(totals), "first_id", "left").fillna(0, "n_links")
+
+
 def _part(parts: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "owner"), parts)
 
