@@ -18,6 +18,7 @@ from skyhex.llm.staging import PerWorker, stage
 from skyhex.session import small_frame
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_SHARDS_PER_PARTITION, _MIN_SHARDS, _MAX_SHARDS = 4, 1 << 10, 1 << 16
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, max_length: int = 1024) -> DataFrame:
@@ -67,7 +68,7 @@ def cut_pieces(
 
 
 def fill_buckets(
-    pieces: DataFrame, *, batch_tokens: int = 1 << 16, seed: int = 0, shards: int = 1024
+    pieces: DataFrame, *, batch_tokens: int = 1 << 16, seed: int = 0, shards: int | None = None
 ) -> DataFrame:
     """Make each piece a sequence in the bucket of its length, and number the sequences.
 
@@ -75,15 +76,22 @@ def fill_buckets(
     ``bucket_position`` (a random order that depends on ``seed`` alone) and ``batch``, which groups
     the sequences of a bucket into ``batch_tokens`` tokens.
 
-    There are only a dozen lengths, so each bucket is numbered in ``shards`` separate parts. One
-    count per bucket and shard is all that is collected and broadcast.
+    There are only a dozen lengths, so each bucket is numbered in separate ``shards``. They are
+    equal stretches of the random order, so their number does not affect the result. By default it
+    follows the session's shuffle partitions, from 1,024 to 65,536. One count per bucket and shard
+    is all that is collected and broadcast.
     """
-    draw = F.xxhash64("doc_id", "start", F.lit(seed))
-    sharded = stage(pieces).withColumn("shard", F.pmod(draw, F.lit(shards)))
+    if shards is None:
+        partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shards = min(max(_SHARDS_PER_PARTITION * partitions, _MIN_SHARDS), _MAX_SHARDS)
+    if not 0 < shards <= _MAX_SHARDS:
+        raise ValueError(f"Give 1 to {_MAX_SHARDS} shards, not {shards}.")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "start", F.lit(seed)), 1)
+    sharded = stage(pieces).withColumn("shard", F.shiftright(F.shiftright(draw, 31) * shards, 32))
 
     starts, in_bucket, total = [], {}, 0
     counts = sharded.groupBy("length", "shard").count().collect()
-    for length, shard, count in sorted(counts, reverse=True):
+    for length, shard, count in sorted(counts, key=lambda row: (-row.length, row.shard)):
         starts.append((length, shard, total, in_bucket.setdefault(length, 0)))
         in_bucket[length] += count
         total += count

@@ -61,9 +61,9 @@ def test_pieces_put_together_are_the_document(spark, bpe_file):
 
 
 def test_buckets_are_numbered_without_gaps_however_the_input_is_split(spark, bpe_file):
-    def packed(partitions):
+    def packed(partitions, shards=7):
         pieces = cut_pieces(corpus(spark, TEXTS, partitions), bpe_file, max_length=16)
-        return fill_buckets(pieces.drop("ids"), batch_tokens=64, shards=7)
+        return fill_buckets(pieces.drop("ids"), batch_tokens=64, shards=shards)
 
     sequences = packed(1)
     rows = records(sequences.orderBy("sequence_id"))
@@ -75,6 +75,7 @@ def test_buckets_are_numbered_without_gaps_however_the_input_is_split(spark, bpe
         assert row["batch"] == seen[row["length"]] * row["length"] // 64
         seen[row["length"]] += 1
     assert values(packed(4)) == values(sequences)
+    assert values(packed(2, shards=1)) == values(packed(2, shards=None)) == values(sequences)
 
 
 def test_the_longest_sequence_is_a_power_of_two(spark, bpe_file):
