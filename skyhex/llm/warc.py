@@ -5,9 +5,10 @@ files through PyArrow, so the folder may be on a shared disk, HDFS, S3, GCS or A
 """
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from skyhex.llm.arrays import slices
 from skyhex.llm.corpus import one_row_per_id
 from skyhex.llm.staging import Scratch, stage
-from skyhex.llm.warc_records import decode_record, encode_record, record_of
+from skyhex.llm.warc_records import Record, decode_record, encode_record, record_of, scan_records
 from skyhex.sources.files import Files
 
 _DESCRIPTION = (
@@ -30,7 +31,7 @@ _DESCRIPTION = (
 INDEX = f"{_DESCRIPTION}, file string, offset long, length long"
 RECORDS = f"{_DESCRIPTION}, payload binary"
 
-_RECORDS_PER_FILE = 100_000
+_RECORDS_PER_FILE, _ENTRIES_PER_BATCH = 100_000, 10_000
 
 
 def write_archive(
@@ -66,8 +67,7 @@ def write_archive(
                 for row in chain([first], rows):
                     record, offset = record_of(**row), file.tell()
                     length = file.write(encode_record(record, crawl, date))
-                    place = {"file": name, "offset": offset, "length": length}
-                    entries.append(record._replace(payload=None)._asdict() | place)
+                    entries.append(_entry(name, record, offset, length))
                     if offset + length >= file_bytes or len(entries) == _RECORDS_PER_FILE:
                         break
             yield pa.RecordBatch.from_pylist(entries, schema)
@@ -81,6 +81,32 @@ def write_archive(
         return stage(index, f"{folder}/index")
 
 
+def index_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the ``records/*.warc.gz`` of a folder that has no index, whichever crawler wrote them.
+
+    Responses and revisits are indexed, with URLs and payloads as recorded. One without a page id
+    gets a 64-bit hash of its record id, and what a revisit leaves unsaid is null. Every file is
+    streamed by one task; a damaged one is an error that names it. No files give an empty index.
+    """
+    location = f"{Files(spark).absolute(folder)}/records"
+    schema = to_arrow_schema(StructType.fromDDL(INDEX))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = _file_system(location)
+        for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+            with system.open_input_stream(f"{path}/{name}", None, buffer_size=4 << 20) as file:
+                entries = (_entry(name, *found) for found in scan_records(file))
+                try:
+                    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                        yield pa.RecordBatch.from_pylist(some, schema)
+                except (KeyError, ValueError, zlib.error) as error:
+                    raise ValueError(f"{name} is no sound web archive: {error!r}") from error
+
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(location)
+    names = listed.select(F.substring_index("path", "/", -1).alias("file"))
+    return stage(names.mapInArrow(scan, INDEX), f"{folder}/index")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record, with its URL and digest and its ``file``, ``offset`` and ``length``."""
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
@@ -136,14 +162,24 @@ def read_records(folder: str, selected: DataFrame, **coalescing: int) -> DataFra
 
 
 def read_pages(folder: str, selected: DataFrame, **coalescing: int) -> DataFrame:
-    """The ``selected`` index rows as ``(page_id, url, html)``, with revisits filled in."""
+    """The ``selected`` index rows as ``(page_id, url, html)``, with revisits filled in.
+
+    A revisit whose response lies in another archive has no ``html``. Bytes that are not UTF-8
+    become U+FFFD; :func:`read_records` gives them unchanged.
+    """
     wanted = selected.select("page_id", "url", F.coalesce("refers_to", "page_id").alias("holder"))
     holders = wanted.select(F.col("holder").alias("page_id")).distinct()
     responses = read_index(selected.sparkSession, folder).join(holders, "page_id", "left_semi")
+    html = F.make_valid_utf8(F.col("payload").cast("string"))
     bodies = read_records(folder, responses, **coalescing).select(
-        F.col("page_id").alias("holder"), F.col("payload").cast("string").alias("html")
+        F.col("page_id").alias("holder"), html.alias("html")
     )
-    return wanted.join(bodies, "holder").drop("holder")
+    return wanted.join(bodies, "holder", "left").drop("holder")
+
+
+def _entry(file: str, record: Record, offset: int, length: int) -> dict:
+    place = {"file": file, "offset": offset, "length": length}
+    return record._replace(payload=None)._asdict() | place
 
 
 def _revisits(pages: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:

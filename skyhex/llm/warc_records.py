@@ -3,14 +3,19 @@
 import base64
 import gzip
 import hashlib
+import re
 import string
 import uuid
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
-_GZIP_LEVEL = 3
+# Some servers end their header lines with a bare line feed.
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
+_GZIP_LEVEL, _GZIP_FRAMING, _READ_BYTES = 3, 16 + zlib.MAX_WBITS, 64 << 10
 
 
 class Record(NamedTuple):
@@ -20,8 +25,8 @@ class Record(NamedTuple):
     url: str | None
     record_type: str
     refers_to: int | None
-    payload_bytes: int
-    payload_digest: str
+    payload_bytes: int | None
+    payload_digest: str | None
     payload: bytes | None
 
 
@@ -54,19 +59,62 @@ def encode_record(record: Record, crawl: uuid.UUID, date: str) -> bytes:
     return gzip.compress(_head("WARC/1.1", fields) + block + _BLANK_LINE, _GZIP_LEVEL, mtime=0)
 
 
-def decode_record(member: bytes) -> Record:
+def decode_record(member: bytes) -> Record | None:
     """Raises an error if the member is damaged or its block does not match its digest."""
-    fields, rest = _split_head(gzip.decompress(member))
-    block = rest[: int(fields["Content-Length"])]
-    if _labelled(hashlib.sha1(block).digest()) != fields["WARC-Block-Digest"]:
-        raise ValueError(f"Record {fields['WARC-Record-ID']} does not match its digest.")
-    http, payload = _split_head(block)
-    page_id, url = int(fields["Page-ID"]), fields.get("WARC-Target-URI")
-    if fields["WARC-Type"] == "response":
+    return _parse(gzip.decompress(member))
+
+
+def scan_records(file: BinaryIO) -> Iterator[tuple[Record, int, int]]:
+    """Each response and revisit of a file, with its offset and length. One is held at a time."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(_READ_BYTES):
+        member, length = zlib.decompressobj(_GZIP_FRAMING), len(unread)
+        parts = [member.decompress(unread)]
+        while not member.eof:
+            if not (more := file.read(_READ_BYTES)):
+                raise ValueError(f"The record at byte {offset} is cut off.")
+            parts.append(member.decompress(more))
+            length += len(more)
+        unread = member.unused_data
+        length -= len(unread)
+        if record := _parse(b"".join(parts)):
+            yield record, offset, length
+        offset += length
+
+
+def _parse(data: bytes) -> Record | None:
+    """A response or revisit by any crawler; None for requests, metadata and the like."""
+    fields, rest = _split_head(data)
+    name, size = fields["warc-record-id"], int(fields["content-length"])
+    if len(rest) < size or rest[size:].strip():
+        raise ValueError(f"Record {name} does not fill a gzip member of its own.")
+    if fields["warc-type"] not in ("response", "revisit"):
+        return None
+    block = rest[:size]
+    if _sha1_in(fields.get("warc-block-digest")) not in (None, hashlib.sha1(block).hexdigest()):
+        raise ValueError(f"Record {name} does not match its digest.")
+
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, payload = _split_head(block) if is_http else ({}, block)
+    page_id, url = _page_id(fields.get("page-id"), name), fields.get("warc-target-uri")
+    if url and data.startswith(b"WARC/1.0"):
+        url = url.removeprefix("<").removesuffix(">")
+    if fields["warc-type"] == "response":
         return record_of(page_id, url, payload, None)
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    refers_to, size = int(fields["Refers-To-Page-ID"]), int(http["Content-Length"])
-    return Record(page_id, url, "revisit", refers_to, size, digest, None)
+    refers_to = _page_id(fields.get("refers-to-page-id"), fields.get("warc-refers-to"))
+    stated = http.get("content-length", "")
+    payload_bytes = int(stated) if stated.isdecimal() else None
+    digest = _sha1_in(fields.get("warc-payload-digest"))
+    return Record(page_id, url, "revisit", refers_to, payload_bytes, digest, None)
+
+
+def _page_id(stated: str | None, record_id: str | None) -> int | None:
+    """The id that a record states, or else 64 bits drawn from its record id."""
+    if stated:
+        return int(stated)
+    if record_id:
+        return int.from_bytes(hashlib.sha1(record_id.encode()).digest()[:8], signed=True)
+    return None
 
 
 def _record_id(crawl: uuid.UUID, page_id: int) -> str:
@@ -77,11 +125,21 @@ def _labelled(digest: bytes) -> str:
     return "sha1:" + base64.b32encode(digest).decode()
 
 
+def _sha1_in(labelled: str | None) -> str | None:
+    """A labelled SHA-1 digest, in base 32 or 16, as bare hex. Other algorithms give None."""
+    algorithm, _, digest = (labelled or "").lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return digest if len(digest) == 40 else base64.b32decode(digest, casefold=True).hex()
+
+
 def _head(first_line: str, fields: dict[str, object]) -> bytes:
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE
 
 
 def _split_head(data: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = data.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+    """The header fields, named in lower case, and what follows them."""
+    head, *rest = _END_OF_HEAD.split(data, maxsplit=1)
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, b"".join(rest)

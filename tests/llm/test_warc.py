@@ -1,14 +1,23 @@
 import gzip
 import hashlib
+import io
+import shutil
 import uuid
 from random import Random
 
 import pytest
 
-from skyhex.llm.warc import plan_reads, read_index, read_pages, read_records, write_archive
-from skyhex.llm.warc_records import decode_record, encode_record, record_of
+from skyhex.llm.warc import (
+    index_archive,
+    plan_reads,
+    read_index,
+    read_pages,
+    read_records,
+    write_archive,
+)
+from skyhex.llm.warc_records import decode_record, encode_record, record_of, scan_records
 from skyhex.session import small_frame
-from tests.compare import records
+from tests.compare import assert_same_rows, records, values
 from tests.llm.texts import ODD_TEXTS, by_id, prose
 
 COLUMNS = "page_id long, url string, html string"
@@ -89,3 +98,49 @@ def test_a_changed_record_is_refused():
     changed = gzip.compress(gzip.decompress(member).replace(b"original", b"tampered"))
     with pytest.raises(ValueError, match="digest"):
         decode_record(changed)
+
+
+def foreign_record(kind, number, block, *fields):
+    """A record as other crawlers write them, made up for the test."""
+    head = ["WARC/1.0", f"warc-type:{kind}", f"WARC-Record-ID: <urn:test:{number}>", *fields]
+    head += [f"WARC-Target-URI: <https://example.org/{number}>", f"Content-Length: {len(block)}"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_an_index_is_rebuilt_from_the_files_alone(spark, archive, tmp_path):
+    shutil.copytree(archive / "records", tmp_path / "records")
+    rebuilt = index_archive(spark, str(tmp_path))
+    as_recorded = "https://example.org/%C3%BC%20x%0D%0APage-ID:%201"
+    written = read_index(spark, str(archive)).replace(URLS[2], as_recorded, "url")
+    assert_same_rows(values(rebuilt), values(written))
+
+
+def test_the_archives_of_other_crawlers_are_indexed_and_read(spark, tmp_path):
+    http, long_page = "Content-Type: application/http", Random(1).randbytes(200_000).hex()
+    written = [
+        foreign_record("warcinfo", 0, b"software: none"),
+        foreign_record("request", 1, b"GET / HTTP/1.1\r\n\r\n", http),
+        foreign_record("response", 2, b"HTTP/1.0 200 OK\nServer: caf\xe9\n\n\nna\xefve", http),
+        foreign_record("response", 3, b"HTTP/1.1 200 OK\r\n\r\n" + long_page.encode(), http),
+        foreign_record("revisit", 4, b"", "WARC-Refers-To: <urn:test:3>"),
+        foreign_record("revisit", 5, b"", "WARC-Refers-To: <urn:test:elsewhere>"),
+    ]
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "a b%20.warc.gz").write_bytes(b"".join(map(gzip.compress, written)))
+    (tmp_path / "records" / "empty.warc.gz").touch()
+    pages = records(read_pages(str(tmp_path), index_archive(spark, str(tmp_path))))
+    found = {page["url"].removeprefix("https://example.org/"): page["html"] for page in pages}
+    assert found == {"2": "\nna\ufffdve", "3": long_page, "4": long_page, "5": None}
+
+
+def test_no_files_give_an_empty_index(spark, tmp_path):
+    (tmp_path / "records").mkdir()
+    assert index_archive(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_file_that_is_cut_off_or_packed_whole_is_refused():
+    record = foreign_record("response", 1, b"text")
+    with pytest.raises(ValueError, match="cut off"):
+        list(scan_records(io.BytesIO((gzip.compress(record) * 2)[:-3])))
+    with pytest.raises(ValueError, match="member of its own"):
+        list(scan_records(io.BytesIO(gzip.compress(record * 2))))
