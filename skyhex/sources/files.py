@@ -4,12 +4,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Looked up by its whole name, the class costs one call to the JVM instead of one per package.
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Files:
     """The Hadoop file systems of a session, addressed by path."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, _PATH_CLASS)
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def absolute(self, path: str) -> str:
