@@ -1,8 +1,11 @@
 """From raw documents to training sequences: filter, deduplicate, mask secrets and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents.
+As a script, ``corpus_pipeline.py --data <folder> --output <folder>`` makes a run that can resume.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,10 @@ from skyhex.llm.jaccard_join import drop_near_copies
 from skyhex.llm.packing import pack_documents
 from skyhex.llm.plans import BYTE_BPE_FILE, read_table, tokenizer_path
 from skyhex.llm.quality_rules import drop_low_quality
+from skyhex.llm.resumable import run_stages
 from skyhex.llm.secret_scan import redact_secrets
 from skyhex.llm.staging import Scratch, stage
+from skyhex.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for step in filters:
             docs = scratch.stage(step(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    arguments = parser.parse_args()
+    for done in run_stages(build_session(), STAGES, arguments.data, arguments.output):
+        print(f"{done.name:<15}{done.n_rows:>15,} rows in {done.table}")
+
+
+if __name__ == "__main__":
+    main()
