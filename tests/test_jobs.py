@@ -1,6 +1,7 @@
 """What the batch jobs write and report, and that they can be stopped and repeated."""
 
 import json
+import shutil
 from dataclasses import replace
 from functools import partial
 
@@ -15,6 +16,7 @@ from skyhex.operators.spatial import assign_tiles
 from skyhex.plans.folder import NOW, read_table, working_copy
 from skyhex.settings import DEFAULTS
 from skyhex.sources.export_runs import ExportRuns
+from skyhex.sources.parquet import HourlyFolders
 from skyhex.sources.snapshot_documents import read_documents
 from tests.compare import assert_same_rows, select, values
 from tests.rows import at, numbered, vector
@@ -278,6 +280,25 @@ def test_repeated_exports_add_up_to_an_archive(spark, warehouse, frame, tmp_path
     assert exported == [(ts,) for ts in times[1:]]
 
 
+@pytest.mark.parametrize("restart", [0, 180])
+def test_an_export_stopped_while_swapping_an_hour_loses_nothing(
+    spark, warehouse, frame, tmp_path, monkeypatch, restart
+):
+    folder, times = tmp_path / "export", [at(minutes) for minutes in (-100, -65, -60, -5)]
+    warehouse[t.HITS].append(frame(t.HITS, *({"ts": ts} for ts in times)))
+    exports.export_recent_hits(warehouse, str(folder), at(-60))
+
+    def stop_halfway(*_: object) -> None:
+        shutil.rmtree(folder / "dt=2025-03-11" / "hour=23")
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(HourlyFolders, "replace_hours", stop_halfway)
+        exports.export_recent_hits(warehouse, str(folder), NOW)
+    exports.export_recent_hits(warehouse, str(folder), at(restart))
+    assert values(spark.read.parquet(str(folder)), "ts") == [(ts,) for ts in times]
+
+
 def test_cell_sketches_can_be_brought_up_to_date(warehouse, frame):
     def visit(*cells_and_minutes: tuple[str, int]) -> None:
         rows = ({"cell": cell, "ts": at(minutes)} for cell, minutes in cells_and_minutes)
