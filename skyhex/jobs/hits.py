@@ -44,7 +44,8 @@ def join_hourly_hits(warehouse: Warehouse, now: datetime, settings: Settings = D
     if counts["matched"]:
         warehouse.hourly_folders(HITS).append_absent(hits.with_payload(matched, history))
     if counts["appended"]:
-        stored.append(hits.with_payload(matched.where("appended"), history))
+        new = matched.where("appended").drop("appended", "summary")
+        stored.append(new, completing=lambda numbered: hits.with_payload(numbered, history))
     return report("join_hourly_hits", matched, **counts)
 
 

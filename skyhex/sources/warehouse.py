@@ -86,9 +86,20 @@ class StoredTable:
         """The highest row id that was ever stored, or 0."""
         return self._base().last_id
 
-    def append(self, rows: DataFrame) -> int:
+    def append(
+        self, rows: DataFrame, *, completing: Callable[[DataFrame], DataFrame] | None = None
+    ) -> int:
+        """Add rows.
+
+        Numbering takes a checkpoint. To keep wide columns out of it, pass narrow rows without ids,
+        and let ``completing`` add the rest once they are numbered.
+        """
         base = self._base()
-        return self._commit(base, self._with_ids(rows, base), keeping=base)
+        if completing:
+            rows = completing(numbered(rows, self.table.row_id, first=base.last_id + 1))
+        else:
+            rows = self._with_ids(rows, base)
+        return self._commit(base, rows, keeping=base)
 
     def overwrite(self, rows: DataFrame, hours: Hours | None = None) -> int:
         """Replace the whole table, or the given hours of it. Rows of other hours are added."""
