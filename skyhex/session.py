@@ -33,6 +33,9 @@ _TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Join without sorting when every partition of one side measures less than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A checkpoint keeps the size estimated for its joins, often terabytes for a few rows. Spark
+    # would scan the stored table a second time to build a Bloom filter for those few.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a key to repeat in an object; the last value counts.

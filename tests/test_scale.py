@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.analytics.monitoring import provider_usage_daily
-from skyhex.operators.keyed import lookup
+from skyhex.operators.keyed import lookup, present_in
 from skyhex.plans import catalog
 from skyhex.plans.folder import read_table
-from skyhex.session import tuned
+from skyhex.session import checkpoint, tuned
 from skyhex.settings import Settings
 from skyhex.sources.parquet import arrange_in_folders
-from skyhex.tables import BY_HOUR, WEATHER_RAW
+from skyhex.tables import BY_HOUR, HITS, WEATHER_RAW
 
 PLANS = catalog.all_plans()
 
@@ -94,6 +94,19 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(cluster_like):
     assert largest_share(lookup(rows, rows.groupBy("k").count(), "k")) < 0.1
 
 
+def test_searching_for_checkpointed_changes_scans_the_table_once(cluster_like, sample_dir):
+    stored = read_table(cluster_like, sample_dir, HITS)
+    ids = stored.select("hit_id")
+    changes = checkpoint(stored.join(ids, "hit_id").join(ids, "hit_id"))
+
+    def search() -> str:
+        return physical_plan(present_in(stored.where("ts >= '2025-03-11'"), changes, HITS.key))
+
+    assert "bloom_filter_agg" not in search()
+    cluster_like.conf.unset("spark.sql.optimizer.runtime.bloomFilter.enabled")
+    assert "bloom_filter_agg" in search()
+
+
 def test_a_busy_hour_is_written_by_many_tasks(cluster_like):
     rows = cluster_like.range(600_000, numPartitions=20).selectExpr(
         "timestamp_seconds(if(id % 2 = 0, 0, id)) AS ts", "xxhash64(id) AS value"
