@@ -4,8 +4,10 @@ An edit inserts, deletes or replaces one word. Gaps and flanks are aligned by wa
 furthest points that so many edits can reach (Ukkonen, 1985), which is linear for similar texts.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import accumulate, islice, pairwise, product
 from typing import NamedTuple
 
 from skyhex.llm.chaining import Block
@@ -29,35 +31,73 @@ class Alignment(NamedTuple):
     blocks: list[Block]
 
 
+def equal_blocks(words: Words, source: Words, seed_words: int, shift: int) -> Iterator[Block]:
+    """The runs of ``seed_words`` words or more that the source has too, by ascending start.
+
+    Of several places in the source, a run takes the nearest to the last run's ``shift``.
+    """
+    places = defaultdict(list)
+    for at, seed in enumerate(zip(*(source[n:] for n in range(seed_words)))):
+        places[seed].append(at)
+    end = 0
+    for at, seed in enumerate(zip(*(words[n:] for n in range(seed_words)))):
+        if at + seed_words > end and (known := places.get(seed)):
+            after = bisect_left(known, expected := at + shift)
+            shift = min(known[max(after - 1, 0) : after + 1], key=lambda n: abs(n - expected)) - at
+            start, end = max(at, end), _slide(words, source, at, shift)
+            yield Block(start, start + shift, end - start)
+
+
 def align_chain(
-    words: Words, source: Words, chain: Sequence[Block], min_identity: float
+    words: Words, source: Words, chain: Sequence[Block], min_identity: float, min_words: int
 ) -> Iterator[Alignment]:
-    """The passages along a chain in which at least ``min_identity`` of the words need no edit."""
+    """The passages of ``min_words`` or more along a chain, ``min_identity`` of them unedited."""
     tolerance = 1 - min_identity + 1e-9
     blocks = _grown(words, source, chain)
     gaps = [
         _edit_distance(words[one.end : two.start], source[one.source_end : two.source_start])
         for one, two in pairwise(blocks)
     ]
+    for low, high in _similar_ranges(blocks, gaps, tolerance):
+        first, last, inner = blocks[low], blocks[high - 1], sum(gaps[low : high - 1])
+        before = words[: first.start][::-1], source[: first.source_start][::-1]
+        after = words[last.end :], source[last.source_end :]
+        flanks = [(_extension(*before, tolerance), _extension(*after, tolerance))]
+        core = last.end - first.start
+        if core + sum(flank[0] for flank in flanks[0]) < min_words:
+            most = int(tolerance * min_words)
+            flanks = product(_frayed_flanks(*before, most), _frayed_flanks(*after, most))
+        fitting = [
+            (length, left, right)
+            for left, right in flanks
+            if (length := left[0] + core + right[0]) >= min_words
+            and left[2] + inner + right[2] <= tolerance * length
+        ]
+        if fitting:
+            _, left, right = max(fitting)
+            yield Alignment(
+                first.start - left[0],
+                last.end + right[0],
+                first.source_start - left[1],
+                last.source_end + right[1],
+                left[2] + inner + right[2],
+                blocks[low:high],
+            )
+
+
+def _similar_ranges(
+    blocks: Sequence[Block], gaps: Sequence[int], tolerance: float
+) -> Iterator[tuple[int, int]]:
+    """The ranges of blocks with few enough edits that lie in no longer one. They may overlap."""
+    spent = [0, *accumulate(gaps)]
     cuts = [at + 1 for at, edits in enumerate(gaps) if edits > _MAX_GAP_EDITS]
-    pending = list(pairwise([0, *cuts, len(blocks)])) if blocks else []
-    while pending:
-        low, high = pending.pop()
-        first, last, inner = blocks[low], blocks[high - 1], gaps[low : high - 1]
-        if sum(inner) > tolerance * (last.end - first.start):
-            worst = low + inner.index(max(inner)) + 1
-            pending += [(low, worst), (worst, high)]
-            continue
-        left = _extension(words[: first.start][::-1], source[: first.source_start][::-1], tolerance)
-        right = _extension(words[last.end :], source[last.source_end :], tolerance)
-        yield Alignment(
-            first.start - left[0],
-            last.end + right[0],
-            first.source_start - left[1],
-            last.source_end + right[1],
-            left[2] + sum(inner) + right[2],
-            blocks[low:high],
-        )
+    for low, high in pairwise([0, *cuts, len(blocks)]):
+        spare = (tolerance * blocks[at].end - spent[at] for at in reversed(range(low, high)))
+        most_spare, reached = list(accumulate(spare, max)), low
+        for at in range(low, high):
+            end = high - bisect_left(most_spare, tolerance * blocks[at].start - spent[at])
+            if end > reached:
+                yield at, (reached := end)
 
 
 def _grown(words: Words, source: Words, chain: Sequence[Block]) -> list[Block]:
@@ -97,6 +137,17 @@ def _extension(words: Words, source: Words, tolerance: float) -> tuple[int, int,
     return best
 
 
+def _frayed_flanks(words: Words, source: Words, most_edits: int) -> list[tuple[int, int, int]]:
+    """Extensions that end on an equal word and have no more edits than equal words."""
+    return [(0, 0, 0)] + [
+        (reach, reach + shift, edits)
+        for edits, front in enumerate(islice(_wavefronts(words, source), most_edits + 1))
+        for shift, reach in front.items()
+        if min(reach, reach + shift) > 0 and max(reach, reach + shift) >= 2 * edits
+        if words[reach - 1] == source[reach + shift - 1]
+    ]
+
+
 def _wavefronts(words: Words, source: Words) -> Iterator[dict[int, int]]:
     """For 0, 1, 2… edits, the most words that can be consumed at each shift of the source."""
     front = {0: _slide(words, source, 0, 0)}

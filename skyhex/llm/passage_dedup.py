@@ -1,8 +1,8 @@
 """Passages that a document repeats from an earlier one, word for word or with small edits.
 
-Documents are joined on shared seeds. The matches of each pair are chained, and only promising
-chains are aligned, with just the words around them. A seed is matched to its first occurrence
-alone, so a passage in a million documents makes a million pairs rather than a trillion.
+Documents are joined on shared seeds, of which every passage keeps several. The matches of each pair
+are chained, and the chains are aligned with just the words around them. A seed is matched to its
+first occurrence alone, so a passage in a million documents makes a million pairs, not a trillion.
 
 That shortcut can hide a passage whose seeds first occur in several other documents. A second pass
 closes the gap: wherever all seeds are shared but no verbatim match was found, seeds as long as a
@@ -24,6 +24,8 @@ from skyhex.llm.passage_search import WORD_BYTES, PassageSearch
 from skyhex.llm.staging import Scratch, stage
 
 _WORD = re.compile(r"\S+", re.ASCII)
+# The bytes of text whose seeds one call matches.
+_BUCKET_BYTES = 4 << 20
 _CLEANED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -67,8 +69,9 @@ def remove_repeated_passages(
 
 def _find(documents: DataFrame, search: PassageSearch) -> DataFrame:
     with Scratch(documents.sparkSession) as scratch:
-        # These seeds are nearly as large as the texts, and quicker to compute twice than to store.
-        matches = _first_occurrences(_map(documents, search.seeds, steps.SEEDS), scratch)
+        size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        n_buckets = size // _BUCKET_BYTES + 1
+        matches = scratch.stage(_first_occurrences(documents, search.seeds, n_buckets))
         own = F.collect_list(F.struct("position", "source_id", "source_position"))
         by_document = matches.groupBy("doc_id").agg(own.alias("matches"))
         chained = scratch.stage(_map(by_document, search.chains, steps.CHAINS))
@@ -86,25 +89,24 @@ def _find(documents: DataFrame, search: PassageSearch) -> DataFrame:
         verbatim = F.flatten(F.collect_list("verbatim")).alias("verbatim")
         explained = aligned.groupBy("doc_id").agg(verbatim)
         unexplained = words.join(stretches, "doc_id").join(explained, "doc_id", "left")
-        long_seeds = scratch.stage(_map(unexplained, search.long_seeds, steps.SEEDS))
-        matches = _first_occurrences(long_seeds, scratch)
+        matches = _first_occurrences(unexplained, search.long_seeds, n_buckets)
         hidden = _verbatim_runs(matches.where("doc_id != source_id"), search.min_words)
         return stage(aligned.drop("verbatim").unionByName(hidden).distinct())
 
 
-def _first_occurrences(seeds: DataFrame, scratch: Scratch) -> DataFrame:
+def _first_occurrences(rows: DataFrame, seeds_of: Callable, n_buckets: int) -> DataFrame:
     """Each occurrence of a seed that several documents have, with the place of its first."""
-    place = F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
-    shared = firsts.where("first.source_id != last").select("seed", "first.*")
-    return seeds.join(scratch.stage(shared), "seed")
+    packed = _map(rows, lambda own: steps.in_buckets(seeds_of(own), n_buckets), steps.BUCKETS)
+    schema = from_arrow_schema(steps.MATCHES)
+    return packed.groupBy("bucket").applyInArrow(steps.first_occurrences, schema)
 
 
 def _with_words(chains: DataFrame, words: DataFrame, side: str, search: PassageSearch) -> DataFrame:
     """Add one side's words along each chain and a passage's length beyond, and how many precede."""
     first, last = F.element_at("blocks", 1), F.element_at("blocks", -1)
-    skipped = F.greatest(first[f"{side}start"] - search.min_words, F.lit(0))
-    count = last[f"{side}start"] + last["length"] + search.min_words - skipped
+    beyond = search.min_words + search.max_edits
+    skipped = F.greatest(first[f"{side}start"] - beyond, F.lit(0))
+    count = last[f"{side}start"] + last["length"] + beyond - skipped
     nearby = F.substring("whole", skipped * WORD_BYTES + 1, count * WORD_BYTES)
     key = "source_id" if side else "doc_id"
     joined = chains.join(words.toDF(key, "whole"), key)

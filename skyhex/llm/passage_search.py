@@ -1,16 +1,25 @@
 """The steps of the search for repeated passages that run inside tasks."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from skyhex.llm.alignment import align_chain
-from skyhex.llm.arrays import bounds_of, ngram_hashes, run_starts, slices, utf8, word_hashes
+from skyhex.llm.alignment import align_chain, equal_blocks
+from skyhex.llm.arrays import (
+    binary_array,
+    bounds_of,
+    ngram_hashes,
+    run_starts,
+    slices,
+    utf8,
+    word_hashes,
+)
 from skyhex.llm.chaining import Block, chain_blocks, merge_seeds
 
 Batches = Iterator[pa.RecordBatch]
@@ -20,6 +29,11 @@ _BLOCKS = pa.list_(pa.struct(dict.fromkeys(Block._fields, pa.int32())))
 _PLACES = ["start", "end", "source_start", "source_end", "edits"]
 
 SEEDS = pa.schema({"seed": pa.int64(), "doc_id": pa.int64(), "position": pa.int32()})
+BUCKETS = pa.schema({"bucket": pa.int32()} | dict.fromkeys(SEEDS.names, pa.binary()))
+MATCHES = pa.schema(
+    {"doc_id": pa.int64(), "position": pa.int32()}
+    | {"source_id": pa.int64(), "source_position": pa.int32()}
+)
 WORDS = pa.schema({"doc_id": pa.int64(), "words": pa.binary()})
 CHAINS = pa.schema(
     {
@@ -41,36 +55,43 @@ WORD_BYTES = 4
 class PassageSearch:
     """What counts as a repeated passage, and how it is looked for.
 
-    A passage has at least ``min_words`` words, of which ``min_identity`` need no edit. A seed is
-    ``seed_words`` words, and of every ``window`` consecutive seeds the one with the least hash is
-    used. So two texts with ``seed_words + window - 1`` equal words in a row always share a seed.
+    A passage has at least ``min_words`` words, of which ``min_identity`` need no edit. A seed
+    starts at every word, and is so short that no spread of those edits can spoil them all.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 8
     gap_cost: float = 0.1
 
     def __post_init__(self) -> None:
-        if min(self.seed_words, self.window) < 1 or self.sure_words > self.min_words:
-            raise ValueError("A window of seeds must fit into the shortest passage.")
+        if self.min_words < 1 or not 0 < self.min_identity <= 1:
+            raise ValueError("min_identity must lie in (0, 1] and min_words be positive.")
+
+    @cached_property
+    def seed_words(self) -> int:
+        return max(n for n in range(1, self.min_words + 1) if self._unspoilt(n) > 0)
+
+    @cached_property
+    def least_seeds(self) -> int:
+        """The fewest seeds that a passage shares with its source."""
+        return self._unspoilt(self.seed_words)
+
+    @cached_property
+    def least_word_pairs(self) -> int:
+        return self._unspoilt(2)
 
     @property
-    def sure_words(self) -> int:
-        return self.seed_words + self.window - 1
+    def max_edits(self) -> int:
+        """The most edits in a passage of the least length."""
+        return self._edits_in(self.min_words)
 
     def seeds(self, batches: Batches) -> Batches:
         for batch in slices(batches):
             words = word_hashes(utf8(batch["text"]))
-            if len(words.values) >= self.sure_words:
-                hashes, rows = ngram_hashes(words.values, self.seed_words), words.row_numbers()
-                least = sliding_window_view(hashes, self.window).argmin(axis=1)
-                windows = np.flatnonzero(rows[: len(least)] == rows[self.sure_words - 1 :])
-                at = windows + least[windows]
-                at = at[run_starts(at)]
-                doc_ids = batch["doc_id"].take(rows[at])
-                yield _seed_batch(hashes[at], doc_ids, at - words.bounds[rows[at]])
+            hashes, rows = ngram_hashes(words.values, self.seed_words), words.row_numbers()
+            at = np.flatnonzero(rows[: len(hashes)] == rows[self.seed_words - 1 :])
+            doc_ids = batch["doc_id"].take(rows[at])
+            yield _seed_batch(hashes[at], doc_ids, at - words.bounds[rows[at]])
 
     def words(self, batches: Batches) -> Batches:
         """Each text as 32-bit hashes of its words, which is all that alignment needs."""
@@ -110,43 +131,65 @@ class PassageSearch:
     def passages(self, batches: Batches) -> Batches:
         """Align each chain, given the words around it in the document and in the source."""
         for batch in slices(batches, "words"):
-            found = [passage for chain in batch.to_pylist() for passage in self._align(chain)]
+            chains = batch.filter(_shared_word_pairs(batch) >= self.least_word_pairs).to_pylist()
+            found = [passage for chain in chains for passage in self._align(chain)]
             yield pa.RecordBatch.from_pylist(found, PASSAGES)
 
+    def _edits_in(self, length: int) -> int:
+        return math.floor((1 - self.min_identity + 1e-9) * length)
+
+    def _unspoilt(self, n: int) -> int:
+        """The fewest runs of ``n`` words that a passage keeps, as an edit spoils ``n`` at most.
+
+        A passage of twice the least length or more has a half that is a passage too.
+        """
+        lengths = range(self.min_words, 2 * self.min_words)
+        return min(length - n + 1 - n * self._edits_in(length) for length in lengths)
+
     def _chains_of(
         self, doc_id: int, matches: list[tuple[int, int, int]]
     ) -> Iterator[tuple[int, list[Block]]]:
+        """Even a lone seed is a chain if a passage's worth of seeds, of any source, is around."""
+        matches = [match for match in matches if match[1] != doc_id]
+        positions = [match[0] for match in matches]
         by_source: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for position, source_id, source_position in matches:
-            if source_id != doc_id:
-                known = by_source[source_id]
-                # In "ha ha ha…" one seed follows itself. No chain can use it twice.
-                if not known or known[-1][1] != source_position:
-                    known.append((position, source_position))
+        done = 0
+        for low, (first, last) in enumerate(zip(positions, positions[self.least_seeds - 1 :])):
+            if last - first < self.min_words:
+                low, done = max(low, done), low + self.least_seeds
+                for position, source_id, source_position in matches[low:done]:
+                    known = by_source[source_id]
+                    # In "ha ha ha…" one seed follows itself. No chain can use it twice.
+                    if not known or known[-1][1] != source_position:
+                        known.append((position, source_position))
         for source_id, own in by_source.items():
-            for score, chain in chain_blocks(merge_seeds(own, self.seed_words), self.gap_cost):
-                if score >= self.min_words / 4:
-                    yield source_id, chain
+            for chain in self._chained(merge_seeds(own, self.seed_words)):
+                yield source_id, chain
+
+    def _chained(self, blocks: list[Block]) -> list[list[Block]]:
+        if len(blocks) == 1:
+            return [blocks]
+        return [chain for _, chain in chain_blocks(blocks, self.gap_cost)]
 
-    def _stretches(self, positions: list[int]) -> list[tuple[int, int]]:
-        """The ranges, long enough for a passage, in which every window holds a shared seed."""
+    def _stretches(self, positions: list[int], step: int = 1) -> list[tuple[int, int]]:
+        """The ranges, long enough for a passage, whose seeds are at most ``step`` words apart."""
         steps = enumerate(pairwise(positions), 1)
-        breaks = [at for at, (before, after) in steps if after - before > self.window]
+        breaks = [at for at, (before, after) in steps if after - before > step]
         ranges = (
-            (max(positions[low] - self.window + 1, 0), positions[high - 1] + self.sure_words)
+            (positions[low], positions[high - 1] + self.seed_words)
             for low, high in pairwise([0, *breaks, len(positions)])
+            if low < high
         )
         return [(start, end) for start, end in ranges if end - start >= self.min_words]
 
     def _align(self, chain: dict) -> Iterator[dict]:
         words, source = (memoryview(chain[name]).cast("I") for name in ("words", "source_words"))
         skipped, source_skipped = chain["skipped"], chain["source_skipped"]
-        blocks = [
-            Block(block["start"] - skipped, block["source_start"] - source_skipped, block["length"])
-            for block in chain["blocks"]
-        ]
-        for found in align_chain(words, source, blocks, self.min_identity):
-            if found.end - found.start >= self.min_words:
+        first = chain["blocks"][0]
+        shift = first["source_start"] - source_skipped - first["start"] + skipped
+        # The chain lacks the seeds that first occur in a third document, so they are matched anew.
+        for blocks in self._chained(list(equal_blocks(words, source, self.seed_words, shift))):
+            for found in align_chain(words, source, blocks, self.min_identity, self.min_words):
                 whole = (block for block in found.blocks if block.length >= self.min_words)
                 yield {
                     "doc_id": chain["doc_id"],
@@ -160,6 +203,50 @@ class PassageSearch:
                 }
 
 
+def in_buckets(seeds: Batches, n_buckets: int) -> Batches:
+    """Pack each batch of seeds into a row per bucket, which shuffles far faster than a row each."""
+    for batch in filter(len, seeds):
+        buckets = (batch["seed"].to_numpy() % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        starts = np.flatnonzero(run_starts(buckets[order]))
+        bounds = np.append(starts, len(order))
+        columns = (column.to_numpy()[order] for column in batch.columns)
+        packed = [binary_array(column, bounds * column.itemsize) for column in columns]
+        yield pa.record_batch([buckets[order[starts]].astype(np.int32), *packed], schema=BUCKETS)
+
+
+def first_occurrences(bucket: pa.Table) -> pa.Table:
+    """Each occurrence of a seed that several documents have, with the place of its first."""
+    seeds, doc_ids, positions = (
+        np.frombuffer(b"".join(bucket[field.name].to_pylist()), field.type.to_pandas_dtype())
+        for field in SEEDS
+    )
+    order = np.argsort(seeds)
+    doc_ids, positions, is_new = doc_ids[order], positions[order], run_starts(seeds[order])
+    starts, which = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+    source_ids = np.minimum.reduceat(doc_ids, starts)[which]
+    in_source = np.where(doc_ids == source_ids, positions, positions.max())
+    columns = doc_ids, positions, source_ids, np.minimum.reduceat(in_source, starts)[which]
+    shared = np.flatnonzero(np.maximum.reduceat(doc_ids, starts)[which] != source_ids)
+    shared = shared[np.argsort(order[shared])]
+    return pa.table([column[shared] for column in columns], schema=MATCHES)
+
+
+def _shared_word_pairs(chains: pa.RecordBatch) -> np.ndarray:
+    """For each chain, at least as many as its pairs of adjacent words that the source has too."""
+    row_bits = np.uint64((1 << len(chains).bit_length()) - 1)
+
+    def pairs(name: str) -> np.ndarray:
+        data, bounds = utf8(chains[name])
+        rows = np.repeat(np.arange(len(chains), dtype=np.uint64), np.diff(bounds) // WORD_BYTES)
+        hashes = ngram_hashes(data.view(np.uint32).astype(np.uint64), 2)
+        return np.sort(hashes & ~row_bits | rows[:-1])
+
+    own, known = pairs("words"), np.append(pairs("source_words"), ~np.uint64(0))
+    shared = own[known[np.searchsorted(known, own)] == own]
+    return np.bincount((shared & row_bits).astype(np.int64), minlength=len(chains))
+
+
 def _seed_batch(hashes: np.ndarray, doc_ids: pa.Array, positions: np.ndarray) -> pa.RecordBatch:
     columns = [hashes.view(np.int64), doc_ids, positions.astype(np.int32)]
     return pa.record_batch(columns, schema=SEEDS)

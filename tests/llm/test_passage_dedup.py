@@ -101,3 +101,20 @@ def test_every_verbatim_repeat_is_covered_and_every_passage_is_true(spark):
         for start in range(len(own) - 49):
             if first_holder.setdefault(tuple(own[start : start + 50]), doc_id) != doc_id:
                 assert {(doc_id, at) for at in range(start, start + 50)} <= covered
+
+
+def test_short_passages_are_found_however_their_edits_are_spread(spark):
+    # The texts are made up, and their copies changed on purpose.
+    spreads = (60, 10), (100, 10), (60, 8), (200, 8), (51, 5)
+    changes = [(length, range(step - 1, length - 1, step)) for length, step in spreads]
+    changes += [(50, range(3, 40, 4)), (50, [2, 6, 10, 39, 43, 47]), (50, range(3, 44, 4))]
+    texts = []
+    for length, places in changes:
+        passage = fresh(length)
+        copy = [f"changed{at}" if at in places else word for at, word in enumerate(passage)]
+        texts += [" ".join(fresh(70) + words + fresh(70)) for words in (passage, copy)]
+    found = by_id(remove_repeated_passages(corpus(spark, texts)))
+    removed = [found[n]["removed_words"] for n in range(len(texts))]
+    # The last copy has one edit too many.
+    assert removed[1::2] == [length for length, _ in changes[:-1]] + [0]
+    assert not any(removed[::2])
