@@ -4,9 +4,15 @@ Documents are joined on shared seeds, of which every passage keeps several. The
 are chained, and the chains are aligned with just the words around them. A seed is matched to its
 first occurrence alone, so a passage in a million documents makes a million pairs, not a trillion.
 
-That shortcut can hide a passage whose seeds first occur in several other documents. A second pass
-closes the gap: wherever all seeds are shared but no verbatim match was found, seeds as long as a
-whole passage are joined. So every verbatim repeat of ``min_words`` words is found.
+That shortcut can hide a passage whose seeds all first occur in other documents. So a second pass
+pools the unexplained *patchworks*: a passage's length of repeated words, with breaks no longer than
+the edits that it may have. Seeds still uncut meet their first occurrence in the pool, and the
+rarest seeds of a patchwork meet all their earlier ones there, which is quadratic in their number.
+A source stays hidden only if it is no such patchwork, or if it is not first in the pool either and
+what it shares with the copy is too broken to be one.
+
+Lastly, wherever all seeds are shared but no verbatim match was found, seeds as long as a whole
+passage are joined. So every verbatim repeat of ``min_words`` words is found.
 """
 
 import re
@@ -68,30 +74,30 @@ def remove_repeated_passages(
 
 
 def _find(documents: DataFrame, search: PassageSearch) -> DataFrame:
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = size // _BUCKET_BYTES + 1
     with Scratch(documents.sparkSession) as scratch:
-        size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_buckets = size // _BUCKET_BYTES + 1
-        matches = scratch.stage(_first_occurrences(documents, search.seeds, n_buckets))
-        own = F.collect_list(F.struct("position", "source_id", "source_position"))
-        by_document = matches.groupBy("doc_id").agg(own.alias("matches"))
-        chained = scratch.stage(_map(by_document, search.chains, steps.CHAINS))
-        chains = chained.select("doc_id", F.inline("chains"))
-        stretches = chained.where(F.size("stretches") > 0).select("doc_id", "stretches")
-
-        ends = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-        involved = scratch.stage(ends.union(stretches.select("doc_id")).distinct())
-        words = scratch.stage(
-            _map(join_by_id(documents, involved, "left_semi"), search.words, steps.WORDS)
+        with Scratch(documents.sparkSession) as bulky:
+            matches = bulky.stage(_first_occurrences(documents, search.seeds, n_buckets))
+            chained = scratch.stage(_chained(matches, search))
+        involved = join_by_id(documents, chained.select("doc_id"), "left_semi")
+        words = scratch.stage(_map(involved, search.words, steps.WORDS))
+        aligned = scratch.stage(_aligned(chained, words, search))
+
+        explained = aligned.groupBy("doc_id").agg(
+            F.flatten(F.collect_list("verbatim")).alias("verbatim"),
+            F.collect_set(F.struct("start", "end")).alias("found"),
         )
-        around = _with_words(_with_words(chains, words, "", search), words, "source_", search)
-        aligned = scratch.stage(_map(around, search.passages, steps.PASSAGES))
+        ranges = scratch.stage(join_by_id(chained.drop("chains"), explained, "left"))
+        left = join_by_id(words, ranges, "inner")
+        seeds = scratch.stage(_map(left, search.open_seeds, steps.OPEN_SEEDS))
+        rechained = scratch.stage(_chained(_pool_matches(seeds, search, scratch), search))
+        fuzzy = aligned.union(scratch.stage(_aligned(rechained, words, search))).drop("verbatim")
 
-        verbatim = F.flatten(F.collect_list("verbatim")).alias("verbatim")
-        explained = aligned.groupBy("doc_id").agg(verbatim)
-        unexplained = words.join(stretches, "doc_id").join(explained, "doc_id", "left")
+        unexplained = left.where(F.size("stretches") > 0)
         matches = _first_occurrences(unexplained, search.long_seeds, n_buckets)
         hidden = _verbatim_runs(matches.where("doc_id != source_id"), search.min_words)
-        return stage(aligned.drop("verbatim").unionByName(hidden).distinct())
+        return stage(fuzzy.unionByName(hidden).distinct())
 
 
 def _first_occurrences(rows: DataFrame, seeds_of: Callable, n_buckets: int) -> DataFrame:
@@ -101,6 +107,32 @@ def _first_occurrences(rows: DataFrame, seeds_of: Callable, n_buckets: int) -> D
     return packed.groupBy("bucket").applyInArrow(steps.first_occurrences, schema)
 
 
+def _pool_matches(seeds: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """Match the asking seeds to their first pooled occurrence, and the probes to all earlier."""
+    pooled = seeds.where("pooled").groupBy("seed", F.col("doc_id").alias("source_id"))
+    pool = scratch.stage(pooled.agg(F.min("position").alias("source_position")))
+    first = F.min(F.struct("source_id", "source_position")).alias("first")
+    firsts = scratch.stage(pool.groupBy("seed").agg(first, F.count("*").alias("uses")))
+    asking = seeds.where("asks").join(firsts.hint("merge"), "seed").select("*", "first.*")
+    to_first = scratch.stage(asking.where("source_id < doc_id").drop("first"))
+
+    own = F.collect_list(F.struct("uses", "position", "seed")).alias("seeds")
+    probes = _map(to_first.where("pooled").groupBy("doc_id").agg(own), search.probes, steps.SEEDS)
+    to_all = scratch.stage(probes).join(pool.hint("merge"), "seed").where("source_id < doc_id")
+    return to_first.select(steps.MATCHES.names).union(to_all.select(steps.MATCHES.names))
+
+
+def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
+    own = F.collect_list(F.struct("position", "source_id", "source_position")).alias("matches")
+    return _map(matches.groupBy("doc_id").agg(own), search.chains, steps.CHAINS)
+
+
+def _aligned(chained: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    chains = chained.select("doc_id", F.inline("chains"))
+    around = _with_words(_with_words(chains, words, "", search), words, "source_", search)
+    return _map(around, search.passages, steps.PASSAGES)
+
+
 def _with_words(chains: DataFrame, words: DataFrame, side: str, search: PassageSearch) -> DataFrame:
     """Add one side's words along each chain and a passage's length beyond, and how many precede."""
     first, last = F.element_at("blocks", 1), F.element_at("blocks", -1)

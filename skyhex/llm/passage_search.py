@@ -1,11 +1,12 @@
 """The steps of the search for repeated passages that run inside tasks."""
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ _BLOCKS = pa.list_(pa.struct(dict.fromkeys(Block._fields, pa.int32())))
 _PLACES = ["start", "end", "source_start", "source_end", "edits"]
 
 SEEDS = pa.schema({"seed": pa.int64(), "doc_id": pa.int64(), "position": pa.int32()})
+OPEN_SEEDS = SEEDS.append(pa.field("pooled", pa.bool_())).append(pa.field("asks", pa.bool_()))
 BUCKETS = pa.schema({"bucket": pa.int32()} | dict.fromkeys(SEEDS.names, pa.binary()))
 MATCHES = pa.schema(
     {"doc_id": pa.int64(), "position": pa.int32()}
@@ -40,6 +42,7 @@ CHAINS = pa.schema(
         "doc_id": pa.int64(),
         "chains": pa.list_(pa.struct({"source_id": pa.int64(), "blocks": _BLOCKS})),
         "stretches": _RANGES,
+        "repeated": _RANGES,
     }
 )
 PASSAGES = pa.schema(
@@ -121,12 +124,44 @@ class PassageSearch:
         for batch in batches:
             columns = [field.to_numpy() for field in batch["matches"].flatten().flatten()]
             bounds = bounds_of(batch["matches"].value_lengths().to_numpy()).tolist()
-            chains, stretches = [], []
+            chains, stretches, repeated = [], [], []
             for doc_id, (low, high) in zip(batch["doc_id"].to_pylist(), pairwise(bounds)):
                 matches = sorted(zip(*(column[low:high].tolist() for column in columns)))
                 chains.append(list(self._chains_of(doc_id, matches)))
-                stretches.append(self._stretches([match[0] for match in matches]))
-            yield pa.record_batch([batch["doc_id"], chains, stretches], schema=CHAINS)
+                shared = self._runs([match[0] for match in matches])
+                stretches.append([run for run in shared if run[1] - run[0] >= self.min_words])
+                repeated.append(self._runs([match[0] for match in matches if match[1] != doc_id]))
+            yield pa.record_batch([batch["doc_id"], chains, stretches, repeated], schema=CHAINS)
+
+    def open_seeds(self, batches: Batches) -> Batches:
+        """The ``repeated`` seeds that may still belong to a passage besides those ``found``.
+
+        A seed is ``pooled`` if it lies in a patchwork that no single found passage holds, and it
+        ``asks`` for a source if it, or the patchwork around it, has a repeated word still uncut.
+        """
+        for batch in slices(batches, "words"):
+            data, bounds = utf8(batch["words"])
+            words, bounds = data.view(np.uint32), bounds // WORD_BYTES
+            ranges = zip(batch["repeated"].to_pylist(), batch["found"].to_pylist())
+            flags = [self._open(n, *own) for n, own in zip(np.diff(bounds).tolist(), ranges)]
+            pooled, asks = map(np.concatenate, zip(*flags))
+            at = np.flatnonzero(pooled | asks)
+            rows = np.searchsorted(bounds, at, "right") - 1
+            hashes = ngram_hashes(words.astype(np.uint64), self.seed_words)
+            seeds = _seed_batch(hashes[at], batch["doc_id"].take(rows), at - bounds[rows])
+            yield pa.record_batch([*seeds.columns, pooled[at], asks[at]], schema=OPEN_SEEDS)
+
+    def probes(self, batches: Batches) -> Batches:
+        """The rarest of each document's ``seeds``: so many that the rest form no patchwork."""
+        for batch in batches:
+            uses, positions, seeds = (own.to_numpy() for own in batch["seeds"].flatten().flatten())
+            bounds = bounds_of(batch["seeds"].value_lengths().to_numpy())
+            at = []
+            for low, high in pairwise(bounds.tolist()):
+                order = low + np.lexsort((positions[low:high], -uses[low:high]))
+                at.extend(compress(order, self._completing(positions[order].tolist())))
+            rows = np.searchsorted(bounds, at, "right") - 1
+            yield _seed_batch(seeds[at], batch["doc_id"].take(rows), positions[at])
 
     def passages(self, batches: Batches) -> Batches:
         """Align each chain, given the words around it in the document and in the source."""
@@ -171,16 +206,48 @@ class PassageSearch:
             return [blocks]
         return [chain for _, chain in chain_blocks(blocks, self.gap_cost)]
 
-    def _stretches(self, positions: list[int], step: int = 1) -> list[tuple[int, int]]:
-        """The ranges, long enough for a passage, whose seeds are at most ``step`` words apart."""
+    def _runs(self, positions: list[int]) -> list[tuple[int, int]]:
+        """The ranges of words that consecutive seeds cover."""
         steps = enumerate(pairwise(positions), 1)
-        breaks = [at for at, (before, after) in steps if after - before > step]
-        ranges = (
+        breaks = [at for at, (before, after) in steps if after - before > 1]
+        return [
             (positions[low], positions[high - 1] + self.seed_words)
             for low, high in pairwise([0, *breaks, len(positions)])
             if low < high
-        )
-        return [(start, end) for start, end in ranges if end - start >= self.min_words]
+        ]
+
+    def _open(
+        self, n_words: int, repeated: list[dict], found: list[dict] | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        patchworks: list[dict] = []
+        for run in repeated:
+            if patchworks and run["start"] - patchworks[-1]["end"] <= self.max_edits:
+                patchworks[-1]["end"] = run["end"]
+            else:
+                patchworks.append(dict(run))
+        seeds = _starts_within(repeated, self.seed_words, n_words)
+        uncut = seeds & ~_starts_within(found, self.seed_words, n_words)
+        windows = _starts_within(patchworks, self.min_words, n_words)
+        windows &= ~_starts_within(found, self.min_words, n_words)
+        if not windows.any():
+            return windows, uncut
+        reach = self.min_words - self.seed_words
+        pooled = seeds & (np.convolve(windows, np.ones(reach + 1))[:n_words] > 0)
+        near_uncut = np.convolve(uncut, np.ones(2 * reach + 1))[reach : reach + n_words] > 0
+        return pooled, uncut | pooled & near_uncut
+
+    def _completing(self, positions: list[int]) -> Iterator[bool]:
+        """Whether each seed would complete a patchwork with the earlier ones that did not."""
+        starts: list[int] = []
+        ends: list[int] = []
+        for start in positions:
+            end = start + self.seed_words
+            low = bisect_left(ends, start - self.max_edits)
+            high = bisect_left(starts, end + self.max_edits + 1)
+            start, end = min([start, *starts[low:high]]), max([end, *ends[low:high]])
+            if end - start < self.min_words:
+                starts[low:high], ends[low:high] = [start], [end]
+            yield end - start >= self.min_words
 
     def _align(self, chain: dict) -> Iterator[dict]:
         words, source = (memoryview(chain[name]).cast("I") for name in ("words", "source_words"))
@@ -232,6 +299,15 @@ def first_occurrences(bucket: pa.Table) -> pa.Table:
     return pa.table([column[shared] for column in columns], schema=MATCHES)
 
 
+def _starts_within(ranges: list[dict] | None, length: int, n_words: int) -> np.ndarray:
+    """A mask of the places from which ``length`` words lie inside one of the ranges."""
+    inside = np.zeros(n_words, bool)
+    for own in ranges or ():
+        if own["end"] - own["start"] >= length:
+            inside[own["start"] : own["end"] - length + 1] = True
+    return inside
+
+
 def _shared_word_pairs(chains: pa.RecordBatch) -> np.ndarray:
     """For each chain, at least as many as its pairs of adjacent words that the source has too."""
     row_bits = np.uint64((1 << len(chains).bit_length()) - 1)

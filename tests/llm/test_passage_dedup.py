@@ -118,3 +118,17 @@ def test_short_passages_are_found_however_their_edits_are_spread(spark):
     # The last copy has one edit too many.
     assert removed[1::2] == [length for length, _ in changes[:-1]] + [0]
     assert not any(removed[::2])
+
+
+def test_an_edited_copy_is_found_when_its_parts_first_occur_elsewhere(spark):
+    # The texts are made up, and their copies changed on purpose.
+    texts = [list(SCENE[name]) for name in ("first_half", "second_half", "whole", "whole_again")]
+    texts[3][15 + 32] = "changed"
+    # Here each half is a frequent line, which other documents set beside other frequent lines.
+    passage, lines = fresh(64), [fresh(30) for _ in range(6)]
+    halves = [passage[:36], passage[28:]]
+    texts += halves + lines + [halves[n % 2] + line for n, line in enumerate(lines)]
+    texts += [passage, passage[:32] + ["changed"] + passage[33:]]
+    found = by_id(remove_repeated_passages(corpus(spark, map(" ".join, texts))))
+    cut = {n: (own["source_ids"], own["removed_words"]) for n, own in found.items() if own["spans"]}
+    assert cut == {3: ([2], 64), len(texts) - 1: ([len(texts) - 2], 64)}
