@@ -58,8 +58,11 @@ RULES = (
     *BASE_RULES,
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\s\S]{16,8000}?"
-        r"-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\s\S]{16,}?"
+        r"-----END [A-Z ]{0,20}PRIVATE KEY-----)"
+        # If one block has no end, no later one has. Skipping them all keeps the scan linear.
+        r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\s\S]*",
+        group=1,
     ),
     SecretRule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),

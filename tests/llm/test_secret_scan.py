@@ -110,3 +110,15 @@ def test_overlapping_secrets_share_one_mask(spark):
     found = by_id(redact_secrets(corpus(spark, texts)))
     assert found[0]["text"] == "é token='[REDACTED]' and [REDACTED]"
     assert [found[n]["text"] for n in (1, 2)] == texts[1:]
+
+
+def test_private_keys_of_any_length_are_masked(spark):
+    # The keys are made up for the test, and some are cut off on purpose.
+    begin, _, end = SAMPLES["private_key"].split("\n")
+    keys = ["\n".join([begin, "DEK-Info: X-CBC", *["Z" * 64] * n, end]) for n in (200, 20_000)]
+    keys.append(f"{begin}\n{'Z' * 64}\n{SAMPLES['private_key']}")
+    unclosed = end + f"\n{begin}" * 50_000
+    texts = [*(f"one {key} two {key} three" for key in keys), unclosed]
+    found = by_id(redact_secrets(corpus(spark, texts)))
+    assert {found[n]["text"] for n in range(3)} == {"one [REDACTED] two [REDACTED] three"}
+    assert found[3]["text"] == unclosed
