@@ -66,7 +66,10 @@ links AS MATERIALIZED (
 reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
-    SELECT doc_id, other FROM reach JOIN links ON one = reached)
-SELECT doc_id, n_shingles, min(reached) AS component_id
-FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+    SELECT doc_id, other FROM reach JOIN links ON one = reached),
+partners AS (
+    SELECT doc_id, count(other) AS n_links
+    FROM documents LEFT JOIN links ON one = doc_id AND other != doc_id GROUP BY doc_id)
+SELECT doc_id, n_shingles, min(reached) AS component_id, n_links
+FROM sizes JOIN reach USING (doc_id) JOIN partners USING (doc_id) GROUP BY ALL
 """

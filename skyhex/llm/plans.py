@@ -86,8 +86,8 @@ def sampled_segmentations(
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its group of near copies: five-word shingles, similarity 0.8."""
-    return near_copy_components(read_table(spark, data_dir, "documents"))
+    """Every document's group of near copies and its links: five-word shingles, similarity 0.8."""
+    return near_copy_components(read_table(spark, data_dir, "documents"), count_links=True)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

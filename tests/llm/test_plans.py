@@ -49,6 +49,14 @@ def test_rule_verdicts_agree_with_the_labels(spark, sample_dir):
     assert sum(row["kept"] == row["quality"] for row in rows) >= 0.99 * len(rows) > 0
 
 
+def test_near_copy_groups_count_each_documents_links(spark, tmp_path):
+    text, other = prose(Random(1), 200), prose(Random(2), 200)
+    documents = corpus(spark, [text, text, text + " More.", other, None])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(plans.near_copy_groups(spark, str(tmp_path)))
+    assert [found[n]["n_links"] for n in range(5)] == [2, 2, 2, 0, 0]
+
+
 def test_findings_list_all_spans_and_digest_the_base_ones(spark, tmp_path):
     # The credentials are made up for the test.
     documents = corpus(spark, [f"token={'ab' * 12} xoxb-{'x' * 10}"])
