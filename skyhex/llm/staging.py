@@ -5,7 +5,7 @@ known size, so Spark broadcasts it only if it is small, and otherwise can split
 many tasks, which it cannot do when one side is still an aggregation.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 from typing import Any, Self
@@ -21,12 +21,12 @@ _WHILE_WRITING = {
 }
 
 
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once, into a new table that stays, and read them from there."""
+def stage(rows: DataFrame, path: str | None = None, *, by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once, into a new table with folders ``by`` some columns, and read that."""
     spark = rows.sparkSession
     path = path or new_folder(spark, "staged")
     with _defaults(spark, _WHILE_WRITING):
-        rows.write.parquet(path)
+        rows.write.partitionBy(*by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -37,15 +37,27 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
         self._numbers = count()
+        self._paths: dict[DataFrame, str] = {}
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        return stage(rows, f"{self._folder}/{next(self._numbers)}")
+    def stage(self, rows: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
+        path = f"{self._folder}/{next(self._numbers)}"
+        staged = stage(rows, path, by=by)
+        self._paths[staged] = path
+        return staged
+
+    def discard(self, *staged: DataFrame) -> None:
+        """Remove some of the tables early."""
+        for rows in staged:
+            self._remove(self._paths.pop(rows))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        self._remove(self._folder)
+
+    def _remove(self, path: str) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
