@@ -17,6 +17,9 @@ PLANS = (
     plans.packed_sequences,
     plans.sampled_segmentations,
     plans.archived_pages,
+    plans.main_texts,
+    plans.collocations,
+    plans.embedding_clusters,
 )
 
 

@@ -73,3 +73,34 @@ partners AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id, n_links
 FROM sizes JOIN reach USING (doc_id) JOIN partners USING (doc_id) GROUP BY ALL
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w
+    FROM documents, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS own(piece)),
+totals AS (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS w, count(*) AS f FROM (
+        SELECT lang, unnest([array_to_string(w[i : i + k - 1], ' ')
+                             FOR i IN range(1, len(w) - k + 2)]) AS phrase
+        FROM pieces, range(1, 4) AS lengths(k))
+    GROUP BY lang, phrase HAVING f >= 10),
+absorbed AS (
+    SELECT short.lang, short.phrase
+    FROM (SELECT lang, f, unnest([w[1:2], w[2:3]]) AS w FROM counts WHERE len(w) = 3) AS longer
+    JOIN counts AS short USING (lang, w) WHERE 100 * longer.f >= 50 * short.f),
+scored AS (
+    SELECT whole.lang, whole.phrase, whole.f AS a, head.f AS l, rest.f AS r,
+           (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(w))) AS k
+          FROM counts ANTI JOIN absorbed USING (lang, phrase)) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.w = whole.w[:k]
+    JOIN counts AS rest ON rest.lang = whole.lang AND rest.w = whole.w[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""

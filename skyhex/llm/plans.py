@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from skyhex.llm import warc
 from skyhex.llm.boilerplate import remove_boilerplate
+from skyhex.llm.clustering import cluster_vectors
+from skyhex.llm.collocations import mine_collocations
 from skyhex.llm.exact_dedup import group_copies
 from skyhex.llm.jaccard_join import near_copy_components
+from skyhex.llm.main_text import extract_main_text
 from skyhex.llm.packing import cut_pieces, fill_buckets
 from skyhex.llm.passage_dedup import remove_repeated_passages
 from skyhex.llm.quality_ranking import classify_quality
@@ -107,3 +110,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two or three words that occur ten times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's place among 40 clusters after five rounds, in exact integers."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings")).drop("centroid")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article as plain text, without its host's template."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))

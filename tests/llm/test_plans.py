@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows, records, values
 from tests.llm.test_odd_input import CLASHING
 from tests.llm.texts import by_id, corpus, junk, prose
 
-STATED = ["archived_pages", "exact_copy_groups", "near_copy_groups", "texts_without_boilerplate"]
+STATED = [name.lower() for name in vars(plain_sql) if name.isupper()]
 
 
 @pytest.mark.side_by_side
