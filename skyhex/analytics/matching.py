@@ -9,7 +9,7 @@ from skyhex.curation.hits import weather_as_of
 from skyhex.curation.states import distinct_states
 from skyhex.curation.weather import fresh_fields, observations
 from skyhex.functions import clock
-from skyhex.functions.grid import with_adjacent_cells
+from skyhex.operators.grids import EQUAL_AREA, Grid
 from skyhex.operators.keyed import first_per_key, lookup, with_presence
 from skyhex.operators.ranking import with_share
 from skyhex.settings import DEFAULTS, Settings
@@ -72,12 +72,12 @@ def compare_weather_joins(
 
 
 def neighbour_weather(
-    states: DataFrame, history: DataFrame, settings: Settings = DEFAULTS
+    states: DataFrame, history: DataFrame, settings: Settings = DEFAULTS, grid: Grid = EQUAL_AREA
 ) -> DataFrame:
     """Each state with the nearest weather of its cell or, failing that, ``borrowed`` next door."""
     history = history.where(F.col("weather").isNotNull())
     observed = observations(history)
-    lent = with_adjacent_cells(observed, "neighbour", include_own=False).select(
+    lent = grid.with_neighbours(observed, "neighbour").select(
         "history_id", F.col("neighbour").alias("cell"), "fetched_at"
     )
     own = weather_as_of(observed.select(lent.columns), settings.match_tolerance)

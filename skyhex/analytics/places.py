@@ -10,8 +10,8 @@ from skyhex.curation.weather import fresh_fields
 from skyhex.functions import clock
 from skyhex.functions.geo import is_valid_position
 from skyhex.functions.grid import with_adjacent_cells, with_cell, with_center
-from skyhex.operators.h3 import with_h3_cell, with_h3_center
-from skyhex.operators.keyed import lookup
+from skyhex.operators.h3 import with_h3_cell, with_h3_center, with_h3_neighbours
+from skyhex.operators.keyed import lookup, with_presence
 from skyhex.operators.spatial import nearest_place
 from skyhex.settings import DEFAULTS, Settings
 
@@ -40,6 +40,19 @@ def standard_cell_centers(documents: DataFrame, states: DataFrame) -> DataFrame:
     return with_h3_center(counts, "h3_res6").select("h3_res6", "lat", "lon", "n_cities", "n_states")
 
 
+def occupied_standard_cells(documents: DataFrame, states: DataFrame) -> DataFrame:
+    """The H3 cells of resolution 6, ``h3_res6``, in which a city document or a state lies."""
+    positions = documents.select("coord.lat", "coord.lon").union(states.select("lat", "lon"))
+    return with_h3_cell(positions.where(is_valid_position()), "h3_res6").select("h3_res6").distinct()
+
+
+def standard_cell_neighbours(origins: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Each distinct ``h3_res6`` with every ``neighbor``, and whether that is among the occupied."""
+    pairs = with_h3_neighbours(origins.select("h3_res6").distinct(), "h3_res6", "neighbor")
+    known = occupied.select(F.col("h3_res6").alias("neighbor"))
+    return with_presence(pairs, known, "neighbor", "neighbor_occupied")
+
+
 def city_weather_traffic(
     cities: DataFrame,
     current: DataFrame,

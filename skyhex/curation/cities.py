@@ -5,10 +5,10 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhex.functions.grid import with_cell
 from skyhex.functions.json_text import json_integer, json_number, json_string, member
 from skyhex.functions.values import decimal_number
 from skyhex.operators.documents import Document
+from skyhex.operators.grids import EQUAL_AREA, Grid
 from skyhex.operators.keyed import first_per_key, lookup
 from skyhex.sources.json_arrays import array_objects
 
@@ -37,6 +37,7 @@ def parse_city_files(files: DataFrame) -> DataFrame:
         "file_id",
         "file_name",
         "pos",
+        *{"first_pos"}.intersection(files.columns),
         "readable",
         F.coalesce(json_integer(document["_id"]), json_integer(document["id"])).alias("doc_id"),
         json_integer(document["id"]).alias("id"),
@@ -102,14 +103,14 @@ def city_changes(documents: DataFrame, country: str) -> DataFrame:
     return first_per_key(cities.where(F.col("city_id").isNotNull()), "city_id", F.desc("doc_id"))
 
 
-def with_recomputed_cells(cities: DataFrame) -> DataFrame:
+def with_recomputed_cells(cities: DataFrame, grid: Grid = EQUAL_AREA) -> DataFrame:
     """Put each ``valid`` city in the cell of its position, and tell whether that ``changed`` it.
 
     A city without a valid position keeps the cell it had.
     """
     cell = F.coalesce("computed", "cell")
     flags = {"valid": F.col("computed").isNotNull(), "changed": ~cell.eqNullSafe(F.col("cell"))}
-    return with_cell(cities, "computed").withColumns(flags | {"cell": cell}).drop("computed")
+    return grid.with_cell(cities, "computed").withColumns(flags | {"cell": cell}).drop("computed")
 
 
 def city_cells(indexed: DataFrame) -> DataFrame:

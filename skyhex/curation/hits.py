@@ -9,9 +9,9 @@ from skyhex.curation.states import distinct_states, flatten_objects
 from skyhex.curation.weather import fresh_weather, observations
 from skyhex.functions import clock
 from skyhex.functions.geo import is_valid_position
-from skyhex.functions.grid import with_cell
 from skyhex.functions.values import clean_callsign, last_known
 from skyhex.operators.asof import AsOf
+from skyhex.operators.grids import EQUAL_AREA, Grid
 from skyhex.operators.keyed import present_in
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.tables import HITS
@@ -47,6 +47,13 @@ def nearest_weather(
     return matched.withColumnRenamed("fetched_at", "weather_ts")
 
 
+def nearest_first() -> list[Column]:
+    """The order in which :func:`nearest_weather` prefers the observations of one state."""
+    is_past = F.col("weather_ts") <= F.col("ts")
+    gap = F.abs(clock.micros_between("ts", "weather_ts"))
+    return [gap, F.col("weather_ts"), F.when(is_past, F.col("history_id")).desc(), F.col("history_id")]
+
+
 def with_payload(matches: DataFrame, history: DataFrame) -> DataFrame:
     """Fetch each match's ``weather`` by ``history_id``. Doing this last keeps the match narrow."""
     return matches.join(history.select("history_id", "weather"), "history_id")
@@ -64,23 +71,31 @@ def recent_hits(
 
 
 def current_weather_hits(
-    snapshots: DataFrame, current: DataFrame, now: datetime, settings: Settings = DEFAULTS
+    snapshots: DataFrame,
+    current: DataFrame,
+    now: datetime,
+    settings: Settings = DEFAULTS,
+    grid: Grid = EQUAL_AREA,
 ) -> DataFrame:
     """One hit per aircraft, time and cell of the region snapshots where the weather is fresh.
 
     Freshness is measured from ``now``, whatever the age of the snapshot. An aircraft listed more
     than once has its last position and its last callsign that is not blank.
     """
-    return traced_hits(snapshots, current, now, settings).drop(*TRACES)
+    return traced_hits(snapshots, current, now, settings, grid).drop(*TRACES)
 
 
 def traced_hits(
-    snapshots: DataFrame, current: DataFrame, now: datetime, settings: Settings = DEFAULTS
+    snapshots: DataFrame,
+    current: DataFrame,
+    now: datetime,
+    settings: Settings = DEFAULTS,
+    grid: Grid = EQUAL_AREA,
 ) -> DataFrame:
     """:func:`current_weather_hits` with the ``TRACES`` of each hit."""
     listed = F.struct("snapshot_id", "pos")
     identified = F.col("icao24").isNotNull() & F.col("ts").isNotNull()
-    states = with_cell(flatten_objects(snapshots).where(identified & is_valid_position()))
+    states = grid.with_cell(flatten_objects(snapshots).where(identified & is_valid_position()))
     traces = {"position_from": listed, "callsign_from": F.when(F.isnotnull("callsign"), listed)}
     latest = states.withColumns(traces).groupBy(*HITS.key).agg(*_last_listed())
     fresh = fresh_weather(current, now, settings.current_max_age)
@@ -128,10 +143,8 @@ def as_upserts(hits: DataFrame, stored: DataFrame) -> DataFrame:
 def compacted_hits(hits: DataFrame) -> DataFrame:
     """The hits as if each had been upserted in turn: one per key, with ``n_rows`` behind it.
 
-    The first gives the id and position, the last the weather, even if null or older. A hit has not
-    ``changed`` if it was alone and its callsign clean.
+    The first gives the id and position, the last the weather, even if null or older.
     """
-    untidy = ~clean_callsign("callsign").eqNullSafe(F.col("callsign"))
     return (
         hits.groupBy(*HITS.key)
         .agg(
@@ -139,9 +152,8 @@ def compacted_hits(hits: DataFrame) -> DataFrame:
             last_known(clean_callsign("callsign"), "hit_id").alias("callsign"),
             F.max_by(F.struct("weather_ts", "weather"), "hit_id").alias("last"),
             F.count("*").alias("n_rows"),
-            ((F.count("*") > 1) | F.bool_or(untidy)).alias("changed"),
         )
-        .select("first.*", *HITS.key, "callsign", "last.*", "n_rows", "changed")
+        .select("first.*", *HITS.key, "callsign", "last.*", "n_rows")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyhex.functions import clock
 from skyhex.functions.grid import with_center
 from skyhex.functions.payload import with_payload_fields
+from skyhex.operators.grids import Grid
 from skyhex.operators.h3 import with_h3_center
 from skyhex.operators.keyed import first_per_key, lookup, present_in
 from skyhex.operators.ranking import top, with_place
@@ -115,12 +116,16 @@ def traffic_requests(visits: DataFrame, earlier: DataFrame, pause: timedelta) ->
 
 
 def answers(
-    cells: DataFrame, responses: DataFrame, now: datetime, units: str = "standard"
+    cells: DataFrame,
+    responses: DataFrame,
+    now: datetime,
+    units: str = "standard",
+    grid: Grid | None = None,
 ) -> DataFrame:
     """Each requested cell's latest response, in the envelope of a raw weather row.
 
     ``failure`` is null for a success, else ``no_answer``, ``timeout``, ``http_<status>`` or
-    ``bad_payload``.
+    ``bad_payload``. Naming the cells' ``grid`` saves trying both for their centres.
     """
     latest = first_per_key(present_in(responses, cells, "cell"), "cell", F.desc("response_id"))
     checked = with_payload_fields(latest, "parsed", payload="body")
@@ -138,7 +143,7 @@ def answers(
         F.col("body").alias("payload"),
         failure.alias("failure"),
     )
-    return with_request_point(envelopes)
+    return grid.with_center(envelopes) if grid else with_request_point(envelopes)
 
 
 def with_request_point(rows: DataFrame) -> DataFrame:

@@ -2,30 +2,21 @@
 
 from collections.abc import Collection
 from datetime import datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.functions import clock
-from skyhex.functions.geo import is_valid_position
+from skyhex.functions.geo import Box, is_valid_position
 from skyhex.functions.grid import with_cell
 from skyhex.functions.values import clean_callsign, decimal_number
 from skyhex.functions.vectors import read_vector, slot, state_as_vector
+from skyhex.operators.grids import EQUAL_AREA, Grid
 from skyhex.operators.keyed import first_per_key, present_in, top_per_key
 from skyhex.operators.spatial import assign_tiles
 from skyhex.tables import STATE_VALUES, STATES
 
 
-class Box(NamedTuple):
-    """A bounding box, bounds included. It applies only if all four are given."""
-
-    lat_min: float | None = None
-    lon_min: float | None = None
-    lat_max: float | None = None
-    lon_max: float | None = None
-
-
 def list_length() -> Column:
     """The length of a snapshot's ``states``; 0 for a null list."""
     return F.coalesce(F.array_size("states"), F.lit(0))
@@ -43,7 +34,7 @@ def snapshots_since(snapshots: DataFrame, start: datetime) -> DataFrame:
     return snapshots.where(F.col("epoch_s") >= first_second)
 
 
-def flatten_vectors(snapshots: DataFrame) -> DataFrame:
+def flatten_vectors(snapshots: DataFrame, grid: Grid = EQUAL_AREA) -> DataFrame:
     """One typed state per vector of the tile snapshots, with its ``snapshot_id`` and ``pos``.
 
     Its time is the snapshot's. Nothing is left out: unreadable fields are null, and so is the
@@ -51,29 +42,36 @@ def flatten_vectors(snapshots: DataFrame) -> DataFrame:
     """
     time = clock.from_epoch_seconds("epoch_s").alias("ts")
     vectors = snapshots.select("*", time, F.posexplode("states").alias("pos", "vector"))
-    typed = with_cell(vectors.withColumns(read_vector("vector")))
+    typed = grid.with_cell(vectors.withColumns(read_vector("vector")))
     return typed.select("snapshot_id", "pos", *STATES.key, *STATE_VALUES)
 
 
-def _keyed_vectors(snapshots: DataFrame) -> DataFrame:
+def _keyed_vectors(snapshots: DataFrame, grid: Grid) -> DataFrame:
     timed = snapshots.where(clock.is_epoch_second("epoch_s"))
-    return flatten_vectors(timed).where(F.col("icao24").isNotNull())
+    return flatten_vectors(timed, grid).where(F.col("icao24").isNotNull())
+
+
+def state_keys(snapshots: DataFrame) -> DataFrame:
+    """The aircraft and time of every vector that has both, repeats included."""
+    vectors = snapshots.select("epoch_s", F.explode("states").alias("vector"))
+    keys = slot("vector", "icao24"), clock.from_epoch_seconds("epoch_s")
+    return vectors.select(*keys).toDF(*STATES.key).dropna()
 
 
-def states_from_snapshots(snapshots: DataFrame) -> DataFrame:
+def states_from_snapshots(snapshots: DataFrame, grid: Grid = EQUAL_AREA) -> DataFrame:
     """One state per aircraft and time, from the first vector that reported it.
 
     Tiles share edges and snapshots are sent again, so the same state arrives many times.
     """
-    first = first_per_key(_keyed_vectors(snapshots), STATES.key, "snapshot_id", "pos")
+    first = first_per_key(_keyed_vectors(snapshots, grid), STATES.key, "snapshot_id", "pos")
     return first.select(*STATES.key, *STATE_VALUES)
 
 
-def counted_states_from_snapshots(snapshots: DataFrame) -> DataFrame:
+def counted_states_from_snapshots(snapshots: DataFrame, grid: Grid = EQUAL_AREA) -> DataFrame:
     """Like :func:`states_from_snapshots`, with the number of vectors per state, ``n_vectors``."""
     first = F.min_by(F.struct(*STATE_VALUES), F.struct("snapshot_id", "pos"))
     return (
-        _keyed_vectors(snapshots)
+        _keyed_vectors(snapshots, grid)
         .groupBy(*STATES.key)
         .agg(first.alias("first"), F.count("*").alias("n_vectors"))
         .select(*STATES.key, "first.*", "n_vectors")

@@ -54,8 +54,12 @@ def typed_observations(raw: DataFrame) -> DataFrame:
 
 def latest_documents(raw: DataFrame, cells: DataFrame) -> DataFrame:
     """The newest raw row of each ``cell`` in ``cells``. A row without a time is the oldest."""
-    wanted = present_in(raw.where(F.col("cell").isNotNull()), cells, "cell")
-    return first_per_key(wanted, "cell", F.desc("fetched_at"), F.desc("doc_id"))
+    return newest_documents(present_in(raw.where(F.col("cell").isNotNull()), cells, "cell"))
+
+
+def newest_documents(raw: DataFrame) -> DataFrame:
+    """The newest raw row of every cell; of those fetched together, the last to arrive."""
+    return first_per_key(raw, "cell", F.desc("fetched_at"), F.desc("doc_id"))
 
 
 def current_weather_updates(raw: DataFrame, current: DataFrame, now: datetime) -> DataFrame:

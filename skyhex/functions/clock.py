@@ -20,6 +20,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval(span: timedelta) -> str:
+    """A span of time as Spark's windows and watermarks take it."""
+    return f"{micros(span)} microseconds"
+
+
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(microsecond=0)
 

@@ -121,6 +121,13 @@ def base_cells() -> list[dict]:
     return cells
 
 
+def pentagon_numbers() -> list[int]:
+    """The base cells on the twelve corners."""
+    places = product(range(20), product(range(-2, 3), repeat=2))
+    corners = _I_CORNER, _J_CORNER, _K_CORNER
+    return sorted({cell["number"] for (_, at), cell in zip(places, base_cells()) if at in corners})
+
+
 def digit_steps(resolution: int) -> list[complex]:
     """For each digit, the step in a face's plane from a parent's centre to that child's."""
     return [(i + j * OMEGA) / refinement(resolution) for i, j in _DIRECTIONS]

@@ -9,6 +9,7 @@ from skyhex.operators.documents import DocumentFunction, map_documents
 from skyhex.operators.keyed import merge
 from skyhex.session import checkpoint, checkpoint_and_measure
 from skyhex.settings import DEFAULTS, Settings
+from skyhex.sources.json_arrays import as_whole_files
 from skyhex.sources.warehouse import Warehouse
 from skyhex.tables import CITIES, CITY_DOCS, CITY_FILES, WEATHER_CURRENT, Table
 
@@ -23,11 +24,12 @@ REJECTED_CITY_INPUT = Table(
 def load_city_list(warehouse: Warehouse, files: DataFrame, *, append: bool = False) -> Outcome:
     """Load city files into the raw collection, which they replace unless ``append`` is set.
 
-    Unreadable files and repeated document ids are listed in ``rejected_city_input``. The outcome
-    holds the loaded documents with their file and position.
+    The files may come whole or in slices. Unreadable ones and repeated document ids are listed in
+    ``rejected_city_input``. The outcome holds the loaded documents with their file and position.
     """
     collection = warehouse[CITY_DOCS]
     parsed = checkpoint(cities.parse_city_files(files))
+    parsed = as_whole_files(parsed) if "first_pos" in files.columns else parsed
     judged, counts = checkpoint_and_measure(
         cities.with_rejection(parsed, collection.read() if append else None),
         loaded=F.count_if(F.col("rejection").isNull()),
@@ -78,7 +80,7 @@ def upsert_cities(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Outcom
 def index_cities(warehouse: Warehouse) -> Outcome:
     """Recompute every city's cell. The outcome tells which are ``valid`` and which ``changed``."""
     indexed, counts = checkpoint_and_measure(
-        cities.with_recomputed_cells(warehouse[CITIES].read()),
+        cities.with_recomputed_cells(warehouse[CITIES].read(), warehouse.grid_of(CITIES)),
         indexed=F.count_if("valid"),
         skipped=F.count_if(~F.col("valid")),
         changed=F.count_if("changed"),
@@ -93,6 +95,7 @@ def populate_weather_cells(warehouse: Warehouse) -> Outcome:
 
     The outcome holds every cell, whether it was ``added``, and its ``n_cities``.
     """
+    warehouse.grid_of(CITIES, WEATHER_CURRENT)
     indexed, city_counts = index_cities(warehouse)
     current = warehouse[WEATHER_CURRENT]
     cells, counts = checkpoint_and_measure(cities.city_cells(indexed), cells=F.count("*"))

@@ -31,6 +31,7 @@ def join_hourly_hits(warehouse: Warehouse, now: datetime, settings: Settings = D
 
     All matches also go to the hourly folders. The outcome holds them, and which were ``appended``.
     """
+    warehouse.grid_of(STATES, WEATHER_HISTORY, HITS)
     stored, start = warehouse[HITS], now - settings.hit_window
     states = warehouse[STATES].read(since=start)
     history = warehouse[WEATHER_HISTORY].read(since=now - settings.history_window)
@@ -56,8 +57,8 @@ def populate_latest_hits(
 
     The outcome holds the upserted hits, and which ``existed``.
     """
-    current = warehouse[WEATHER_CURRENT].read()
-    joined = hits.current_weather_hits(latest_snapshots(snapshots), current, now, settings)
+    current, grid = warehouse[WEATHER_CURRENT].read(), warehouse.grid_of(WEATHER_CURRENT, HITS)
+    joined = hits.current_weather_hits(latest_snapshots(snapshots), current, now, settings, grid)
     joined, seen = checkpoint_and_measure(joined, upserted=F.count("*"), hours=clock.hours("ts"))
     stored, hours = warehouse[HITS], set(seen["hours"])
     upserts = checkpoint(hits.as_upserts(joined, stored.read(hours=hours)))
@@ -68,6 +69,7 @@ def populate_latest_hits(
 
 def backfill_hits(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Outcome:
     """Replace ``rebuilt_hits`` with the nearest observation of every state ever stored."""
+    warehouse.grid_of(STATES, WEATHER_HISTORY)
     states, history = warehouse[STATES].read(), warehouse[WEATHER_HISTORY].read()
     matched = hits.nearest_weather(
         states, history, "label", "temp_k", tolerance=settings.match_tolerance
@@ -82,6 +84,7 @@ def rematch_late_weather(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
 
     The outcome holds the repaired hits, with the ``history_id`` that each took.
     """
+    warehouse.grid_of(HITS, WEATHER_HISTORY)
     stored, history = warehouse[HITS], warehouse[WEATHER_HISTORY].read()
     repairs, counts = checkpoint_and_measure(
         hits.better_matches(stored.read(), history, settings.match_tolerance), repaired=F.count("*")

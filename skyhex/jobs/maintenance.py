@@ -19,6 +19,7 @@ from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import Warehouse
 from skyhex.tables import (
     CITY_DOCS,
+    CURATED,
     HITS,
     STATES,
     TILE_SNAPSHOTS,
@@ -35,6 +36,12 @@ APPENDED_OFTEN = (TILE_SNAPSHOTS, STATES, WEATHER_RAW, WEATHER_HISTORY, HITS)
 ANONYMOUS_STATES = replace(
     STATES, name="states_without_aircraft", key=("state_id",), row_id=None, layout=()
 )
+# Compaction stores its account beside the survivors, so that they are written only once. Readers
+# that do not ask for the extra columns see the plain tables.
+_COUNTED_STATES = replace(
+    STATES, columns={**STATES.columns, "n_rows": "bigint", "conflicting": "boolean"}
+)
+_COUNTED_HITS = replace(HITS, columns={**HITS.columns, "n_rows": "bigint"})
 VIOLATIONS = Table(
     "constraint_violations",
     {
@@ -50,7 +57,7 @@ VIOLATIONS = Table(
 def expire(warehouse: Warehouse, table: Table, now: datetime, retention: timedelta) -> Outcome:
     """Delete a table's rows that are older than ``retention``. Rows without a time stay.
 
-    Only the hour of the cutoff is rewritten. The outcome holds the surviving rows.
+    Only the files around the cutoff are rewritten. The outcome holds the surviving rows.
     """
     deleted = warehouse[table].delete_before(now - retention)
     return report(f"expire {table.name}", warehouse[table].read(), deleted=deleted)
@@ -88,29 +95,25 @@ def cascade_delete_cells(
 
 
 def compact_states(warehouse: Warehouse) -> Outcome:
-    """Leave the state table with one row per aircraft and time.
+    """Rewrite the state table by date and hour, with one row per aircraft and time.
 
-    Only repeated keys are written. Rows without an aircraft move to ``states_without_aircraft``.
-    The outcome holds the survivors, with the ``n_rows`` behind each and whether those were
-    ``conflicting``.
+    Rows without an aircraft move to ``states_without_aircraft``. The outcome holds the survivors,
+    with the ``n_rows`` behind each and whether those were ``conflicting``.
     """
-    states = warehouse[STATES].read()
-    anonymous = states.where(F.col("icao24").isNull())
-    set_aside = warehouse[ANONYMOUS_STATES].append_absent(anonymous)
-    compacted, counts = checkpoint_and_measure(compacted_states(states), kept=F.count("*"))
-    warehouse[STATES].upsert(compacted.where("n_rows > 1"), deleting=anonymous)
-    return report("compact_states", compacted, **counts, set_aside=set_aside)
+    states, compacted = warehouse[STATES].read(), warehouse[_COUNTED_STATES]
+    set_aside = warehouse[ANONYMOUS_STATES].append_absent(states.where(F.col("icao24").isNull()))
+    kept = compacted.rewrite(compacted_states(states))
+    return report("compact_states", compacted.read(), kept=kept, set_aside=set_aside)
 
 
 def compact_hits(warehouse: Warehouse) -> Outcome:
-    """Leave the hits table with one row per key, writing only the hits that this changes.
+    """Rewrite the hits table by date and hour, with one row per key.
 
     The outcome holds all hits, with the ``n_rows`` behind each.
     """
-    stored = warehouse[HITS]
-    compacted, counts = checkpoint_and_measure(compacted_hits(stored.read()), kept=F.count("*"))
-    stored.upsert(compacted.where("changed"))
-    return report("compact_hits", compacted.drop("changed"), **counts)
+    compacted = warehouse[_COUNTED_HITS]
+    kept = compacted.rewrite(compacted_hits(warehouse[HITS].read()))
+    return report("compact_hits", compacted.read(), kept=kept)
 
 
 def merge_small_files(
@@ -140,3 +143,15 @@ def check_constraints(warehouse: Warehouse, tables: Sequence[Table] = AUDITED) -
     offending_keys = warehouse[VIOLATIONS].overwrite(reduce(DataFrame.union, found))
     summary = constraints.summary(reduce(DataFrame.union, rules), warehouse[VIOLATIONS].read())
     return report("check_constraints", summary, offending_keys=offending_keys)
+
+
+def enforce_constraints(warehouse: Warehouse) -> Outcome:
+    """Have every later write to a curated table checked against the rules that it declares.
+
+    The outcome names those tables.
+    """
+    ruled = [table for table in CURATED if table.rules]
+    for table in ruled:
+        warehouse[table].enforce()
+    names = small_frame(warehouse.spark, [(table.name,) for table in ruled], "table_name string")
+    return report("enforce_constraints", names, tables=len(ruled))

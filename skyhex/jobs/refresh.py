@@ -7,7 +7,7 @@ those and repeats only the step that was cut short, which every job allows.
 import json
 from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.analytics.reports import weather_mix
-from skyhex.curation.hits import weather_as_of
+from skyhex.curation.hits import weather_as_of, with_payload
 from skyhex.curation.weather import observations
 from skyhex.functions import clock
-from skyhex.jobs import cities, exports, hits, maintenance, traffic, weather
+from skyhex.jobs import cities, exports, grids, hits, maintenance, traffic, weather
 from skyhex.jobs.outcome import Outcome, log, report
+from skyhex.operators.grids import Grid
 from skyhex.operators.keyed import with_presence
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.export_runs import run_id_of
 from skyhex.sources.files import Files
-from skyhex.sources.warehouse import Warehouse
+from skyhex.sources.warehouse import Warehouse, hours_of
 from skyhex.tables import (
     CITIES,
     CITY_DOCS,
@@ -35,6 +36,7 @@ from skyhex.tables import (
     WEATHER_CURRENT,
     WEATHER_HISTORY,
     WEATHER_RAW,
+    WEATHER_RESPONSES,
     Table,
 )
 
@@ -119,11 +121,7 @@ def live_traffic_refresh(
     files = Files(warehouse.spark)
     run_ids = (f"live_{run_id_of(now)}_{number}" for number in count(1))
     run_id = next(i for i in run_ids if not files.exists(_note(warehouse, i, "weather_mix")))
-    beginning = _note(warehouse, run_id, "last_ids")
-    if not files.exists(beginning):
-        ids = {t.row_id: warehouse[t].last_id() for t in (STATES, WEATHER_HISTORY, HITS)}
-        files.create_text(beginning, json.dumps(ids))
-    last_ids = json.loads(files.read_text(beginning))
+    last_ids = _last_ids(warehouse, run_id, "last_ids", STATES, WEATHER_HISTORY, HITS)
 
     steps: Steps = {
         "load_recent_states": lambda: traffic.load_recent_states(
@@ -145,6 +143,70 @@ def live_traffic_refresh(
     return report("live_traffic_refresh", warehouse[LIVE_MIX].read(), steps_run=steps_run)
 
 
+def refresh_on_grid(
+    warehouse: Warehouse,
+    grid: Grid,
+    tile_snapshots: DataFrame,
+    region_snapshots: DataFrame,
+    now: datetime,
+    settings: Settings = DEFAULTS,
+) -> Outcome:
+    """Move the warehouse to a grid, and run the cycle from snapshots to both kinds of hits under it.
+
+    The provider's answers are taken from the warehouse, since they have to move too. The outcome
+    holds the hits that each ``job`` found, and whether their key ``existed`` before it.
+    """
+    run_id = f"{grid.name}_{run_id_of(now)}"
+
+    def nearest_hits() -> DataFrame:
+        history = warehouse[WEATHER_HISTORY].read(since=now - settings.history_window)
+        return with_payload(hits.join_hourly_hits(warehouse, now, settings).rows, history)
+
+    joins = {
+        "join_hourly_hits": nearest_hits,
+        "populate_latest_hits": lambda: hits.populate_latest_hits(
+            warehouse, region_snapshots, now, settings
+        ).rows,
+    }
+    steps: Steps = {
+        "move_to_grid": lambda: grids.move_to_grid(warehouse, grid),
+        "load_recent_states": lambda: traffic.load_recent_states(
+            warehouse, tile_snapshots, now, settings
+        ),
+        "refresh_active_weather": lambda: weather.refresh_active_weather(
+            warehouse, warehouse[WEATHER_RESPONSES].read(), now, settings
+        ),
+        **{job: partial(_keep_hits, warehouse, run_id, job, join) for job, join in joins.items()},
+    }
+    steps_run = _run_steps(warehouse, run_id, steps)
+    found = (warehouse[_found_by(job)].read().select(F.lit(job).alias("job"), "*") for job in joins)
+    return report("refresh_on_grid", reduce(DataFrame.union, found), steps_run=steps_run)
+
+
+def _found_by(job: str) -> Table:
+    columns = HITS.pick(*HITS.key, "weather_ts", "weather") | {"existed": "boolean"}
+    return Table(f"found_by_{job}", columns, HITS.key)
+
+
+def _keep_hits(
+    warehouse: Warehouse, run_id: str, job: str, join: Callable[[], DataFrame]
+) -> Outcome:
+    """Run a join and store its hits. Ids tell which existed, even if it has been stopped before."""
+    last_id = _last_ids(warehouse, run_id, f"before_{job}", HITS)["hit_id"]
+    found = join().drop("existed")
+    earlier = warehouse[HITS].read(hours=hours_of(found, "ts")).where(F.col("hit_id") <= last_id)
+    flagged = with_presence(found, earlier, HITS.key, "existed")
+    return Outcome(flagged, {"found": warehouse[_found_by(job)].overwrite(flagged)})
+
+
+def _last_ids(warehouse: Warehouse, run_id: str, moment: str, *tables: Table) -> dict[str, int]:
+    """The tables' highest row ids when the run first got to a moment."""
+    files, note = Files(warehouse.spark), _note(warehouse, run_id, moment)
+    if not files.exists(note):
+        files.create_text(note, json.dumps({t.row_id: warehouse[t].last_id() for t in tables}))
+    return json.loads(files.read_text(note))
+
+
 def _run_steps(warehouse: Warehouse, run_id: str, steps: Steps) -> int:
     files, steps_run = Files(warehouse.spark), 0
     for step, run in steps.items():

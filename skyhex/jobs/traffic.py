@@ -68,7 +68,8 @@ def load_recent_states(
     restarted run still regards as new. The outcome holds the appended states.
     """
     stored, start = warehouse[STATES], now - settings.snapshot_window
-    recent = states.states_from_snapshots(states.snapshots_since(snapshots, start))
+    grid = warehouse.grid_of(STATES)
+    recent = states.states_from_snapshots(states.snapshots_since(snapshots, start), grid)
     new, counts = checkpoint_and_measure(
         absent_from(recent, stored.read(since=start), STATES.key), appended=F.count("*")
     )
@@ -80,7 +81,7 @@ def load_recent_states(
 
 def backfill_states(warehouse: Warehouse, snapshots: DataFrame) -> Outcome:
     """Replace ``rebuilt_states`` with the states of the whole snapshot archive."""
-    rebuilt = warehouse[REBUILT_STATES]
-    written = rebuilt.overwrite(states.counted_states_from_snapshots(snapshots))
+    rebuilt, grid = warehouse[REBUILT_STATES], warehouse.grid_of(STATES)
+    written = rebuilt.overwrite(states.counted_states_from_snapshots(snapshots, grid))
     left_out = states.count_unkeyed_vectors(snapshots).first().asDict()
     return report("backfill_states", rebuilt.read(), written=written, **left_out)

@@ -54,7 +54,8 @@ def fetch_stale_weather(
 
     allowance = min(settings.requests_per_run, budget)
     queue = requests.stalest_cells(warehouse[WEATHER_CURRENT].read(), now, allowance, settings)
-    answers = requests.answers(queue.select("cell"), responses, now, settings.request_units)
+    grid = warehouse.grid_of(WEATHER_CURRENT, WEATHER_RAW)
+    answers = requests.answers(queue.select("cell"), responses, now, settings.request_units, grid)
     fetched, counts = _sort_out(warehouse, answers, now)
     if counts["fetched"]:
         _append_once(raw, fetched, now)
@@ -70,6 +71,7 @@ def refresh_active_weather(
     same batch and completes the writes that are missing. The outcome holds the successes, with
     each cell's ``previous_update`` and whether it is a ``new_cell``.
     """
+    grid = warehouse.grid_of(STATES, WEATHER_CURRENT, WEATHER_RAW, WEATHER_HISTORY)
     current = warehouse[WEATHER_CURRENT]
     states = warehouse[STATES].read(since=now - settings.active_window)
     stale = requests.stale_active_cells(states, current.read(), now, settings).select(
@@ -77,11 +79,15 @@ def refresh_active_weather(
         F.col("last_updated").alias("previous_update"),
         (F.col("reason") == "unknown").alias("new_cell"),
     )
-    fetched, counts = _sort_out(warehouse, requests.answers(stale, responses, now), now)
+    fetched, counts = _sort_out(warehouse, requests.answers(stale, responses, now, grid=grid), now)
     if counts["fetched"]:
         observed = fetched.select("cell", "fetched_at", F.col("payload").alias("weather"))
         _append_once(warehouse[WEATHER_RAW], fetched, now)
         warehouse.hourly_folders(WEATHER_RAW).append_absent(fetched)
+        if warehouse[WEATHER_HISTORY].is_enforced():
+            # History needs its parent first. As a cell never fetched, that still counts as stale.
+            unfetched = dict.fromkeys(("last_updated", "weather"), F.lit(None))
+            current.append_absent(observed.withColumns(unfetched))
         _append_once(warehouse[WEATHER_HISTORY], observed, now)
         updates = observed.withColumnRenamed("fetched_at", "last_updated")
         current.overwrite(merge(current.read(), updates, WEATHER_CURRENT.key))
@@ -97,6 +103,7 @@ def sync_current_weather(
     that are no JSON object are listed in ``malformed_weather_payloads``. The outcome holds every
     cell, and whether it was ``synced``.
     """
+    warehouse.grid_of(WEATHER_RAW, WEATHER_CURRENT)
     current = warehouse[WEATHER_CURRENT].read()
     updates = weather.current_weather_updates(warehouse[WEATHER_RAW].read(), current, now)
     updates, counts = checkpoint_and_measure(
@@ -118,6 +125,7 @@ def backfill_weather_history(warehouse: Warehouse) -> Outcome:
     Faulty rows are listed in ``rejected_observations``. The outcome holds the ``verdict`` on
     every raw row.
     """
+    warehouse.grid_of(WEATHER_RAW, WEATHER_HISTORY, WEATHER_CURRENT)
     raw, history = warehouse[WEATHER_RAW].read(), warehouse[WEATHER_HISTORY]
     screened = weather.screen_for_history(raw, history.read(), warehouse[WEATHER_CURRENT].read())
     verdicts = weather.settle_history_verdicts(checkpoint(screened))

@@ -1,7 +1,7 @@
 """Ids of the standard global hexagon index H3, for joining data from elsewhere.
 
-Ids and centres are worked out by column arithmetic and lookups in small fixed tables, so they need
-no extension on the cluster, no Python worker and no shuffle.
+Ids, centres and neighbours come from column arithmetic and lookups in small fixed tables, so they
+need no extension on the cluster, no Python worker and no shuffle.
 """
 
 import math
@@ -55,20 +55,89 @@ def with_h3_cell(points: DataFrame, name: str, resolution: int = 6) -> DataFrame
     rows = rows.withColumn("_base", bases[F.expr("25 * _face + 5 * (_i + 2) + _j + 2")])
     rows = rows.withColumn("_factor", F.col("_base.factors")[leading_digit].cast("bigint"))
 
-    unused = 8 ** (FINEST_RESOLUTION - resolution) - 1
-    fields = [
-        str((1 << _CELL_MODE_BIT) + (resolution << _RESOLUTION_BIT) + unused),
-        f"shiftleft(_base.number, {_BASE_CELL_BIT})",
-    ]
+    fields = [str(_fixed_bits(resolution)), f"shiftleft(_base.number, {_BASE_CELL_BIT})"]
     for level in range(1, resolution + 1):
         digit = f"{places[level + 1]}.coarse" if level % 2 else f"{places[level]}.fine"
         fields.append(f"shiftleft({digit} * _factor % 7, {3 * (FINEST_RESOLUTION - level)})")
     index = F.expr(f"translate(hex({' | '.join(fields)}), 'ABCDEF', 'abcdef')")
-    return rows.select(*points.columns, index.alias(name))
+    return rows.select(*points.columns, evaluated_once(index).alias(name))
 
 
 def with_h3_center(rows: DataFrame, name: str) -> DataFrame:
-    """Add the ``lat`` and ``lon`` of the centre of each id in a column; null if it names no cell.
+    """Add the ``lat`` and ``lon`` of the centre of each id in a column; null if it names no cell."""
+    centre = _position(_off_the_face("_point.x", "_point.y"))
+    return _with_point_on_face(rows, name).select(*rows.drop("lat", "lon").columns, *centre)
+
+
+def with_h3_neighbours(
+    rows: DataFrame, name: str, neighbour: str, resolution: int = 6
+) -> DataFrame:
+    """Repeat each row for every cell that shares an edge with its id, given as ``neighbour``.
+
+    That is six times, or five for a pentagon. A row whose id names no cell of the ``resolution`` has
+    no neighbours and is left out.
+
+    One neighbour, that towards the middle of the cell's face, is a plain step on that face. Turned
+    about the cell's centre by sixths or fifths of a circle, it lands well inside each of the others.
+    As that happens on the sphere, face edges, the date line and the poles need no cases of their own.
+    """
+    ids = rows.select(F.struct("*").alias("_row"), F.col(name).alias("_id"))
+    placed = _with_point_on_face(ids.where(F.col("_id").startswith(f"8{resolution:x}")), "_id")
+    steps = (f"({s.real}D, {s.imag}D)" for s in icosahedron.digit_steps(resolution)[1:])
+    inwards = f"""array_min(transform(array({", ".join(steps)}), step -> named_struct(
+        'outwards', step.col1 * _point.x + step.col2 * _point.y,
+        'x', _point.x + step.col1, 'y', _point.y + step.col2)))"""
+    stepped = placed.where(F.col("_point").isNotNull()).select(
+        "*", evaluated_once(F.expr(inwards)).alias("_next")
+    )
+
+    sides = F.when(F.col("_id").isin(pentagons(resolution)), 5).otherwise(6)
+    centre, first = _off_the_face("_point.x", "_point.y"), _off_the_face("_next.x", "_next.y")
+    length = F.sqrt(sum(axis * axis for axis in centre))
+    around = stepped.select(
+        "_row",
+        F.array(*(axis / length for axis in centre)).alias("_axis"),
+        F.array(*first).alias("_first"),
+        (2 * math.pi / sides).alias("_side"),
+        F.explode(F.sequence(F.lit(1), sides)).alias("_turns"),
+    )
+    turned = _turned(F.col("_first"), F.col("_axis"), F.col("_turns") * F.col("_side"))
+    vectors = around.select("_row", *(axis.alias(own) for axis, own in zip(turned, "xyz")))
+    probes = vectors.select("_row", *_position([F.col(own) for own in "xyz"]))
+    return with_h3_cell(probes, neighbour, resolution).select("_row.*", neighbour)
+
+
+def pentagons(resolution: int = 6) -> list[str]:
+    """The ids of the twelve cells that have five sides."""
+    bases = icosahedron.pentagon_numbers()
+    return [f"{_fixed_bits(resolution) | base << _BASE_CELL_BIT:x}" for base in bases]
+
+
+def _fixed_bits(resolution: int) -> int:
+    """What all ids of a resolution have in common."""
+    unused = 8 ** (FINEST_RESOLUTION - resolution) - 1
+    return (1 << _CELL_MODE_BIT) + (resolution << _RESOLUTION_BIT) + unused
+
+
+def _turned(vector: Column, axis: Column, angle: Column) -> list[Column]:
+    """A vector turned about an axis of unit length, by Rodrigues' formula."""
+    along = sum(axis[n] * vector[n] for n in range(3)) * (1 - F.cos(angle))
+    across = [axis[j] * vector[k] - axis[k] * vector[j] for j, k in ((1, 2), (2, 0), (0, 1))]
+    return [vector[n] * F.cos(angle) + across[n] * F.sin(angle) + axis[n] * along for n in range(3)]
+
+
+def _off_the_face(x: str, y: str) -> list[Column]:
+    """The direction in space of a point on the face whose unprojection is ``_back``."""
+    return [F.expr(f"_back[{n}][0] + _back[{n}][1] * {x} + _back[{n}][2] * {y}") for n in range(3)]
+
+
+def _position(direction: list[Column]) -> list[Column]:
+    x, y, z = direction
+    return [F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"), F.degrees(F.atan2(y, x)).alias("lon")]
+
+
+def _with_point_on_face(rows: DataFrame, name: str) -> DataFrame:
+    """Add the centre of each id as a ``_point`` on a face, and the way ``_back`` from that face.
 
     The digits give the centre's offset from its base cell. A base cell may lie on up to five faces,
     and the one that counts is that on which the centre falls inside the edges.
@@ -91,19 +160,13 @@ def with_h3_center(rows: DataFrame, name: str) -> DataFrame:
     base = f"shiftright(_index, {_BASE_CELL_BIT}) % 128"
     leading = "int(substring(concat(trim(LEADING '0' FROM _digits), '0'), 1, 1))"
     outwards = ", ".join(f"{n.real}D * p.x + {n.imag}D * p.y" for n in icosahedron.EDGE_NORMALS)
-    placed = (
+    return (
         parsed.withColumn("_steps", constant(steps, "array<array<double>>"))
         .withColumn("_offset", evaluated_once(F.expr(_OFFSET)))
         .withColumn("_placements", F.get(placements, F.expr(f"int(7 * ({base}) + {leading})")))
         .withColumn("_point", evaluated_once(F.expr(_INNERMOST.format(outwards=outwards))))
         .withColumn("_back", unprojections[F.col("_point.face")])
     )
-    x, y, z = (
-        F.expr(f"_back[{axis}][0] + _back[{axis}][1] * _point.x + _back[{axis}][2] * _point.y")
-        for axis in range(3)
-    )
-    lat, lon = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
-    return placed.select(*rows.drop("lat", "lon").columns, lat.alias("lat"), lon.alias("lon"))
 
 
 def _with_lattice_position(points: DataFrame, resolution: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyhex.analytics import places
 from skyhex.curation import cities
 from skyhex.jobs import cities as jobs
+from skyhex.operators.grids import EQUAL_AREA
 from skyhex.operators.h3 import with_h3_cell
 from skyhex.plans.folder import NOW, read_table, read_tables, working_copy
 from skyhex.settings import DEFAULTS
@@ -77,7 +78,8 @@ def populate_weather_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of every cell that has current weather or traffic."""
-    return places.cell_centers(*read_tables(spark, data_dir, WEATHER_CURRENT, STATES))
+    tables = read_tables(spark, data_dir, WEATHER_CURRENT, STATES, on=EQUAL_AREA)
+    return places.cell_centers(*tables)
 
 
 def standard_hexagon_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +100,10 @@ def standard_hexagon_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_weather_traffic(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Each city's current weather and the aircraft that passed nearby in the last hour."""
-    tables = read_tables(spark, data_dir, CITIES, WEATHER_CURRENT, STATES)
+    tables = read_tables(spark, data_dir, CITIES, WEATHER_CURRENT, STATES, on=EQUAL_AREA)
     return places.city_weather_traffic(*tables, now)
 
 
 def nearest_city_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each cell that has hits after the nearest city within 25 km."""
-    return places.nearest_city_per_cell(*read_tables(spark, data_dir, HITS, CITIES))
+    return places.nearest_city_per_cell(*read_tables(spark, data_dir, HITS, CITIES, on=EQUAL_AREA))

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyhex.operators.grids import Grid, common_grid
 from skyhex.session import new_folder, tuned
 from skyhex.sources.files import Files
 from skyhex.sources.parquet import read_parquet
@@ -31,7 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_parquet(spark, table, table_path(data_dir, table))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+def grid_of(spark: SparkSession, data_dir: str, *tables: Table) -> Grid:
+    return Warehouse(spark, data_dir).grid_of(*tables)
+
+
+def read_tables(
+    spark: SparkSession, data_dir: str, *tables: Table, on: Grid | None = None
+) -> list[DataFrame]:
+    """Tables that can be joined. A plan that works ``on`` one grid only refuses the other."""
+    grid = grid_of(spark, data_dir, *tables)
+    common_grid({"the tables": grid, "the plan": on or grid})
     return [read_table(spark, data_dir, table) for table in tables]
 
 

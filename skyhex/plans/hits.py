@@ -1,16 +1,20 @@
 """Plans that pair traffic with weather, and report on the pairs."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhex.analytics import flights, matching, reports, sketches
 from skyhex.curation import hits
+from skyhex.curation.rekeying import rekeyed
 from skyhex.curation.states import latest_snapshots
 from skyhex.functions.payload import with_payload_fields
 from skyhex.jobs import hits as jobs
-from skyhex.plans.folder import NOW, read_table, read_tables, working_copy
+from skyhex.operators.grids import STANDARD
+from skyhex.plans.folder import NOW, grid_of, read_table, read_tables, working_copy
+from skyhex.session import checkpoint
 from skyhex.tables import (
     HITS,
     REGION_SNAPSHOTS,
@@ -31,7 +35,8 @@ def nearest_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_weather_join(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The aircraft of each region's latest snapshot with fresh weather. Nothing is stored."""
     snapshots, current = read_tables(spark, data_dir, REGION_SNAPSHOTS, WEATHER_CURRENT)
-    return hits.current_weather_hits(latest_snapshots(snapshots), current, now)
+    grid = grid_of(spark, data_dir, WEATHER_CURRENT)
+    return hits.current_weather_hits(latest_snapshots(snapshots), current, now, grid=grid)
 
 
 def join_hourly_hits(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
@@ -71,7 +76,17 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state with the weather of its cell or, failing that, of an adjacent one."""
-    return matching.neighbour_weather(*read_tables(spark, data_dir, STATES, WEATHER_HISTORY))
+    states, history = read_tables(spark, data_dir, STATES, WEATHER_HISTORY)
+    return matching.neighbour_weather(states, history, grid=grid_of(spark, data_dir, STATES))
+
+
+def standard_neighbor_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state with the weather of its standard H3 cell or, failing that, of an adjacent one."""
+    states, history = read_tables(spark, data_dir, STATES, WEATHER_HISTORY)
+    moved = partial(rekeyed, source=grid_of(spark, data_dir, STATES), target=STANDARD)
+    states = moved(states.select("state_id", *HITS.key, "lat", "lon"), by_position=True)
+    tables = map(checkpoint, (states, moved(history, by_position=False)))
+    return matching.neighbour_weather(*tables, grid=STANDARD)
 
 
 def interpolate_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +123,7 @@ def tile_weather_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshots_to_weather_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather flown through, by hour, straight from raw snapshots and observations."""
-    tables = read_tables(spark, data_dir, TILE_SNAPSHOTS, WEATHER_HISTORY)
+    tables = read_tables(spark, data_dir, TILE_SNAPSHOTS, WEATHER_HISTORY, on=EQUAL_AREA)
     return reports.hourly_mix_from_snapshots(*tables)
 
 

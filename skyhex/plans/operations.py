@@ -8,21 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhex.analytics import reports
+from skyhex.curation.cities import cities_of_country
 from skyhex.curation.states import list_length
-from skyhex.jobs import exports, maintenance, refresh
-from skyhex.plans.folder import NOW, read_table, working_copy
+from skyhex.jobs import exports, grids, maintenance, refresh
+from skyhex.operators.grids import STANDARD
+from skyhex.plans.folder import NOW, read_table, read_tables, working_copy
+from skyhex.settings import DEFAULTS
 from skyhex.sources.database import Database, embedded_database
 from skyhex.sources.export_runs import ExportRuns, run_id_of
 from skyhex.tables import (
     CITIES,
     CITY_DOCS,
     HITS,
+    REGION_SNAPSHOTS,
     STATES,
     TILE_SNAPSHOTS,
     WEATHER_CURRENT,
     WEATHER_HISTORY,
     WEATHER_RAW,
     WEATHER_RESPONSES,
+    Table,
 )
 
 DATABASE_URL_SETTING = "spark.skyhex.database.url"
@@ -44,6 +49,16 @@ def live_traffic_refresh(spark: SparkSession, data_dir: str, *, now: datetime =
     return refresh.live_traffic_refresh(warehouse, responses, export_folder, now).rows
 
 
+def standard_hexagon_refresh(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW
+) -> DataFrame:
+    """Move the tables to standard H3 ids and run the cycle under them; the hits of both joins."""
+    warehouse = working_copy(spark, data_dir, STATES, HITS, *grids.WEATHER)
+    snapshots = read_tables(spark, data_dir, TILE_SNAPSHOTS, REGION_SNAPSHOTS)
+    found = refresh.refresh_on_grid(warehouse, STANDARD, *snapshots, now)
+    return found.rows.withColumnRenamed("cell", "h3_res6")
+
+
 def expire_raw_weather(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Delete raw weather older than 30 days; the rows that are left."""
     survivors = maintenance.expire_raw_weather(working_copy(spark, data_dir, WEATHER_RAW), now)
@@ -72,7 +87,9 @@ def compact_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold repeated hits by the upsert rules; one hit per aircraft, time and cell."""
-    return maintenance.compact_hits(working_copy(spark, data_dir, HITS)).rows.drop("lat", "lon")
+    return maintenance.compact_hits(working_copy(spark, data_dir, HITS)).rows.select(
+        "hit_id", *HITS.key, "callsign", "weather_ts", "weather", "n_rows"
+    )
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +98,29 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.check_constraints(warehouse).rows
 
 
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer raw cities, raw weather and hits to tables that enforce their rules; each row's verdict."""
+    warehouse = working_copy(spark, data_dir, CITIES, WEATHER_CURRENT, WEATHER_HISTORY)
+    maintenance.enforce_constraints(warehouse)
+    documents, raw, hits = read_tables(spark, data_dir, CITY_DOCS, WEATHER_RAW, HITS)
+    cities = cities_of_country(documents, DEFAULTS.country, require_coords=False)
+
+    def offer(table: Table, rows: DataFrame, row_id: str) -> DataFrame:
+        verdicts = warehouse[table].offer(rows, row_id)
+        return verdicts.select(
+            F.lit(table.name).alias("table_name"),
+            F.col("offered_as").alias("row_id"),
+            "verdict",
+            F.lit(warehouse[table].read().count()).cast("bigint").alias("table_rows"),
+        )
+
+    return (
+        offer(CITIES, cities.withColumn("cell", F.lit(None).cast("string")), "doc_id")
+        .union(offer(WEATHER_HISTORY, raw.withColumnRenamed("payload", "weather"), "doc_id"))
+        .union(offer(HITS, hits, "hit_id"))
+    )
+
+
 def export_recent_hits(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Export the last hour's hits by date and hour; the hits as read back."""
     warehouse = working_copy(spark, data_dir, HITS)

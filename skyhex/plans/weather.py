@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyhex.analytics import history, monitoring, reports, sampling
+from skyhex.analytics import census, history, monitoring, reports, sampling
 from skyhex.curation import requests, weather
 from skyhex.jobs import weather as jobs
+from skyhex.operators.grids import EQUAL_AREA
 from skyhex.plans.folder import NOW, has_table, read_table, read_tables, working_copy
 from skyhex.settings import DEFAULTS
 from skyhex.sources.sql import run_statement
@@ -51,7 +52,7 @@ def stale_active_cells(spark: SparkSession, data_dir: str, *, now: datetime = NO
 
 def plan_sampling_cells(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The 500 cells whose weather, shared with their neighbours, serves the most recent traffic."""
-    chosen = sampling.plan_sampling_cells(read_table(spark, data_dir, STATES), now)
+    chosen = sampling.plan_sampling_cells(*read_tables(spark, data_dir, STATES, on=EQUAL_AREA), now)
     return chosen.select("cell", "n_states")
 
 
@@ -113,6 +114,11 @@ def parse_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.typed_observations(read_table(spark, data_dir, WEATHER_RAW))
 
 
+def payload_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON paths and types in each day's raw payloads, and which came or went."""
+    return census.payload_census(read_table(spark, data_dir, WEATHER_RAW))
+
+
 def weather_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations per reading of their condition: strict, with a default, and as any text."""
     readings = ("condition", "label", "summary")
@@ -160,4 +166,5 @@ def cell_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_weather_gaps(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Fresh weather spread to the nearby cells that have none."""
-    return sampling.fill_weather_gaps(*read_tables(spark, data_dir, WEATHER_CURRENT, STATES), now)
+    tables = read_tables(spark, data_dir, WEATHER_CURRENT, STATES, on=EQUAL_AREA)
+    return sampling.fill_weather_gaps(*tables, now)

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DOUBTFUL_SIZE = 1 << 30
 
 # Settings that only a new session can take.
 _START_OPTIONS = {
@@ -33,9 +34,6 @@ _TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Join without sorting when every partition of one side measures less than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A checkpoint keeps the size estimated for its joins, often terabytes for a few rows. Spark
-    # would scan the stored table a second time to build a Bloom filter for those few.
-    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a key to repeat in an object; the last value counts.
@@ -60,6 +58,19 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for one block, unless the session has set them itself."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, named in ``spark.checkpoint.dir``.
 
@@ -84,8 +95,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    fixed = rows.checkpoint()
+    # A checkpoint keeps the size estimated for its joins, often terabytes for a few rows, for which
+    # Spark would scan other tables twice to build Bloom filters. No estimate is better than that.
+    execution = fixed._jdf.queryExecution()
+    if int(str(execution.analyzed().stats().sizeInBytes())) < _DOUBTFUL_SIZE:
+        return fixed
+    unsized = spark._jsparkSession.internalCreateDataFrame
+    return DataFrame(unsized(execution.toRdd(), fixed._jdf.schema(), False), spark)
 
 
 def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

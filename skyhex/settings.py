@@ -37,9 +37,15 @@ class Settings:
     match_tolerance: timedelta = timedelta(minutes=15)
     current_max_age: timedelta = timedelta(minutes=60)
 
-    # Streams
+    # Streams. Rows later than ``stream_lateness`` still count, but are settled from stored tables.
+    stream_lateness: timedelta = timedelta(hours=1)
+    # The tasks that share one cell's join. This cannot change once a stream has started.
+    stream_salts: int = 4
     journal_retention: timedelta = timedelta(days=60)
 
+    # Lookups. Aim at a few gigabytes per bucket of the largest table.
+    lookup_buckets: int = 32
+
     # Exports
     exported_history: timedelta = timedelta(days=1)
 

@@ -1,6 +1,8 @@
 """Listings and small text files, on any file system that Spark can reach."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +10,13 @@ from pyspark.sql import SparkSession
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
+def plain_location(uri: str) -> str:
+    """One spelling for a path, which scans and listings write differently. It is for comparing."""
+    while (decoded := unquote(uri)) != uri:
+        uri = decoded
+    return re.sub(":/+", ":/", uri, count=1)
+
+
 class Files:
     """The Hadoop file systems of a session, addressed by path."""
 
@@ -36,6 +45,12 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def under(self, path: str) -> list[str]:
+        """The path if it is a file, and else the files at any depth below it, hidden ones aside."""
+        if self.is_file(path):
+            return [path]
+        return [found for name in self.names_in(path) for found in self.under(f"{path}/{name}")]
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

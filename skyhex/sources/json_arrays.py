@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyhex.functions.json_text import parse_strictly
 from skyhex.functions.values import evaluated_once
+from skyhex.operators.keyed import absent_from, first_per_key
 from skyhex.session import small_frame
 
 
@@ -15,20 +16,30 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_name`` is the whole path, so files in different folders never tie. Those that end in
     ``.gz`` are unpacked. A name that starts with a number and a dash, as in ``17-towns.json``,
-    gives that ``file_id``; other files have none. Empty files are included.
+    gives that ``file_id``; other files have none. Empty files are included. A file is one value
+    here, so read large ones with :func:`~skyhex.sources.json_ranges.read_json_slices`.
     """
     texts = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    bodies = texts.select(_location("_metadata.file_path"), F.col("value").alias("body"))
+    bodies = texts.select(*file_columns("_metadata.file_path"), F.col("value").alias("body"))
 
     # A scan passes over files of no length, but they belong in the report of rejected files.
-    listed = small_frame(spark, [(uri,) for uri in texts.inputFiles()], "uri string")
     sizes = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    filled = sizes.where("length > 0").select(_location("_metadata.file_path"))
-    empty = listed.select(_location("uri")).subtract(filled)
+    filled = sizes.where("length > 0").select(*file_columns("_metadata.file_path"))
+    empty = list_files(spark, path).select(*file_columns("uri")).subtract(filled)
+    return bodies.union(empty.withColumn("body", F.lit("")))
 
-    number = F.regexp_extract(F.substring_index("file_name", "/", -1), r"\A([0-9]+)-", 1)
-    files = bodies.union(empty.withColumn("body", F.lit("")))
-    return files.select(number.try_cast("bigint").alias("file_id"), "file_name", "body")
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``uri`` of every file in Spark's listing of a path, the empty ones too."""
+    listing = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
+    return small_frame(spark, [(uri,) for uri in listing], "uri string")
+
+
+def file_columns(uri: str) -> list[Column]:
+    """A file's id and name. Scans and listings spell its URI differently, but give the same name."""
+    name = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), ":/+", ":/")
+    number = F.regexp_extract(F.substring_index(name, "/", -1), r"\A([0-9]+)-", 1)
+    return [number.try_cast("bigint").alias("file_id"), name.alias("file_name")]
 
 
 def array_objects(files: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -48,7 +59,12 @@ def array_objects(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _location(uri: str) -> Column:
-    """One spelling for a file's URI, which scans and listings write differently."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, ":/+", ":/").alias("file_name")
+def as_whole_files(objects: DataFrame) -> DataFrame:
+    """The :func:`array_objects` of slices, which are read twice, as if their files were parsed whole.
+
+    One unreadable slice makes its whole file unreadable.
+    """
+    file, is_readable = ["file_id", "file_name"], F.col("readable")
+    broken = first_per_key(objects.where(~is_readable), file, "first_pos")
+    placed = objects.withColumn("pos", (F.col("first_pos") + F.col("pos")).cast("int"))
+    return absent_from(placed, broken, file).union(broken).drop("first_pos")

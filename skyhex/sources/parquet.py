@@ -32,13 +32,13 @@ def write_dataset(rows: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def hour_folder(path: str, layout: Sequence[str], hour: int | None) -> str:
-    """The folder in which a dataset with this layout keeps an hour."""
+def folder_name(layout: Sequence[str], hour: int | None) -> str:
+    """The folder in which this layout keeps an hour. Names sort by time, and ``None`` last."""
     values = dict.fromkeys(layout, _NO_VALUE)
     if hour is not None:
         start = clock.start_of_hour(hour)
         values = {"dt": start.date().isoformat(), "hour": f"{start.hour:02d}"}
-    return "/".join([path, *(f"{level}={values[level]}" for level in layout)])
+    return "/".join(f"{level}={values[level]}" for level in layout)
 
 
 def arrange_in_folders(rows: DataFrame, time: str, layout: Sequence[str]) -> DataFrame:
@@ -73,7 +73,7 @@ class HourlyFolders:
 
     def read_hours(self, hours: Iterable[int | None]) -> DataFrame:
         """The rows of some hours, without listing the folders of the others."""
-        folders = (hour_folder(self.path, BY_HOUR, hour) for hour in hours)
+        folders = (f"{self.path}/{folder_name(BY_HOUR, hour)}" for hour in hours)
         present = list(filter(Files(self.spark).exists, folders))
         if not present:
             return no_rows(self.spark, self.table)

@@ -1,81 +1,53 @@
-"""The record of which Parquet folders make up a stored table."""
+"""The list of the Parquet folders and files that make up a stored table."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 
-from skyhex.functions.clock import Hours
 from skyhex.sources.files import Files
-from skyhex.sources.parquet import hour_folder
 
-# A table's own parts are saved relative to its folder, so that a warehouse can be moved or copied.
+# A table's own writes are saved relative to its folder, so that a warehouse can be moved or copied.
 _OWN_FOLDER = "./"
 
 
-@dataclass(frozen=True)
-class Part:
-    """The result of one write.
+class Piece(NamedTuple):
+    """What one write has put into one folder.
 
     Attributes:
-        layout: Its folder levels.
-        hours: The hours that it has rows for, or ``None`` if they are not known.
-        replaced: The hours that later writes have taken over.
+        write: Where the write went.
+        folder: Its ``dt=…/hour=…`` below that, or nothing if the write is not laid out by time.
+        files: The files that still count, or none to say that all do.
     """
 
-    path: str
-    layout: Sequence[str] = ()
-    hours: list[int | None] | None = None
-    replaced: list[int | None] = field(default_factory=list)
+    write: str
+    folder: str = ""
+    files: tuple[str, ...] = ()
 
     @property
-    def live_hours(self) -> set[int | None]:
-        return set(self.hours or ()).difference(self.replaced)
-
-    def folders(self, is_wanted: Callable[[int | None], bool]) -> list[str]:
-        """The folders that may hold rows of the wanted hours."""
-        wanted = set(filter(is_wanted, self.live_hours))
-        whole = self.hours is None or len(wanted) == len(self.hours)
-        return [self.path] if whole else sorted(set(map(self._folder_of, wanted)))
-
-    def hidden_hours(self) -> list[int | None]:
-        """The replaced hours that share a folder with live ones, and so must be filtered out."""
-        live = {self.path} if self.hours is None else set(map(self._folder_of, self.live_hours))
-        return [hour for hour in self.replaced if self._folder_of(hour) in live]
-
-    def replaced_folders(self) -> set[str]:
-        return set(map(self._folder_of, set(self.replaced).difference(self.hidden_hours())))
+    def path(self) -> str:
+        return f"{self.write}/{self.folder}".rstrip("/")
 
-    def without(self, hours: Hours) -> Part | None:
-        """What is left once the hours are replaced."""
-        gone = {*self.replaced, *hours}
-        if self.hours is not None:
-            gone.intersection_update(self.hours)
-            if len(gone) == len(self.hours):
-                return None
-        return replace(self, replaced=list(gone))
-
-    def moved(self, source: str, target: str) -> Part:
-        """The part with ``target`` in place of ``source``, if its path begins with that."""
-        inside = self.path.startswith(source)
-        return replace(self, path=target + self.path.removeprefix(source)) if inside else self
+    @property
+    def live_paths(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in self.files] or [self.path]
 
-    def _folder_of(self, hour: int | None) -> str:
-        return hour_folder(self.path, self.layout, hour)
+    def moved(self, source: str, target: str) -> Piece:
+        """The piece with ``target`` in place of ``source``, if its path begins with that."""
+        inside = self.write.startswith(source)
+        return self._replace(write=target + self.write.removeprefix(source)) if inside else self
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one point of its history. Number 0 is a table that does not exist yet.
-
-    ``parts`` hold its rows, and ``removals`` the places of those that upserts have superseded.
-    """
+    """A table at one point of its history. Number 0 is a table that does not exist yet."""
 
     number: int = 0
-    parts: tuple[Part, ...] = ()
-    removals: tuple[Part, ...] = ()
+    pieces: tuple[Piece, ...] = ()
     last_id: int | None = None
+    properties: Mapping[str, Any] = field(default_factory=dict)
 
     @staticmethod
     def latest(files: Files, folder: str) -> Version:
@@ -94,28 +66,17 @@ class Version:
         if not number:
             return Version()
         saved = json.loads(files.read_text(_file_name(folder, number)))
-        parts, removals = (
-            tuple(Part(**part).moved(_OWN_FOLDER, f"{folder}/") for part in saved.get(kind, ()))
-            for kind in ("parts", "removals")
-        )
-        return Version(number, parts, removals, saved["last_id"])
+        if "pieces" not in saved:
+            raise ValueError(f"{folder} is in an earlier format. Start anew from an export of it.")
+        pieces = (Piece(write, name, tuple(live)) for write, name, live in saved["pieces"])
+        located = tuple(piece.moved(_OWN_FOLDER, f"{folder}/") for piece in pieces)
+        return Version(number, located, saved["last_id"], saved["properties"])
 
     def save(self, files: Files, folder: str) -> None:
         """Make this the current version. Fails if another writer has used its number."""
-        parts, removals = (
-            [asdict(part.moved(f"{folder}/", _OWN_FOLDER)) for part in kind]
-            for kind in (self.parts, self.removals)
-        )
-        text = json.dumps({"parts": parts, "removals": removals, "last_id": self.last_id})
-        files.create_text(_file_name(folder, self.number), text)
-
-    def without(self, hours: Hours | None) -> Version:
-        """What is left once the given hours, or all, are replaced."""
-        parts, removals = (
-            () if hours is None else tuple(filter(None, (part.without(hours) for part in kind)))
-            for kind in (self.parts, self.removals)
-        )
-        return replace(self, parts=parts, removals=removals)
+        pieces = [piece.moved(f"{folder}/", _OWN_FOLDER) for piece in self.pieces]
+        saved = {"pieces": pieces, "last_id": self.last_id, "properties": self.properties}
+        files.create_text(_file_name(folder, self.number), json.dumps(saved))
 
 
 def versions_folder(folder: str) -> str:

@@ -1,42 +1,42 @@
 """Parquet tables that jobs can change safely.
 
 Spark cannot overwrite files that it is reading, and a write that stops halfway must lose nothing.
-So files are never changed: each write goes to a new folder, and a small version file, created
-last, says which folders now make up the table. An upsert writes only its own rows and the places of
-those it supersedes, which reads then leave out with an anti-join. A DataFrame keeps showing the
+So files are never changed: each write goes to a new folder, and a small version file, created last,
+lists what now makes up the table. Reading a table is a plain Parquet scan of that list. An upsert is
+an anti-join and a union over the files that hold one of its keys. A DataFrame keeps showing the
 version it was read from. Each table takes one writer at a time.
 """
 
 import uuid
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyhex.functions import clock
 from skyhex.functions.clock import HOUR, Hours
-from skyhex.operators.keyed import Key, absent_from, present_in
+from skyhex.operators import admission
+from skyhex.operators.grids import EQUAL_AREA, GRIDS, Grid, common_grid
+from skyhex.operators.keyed import Key, absent_from, key_columns, present_in
 from skyhex.operators.ranking import numbered
-from skyhex.sources.files import Files
+from skyhex.sources.files import Files, plain_location
 from skyhex.sources.parquet import (
     HourlyFolders,
     arrange_in_folders,
+    folder_name,
     in_time_order,
     no_rows,
     read_parquet,
 )
-from skyhex.sources.versions import Part, Version
+from skyhex.sources.versions import Piece, Version
 from skyhex.tables import Table
 
-# Where a stored row lies: its file, and its number in that file.
-_PLACES = Table("places", {"_file": "string", "_row": "bigint"}, key=("_file", "_row"))
-
-# An hour is gathered into one piece as soon as more writes than this have a share in it.
-MAX_WRITES_PER_HOUR = 24
+Change = Callable[[DataFrame], DataFrame]
 
 
 def hours_of(rows: DataFrame, time: str) -> set[int | None]:
@@ -44,67 +44,114 @@ def hours_of(rows: DataFrame, time: str) -> set[int | None]:
     return {hour for (hour,) in rows.select(clock.slice_number(time, HOUR)).distinct().collect()}
 
 
+def refusals_of(table: Table) -> Table:
+    """The table that takes the rows which break the rules of another."""
+    columns = {**table.columns, "offered_as": "bigint", "verdict": "string"}
+    return Table(f"refused_{table.name}", columns, key=tuple(columns))
+
+
+class _Written(NamedTuple):
+    pieces: tuple[Piece, ...] = ()
+    n_new: int = 0
+    last_id: int | None = None
+
+
 class StoredTable:
     """One table of a :class:`Warehouse`. Until it is first written it reads as empty.
 
-    Writes return the number of rows written. Rows without a row id are numbered on from the highest
-    id ever stored, without gaps.
+    Writes return the number of new rows. Rows without a row id are numbered on from the highest id
+    ever stored, without gaps.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
-        self.spark, self.folder, self.table = spark, folder, table
-        self._files = Files(spark)
+    def __init__(self, warehouse: "Warehouse", table: Table) -> None:
+        self.warehouse, self.spark, self.table = warehouse, warehouse.spark, table
+        self.folder = warehouse.path("tables", table.name)
+        self._files = Files(self.spark)
+
+    def version(self) -> Version:
+        return Version.latest(self._files, self.folder)
 
     def exists(self) -> bool:
-        return self._version().number > 0
+        return self.version().number > 0
 
-    def create(self, starting_from: str | None = None) -> None:
+    def create(self, starting_from: str | None = None, **properties: object) -> None:
         """Create the table unless it exists: empty, or holding an existing Parquet dataset.
 
         That dataset is read in place and never changed.
         """
         if not self.exists():
-            parts = (Part(self._files.absolute(starting_from)),) if starting_from else ()
-            Version(1, parts).save(self._files, self.folder)
+            pieces = (Piece(self._files.absolute(starting_from)),) if starting_from else ()
+            Version(1, pieces, properties=properties).save(self._files, self.folder)
 
     def branch_from(self, other: "StoredTable") -> None:
         """Create the table with the present contents of another. Both share those files."""
-        replace(other._version(), number=1).save(self._files, self.folder)
+        replace(other.version(), number=1).save(self._files, self.folder)
+
+    def set_properties(self, **properties: object) -> None:
+        base = self.version()
+        self._commit(base, base.pieces, _Written(), **properties)
+
+    def enforce(self) -> None:
+        """From now on, check every write against the table's rules. Stored rows stay as they are.
+
+        Rows that break a rule go to the table :func:`refusals_of` this one instead.
+        """
+        if not self.table.rules:
+            raise ValueError(f"{self.table.name} declares no rules.")
+        self.set_properties(enforced=True)
+
+    def is_enforced(self) -> bool:
+        return self.version().properties.get("enforced", False)
 
     def read(self, *, since: datetime | None = None, hours: Hours | None = None) -> DataFrame:
         """The table, or its rows from a time on or in some hours. Other folders are not opened."""
-        return self._scan(self._version(), since, hours)
+        return self._scan(self.version().pieces, since, hours)
 
     def written_between(self, first: int, last: int) -> DataFrame:
-        """The rows that the versions ``first`` to ``last`` wrote and that the last one holds."""
+        """The rows in the files that the versions ``first`` to ``last`` added and the last holds."""
         before, after = (Version.load(self._files, self.folder, n) for n in (first - 1, last))
-        known = {part.path for part in before.parts}
-        new_parts = tuple(part for part in after.parts if part.path not in known)
-        return self._scan(replace(after, parts=new_parts))
+        known = {piece.write for piece in before.pieces}
+        return self._scan(piece for piece in after.pieces if piece.write not in known)
 
     def last_id(self) -> int:
         """The highest row id that was ever stored, or 0."""
         return self._base().last_id
 
-    def append(
-        self, rows: DataFrame, *, completing: Callable[[DataFrame], DataFrame] | None = None
-    ) -> int:
+    def append(self, rows: DataFrame, *, completing: Change | None = None) -> int:
         """Add rows.
 
         Numbering takes a checkpoint. To keep wide columns out of it, pass narrow rows without ids,
         and let ``completing`` add the rest once they are numbered.
         """
         base = self._base()
-        if completing:
+        if completing and not self.is_enforced():
             rows = completing(numbered(rows, self.table.row_id, first=base.last_id + 1))
         else:
-            rows = self._with_ids(rows, base)
-        return self._commit(base, rows, keeping=base)
+            rows = self._with_ids(self._admitted(completing(rows) if completing else rows, base), base)
+        return self._commit(base, base.pieces, self._write(rows))
+
+    def offer(self, rows: DataFrame, order: str, *, all_or_nothing: bool = False) -> DataFrame:
+        """Append the rows that keep the table's rules, and return all with their ``verdict``.
 
-    def overwrite(self, rows: DataFrame, hours: Hours | None = None) -> int:
-        """Replace the whole table, or the given hours of it. Rows of other hours are added."""
+        Of rows that claim one key, the lowest by the number in the column ``order`` gets it. With
+        ``all_or_nothing``, one offender makes the batch fail and leaves the table unchanged.
+        """
+        base = self._base()
+        judged = self._judge(rows, base.pieces, order=order)
+        if all_or_nothing and judged.n_refused:
+            raise admission.BatchRefused(self.table.name, judged.n_refused)
+        self._commit(base, base.pieces, self._write(self._with_ids(judged.accepted, base)))
+        return judged.rows
+
+    def overwrite(self, rows: DataFrame, **properties: object) -> int:
+        """Replace the whole table, and set ``properties`` in the same step."""
         base = self._base()
-        return self._commit(base, self._with_ids(rows, base), keeping=base.without(hours))
+        admitted = self._admitted(rows, replace(base, pieces=()))
+        return self._commit(base, (), self._write(self._with_ids(admitted, base)), **properties)
+
+    def rewrite(self, rows: DataFrame, **properties: object) -> int:
+        """Replace the table with another form of its own rows, which need no ids and no check."""
+        return self._commit(self._base(), (), self._write(rows), **properties)
 
     def append_absent(
         self,
@@ -131,120 +178,130 @@ class StoredTable:
     ) -> int:
         """Put ``changes``, which is read more than once, in place of all stored rows of its keys.
 
-        The keys of ``deleting`` are removed in the same step. No stored row is rewritten. In a
-        table laid out by time, only the ``hours`` of both are searched; pass them if known.
+        The keys of ``deleting`` are removed in the same step. Files without any of these keys stay.
+        In a table laid out by time, only the ``hours`` of both are searched; pass them if known.
         """
-        table, touched = self.table, changes
-        keeping = base = self._base()
+        base, key = self._base(), key_columns(key or self.table.key)
+        changes = self._admitted(changes, base, replacing=key)
+        touched = changes.select(*key)
         if deleting is not None:
-            touched = changes.unionByName(deleting, allowMissingColumns=True)
-        if base.parts:
-            if table.layout and hours is None:
-                hours = hours_of(touched, table.time)
-            searched = self._scan(base, hours=hours, with_places=True)
-            removal, _ = self._write(present_in(searched, touched, key or table.key), _PLACES)
-            keeping = replace(base, removals=base.removals + removal)
-        return self._commit(base, self._with_ids(changes, base), keeping)
-
-    def delete(
-        self, condition: Column, *, using: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> int:
+            touched = touched.union(deleting.select(*key))
+        matched = {}
+        if base.pieces:
+            if self.table.layout and hours is None:
+                parts = (rows for rows in (changes, deleting) if rows is not None)
+                hours = set().union(*(hours_of(rows, self.table.time) for rows in parts))
+            searched = self._scan(base.pieces, hours=hours)
+            matched = _rows_per_file(searched, lambda rows: present_in(rows, touched, key))
+        new = self._with_ids(changes, base)
+        return self._replace_files(base, matched, lambda rows: absent_from(rows, touched, key), new)
+
+    def delete(self, condition: Column, *, using: Change = lambda rows: rows) -> int:
         """Delete the rows for which ``condition`` is true, and return their number.
 
         As in SQL's ``DELETE … USING``, ``using`` may join in more columns for the condition.
         """
-
-        def survivors(hours: Hours | None) -> DataFrame:
-            return using(self.read(hours=hours)).where(~condition.eqNullSafe(True))
-
-        return self._delete(using(self.read()).where(condition), survivors)
+        return self._delete(
+            lambda rows: using(rows).where(condition),
+            lambda rows: using(rows).where(~condition.eqNullSafe(True)),
+        )
 
     def delete_before(self, cutoff: datetime) -> int:
-        """Delete the rows before a time. Only the hour in which it falls is rewritten."""
-        expired = clock.before(self.table.time, cutoff)
-        if not self.table.layout:
-            return self.delete(expired)
-        doomed = self.read().where(expired)
-        return self._delete(doomed, lambda hours: self.read(since=cutoff, hours=hours))
-
-    def consolidate(self, before: datetime | None = None, *, max_writes: int = 1) -> int:
-        """Rewrite in one piece the hours, before a time, that more than so many writes share."""
-        base = self._base()
-        writes = base.parts + base.removals
-        if self.table.layout:
-            end = clock.hour_number(before) if before else float("inf")
-            shares = Counter(hour for part in writes for hour in part.live_hours)
-            hours = {h for h, n in shares.items() if n > max_writes and (h is None or h < end)}
-        else:
-            hours = None if len(writes) > max_writes else set()
-        if hours is None or hours:
-            return self._commit(base, self.read(hours=hours), keeping=base.without(hours))
-        return 0
-
-    def _version(self) -> Version:
-        return Version.latest(self._files, self.folder)
+        """Delete the rows before a time. Only the files in which it falls leave any to rewrite."""
+        time = self.table.time
+        return self._delete(
+            lambda rows: rows.where(clock.before(time, cutoff)),
+            lambda rows: rows.where(clock.since(time, cutoff) | F.col(time).isNull()),
+        )
+
+    def consolidate(self, before: datetime | None = None) -> int:
+        """Rewrite in one piece the folders, before that of a time, that several writes share."""
+        base, layout = self._base(), self.table.layout
+        end = folder_name(layout, clock.hour_number(before)) if before and layout else None
+        shares = Counter(piece.folder for piece in base.pieces)
+        shared = {name for name, n in shares.items() if n > 1 and (end is None or name < end)}
+        if not shared:
+            return 0
+        rows = self._scan(piece for piece in base.pieces if piece.folder in shared)
+        kept = [piece for piece in base.pieces if piece.folder not in shared]
+        return self._commit(base, kept, self._write(rows))
 
     def _base(self) -> Version:
         """The version that a write builds on, with its last row id looked up if it is unknown."""
-        version = self._version()
-        if not self.table.row_id or version.last_id is not None:
+        version, row_id = self.version(), self.table.row_id
+        if not row_id or version.last_id is not None:
             return version
-        highest = version.parts and self._scan(version).agg(F.max(self.table.row_id)).first()[0]
+        highest = version.pieces and self._scan(version.pieces).agg(F.max(row_id)).first()[0]
         return replace(version, last_id=highest or 0)
 
     def _scan(
-        self,
-        version: Version,
-        since: datetime | None = None,
-        hours: Hours | None = None,
-        *,
-        with_places: bool = False,
+        self, pieces: Iterable[Piece], since: datetime | None = None, hours: Hours | None = None
     ) -> DataFrame:
-        spark, table = self.spark, self.table
-        first_hour = clock.hour_number(since) if since else None
-
-        def is_wanted(hour: int | None) -> bool:
-            late_enough = first_hour is None or (hour is not None and hour >= first_hour)
-            return late_enough and (hours is None or hour in hours)
-
-        removals = [folder for part in version.removals for folder in part.folders(is_wanted)]
-
-        def rows_in(*folders: str) -> DataFrame:
-            rows = read_parquet(spark, table, *folders)
-            if not (with_places or removals):
-                return rows
-            file = F.substring_index("_metadata.file_path", f"/tables/{table.name}/data/", -1)
-            return rows.withColumns({"_file": file, "_row": F.col("_metadata.row_index")})
-
-        frames, plain = [], []
-        for part in version.parts:
-            folders = part.folders(is_wanted)
-            if folders and part.replaced and (hidden := part.hidden_hours()):
-                frames.append(rows_in(*folders).where(~clock.in_hours(table.time, hidden)))
-            else:
-                plain += folders
-        if plain:
-            frames.append(rows_in(*plain))
-        if not frames:
-            places = _PLACES.columns if with_places else {}
-            return no_rows(spark, replace(table, columns={**table.columns, **places}))
-
-        rows = reduce(DataFrame.union, frames)
+        table = self.table
         if since:
-            rows = rows.where(clock.since(table.time, since))
+            first, end = (folder_name(table.layout, n) for n in (clock.hour_number(since), None))
+            pieces = [piece for piece in pieces if not piece.folder or first <= piece.folder < end]
         if hours is not None:
-            rows = rows.where(clock.in_hours(table.time, hours))
-        if removals:
-            rows = rows.join(read_parquet(spark, _PLACES, *removals), [*_PLACES.key], "left_anti")
-        return rows if with_places or not removals else rows.drop(*_PLACES.key)
-
-    def _delete(self, doomed: DataFrame, survivors: Callable[[Hours | None], DataFrame]) -> int:
-        hour = clock.slice_number(self.table.time, HOUR) if self.table.layout else F.lit(None)
-        per_hour = dict(doomed.groupBy(hour.alias("hour")).count().collect())
-        if per_hour:
-            base, hours = self._base(), set(per_hour) if self.table.layout else None
-            self._commit(base, survivors(hours), keeping=base.without(hours))
-        return sum(per_hour.values())
+            wanted = {name for hour in hours for name in ("", folder_name(table.layout, hour))}
+            pieces = [piece for piece in pieces if piece.folder in wanted]
+        if not (paths := [path for piece in pieces for path in piece.live_paths]):
+            return no_rows(self.spark, table)
+        rows = read_parquet(self.spark, table, *paths)
+        rows = rows.where(clock.since(table.time, since)) if since else rows
+        return rows if hours is None else rows.where(clock.in_hours(table.time, hours))
+
+    def _admitted(self, rows: DataFrame, base: Version, replacing: Sequence[str] = ()) -> DataFrame:
+        if not base.properties.get("enforced"):
+            return rows
+        order = self.table.row_id if self.table.row_id in rows.columns else None
+        return self._judge(rows, base.pieces, order=order, replacing=replacing).accepted
+
+    def _judge(self, rows: DataFrame, pieces: Iterable[Piece], **how: object) -> admission.Judged:
+        """Apply the rules, and set the refused rows aside."""
+        rules = self.table.rules
+        parents = self.warehouse[rules.parent].read() if rules.parent else None
+        judged = admission.judge(rows, rules, self._scan(pieces), parents, **how)
+        if judged.n_refused:
+            self.warehouse[refusals_of(self.table)].append_absent(
+                judged.refused.unionByName(self._scan(()), allowMissingColumns=True)
+            )
+        return judged
+
+    def _delete(self, doomed: Change, surviving: Change) -> int:
+        matched = _rows_per_file(self.read(), doomed)
+        if matched:
+            self._replace_files(self._base(), matched, surviving, new=self._scan(()))
+        return sum(matched.values())
+
+    def _replace_files(
+        self, base: Version, files: Iterable[str], surviving: Change, new: DataFrame
+    ) -> int:
+        """Commit what survives of some files in their place, along with ``new`` rows."""
+        chosen, kept = self._split(base.pieces, set(map(plain_location, files)))
+        # Laying an adopted dataset out by time is left to compaction.
+        flat = [piece for piece in chosen if self.table.layout and not piece.folder]
+        if flat:
+            kept += self._write(surviving(self._scan(flat)), flat=True).pieces
+        others = [piece for piece in chosen if piece not in flat]
+        old = surviving(self._scan(others)) if others else None
+        return self._commit(base, kept, self._write(new, old))
+
+    def _split(self, pieces: Iterable[Piece], files: set[str]) -> tuple[list[Piece], list[Piece]]:
+        """The pieces narrowed to some files, and narrowed to all others."""
+        chosen, others, around = [], [], _with_ancestors(files)
+        for piece in pieces:
+            if plain_location(piece.path) not in around:
+                others.append(piece)
+                continue
+            own = {file for path in piece.live_paths for file in self._files.under(path)}
+            wanted = {file for file in own if plain_location(file) in files}
+            for part, side in (wanted, chosen), (own - wanted, others):
+                if names := tuple(sorted(file.removeprefix(f"{piece.path}/") for file in part)):
+                    side.append(piece if part == own else piece._replace(files=names))
+            files = files - set(map(plain_location, wanted))
+        if files:
+            raise RuntimeError(f"{self.table.name} does not list its file {min(files)}.")
+        return chosen, others
 
     def _with_ids(self, rows: DataFrame, base: Version) -> DataFrame:
         row_id = self.table.row_id
@@ -256,40 +313,42 @@ class StoredTable:
         new = numbered(rows.where(F.col(row_id).isNull()), row_id, first=base.last_id + 1)
         return rows.dropna(subset=row_id).unionByName(new)
 
-    def _commit(self, base: Version, rows: DataFrame, keeping: Version) -> int:
-        """Write ``rows``, and make them and what is kept of ``base`` the next version."""
-        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.table.columns.items())
-        added, seen = self._write(rows.selectExpr(*typed), self.table)
-        if added or keeping != base or not base.number:
-            last_id = max(base.last_id, seen["last_id"] or 0) if self.table.row_id else None
-            version = Version(base.number + 1, keeping.parts + added, keeping.removals, last_id)
+    def _commit(
+        self, base: Version, kept: Iterable[Piece], written: _Written, **properties: object
+    ) -> int:
+        """Make the ``kept`` and the ``written`` pieces the next version, if that changes anything."""
+        ids = (last for last in (base.last_id, written.last_id) if last is not None)
+        pieces, properties = (*kept, *written.pieces), {**base.properties, **properties}
+        if (pieces, properties) != (base.pieces, base.properties) or not base.number:
+            version = Version(base.number + 1, pieces, max(ids, default=None), properties)
             version.save(self._files, self.folder)
-            # A flat table is gathered whole, which plain appends do not warrant.
-            scattered = version.removals + (version.parts if self.table.layout else ())
-            if len(scattered) > MAX_WRITES_PER_HOUR:
-                self.consolidate(max_writes=MAX_WRITES_PER_HOUR)
-        return seen["n_rows"]
-
-    def _write(self, rows: DataFrame, form: Table) -> tuple[tuple[Part, ...], dict]:
-        """Write rows of the table in the given form. Returns their part, if any, and measures."""
-        time, path = self.table.time, f"{self.folder}/data/{uuid.uuid4().hex}"
-        measures, observation = [F.count("*").alias("n_rows")], Observation()
-        if self.table.layout:
-            measures.append(clock.hours(time).alias("hours"))
-            measures.append(F.bool_or(F.col(time).isNull()).alias("timeless"))
-        if form.row_id:
-            measures.append(F.max(form.row_id).alias("last_id"))
-
-        if form.layout:
-            arranged = arrange_in_folders(rows, time, form.layout).observe(observation, *measures)
-            in_time_order(arranged, time, form.layout).parquet(path)
-        else:
-            rows.observe(observation, *measures).select(*form.columns).write.parquet(path)
-
-        seen, hours = observation.get, None
-        if self.table.layout:
-            hours = sorted(seen["hours"]) + [None] * bool(seen["timeless"])
-        return (Part(path, form.layout, hours),) if seen["n_rows"] else (), seen
+        return written.n_new
+
+    def _write(self, new: DataFrame, old: DataFrame | None = None, *, flat: bool = False) -> _Written:
+        """Write ``new`` rows, and ``old`` ones that are carried over, to a folder of their own."""
+        table, path = self.table, f"{self.folder}/data/{uuid.uuid4().hex}"
+        layout, observation = () if flat else table.layout, Observation()
+        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        rows = new.selectExpr(*typed, "true AS _new")
+        rows = rows if old is None else rows.union(old.selectExpr(*typed, "false"))
+
+        measures = [F.count("*").alias("n_rows"), F.count_if("_new").alias("n_new")]
+        measures += [F.max(table.row_id).alias("last_id")] if table.row_id else []
+        if layout:
+            measures.append(clock.hours(table.time).alias("hours"))
+            measures.append(F.bool_or(F.col(table.time).isNull()).alias("timeless"))
+            rows = arrange_in_folders(rows, table.time, layout)
+        elif table.rows_per_file:
+            rows = rows.orderBy(*table.key)
+        rows = rows.observe(observation, *measures).drop("_new")
+        writer = in_time_order(rows, table.time, layout) if layout else rows.write
+        writer.option("maxRecordsPerFile", table.rows_per_file).parquet(path)
+
+        seen = observation.get
+        hours = [*seen["hours"], *[None] * bool(seen["timeless"])] if layout else [None]
+        folders = sorted({folder_name(layout, hour) for hour in hours}) if seen["n_rows"] else ()
+        pieces = tuple(Piece(path, folder) for folder in folders)
+        return _Written(pieces, seen["n_new"], seen.get("last_id"))
 
 
 class Warehouse:
@@ -302,28 +361,52 @@ class Warehouse:
         return Files(self.spark).exists(self.path("tables"))
 
     def __getitem__(self, table: Table) -> StoredTable:
-        return StoredTable(self.spark, self.path("tables", table.name), table)
+        return StoredTable(self, table)
+
+    def grid_of(self, *tables: Table) -> Grid:
+        """The grid whose cells key the tables. Raises an error if they could not be joined."""
+        versions = {table.name: self[table].version() for table in tables if "cell" in table.columns}
+        named = {name: own.properties.get("grid") for name, own in versions.items() if own.number}
+        return common_grid({name: GRIDS[grid or EQUAL_AREA.name] for name, grid in named.items()})
 
     def hourly_folders(self, table: Table) -> HourlyFolders:
-        """The plain copy of a table's new rows that other tools read. It has no row ids."""
+        """The plain copy of a table's new rows that other tools read. It has no row ids.
+
+        A table that has left the default grid starts another copy, so that none mixes two grids.
+        """
         columns = table.pick(*(name for name in table.columns if name != table.row_id))
-        without_ids = replace(table, columns=columns, row_id=None)
-        return HourlyFolders(self.spark, self.path("hourly", table.name), without_ids)
+        without_ids, grid = replace(table, columns=columns, row_id=None), self.grid_of(table)
+        name = table.name if grid is EQUAL_AREA else f"{table.name}_{grid.name}"
+        return HourlyFolders(self.spark, self.path("hourly", name), without_ids)
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that no table's current version uses. Ask while no job is writing.
+        """The folders and files that no table's current version uses. Ask while no job is writing.
 
         Readers of earlier versions may still need them, so removing them is left to the owner.
         """
-        files, obsolete = Files(self.spark), set()
-        for name in files.names_in(self.path("tables")):
-            data = self.path("tables", name, "data")
-            written = {f"{data}/{write}" for write in files.names_in(data)}
-            version = Version.latest(files, self.path("tables", name))
-            parts = version.parts + version.removals
-            obsolete |= written - {part.path for part in parts}
-            obsolete.update(*(part.replaced_folders() for part in parts if part.path in written))
-        return sorted(obsolete)
+        files = Files(self.spark)
+        tables = [self.path("tables", name) for name in files.names_in(self.path("tables"))]
+        pieces = (piece for table in tables for piece in Version.latest(files, table).pieces)
+        live = {path for piece in pieces for path in piece.live_paths}
+        around = _with_ancestors(live)
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for path in {f"{folder}/{name}" for name in files.names_in(folder)} - live:
+                yield from unused_in(path) if path in around else [path]
+
+        return sorted(path for table in tables for path in unused_in(f"{table}/data"))
 
     def path(self, *names: str) -> str:
         return "/".join((self.root, *names))
+
+
+def _rows_per_file(scan: DataFrame, choosing: Change) -> dict[str, int]:
+    """How many rows are chosen in each file that has any. Spark's own listing is no smaller."""
+    if not scan.inputFiles():
+        return {}
+    chosen = choosing(scan.withColumn("_file", F.col("_metadata.file_path")))
+    return dict(chosen.groupBy("_file").count().collect())
+
+
+def _with_ancestors(paths: Iterable[str]) -> set[str]:
+    return {start for path in paths for start in accumulate(path.split("/"), "{}/{}".format)}

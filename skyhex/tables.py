@@ -9,6 +9,21 @@ BY_DAY = ("dt",)
 BY_HOUR = ("dt", "hour")
 
 
+@dataclass(frozen=True)
+class Rules:
+    """What a row needs to enter a table whose rules are enforced.
+
+    Attributes:
+        required: The columns that must not be null.
+        unique: The columns in which no two rows may agree, unless one of them is null.
+        parent: The table in which the row's ``parent.key`` must be found.
+    """
+
+    required: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
+    parent: Table | None = None
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """What a table holds, wherever it is stored.
@@ -19,7 +34,9 @@ class Table:
         row_id: A surrogate id that rises in order of arrival and is assigned on writing.
         time: The timestamp that windows, retention and the folder layout go by.
         layout: The folder levels derived from ``time``.
-        parent: The table in which every row's ``parent.key`` must be found.
+        parent: The table in which every row's ``parent.key`` should be found.
+        rules: The part of all this that a write can be made to enforce.
+        rows_per_file: If set, files hold key ranges this small, so that an upsert rewrites little.
     """
 
     name: str
@@ -29,6 +46,8 @@ class Table:
     time: str | None = None
     layout: tuple[str, ...] = ()
     parent: Table | None = None
+    rules: Rules | None = None
+    rows_per_file: int = 0
 
     @property
     def schema(self) -> str:
@@ -82,6 +101,7 @@ CITIES = Table(
         "cell": "string",
     },
     key=("city_id",),
+    rules=Rules(required=("city_id",), unique=("city_id",)),
 )
 
 TILE_SNAPSHOTS = Table(
@@ -191,6 +211,7 @@ WEATHER_HISTORY = Table(
     time="fetched_at",
     layout=BY_DAY,
     parent=WEATHER_CURRENT,
+    rules=Rules(required=("cell", "fetched_at"), parent=WEATHER_CURRENT),
 )
 
 HITS = Table(
@@ -210,10 +231,11 @@ HITS = Table(
     row_id="hit_id",
     time="ts",
     layout=BY_HOUR,
+    rules=Rules(required=("icao24", "ts"), unique=("icao24", "ts", "cell")),
 )
 
 # Hourly sweeps over all cells of the watched areas, and the flights that cross those on airways.
-AREA_WEATHER = replace(WEATHER_HISTORY, name="area_weather", parent=None)
+AREA_WEATHER = replace(WEATHER_HISTORY, name="area_weather", parent=None, rules=None)
 AIRWAY_STATES = replace(
     STATES,
     name="airway_states",
@@ -221,6 +243,13 @@ AIRWAY_STATES = replace(
     key=("flight_id", "ts"),
 )
 
+# The caller's own areas. The first ring of each is its outline, and any others are holes.
+AIRSPACES = Table(
+    "airspaces",
+    {"area_id": "string", "rings": "array<array<struct<lon: double, lat: double>>>"},
+    key=("area_id",),
+)
+
 # Filled by the collectors that talk to the providers.
 LANDED = (
     TILES,

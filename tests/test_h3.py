@@ -1,14 +1,16 @@
 """Standard hexagon ids: published examples, and the structure that the index must have."""
 
-from itertools import cycle, product
+from collections import defaultdict
+from itertools import combinations, cycle, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skyhex.curation.requests import with_request_point
 from skyhex.functions import icosahedron
 from skyhex.functions.geo import unit_vector
-from skyhex.operators.h3 import with_h3_cell, with_h3_center
+from skyhex.operators.h3 import pentagons, with_h3_cell, with_h3_center, with_h3_neighbours
 from skyhex.plans.cities import standard_hexagon_centers, standard_hexagon_ids
 from skyhex.session import small_frame
 from tests.compare import records, select, values
@@ -113,3 +115,38 @@ def test_centres_count_all_documents_and_distinct_states(spark, awkward_dir):
     )
     assert {name: sum(row[name] for row in found) for name in expected} == expected
     assert all(abs(row["lat"]) <= 90 and abs(row["lon"]) <= 180 for row in found)
+
+
+def neighbours_of(spark, cells, resolution) -> dict[str, list[str]]:
+    ids, found = small_frame(spark, [(cell,) for cell in cells], "id string"), defaultdict(list)
+    for cell, neighbour in values(with_h3_neighbours(ids, "id", "neighbour", resolution)):
+        found[cell].append(neighbour)
+    return dict(found)
+
+
+def test_known_neighbours_and_ids_that_have_none(spark):
+    odd = [None, "", "hx6:0:0", "86080000fffffff", "86fe00007ffffff", "87283472bffffff"]
+    assert neighbours_of(spark, ["860800007ffffff", *odd], 6) == {
+        "860800007ffffff": [f"8608000{digits}ffffff" for digits in ("17", "1f", "27", "2f", "37")]
+    }
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("resolution", [0, 1, 2, 6, 13])
+def test_neighbours_form_rings_along_face_edges_at_corners_poles_and_the_date_line(
+    spark, resolution
+):
+    ids = small_frame(spark, [(cell,) for cell in pentagons(resolution)], "id string")
+    corners = np.array(values(with_h3_center(ids, "id").select(*unit_vector())))
+    shares = [*np.linspace(0, 1, 9), *(0.3 * steps / 7 ** (resolution / 2) for steps in (1, 2, 3))]
+    edges = ((one, other) for one, other in combinations(corners, 2) if one @ other > 0)
+    x, y, z = np.array([one + share * (other - one) for one, other in edges for share in shares]).T
+    positions = [*zip(np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x)))]
+    positions += [(lat, 180.0) for lat in np.linspace(-90, 90, 19)]
+
+    inner = neighbours_of(spark, set(ids_of(spark, positions, resolution)), resolution)
+    around = neighbours_of(spark, set().union(*inner.values()), resolution)
+    assert inner.keys() > set(pentagons(resolution))
+    for cell, ring in inner.items():
+        assert len(set(ring) - {cell}) == len(ring) == (5 if cell in pentagons(resolution) else 6)
+        assert all(cell in around[own] and len(set(around[own]) & set(ring)) == 2 for own in ring)

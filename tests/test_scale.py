@@ -14,14 +14,11 @@ from skyhex.session import checkpoint, tuned
 from skyhex.settings import Settings
 from skyhex.sources.parquet import arrange_in_folders
 from skyhex.tables import BY_HOUR, HITS, WEATHER_RAW
+from tests.work import physical_plan
 
 PLANS = catalog.all_plans()
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def cluster_like(spark):
     """A session that may broadcast nothing and takes a few kilobytes for a large partition."""
@@ -97,14 +94,14 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(cluster_like):
 def test_searching_for_checkpointed_changes_scans_the_table_once(cluster_like, sample_dir):
     stored = read_table(cluster_like, sample_dir, HITS)
     ids = stored.select("hit_id")
-    changes = checkpoint(stored.join(ids, "hit_id").join(ids, "hit_id"))
+    joined = stored.join(ids, "hit_id").join(ids, "hit_id")
 
-    def search() -> str:
+    def search(changes: DataFrame) -> str:
         return physical_plan(present_in(stored.where("ts >= '2025-03-11'"), changes, HITS.key))
 
-    assert "bloom_filter_agg" not in search()
-    cluster_like.conf.unset("spark.sql.optimizer.runtime.bloomFilter.enabled")
-    assert "bloom_filter_agg" in search()
+    assert "bloom_filter_agg" not in search(checkpoint(joined))
+    # Bloom filters are on, and Spark's own checkpoint is taken for large enough to need one.
+    assert "bloom_filter_agg" in search(joined.checkpoint())
 
 
 def test_a_busy_hour_is_written_by_many_tasks(cluster_like):

@@ -1,6 +1,7 @@
 """Stored tables."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,17 +47,28 @@ def test_new_rows_get_ids_above_all_that_were_ever_stored(warehouse, frame, tmp_
     assert ({ids["b"], ids["c"]}, ids["d"]) == ({701, 702}, 703)
 
 
-def test_an_upsert_rewrites_no_file_and_spares_earlier_readers(warehouse, frame):
+def test_an_upsert_rewrites_only_matched_files_and_spares_earlier_readers(spark, warehouse, frame):
     hits = warehouse[HITS]
     hits.append(frame(HITS, hit("a", 0), hit("a", 0), hit("b", 0), hit("a", -90)))
-    before = hits.read()
+    before, (matched,) = hits.read(), hits.read(since=at(0)).inputFiles()
     assert hits.upsert(frame(HITS, hit("a", 0, "new"))) == 1
 
     assert values(hits.read(), "icao24", "weather") == [("a", "new"), ("a", "old"), ("b", "old")]
-    assert set(before.inputFiles()) < set(hits.read().inputFiles())
+    assert set(before.inputFiles()) - set(hits.read().inputFiles()) == {matched}
+    assert values(spark.read.parquet(*hits.read().inputFiles())) == values(hits.read())
     assert before.count() == 4
 
 
+def test_an_upsert_leaves_the_other_files_of_a_folder(spark, frame, tmp_path):
+    hits = Warehouse(spark, str(tmp_path / "odd name+%41é"))[replace(HITS, layout=(), rows_per_file=1)]
+    hits.append(frame(HITS, *(hit(icao24, 0) for icao24 in "abc")))
+    before = set(hits.read().inputFiles())
+    for number, icao24 in enumerate("ab", 1):
+        hits.upsert(frame(HITS, hit(icao24, 0, "new")))
+        assert len(before - set(hits.read().inputFiles())) == number
+    assert values(hits.read(), "icao24", "weather") == [("a", "new"), ("b", "new"), ("c", "old")]
+
+
 def test_inserts_rewrite_nothing_until_they_are_consolidated(warehouse, frame):
     hits = warehouse[HITS]
     for icao24 in "abc":
@@ -69,8 +81,7 @@ def test_inserts_rewrite_nothing_until_they_are_consolidated(warehouse, frame):
     assert values(hits.read()) == values(scattered)
 
 
-def test_an_hour_that_many_writes_share_is_gathered(warehouse, frame, monkeypatch):
-    monkeypatch.setattr("skyhex.sources.warehouse.MAX_WRITES_PER_HOUR", 4)
+def test_repeated_upserts_leave_one_file(warehouse, frame):
     stored = warehouse[WEATHER_RAW]
     stored.append(frame(WEATHER_RAW, raw("a", -30), raw("earlier that day", -200)))
     for text in "xy":
@@ -151,7 +162,7 @@ def test_a_copy_without_the_obsolete_folders_holds_the_same_rows(spark, warehous
     hits.consolidate()
     hits.upsert(frame(HITS, hit("a", 0, "new")))
     obsolete = {Path(folder.removeprefix("file:")) for folder in warehouse.obsolete_folders()}
-    assert len(obsolete) == 2
+    assert len(obsolete) == 3
 
     def left_out(folder: str, names: list[str]) -> list[str]:
         return [name for name in names if Path(folder, name) in obsolete]
