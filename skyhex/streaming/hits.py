@@ -2,25 +2,36 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhex.analytics.flights import precipitation_entries
-from skyhex.curation.hits import TRACES, merge_traced_hits, nearest_weather, traced_hits
+from skyhex.curation.hits import (
+    TRACES,
+    merge_traced_hits,
+    nearest_first,
+    nearest_weather,
+    traced_hits,
+)
+from skyhex.curation.states import distinct_states
 from skyhex.curation.weather import observations
 from skyhex.functions import clock
 from skyhex.functions.payload import with_payload_fields
-from skyhex.operators.keyed import present_in
+from skyhex.operators.keyed import absent_from, first_per_key, present_in
 from skyhex.operators.ranking import with_share
 from skyhex.session import cached
 from skyhex.settings import DEFAULTS, Settings
+from skyhex.sources.scratch import Stage, scratch
 from skyhex.sources.warehouse import Warehouse, hours_of
+from skyhex.streaming.interval_join import beaten_states, candidate_hits
 from skyhex.streaming.journal import Arrival, arriving, journal_of, widened
-from skyhex.streaming.runtime import Source, start_stream
-from skyhex.tables import BY_HOUR, HITS, STATES, WEATHER_CURRENT, WEATHER_HISTORY, Table
+from skyhex.streaming.runtime import Followed, Source, start_stream
+from skyhex.streaming.stateful import MicroBatch, start_stateful_stream
+from skyhex.tables import BY_DAY, BY_HOUR, HITS, STATES, WEATHER_CURRENT, WEATHER_HISTORY, Table
 
 # Hits with the snapshots behind them, which settles repeats across batches. Readers that do not ask
 # for the extra columns see the plain table.
@@ -33,6 +44,7 @@ NEAREST_HITS = Table(
     time="ts",
     layout=BY_HOUR,
 )
+TRACED_NEAREST_HITS = replace(NEAREST_HITS, columns={**NEAREST_HITS.columns, "state_id": "bigint"})
 WINDOW_COUNTS = Table(
     "weather_mix_windows",
     {"window_start": "timestamp", "window_end": "timestamp", "label": "string", "n_hits": "bigint"},
@@ -51,6 +63,26 @@ SEEN_WEATHER = journal_of(
     WEATHER_HISTORY, "seen_observations", "history_id", "cell", "fetched_at", label="string"
 )
 SEEN_HITS = journal_of(HITS, "seen_hits", "hit_id", *HITS.key, condition="string")
+# The states that do not count, because one with a lower id has their aircraft and time.
+BEATEN_STATES = replace(journal_of(STATES, "beaten_states", "state_id", *STATES.key), layout=BY_DAY)
+
+
+class _Sides(NamedTuple):
+    states: DataFrame
+    weather: DataFrame
+
+    def split_at(self, moment: datetime) -> list["_Sides"]:
+        return [
+            _Sides(self.states.where(is_in("ts", moment)), self.weather.where(is_in("fetched_at", moment)))
+            for is_in in (clock.before, clock.since)
+        ]
+
+
+class _Findings(NamedTuple):
+    """Pairs of a state and an observation that may be its nearest, and states found to be beaten."""
+
+    candidates: DataFrame
+    beaten: DataFrame
 
 
 def stream_hits(
@@ -63,31 +95,82 @@ def stream_hits(
 ) -> StreamingQuery:
     """Keep ``nearest_hits``: each state with the nearest observation that has arrived so far.
 
-    Either stream may run ahead. A batch matches its own states, and once more the earlier ones
-    that one of its observations could serve.
+    Rows that are on time find each other in a watermarked interval join, and the journals are only
+    written. Rows more than ``stream_lateness`` behind the newest are matched against the journals,
+    so either stream may run ahead. All rows of a followed table go that second way, since they
+    become known only once their batch runs.
     """
-    tolerance = settings.match_tolerance
-
-    def rework(traffic: Arrival, weather: Arrival) -> None:
-        hours = traffic.hours | widened(weather.hours, tolerance)
-        earlier = traffic.journal.read(hours=hours)
-        served = weather.near_news(earlier, "cell", "ts", tolerance, steps=(-1, 0, 1))
-        rivals = present_in(earlier, served.union(traffic.news), STATES.key)
-        observed = weather.journal.read(hours=widened(hours, tolerance)).union(weather.news)
-        matched = nearest_weather(rivals.union(traffic.news), observed, tolerance=tolerance)
-        with cached(matched.select(*NEAREST_HITS.columns)) as hits:
-            warehouse[NEAREST_HITS].upsert(hits, deleting=traffic.news, hours=hours)
-
-    def apply(new_states: DataFrame, new_history: DataFrame) -> None:
+    tolerance, lateness = settings.match_tolerance, settings.stream_lateness
+    states = states.select(*SEEN_STATES.columns)
+
+    def narrowed(new_states: DataFrame, new_history: DataFrame) -> _Sides:
+        observed = observations(new_history, "label").select(*SEEN_WEATHER.columns)
+        return _Sides(new_states.dropna(subset="icao24"), observed)
+
+    def settle(late: _Sides, timely: _Sides, joined: _Findings | None = None) -> None:
         with (
-            arriving(warehouse[SEEN_STATES], new_states.dropna(subset="icao24")) as traffic,
-            arriving(warehouse[SEEN_WEATHER], observations(new_history, "label")) as weather,
+            arriving(warehouse[SEEN_STATES], late.states) as traffic,
+            arriving(warehouse[SEEN_WEATHER], late.weather) as weather,
+            scratch(warehouse.spark) as stage,
         ):
+            findings = [joined] if joined else []
             if traffic.hours or weather.hours:
-                rework(traffic, weather)
+                findings.append(_repairs(traffic, weather, timely, tolerance, stage))
+            if findings:
+                found = _Findings(*(reduce(DataFrame.unionByName, own) for own in zip(*findings)))
+                _keep_nearest(warehouse, found, stage)
+
+    def apply_followed(*batches: DataFrame) -> None:
+        arrived = narrowed(*batches)
+        settle(late=arrived, timely=_Sides(*(rows.limit(0) for rows in arrived)))
+
+    def apply_joined(batch: MicroBatch, *batches: DataFrame) -> None:
+        # A row is on time if all that it could meet is still in the state store.
+        late, timely = _Sides(*batches[:2]).split_at(batch.horizon() + tolerance)
+        settle(late, timely, _Findings(*batches[2:]))
+        warehouse[SEEN_WEATHER].append(timely.weather)
+        warehouse[SEEN_STATES].append(timely.states)
+
+    if isinstance(states, Followed) or isinstance(history, Followed):
+        return start_stream(warehouse, "nearest_hits", [states, history], apply_followed, every)
+    sides = narrowed(states, history)
+    pairs = candidate_hits(
+        *sides, tolerance=tolerance, lateness=lateness, n_salts=settings.stream_salts
+    )
+    streams = [*sides, pairs, beaten_states(sides.states, delay=lateness + tolerance)]
+    return start_stateful_stream(warehouse, "nearest_hits", streams, apply_joined, every)
+
+
+def _repairs(
+    traffic: Arrival, weather: Arrival, timely: _Sides, tolerance: timedelta, stage: Stage
+) -> _Findings:
+    """What late rows mean: match their states, and again those that their weather could serve."""
+    hours = traffic.hours | widened(weather.hours, tolerance)
+    states = traffic.journal.read(hours=hours).union(traffic.news).union(timely.states)
+    served = weather.near_news(states, "cell", "ts", tolerance, steps=(-1, 0, 1))
+    rivals = stage(present_in(states, served.union(traffic.news), STATES.key))
+    recorded = weather.journal.read(hours=widened(hours, tolerance))
+    observed = recorded.union(weather.news).union(timely.weather)
+    beaten = absent_from(rivals, distinct_states(rivals), "state_id").drop("cell")
+    return _Findings(stage(nearest_weather(rivals, observed, tolerance=tolerance)), stage(beaten))
+
+
+def _keep_nearest(warehouse: Warehouse, found: _Findings, stage: Stage) -> None:
+    """Fold findings into the stored hits. Their order does not matter, and neither do repeats."""
+    stored, losers = warehouse[TRACED_NEAREST_HITS], warehouse[BEATEN_STATES]
+    touched = found.candidates.select(*STATES.key).union(found.beaten.select(*STATES.key))
+    if not (hours := hours_of(touched, "ts")):
+        return
+    if not found.beaten.isEmpty():
+        losers.append_absent(found.beaten, hours=hours)
 
-    sources = [states.select(*SEEN_STATES.columns), history]
-    return start_stream(warehouse, "nearest_hits", sources, apply, every)
+    standing = stored.read(hours=hours)
+    rivalled = present_in(standing, touched, STATES.key).withColumn("is_stored", F.lit(True))
+    offers = rivalled.unionByName(found.candidates.withColumn("is_stored", F.lit(False)))
+    valid = absent_from(offers, losers.read(hours=hours), "state_id")
+    best = first_per_key(valid, STATES.key, "state_id", *nearest_first(), F.desc("is_stored"))
+    withdrawn = present_in(standing, found.beaten, "state_id")
+    stored.upsert(stage(best.where(~F.col("is_stored"))), deleting=withdrawn, hours=hours)
 
 
 def stream_latest_hits(
@@ -106,11 +189,11 @@ def stream_latest_hits(
     stored = warehouse[TRACED_HITS]
 
     def apply(batch: DataFrame) -> None:
-        current = warehouse[WEATHER_CURRENT].read()
-        with cached(traced_hits(batch, current, now or clock.utc_now(), settings)) as hits:
+        current, grid = warehouse[WEATHER_CURRENT].read(), warehouse.grid_of(WEATHER_CURRENT, HITS)
+        with scratch(warehouse.spark) as stage:
+            hits = stage(traced_hits(batch, current, now or clock.utc_now(), settings, grid))
             if hours := hours_of(hits, "ts"):
-                with cached(merge_traced_hits(hits, stored.read(hours=hours))) as merged:
-                    stored.upsert(merged, hours=hours)
+                stored.upsert(stage(merge_traced_hits(hits, stored.read(hours=hours))), hours=hours)
 
     return start_stream(warehouse, "latest_hits", [snapshots], apply, every)
 
@@ -128,7 +211,7 @@ def stream_weather_mix(
     The running counts live in Spark's state store. They are never dropped, so that a late hit
     still counts, and grow only by a few labels per window.
     """
-    length, step = (f"{clock.micros(span)} microseconds" for span in (settings.hit_window, slide))
+    length, step = map(clock.interval, (settings.hit_window, slide))
     counts = (
         with_payload_fields(hits, "label")
         .groupBy(F.window("ts", length, step), "label")
@@ -168,8 +251,8 @@ def stream_bad_weather_entries(
         context = near_news(arrival.journal.read(hours=hours), steps=(-1, 0, 1))
         entries = precipitation_entries(context.union(arrival.news), settings)
         outdated = near_news(alerts.read(hours=hours), steps=(0, 1))
-        with cached(near_news(entries, steps=(0, 1))) as reworked:
-            alerts.upsert(reworked, deleting=outdated, hours=hours)
+        with scratch(warehouse.spark) as stage:
+            alerts.upsert(stage(near_news(entries, steps=(0, 1))), deleting=outdated, hours=hours)
 
     def apply(batch: DataFrame) -> None:
         labelled = with_payload_fields(batch, "condition")

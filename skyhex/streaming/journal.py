@@ -3,17 +3,18 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.functions import clock
+from skyhex.jobs.outcome import log
 from skyhex.operators.keyed import absent_from, lookup, present_in
-from skyhex.session import cached
+from skyhex.sources.scratch import scratch
 from skyhex.sources.warehouse import StoredTable, hours_of
-from skyhex.tables import BY_HOUR, Table
+from skyhex.tables import BY_DAY, BY_HOUR, Table
 
 
 def journal_of(table: Table, name: str, *columns: str, **derived: str) -> Table:
@@ -26,6 +27,23 @@ def journal_of(table: Table, name: str, *columns: str, **derived: str) -> Table:
     return Table(name, kept, key, time=table.time, layout=BY_HOUR)
 
 
+def too_old_for(journal: Table) -> Table:
+    """The table that takes the rows which arrive after their journal has forgotten their time."""
+    return replace(journal, name=f"too_old_for_{journal.name}", layout=BY_DAY)
+
+
+def horizon_of(journal: StoredTable) -> datetime | None:
+    """The time before which the journal no longer has what it takes to judge a row."""
+    saved = journal.version().properties.get("horizon")
+    return datetime.fromisoformat(saved) if saved else None
+
+
+def advance_horizon(journal: StoredTable, horizon: datetime) -> None:
+    """Record, before any row is forgotten, how far back the journal will still serve."""
+    horizon = clock.as_utc(horizon)
+    journal.set_properties(horizon=max(horizon, horizon_of(journal) or horizon).isoformat())
+
+
 @dataclass(frozen=True)
 class Arrival:
     """The rows of a batch that the journal lacked, and the hours in which they lie."""
@@ -65,13 +83,24 @@ def arriving(journal: StoredTable, batch: DataFrame) -> Iterator[Arrival]:
     """Hand out what is new in a batch, and record it once the block has succeeded.
 
     Because the journal is written last, a batch that is cut short is still new when it is replayed.
-    Rows that are merely sent again never cause any work.
+    Rows that are merely sent again never cause any work. Rows from before the journal's horizon
+    might be either, and would be judged without their context, so they are set aside.
     """
     table = journal.table
     rows = batch.where(batch[table.time].isNotNull()).select(*table.columns)
+    if horizon := horizon_of(journal):
+        old = rows.where(clock.before(table.time, horizon))
+        if hours := hours_of(old, table.time):
+            aside = journal.warehouse[too_old_for(table)]
+            log.warning("Set %d rows aside in %s.", aside.append_absent(old, hours=hours), aside.folder)
+        rows = rows.where(clock.since(table.time, horizon))
     if journal.exists():
-        rows = absent_from(rows, journal.read(hours=hours_of(rows, table.time)), table.key)
-    with cached(rows) as news:
+        if not (hours := hours_of(rows, table.time)):
+            yield Arrival(journal, rows.limit(0), hours)
+            return
+        rows = absent_from(rows, journal.read(hours=hours), table.key)
+    with scratch(journal.spark) as stage:
+        news = stage(rows)
         arrival = Arrival(journal, news, hours_of(news, table.time))
         yield arrival
         if arrival.hours:

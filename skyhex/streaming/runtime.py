@@ -82,25 +82,35 @@ def start_stream(
     Without an interval, the query works off what has arrived and stops. Its progress is kept in
     the warehouse under ``name``, so the next start carries on from there.
     """
-    named = {f"source_{number}": source for number, source in enumerate(sources)}
 
-    def packed(column: str) -> DataFrame:
-        source = named[column]
-        stream = source.commits() if isinstance(source, Followed) else source
-        return stream.select(F.struct("*").alias(column))
+    def run(batch: DataFrame, _: int) -> None:
+        parts = zip(sources, taken_apart(batch))
+        apply(*(own.rows_of(rows) if isinstance(own, Followed) else rows for own, rows in parts))
 
-    def unpacked(batch: DataFrame, column: str) -> DataFrame:
-        source, own = named[column], batch.where(F.isnotnull(column)).select(f"{column}.*")
-        return source.rows_of(own) if isinstance(source, Followed) else own
+    streams = [own.commits() if isinstance(own, Followed) else own for own in sources]
+    return start_query(side_by_side(streams), "update", warehouse.path("streams", name), run, every)
 
+
+def side_by_side(streams: Sequence[DataFrame]) -> DataFrame:
+    """Several streams as one, with a column for the rows of each."""
+    packed = (own.select(F.struct("*").alias(f"source_{n}")) for n, own in enumerate(streams))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+
+
+def taken_apart(batch: DataFrame) -> list[DataFrame]:
+    """The rows of each stream in a batch of :func:`side_by_side`."""
+    return [batch.where(F.isnotnull(column)).select(f"{column}.*") for column in batch.columns]
+
+
+def start_query(
+    stream: DataFrame,
+    mode: str,
+    folder: str,
+    run: Callable[[DataFrame, int], None],
+    every: timedelta | None,
+) -> StreamingQuery:
     trigger = {"availableNow": True}
     if every is not None:
         trigger = {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"}
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(packed, named))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.path("streams", name))
-        .foreachBatch(lambda batch, _: apply(*(unpacked(batch, column) for column in named)))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", folder)
+    return writer.foreachBatch(run).trigger(**trigger).start()

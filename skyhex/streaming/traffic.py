@@ -1,21 +1,23 @@
 """Streams of aircraft: states from snapshots, and flight legs from states."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhex.analytics.flights import leg_progress
-from skyhex.curation.states import is_late, states_from_snapshots
+from skyhex.curation.states import is_late, state_keys, states_from_snapshots
 from skyhex.functions import clock
 from skyhex.jobs.outcome import log
-from skyhex.operators.keyed import lookup
-from skyhex.session import cached
+from skyhex.operators.keyed import absent_from, lookup, present_in
 from skyhex.settings import DEFAULTS, Settings
-from skyhex.sources.warehouse import Warehouse, hours_of
+from skyhex.sources.scratch import scratch
+from skyhex.sources.warehouse import StoredTable, Warehouse, hours_of
 from skyhex.streaming.journal import Arrival, arriving, journal_of
-from skyhex.streaming.runtime import Source, start_stream
+from skyhex.streaming.runtime import Followed, Source, start_stream
+from skyhex.streaming.stateful import MicroBatch, start_stateful_stream
 from skyhex.tables import BY_HOUR, STATES, TILE_SNAPSHOTS, Table
 
 SKIPPED_SNAPSHOTS = Table(
@@ -51,20 +53,51 @@ def stream_states(
 ) -> StreamingQuery:
     """Add the states of arriving tile snapshots to the state table, each once.
 
-    Snapshots that are ``timeless`` or were fetched too ``late`` go to ``skipped_snapshots``.
+    Spark's state store remembers the keys of the last ``stream_lateness``, so a batch that is on time
+    does not read the table. Only older states are looked up there, and those of times for which
+    another job, or a stopped batch, has written. Snapshots that are ``timeless`` or were fetched too
+    ``late`` go to ``skipped_snapshots``.
     """
+    stored = warehouse[STATES]
     timeless = clock.from_epoch_seconds("epoch_s").isNull()
     reason = F.when(timeless, "timeless").when(is_late(settings.snapshot_window), "late")
 
-    def apply(batch: DataFrame) -> None:
-        batch = batch.withColumn("reason", reason)
-        skipped = warehouse[SKIPPED_SNAPSHOTS].append_absent(batch.dropna(subset="reason"))
-        usable = batch.where(F.col("reason").isNull())
-        hours = hours_of(usable.withColumn("ts", clock.from_epoch_seconds("epoch_s")), "ts")
-        appended = warehouse[STATES].append_absent(states_from_snapshots(usable), hours=hours)
-        log.info("stream_states: appended=%d, skipped_snapshots=%d", appended, skipped)
-
-    return start_stream(warehouse, "states", [snapshots], apply, every)
+    def load(batch: DataFrame, is_remembered: Column, unseen: DataFrame) -> None:
+        skipped = batch.withColumn("reason", reason).dropna(subset="reason")
+        n_skipped = 0 if skipped.isEmpty() else warehouse[SKIPPED_SNAPSHOTS].append_absent(skipped)
+        usable = batch.where(reason.isNull()).withColumn("taken", clock.from_epoch_seconds("epoch_s"))
+        recent, older = usable.where(is_remembered), usable.where(~is_remembered)
+        states_of = partial(states_from_snapshots, grid=warehouse.grid_of(STATES))
+        new = present_in(states_of(recent), unseen, STATES.key)
+        if hours := hours_of(older, "taken"):
+            new = new.union(absent_from(states_of(older), stored.read(hours=hours), STATES.key))
+        log.info("stream_states: appended=%d, skipped_snapshots=%d", stored.append(new), n_skipped)
+
+    def apply_followed(arrived: DataFrame) -> None:
+        load(arrived, is_remembered=F.lit(False), unseen=state_keys(arrived).limit(0))
+
+    def apply_remembering(batch: MicroBatch, arrived: DataFrame, unseen: DataFrame) -> None:
+        others_until = _end_of_other_writes(stored, **batch.previous_note())
+        start = max(batch.horizon(), clock.EPOCH + timedelta(microseconds=others_until))
+        load(arrived, clock.since("taken", start), unseen)
+        batch.note(version=stored.version().number, others_until=others_until)
+
+    if isinstance(snapshots, Followed):
+        return start_stream(warehouse, "states", [snapshots], apply_followed, every)
+    keys = state_keys(snapshots.where(reason.isNull()))
+    unseen = keys.withWatermark("ts", clock.interval(settings.stream_lateness)).dropDuplicates()
+    return start_stateful_stream(warehouse, "states", [snapshots, unseen], apply_remembering, every)
+
+
+def _end_of_other_writes(stored: StoredTable, version: int = 0, others_until: int = 0) -> int:
+    """The microsecond from which the table has only states that finished batches have written.
+
+    The last of those left it at ``version``, and had found ``others_until``.
+    """
+    if (latest := stored.version().number) == version:
+        return others_until
+    end = stored.written_between(version + 1, latest).agg(F.max(F.unix_micros("ts")) + 1).first()[0]
+    return max(others_until, end or 0)
 
 
 def stream_flight_legs(
@@ -76,7 +109,8 @@ def stream_flight_legs(
 ) -> StreamingQuery:
     """Keep ``flight_legs`` up to date, open legs included. A late state may join two legs.
 
-    Only the legs that an aircraft's new states could touch are worked out again and written.
+    States that follow a leg are added to its stored totals. Only a leg that a state arrives inside
+    or before is worked out again from the journal.
     """
     legs, gap = warehouse[FLIGHT_LEGS], settings.leg_gap
 
@@ -89,10 +123,12 @@ def stream_flight_legs(
         silence = F.greatest(
             clock.micros_between("leg_end", "since"), clock.micros_between("until", "leg_start")
         )
-        with cached(recent.where(silence <= clock.micros(gap))) as reopened:
-            affected = arrival.replay(extents(reopened, "leg_start", "leg_end"), "icao24")
-            with cached(leg_progress(affected, settings)) as reworked:
-                legs.upsert(reworked, deleting=reopened)
+        with scratch(warehouse.spark) as stage:
+            reopened = stage(recent.where(silence <= clock.micros(gap)))
+            is_continued = F.col("leg_end") < F.col("since")
+            spans = extents(reopened.where(~is_continued), "leg_start", "leg_end")
+            flown = leg_progress(arrival.replay(spans, "icao24"), settings)
+            legs.upsert(stage(_continuing(flown, reopened.where(is_continued))), deleting=reopened)
 
     def apply(batch: DataFrame) -> None:
         with arriving(warehouse[SEEN_LEG_STATES], batch.dropna(subset="icao24")) as arrival:
@@ -101,3 +137,15 @@ def stream_flight_legs(
 
     needed = states.select(*SEEN_LEG_STATES.columns)
     return start_stream(warehouse, "flight_legs", [needed], apply, every)
+
+
+def _continuing(legs: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The legs, each joined to the ``earlier`` one, if any, that goes on with its start, ``since``."""
+    before = earlier.select("icao24", F.col("since").alias("leg_start"), F.struct("*").alias("old"))
+    return legs.join(before, list(FLIGHT_LEGS.key), "left").select(
+        "icao24",
+        F.coalesce("old.leg_start", "leg_start").alias("leg_start"),
+        "leg_end",
+        *((F.col(n) + F.zeroifnull(f"old.{n}")).alias(n) for n in ("n_states", "n_airborne")),
+        F.coalesce("last_cell", "old.last_cell").alias("last_cell"),
+    )

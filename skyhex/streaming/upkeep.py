@@ -2,16 +2,22 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from skyhex.functions import clock
 from skyhex.functions.clock import DAY
 from skyhex.jobs.maintenance import merge_small_files
 from skyhex.jobs.outcome import Outcome, report
+from skyhex.operators.keyed import lookup
 from skyhex.settings import DEFAULTS, Settings
-from skyhex.sources.warehouse import Warehouse
+from skyhex.sources.warehouse import StoredTable, Warehouse
 from skyhex.streaming import hits, traffic, weather
+from skyhex.streaming.journal import advance_horizon
 
 JOURNALS = (
     hits.SEEN_STATES,
     hits.SEEN_WEATHER,
+    hits.BEATEN_STATES,
     hits.SEEN_HITS,
     traffic.SEEN_LEG_STATES,
     weather.SEEN_VISITS,
@@ -27,11 +33,27 @@ RESULTS = (
 def tidy_streams(warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS) -> Outcome:
     """Expire the journals, and gather each past hour of journals and results into one piece.
 
-    Run this while the streams are stopped. Results are never expired. ``journal_retention`` must
-    exceed the lateness of any row still to come, which would otherwise be judged on its own.
+    Run this while the streams are stopped. Results are never expired, and none changes. From then on
+    a row older than ``journal_retention`` is set aside in ``too_old_for_<journal>``, be it late or
+    merely sent again.
     """
     cutoff = now - settings.journal_retention
-    forgotten = sum(warehouse[journal].delete_before(cutoff) for journal in JOURNALS)
+    journals = (warehouse[table] for table in JOURNALS if warehouse[table].exists())
+    forgotten = sum(_expire(journal, cutoff, settings) for journal in journals)
     merged = merge_small_files(warehouse, now - DAY, JOURNALS + RESULTS)
     rewritten = sum(merged.counts.values())
     return report("tidy_streams", merged.rows, forgotten=forgotten, rewritten=rewritten)
+
+
+def _expire(journal: StoredTable, cutoff: datetime, settings: Settings) -> int:
+    # A row is judged along with those shortly before it.
+    advance_horizon(journal, cutoff + 2 * max(settings.leg_gap, settings.match_tolerance))
+    if journal.table is not traffic.SEEN_LEG_STATES:
+        return journal.delete_before(cutoff)
+    # A leg that a late state can still reach is worked out from its start, however old that is.
+    legs = journal.warehouse[traffic.FLIGHT_LEGS].read(since=cutoff)
+    starts = legs.groupBy("icao24").agg(F.min("leg_start").alias("leg_start"))
+    expired = F.col("ts") < F.least("leg_start", clock.instant(cutoff))
+    return journal.delete(
+        clock.before("ts", cutoff) & expired, using=lambda rows: lookup(rows, starts, "icao24")
+    )

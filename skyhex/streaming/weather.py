@@ -11,9 +11,10 @@ from skyhex.curation.requests import traffic_requests, visits_from_first_unserve
 from skyhex.curation.weather import latest_documents, only_newer
 from skyhex.functions import clock
 from skyhex.functions.payload import with_payload_fields
-from skyhex.operators.keyed import lookup, merge, present_in
+from skyhex.operators.keyed import lookup, present_in
 from skyhex.session import cached
 from skyhex.settings import DEFAULTS, Settings
+from skyhex.sources.scratch import scratch
 from skyhex.sources.warehouse import Warehouse, hours_of
 from skyhex.streaming.journal import Arrival, arriving, journal_of, widened
 from skyhex.streaming.runtime import Source, start_stream
@@ -21,7 +22,9 @@ from skyhex.tables import BY_HOUR, STATES, WEATHER_CURRENT, Table
 
 # Current weather with the raw row behind each value, which settles ties across batches. Readers
 # that do not ask for the extra column see the plain table.
-TRACED_CURRENT = replace(WEATHER_CURRENT, columns={**WEATHER_CURRENT.columns, "doc_id": "bigint"})
+TRACED_CURRENT = replace(
+    WEATHER_CURRENT, columns={**WEATHER_CURRENT.columns, "doc_id": "bigint"}, rows_per_file=4096
+)
 
 REFRESH_REQUESTS = Table(
     "refresh_requests",
@@ -37,7 +40,10 @@ SEEN_VISITS = journal_of(STATES, "seen_cell_visits", "cell", "ts")
 def stream_current_weather(
     warehouse: Warehouse, raw: Source, *, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the newest well-formed payload of each known cell, never going back in time."""
+    """Keep the newest well-formed payload of each known cell, never going back in time.
+
+    The table is written in small ranges of cells, and a batch rewrites only those that it changes.
+    """
     stored = warehouse[TRACED_CURRENT]
 
     def apply(batch: DataFrame) -> None:
@@ -46,7 +52,9 @@ def stream_current_weather(
         updates = latest_documents(usable, current).withColumnsRenamed(
             {"fetched_at": "last_updated", "payload": "weather"}
         )
-        stored.overwrite(merge(current, only_newer(updates, current), "cell", insert=False))
+        with cached(only_newer(updates, current)) as changed:
+            if changed.count():
+                stored.upsert(changed)
 
     needed = raw.select("doc_id", "cell", "fetched_at", "payload")
     return start_stream(warehouse, "current_weather", [needed], apply, every)
@@ -71,7 +79,8 @@ def stream_refresh_requests(
     def rework(arrival: Arrival) -> None:
         since = arrival.news.groupBy("cell").agg(F.min("ts").alias("since"))
         later = lookup(requests.read(since=arrival.start), since, "cell", "inner")
-        with cached(later.where("requested_at > since")) as shifted:
+        with scratch(warehouse.spark) as stage:
+            shifted = stage(later.where("requested_at > since"))
             last_served = F.unix_micros(F.max("requested_at")) + clock.micros(pause)
             rewinds = shifted.groupBy("cell", "since").agg(
                 F.timestamp_micros(last_served).alias("until"),
@@ -79,8 +88,8 @@ def stream_refresh_requests(
             )
             standing = counts.read().union(rewinds.select("cell", "made"))
             made = standing.groupBy("cell").agg(F.min("made").alias("made"))
-            with cached(traffic_requests(arrival.replay(rewinds, "cell"), made, pause)) as raised:
-                requests.upsert(raised, deleting=shifted)
+            raised = traffic_requests(arrival.replay(rewinds, "cell"), made, pause)
+            requests.upsert(stage(raised), deleting=shifted)
 
     def recount(arrival: Arrival) -> None:
         latest = present_in(requests.read(since=arrival.start - pause), arrival.news, "cell")

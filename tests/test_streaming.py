@@ -20,6 +20,7 @@ from skyhex.streaming import hits, runtime, traffic, upkeep, weather
 from tests.compare import assert_matches_sql, values
 from tests.rows import as_arrow, at, payload, vector
 from tests.stops import Stopped, stop_before
+from tests.work import rows_read_and_written
 
 N_BATCHES = 3
 
@@ -148,18 +149,6 @@ def test_tidying_forgets_old_journal_rows_and_gathers_past_hours(warehouse, fram
     assert (journal.read().count(), len(journal.read().inputFiles())) == (4, 3)
 
 
-def rows_read_and_written(spark, query) -> tuple[int, int]:
-    """The totals over all stages of a finished streaming query."""
-    context = spark.sparkContext
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
-    # Spark soon forgets the stages that it skipped.
-    numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
-    return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
-
-
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("start", "streamed"),
@@ -190,7 +179,7 @@ def test_a_batch_of_one_row_costs_the_same_after_ten_times_the_history(
                 pq.write_table(as_arrow(table, rows), folder / table.name / f"{number}.parquet")
             sources = [runtime.read_stream(spark, own, str(folder / own.name)) for own in streamed]
             (query := start(warehouse, *sources)).awaitTermination()
-        return rows_read_and_written(spark, query)
+        return rows_read_and_written(spark, query.runId)
 
     (read, written), (read_later, written_later) = cost(hours=2), cost(hours=29)
     assert 0 < written == written_later <= 6
