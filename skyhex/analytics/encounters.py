@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyhex.curation.states import distinct_states
 from skyhex.functions import clock, grid
-from skyhex.functions.geo import is_usable_position
+from skyhex.functions.geo import is_usable_position, is_valid_position
 from skyhex.functions.values import clamp, is_finite
 from skyhex.operators.keyed import first_per_key
 
@@ -57,13 +57,28 @@ def storm_encounters(cells: DataFrame, regions: DataFrame, states: DataFrame) ->
     )
 
 
+def aircraft_in_path(cells: DataFrame, regions: DataFrame, states: DataFrame) -> DataFrame:
+    """Per region, how many aircraft of the next hour were where an hour's drift takes it."""
+    square = F.struct(*(_square(F.col(axis)).alias(axis) for axis in ("lat", "lon")))
+    seen = states.dropna(subset="icao24").where(is_valid_position()).select(
+        "icao24", "lat", "lon", _hour_before().alias("hour_start"), square.alias("square")
+    )
+    undrifted = {axis: F.col(axis) - F.col(f"storm_{axis}_per_s") * 3600 for axis in ("lat", "lon")}
+    pairs = seen.join(_swept_squares(_moving_storms(cells, regions)), ["hour_start", "square"])
+    inside = grid.with_cell(pairs.withColumns(undrifted)).join(cells, [*_REGION, "cell"], "semi")
+    return inside.groupBy(_REGION).agg(F.count_distinct("icao24"))
+
+
+def _hour_before() -> Column:
+    return F.timestamp_seconds(3600 * (clock.slice_number("ts", clock.HOUR) - 1))
+
+
 def _held_courses(states: DataFrame) -> DataFrame:
     """The states to forecast from, under the ``hour_start`` of their storms."""
     flying = distinct_states(states).where(
         ~F.col("on_ground") & is_usable_position() & is_finite("velocity") & is_finite("heading")
     )
-    hour_before = F.timestamp_seconds(3600 * (clock.slice_number("ts", clock.HOUR) - 1))
-    hourly = flying.withColumn("hour_start", hour_before)
+    hourly = flying.withColumn("hour_start", _hour_before())
     first = first_per_key(hourly, ["icao24", "hour_start"], "ts")
     km_per_s, heading = F.col("velocity") / 1000, F.radians("heading")
     motion = _degrees_per_s(km_per_s * F.sin(heading), km_per_s * F.cos(heading), "")

@@ -67,10 +67,38 @@ def track_storms(history: DataFrame, states: DataFrame, max_drift_kmh: float = 7
     )
 
 
+def storm_lineage(history: DataFrame, states: DataFrame) -> DataFrame:
+    """One row per storm region and hour, linked to the hours around it by shared cells alone.
+
+    Regions an hour apart that share cells are parent and child, counted in ``n_parents`` and
+    ``n_children``. Two that share most with each other are one track, named after its first region.
+    The drift is the track's mean step so far, and null at its start. ``aircraft_ahead`` counts next
+    hour's aircraft that were where the drift takes the region. Cells without a centre are left out.
+    """
+    cells, tracked = _tracked_regions(history, max_drift_kmh=None)
+    links = _overlaps(cells)
+    counts = {
+        "region_aircraft": _aircraft_in(cells, states, "count"),
+        "n_parents": links.select("node.*").groupBy(_REGION).count(),
+        "n_children": links.select("previous.*").groupBy(_REGION).count(),
+        "aircraft_ahead": aircraft_in_path(cells, tracked, states),
+    }
+    regions = tracked.dropna(subset="lat").withColumnRenamed("n_cells", "region_cells")
+    for name, counted in counts.items():
+        regions = regions.join(counted.toDF(*_REGION, name), _REGION, "left").fillna({name: 0})
+    return regions.select(
+        *(*_REGION, "region_cells", "region_aircraft", "lat", "lon", "n_parents", "n_children"),
+        *("track_start", "track_region", "east_kmh", "north_kmh", "aircraft_ahead"),
+    )
+
+
 def forecast_encounters(
-    history: DataFrame, states: DataFrame, max_drift_kmh: float = 75.0
+    history: DataFrame, states: DataFrame, max_drift_kmh: float | None = 75.0
 ) -> DataFrame:
-    """The aircraft that will meet a storm of :func:`track_storms` within 30 minutes, and when."""
+    """The aircraft that will meet a storm within 30 minutes, and when.
+
+    The storms are those of :func:`track_storms` or, without ``max_drift_kmh``, :func:`storm_lineage`.
+    """
     cells, tracked = _tracked_regions(history, max_drift_kmh)
     track = ["track_start", "track_region"]
     meetings = storm_encounters(cells, tracked, states)
@@ -78,7 +106,9 @@ def forecast_encounters(
     return named.select("icao24", "ts", *_REGION, *track, "meet_at")
 
 
-def _tracked_regions(history: DataFrame, max_drift_kmh: float) -> tuple[DataFrame, DataFrame]:
+def _tracked_regions(
+    history: DataFrame, max_drift_kmh: float | None
+) -> tuple[DataFrame, DataFrame]:
     """The :func:`storm_cells`, and their regions with centre, track and drift."""
     cells = storm_cells(history)
     regions = checkpoint(
@@ -87,14 +117,16 @@ def _tracked_regions(history: DataFrame, max_drift_kmh: float) -> tuple[DataFram
         .agg(F.count("*").alias("n_cells"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
         .withColumn("node", F.struct(*_REGION))
     )
-    tracked = _with_tracks(regions, checkpoint(_fits(cells, regions, max_drift_kmh))).select(
+    fits = _fits(cells, regions, max_drift_kmh) if max_drift_kmh else _overlaps(cells)
+    east, north = (_degrees_per_hour(axis, weighted=bool(max_drift_kmh)) for axis in ("lon", "lat"))
+    tracked = _with_tracks(regions, checkpoint(fits)).select(
         *_REGION,
         "track_id",
         F.col("start.hour_start").alias("track_start"),
         F.col("start.region_id").alias("track_region"),
         *("age_hours", "origin", "came_from", "fate", "goes_to", "n_cells", "lat", "lon"),
-        (_degrees_per_hour("lon") * F.cos(F.radians("lat")) * KM_PER_DEGREE).alias("east_kmh"),
-        (_degrees_per_hour("lat") * KM_PER_DEGREE).alias("north_kmh"),
+        (east * F.cos(F.radians("lat")) * KM_PER_DEGREE).alias("east_kmh"),
+        (north * KM_PER_DEGREE).alias("north_kmh"),
     )
     return cells, checkpoint(tracked)
 
@@ -105,18 +137,22 @@ def _aircraft_in(cells: DataFrame, states: DataFrame, name: str) -> DataFrame:
     return crossings.groupBy(_REGION).agg(F.count_distinct("icao24").alias(name))
 
 
+def _overlaps(cells: DataFrame) -> DataFrame:
+    """The cells, as ``fit``, that each region shares with each ``previous`` one an hour before."""
+    located = cells.select("cell", F.struct(*_REGION).alias("node"), "hour_start")
+    next_hour = F.timestamp_micros(F.unix_micros("hour_start") + clock.micros(clock.HOUR))
+    earlier = located.withColumnRenamed("node", "previous").withColumn("hour_start", next_hour)
+    shared = located.join(earlier, ["hour_start", "cell"]).groupBy("previous", "node")
+    return shared.agg(F.count("*").alias("fit"))
+
+
 def _fits(cells: DataFrame, regions: DataFrame, reach_km: float) -> DataFrame:
     """How well each region, ``node``, fits its possible forerunners an hour before, ``previous``.
 
     Regions that share cells fit by their number. A fast or thinly observed storm shares none with
     itself, so regions that are left over on both sides fit by nearness, lone cells aside.
     """
-    located = cells.select("cell", F.struct(*_REGION).alias("node"), "hour_start")
-    next_hour = F.timestamp_micros(F.unix_micros("hour_start") + clock.micros(clock.HOUR))
-    earlier = located.withColumnRenamed("node", "previous").withColumn("hour_start", next_hour)
-    shared = located.join(earlier, ["hour_start", "cell"]).groupBy("previous", "node")
-    overlaps = checkpoint(shared.agg(F.count("*").alias("fit")))
-
+    overlaps = checkpoint(_overlaps(cells))
     sizeable = present_in(cells, regions.where("n_cells > 1"), _REGION)
     near = absent_from(_nearness(sizeable, reach_km), overlaps, "node")
     return overlaps.unionByName(absent_from(near, overlaps, "previous"))
@@ -184,14 +220,14 @@ def _with_tracks(regions: DataFrame, fits: DataFrame) -> DataFrame:
     )
 
 
-def _degrees_per_hour(axis: str) -> Column:
+def _degrees_per_hour(axis: str, *, weighted: bool) -> Column:
     """The mean step of a track's centre so far.
 
-    A split, a merge or a gap in the observations moves the centre too, so a step counts for little
-    if the region's size changed much.
+    A split, a merge or a gap in the observations moves the centre too, so a ``weighted`` step counts
+    for little if the region's size changed much.
     """
     along_track = Window.partitionBy("start").orderBy("hour_start")
     step = F.col(axis) - F.lag(axis).over(along_track)
     growth = F.col("n_cells") / F.lag("n_cells").over(along_track)
-    weight = F.least(growth, 1 / growth) ** 4
+    weight = F.least(growth, 1 / growth) ** (4 if weighted else 0)
     return F.sum(weight * step).over(along_track) / F.sum(weight).over(along_track)

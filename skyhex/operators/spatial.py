@@ -1,6 +1,7 @@
 """Spatial joins. Each is an equi-join on a coarse bucket, followed by the exact test."""
 
 import math
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,25 @@ def assign_tiles(points: DataFrame, tiles: DataFrame, how: str = "inner") -> Dat
     return points.join(squares, holds_point, how).select(*points.columns, "tile_id")
 
 
+def within_distance(
+    points: DataFrame, places: DataFrame, radius_km: float, *, on: Sequence[str] = ()
+) -> DataFrame:
+    """Each point with the other columns of every valid place within the radius that agrees ``on``.
+
+    Space is cut into cubes twice as wide as the radius, so a point reaches eight of them at most.
+    """
+    side = 2 * _chord(radius_km)
+    cubes = dict(zip(("_x", "_y", "_z"), (axis / side for axis in unit_vector())))
+    homes = {name: F.floor(scaled) for name, scaled in cubes.items()}
+    placed = places.where(is_valid_position()).withColumns({**homes, "_place": position()})
+    reaching = points.where(is_valid_position()).withColumn("_point", position())
+    for name, scaled in cubes.items():
+        reached = F.sequence(F.floor(scaled - 0.5), F.floor(scaled + 0.5))
+        reaching = reaching.withColumn(name, F.explode(reached))
+    pairs = reaching.join(placed.drop("lat", "lon"), [*on, *cubes])
+    return pairs.where(distance_km("_point", "_place") <= radius_km).drop("_point", "_place", *cubes)
+
+
 def nearest_place(
     points: DataFrame, places: DataFrame, *, point_id: str, place_id: str, radius_km: float
 ) -> DataFrame:
@@ -48,8 +68,7 @@ def nearest_place(
     Places that share a position count once. Places are never repeated, so with evenly spread
     points, such as cell centres, the work is linear in the places however they crowd.
     """
-    # The radius as a straight line through the unit sphere, with room for floating-point error.
-    reach = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9
+    reach = _chord(radius_km)
     axes = ("x", "y", "z")
 
     def located(rows: DataFrame, row_id: str, side: str) -> DataFrame:
@@ -75,3 +94,8 @@ def nearest_place(
     )
     nearest = first_per_key(candidates, point_id, "distance_km", place_id)
     return nearest.where(F.col("distance_km") <= radius_km)
+
+
+def _chord(distance: float) -> float:
+    """Kilometres as a straight line through the unit sphere, with room for floating-point error."""
+    return 2 * math.sin(min(distance / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9

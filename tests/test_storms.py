@@ -1,7 +1,7 @@
 """Storm tracks and forecasts, on scenes whose truth is known."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import product
 from random import Random
@@ -10,7 +10,7 @@ import pytest
 
 from skyhex.analytics.storms import forecast_encounters, storm_cells, track_storms
 from skyhex.functions.geo import EARTH_RADIUS_KM
-from skyhex.functions.grid import LATTICE_HEIGHT_KM, LATTICE_WIDTH_KM, TRUE_SCALE
+from skyhex.functions.grid import LATTICE_HEIGHT_KM, LATTICE_WIDTH_KM, TRUE_SCALE, with_center
 from skyhex.plans import studies
 from skyhex.plans.folder import read_table
 from skyhex.tables import AREA_WEATHER, STATES, WEATHER_HISTORY
@@ -144,9 +144,48 @@ def test_the_larger_part_keeps_the_track_through_a_split_and_a_merge(frame):
 
 def test_every_region_is_tracked_once(spark, awkward_dir):
     regions = records(studies.storm_regions(spark, awkward_dir).drop("cell").distinct())
-    tracked = records(studies.track_storms(spark, awkward_dir))
+    tracked = records(studies.storm_life_cycles(spark, awkward_dir))
     described = ("hour_start", "region_id", "n_cells", "aircraft_inside")
     assert sorted(tuple(row[name] for name in described) for row in tracked) == sorted(
         tuple(row.values()) for row in regions
     )
     assert len({(row["track_id"], row["hour_start"]) for row in tracked}) == len(tracked)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_lineage_equals_comparing_the_cells_of_all_regions(spark, sample_dir, awkward_dir, tables):
+    data_dir, hour = {"sample": sample_dir, "awkward": awkward_dir}[tables], timedelta(hours=1)
+    cells, traffic = defaultdict(set), defaultdict(list)
+    for row in records(with_center(storm_cells(read_table(spark, data_dir, AREA_WEATHER))).dropna()):
+        cells[row["hour_start"], row["region_id"]].add(row["cell"])
+    hourly = "SELECT *, date_trunc('hour', ts) AS hour FROM airway_states WHERE icao24 NOTNULL"
+    for state in select(hourly, data_dir):
+        traffic[state["hour"]].append(state)
+    tracked = records(studies.track_storms(spark, data_dir))
+    found = {(row["hour_start"], row["region_id"]): row for row in tracked}
+    assert sorted(found) == sorted(cells) and len(found) == len(tracked)
+
+    def relatives(region: tuple, step: timedelta) -> list[tuple]:
+        then = (other for other in cells if other[0] == region[0] + step)
+        shared = +Counter({other: len(cells[other] & cells[region]) for other in then})
+        return sorted(shared, key=lambda other: (-shared[other], other))
+
+    starts = {}
+    for region, row in sorted(found.items()):
+        parents, children = relatives(region, -hour), relatives(region, hour)
+        continues = parents and relatives(parents[0], hour)[0] == region
+        start = starts[region] = starts[parents[0]] if continues else region
+        age = (region[0] - start[0]) / hour
+        north, east = ((row[axis] - found[start][axis]) / (age or 1) for axis in ("lat", "lon"))
+        drift = 111.195 * east * math.cos(math.radians(row["lat"])), 111.195 * north
+        assert (row["n_parents"], row["n_children"]) == (len(parents), len(children))
+        assert (row["track_start"], row["track_region"]) == start
+        assert (row["east_kmh"], row["north_kmh"]) == pytest.approx(drift if age else (None, None), abs=1e-6)
+
+        own, later = cells[region], traffic[region[0] + hour]
+        valid = [s for s in later if None not in (s["lat"], s["lon"]) and abs(s["lat"]) <= 90 and abs(s["lon"]) <= 180]
+        inside = {s["icao24"] for s in traffic[region[0]] if s["cell"] in own}
+        ahead = {s["icao24"] for s in valid if cell_at(s["lat"] - north, s["lon"] - east) in own}
+        assert (row["region_cells"], row["region_aircraft"]) == (len(own), len(inside))
+        assert row["aircraft_ahead"] == len(ahead)
