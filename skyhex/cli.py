@@ -13,15 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhex import tables
+from skyhex.analytics.airspaces import airspace_visits
 from skyhex.functions.clock import DAY, as_utc, utc_now
-from skyhex.jobs import cities, exports, hits, maintenance, refresh, summaries, traffic, weather
+from skyhex.functions.geo import Box
+from skyhex.jobs import (
+    cities,
+    exports,
+    grids,
+    hits,
+    lookups,
+    maintenance,
+    refresh,
+    summaries,
+    traffic,
+    weather,
+)
 from skyhex.jobs.outcome import Outcome, log
+from skyhex.operators.grids import GRIDS, STANDARD
 from skyhex.plans.catalog import all_plans
 from skyhex.plans.folder import has_table, read_table, table_path
 from skyhex.session import build_session
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.database import Database
-from skyhex.sources.json_arrays import read_json_files
+from skyhex.sources.json_ranges import read_json_slices
+from skyhex.sources.layouts import ByKey, ByPosition
+from skyhex.sources.parquet import read_parquet
 from skyhex.sources.snapshot_documents import read_documents
 from skyhex.sources.sql import run_statement
 from skyhex.sources.warehouse import Warehouse
@@ -48,7 +64,7 @@ class Run:
         """A landed table. City files may also lie as they were downloaded, in ``city_files/``."""
         spark = self.warehouse.spark
         if table is tables.CITY_FILES and not has_table(spark, self.landed_dir, table):
-            return read_json_files(spark, f"{self.landed_dir}/{table.name}")
+            return read_json_slices(spark, f"{self.landed_dir}/{table.name}")
         return read_table(spark, self.landed_dir, table)
 
     def arriving(self, table: tables.Table) -> Source:
@@ -67,6 +83,14 @@ class Run:
         return Database(self.warehouse.spark, os.environ[DATABASE_URL_VARIABLE])
 
 
+def _standard_hexagon_refresh(run: Run) -> Outcome:
+    """The answers that have landed so far carry the old ids, so the warehouse takes them along."""
+    if has_table(run.warehouse.spark, run.landed_dir, responses := tables.WEATHER_RESPONSES):
+        run.warehouse[responses].create(table_path(run.landed_dir, responses))
+    snapshots = map(run.landed, (tables.TILE_SNAPSHOTS, tables.REGION_SNAPSHOTS))
+    return refresh.refresh_on_grid(run.warehouse, STANDARD, *snapshots, run.now, run.settings)
+
+
 JOBS: dict[str, Callable[[Run], Outcome]] = {
     "full_refresh": lambda r: refresh.full_refresh(
         r.warehouse, refresh.Landed.read_with(r.landed), r.now, r.settings
@@ -74,6 +98,7 @@ JOBS: dict[str, Callable[[Run], Outcome]] = {
     "live_traffic_refresh": lambda r: refresh.live_traffic_refresh(
         r.warehouse, r.landed(tables.WEATHER_RESPONSES), r.exports("recent_hits"), r.now, r.settings
     ),
+    "standard_hexagon_refresh": _standard_hexagon_refresh,
     "load_city_list": lambda r: cities.load_city_list(r.warehouse, r.landed(tables.CITY_FILES)),
     "load_us_cities": lambda r: cities.upsert_cities(r.warehouse, r.settings),
     "index_cities": lambda r: cities.index_cities(r.warehouse),
@@ -117,6 +142,8 @@ JOBS: dict[str, Callable[[Run], Outcome]] = {
     "merge_small_files": lambda r: maintenance.merge_small_files(r.warehouse, r.now - DAY),
     "tidy_streams": lambda r: tidy_streams(r.warehouse, r.now, r.settings),
     "check_constraints": lambda r: maintenance.check_constraints(r.warehouse),
+    "enforce_constraints": lambda r: maintenance.enforce_constraints(r.warehouse),
+    "update_lookups": lambda r: lookups.update_lookups(r.warehouse, r.settings),
     "export_recent_hits": lambda r: exports.export_recent_hits(
         r.warehouse, r.exports("recent_hits"), r.now, r.settings
     ),
@@ -150,7 +177,8 @@ def _init(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     for table in set(tables.ALL) - set(tables.LANDED):
         given = arguments.data and has_table(spark, arguments.data, table)
-        warehouse[table].create(table_path(arguments.data, table) if given else None)
+        path = table_path(arguments.data, table) if given else None
+        warehouse[table].create(path, grid=arguments.grid)
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -190,10 +218,37 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps(outcome.counts))
 
 
+def _regrid(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Move a warehouse's tables to another hexagon grid."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    if not warehouse.exists():
+        raise SystemExit(f"There is no warehouse at {warehouse.root}.")
+    print(json.dumps(grids.move_to_grid(warehouse, GRIDS[arguments.grid]).counts))
+
+
+def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Read by keys, by a box or by provider time from the copies that update_lookups keeps."""
+    copy = lookups.open_lookup(Warehouse(spark, arguments.warehouse), arguments.name)
+    if isinstance(copy, ByKey):
+        rows = copy.matching(arguments.values)
+    elif isinstance(copy, ByPosition):
+        rows = copy.inside(Box(*map(float, arguments.values)))
+    else:
+        rows = copy.between(*map(int, arguments.values))
+    _deliver(rows, arguments)
+
+
+def _visits(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Find when aircraft entered and left the polygons of a Parquet table."""
+    areas = read_parquet(spark, tables.AIRSPACES, arguments.areas)
+    _deliver(airspace_visits(read_table(spark, arguments.data, tables.STATES), areas), arguments)
+
+
 def _obsolete(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """List the folders that a warehouse's tables no longer use."""
-    for folder in Warehouse(spark, arguments.warehouse).obsolete_folders():
-        print(folder)
+    """List the folders and files that a warehouse no longer uses."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for path in warehouse.obsolete_folders() + lookups.obsolete_copies(warehouse):
+        print(path)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> Run:
@@ -253,6 +308,11 @@ def _parser() -> argparse.ArgumentParser:
     init, job, stream, plan, sql, export, obsolete = map(
         command, (_init, _job, _stream, _plan, _sql, _export, _obsolete)
     )
+    regrid, lookup, visits = map(command, (_regrid, _lookup, _visits))
+    regrid.add_argument("grid", choices=GRIDS)
+    lookup.add_argument("name", choices=lookups.LOOKUPS)
+    lookup.add_argument("values", nargs="+", help="keys, south west north east, or Unix seconds")
+    visits.add_argument("--areas", required=True, help="a Parquet table with area_id and rings")
     job.add_argument("name", choices=JOBS)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", type=_minutes, metavar="MINUTES")
@@ -263,8 +323,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--by", nargs="*", default=[], metavar="COLUMN")
     export.add_argument("--output", required=True, help="the folder to put the table's folder in")
     init.add_argument("--data", help="a data folder whose tables to start from")
+    init.add_argument("--grid", choices=GRIDS, help="the grid that keys the tables, if not hx6")
 
-    for subparser in (init, job, stream, export, obsolete):
+    for subparser in (init, job, stream, export, obsolete, regrid, lookup):
         subparser.add_argument("--warehouse", required=True)
     for subparser in (job, stream):
         subparser.add_argument("--landed", help="the collectors' data folder, if not the warehouse")
@@ -278,8 +339,9 @@ def _parser() -> argparse.ArgumentParser:
         )
     for subparser in (job, stream, plan):
         subparser.add_argument("--now", type=_moment, help="ISO time; UTC unless it has an offset")
-    for subparser in (plan, sql):
+    for subparser in (plan, sql, visits):
         subparser.add_argument("--data", required=True, help="a data folder or warehouse")
+    for subparser in (plan, sql, visits, lookup):
         subparser.add_argument("--output", help="a new folder to write the result to, as Parquet")
         subparser.add_argument("--show", type=int, default=50, metavar="ROWS")
     return parser
