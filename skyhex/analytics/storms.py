@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyhex.analytics.encounters import KM_PER_DEGREE, storm_encounters
+from skyhex.analytics.encounters import KM_PER_DEGREE, aircraft_in_path, storm_encounters
 from skyhex.functions import clock
 from skyhex.functions.grid import LATTICE_HEIGHT_KM, LATTICE_WIDTH_KM, with_axes, with_center
 from skyhex.functions.payload import is_wet, with_payload_fields

@@ -12,7 +12,7 @@ from skyhex.curation.rekeying import rekeyed
 from skyhex.curation.states import latest_snapshots
 from skyhex.functions.payload import with_payload_fields
 from skyhex.jobs import hits as jobs
-from skyhex.operators.grids import STANDARD
+from skyhex.operators.grids import EQUAL_AREA, STANDARD
 from skyhex.plans.folder import NOW, grid_of, read_table, read_tables, working_copy
 from skyhex.session import checkpoint
 from skyhex.tables import (
