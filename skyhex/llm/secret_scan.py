@@ -64,6 +64,13 @@ RULES = (
         r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\s\S]*",
         group=1,
     ),
+    # A key whose page was cut off: its header fields, its full lines and the one that breaks off.
+    SecretRule(
+        "private_key_start",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[\w-]++: [\w,-]++)*+"
+        r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)++"
+        r"(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?![^\r\n\\]))?+(?!(?:\s|\\[rn])*+-----END [A-Z ]*+-----)",
+    ),
     SecretRule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),

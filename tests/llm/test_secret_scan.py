@@ -16,6 +16,7 @@ SAMPLES = {
     "access": "AKIA" + "X" * 16,
     "hex": "0f" * 12,
     "private_key": f"-----BEGIN TEST PRIVATE KEY-----\n{'Z' * 40}\n-----END TEST PRIVATE KEY-----",
+    "private_key_start": f"-----BEGIN TEST PRIVATE KEY-----\n{'Z' * 40}",
     "github": "ghp_" + "x" * 36,
     "slack": "xoxb-" + "x" * 12,
     "stripe": "sk_live_" + "x" * 20,
@@ -122,3 +123,31 @@ def test_private_keys_of_any_length_are_masked(spark):
     found = by_id(redact_secrets(corpus(spark, texts)))
     assert {found[n]["text"] for n in range(3)} == {"one [REDACTED] two [REDACTED] three"}
     assert found[3]["text"] == unclosed
+
+
+def test_a_key_that_is_cut_off_is_masked_as_far_as_it_goes(spark):
+    # The keys are made up for the test, and cut off on purpose.
+    begin, body, end = SAMPLES["private_key"].split("\n")
+    masked = {
+        f"a {begin}\nDEK-Info: X-CBC,00\n\n{body}\r\n{body}\nZZZ": "a [REDACTED]",
+        f"{begin}\n{body}\nRead more here": "[REDACTED]\nRead more here",
+        f"{begin}\\n{body}\\n{body}": "[REDACTED]",
+        f"{begin}\n{body}\n{end[:14]}": f"[REDACTED]\n{end[:14]}",
+    }
+    found = by_id(redact_secrets(corpus(spark, list(masked))))
+    assert [found[n]["text"] for n in range(len(masked))] == list(masked.values())
+
+
+def test_the_index_loses_no_base_secret_of_the_sample(spark, sample_dir):
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assignment = r"(?i)(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)"
+    plain = {"assign": (assignment, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
+    expected = {
+        (doc_id, kind, *match.span(1))
+        for doc_id, row in by_id(documents).items()
+        for kind, (pattern, least) in plain.items()
+        for match in re.finditer(pattern, row["text"] or "", re.ASCII)
+        if len(match[1]) >= least
+    }
+    found = {(n, *span) for n, row in by_id(find_secrets(documents)).items() for span in spans_of(row)}
+    assert {own for own in found if own[1] in plain} == expected != set()
