@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyhex.llm.staging import stage
+from skyhex.llm.staging import Scratch, stage
 from skyhex.sources.files import Files
 
 Step = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -43,7 +43,8 @@ def run_stages(
                 raise ValueError(f"{place} was made from {done.source}, not from {source}.")
         else:
             table = f"{place}/{uuid.uuid4().hex}"
-            written = stage(step(spark, spark.read.parquet(source), data_dir), table)
+            with Scratch(spark) as scratch, scratch.catching():
+                written = stage(step(spark, spark.read.parquet(source), data_dir), table)
             done = FinishedStage(name, source, table, written.count())
             files.create_text(note, json.dumps(done._asdict()))
         finished.append(done)

@@ -5,6 +5,7 @@ known size, so Spark broadcasts it only if it is small, and otherwise can split
 many tasks, which it cannot do when one side is still an aggregation.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -12,8 +13,9 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyhex.session import new_folder
+from skyhex.session import defaults, new_folder
 
+_CATCHING_FOLDER = "skyhex.staging.folder"
 _WHILE_WRITING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Once a table is written, nothing needs the shuffle files behind it.
@@ -24,8 +26,10 @@ _WHILE_WRITING = {
 def stage(rows: DataFrame, path: str | None = None, *, by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a new table with folders ``by`` some columns, and read that."""
     spark = rows.sparkSession
-    path = path or new_folder(spark, "staged")
-    with _defaults(spark, _WHILE_WRITING):
+    if not path:
+        catching = spark.sparkContext.getLocalProperty(_CATCHING_FOLDER)
+        path = f"{catching}/staged-{uuid.uuid4().hex}" if catching else new_folder(spark, "staged")
+    with defaults(spark, _WHILE_WRITING):
         rows.write.partitionBy(*by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -50,6 +54,17 @@ class Scratch:
         for rows in staged:
             self._remove(self._paths.pop(rows))
 
+    @contextmanager
+    def catching(self) -> Iterator[None]:
+        """Take in the tables too that back the results of the operators which this thread calls."""
+        context = self._spark.sparkContext
+        earlier = context.getLocalProperty(_CATCHING_FOLDER)
+        context.setLocalProperty(_CATCHING_FOLDER, self._folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_CATCHING_FOLDER, earlier)
+
     def __enter__(self) -> Self:
         return self
 
@@ -77,15 +92,3 @@ class PerWorker:
         if "built" not in held:
             held["built"] = self._build(held["file"])
         return held["built"]
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

@@ -1,6 +1,7 @@
 """The plans and the pipeline, on realistic tables."""
 
 import hashlib
+from pathlib import Path
 from random import Random
 
 import duckdb
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from skyhex.llm import plain_sql, plans
 from skyhex.llm.staging import stage
-from skyhex.session import small_frame
+from skyhex.session import shared_folder, small_frame
 from tests.compare import assert_same_rows, records, values
 from tests.llm.test_odd_input import CLASHING
 from tests.llm.texts import by_id, corpus, junk, prose
@@ -91,5 +92,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(row["n_chars"] == len(row["text"]) for row in left.values())
     assert all(row["text"] == texts[n] for n, row in left.items() if n != 5)
 
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
     packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["sequences"]
     assert values(packed) == values(corpus_pipeline.packing(spark, docs, str(tmp_path)))
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_no_rows_and_a_very_long_text(spark, name):
+    step, long = dict(corpus_pipeline.STAGES)[name], prose(Random(1), 60_000)
+    documents = corpus(spark, {1: long, 2: None, None: "no id"})
+    assert step(spark, documents.limit(0), "").collect() == []
+    found = step(spark, documents.union(documents), "")
+    assert {1} <= {row["doc_id"] for row in records(found)} <= {1, 2}
+    assert name == "packing" or by_id(found)[1]["text"] == long
