@@ -2,9 +2,14 @@
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents.
 As a script, ``corpus_pipeline.py --data <folder> --output <folder>`` makes a run that can resume.
+
+Every stage reads texts of any length to their end and takes a null text for an empty one, which the
+first stage drops. Rows without an id go, and of rows that share one the greatest text stays. Other
+columns are passed on whatever their names, and an empty table gives an empty table.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +22,7 @@ from skyhex.llm.quality_rules import drop_low_quality
 from skyhex.llm.resumable import run_stages
 from skyhex.llm.secret_scan import redact_secrets
 from skyhex.llm.staging import Scratch, stage
-from skyhex.session import build_session
+from skyhex.session import build_session, new_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,13 +66,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, last = (step for _, step in STAGES)
-    with Scratch(spark) as scratch:
-        for step in filters:
-            docs = scratch.stage(step(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+    """Apply the stages to a folder's documents. Each is written to the shared folder and reread.
+
+    Only the last one's table stays there.
+    """
+    docs, result = read_table(spark, sf_dir, "documents"), new_folder(spark, "sequences")
+    with Scratch(spark) as between:
+        writers = [between.stage] * (len(STAGES) - 1) + [partial(stage, path=result)]
+        for (_, step), write in zip(STAGES, writers):
+            with Scratch(spark) as within, within.catching():
+                docs = write(step(spark, docs, sf_dir))
+    return docs
 
 
 def main() -> None:
