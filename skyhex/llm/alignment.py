@@ -1,96 +1,136 @@
 """Word-by-word alignment of two texts along a chain of exact matches.
 
-An edit inserts, deletes or replaces one word. Gaps and flanks are aligned by wavefronts of the
-furthest points that so many edits can reach (Ukkonen, 1985), which is linear for similar texts.
+An edit inserts, deletes or replaces one word. Gaps between matches are aligned by bit vectors (Myers,
+1999), and flanks by wavefronts of the furthest points that so many edits reach (Ukkonen, 1985).
 """
 
+import math
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, islice, pairwise, product
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 from skyhex.llm.chaining import Block
 
-# A gap that takes more edits than this is text of its own, and ends a passage.
-_MAX_GAP_EDITS = 16
-# A flank is given up after this many edits without a gain.
-_MAX_IDLE_EDITS = 5
-
 Words = Sequence[int]
 
 
 class Alignment(NamedTuple):
-    """A stretch of words, the stretch of the source that it repeats, and their exact blocks."""
+    """A stretch of words, the stretch of the source that it repeats, and the edits between them."""
 
     start: int
     end: int
     source_start: int
     source_end: int
     edits: int
-    blocks: list[Block]
 
 
-def equal_blocks(words: Words, source: Words, seed_words: int, shift: int) -> Iterator[Block]:
-    """The runs of ``seed_words`` words or more that the source has too, by ascending start.
+@dataclass(frozen=True)
+class Likeness:
+    """A passage has at least ``min_words`` words, of which ``min_identity`` need no edit."""
+
+    min_words: int = 50
+    min_identity: float = 0.8
+
+    @property
+    def tolerance(self) -> float:
+        return 1 - self.min_identity + 1e-9
+
+    @property
+    def max_edits(self) -> int:
+        """The most edits in a passage of the least length."""
+        return self.edits_in(self.min_words)
+
+    @property
+    def longest_burst(self) -> int:
+        """The most edits between two stretches that are a passage only together."""
+        return self.edits_borne_by(2 * self.min_words)
+
+    def edits_in(self, length: int) -> int:
+        return math.floor(self.tolerance * length)
+
+    def edits_borne_by(self, equal_words: int) -> int:
+        return math.floor(self.tolerance * equal_words / self.min_identity)
+
+    def proven_by(self, chain: Sequence[Block]) -> list[Alignment]:
+        """The passages that a chain holds even if every word in its gaps is an edit."""
+        if chain[-1].end - chain[0].start < self.min_words:
+            return []
+        gaps = [max(_gap(*pair)) for pair in pairwise(chain)]
+        return [core for core in self._cores(chain, gaps) if core.end - core.start >= self.min_words]
+
+    def align(self, words: Words, source: Words, chain: Sequence[Block]) -> Iterator[Alignment]:
+        """The passages along a chain. They begin and end with equal words."""
+        blocks = _grown(words, source, chain)
+        gaps = [self._edits_between(words, source, *pair) for pair in pairwise(blocks)]
+        for start, end, source_start, source_end, edits in self._cores(blocks, gaps):
+            lefts = self._flanks(words[:start][::-1], source[:source_start][::-1])
+            rights = self._flanks(words[end:], source[source_end:])
+            fitting = [
+                (length, left, right)
+                for left, right in product(lefts, rights)
+                if (length := left[0] + end - start + right[0]) >= self.min_words
+                and left[2] + edits + right[2] <= self.tolerance * length
+            ]
+            if fitting:
+                _, left, right = max(fitting)
+                places = start - left[0], end + right[0], source_start - left[1]
+                yield Alignment(*places, source_end + right[1], left[2] + edits + right[2])
+
+    def _cores(self, blocks: Sequence[Block], gaps: Sequence[int]) -> Iterator[Alignment]:
+        """The longest similar stretches from block to block.
+
+        More than a burst of edits between two passages is text of its own, and keeps them apart.
+        """
+        wide = [at + 1 for at, edits in enumerate(gaps) if edits > self.longest_burst]
+        if wide:
+            ranges = similar_ranges(blocks, gaps, self.tolerance, wide)
+            whole = [r for r in ranges if blocks[r[1] - 1].end - blocks[r[0]].start >= self.min_words]
+            wide = sorted(set(wide) & {low for low, _ in whole} & {high for _, high in whole})
+        spent = [0, *accumulate(gaps)]
+        for low, high in similar_ranges(blocks, gaps, self.tolerance, wide):
+            first, last, edits = blocks[low], blocks[high - 1], spent[high - 1] - spent[low]
+            yield Alignment(first.start, last.end, first.source_start, last.source_end, edits)
+
+    def _edits_between(self, words: Words, source: Words, one: Block, two: Block) -> int:
+        """The edits in a gap. A very long one is aligned in parts, at linear cost."""
+        own, theirs = words[one.end : two.start], source[one.source_end : two.source_start]
+        n = max(len(own), len(theirs)) // (2 * self.min_words) + 1
+        return sum(map(edit_distance, _parts(own, n), _parts(theirs, n)))
+
+    def _flanks(self, words: Words, source: Words) -> list[tuple[int, int, int]]:
+        """For each number of edits, how far a passage could go on in both texts, and that number.
+
+        A flank ends on an equal word and has no more edits than equal words. Being without a seed,
+        it is shorter than a passage, and has no more edits than the shortest may have.
+        """
+        found, front, most = [(0, 0, 0)], {0: 0}, self.max_edits
+        words_per_edit = round(self.min_identity / self.tolerance)
+        for edits in range(1, most + 1):
+            # A path that has fallen further behind cannot make up for it.
+            front = _next_front(words, source, front, 2 * most - words_per_edit * (most - edits))
+            ends = [
+                (reach, reach + shift, edits)
+                for shift, reach in front.items()
+                if min(reach, reach + shift) > 0 and max(reach, reach + shift) >= 2 * edits
+                if words[reach - 1] == source[reach + shift - 1]
+            ]
+            found += [max(ends)] if ends else []
+            if not front:
+                break
+        return found
+
+
+def similar_ranges(
+    blocks: Sequence[Block], gaps: Sequence[int], tolerance: float, cuts: Iterable[int] = ()
+) -> Iterator[tuple[int, int]]:
+    """The ranges of blocks whose gaps are at most a share of their length, and lie in no longer one.
 
-    Of several places in the source, a run takes the nearest to the last run's ``shift``.
+    They may overlap, but none crosses one of the ``cuts``.
     """
-    places = defaultdict(list)
-    for at, seed in enumerate(zip(*(source[n:] for n in range(seed_words)))):
-        places[seed].append(at)
-    end = 0
-    for at, seed in enumerate(zip(*(words[n:] for n in range(seed_words)))):
-        if at + seed_words > end and (known := places.get(seed)):
-            after = bisect_left(known, expected := at + shift)
-            shift = min(known[max(after - 1, 0) : after + 1], key=lambda n: abs(n - expected)) - at
-            start, end = max(at, end), _slide(words, source, at, shift)
-            yield Block(start, start + shift, end - start)
-
-
-def align_chain(
-    words: Words, source: Words, chain: Sequence[Block], min_identity: float, min_words: int
-) -> Iterator[Alignment]:
-    """The passages of ``min_words`` or more along a chain, ``min_identity`` of them unedited."""
-    tolerance = 1 - min_identity + 1e-9
-    blocks = _grown(words, source, chain)
-    gaps = [
-        _edit_distance(words[one.end : two.start], source[one.source_end : two.source_start])
-        for one, two in pairwise(blocks)
-    ]
-    for low, high in _similar_ranges(blocks, gaps, tolerance):
-        first, last, inner = blocks[low], blocks[high - 1], sum(gaps[low : high - 1])
-        before = words[: first.start][::-1], source[: first.source_start][::-1]
-        after = words[last.end :], source[last.source_end :]
-        flanks = [(_extension(*before, tolerance), _extension(*after, tolerance))]
-        core = last.end - first.start
-        if core + sum(flank[0] for flank in flanks[0]) < min_words:
-            most = int(tolerance * min_words)
-            flanks = product(_frayed_flanks(*before, most), _frayed_flanks(*after, most))
-        fitting = [
-            (length, left, right)
-            for left, right in flanks
-            if (length := left[0] + core + right[0]) >= min_words
-            and left[2] + inner + right[2] <= tolerance * length
-        ]
-        if fitting:
-            _, left, right = max(fitting)
-            yield Alignment(
-                first.start - left[0],
-                last.end + right[0],
-                first.source_start - left[1],
-                last.source_end + right[1],
-                left[2] + inner + right[2],
-                blocks[low:high],
-            )
-
-
-def _similar_ranges(
-    blocks: Sequence[Block], gaps: Sequence[int], tolerance: float
-) -> Iterator[tuple[int, int]]:
-    """The ranges of blocks with few enough edits that lie in no longer one. They may overlap."""
     spent = [0, *accumulate(gaps)]
-    cuts = [at + 1 for at, edits in enumerate(gaps) if edits > _MAX_GAP_EDITS]
     for low, high in pairwise([0, *cuts, len(blocks)]):
         spare = (tolerance * blocks[at].end - spent[at] for at in reversed(range(low, high)))
         most_spare, reached = list(accumulate(spare, max)), low
@@ -100,6 +140,29 @@ def _similar_ranges(
                 yield at, (reached := end)
 
 
+def edit_distance(words: Words, source: Words) -> int:
+    places: dict[int, int] = defaultdict(int)
+    for at, word in enumerate(source):
+        places[word] |= 1 << at
+    # The bits tell where a column of the usual table of distances rises and falls.
+    rises = everywhere = (1 << len(source)) - 1
+    falls = 0
+    for word in words:
+        free = places.get(word, 0) | falls
+        level = ((free & rises) + rises ^ rises) | free
+        gained, lost = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (lost | ~(level | gained)) & everywhere, gained & level & everywhere
+    return len(words) + rises.bit_count() - falls.bit_count()
+
+
+def _gap(one: Block, two: Block) -> tuple[int, int]:
+    return two.start - one.end, two.source_start - one.source_end
+
+
+def _parts(words: Words, count: int) -> Iterator[Words]:
+    return (words[len(words) * n // count : len(words) * (n + 1) // count] for n in range(count))
+
+
 def _grown(words: Words, source: Words, chain: Sequence[Block]) -> list[Block]:
     """The blocks, checked against the words and widened for as long as those stay equal."""
     grown: list[Block] = []
@@ -111,59 +174,23 @@ def _grown(words: Words, source: Words, chain: Sequence[Block]) -> list[Block]:
         if start < stop and words[start:stop] == source[start + shift : stop + shift]:
             while start > lowest and words[start - 1] == source[start + shift - 1]:
                 start -= 1
-            end = _slide(words, source, stop, shift)
+            end, last = stop, min(len(words), len(source) - shift)
+            while end < last and words[end] == source[end + shift]:
+                end += 1
             source_end = end + shift
             grown.append(Block(start, start + shift, end - start))
     return grown
 
 
-def _edit_distance(words: Words, source: Words) -> int:
-    """The number of edits, or just over the most that a gap may take."""
-    for edits, front in enumerate(islice(_wavefronts(words, source), _MAX_GAP_EDITS + 1)):
-        if front.get(len(source) - len(words)) == len(words):
-            return edits
-    return _MAX_GAP_EDITS + 1
-
-
-def _extension(words: Words, source: Words, tolerance: float) -> tuple[int, int, int]:
-    """How far into each text it pays to go on, and the edits that this takes."""
-    best, best_gain = (0, 0, 0), 0.0
-    for edits, front in enumerate(_wavefronts(words, source)):
-        for shift, reach in front.items():
-            if (gain := tolerance * min(reach, reach + shift) - edits) > best_gain:
-                best, best_gain = (reach, reach + shift, edits), gain
-        if edits - best[2] >= _MAX_IDLE_EDITS or best[0] == len(words) or best[1] == len(source):
-            break
-    return best
-
-
-def _frayed_flanks(words: Words, source: Words, most_edits: int) -> list[tuple[int, int, int]]:
-    """Extensions that end on an equal word and have no more edits than equal words."""
-    return [(0, 0, 0)] + [
-        (reach, reach + shift, edits)
-        for edits, front in enumerate(islice(_wavefronts(words, source), most_edits + 1))
-        for shift, reach in front.items()
-        if min(reach, reach + shift) > 0 and max(reach, reach + shift) >= 2 * edits
-        if words[reach - 1] == source[reach + shift - 1]
-    ]
-
-
-def _wavefronts(words: Words, source: Words) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2… edits, the most words that can be consumed at each shift of the source."""
-    front = {0: _slide(words, source, 0, 0)}
-    while True:
-        yield front
-        reached = dict(front)
-        for shift, at in front.items():
-            for new_shift, new_at in (shift, at + 1), (shift - 1, at + 1), (shift + 1, at):
-                inside = new_at <= len(words) and new_at + new_shift <= len(source)
-                if inside and new_at > reached.get(new_shift, -1):
-                    reached[new_shift] = new_at
-        front = {shift: _slide(words, source, at, shift) for shift, at in reached.items()}
-
-
-def _slide(words: Words, source: Words, at: int, shift: int) -> int:
-    stop = min(len(words), len(source) - shift)
-    while at < stop and words[at] == source[at + shift]:
-        at += 1
-    return at
+def _next_front(words: Words, source: Words, front: dict[int, int], least: float) -> dict[int, int]:
+    """With one more edit, the most words consumed at each shift of the source, if ``least`` or more."""
+    reached, n_words, n_source = {}, len(words), len(source)
+    for shift in range(min(front) - 1, max(front) + 2):
+        last = min(n_words, n_source - shift)
+        at = max(front.get(shift, -2) + 1, front.get(shift + 1, -2) + 1, front.get(shift - 1, -1))
+        if 0 <= at < last:
+            while at < last and words[at] == source[at + shift]:
+                at += 1
+            if at >= least:
+                reached[shift] = at
+    return reached

@@ -1,9 +1,14 @@
 """Collinear chaining: the best ordered series of exact matches between two texts."""
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+
+from skyhex.llm.arrays import run_starts
+
 _NOTHING = (float("-inf"), -1)
 
 
@@ -42,18 +47,36 @@ class _MaxFenwickTree:
         return found
 
 
-def merge_seeds(matches: Iterable[tuple[int, int]], seed_words: int) -> list[Block]:
-    """Join ascending seed matches (position, source position) that touch on the same diagonal."""
-    blocks: list[list[int]] = []
-    latest: dict[int, list[int]] = {}
-    for start, source_start in matches:
-        block = latest.get(start - source_start)
-        if block and start <= block[0] + block[2]:
-            block[2] = start + seed_words - block[0]
-        else:
-            blocks.append([start, source_start, seed_words])
-            latest[start - source_start] = blocks[-1]
-    return [Block(*block) for block in blocks]
+def merge_seeds(
+    pairs: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, seed_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Join seed matches of one pair of texts, given by ascending start, that touch on a diagonal.
+
+    Returns the number of each block's first match, and the block's length.
+    """
+    shifts = source_starts - starts
+    # Most matches simply follow the one before, and are merged without sorting.
+    breaks = run_starts(pairs) | run_starts(shifts) | run_starts(starts - np.arange(len(starts)))
+    firsts, lasts = np.flatnonzero(breaks), np.flatnonzero(np.roll(breaks, -1))
+    order = np.lexsort((shifts[firsts], pairs[firsts]))
+    firsts, ends = firsts[order], starts[lasts[order]] + seed_words
+    apart = run_starts(pairs[firsts]) | run_starts(shifts[firsts])
+    apart |= starts[firsts] > np.roll(ends, 1)
+    firsts, ends = firsts[apart], ends[np.roll(apart, -1)]
+    order = np.argsort(firsts)
+    return firsts[order], (ends - starts[firsts])[order]
+
+
+def best_chains(blocks: Sequence[Block], gap_cost: float) -> list[list[Block]]:
+    """The chains of :func:`chain_blocks`, after blocks that overlap at an edit have made room."""
+    if len(blocks) == 1:
+        return [list(blocks)]
+    trimmed = [blocks[0]]
+    for before, block in pairwise(blocks):
+        overlap = max(before.end - block.start, before.source_end - block.source_start)
+        cut = overlap if 0 < 2 * overlap <= block.length else 0
+        trimmed.append(Block(block.start + cut, block.source_start + cut, block.length - cut))
+    return [chain for _, chain in chain_blocks(sorted(trimmed), gap_cost)]
 
 
 def chain_blocks(blocks: Sequence[Block], gap_cost: float) -> Iterator[tuple[float, list[Block]]]:

@@ -4,34 +4,31 @@ Documents are joined on shared seeds, of which every passage keeps several. The
 are chained, and the chains are aligned with just the words around them. A seed is matched to its
 first occurrence alone, so a passage in a million documents makes a million pairs, not a trillion.
 
-That shortcut can hide a passage whose seeds all first occur in other documents. So a second pass
-pools the unexplained *patchworks*: a passage's length of repeated words, with breaks no longer than
-the edits that it may have. Seeds still uncut meet their first occurrence in the pool, and the
-rarest seeds of a patchwork meet all their earlier ones there, which is quadratic in their number.
-A source stays hidden only if it is no such patchwork, or if it is not first in the pool either and
-what it shares with the copy is too broken to be one.
-
-Lastly, wherever all seeds are shared but no verbatim match was found, seeds as long as a whole
-passage are joined. So every verbatim repeat of ``min_words`` words is found.
+That shortcut can hide a source whose seeds all first occur in other documents, so a second join runs
+on seeds made of the first one's matches; see :mod:`skyhex.llm.passage_leads`. Every verbatim repeat
+of ``min_words`` words is found. An edited copy of a hidden source is missed only if all its pieces,
+and all seams between them that the edits spare, are in still earlier patchworks too.
 """
 
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from skyhex.llm import passage_search as steps
 from skyhex.llm.arrays import slices
 from skyhex.llm.corpus import documents_of, join_by_id
-from skyhex.llm.passage_search import WORD_BYTES, PassageSearch
+from skyhex.llm.passage_leads import FINDINGS, first_findings, further_findings
+from skyhex.llm.passage_search import PASSAGES, PassageSearch, excerpts
+from skyhex.llm.seed_join import BATCH_BYTES, Seeds, match_to_first
 from skyhex.llm.staging import Scratch, stage
 
 _WORD = re.compile(r"\S+", re.ASCII)
-# The bytes of text whose seeds one call matches.
-_BUCKET_BYTES = 4 << 20
+_LEADS_PER_SALT = 100
 _CLEANED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -50,8 +47,9 @@ def find_repeated_passages(
     """One row per passage that a document shares with a source, a document with a smaller id.
 
     Returns ``doc_id``, ``source_id``, ``start``, ``end``, ``source_start`` and ``source_end`` (in
-    words, ends exclusive) and the ``edits`` between the two. Words are separated by ASCII white
-    space and compared exactly. Passages may overlap, and repeats within one document do not count.
+    words, ends exclusive) and a number of ``edits`` that turns one into the other. Words are
+    separated by ASCII white space and compared by 64-bit hashes of their bytes. Passages may overlap,
+    but none lies inside another. Repeats within one document do not count.
 
     Null, empty and short texts have no passages. Rows without an id, repeated ids and other columns
     are treated as everywhere in :mod:`skyhex.llm`.
@@ -74,90 +72,50 @@ def remove_repeated_passages(
 
 
 def _find(documents: DataFrame, search: PassageSearch) -> DataFrame:
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = size // _BUCKET_BYTES + 1
     with Scratch(documents.sparkSession) as scratch:
-        with Scratch(documents.sparkSession) as bulky:
-            matches = bulky.stage(_first_occurrences(documents, search.seeds, n_buckets))
-            chained = scratch.stage(_chained(matches, search))
-        involved = join_by_id(documents, chained.select("doc_id"), "left_semi")
-        words = scratch.stage(_map(involved, search.words, steps.WORDS))
-        aligned = scratch.stage(_aligned(chained, words, search))
-
-        explained = aligned.groupBy("doc_id").agg(
-            F.flatten(F.collect_list("verbatim")).alias("verbatim"),
-            F.collect_set(F.struct("start", "end")).alias("found"),
-        )
-        ranges = scratch.stage(join_by_id(chained.drop("chains"), explained, "left"))
-        left = join_by_id(words, ranges, "inner")
-        seeds = scratch.stage(_map(left, search.open_seeds, steps.OPEN_SEEDS))
-        rechained = scratch.stage(_chained(_pool_matches(seeds, search, scratch), search))
-        fuzzy = aligned.union(scratch.stage(_aligned(rechained, words, search))).drop("verbatim")
-
-        unexplained = left.where(F.size("stretches") > 0)
-        matches = _first_occurrences(unexplained, search.long_seeds, n_buckets)
-        hidden = _verbatim_runs(matches.where("doc_id != source_id"), search.min_words)
-        return stage(fuzzy.unionByName(hidden).distinct())
-
-
-def _first_occurrences(rows: DataFrame, seeds_of: Callable, n_buckets: int) -> DataFrame:
-    """Each occurrence of a seed that several documents have, with the place of its first."""
-    packed = _map(rows, lambda own: steps.in_buckets(seeds_of(own), n_buckets), steps.BUCKETS)
-    schema = from_arrow_schema(steps.MATCHES)
-    return packed.groupBy("bucket").applyInArrow(steps.first_occurrences, schema)
-
-
-def _pool_matches(seeds: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """Match the asking seeds to their first pooled occurrence, and the probes to all earlier."""
-    pooled = seeds.where("pooled").groupBy("seed", F.col("doc_id").alias("source_id"))
-    pool = scratch.stage(pooled.agg(F.min("position").alias("source_position")))
-    first = F.min(F.struct("source_id", "source_position")).alias("first")
-    firsts = scratch.stage(pool.groupBy("seed").agg(first, F.count("*").alias("uses")))
-    asking = seeds.where("asks").join(firsts.hint("merge"), "seed").select("*", "first.*")
-    to_first = scratch.stage(asking.where("source_id < doc_id").drop("first"))
-
-    own = F.collect_list(F.struct("uses", "position", "seed")).alias("seeds")
-    probes = _map(to_first.where("pooled").groupBy("doc_id").agg(own), search.probes, steps.SEEDS)
-    to_all = scratch.stage(probes).join(pool.hint("merge"), "seed").where("source_id < doc_id")
-    return to_first.select(steps.MATCHES.names).union(to_all.select(steps.MATCHES.names))
-
-
-def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    own = F.collect_list(F.struct("position", "source_id", "source_position")).alias("matches")
-    return _map(matches.groupBy("doc_id").agg(own), search.chains, steps.CHAINS)
-
-
-def _aligned(chained: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    chains = chained.select("doc_id", F.inline("chains"))
-    around = _with_words(_with_words(chains, words, "", search), words, "source_", search)
-    return _map(around, search.passages, steps.PASSAGES)
-
-
-def _with_words(chains: DataFrame, words: DataFrame, side: str, search: PassageSearch) -> DataFrame:
-    """Add one side's words along each chain and a passage's length beyond, and how many precede."""
-    first, last = F.element_at("blocks", 1), F.element_at("blocks", -1)
-    beyond = search.min_words + search.max_edits
-    skipped = F.greatest(first[f"{side}start"] - beyond, F.lit(0))
-    count = last[f"{side}start"] + last["length"] + beyond - skipped
-    nearby = F.substring("whole", skipped * WORD_BYTES + 1, count * WORD_BYTES)
-    key = "source_id" if side else "doc_id"
-    joined = chains.join(words.toDF(key, "whole"), key)
-    return joined.withColumns({f"{side}skipped": skipped, f"{side}words": nearby}).drop("whole")
-
-
-def _verbatim_runs(matches: DataFrame, seed_words: int) -> DataFrame:
-    """Join consecutive matches of passage-long seeds into passages."""
-    shifted = matches.withColumn("shift", F.col("source_position") - F.col("position"))
-    diagonal = ["doc_id", "source_id", "shift"]
-    rank = F.row_number().over(Window.partitionBy(*diagonal).orderBy("position"))
-    runs = shifted.withColumn("run", F.col("position") - rank).groupBy(*diagonal, "run")
-    return runs.agg(
-        F.min("position").alias("start"),
-        (F.max("position") + seed_words).alias("end"),
-        F.min("source_position").alias("source_start"),
-        (F.max("source_position") + seed_words).alias("source_end"),
-        F.lit(0).alias("edits"),
-    ).drop("shift", "run")
+        findings = _findings(documents, search, scratch)
+        leads = scratch.stage(findings.select(F.inline("leads")).distinct())
+        aligned = _map(_with_excerpts(leads, documents, scratch), search.passages, PASSAGES)
+        return stage(_maximal(scratch.stage(aligned).union(findings.select(F.inline("passages")))))
+
+
+def _findings(documents: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """The proven ``passages`` and the ``leads`` of both joins, in a row per batch."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    match = partial(match_to_first, schema=FINDINGS, n_buckets=size // BATCH_BYTES + 1)
+    first = scratch.stage(match(documents, search.seeds, partial(first_findings, search)))
+    seeds = first.drop("passages", "leads")
+    return first.union(scratch.stage(match(seeds, Seeds.unpack, partial(further_findings, search))))
+
+
+def _with_excerpts(leads: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the words of both sides. The leads to a popular source are salted, to spread them."""
+    salts = F.ceil(F.count("*") / _LEADS_PER_SALT).alias("salts")
+    popular = scratch.stage(leads.groupBy("source_id").agg(salts).where("salts > 1"))
+    salt = F.zeroifnull(F.pmod(F.xxhash64("doc_id"), "salts")).alias("salt")
+    salted = leads.join(popular, "source_id", "left").select(*leads.columns, salt)
+
+    source = ["source_id", "source_start", "source_end", "salt"]
+    own = salted.selectExpr("*", "doc_id AS holder", "0L AS part", "start AS low", "end AS high")
+    theirs = salted.select(source).distinct().selectExpr(
+        "*", "source_id AS holder", "salt AS part", "source_start AS low", "source_end AS high"
+    )
+    wishes = own.unionByName(theirs, allowMissingColumns=True)
+    listed = wishes.groupBy("holder", "part").agg(F.collect_list(F.struct("*")).alias("wishes"))
+    texts = join_by_id(documents, listed.withColumnRenamed("holder", "doc_id"), "inner")
+    schema = StructType([*wishes.schema, StructField("excerpt", BinaryType())])
+    cut = scratch.stage(texts.mapInArrow(excerpts, schema))
+    sources = cut.where(F.isnull("doc_id")).select(*source, F.col("excerpt").alias("source_excerpt"))
+    return cut.dropna(subset="doc_id").join(sources.hint("merge"), source)
+
+
+def _maximal(passages: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("doc_id").orderBy(
+        "start", F.desc("end"), "edits", "source_id", "source_start", "source_end"
+    )
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reaching = passages.withColumn("reached", F.zeroifnull(reached))
+    return reaching.where(F.col("end") > F.col("reached")).drop("reached")
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,69 +1,33 @@
-"""The steps of the search for repeated passages that run inside tasks."""
+"""The steps of the search for repeated passages that run inside tasks and look at words."""
 
-import math
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import compress, pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
-from skyhex.llm.alignment import align_chain, equal_blocks
-from skyhex.llm.arrays import (
-    binary_array,
-    bounds_of,
-    ngram_hashes,
-    run_starts,
-    slices,
-    utf8,
-    word_hashes,
-)
-from skyhex.llm.chaining import Block, chain_blocks, merge_seeds
+from skyhex.llm.alignment import Alignment, Likeness
+from skyhex.llm.arrays import Flat, mix, ngram_hashes, slices, utf8, word_hashes, word_spans
+from skyhex.llm.chaining import Block, best_chains, merge_seeds
+from skyhex.llm.seed_join import ASKS, OFFERS, Seeds
 
 Batches = Iterator[pa.RecordBatch]
 
-_RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_BLOCKS = pa.list_(pa.struct(dict.fromkeys(Block._fields, pa.int32())))
-_PLACES = ["start", "end", "source_start", "source_end", "edits"]
-
-SEEDS = pa.schema({"seed": pa.int64(), "doc_id": pa.int64(), "position": pa.int32()})
-OPEN_SEEDS = SEEDS.append(pa.field("pooled", pa.bool_())).append(pa.field("asks", pa.bool_()))
-BUCKETS = pa.schema({"bucket": pa.int32()} | dict.fromkeys(SEEDS.names, pa.binary()))
-MATCHES = pa.schema(
-    {"doc_id": pa.int64(), "position": pa.int32()}
-    | {"source_id": pa.int64(), "source_position": pa.int32()}
-)
-WORDS = pa.schema({"doc_id": pa.int64(), "words": pa.binary()})
-CHAINS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "chains": pa.list_(pa.struct({"source_id": pa.int64(), "blocks": _BLOCKS})),
-        "stretches": _RANGES,
-        "repeated": _RANGES,
-    }
-)
-PASSAGES = pa.schema(
-    {"doc_id": pa.int64(), "source_id": pa.int64()}
-    | dict.fromkeys(_PLACES, pa.int32())
-    | {"verbatim": _RANGES}
-)
-
-WORD_BYTES = 4
+PAIR = {"doc_id": pa.int64(), "source_id": pa.int64()}
+PASSAGES = pa.schema(PAIR | dict.fromkeys(Alignment._fields, pa.int32()))
 
 
 @dataclass(frozen=True)
-class PassageSearch:
+class PassageSearch(Likeness):
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has at least ``min_words`` words, of which ``min_identity`` need no edit. A seed
     starts at every word, and is so short that no spread of those edits can spoil them all.
     """
 
-    min_words: int = 50
-    min_identity: float = 0.8
     gap_cost: float = 0.1
 
     def __post_init__(self) -> None:
@@ -79,250 +43,112 @@ class PassageSearch:
         """The fewest seeds that a passage shares with its source."""
         return self._unspoilt(self.seed_words)
 
-    @cached_property
-    def least_word_pairs(self) -> int:
-        return self._unspoilt(2)
-
-    @property
-    def max_edits(self) -> int:
-        """The most edits in a passage of the least length."""
-        return self._edits_in(self.min_words)
-
-    def seeds(self, batches: Batches) -> Batches:
-        for batch in slices(batches):
-            words = word_hashes(utf8(batch["text"]))
-            hashes, rows = ngram_hashes(words.values, self.seed_words), words.row_numbers()
-            at = np.flatnonzero(rows[: len(hashes)] == rows[self.seed_words - 1 :])
-            doc_ids = batch["doc_id"].take(rows[at])
-            yield _seed_batch(hashes[at], doc_ids, at - words.bounds[rows[at]])
-
-    def words(self, batches: Batches) -> Batches:
-        """Each text as 32-bit hashes of its words, which is all that alignment needs."""
-        for batch in slices(batches):
-            hashes = word_hashes(utf8(batch["text"])).rows()
-            packed = [own.astype(np.uint32).tobytes() for own in hashes]
-            yield pa.record_batch([batch["doc_id"], packed], schema=WORDS)
-
-    def long_seeds(self, batches: Batches) -> Batches:
-        """Every ``min_words`` words inside ``stretches`` that no ``verbatim`` range holds."""
-        for batch in slices(batches, "words"):
-            data, bounds = utf8(batch["words"])
-            words, bounds = data.view(np.uint32), bounds // WORD_BYTES
-            wanted = np.zeros(len(words), bool)
-            for column, is_wanted in ("stretches", True), ("verbatim", False):
-                for (low, high), ranges in zip(pairwise(bounds), batch[column].to_pylist()):
-                    for found in ranges or ():
-                        stop = max(min(found["end"], high - low) - self.min_words + 1, 0)
-                        wanted[low:high][found["start"] : stop] = is_wanted
-            at = np.flatnonzero(wanted)
-            rows = np.searchsorted(bounds, at, "right") - 1
-            hashes = ngram_hashes(words.astype(np.uint64), self.min_words)
-            yield _seed_batch(hashes[at], batch["doc_id"].take(rows), at - bounds[rows])
-
-    def chains(self, batches: Batches) -> Batches:
-        """Chain each document's ``matches`` source by source, and find its shared stretches."""
-        for batch in batches:
-            columns = [field.to_numpy() for field in batch["matches"].flatten().flatten()]
-            bounds = bounds_of(batch["matches"].value_lengths().to_numpy()).tolist()
-            chains, stretches, repeated = [], [], []
-            for doc_id, (low, high) in zip(batch["doc_id"].to_pylist(), pairwise(bounds)):
-                matches = sorted(zip(*(column[low:high].tolist() for column in columns)))
-                chains.append(list(self._chains_of(doc_id, matches)))
-                shared = self._runs([match[0] for match in matches])
-                stretches.append([run for run in shared if run[1] - run[0] >= self.min_words])
-                repeated.append(self._runs([match[0] for match in matches if match[1] != doc_id]))
-            yield pa.record_batch([batch["doc_id"], chains, stretches, repeated], schema=CHAINS)
-
-    def open_seeds(self, batches: Batches) -> Batches:
-        """The ``repeated`` seeds that may still belong to a passage besides those ``found``.
-
-        A seed is ``pooled`` if it lies in a patchwork that no single found passage holds, and it
-        ``asks`` for a source if it, or the patchwork around it, has a repeated word still uncut.
-        """
-        for batch in slices(batches, "words"):
-            data, bounds = utf8(batch["words"])
-            words, bounds = data.view(np.uint32), bounds // WORD_BYTES
-            ranges = zip(batch["repeated"].to_pylist(), batch["found"].to_pylist())
-            flags = [self._open(n, *own) for n, own in zip(np.diff(bounds).tolist(), ranges)]
-            pooled, asks = map(np.concatenate, zip(*flags))
-            at = np.flatnonzero(pooled | asks)
-            rows = np.searchsorted(bounds, at, "right") - 1
-            hashes = ngram_hashes(words.astype(np.uint64), self.seed_words)
-            seeds = _seed_batch(hashes[at], batch["doc_id"].take(rows), at - bounds[rows])
-            yield pa.record_batch([*seeds.columns, pooled[at], asks[at]], schema=OPEN_SEEDS)
-
-    def probes(self, batches: Batches) -> Batches:
-        """The rarest of each document's ``seeds``: so many that the rest form no patchwork."""
-        for batch in batches:
-            uses, positions, seeds = (own.to_numpy() for own in batch["seeds"].flatten().flatten())
-            bounds = bounds_of(batch["seeds"].value_lengths().to_numpy())
-            at = []
-            for low, high in pairwise(bounds.tolist()):
-                order = low + np.lexsort((positions[low:high], -uses[low:high]))
-                at.extend(compress(order, self._completing(positions[order].tolist())))
-            rows = np.searchsorted(bounds, at, "right") - 1
-            yield _seed_batch(seeds[at], batch["doc_id"].take(rows), positions[at])
+    def seeds(self, documents: pa.RecordBatch) -> Seeds:
+        words = word_hashes(utf8(documents["text"]))
+        hashes, rows, at = _ngrams(words, self.seed_words)
+        doc_ids = documents["doc_id"].to_numpy()[rows]
+        return Seeds.of(doc_ids, at - words.bounds[rows], OFFERS | ASKS, hashes)
 
     def passages(self, batches: Batches) -> Batches:
-        """Align each chain, given the words around it in the document and in the source."""
-        for batch in slices(batches, "words"):
-            chains = batch.filter(_shared_word_pairs(batch) >= self.least_word_pairs).to_pylist()
-            found = [passage for chain in chains for passage in self._align(chain)]
+        """Align each ``excerpt`` with its ``source_excerpt``."""
+        least_pairs = self._unspoilt(2)
+        for batch in slices(batches, "excerpt"):
+            words, source = (word_hashes(utf8(batch[n])) for n in ("excerpt", "source_excerpt"))
+            hopeful = _shared_word_pairs(words, source) >= least_pairs
+            words, source = _rows(words, hopeful), _rows(source, hopeful)
+            leads = batch.drop_columns(["excerpt", "source_excerpt"]).filter(hopeful)
+            # A lead lacks the seeds that first occur in a third document, so all are matched anew.
+            blocks = _equal_blocks(words, source, leads["shift"].to_numpy(), self.seed_words)
+            found = [
+                passage
+                for row, (lead, *sides) in enumerate(zip(leads.to_pylist(), words.rows(), source.rows()))
+                if row in blocks
+                for passage in self._align(lead, *map(memoryview, sides), blocks[row])
+            ]
             yield pa.RecordBatch.from_pylist(found, PASSAGES)
 
-    def _edits_in(self, length: int) -> int:
-        return math.floor((1 - self.min_identity + 1e-9) * length)
-
     def _unspoilt(self, n: int) -> int:
         """The fewest runs of ``n`` words that a passage keeps, as an edit spoils ``n`` at most.
 
         A passage of twice the least length or more has a half that is a passage too.
         """
         lengths = range(self.min_words, 2 * self.min_words)
-        return min(length - n + 1 - n * self._edits_in(length) for length in lengths)
-
-    def _chains_of(
-        self, doc_id: int, matches: list[tuple[int, int, int]]
-    ) -> Iterator[tuple[int, list[Block]]]:
-        """Even a lone seed is a chain if a passage's worth of seeds, of any source, is around."""
-        matches = [match for match in matches if match[1] != doc_id]
-        positions = [match[0] for match in matches]
-        by_source: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        done = 0
-        for low, (first, last) in enumerate(zip(positions, positions[self.least_seeds - 1 :])):
-            if last - first < self.min_words:
-                low, done = max(low, done), low + self.least_seeds
-                for position, source_id, source_position in matches[low:done]:
-                    known = by_source[source_id]
-                    # In "ha ha ha…" one seed follows itself. No chain can use it twice.
-                    if not known or known[-1][1] != source_position:
-                        known.append((position, source_position))
-        for source_id, own in by_source.items():
-            for chain in self._chained(merge_seeds(own, self.seed_words)):
-                yield source_id, chain
-
-    def _chained(self, blocks: list[Block]) -> list[list[Block]]:
-        if len(blocks) == 1:
-            return [blocks]
-        return [chain for _, chain in chain_blocks(blocks, self.gap_cost)]
-
-    def _runs(self, positions: list[int]) -> list[tuple[int, int]]:
-        """The ranges of words that consecutive seeds cover."""
-        steps = enumerate(pairwise(positions), 1)
-        breaks = [at for at, (before, after) in steps if after - before > 1]
-        return [
-            (positions[low], positions[high - 1] + self.seed_words)
-            for low, high in pairwise([0, *breaks, len(positions)])
-            if low < high
-        ]
-
-    def _open(
-        self, n_words: int, repeated: list[dict], found: list[dict] | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        patchworks: list[dict] = []
-        for run in repeated:
-            if patchworks and run["start"] - patchworks[-1]["end"] <= self.max_edits:
-                patchworks[-1]["end"] = run["end"]
-            else:
-                patchworks.append(dict(run))
-        seeds = _starts_within(repeated, self.seed_words, n_words)
-        uncut = seeds & ~_starts_within(found, self.seed_words, n_words)
-        windows = _starts_within(patchworks, self.min_words, n_words)
-        windows &= ~_starts_within(found, self.min_words, n_words)
-        if not windows.any():
-            return windows, uncut
-        reach = self.min_words - self.seed_words
-        pooled = seeds & (np.convolve(windows, np.ones(reach + 1))[:n_words] > 0)
-        near_uncut = np.convolve(uncut, np.ones(2 * reach + 1))[reach : reach + n_words] > 0
-        return pooled, uncut | pooled & near_uncut
-
-    def _completing(self, positions: list[int]) -> Iterator[bool]:
-        """Whether each seed would complete a patchwork with the earlier ones that did not."""
-        starts: list[int] = []
-        ends: list[int] = []
-        for start in positions:
-            end = start + self.seed_words
-            low = bisect_left(ends, start - self.max_edits)
-            high = bisect_left(starts, end + self.max_edits + 1)
-            start, end = min([start, *starts[low:high]]), max([end, *ends[low:high]])
-            if end - start < self.min_words:
-                starts[low:high], ends[low:high] = [start], [end]
-            yield end - start >= self.min_words
-
-    def _align(self, chain: dict) -> Iterator[dict]:
-        words, source = (memoryview(chain[name]).cast("I") for name in ("words", "source_words"))
-        skipped, source_skipped = chain["skipped"], chain["source_skipped"]
-        first = chain["blocks"][0]
-        shift = first["source_start"] - source_skipped - first["start"] + skipped
-        # The chain lacks the seeds that first occur in a third document, so they are matched anew.
-        for blocks in self._chained(list(equal_blocks(words, source, self.seed_words, shift))):
-            for found in align_chain(words, source, blocks, self.min_identity, self.min_words):
-                whole = (block for block in found.blocks if block.length >= self.min_words)
-                yield {
-                    "doc_id": chain["doc_id"],
-                    "source_id": chain["source_id"],
-                    "start": found.start + skipped,
-                    "end": found.end + skipped,
-                    "source_start": found.source_start + source_skipped,
-                    "source_end": found.source_end + source_skipped,
-                    "edits": found.edits,
-                    "verbatim": [(block.start + skipped, block.end + skipped) for block in whole],
-                }
-
-
-def in_buckets(seeds: Batches, n_buckets: int) -> Batches:
-    """Pack each batch of seeds into a row per bucket, which shuffles far faster than a row each."""
-    for batch in filter(len, seeds):
-        buckets = (batch["seed"].to_numpy() % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        starts = np.flatnonzero(run_starts(buckets[order]))
-        bounds = np.append(starts, len(order))
-        columns = (column.to_numpy()[order] for column in batch.columns)
-        packed = [binary_array(column, bounds * column.itemsize) for column in columns]
-        yield pa.record_batch([buckets[order[starts]].astype(np.int32), *packed], schema=BUCKETS)
-
-
-def first_occurrences(bucket: pa.Table) -> pa.Table:
-    """Each occurrence of a seed that several documents have, with the place of its first."""
-    seeds, doc_ids, positions = (
-        np.frombuffer(b"".join(bucket[field.name].to_pylist()), field.type.to_pandas_dtype())
-        for field in SEEDS
-    )
-    order = np.argsort(seeds)
-    doc_ids, positions, is_new = doc_ids[order], positions[order], run_starts(seeds[order])
-    starts, which = np.flatnonzero(is_new), np.cumsum(is_new) - 1
-    source_ids = np.minimum.reduceat(doc_ids, starts)[which]
-    in_source = np.where(doc_ids == source_ids, positions, positions.max())
-    columns = doc_ids, positions, source_ids, np.minimum.reduceat(in_source, starts)[which]
-    shared = np.flatnonzero(np.maximum.reduceat(doc_ids, starts)[which] != source_ids)
-    shared = shared[np.argsort(order[shared])]
-    return pa.table([column[shared] for column in columns], schema=MATCHES)
-
-
-def _starts_within(ranges: list[dict] | None, length: int, n_words: int) -> np.ndarray:
-    """A mask of the places from which ``length`` words lie inside one of the ranges."""
-    inside = np.zeros(n_words, bool)
-    for own in ranges or ():
-        if own["end"] - own["start"] >= length:
-            inside[own["start"] : own["end"] - length + 1] = True
-    return inside
-
-
-def _shared_word_pairs(chains: pa.RecordBatch) -> np.ndarray:
-    """For each chain, at least as many as its pairs of adjacent words that the source has too."""
-    row_bits = np.uint64((1 << len(chains).bit_length()) - 1)
-
-    def pairs(name: str) -> np.ndarray:
-        data, bounds = utf8(chains[name])
-        rows = np.repeat(np.arange(len(chains), dtype=np.uint64), np.diff(bounds) // WORD_BYTES)
-        hashes = ngram_hashes(data.view(np.uint32).astype(np.uint64), 2)
-        return np.sort(hashes & ~row_bits | rows[:-1])
-
-    own, known = pairs("words"), np.append(pairs("source_words"), ~np.uint64(0))
+        return min(length - n + 1 - n * self.edits_in(length) for length in lengths)
+
+    def _align(
+        self, lead: dict, words: memoryview, source: memoryview, blocks: list[Block]
+    ) -> Iterator[dict]:
+        is_cut = bytearray(len(words))
+        offsets = [lead["start"]] * 2 + [lead["source_start"]] * 2 + [0]
+        for chain in best_chains(blocks, self.gap_cost):
+            if 0 in is_cut[chain[0].start : chain[-1].end]:
+                for found in self.align(words, source, chain):
+                    is_cut[found.start : found.end] = b"\1" * (found.end - found.start)
+                    yield lead | dict(zip(found._fields, map(sum, zip(found, offsets))))
+
+
+def excerpts(batches: Batches) -> Batches:
+    """A row for each of a document's ``wishes``, with the words from ``low`` to ``high`` of its text."""
+    for batch in slices(batches):
+        text, wishes = utf8(batch["text"]), pa.RecordBatch.from_struct_array(batch["wishes"].flatten())
+        starts, ends = word_spans(text)
+        rows, bounds = batch["wishes"].value_parent_indices(), np.searchsorted(starts, text.bounds)
+        rows = rows.to_numpy() - rows[0].as_py()
+        low, high = (
+            np.minimum(bounds[rows] + wishes[name].to_numpy(), bounds[rows + 1]) for name in ("low", "high")
+        )
+        data = text.values.tobytes()
+        cut = [data[start:end] for start, end in zip(starts[low].tolist(), ends[high - 1].tolist())]
+        yield wishes.append_column("excerpt", pa.array(cut, pa.binary()))
+
+
+def _ngrams(words: Flat, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every ``n`` words within a row, with that row and its place among all words."""
+    hashes, rows = ngram_hashes(words.values, n), words.row_numbers()
+    at = np.flatnonzero(rows[: len(hashes)] == rows[n - 1 :])
+    return hashes[at], rows[at], at
+
+
+def _rows(flat: Flat, wanted: np.ndarray) -> Flat:
+    lengths = np.diff(flat.bounds)
+    return Flat(flat.values[np.repeat(wanted, lengths)], np.append(0, np.cumsum(lengths[wanted])))
+
+
+def _shared_word_pairs(words: Flat, source: Flat) -> np.ndarray:
+    """For each row, at least as many as its pairs of adjacent words that the source has too."""
+    n_rows = len(words.bounds) - 1
+    row_bits = np.uint64((1 << n_rows.bit_length()) - 1)
+
+    def pairs(side: Flat) -> np.ndarray:
+        return np.sort(ngram_hashes(side.values, 2) & ~row_bits | side.row_numbers()[:-1].view("u8"))
+
+    own, known = pairs(words), np.append(pairs(source), ~np.uint64(0))
     shared = own[known[np.searchsorted(known, own)] == own]
-    return np.bincount((shared & row_bits).astype(np.int64), minlength=len(chains))
+    return np.bincount((shared & row_bits).astype(np.int64), minlength=n_rows)
 
 
-def _seed_batch(hashes: np.ndarray, doc_ids: pa.Array, positions: np.ndarray) -> pa.RecordBatch:
-    columns = [hashes.view(np.int64), doc_ids, positions.astype(np.int32)]
-    return pa.record_batch(columns, schema=SEEDS)
+def _equal_blocks(words: Flat, source: Flat, shifts: np.ndarray, n: int) -> dict[int, list[Block]]:
+    """Per row, the runs of ``n`` words or more that its source has too.
+
+    Of several places in the source, a seed takes the nearest to where the row's shift puts it.
+    """
+    bits = np.uint64(len(source.values).bit_length() + 1)
+
+    def keyed(hashes: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Seed and row in the high bits, so that keys of different ones lie far apart."""
+        return (mix(hashes + rows.view("u8")) >> (bits + np.uint64(2)) << bits).view("i8") | at
+
+    known = np.sort(np.append(keyed(*_ngrams(source, n)), [-1 << 61, 3 << 61]))
+    hashes, rows, at = _ngrams(words, n)
+    expected = (at - words.bounds[rows] + shifts[rows] + source.bounds[rows]).clip(0, len(source.values))
+    wanted = keyed(hashes, rows, expected)
+    after = np.searchsorted(known, wanted)
+    back, ahead = known[after - 1] - wanted, known[after] - wanted
+    places = expected + np.where(-back < ahead, back, ahead)
+    found = (places >= source.bounds[rows]) & (places < source.bounds[rows + 1])
+
+    rows, at, places = rows[found], at[found], places[found]
+    firsts, lengths = merge_seeds(rows, at, places, n)
+    columns = rows, at - words.bounds[rows], places - source.bounds[rows]
+    listed = zip(*(column[firsts].tolist() for column in columns), lengths.tolist())
+    return {row: [Block(*own[1:]) for own in group] for row, group in groupby(listed, itemgetter(0))}

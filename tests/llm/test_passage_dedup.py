@@ -1,13 +1,20 @@
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import pairwise, product
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from skyhex.llm import alignment, passage_dedup, plans, seed_join
 from skyhex.llm.chaining import Block, chain_blocks
 from skyhex.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
-from tests.compare import records
+from skyhex.llm.passage_search import PassageSearch
+from skyhex.llm.staging import Scratch
+from tests.compare import records, values
 from tests.llm.texts import ODD_TEXTS, by_id, corpus, edited, invented_words, words_of
 
 _RANDOM = Random(1)
@@ -132,3 +139,96 @@ def test_an_edited_copy_is_found_when_its_parts_first_occur_elsewhere(spark):
     found = by_id(remove_repeated_passages(corpus(spark, map(" ".join, texts))))
     cut = {n: (own["source_ids"], own["removed_words"]) for n, own in found.items() if own["spans"]}
     assert cut == {3: ([2], 64), len(texts) - 1: ([len(texts) - 2], 64)}
+
+
+@given(*[st.lists(st.integers(0, 3), max_size=70)] * 2)
+def test_bit_vectors_give_the_edit_distance(one, other):
+    assert alignment.edit_distance(one, other) == edit_distance(one, other)
+
+
+def test_a_burst_of_edits_is_bridged_as_far_as_the_identity_allows(spark):
+    # The texts are made up, and their copies changed on purpose.
+    texts, expected = [], {}
+    for burst, hidden in product((12, 17, 22, 23), (False, True)):
+        head, tail = fresh(45), fresh(45)
+        texts += [head, tail] * hidden
+        texts += [fresh(30) + head + fresh(burst) + tail + fresh(30) for _ in range(2)]
+        expected |= {len(texts) - 1: 90 + burst} if burst < 23 else {}
+    found = by_id(remove_repeated_passages(corpus(spark, map(" ".join, texts))))
+    assert {n: row["removed_words"] for n, row in found.items() if row["spans"]} == expected
+
+
+def words_in_passages(copy: list[str], source: list[str]) -> set[int]:
+    """Those in any 50 to 125 words, with equal words at both ends, of which a fifth are edits."""
+    equal, columns = np.array(copy)[:, None] == np.array(source), np.arange(len(source) + 1)
+    starts, found = np.arange(len(copy)), set()
+    costs = np.pad(np.where(equal, 0, 999), ((0, 0), (1, 0)), constant_values=999)
+    for length in range(2, 126):
+        alive = (starts + length <= len(copy)) & (costs.min(axis=1) <= 25)
+        starts, costs = starts[alive], costs[alive]
+        costs, same = np.minimum.accumulate(costs - columns, 1) + columns, equal[starts + length - 1]
+        if length >= 50:
+            for start in starts[(same & (5 * costs[:, :-1] <= length)).any(axis=1)]:
+                found.update(range(start, start + length))
+        costs[:, 1:] = np.minimum(costs[:, :-1] + ~same, costs[:, 1:] + 1)
+    return found
+
+
+def words_cut(documents) -> set[tuple[int, int]]:
+    passages = values(find_repeated_passages(documents), "doc_id", "start", "end")
+    return {(doc_id, at) for doc_id, start, end in passages for at in range(start, end)}
+
+
+def test_recall_in_words_against_brute_force(spark):
+    # The texts are made up, and their copies changed on purpose.
+    random, texts, truth = Random(4), [], defaultdict(set)
+    lines = [invented_words(random, random.randint(12, 30)) for _ in range(30)]
+    texts += [sum(random.sample(lines, 2), []) + fresh(60) for _ in range(150)]
+    scenes, damages = ("plain", "hidden", "of frequent lines"), ("light", "heavy", "burst")
+    for scene, damage, _ in product(scenes, damages, range(12)):
+        source = invented_words(random, random.randint(60, 130))
+        if scene == "hidden":
+            texts += [source[at : at + 30] for at in range(0, len(source), 20)]
+        elif scene != "plain":
+            source = sum(random.sample(lines, 5), [])
+        at, burst = random.randrange(20, 40), len(source) // 6
+        copy = source[:at] + fresh(burst) + source[at + burst :]
+        if damage != "burst":
+            copy = edited(random, source, len(source) // (5 if damage == "heavy" else 16))
+        texts += [source + fresh(20), copy + fresh(20)]
+        truth[scene, damage] |= {(len(texts) - 1, at) for at in words_in_passages(copy, source)}
+    cut = words_cut(corpus(spark, map(" ".join, texts)))
+    recall = {kind: len(words & cut) / len(words) for kind, words in truth.items()}
+    assert min(recall.values()) >= 0.9, recall
+
+
+def test_recall_in_words_on_the_short_sample_documents(spark, sample_dir):
+    documents = plans.read_table(spark, sample_dir, "documents").where(F.length("text") < 1500)
+    words = {doc_id: words_of(text) for doc_id, text in sorted(values(documents, "doc_id", "text"))}
+    holders, truth = defaultdict(set), set()
+    for doc_id, own in words.items():
+        seeds = list(zip(own, own[1:], own[2:], own[3:]))
+        shared = Counter(other for seed in seeds for other in holders[seed])
+        # No passage keeps fewer seeds.
+        for other in (other for other, n in shared.items() if n >= 7):
+            truth |= {(doc_id, at) for at in words_in_passages(own, words[other])}
+        for seed in seeds:
+            holders[seed].add(doc_id)
+    cut = words_cut(documents)
+    assert len(cut & truth) >= 0.9 * len(truth) > 1000 and len(cut & truth) >= 0.99 * len(cut)
+
+
+def test_leads_grow_in_proportion_on_documents_made_of_frequent_lines(spark):
+    random = Random(5)
+    lines = [" ".join(invented_words(random, random.randint(8, 25))) for _ in range(40)]
+    texts = ["\n".join(random.choices(lines, k=10)) for _ in range(4000)]
+    with Scratch(spark) as scratch:
+        findings = passage_dedup._findings(corpus(spark, texts), PassageSearch(), scratch)
+        leads = findings.select(F.inline("leads"))
+        assert leads.count() < 2.5 * leads.where("doc_id < 2000").count()
+
+
+def test_a_seed_that_crowds_a_batch_sends_one_occurrence_to_its_bucket():
+    batch = pa.record_batch({"doc_id": range(1000), "text": ["the very same words"] * 1000})
+    (dealt,) = seed_join._deal(PassageSearch().seeds, "text", 50, [batch])
+    assert np.count_nonzero(seed_join.Seeds.unpack(dealt).key) == 1
