@@ -28,7 +28,7 @@ from skyhex.llm.alignment import similar_ranges
 from skyhex.llm.arrays import GOLDEN, mix, run_starts
 from skyhex.llm.chaining import Block, best_chains, merge_seeds
 from skyhex.llm.passage_search import PAIR, PASSAGES, PassageSearch
-from skyhex.llm.seed_join import ASKS, OFFERS, PACKED, TAGGED, Seeds
+from skyhex.llm.seed_join import ASKS, OFFERS, TAGGED, Seeds
 
 # The documents of a batch lie on one line, this far apart.
 _SPACING = 1 << 32
@@ -50,7 +50,7 @@ class Lead(NamedTuple):
 
 LEADS = pa.schema(dict.fromkeys(Lead._fields, pa.int32()) | PAIR)
 FINDINGS = pa.schema(
-    {"first_id": pa.int64(), **PACKED}
+    {"first_id": pa.int64(), "seeds": pa.binary()}
     | {"passages": pa.list_(pa.struct(PASSAGES)), "leads": pa.list_(pa.struct(LEADS))}
 )
 
@@ -159,7 +159,7 @@ class _Findings:
     def as_row(self, seeds: Seeds) -> pa.Table:
         first_id = self._matches.doc_id[:1].tolist() or [0]
         packed = seeds.pack(np.array([0, len(seeds.key)]))
-        return pa.table([first_id, *packed, [self._passages], [self._leads]], schema=FINDINGS)
+        return pa.table([first_id, packed, [self._passages], [self._leads]], schema=FINDINGS)
 
     def _lead(self, doc_id: int, source_id: int, chain: list[Block]) -> Lead:
         """The chain, and on both sides the gap that it could bridge and a passage beyond that."""

@@ -9,14 +9,16 @@ however common the seed is.
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyhex.llm.arrays import binary_array, run_starts, slices
+from skyhex.llm.arrays import bounds_of, run_starts, slices
 
 # The roles of an occurrence, as bits: it may be another's source, and it wants one. ``TAGGED`` is
 # the caller's to use.
@@ -50,11 +52,20 @@ class Seeds(NamedTuple):
 
     @classmethod
     def unpack(cls, rows: pa.Table | pa.RecordBatch) -> Self:
-        columns = (bytearray().join(rows[name].to_pylist()) for name in cls._fields)
-        return cls(*map(np.frombuffer, columns, _TYPES))
+        packed = (np.frombuffer(own.as_buffer(), np.uint8) for own in rows["seeds"])
+        planes = np.hstack([own.reshape(_PLANES[-1], -1) for own in packed])
+        columns = (np.stack(planes[low:high], axis=1) for low, high in pairwise(_PLANES))
+        return cls(*(column.view(kind).ravel() for column, kind in zip(columns, _TYPES)))
 
-    def pack(self, bounds: np.ndarray) -> list[pa.Array]:
-        return [binary_array(column, bounds * column.itemsize) for column in self]
+    def pack(self, bounds: np.ndarray) -> pa.Array:
+        """A value for the occurrences between consecutive bounds.
+
+        It lists all first bytes of a column, then all second bytes and so on, which compresses well.
+        """
+        planes = np.empty((_PLANES[-1], len(self.key)), np.uint8)
+        for column, low in zip(self, _PLANES):
+            planes[low : low + column.itemsize] = column.view(np.uint8).reshape(-1, column.itemsize).T
+        return pa.array([planes[:, low:high].tobytes() for low, high in pairwise(bounds)], pa.binary())
 
     def take(self, which: np.ndarray) -> Self:
         return self._make(column[which] for column in self)
@@ -67,8 +78,8 @@ class Seeds(NamedTuple):
 
 
 _TYPES = np.int64, np.int32, np.uint8, np.int64, np.int32, np.int32
-PACKED = dict.fromkeys(Seeds._fields, pa.binary())
-_DEALT = pa.schema({"bucket": pa.int64(), "home": pa.int64(), **PACKED})
+_PLANES = bounds_of([np.dtype(kind).itemsize for kind in _TYPES])
+_DEALT = pa.schema({"bucket": pa.int64(), "home": pa.int64(), "seeds": pa.binary()})
 
 
 def match_to_first(
@@ -98,8 +109,10 @@ def _deal(
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, bulk, BATCH_BYTES):
         seeds, home = seeds_of(batch), batch[0][0].as_py()
-        buckets = (seeds.key % n_buckets).astype(np.min_scalar_type(n_buckets))
         crowd, leaders = _with_firsts(seeds, _CROWD)
+        # What the bucket says about a seed need not travel with it.
+        rests, buckets = np.divmod(seeds.key.view(np.uint64), np.uint64(n_buckets))
+        seeds.key[:], buckets = rests, buckets.astype(np.min_scalar_type(n_buckets))
         seeds.crowd[crowd] = leaders + 1
         seeds.role[followers := crowd[crowd != leaders]] |= _FOLLOWS
         buckets[followers], seeds.key[followers] = zlib.crc32(str(home).encode()) % n_buckets, 0
@@ -108,7 +121,7 @@ def _deal(
         starts = np.flatnonzero(run_starts(buckets[order]))
         keys = buckets[order[starts]].astype(np.int64), np.full(len(starts), home)
         packed = seeds.take(order).pack(np.append(starts, len(order)))
-        yield pa.record_batch([*keys, *packed], schema=_DEALT)
+        yield pa.record_batch([*keys, packed], schema=_DEALT)
 
 
 def _answer(bucket: pa.Table) -> pa.Table:
@@ -122,9 +135,9 @@ def _answer(bucket: pa.Table) -> pa.Table:
 
     kept = np.flatnonzero(is_answered | seeds.has(_FOLLOWS))
     sources = {"key": seeds.doc_id[first[kept]], "source_position": seeds.position[first[kept]]}
-    bounds = np.searchsorted(kept, np.cumsum([0, *map(len, bucket["role"].to_pylist())]))
+    bounds = np.searchsorted(kept, bounds_of(pc.binary_length(bucket["seeds"])) // _PLANES[-1])
     packed = seeds.take(kept)._replace(**sources).pack(bounds)
-    answers = pa.table([bucket["bucket"], bucket["home"], *packed], schema=_DEALT)
+    answers = pa.table([bucket["bucket"], bucket["home"], packed], schema=_DEALT)
     return answers.filter(np.diff(bounds) > 0)
 
 
