@@ -74,7 +74,7 @@ def remove_repeated_passages(
 def _find(documents: DataFrame, search: PassageSearch) -> DataFrame:
     with Scratch(documents.sparkSession) as scratch:
         findings = _findings(documents, search, scratch)
-        leads = scratch.stage(findings.select(F.inline("leads")).distinct())
+        leads = scratch.stage(_leads(findings, search))
         aligned = _map(_with_excerpts(leads, documents, scratch), search.passages, PASSAGES)
         return stage(_maximal(scratch.stage(aligned).union(findings.select(F.inline("passages")))))
 
@@ -84,10 +84,19 @@ def _findings(documents: DataFrame, search: PassageSearch, scratch: Scratch) ->
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     match = partial(match_to_first, schema=FINDINGS, n_buckets=size // BATCH_BYTES + 1)
     first = scratch.stage(match(documents, search.seeds, partial(first_findings, search)))
-    seeds = first.drop("passages", "leads")
+    seeds = first.select("first_id", "seeds")
     return first.union(scratch.stage(match(seeds, Seeds.unpack, partial(further_findings, search))))
 
 
+def _leads(findings: DataFrame, search: PassageSearch) -> DataFrame:
+    """The leads, and the hints whose source has as many of the seeds around as a passage keeps."""
+    leads = findings.select(F.inline("leads"))
+    cells = findings.select(F.inline("cells")).withColumnRenamed("names", "known")
+    hints = findings.select(F.inline("hints")).join(cells.hint("merge"), ["source_id", "cell"])
+    shared = F.size(F.filter("names", lambda name: F.array_contains("known", name)))
+    return leads.union(hints.where(shared >= search.least_seeds).select(leads.columns)).distinct()
+
+
 def _with_excerpts(leads: DataFrame, documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the words of both sides. The leads to a popular source are salted, to spread them."""
     salts = F.ceil(F.count("*") / _LEADS_PER_SALT).alias("salts")

@@ -1,7 +1,9 @@
 """What a document's seed matches tell without a look at any words.
 
 Matches that continue each other are a *piece*, and the pieces of one source are chained. A chain may
-prove a passage by itself, and is a *lead* to be aligned unless it lies inside another's proven one.
+prove a passage by itself, and is a *lead* to be aligned unless it lies inside another's proven one. A
+short piece on its own is only a *hint*, and mostly chance. It becomes a lead if the source has enough
+of the seeds around it, which their names show without any words being fetched.
 
 Each seed names only its first occurrence, which hides a source whose pieces all first occur in still
 earlier documents. Both the source and its copy are then *patchworks*, stretches with a large share of
@@ -34,6 +36,8 @@ from skyhex.llm.seed_join import ASKS, OFFERS, TAGGED, Seeds
 _SPACING = 1 << 32
 # Excerpts of a source begin and end at multiples of this, so that many leads can share one.
 _EXCERPT_STEP = 16
+# A source lists the names of its shared seeds for each cell of so many words.
+_CELL_WORDS = 64
 
 
 class Lead(NamedTuple):
@@ -49,9 +53,16 @@ class Lead(NamedTuple):
 
 
 LEADS = pa.schema(dict.fromkeys(Lead._fields, pa.int32()) | PAIR)
+_NAMED_CELL = {"cell": pa.int32(), "names": pa.list_(pa.int16())}
+_LISTS = {
+    "passages": pa.struct(PASSAGES),
+    "leads": pa.struct(LEADS),
+    "hints": pa.struct([*LEADS, *_NAMED_CELL.items()]),
+    "cells": pa.struct({"source_id": pa.int64(), **_NAMED_CELL}),
+}
 FINDINGS = pa.schema(
     {"first_id": pa.int64(), "seeds": pa.binary()}
-    | {"passages": pa.list_(pa.struct(PASSAGES)), "leads": pa.list_(pa.struct(LEADS))}
+    | {name: pa.list_(entry) for name, entry in _LISTS.items()}
 )
 
 
@@ -89,13 +100,14 @@ def first_findings(search: PassageSearch, matches: Seeds) -> pa.Table:
 
     proven, pooled, seams = [], [], []
     for doc_id, origin, pieces in findings.by_document(firsts[outermost], lengths[outermost]):
-        cut = findings.follow(doc_id, pieces)
+        cut = findings.follow(doc_id, pieces, hinting_at=origin)
         proven += [(origin + start, origin + end) for start, end in cut]
         patchwork = _Patchwork(search, pieces, _Ranges(cut))
         pooled += [(origin + start, origin + end) for start, end in patchwork.surroundings()]
         seams += [(doc_id, *seed) for seed in patchwork.seam_seeds()]
 
     names = mix(matches.key.view(np.uint64) * GOLDEN + matches.source_position.astype(np.uint64))
+    findings.name_surroundings(names.astype(np.int16), at, ~foreign)
     again = at[_Ranges(pooled).hold_each(places[at], search.seed_words)]
     asks = ASKS * ~_Ranges(proven).hold_each(places[again], search.seed_words)
     seeds = Seeds.of(matches.doc_id[again], matches.position[again], OFFERS | asks, names[again])
@@ -122,6 +134,7 @@ class _Findings:
     def __init__(self, search: PassageSearch, matches: Seeds) -> None:
         self.places = np.cumsum(run_starts(matches.doc_id)) * _SPACING + matches.position
         self._search, self._matches, self._passages, self._leads = search, matches, [], []
+        self._hints, self._hint_places, self._cells = [], [], []
 
     def blocks(self, at: np.ndarray, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
         sources = self._matches.key[at], self.places[at], self._matches.source_position[at]
@@ -136,8 +149,13 @@ class _Findings:
         for document, rows in groupby(zip(*(c.tolist() for c in columns)), itemgetter(0, 1)):
             yield *document, [_Piece(row[2], Block(*row[3:])) for row in rows]
 
-    def follow(self, doc_id: int, pieces: list[_Piece]) -> list[tuple[int, int]]:
-        """Chain a document's pieces, note its passages and leads, and return the proven ranges."""
+    def follow(
+        self, doc_id: int, pieces: list[_Piece], hinting_at: int | None = None
+    ) -> list[tuple[int, int]]:
+        """Chain a document's pieces, note its passages and leads, and return the proven ranges.
+
+        Given the document's place on the line, short pieces on their own are noted as hints.
+        """
         search, by_source = self._search, defaultdict(list)
         for source_id, block in pieces:
             by_source[source_id].append(block)
@@ -149,17 +167,40 @@ class _Findings:
         passages = [(doc_id, source_id, *own) for source_id, _, proven in chains for own in proven]
         cut = _Ranges(ranges := [passage[2:4] for passage in passages])
         self._passages += passages
-        self._leads += _merged(
-            self._lead(doc_id, source_id, chain)
-            for source_id, chain, proven in chains
-            if proven or not cut.hold(chain[0].start, chain[-1].end)
-        )
+        leads = []
+        for source_id, (first, *more), proven in chains:
+            if proven or not cut.hold(first.start, [first, *more][-1].end):
+                lead = self._lead(doc_id, source_id, [first, *more])
+                if more or not hinting_at or first.length >= search.seed_words + search.least_seeds:
+                    leads.append(lead)
+                else:
+                    self._hints.append((*lead, first.source_start // _CELL_WORDS))
+                    self._hint_places.append(hinting_at + first.start)
+        self._leads += _merged(leads)
         return ranges
 
+    def name_surroundings(self, names: np.ndarray, repeated: np.ndarray, is_first: np.ndarray) -> None:
+        """List the ``repeated`` seeds around each hint, and all around where a hint could point."""
+        search, places = self._search, self.places
+        reach = search.min_words + search.max_edits + search.least_seeds
+
+        def around(at: np.ndarray, starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
+            lows, highs = np.searchsorted(places[at], [starts - reach, starts + length + reach])
+            return map(names[at].__getitem__, map(slice, lows, highs))
+
+        near_hints = around(repeated, np.array(self._hint_places, np.int64), 0)
+        self._hints = [(*hint, own) for hint, own in zip(self._hints, near_hints)]
+        crowded = np.flatnonzero(_crowded(places, search.least_seeds, reach))
+        sources = crowded[is_first[crowded]]
+        sources = sources[run_starts(places[sources] // _CELL_WORDS)]
+        cells = self._matches.doc_id[sources], self._matches.position[sources] // _CELL_WORDS
+        near_cells = around(crowded, places[sources] // _CELL_WORDS * _CELL_WORDS, _CELL_WORDS)
+        self._cells = list(zip(*(column.tolist() for column in cells), near_cells))
+
     def as_row(self, seeds: Seeds) -> pa.Table:
         first_id = self._matches.doc_id[:1].tolist() or [0]
-        packed = seeds.pack(np.array([0, len(seeds.key)]))
-        return pa.table([first_id, packed, [self._passages], [self._leads]], schema=FINDINGS)
+        lists = [[own] for own in (self._passages, self._leads, self._hints, self._cells)]
+        return pa.table([first_id, seeds.pack([0, len(seeds.key)]), *lists], schema=FINDINGS)
 
     def _lead(self, doc_id: int, source_id: int, chain: list[Block]) -> Lead:
         """The chain, and on both sides the gap that it could bridge and a passage beyond that."""

@@ -224,7 +224,7 @@ def test_leads_grow_in_proportion_on_documents_made_of_frequent_lines(spark):
     texts = ["\n".join(random.choices(lines, k=10)) for _ in range(4000)]
     with Scratch(spark) as scratch:
         findings = passage_dedup._findings(corpus(spark, texts), PassageSearch(), scratch)
-        leads = findings.select(F.inline("leads"))
+        leads = passage_dedup._leads(findings, PassageSearch())
         assert leads.count() < 2.5 * leads.where("doc_id < 2000").count()
 
 
