@@ -8,7 +8,7 @@ airway's profile. They are mergeable sketches, so a busy airway never gathers in
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyhex.curation.weather import observations
@@ -43,7 +43,7 @@ class Limits:
 
 
 def flag_flights(states: DataFrame, history: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """One row per flight with its ``airway``, its ``n_reports``, the ``FLAGS`` and ``weather_caused``.
+    """One row per flight with ``airway``, ``n_reports``, the ``FLAGS`` and ``weather_caused``.
 
     A report needs a usable position, an altitude and a speed. A flag is set if enough successive
     reports are beyond the same limit. The weather is the cause if enough cells near one of those
@@ -71,9 +71,10 @@ def _reports(states: DataFrame) -> DataFrame:
 def _in_airway_frames(reports: DataFrame) -> DataFrame:
     """Add each report's kilometres ``along`` and ``across`` its airway's general direction."""
     heading = F.atan2(*_east_and_north("from_lat", "from_lon"))
+    bearing = F.atan2(F.avg(F.sin(heading)), F.avg(F.cos(heading)))
     frames = reports.groupBy("airway").agg(
         *(F.percentile_approx(axis, 0.5).alias(f"middle_{axis}") for axis in ("lat", "lon")),
-        F.zeroifnull(F.round(F.atan2(F.avg(F.sin(heading)), F.avg(F.cos(heading))), 3)).alias("bearing"),
+        F.zeroifnull(F.round(bearing, 3)).alias("bearing"),
     )
     east, north = _east_and_north("middle_lat", "middle_lon")
     sine, cosine = F.sin("bearing"), F.cos("bearing")
@@ -93,13 +94,14 @@ def _profiles(reports: DataFrame) -> DataFrame:
     medians = F.struct(*(F.percentile_approx(name, 0.5).alias(name) for name in _MEASURES))
     # The map bounds an airway's stations, whatever its traffic.
     around = Window.partitionBy("airway").orderBy("station").rangeBetween(-_SLOPE_KM, _SLOPE_KM)
+    slope = F.regr_slope("usual.across", "station").over(around)
     busiest = F.max("n_flights").over(Window.partitionBy("airway"))
     return (
         nearest.groupBy(_STATION)
         .agg(medians.alias("usual"), F.count("*").alias("n_flights"))
         .withColumn("is_on_course", 2 * F.col("n_flights") >= busiest)
         .where("is_on_course")
-        .select(*_STATION, "usual", F.regr_slope("usual.across", "station").over(around).alias("slope"))
+        .select(*_STATION, "usual", slope.alias("slope"))
     )
 
 
@@ -108,9 +110,12 @@ def _with_flags(reports: DataFrame, profiles: DataFrame, limits: Limits) -> Data
 
     def at_station(rows: DataFrame, along: Column) -> DataFrame:
         station = F.least(F.greatest(F.round(along).cast("bigint"), "first"), "last")
-        return lookup(rows.withColumn("station", station).drop("usual", "slope"), profiles, _STATION)
+        moved = rows.withColumn("station", station).drop("usual", "slope")
+        return lookup(moved, profiles, _STATION)
 
-    ends = profiles.groupBy("airway").agg(F.min("station").alias("first"), F.max("station").alias("last"))
+    ends = profiles.groupBy("airway").agg(
+        F.min("station").alias("first"), F.max("station").alias("last")
+    )
     along, aside = F.col("along"), F.col("across") - F.col("usual.across")
     slope = F.zeroifnull("slope")
     # Where the course runs at an angle, the nearest station is not the one abreast.
@@ -157,7 +162,7 @@ def _near_precipitation(reports: DataFrame, history: DataFrame, limits: Limits)
     )
 
 
-def _in_flight() -> Window:
+def _in_flight() -> WindowSpec:
     return Window.partitionBy("flight_id").orderBy("ts")
 
 

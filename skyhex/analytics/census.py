@@ -1,7 +1,7 @@
 """A census of what JSON payloads hold, so that a provider's changes do not pass as nulls.
 
-A payload is first reduced to its *shape*, the sorted paths and types of its values. Payloads are many
-and shapes are few, so each task counts shapes, and only those are shuffled and taken apart.
+A payload is first reduced to its *shape*, the sorted paths and types of its values. Payloads are
+many and shapes are few, so each task counts shapes, and only those are shuffled and taken apart.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,15 +41,18 @@ _SHAPE = f"""
 """
 
 
-def payload_census(rows: DataFrame, payload: str = "payload", time: str = "fetched_at") -> DataFrame:
+def payload_census(
+    rows: DataFrame, payload: str = "payload", time: str = "fetched_at"
+) -> DataFrame:
     """Per UTC date, each ``path`` and ``json_type`` in the payloads, at any depth.
 
-    A path is ``$``, then ``.key`` for a member and ``[*]`` for any element. Of repeated keys the last
-    counts. A payload that is no well-formed JSON object has only ``$``, as ``unreadable``, and rows
-    without a time are left out.
+    A path is ``$``, then ``.key`` for a member and ``[*]`` for any element. Of repeated keys the
+    last counts. A payload that is no well-formed JSON object has only ``$``, as ``unreadable``, and
+    rows without a time are left out.
 
-    ``n_docs`` rows hold the pair, a ``share`` of the date's, ``n_values`` times in all. Compared with
-    the previous date that has rows, its ``change`` is ``appeared``, or ``vanished`` with counts of 0.
+    ``n_docs`` rows hold the pair, a ``share`` of the date's, ``n_values`` times in all. Compared
+    with the previous date that has rows, its ``change`` is ``appeared``, or ``vanished`` with
+    counts of 0.
     """
     dated = rows.dropna(subset=time).select(
         clock.utc_date(time).alias("dt"), F.col(payload).alias("text")

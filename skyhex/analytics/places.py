@@ -43,7 +43,8 @@ def standard_cell_centers(documents: DataFrame, states: DataFrame) -> DataFrame:
 def occupied_standard_cells(documents: DataFrame, states: DataFrame) -> DataFrame:
     """The H3 cells of resolution 6, ``h3_res6``, in which a city document or a state lies."""
     positions = documents.select("coord.lat", "coord.lon").union(states.select("lat", "lon"))
-    return with_h3_cell(positions.where(is_valid_position()), "h3_res6").select("h3_res6").distinct()
+    indexed = with_h3_cell(positions.where(is_valid_position()), "h3_res6")
+    return indexed.select("h3_res6").distinct()
 
 
 def standard_cell_neighbours(origins: DataFrame, occupied: DataFrame) -> DataFrame:

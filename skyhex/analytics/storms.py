@@ -97,7 +97,8 @@ def forecast_encounters(
 ) -> DataFrame:
     """The aircraft that will meet a storm within 30 minutes, and when.
 
-    The storms are those of :func:`track_storms` or, without ``max_drift_kmh``, :func:`storm_lineage`.
+    The storms are those of :func:`track_storms` or, without ``max_drift_kmh``,
+    :func:`storm_lineage`.
     """
     cells, tracked = _tracked_regions(history, max_drift_kmh)
     track = ["track_start", "track_region"]
@@ -223,8 +224,8 @@ def _with_tracks(regions: DataFrame, fits: DataFrame) -> DataFrame:
 def _degrees_per_hour(axis: str, *, weighted: bool) -> Column:
     """The mean step of a track's centre so far.
 
-    A split, a merge or a gap in the observations moves the centre too, so a ``weighted`` step counts
-    for little if the region's size changed much.
+    A split, a merge or a gap in the observations moves the centre too, so a ``weighted`` step
+    counts for little if the region's size changed much.
     """
     along_track = Window.partitionBy("start").orderBy("hour_start")
     step = F.col(axis) - F.lag(axis).over(along_track)

@@ -51,7 +51,8 @@ def nearest_first() -> list[Column]:
     """The order in which :func:`nearest_weather` prefers the observations of one state."""
     is_past = F.col("weather_ts") <= F.col("ts")
     gap = F.abs(clock.micros_between("ts", "weather_ts"))
-    return [gap, F.col("weather_ts"), F.when(is_past, F.col("history_id")).desc(), F.col("history_id")]
+    arrival = F.col("history_id")
+    return [gap, F.col("weather_ts"), F.when(is_past, arrival).desc(), arrival]
 
 
 def with_payload(matches: DataFrame, history: DataFrame) -> DataFrame:

@@ -25,5 +25,5 @@ def rekeyed(rows: DataFrame, source: Grid, target: Grid, *, by_position: bool) -
 
 
 def newest_per_cell(current: DataFrame) -> DataFrame:
-    """One row of :func:`rekeyed` current weather per cell: the newest, then the first former cell."""
+    """The newest row per cell of :func:`rekeyed` current weather, ties by former cell."""
     return first_per_key(current, "cell", F.desc("last_updated"), "former_cell")

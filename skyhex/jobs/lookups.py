@@ -53,9 +53,9 @@ def update_lookups(
 ) -> Outcome:
     """Bring the copies up to date with their tables.
 
-    If a table has only grown, its new rows are appended. If it was rewritten in any part, or the last
-    update was cut short, the copy is built anew in another folder. The outcome holds the ``action``
-    taken on each copy.
+    If a table has only grown, its new rows are appended. If it was rewritten in any part, or the
+    last update was cut short, the copy is built anew in another folder. The outcome holds the
+    ``action`` taken on each copy.
     """
     actions = {name: _update(warehouse, name, settings.lookup_buckets) for name in names}
     account = small_frame(warehouse.spark, actions.items(), "lookup_name string, action string")

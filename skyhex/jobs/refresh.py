@@ -151,7 +151,7 @@ def refresh_on_grid(
     now: datetime,
     settings: Settings = DEFAULTS,
 ) -> Outcome:
-    """Move the warehouse to a grid, and run the cycle from snapshots to both kinds of hits under it.
+    """Move the warehouse to a grid, and run the cycle from snapshots to hits under it.
 
     The provider's answers are taken from the warehouse, since they have to move too. The outcome
     holds the hits that each ``job`` found, and whether their key ``existed`` before it.

@@ -53,8 +53,9 @@ def judge(
     ``orphan``
         It names a row that ``parents`` lacks.
     ``repeated_key``
-        A ``stored`` row has its unique key, or an accepted one that is lower by ``order``. Rows that
-        are equal in that go by a hash of their content. A key with a null in it never collides.
+        A ``stored`` row has its unique key, or an accepted one that is lower by ``order``. Rows
+        that are equal in that go by a hash of their content. A key with a null in it never
+        collides.
     ``accepted``
         None of these.
 

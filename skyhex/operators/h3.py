@@ -64,7 +64,7 @@ def with_h3_cell(points: DataFrame, name: str, resolution: int = 6) -> DataFrame
 
 
 def with_h3_center(rows: DataFrame, name: str) -> DataFrame:
-    """Add the ``lat`` and ``lon`` of the centre of each id in a column; null if it names no cell."""
+    """Add the ``lat`` and ``lon`` of the centre of each id; null if it names no cell."""
     centre = _position(_off_the_face("_point.x", "_point.y"))
     return _with_point_on_face(rows, name).select(*rows.drop("lat", "lon").columns, *centre)
 
@@ -74,12 +74,13 @@ def with_h3_neighbours(
 ) -> DataFrame:
     """Repeat each row for every cell that shares an edge with its id, given as ``neighbour``.
 
-    That is six times, or five for a pentagon. A row whose id names no cell of the ``resolution`` has
-    no neighbours and is left out.
+    That is six times, or five for a pentagon. A row whose id names no cell of the ``resolution``
+    has no neighbours and is left out.
 
     One neighbour, that towards the middle of the cell's face, is a plain step on that face. Turned
-    about the cell's centre by sixths or fifths of a circle, it lands well inside each of the others.
-    As that happens on the sphere, face edges, the date line and the poles need no cases of their own.
+    about the cell's centre by sixths or fifths of a circle, it lands well inside each of the
+    others. As that happens on the sphere, face edges, the date line and the poles need no cases of
+    their own.
     """
     ids = rows.select(F.struct("*").alias("_row"), F.col(name).alias("_id"))
     placed = _with_point_on_face(ids.where(F.col("_id").startswith(f"8{resolution:x}")), "_id")
@@ -133,7 +134,8 @@ def _off_the_face(x: str, y: str) -> list[Column]:
 
 def _position(direction: list[Column]) -> list[Column]:
     x, y, z = direction
-    return [F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"), F.degrees(F.atan2(y, x)).alias("lon")]
+    lat, lon = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+    return [lat.alias("lat"), lon.alias("lon")]
 
 
 def _with_point_on_face(rows: DataFrame, name: str) -> DataFrame:

@@ -54,8 +54,8 @@ def within_distance(
     for name, scaled in cubes.items():
         reached = F.sequence(F.floor(scaled - 0.5), F.floor(scaled + 0.5))
         reaching = reaching.withColumn(name, F.explode(reached))
-    pairs = reaching.join(placed.drop("lat", "lon"), [*on, *cubes])
-    return pairs.where(distance_km("_point", "_place") <= radius_km).drop("_point", "_place", *cubes)
+    pairs = reaching.join(placed.drop("lat", "lon"), [*on, *cubes]).drop(*cubes)
+    return pairs.where(distance_km("_point", "_place") <= radius_km).drop("_point", "_place")
 
 
 def nearest_place(

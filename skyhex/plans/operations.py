@@ -99,7 +99,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer raw cities, raw weather and hits to tables that enforce their rules; each row's verdict."""
+    """Offer raw cities, raw weather and hits to tables that enforce their rules; the verdicts."""
     warehouse = working_copy(spark, data_dir, CITIES, WEATHER_CURRENT, WEATHER_HISTORY)
     maintenance.enforce_constraints(warehouse)
     documents, raw, hits = read_tables(spark, data_dir, CITY_DOCS, WEATHER_RAW, HITS)

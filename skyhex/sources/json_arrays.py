@@ -36,7 +36,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_columns(uri: str) -> list[Column]:
-    """A file's id and name. Scans and listings spell its URI differently, but give the same name."""
+    """A file's id and name. They are the same however a scan or listing spells the URI."""
     name = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), ":/+", ":/")
     number = F.regexp_extract(F.substring_index(name, "/", -1), r"\A([0-9]+)-", 1)
     return [number.try_cast("bigint").alias("file_id"), name.alias("file_name")]
@@ -60,9 +60,9 @@ def array_objects(files: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def as_whole_files(objects: DataFrame) -> DataFrame:
-    """The :func:`array_objects` of slices, which are read twice, as if their files were parsed whole.
+    """The :func:`array_objects` of slices, as if their files had been parsed whole.
 
-    One unreadable slice makes its whole file unreadable.
+    One unreadable slice makes its whole file unreadable. ``objects`` is read more than once.
     """
     file, is_readable = ["file_id", "file_name"], F.col("readable")
     broken = first_per_key(objects.where(~is_readable), file, "first_pos")

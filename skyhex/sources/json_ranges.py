@@ -1,10 +1,10 @@
 """Splitting files that hold one large JSON array, so that many tasks parse each.
 
-A task that starts in the middle of a file cannot tell strings from structure. So every byte range is
-first summarised for each state in which it might begin. A prefix scan over a file's summaries, a few
-numbers each, then gives the true state and depth of every range, and with them a comma between two
-elements near its start and the number of elements before that. The stretches between those commas
-are closed to arrays of their own, the *slices*. No file content is shuffled.
+A task that starts in the middle of a file cannot tell strings from structure. So every byte range
+is first summarised for each state in which it might begin. A prefix scan over a file's summaries, a
+few numbers each, then gives the true state and depth of every range, and with them a comma between
+two elements near its start and the number of elements before that. The stretches between those
+commas are closed to arrays of their own, the *slices*. No file content is shuffled.
 
 The scan checks nothing. But a file is a well-formed array exactly if all its slices are, wherever
 it was cut, so the parser's verdict on the slices is its verdict on the file.
@@ -64,11 +64,11 @@ _SLICES = pa.schema({"uri": pa.string(), "first_pos": pa.int64(), "content": pa.
 def read_json_slices(spark: SparkSession, path: str, *, range_bytes: int = 1 << 20) -> DataFrame:
     """The files under ``path`` as slices of about ``range_bytes``.
 
-    The rows are like those of :func:`~skyhex.sources.json_arrays.read_json_files`, with the position
-    in the file of each slice's first element, ``first_pos``. Where a slice was cut, it is padded with
-    the number 0. Its ``body`` is null if it is no UTF-8, comes from a damaged archive or has an
-    element beyond ``MAX_ELEMENT_BYTES``. The executors read the files through PyArrow, which has to
-    know their file system.
+    The rows are like those of :func:`~skyhex.sources.json_arrays.read_json_files`, with the
+    position in the file of each slice's first element, ``first_pos``. Where a slice was cut, it is
+    padded with the number 0. Its ``body`` is null if it is no UTF-8, comes from a damaged archive
+    or has an element beyond ``MAX_ELEMENT_BYTES``. The executors read the files through PyArrow,
+    which has to know their file system.
     """
     n_tasks = spark.sparkContext.defaultParallelism
     is_packed = F.col("uri").endswith(".gz")

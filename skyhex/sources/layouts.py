@@ -76,7 +76,7 @@ class ByKey(Copy):
         gathered.select(*self.table.columns).write.insertInto(self._declared())
 
     def matching(self, keys: DataFrame | Collection) -> DataFrame:
-        """The rows whose key is in a list, or in that column of a DataFrame. Null matches nothing."""
+        """The rows whose key is in a list, or in a DataFrame. Null matches nothing."""
         if isinstance(keys, DataFrame):
             wanted = keys.select(self.key).dropna().distinct()
             keys = [key for (key,) in wanted.head(_FEW_KEYS + 1)]
@@ -121,7 +121,7 @@ class ByPosition(Copy):
         ordered.write.options(**_FINE_GRAINED).parquet(self.folder, "append", list(zones))
 
     def inside(self, box: Box) -> DataFrame:
-        """The rows in a box, bounds included. If ``lon_min`` is the greater, it spans the date line."""
+        """The rows in a box, bounds included. A greater ``lon_min`` spans the date line."""
         if None in box or any(map(math.isnan, box)):
             raise ValueError("The box needs all four bounds.")
         if box.lon_min > box.lon_max:
@@ -151,7 +151,8 @@ class ByProviderTime(Copy):
     def append(self, rows: DataFrame) -> None:
         hour = F.when(clock.is_epoch_second("epoch_s"), F.expr(f"epoch_s div {_HOUR_S}"))
         placed = rows.select(*self.table.columns, hour.alias("epoch_hour"))
-        ordered = placed.hint("rebalance", "epoch_hour").sortWithinPartitions("epoch_hour", "epoch_s")
+        gathered = placed.hint("rebalance", "epoch_hour")
+        ordered = gathered.sortWithinPartitions("epoch_hour", "epoch_s")
         ordered.write.options(**_FINE_GRAINED).parquet(self.folder, "append", "epoch_hour")
 
     def between(self, first_s: int, last_s: int = clock.LAST_EPOCH_SECOND) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Spark cannot overwrite files that it is reading, and a write that stops halfway must lose nothing.
 So files are never changed: each write goes to a new folder, and a small version file, created last,
-lists what now makes up the table. Reading a table is a plain Parquet scan of that list. An upsert is
-an anti-join and a union over the files that hold one of its keys. A DataFrame keeps showing the
+lists what now makes up the table. Reading a table is a plain Parquet scan of that list. An upsert
+is an anti-join and a union over the files that hold one of its keys. A DataFrame keeps showing the
 version it was read from. Each table takes one writer at a time.
 """
 
@@ -108,7 +108,7 @@ class StoredTable:
         return self._scan(self.version().pieces, since, hours)
 
     def written_between(self, first: int, last: int) -> DataFrame:
-        """The rows in the files that the versions ``first`` to ``last`` added and the last holds."""
+        """The rows that the versions ``first`` to ``last`` wrote and that the last one holds."""
         before, after = (Version.load(self._files, self.folder, n) for n in (first - 1, last))
         known = {piece.write for piece in before.pieces}
         return self._scan(piece for piece in after.pieces if piece.write not in known)
@@ -127,7 +127,8 @@ class StoredTable:
         if completing and not self.is_enforced():
             rows = completing(numbered(rows, self.table.row_id, first=base.last_id + 1))
         else:
-            rows = self._with_ids(self._admitted(completing(rows) if completing else rows, base), base)
+            whole = completing(rows) if completing else rows
+            rows = self._with_ids(self._admitted(whole, base), base)
         return self._commit(base, base.pieces, self._write(rows))
 
     def offer(self, rows: DataFrame, order: str, *, all_or_nothing: bool = False) -> DataFrame:
@@ -316,7 +317,7 @@ class StoredTable:
     def _commit(
         self, base: Version, kept: Iterable[Piece], written: _Written, **properties: object
     ) -> int:
-        """Make the ``kept`` and the ``written`` pieces the next version, if that changes anything."""
+        """Make the ``kept`` and the ``written`` pieces the next version, if it differs."""
         ids = (last for last in (base.last_id, written.last_id) if last is not None)
         pieces, properties = (*kept, *written.pieces), {**base.properties, **properties}
         if (pieces, properties) != (base.pieces, base.properties) or not base.number:
@@ -324,7 +325,9 @@ class StoredTable:
             version.save(self._files, self.folder)
         return written.n_new
 
-    def _write(self, new: DataFrame, old: DataFrame | None = None, *, flat: bool = False) -> _Written:
+    def _write(
+        self, new: DataFrame, old: DataFrame | None = None, *, flat: bool = False
+    ) -> _Written:
         """Write ``new`` rows, and ``old`` ones that are carried over, to a folder of their own."""
         table, path = self.table, f"{self.folder}/data/{uuid.uuid4().hex}"
         layout, observation = () if flat else table.layout, Observation()
@@ -365,7 +368,7 @@ class Warehouse:
 
     def grid_of(self, *tables: Table) -> Grid:
         """The grid whose cells key the tables. Raises an error if they could not be joined."""
-        versions = {table.name: self[table].version() for table in tables if "cell" in table.columns}
+        versions = {own.name: self[own].version() for own in tables if "cell" in own.columns}
         named = {name: own.properties.get("grid") for name, own in versions.items() if own.number}
         return common_grid({name: GRIDS[grid or EQUAL_AREA.name] for name, grid in named.items()})
 

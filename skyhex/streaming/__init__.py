@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep warehouse tables up to date as files arrive.
 
 Rows can be days late and must still count, so a watermark alone will not do. Loading states and
-matching them with weather keep recent rows in Spark's state store, and turn to stored tables only for
-rows behind the watermark. The other jobs keep what they need in warehouse tables, open only the hours
-that a batch touches, and work out again only the results that its rows can change. Every write can be
-repeated, so a batch that is replayed after a stop does no harm.
+matching them with weather keep recent rows in Spark's state store, and turn to stored tables only
+for rows behind the watermark. The other jobs keep what they need in warehouse tables, open only the
+hours that a batch touches, and work out again only the results that its rows can change. Every
+write can be repeated, so a batch that is replayed after a stop does no harm.
 """

@@ -72,14 +72,15 @@ class _Sides(NamedTuple):
     weather: DataFrame
 
     def split_at(self, moment: datetime) -> list["_Sides"]:
+        states, weather = self
         return [
-            _Sides(self.states.where(is_in("ts", moment)), self.weather.where(is_in("fetched_at", moment)))
+            _Sides(states.where(is_in("ts", moment)), weather.where(is_in("fetched_at", moment)))
             for is_in in (clock.before, clock.since)
         ]
 
 
 class _Findings(NamedTuple):
-    """Pairs of a state and an observation that may be its nearest, and states found to be beaten."""
+    """States with observations that may be their nearest, and states found to be beaten."""
 
     candidates: DataFrame
     beaten: DataFrame
@@ -118,7 +119,7 @@ def stream_hits(
                 findings.append(_repairs(traffic, weather, timely, tolerance, stage))
             if findings:
                 found = _Findings(*(reduce(DataFrame.unionByName, own) for own in zip(*findings)))
-                _keep_nearest(warehouse, found, stage)
+                _keep_nearest(warehouse, found)
 
     def apply_followed(*batches: DataFrame) -> None:
         arrived = narrowed(*batches)
@@ -155,7 +156,7 @@ def _repairs(
     return _Findings(stage(nearest_weather(rivals, observed, tolerance=tolerance)), stage(beaten))
 
 
-def _keep_nearest(warehouse: Warehouse, found: _Findings, stage: Stage) -> None:
+def _keep_nearest(warehouse: Warehouse, found: _Findings) -> None:
     """Fold findings into the stored hits. Their order does not matter, and neither do repeats."""
     stored, losers = warehouse[TRACED_NEAREST_HITS], warehouse[BEATEN_STATES]
     touched = found.candidates.select(*STATES.key).union(found.beaten.select(*STATES.key))
@@ -170,7 +171,8 @@ def _keep_nearest(warehouse: Warehouse, found: _Findings, stage: Stage) -> None:
     valid = absent_from(offers, losers.read(hours=hours), "state_id")
     best = first_per_key(valid, STATES.key, "state_id", *nearest_first(), F.desc("is_stored"))
     withdrawn = present_in(standing, found.beaten, "state_id")
-    stored.upsert(stage(best.where(~F.col("is_stored"))), deleting=withdrawn, hours=hours)
+    with cached(best.where(~F.col("is_stored"))) as improved:
+        stored.upsert(improved, deleting=withdrawn, hours=hours)
 
 
 def stream_latest_hits(

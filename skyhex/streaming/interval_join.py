@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyhex.functions.clock import interval, micros
+from skyhex.streaming.stateful import watermarked
 
 
 def candidate_hits(
@@ -32,13 +33,11 @@ def candidate_hits(
     A pair comes out in the batch that brings its later member. Rows leave the state store when the
     newest time seen is ``lateness`` beyond their reach.
     """
-    delay, width = interval(lateness + tolerance), 2 * max(micros(tolerance), 1)
+    delay, width = lateness + tolerance, 2 * max(micros(tolerance), 1)
     asking = (
-        states.dropna(subset=["cell", "ts"])
-        .withColumn("at", F.unix_micros("ts"))
+        states.withColumn("at", F.unix_micros("ts"))
         .withColumn("slice", F.expr(f"at div {width}"))
         .withColumn("salt", F.pmod(F.hash("icao24", "ts"), F.lit(n_salts)))
-        .withWatermark("ts", delay)
     )
     schema = StructType([*observations.schema, *StructType.fromDDL("since long, until long")])
     serving = (
@@ -46,8 +45,10 @@ def candidate_hits(
         .mapInArrow(partial(_with_served_times, micros(tolerance)), schema)
         .withColumn("slice", F.expr(f"explode(sequence(since div {width}, until div {width}))"))
         .withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
-        .withWatermark("fetched_at", delay)
     )
+    asking = watermarked(asking, "ts", delay, "cell", "slice", "salt", "at")
+    serving = watermarked(serving, "fetched_at", delay, "cell", "slice", "salt", "since", "until")
+
     # The narrower bounds imply the first two, from which Spark learns when a row can be forgotten.
     reach = f"INTERVAL {interval(tolerance)}"
     meets = F.expr(
@@ -61,8 +62,8 @@ def candidate_hits(
 
 
 def beaten_states(states: DataFrame, *, delay: timedelta) -> DataFrame:
-    """The states that share their aircraft and time with one of a lower id, whichever came first."""
-    recent = states.select("state_id", "icao24", "ts").dropna().withWatermark("ts", interval(delay))
+    """The states that share their aircraft and time with one of a lower id, in any order."""
+    recent = watermarked(states.drop("cell"), "ts", delay, "icao24", "state_id")
     loses = F.expr("s.icao24 = rival.icao24 AND s.ts = rival.ts AND s.state_id > rival.state_id")
     return recent.alias("s").join(recent.alias("rival"), loses, "left_semi")
 

@@ -92,7 +92,8 @@ def arriving(journal: StoredTable, batch: DataFrame) -> Iterator[Arrival]:
         old = rows.where(clock.before(table.time, horizon))
         if hours := hours_of(old, table.time):
             aside = journal.warehouse[too_old_for(table)]
-            log.warning("Set %d rows aside in %s.", aside.append_absent(old, hours=hours), aside.folder)
+            n_rows = aside.append_absent(old, hours=hours)
+            log.warning("Set %d rows aside in %s.", n_rows, aside.folder)
         rows = rows.where(clock.since(table.time, horizon))
     if journal.exists():
         if not (hours := hours_of(rows, table.time)):

@@ -1,8 +1,8 @@
 """Streams that keep recent rows in Spark's state store, and still lose none that come late.
 
 Spark drops a row that is older than the watermark, without a word. So a query here carries its raw
-input alongside what its stateful operators make of it, and each batch is told the watermark. The job
-trusts the state for the rows after it, and repairs the others from stored tables.
+input alongside what its stateful operators make of it, and each batch is told the watermark. The
+job trusts the state for the rows after it, and repairs the others from stored tables.
 """
 
 import json
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhex.functions import clock
@@ -64,6 +65,18 @@ class MicroBatch:
         return f"{self.folder}/notes/{number}.json"
 
 
+def watermarked(rows: DataFrame, time: str, delay: timedelta, *keys: str) -> DataFrame:
+    """The rows that have a time and all ``keys``, to be kept in state for ``delay``.
+
+    The columns are declared not null outright. The optimizer would infer that in some batches and
+    not in others, and Spark refuses state whose schema changes.
+    """
+    types = {name: rows.schema[name].dataType for name in (time, *keys)}
+    declared = {name: F.coalesce(name, F.lit(0).cast(kind)) for name, kind in types.items()}
+    complete = rows.dropna(subset=list(types)).withColumns(declared)
+    return complete.withWatermark(time, clock.interval(delay))
+
+
 def start_stateful_stream(
     warehouse: Warehouse,
     name: str,
@@ -78,8 +91,8 @@ def start_stateful_stream(
     spark, folder = warehouse.spark, warehouse.path("streams", name)
 
     def run(batch: DataFrame, number: int) -> None:
-        # The state advances when the batch is computed, so that happens once. It is read back in the
-        # caller's session, because a stateful query's own has adaptive execution off.
+        # The state advances when the batch is computed, so that happens once. It is read back in
+        # the caller's session, because a stateful query's own has adaptive execution off.
         with scratch(spark) as stage:
             apply(MicroBatch(Files(spark), folder, number), *taken_apart(stage(batch)))
 

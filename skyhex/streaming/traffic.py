@@ -17,7 +17,7 @@ from skyhex.sources.scratch import scratch
 from skyhex.sources.warehouse import StoredTable, Warehouse, hours_of
 from skyhex.streaming.journal import Arrival, arriving, journal_of
 from skyhex.streaming.runtime import Followed, Source, start_stream
-from skyhex.streaming.stateful import MicroBatch, start_stateful_stream
+from skyhex.streaming.stateful import MicroBatch, start_stateful_stream, watermarked
 from skyhex.tables import BY_HOUR, STATES, TILE_SNAPSHOTS, Table
 
 SKIPPED_SNAPSHOTS = Table(
@@ -53,19 +53,19 @@ def stream_states(
 ) -> StreamingQuery:
     """Add the states of arriving tile snapshots to the state table, each once.
 
-    Spark's state store remembers the keys of the last ``stream_lateness``, so a batch that is on time
-    does not read the table. Only older states are looked up there, and those of times for which
-    another job, or a stopped batch, has written. Snapshots that are ``timeless`` or were fetched too
-    ``late`` go to ``skipped_snapshots``.
+    Spark's state store remembers the keys of the last ``stream_lateness``, so a batch that is on
+    time does not read the table. Only older states are looked up there, and those of times for
+    which another job, or a stopped batch, has written. Snapshots that are ``timeless`` or were
+    fetched too ``late`` go to ``skipped_snapshots``.
     """
     stored = warehouse[STATES]
-    timeless = clock.from_epoch_seconds("epoch_s").isNull()
-    reason = F.when(timeless, "timeless").when(is_late(settings.snapshot_window), "late")
+    taken = clock.from_epoch_seconds("epoch_s")
+    reason = F.when(taken.isNull(), "timeless").when(is_late(settings.snapshot_window), "late")
 
     def load(batch: DataFrame, is_remembered: Column, unseen: DataFrame) -> None:
         skipped = batch.withColumn("reason", reason).dropna(subset="reason")
         n_skipped = 0 if skipped.isEmpty() else warehouse[SKIPPED_SNAPSHOTS].append_absent(skipped)
-        usable = batch.where(reason.isNull()).withColumn("taken", clock.from_epoch_seconds("epoch_s"))
+        usable = batch.where(reason.isNull()).withColumn("taken", taken)
         recent, older = usable.where(is_remembered), usable.where(~is_remembered)
         states_of = partial(states_from_snapshots, grid=warehouse.grid_of(STATES))
         new = present_in(states_of(recent), unseen, STATES.key)
@@ -85,7 +85,7 @@ def stream_states(
     if isinstance(snapshots, Followed):
         return start_stream(warehouse, "states", [snapshots], apply_followed, every)
     keys = state_keys(snapshots.where(reason.isNull()))
-    unseen = keys.withWatermark("ts", clock.interval(settings.stream_lateness)).dropDuplicates()
+    unseen = watermarked(keys, "ts", settings.stream_lateness, "icao24").dropDuplicates()
     return start_stateful_stream(warehouse, "states", [snapshots, unseen], apply_remembering, every)
 
 
@@ -140,7 +140,7 @@ def stream_flight_legs(
 
 
 def _continuing(legs: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The legs, each joined to the ``earlier`` one, if any, that goes on with its start, ``since``."""
+    """The legs, each joined to the ``earlier`` one that goes on with its start, ``since``."""
     before = earlier.select("icao24", F.col("since").alias("leg_start"), F.struct("*").alias("old"))
     return legs.join(before, list(FLIGHT_LEGS.key), "left").select(
         "icao24",

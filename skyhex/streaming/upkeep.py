@@ -33,9 +33,9 @@ RESULTS = (
 def tidy_streams(warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS) -> Outcome:
     """Expire the journals, and gather each past hour of journals and results into one piece.
 
-    Run this while the streams are stopped. Results are never expired, and none changes. From then on
-    a row older than ``journal_retention`` is set aside in ``too_old_for_<journal>``, be it late or
-    merely sent again.
+    Run this while the streams are stopped. Results are never expired, and none changes. From then
+    on a row older than ``journal_retention`` is set aside in ``too_old_for_<journal>``, be it late
+    or merely sent again.
     """
     cutoff = now - settings.journal_retention
     journals = (warehouse[table] for table in JOURNALS if warehouse[table].exists())

@@ -27,16 +27,17 @@ REPORTS = """
 
 
 def distances(one: pd.DataFrame, other: pd.DataFrame) -> np.ndarray:
-    (lat, lon), (to_lat, to_lon) = (np.radians(own[["lat", "lon"]].values.T) for own in (one, other))
-    north, east = (np.sin(np.subtract.outer(*pair) / 2) ** 2 for pair in ((lat, to_lat), (lon, to_lon)))
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(north + np.outer(np.cos(lat), np.cos(to_lat)) * east))
+    lat, lon = np.radians(one[["lat", "lon"]].values.T)[:, :, None]
+    to_lat, to_lon = np.radians(other[["lat", "lon"]].values.T)
+    north, east = np.sin((lat - to_lat) / 2) ** 2, np.sin((lon - to_lon) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(north + np.cos(lat) * np.cos(to_lat) * east))
 
 
 def compared_with_all(own: pd.DataFrame, airway: pd.DataFrame, wet: pd.DataFrame) -> dict:
     apart = distances(own, airway)
     flights = airway.groupby("flight_id").indices.values()
     nearest = np.stack([rows[apart[:, rows].argmin(axis=1)] for rows in flights], axis=1)
-    altitude, speed = (np.median(airway[n].values[nearest], 1) for n in ("baro_altitude", "velocity"))
+    altitude, speed = np.median(airway[["baro_altitude", "velocity"]].values[nearest], 1).T
     beyond = (
         np.median(np.take_along_axis(apart, nearest, 1), 1) > 6,
         abs(own.baro_altitude.values - altitude) > 300,
@@ -45,7 +46,8 @@ def compared_with_all(own: pd.DataFrame, airway: pd.DataFrame, wet: pd.DataFrame
     runs = [[n for n in range(len(own) - 2) if off[n : n + 3].all()] for off in beyond]
     off = own.iloc[[n + step for starts in runs for n in starts for step in range(3)]]
     wet = wet[wet.second.between(own.second.min() - 1800, own.second.max() + 1800)]
-    near = (distances(off, wet) <= 30) & (abs(off.second.values[:, None] - wet.second.values) <= 1800)
+    seconds = abs(off.second.values[:, None] - wet.second.values)
+    near = (distances(off, wet) <= 30) & (seconds <= 1800)
     caused = any(wet.cell[row].nunique() >= 3 for row in near)
     return dict(zip(FLAGS, map(bool, runs))) | {"weather_caused": caused}
 
@@ -56,7 +58,8 @@ def test_flags_agree_with_comparing_every_pair_of_flights(spark, sample_dir, sam
     data_dir = str(Path(sample_dir).with_name(sample))
     weather = with_payload_fields(read_table(spark, data_dir, AREA_WEATHER), "condition")
     centred = with_center(weather.where(is_wet("condition")))
-    wet = centred.selectExpr("cell", "lat", "lon", "double(fetched_at) AS second").toArrow().to_pandas()
+    timed = centred.selectExpr("cell", "lat", "lon", "double(fetched_at) AS second")
+    wet = timed.toArrow().to_pandas()
     expected = {
         flight_id: compared_with_all(own, airway, wet)
         for _, airway in run_sql(REPORTS, data_dir).to_pandas().groupby("airway")
@@ -71,7 +74,8 @@ def test_flags_agree_with_comparing_every_pair_of_flights(spark, sample_dir, sam
 
 
 def test_awkward_rows_give_each_flight_its_reports_and_four_flags(spark, awkward_dir):
-    counts = run_sql(f"SELECT flight_id, airway, count(*) FROM ({REPORTS}) GROUP BY ALL", awkward_dir)
+    statement = f"SELECT flight_id, airway, count(*) FROM ({REPORTS}) GROUP BY ALL"
+    counts = run_sql(statement, awkward_dir)
     found = values(detect_weather_deviations(spark, awkward_dir))
     assert sorted(row[:3] for row in found) == sorted(zip(*counts.to_pydict().values()))
     assert all(None not in row and any(row[3:6]) >= row[6] for row in found)

@@ -47,7 +47,8 @@ def brute_force(rows: list[tuple]) -> Iterator[tuple]:
         known = set().union(*days.get(before, ()))
         for pair in known.union(*days[day]):
             n_docs, n_values = (sum(f(own[pair]) for own in days[day]) for f in (bool, int))
-            change = "vanished" if not n_docs else "appeared" if before and pair not in known else None
+            is_new = before and pair not in known
+            change = "vanished" if not n_docs else "appeared" if is_new else None
             yield day, *pair, n_docs, n_values, n_docs / len(days[day]), change
 
 

@@ -58,7 +58,9 @@ CYCLE = """
         JOIN fresh USING (cell) WHERE icao24 IS NOT NULL
     )
     SELECT job, icao24, ts, cell AS h3_res6, weather_ts, weather, EXISTS (
-        SELECT 1 FROM flight_hits h WHERE h.icao24 = f.icao24 AND h.ts = f.ts AND h.cell = f.cell
+        SELECT 1 FROM (SELECT '' AS job, icao24, ts, cell FROM flight_hits
+                       UNION ALL SELECT job, icao24, ts, cell FROM found) h
+        WHERE h.job < f.job AND h.icao24 = f.icao24 AND h.ts = f.ts AND h.cell = f.cell
     ) AS existed
     FROM found f
 """
@@ -68,10 +70,9 @@ def rekeyed_by_hand(spark, data_dir: str, folder) -> str:
     """Write the tables under standard ids, and return the statement of the cycle over those."""
     contents = {table: pq.read_table(table_path(data_dir, table)).to_pylist() for table in t.ALL}
     keyed = (t.STATES, t.HITS, *grids.WEATHER)
-    cells = small_frame(spark, {(r["cell"],) for own in keyed for r in contents[own]}, "cell string")
-    centres = {
-        cell: (lat, math.remainder(lon, 360)) for cell, lat, lon in values(grid.with_center(cells).dropna())
-    }
+    cells = {(row["cell"],) for table in keyed for row in contents[table]}
+    centred = grid.with_center(small_frame(spark, cells, "cell string")).dropna()
+    centres = {cell: (lat, math.remainder(lon, 360)) for cell, lat, lon in values(centred)}
     positions = [tuple(row.values()) for row in select("SELECT lat, lon FROM grid", data_dir)]
     points = small_frame(spark, {*positions, *centres.values()}, "lat double, lon double")
     pq.write_table(indexed := with_h3_cell(points, "cell").toArrow(), folder / "ids.parquet")
@@ -82,7 +83,8 @@ def rekeyed_by_hand(spark, data_dir: str, folder) -> str:
         for row in contents[table]:
             own = ids.get((row["lat"], row["lon"])) if table in grids.POSITIONED else None
             row["cell"] = own or ids.get(centres.get(row["cell"]))
-        contents[table] = [row for row in contents[table] if row["cell"] or table in grids.POSITIONED]
+        if table in grids.WEATHER:
+            contents[table] = [row for row in contents[table] if row["cell"]]
     by_age = sorted(contents[t.WEATHER_CURRENT], key=lambda row: str(row["last_updated"] or ""))
     contents[t.WEATHER_CURRENT] = list({row["cell"]: row for row in by_age}.values())
     write_folder(folder, contents)

@@ -232,6 +232,17 @@ def test_compacted_hits_are_stored_and_stay_as_they_are(new_copy):
     assert_same_rows(values(maintenance.compact_hits(warehouse).rows, *t.HITS.columns), compacted)
 
 
+@pytest.mark.parametrize(
+    ("compact", "table"),
+    [(maintenance.compact_states, t.STATES), (maintenance.compact_hits, t.HITS)],
+)
+def test_compaction_leaves_just_the_survivors_in_hourly_folders(spark, new_copy, compact, table):
+    survivors = values(compact(warehouse := new_copy()).rows, *table.columns)
+    files = warehouse[table].read().inputFiles()
+    assert all("/dt=" in path and "/hour=" in path for path in files)
+    assert_same_rows(values(spark.read.parquet(*files), *table.columns), survivors)
+
+
 def test_a_stopped_cascade_is_completed(new_copy):
     unbroken, restarted = new_copy(), new_copy()
     counts = maintenance.cascade_delete_cells(unbroken, NOW).counts

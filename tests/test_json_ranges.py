@@ -43,11 +43,10 @@ def test_slices_say_what_the_whole_text_says_for_any_range_size(array, indented,
         by_state = [json_ranges._summarise(data, state)._asdict() for state in range(3)]
         return {"start": start, "size": len(data), "by_state": by_state}
 
-    cuts = json_ranges._cut_file(map(summarised, range(0, len(content) or 1, size)))
-    found = [
-        objects_of(json_ranges._closed(content[cut["start"] :][: cut["size"]], cut), cut["first_pos"])
-        for cut in cuts
-    ]
+    found = []
+    for cut in json_ranges._cut_file(map(summarised, range(0, len(content) or 1, size))):
+        body = json_ranges._closed(content[cut["start"] :][: cut["size"]], cut)
+        found.append(objects_of(body, cut["first_pos"]))
     assert (None if None in found else sum(found, [])) == objects_of(content)
 
 

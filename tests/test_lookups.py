@@ -59,7 +59,7 @@ def test_buckets_are_pruned_never_shuffled_and_split_when_hot(spark, tmp_path):
     assert_same_rows(values(latest), values(newest_documents(raw)))
 
     for (name,) in values(copy.matching(["hub"]).select("_metadata.file_name").distinct()):
-        Path(copy.folder, name).write_text("This file is spoilt on purpose, so that opening it fails.")
+        Path(copy.folder, name).write_text("Spoilt on purpose, so that opening it fails.")
     assert few.count() == 80
 
 

@@ -157,9 +157,13 @@ def test_every_region_is_tracked_once(spark, awkward_dir):
 def test_lineage_equals_comparing_the_cells_of_all_regions(spark, sample_dir, awkward_dir, tables):
     data_dir, hour = {"sample": sample_dir, "awkward": awkward_dir}[tables], timedelta(hours=1)
     cells, traffic = defaultdict(set), defaultdict(list)
-    for row in records(with_center(storm_cells(read_table(spark, data_dir, AREA_WEATHER))).dropna()):
+    wet = storm_cells(read_table(spark, data_dir, AREA_WEATHER))
+    for row in records(with_center(wet).dropna()):
         cells[row["hour_start"], row["region_id"]].add(row["cell"])
-    hourly = "SELECT *, date_trunc('hour', ts) AS hour FROM airway_states WHERE icao24 NOTNULL"
+    hourly = """
+        SELECT *, date_trunc('hour', ts) AS hour, abs(lat) <= 90 AND abs(lon) <= 180 AS valid
+        FROM airway_states WHERE icao24 NOTNULL
+    """
     for state in select(hourly, data_dir):
         traffic[state["hour"]].append(state)
     tracked = records(studies.track_storms(spark, data_dir))
@@ -181,10 +185,11 @@ def test_lineage_equals_comparing_the_cells_of_all_regions(spark, sample_dir, aw
         drift = 111.195 * east * math.cos(math.radians(row["lat"])), 111.195 * north
         assert (row["n_parents"], row["n_children"]) == (len(parents), len(children))
         assert (row["track_start"], row["track_region"]) == start
-        assert (row["east_kmh"], row["north_kmh"]) == pytest.approx(drift if age else (None, None), abs=1e-6)
+        expected = pytest.approx(drift, abs=1e-6) if age else (None, None)
+        assert (row["east_kmh"], row["north_kmh"]) == expected
 
         own, later = cells[region], traffic[region[0] + hour]
-        valid = [s for s in later if None not in (s["lat"], s["lon"]) and abs(s["lat"]) <= 90 and abs(s["lon"]) <= 180]
+        valid = [state for state in later if state["valid"]]
         inside = {s["icao24"] for s in traffic[region[0]] if s["cell"] in own}
         ahead = {s["icao24"] for s in valid if cell_at(s["lat"] - north, s["lon"] - east) in own}
         assert (row["region_cells"], row["region_aircraft"]) == (len(own), len(inside))

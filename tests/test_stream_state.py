@@ -144,7 +144,8 @@ def test_states_that_another_job_or_a_stopped_batch_stored_are_not_doubled(spark
     with stop_before(feed.warehouse, "notes"), pytest.raises(StreamingQueryException, match="Stop"):
         feed([snapshot(1, 10, vector("b", "1"))])
     feed([snapshot(2, 5, vector("a", "2")), snapshot(3, 10, vector("b", "3"), vector("c", "3"))])
-    assert values(feed.warehouse[t.STATES].read(), "icao24", "lat") == [("a", 0), ("b", 1), ("c", 3)]
+    stored = feed.warehouse[t.STATES].read()
+    assert values(stored, "icao24", "lat") == [("a", 0), ("b", 1), ("c", 3)]
 
 
 def test_new_weather_for_one_cell_rewrites_one_range_of_cells(spark, frame, tmp_path):
@@ -165,7 +166,9 @@ def test_new_weather_for_one_cell_rewrites_one_range_of_cells(spark, frame, tmp_
 JOURNAL_STREAMS = {
     "legs": (traffic.stream_flight_legs, [t.STATES], traffic.FLIGHT_LEGS, traffic.SEEN_LEG_STATES),
     "hits": (hits.stream_hits, [t.STATES, t.WEATHER_HISTORY], hits.NEAREST_HITS, hits.SEEN_STATES),
-    "alerts": (hits.stream_bad_weather_entries, [t.HITS], hits.PRECIPITATION_ALERTS, hits.SEEN_HITS),
+    "alerts": (
+        hits.stream_bad_weather_entries, [t.HITS], hits.PRECIPITATION_ALERTS, hits.SEEN_HITS
+    ),
     "requests": (
         weather.stream_refresh_requests, [t.STATES], weather.REFRESH_REQUESTS, weather.SEEN_VISITS
     ),
@@ -193,7 +196,8 @@ def test_a_leg_that_began_before_the_journals_horizon_still_takes_late_states(wa
     def legs_with(*minutes: int) -> list[tuple]:
         rows = numbered(t.STATES, ({"icao24": "a", "ts": at(minute)} for minute in minutes))
         warehouse[t.STATES].append(frame(t.STATES, *rows).drop("state_id"))
-        traffic.stream_flight_legs(warehouse, runtime.follow(warehouse[t.STATES])).awaitTermination()
+        followed = runtime.follow(warehouse[t.STATES])
+        traffic.stream_flight_legs(warehouse, followed).awaitTermination()
         return values(warehouse[traffic.FLIGHT_LEGS].read(), "leg_start", "n_states")
 
     legs_with(-900, *range(-200, 1, 10))

@@ -60,7 +60,8 @@ def test_an_upsert_rewrites_only_matched_files_and_spares_earlier_readers(spark,
 
 
 def test_an_upsert_leaves_the_other_files_of_a_folder(spark, frame, tmp_path):
-    hits = Warehouse(spark, str(tmp_path / "odd name+%41é"))[replace(HITS, layout=(), rows_per_file=1)]
+    row_by_row = replace(HITS, layout=(), rows_per_file=1)
+    hits = Warehouse(spark, str(tmp_path / "odd name+%41é"))[row_by_row]
     hits.append(frame(HITS, *(hit(icao24, 0) for icao24 in "abc")))
     before = set(hits.read().inputFiles())
     for number, icao24 in enumerate("ab", 1):
