@@ -1,7 +1,8 @@
 """Word-by-word alignment of two texts along a chain of exact matches.
 
-An edit inserts, deletes or replaces one word. Gaps between matches are aligned by bit vectors (Myers,
-1999), and flanks by wavefronts of the furthest points that so many edits reach (Ukkonen, 1985).
+An edit inserts, deletes or replaces one word. Gaps between matches are aligned by bit vectors
+(Myers, 1999), and flanks by wavefronts of the furthest points that so many edits reach (Ukkonen,
+1985).
 """
 
 import math
@@ -59,7 +60,8 @@ class Likeness:
         if chain[-1].end - chain[0].start < self.min_words:
             return []
         gaps = [max(_gap(*pair)) for pair in pairwise(chain)]
-        return [core for core in self._cores(chain, gaps) if core.end - core.start >= self.min_words]
+        cores = self._cores(chain, gaps)
+        return [core for core in cores if core.end - core.start >= self.min_words]
 
     def align(self, words: Words, source: Words, chain: Sequence[Block]) -> Iterator[Alignment]:
         """The passages along a chain. They begin and end with equal words."""
@@ -84,13 +86,23 @@ class Likeness:
 
         More than a burst of edits between two passages is text of its own, and keeps them apart.
         """
+
+        def is_whole(low: int, high: int) -> bool:
+            return blocks[high - 1].end - blocks[low].start >= self.min_words
+
         wide = [at + 1 for at, edits in enumerate(gaps) if edits > self.longest_burst]
         if wide:
             ranges = similar_ranges(blocks, gaps, self.tolerance, wide)
-            whole = [r for r in ranges if blocks[r[1] - 1].end - blocks[r[0]].start >= self.min_words]
+            whole = [own for own in ranges if is_whole(*own)]
             wide = sorted(set(wide) & {low for low, _ in whole} & {high for _, high in whole})
-        spent = [0, *accumulate(gaps)]
-        for low, high in similar_ranges(blocks, gaps, self.tolerance, wide):
+        spent, needed = [0, *accumulate(gaps)], []
+        for own in similar_ranges(blocks, gaps, self.tolerance, wide):
+            # A stretch adds no word if the passages before and after it overlap.
+            overlaps = len(needed) > 1 and own[0] < needed[-2][1]
+            if overlaps and is_whole(*own) and is_whole(*needed[-2]):
+                needed.pop()
+            needed.append(own)
+        for low, high in needed:
             first, last, edits = blocks[low], blocks[high - 1], spent[high - 1] - spent[low]
             yield Alignment(first.start, last.end, first.source_start, last.source_end, edits)
 
@@ -126,7 +138,7 @@ class Likeness:
 def similar_ranges(
     blocks: Sequence[Block], gaps: Sequence[int], tolerance: float, cuts: Iterable[int] = ()
 ) -> Iterator[tuple[int, int]]:
-    """The ranges of blocks whose gaps are at most a share of their length, and lie in no longer one.
+    """The longest ranges of blocks whose gaps are at most a share of their length.
 
     They may overlap, but none crosses one of the ``cuts``.
     """
@@ -183,7 +195,7 @@ def _grown(words: Words, source: Words, chain: Sequence[Block]) -> list[Block]:
 
 
 def _next_front(words: Words, source: Words, front: dict[int, int], least: float) -> dict[int, int]:
-    """With one more edit, the most words consumed at each shift of the source, if ``least`` or more."""
+    """With one more edit, the most words consumed at each shift, if ``least`` or more."""
     reached, n_words, n_source = {}, len(words), len(source)
     for shift in range(min(front) - 1, max(front) + 2):
         last = min(n_words, n_source - shift)

@@ -4,10 +4,10 @@ Documents are joined on shared seeds, of which every passage keeps several. The
 are chained, and the chains are aligned with just the words around them. A seed is matched to its
 first occurrence alone, so a passage in a million documents makes a million pairs, not a trillion.
 
-That shortcut can hide a source whose seeds all first occur in other documents, so a second join runs
-on seeds made of the first one's matches; see :mod:`skyhex.llm.passage_leads`. Every verbatim repeat
-of ``min_words`` words is found. An edited copy of a hidden source is missed only if all its pieces,
-and all seams between them that the edits spare, are in still earlier patchworks too.
+That shortcut can hide a source whose seeds all first occur in other documents, so a second join
+runs on seeds made of the first one's matches; see :mod:`skyhex.llm.passage_leads`. Every verbatim
+repeat of ``min_words`` words is found. An edited copy of a hidden source is missed only if all its
+pieces, and all seams between them that the edits spare, are in still earlier patchworks too.
 """
 
 import re
@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from skyhex.llm.arrays import slices
 from skyhex.llm.corpus import documents_of, join_by_id
-from skyhex.llm.passage_leads import FINDINGS, first_findings, further_findings
+from skyhex.llm.passage_leads import FINDINGS, first_findings, further_findings, joined_ranges
 from skyhex.llm.passage_search import PASSAGES, PassageSearch, excerpts
 from skyhex.llm.seed_join import BATCH_BYTES, Seeds, match_to_first
 from skyhex.llm.staging import Scratch, stage
@@ -48,8 +48,8 @@ def find_repeated_passages(
 
     Returns ``doc_id``, ``source_id``, ``start``, ``end``, ``source_start`` and ``source_end`` (in
     words, ends exclusive) and a number of ``edits`` that turns one into the other. Words are
-    separated by ASCII white space and compared by 64-bit hashes of their bytes. Passages may overlap,
-    but none lies inside another. Repeats within one document do not count.
+    separated by ASCII white space and compared by 64-bit hashes of their bytes. Passages may
+    overlap, but none lies inside another. Repeats within one document do not count.
 
     Null, empty and short texts have no passages. Rows without an id, repeated ids and other columns
     are treated as everywhere in :mod:`skyhex.llm`.
@@ -114,7 +114,7 @@ def _with_excerpts(leads: DataFrame, documents: DataFrame, scratch: Scratch) ->
     texts = join_by_id(documents, listed.withColumnRenamed("holder", "doc_id"), "inner")
     schema = StructType([*wishes.schema, StructField("excerpt", BinaryType())])
     cut = scratch.stage(texts.mapInArrow(excerpts, schema))
-    sources = cut.where(F.isnull("doc_id")).select(*source, F.col("excerpt").alias("source_excerpt"))
+    sources = cut.where(F.isnull("doc_id")).selectExpr(*source, "excerpt AS source_excerpt")
     return cut.dropna(subset="doc_id").join(sources.hint("merge"), source)
 
 
@@ -133,12 +133,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut(doc_id: int, text: str, passages: list[dict] | None) -> dict:
-    ranges: list[list[int]] = []
-    for start, end in sorted((passage["start"], passage["end"]) for passage in passages or ()):
-        if ranges and start <= ranges[-1][1]:
-            ranges[-1][1] = max(ranges[-1][1], end)
-        else:
-            ranges.append([start, end])
+    ranges = joined_ranges((passage["start"], passage["end"]) for passage in passages or ())
     words = list(_WORD.finditer(text)) if ranges else []
     spans = [(words[start].start(), words[end - 1].end()) for start, end in ranges]
     edges = [0, *(edge for span in spans for edge in span), len(text)]

@@ -1,16 +1,18 @@
 """What a document's seed matches tell without a look at any words.
 
-Matches that continue each other are a *piece*, and the pieces of one source are chained. A chain may
-prove a passage by itself, and is a *lead* to be aligned unless it lies inside another's proven one. A
-short piece on its own is only a *hint*, and mostly chance. It becomes a lead if the source has enough
-of the seeds around it, which their names show without any words being fetched.
+Matches that continue each other are a *piece*, and the pieces of one source are chained. A chain
+may prove a passage by itself, and is a *lead* to be aligned unless the words in and next to it are
+proven already. A short piece on its own is only a *hint*, and mostly chance. It becomes a lead if
+the source has enough of the seeds around it, which their names show without any words being
+fetched.
 
-Each seed names only its first occurrence, which hides a source whose pieces all first occur in still
-earlier documents. Both the source and its copy are then *patchworks*, stretches with a large share of
-repeated words that no one passage explains. So further seeds are made from the matches themselves:
+Each seed names only its first occurrence, which hides a source whose pieces all first occur in
+still earlier documents. Both the source and its copy are then *patchworks*, stretches with a large
+share of repeated words that no one passage explains. So further seeds are made from the matches
+themselves:
 
 * the seeds of patchworks once more, to be matched among patchworks only;
-* each run of *seams* between pieces, which finds the first document with those pieces in that order;
+* each run of *seams* between pieces, which finds the first document with them in that order;
 * every passage's length of shared words, which finds all verbatim repeats.
 
 Each of those is again matched to one occurrence, so a document's leads are bounded by its length.
@@ -41,7 +43,7 @@ _CELL_WORDS = 64
 
 
 class Lead(NamedTuple):
-    """The words to align. ``shift`` is how much later in its excerpt the source has a shared word."""
+    """The words to align. A shared word comes ``shift`` later in the source's excerpt."""
 
     doc_id: int
     source_id: int
@@ -86,6 +88,17 @@ class _Ranges:
         return np.array(self._reaches)[before] >= starts + length
 
 
+def joined_ranges(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """The ranges in order, with those that overlap or touch as one."""
+    joined: list[list[int]] = []
+    for start, end in sorted(ranges):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    return joined
+
+
 def first_findings(search: PassageSearch, matches: Seeds) -> pa.Table:
     """One row for a batch: its proven passages, its leads, and its further seeds."""
     findings = _Findings(search, matches)
@@ -160,17 +173,18 @@ class _Findings:
         for source_id, block in pieces:
             by_source[source_id].append(block)
         chains = [
-            (source_id, chain, search.proven_by(chain))
+            (source_id, chain)
             for source_id, blocks in by_source.items()
             for chain in best_chains(blocks, search.gap_cost)
         ]
-        passages = [(doc_id, source_id, *own) for source_id, _, proven in chains for own in proven]
-        cut = _Ranges(ranges := [passage[2:4] for passage in passages])
+        passages = [(doc_id, n, *own) for n, chain in chains for own in search.proven_by(chain)]
+        cut = _Ranges(joined_ranges(ranges := [passage[2:4] for passage in passages]))
         self._passages += passages
         leads = []
-        for source_id, (first, *more), proven in chains:
-            if proven or not cut.hold(first.start, [first, *more][-1].end):
-                lead = self._lead(doc_id, source_id, [first, *more])
+        for source_id, chain in chains:
+            first, *more = chain
+            if not cut.hold(max(first.start - 1, 0), chain[-1].end + 1):
+                lead = self._lead(doc_id, source_id, chain)
                 if more or not hinting_at or first.length >= search.seed_words + search.least_seeds:
                     leads.append(lead)
                 else:
@@ -179,7 +193,9 @@ class _Findings:
         self._leads += _merged(leads)
         return ranges
 
-    def name_surroundings(self, names: np.ndarray, repeated: np.ndarray, is_first: np.ndarray) -> None:
+    def name_surroundings(
+        self, names: np.ndarray, repeated: np.ndarray, is_first: np.ndarray
+    ) -> None:
         """List the ``repeated`` seeds around each hint, and all around where a hint could point."""
         search, places = self._search, self.places
         reach = search.min_words + search.max_edits + search.least_seeds
@@ -241,21 +257,22 @@ class _Patchwork:
         """The position, role and key of each run of seams that is shorter than a passage.
 
         A seam is named by its two sources and the jump between their diagonals, which edits inside
-        the pieces leave as it is. A single seam also gets a looser name, a stricter one, and one for
-        each way in which its two sides are long enough to make a passage between them.
+        the pieces leave as it is. A single seam also gets a looser name, a stricter one, and one
+        for each way in which its two sides are long enough to make a passage between them.
         """
         search, blocks = self._search, [piece.block for piece in self._pieces]
         names = list(map(self._name, range(len(blocks) - 1 if self._seams else 0)))
         # The other seams are mere edits within what one source gives.
-        joints = [n for n, (a, b, jump) in enumerate(names) if a != b or abs(jump) > search.max_edits]
+        slack = search.max_edits
+        joints = [n for n, (one, two, jump) in enumerate(names) if one != two or abs(jump) > slack]
         ends, wanted = [-1, *joints, len(blocks) - 1], set(self._seams)
         for number, seam in enumerate(joints):
             if seam not in wanted:
                 continue
             name, one, two = names[seam], blocks[seam], blocks[seam + 1]
             before = min(two.start - blocks[ends[number] + 1].start, search.min_words)
-            lacking = search.min_words - search.max_edits - (blocks[ends[number + 2]].end - two.start)
-            runs = [(name, n, n) for n in range(0, before + 1, search.max_edits or 1) if n >= lacking]
+            lacking = search.min_words - slack - (blocks[ends[number + 2]].end - two.start)
+            runs = [(name, n, n) for n in range(0, before + 1, slack or 1) if n >= lacking]
             runs += [(name[:2], name[2] // _EXCERPT_STEP), (name, one.source_end), name]
             for later in joints[number + 1 : number + search.min_words]:
                 if blocks[later].end <= two.start + search.min_words:
@@ -288,7 +305,8 @@ def _long_seeds(
     for offset in *range(0, last, search.seed_words), last:
         keys = keys * GOLDEN + names[at + offset]
         asks &= matches.key[at + offset] != matches.doc_id[at]
-    return Seeds.of(matches.doc_id[at], matches.position[at], OFFERS | TAGGED | ASKS * asks, mix(keys))
+    roles = OFFERS | TAGGED | ASKS * asks
+    return Seeds.of(matches.doc_id[at], matches.position[at], roles, mix(keys))
 
 
 def _merged(leads: Iterable[Lead]) -> list[Lead]:
@@ -296,9 +314,10 @@ def _merged(leads: Iterable[Lead]) -> list[Lead]:
     merged: list[Lead] = []
     for lead in sorted(leads):
         last = merged[-1] if merged and merged[-1].source_id == lead.source_id else None
-        if last and lead.start < last.end and last.source_start <= lead.source_start < last.source_end:
-            ends = {"end": max(last.end, lead.end), "source_end": max(last.source_end, lead.source_end)}
-            merged[-1] = last._replace(**ends)
+        overlaps = last and lead.start < last.end
+        if overlaps and last.source_start <= lead.source_start < last.source_end:
+            end, source_end = max(last.end, lead.end), max(last.source_end, lead.source_end)
+            merged[-1] = last._replace(end=end, source_end=source_end)
         else:
             merged.append(lead)
     return merged

@@ -59,9 +59,10 @@ class PassageSearch(Likeness):
             leads = batch.drop_columns(["excerpt", "source_excerpt"]).filter(hopeful)
             # A lead lacks the seeds that first occur in a third document, so all are matched anew.
             blocks = _equal_blocks(words, source, leads["shift"].to_numpy(), self.seed_words)
+            rows = zip(leads.to_pylist(), words.rows(), source.rows())
             found = [
                 passage
-                for row, (lead, *sides) in enumerate(zip(leads.to_pylist(), words.rows(), source.rows()))
+                for row, (lead, *sides) in enumerate(rows)
                 if row in blocks
                 for passage in self._align(lead, *map(memoryview, sides), blocks[row])
             ]
@@ -88,14 +89,16 @@ class PassageSearch(Likeness):
 
 
 def excerpts(batches: Batches) -> Batches:
-    """A row for each of a document's ``wishes``, with the words from ``low`` to ``high`` of its text."""
+    """A row for each of a document's ``wishes``, with its words from ``low`` to ``high``."""
     for batch in slices(batches):
-        text, wishes = utf8(batch["text"]), pa.RecordBatch.from_struct_array(batch["wishes"].flatten())
+        text = utf8(batch["text"])
+        wishes = pa.RecordBatch.from_struct_array(batch["wishes"].flatten())
         starts, ends = word_spans(text)
         rows, bounds = batch["wishes"].value_parent_indices(), np.searchsorted(starts, text.bounds)
         rows = rows.to_numpy() - rows[0].as_py()
         low, high = (
-            np.minimum(bounds[rows] + wishes[name].to_numpy(), bounds[rows + 1]) for name in ("low", "high")
+            np.minimum(bounds[rows] + wishes[name].to_numpy(), bounds[rows + 1])
+            for name in ("low", "high")
         )
         data = text.values.tobytes()
         cut = [data[start:end] for start, end in zip(starts[low].tolist(), ends[high - 1].tolist())]
@@ -120,7 +123,8 @@ def _shared_word_pairs(words: Flat, source: Flat) -> np.ndarray:
     row_bits = np.uint64((1 << n_rows.bit_length()) - 1)
 
     def pairs(side: Flat) -> np.ndarray:
-        return np.sort(ngram_hashes(side.values, 2) & ~row_bits | side.row_numbers()[:-1].view("u8"))
+        rows = side.row_numbers()[:-1].view(np.uint64)
+        return np.sort(ngram_hashes(side.values, 2) & ~row_bits | rows)
 
     own, known = pairs(words), np.append(pairs(source), ~np.uint64(0))
     shared = own[known[np.searchsorted(known, own)] == own]
@@ -140,7 +144,8 @@ def _equal_blocks(words: Flat, source: Flat, shifts: np.ndarray, n: int) -> dict
 
     known = np.sort(np.append(keyed(*_ngrams(source, n)), [-1 << 61, 3 << 61]))
     hashes, rows, at = _ngrams(words, n)
-    expected = (at - words.bounds[rows] + shifts[rows] + source.bounds[rows]).clip(0, len(source.values))
+    offsets = shifts + (source.bounds - words.bounds)[:-1]
+    expected = (at + offsets[rows]).clip(0, len(source.values))
     wanted = keyed(hashes, rows, expected)
     after = np.searchsorted(known, wanted)
     back, ahead = known[after - 1] - wanted, known[after] - wanted
@@ -151,4 +156,5 @@ def _equal_blocks(words: Flat, source: Flat, shifts: np.ndarray, n: int) -> dict
     firsts, lengths = merge_seeds(rows, at, places, n)
     columns = rows, at - words.bounds[rows], places - source.bounds[rows]
     listed = zip(*(column[firsts].tolist() for column in columns), lengths.tolist())
-    return {row: [Block(*own[1:]) for own in group] for row, group in groupby(listed, itemgetter(0))}
+    by_row = groupby(listed, itemgetter(0))
+    return {row: [Block(*own[1:]) for own in group] for row, group in by_row}

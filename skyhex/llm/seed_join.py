@@ -25,7 +25,7 @@ from skyhex.llm.arrays import bounds_of, run_starts, slices
 OFFERS, ASKS, TAGGED = 1, 2, 4
 _FOLLOWS = 8
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _CROWD = 8
 
 
@@ -60,12 +60,14 @@ class Seeds(NamedTuple):
     def pack(self, bounds: np.ndarray) -> pa.Array:
         """A value for the occurrences between consecutive bounds.
 
-        It lists all first bytes of a column, then all second bytes and so on, which compresses well.
+        It lists all first bytes of a column, then all second bytes and so on, which compresses
+        well.
         """
         planes = np.empty((_PLANES[-1], len(self.key)), np.uint8)
-        for column, low in zip(self, _PLANES):
-            planes[low : low + column.itemsize] = column.view(np.uint8).reshape(-1, column.itemsize).T
-        return pa.array([planes[:, low:high].tobytes() for low, high in pairwise(bounds)], pa.binary())
+        for column, (low, high) in zip(self, pairwise(_PLANES)):
+            planes[low:high] = column.view(np.uint8).reshape(-1, high - low).T
+        parts = [planes[:, low:high].tobytes() for low, high in pairwise(bounds)]
+        return pa.array(parts, pa.binary())
 
     def take(self, which: np.ndarray) -> Self:
         return self._make(column[which] for column in self)
@@ -158,8 +160,10 @@ def _with_firsts(seeds: Seeds, least: int) -> tuple[np.ndarray, np.ndarray]:
 
     Occurrences that offer come first. Followers no longer have a seed, and are passed over.
     """
-    order = np.argsort(seeds.key)
-    order = order[~seeds.has(_FOLLOWS)[order]]
+    # Counting by the low bits rules out most seeds, which then need no sorting.
+    slots = seeds.key & (1 << len(seeds.key).bit_length()) - 1
+    hopeful = np.flatnonzero((np.bincount(slots) >= least)[slots] & ~seeds.has(_FOLLOWS))
+    order = hopeful[np.argsort(seeds.key[hopeful])]
     starts = np.flatnonzero(run_starts(seeds.key[order]))
     sizes = np.diff(starts, append=len(order))
     at, sizes = order[np.repeat(sizes >= least, sizes)], sizes[sizes >= least]

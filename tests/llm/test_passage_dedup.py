@@ -166,7 +166,8 @@ def words_in_passages(copy: list[str], source: list[str]) -> set[int]:
     for length in range(2, 126):
         alive = (starts + length <= len(copy)) & (costs.min(axis=1) <= 25)
         starts, costs = starts[alive], costs[alive]
-        costs, same = np.minimum.accumulate(costs - columns, 1) + columns, equal[starts + length - 1]
+        costs = np.minimum.accumulate(costs - columns, 1) + columns
+        same = equal[starts + length - 1]
         if length >= 50:
             for start in starts[(same & (5 * costs[:, :-1] <= length)).any(axis=1)]:
                 found.update(range(start, start + length))
