@@ -79,12 +79,12 @@ def cluster_vectors(
     seed: int = 2,
     block_width: int = 2,
 ) -> DataFrame:
-    """Lloyd's algorithm on the ``embedding`` of each ``vec_id``, with the same result on any cluster.
+    """Lloyd's algorithm on the ``embedding`` of each ``vec_id``, in exact arithmetic.
 
     A component ``x`` counts as the integer ``floor(scale * x)``. The centroids start as the vectors
-    whose ``<seed>:<vec_id>`` has the smallest SHA-256. Each round assigns every vector to its nearest
-    centroid, the lower number on a tie, and moves each centroid that has vectors to their floored
-    mean. Then the vectors are assigned once more.
+    whose ``<seed>:<vec_id>`` has the smallest SHA-256. Each round assigns every vector to its
+    nearest centroid, the lower number on a tie, and moves each centroid that has vectors to their
+    floored mean. Then the vectors are assigned once more.
 
     Returns ``vec_id``, ``cluster``, the squared ``distance``, its sums ``cluster_inertia`` and
     ``inertia``, the ``centroid`` and its ``centroid_sha256``.

@@ -22,7 +22,7 @@ def mine_collocations(
     top: int = 2000,
     **counting: int,
 ) -> DataFrame:
-    """Each language's ``top`` phrases of 2 to ``max_words`` words, by how tightly they hold together.
+    """Each language's ``top`` phrases of 2 to ``max_words`` words, the most tightly bound first.
 
     A phrase occurs ``a`` times, at least ``min_count``, among the ``n`` words of its language. Cut
     in two, its parts occur ``l`` and ``r`` times, which gives the ``score`` a² / (l r) in whole

@@ -1,9 +1,9 @@
 """Exact counts of all frequent phrases, by dynamic itemset counting (Brin et al., 1997).
 
-The corpus is cut into shards, which are scanned in a cycle; the scan of one shard is a *stop*. Words
-are counted from the first stop. A longer phrase becomes active once the two phrases that it has
-without its first or last word have both reached the threshold, and is counted for exactly one cycle
-from there. So phrases of all lengths are counted side by side, and most long ones never are.
+The corpus is cut into shards, which are scanned in a cycle; the scan of one shard is a *stop*.
+Words are counted from the first stop. A longer phrase becomes active once the two phrases that it
+has without its first or last word have both reached the threshold, and is counted for exactly one
+cycle from there. So phrases of all lengths are counted side by side, and most long ones never are.
 
 Tasks learn what is active from a table of fixed size, which holds for each hash *slot* the stop
 after which a phrase in that slot first reached the threshold. A shared slot can only make a phrase

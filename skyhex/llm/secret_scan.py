@@ -69,7 +69,8 @@ RULES = (
         "private_key_start",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[\w-]++: [\w,-]++)*+"
         r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)++"
-        r"(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?![^\r\n\\]))?+(?!(?:\s|\\[rn])*+-----END [A-Z ]*+-----)",
+        r"(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?![^\r\n\\]))?+"
+        r"(?!(?:\s|\\[rn])*+-----END [A-Z ]*+-----)",
     ),
     SecretRule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),

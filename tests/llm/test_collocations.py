@@ -49,10 +49,11 @@ def brute_force(rows: list[tuple], max_words: int, min_count: int, top: int) ->
     candidates = {key: n for key, n in counts.items() if len(key[1]) > 1 and n >= min_count}
     for (lang, words), a in candidates.items():
         phrase = " ".join(words)
-        longer = (n for (own, more), n in candidates.items() if own == lang and more != words
-                  if f" {phrase} " in f" {' '.join(more)} ")
+        others = ((" ".join(key[1]), n) for key, n in candidates.items() if key[0] == lang)
+        longer = (n for other, n in others if other != phrase and f" {phrase} " in f" {other} ")
         if all(100 * n < 50 * a for n in longer):
-            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            halves = ((words[:k], words[k:]) for k in range(1, len(words)))
+            cuts = [(counts[lang, head], counts[lang, rest]) for head, rest in halves]
             scores = [10**6 * a * a // (left * right) for left, right in cuts]
             parts = cuts[scores.index(min(scores))]
             row = phrase, a, *parts, counts[lang, ()], min(scores)

@@ -141,7 +141,8 @@ def test_a_key_that_is_cut_off_is_masked_as_far_as_it_goes(spark):
 def test_the_index_loses_no_base_secret_of_the_sample(spark, sample_dir):
     documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
     assignment = r"(?i)(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)"
-    plain = {"assign": (assignment, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
+    plain = {"assign": (assignment, 6), "access": ("(AKIA[A-Z0-9]+)", 20)}
+    plain["hex"] = "([0-9a-f]+)", 24
     expected = {
         (doc_id, kind, *match.span(1))
         for doc_id, row in by_id(documents).items()
@@ -149,5 +150,6 @@ def test_the_index_loses_no_base_secret_of_the_sample(spark, sample_dir):
         for match in re.finditer(pattern, row["text"] or "", re.ASCII)
         if len(match[1]) >= least
     }
-    found = {(n, *span) for n, row in by_id(find_secrets(documents)).items() for span in spans_of(row)}
+    scanned = by_id(find_secrets(documents))
+    found = {(n, *span) for n, row in scanned.items() for span in spans_of(row)}
     assert {own for own in found if own[1] in plain} == expected != set()
