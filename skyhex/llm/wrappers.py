@@ -34,10 +34,13 @@ class Wrapper:
     def __init__(self, tree: str | None, slots: Iterable[dict] | None = None) -> None:
         self._tree = Tree.from_lists(json.loads(tree)) if tree else Tree("")
         self._slots = {own["slot"]: Slot(**own) for own in slots or ()}
+        self._last_layout, self._last_alignment = None, {}
 
     def align(self, layout: Tree) -> dict[int, int]:
-        """The slot of each node of a layout that has one."""
-        return aligned_nodes(layout, self._tree)
+        """The slot of each node of a layout that has one. Most pages repeat the last layout."""
+        if layout != self._last_layout:
+            self._last_layout, self._last_alignment = layout, aligned_nodes(layout, self._tree)
+        return self._last_alignment
 
     def main_text(self, page: Page) -> str:
         """The varying blocks of the article and its title, a line each."""
