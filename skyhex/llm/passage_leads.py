@@ -182,7 +182,7 @@ class _Findings:
         self._passages += passages
         leads = []
         for source_id, chain in chains:
-            first, *more = chain
+            first, more = chain[0], len(by_source[source_id]) > 1
             if not cut.hold(max(first.start - 1, 0), chain[-1].end + 1):
                 lead = self._lead(doc_id, source_id, chain)
                 if more or not hinting_at or first.length >= search.seed_words + search.least_seeds:

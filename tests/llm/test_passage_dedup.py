@@ -233,3 +233,10 @@ def test_a_seed_that_crowds_a_batch_sends_one_occurrence_to_its_bucket():
     batch = pa.record_batch({"doc_id": range(1000), "text": ["the very same words"] * 1000})
     (dealt,) = seed_join._deal(PassageSearch().seeds, "text", 50, [batch])
     assert np.count_nonzero(seed_join.Seeds.unpack(dealt).key) == 1
+
+
+def test_a_stretch_that_repeats_two_words_makes_few_leads(spark):
+    texts = [" ".join(fresh(30) + ["la", "di"] * 300 + fresh(30)) for _ in range(11)]
+    with Scratch(spark) as scratch:
+        findings = passage_dedup._findings(corpus(spark, texts), PassageSearch(), scratch)
+        assert 10 <= passage_dedup._leads(findings, PassageSearch()).count() <= 30
