@@ -179,7 +179,7 @@ class _Findings:
         ]
         passages = [(doc_id, n, *own) for n, chain in chains for own in search.proven_by(chain)]
         cut = _Ranges(joined_ranges(ranges := [passage[2:4] for passage in passages]))
-        self._passages += passages
+        self._passages += _covering(passages)
         leads = []
         for source_id, chain in chains:
             first, more = chain[0], len(by_source[source_id]) > 1
@@ -309,6 +309,18 @@ def _long_seeds(
     return Seeds.of(matches.doc_id[at], matches.position[at], roles, mix(keys))
 
 
+def _covering(passages: list[tuple]) -> list[tuple]:
+    """The fewest of a document's passages that hold all the words of the others."""
+    start, end = itemgetter(2), itemgetter(3)
+    kept: list[tuple] = []
+    for passage in sorted(passages, key=lambda own: (start(own), -end(own))):
+        if not kept or end(passage) > end(kept[-1]):
+            if len(kept) > 1 and start(passage) <= end(kept[-2]):
+                kept.pop()
+            kept.append(passage)
+    return kept
+
+
 def _merged(leads: Iterable[Lead]) -> list[Lead]:
     """Join the leads of a pair that overlap in both texts, so that no words are aligned twice."""
     merged: list[Lead] = []

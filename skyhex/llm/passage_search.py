@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -81,8 +81,10 @@ class PassageSearch(Likeness):
     ) -> Iterator[dict]:
         is_cut = bytearray(len(words))
         offsets = [lead["start"]] * 2 + [lead["source_start"]] * 2 + [0]
-        for chain in best_chains(blocks, self.gap_cost):
-            if 0 in is_cut[chain[0].start : chain[-1].end]:
+        # Chains far from any cut word go first. In a repetitive text they cover the rest.
+        for margin, chain in product((self.min_words, 0), best_chains(blocks, self.gap_cost)):
+            around = is_cut[max(chain[0].start - margin, 0) : chain[-1].end + margin]
+            if (1 not in around) if margin else (0 in around):
                 for found in self.align(words, source, chain):
                     is_cut[found.start : found.end] = b"\1" * (found.end - found.start)
                     yield lead | dict(zip(found._fields, map(sum, zip(found, offsets))))

@@ -239,4 +239,5 @@ def test_a_stretch_that_repeats_two_words_makes_few_leads(spark):
     texts = [" ".join(fresh(30) + ["la", "di"] * 300 + fresh(30)) for _ in range(11)]
     with Scratch(spark) as scratch:
         findings = passage_dedup._findings(corpus(spark, texts), PassageSearch(), scratch)
-        assert 10 <= passage_dedup._leads(findings, PassageSearch()).count() <= 30
+        # Per copy: the whole stretch in either join, and the two ends of what is proven.
+        assert 10 <= passage_dedup._leads(findings, PassageSearch()).count() <= 10 * 4
