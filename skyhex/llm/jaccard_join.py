@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from skyhex.llm.arrays import Flat, bounds_of, list_array, slices
 from skyhex.llm.components import connected_components
 from skyhex.llm.corpus import documents_of, join_by_id, keep_documents
+from skyhex.llm.link_counts import LinkCounter
 from skyhex.llm.set_trie import SetTrie
-from skyhex.llm.shingles import count_shingles, rarest_first, shingle_sets
+from skyhex.llm.shingles import count_shingles, rarest_first, shingle_sets, unpacked
 from skyhex.llm.staging import Scratch, stage
 
 # In a tile, a set weighs its size plus this much, which also bounds the number of small sets.
@@ -58,8 +59,8 @@ def near_copy_components(
     everywhere in :mod:`skyhex.llm`.
 
     ``count_links`` adds ``n_links``, the exact number of other documents that each is linked with,
-    copies included. No pair leaves a task for that, but all different sets of a component have to
-    meet, which is quadratic in their number. Deduplication can do without it.
+    copies included. No pair leaves a task for that; :mod:`skyhex.llm.link_counts` tells what it
+    costs. Deduplication can do without it.
 
     Neither ``tile_weight``, roughly the shingles in a task's tree, nor ``counter_bits``, the size
     of the broadcast order (two bytes per counter), affects the result.
@@ -94,7 +95,8 @@ def near_copy_components(
                 parents = connected_components(parents.union(links(tiles)), scratch)
         labelled = _with_component(classes, "first_id", parents)
         if count_links:
-            labelled = _with_link_counts(scratch.stage(labelled), sets, join, tile_weight, scratch)
+            counter = LinkCounter(sets, join.threshold, tile_weight, scratch)
+            labelled = _with_link_counts(scratch.stage(labelled), members, join, counter, scratch)
         return stage(labelled.drop("first_id"))
 
 
@@ -138,24 +140,15 @@ class _TreeJoin:
         """Link each node of a tile to the smallest one that it can reach within the tile."""
         nodes = tile["node"].to_numpy()
         parents = nodes.copy()
-        for one, others in self._similar_rows(tile):
+        for one, others in self.similar_rows(tile):
             joined = np.append(parents[others], parents[one])
             if joined.min() != joined.max():
                 parents[np.isin(parents, joined)] = joined.min()
         return pa.table({"node": nodes[nodes != parents], "parent": parents[nodes != parents]})
 
-    def link_counts(self, tile: pa.Table) -> pa.Table:
-        """For each set of a tile, the documents that it is linked with in the part that it meets."""
-        own, met, copies = (tile[name].to_numpy() for name in ("own", "met", "copies"))
-        counts = np.zeros(len(tile), np.int64)
-        for one, others in self._similar_rows(tile):
-            partners = others[own[others] == met[one]]
-            counts[one] += copies[partners].sum()
-            counts[partners] += copies[one]
-        return pa.table({"first_id": tile["doc_id"], "n_links": counts}).filter(counts > 0)
-
-    def _similar_rows(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        sets = [np.frombuffer(packed, np.int64) for packed in tile["shingles"].to_pylist()]
+    def similar_rows(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        """Rows of a tile with other rows that are similar to them, each pair once."""
+        sets = unpacked(tile["shingles"])
         sizes = np.array([len(shingles) for shingles in sets])
         return SetTrie(self._paths(sets), sizes).similar_sets(self.threshold)
 
@@ -243,24 +236,14 @@ def _remaining_tiles(members: DataFrame, tile_weight: int, scratch: Scratch) ->
 
 
 def _with_link_counts(
-    labelled: DataFrame, sets: DataFrame, join: _TreeJoin, tile_weight: int, scratch: Scratch
+    labelled: DataFrame, members: DataFrame, join: _TreeJoin, counter: LinkCounter, scratch: Scratch
 ) -> DataFrame:
-    """Add ``n_links``. Cells overlap, so here each component is tiled, and a pair meets once."""
-    classes = labelled.where("n_shingles > 0").groupBy("first_id", "component_id", "n_shingles")
-    classes = scratch.stage(classes.count().toDF("doc_id", "owner", "n_shingles", "copies"))
-    weight = F.sum(F.col("n_shingles") + _WEIGHT_OF_A_SET)
-    sized = classes.groupBy("owner").agg(
-        F.ceil(weight / tile_weight).alias("parts"), F.count("*").alias("n")
-    )
-    parts = F.col("parts")
-    dealt = classes.join(scratch.stage(sized.where("n > 1")), "owner").select(
-        "*", _part(parts).alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("met")
-    )
-    tile = {"low": F.least("own", "met"), "high": F.greatest("own", "met")}
-    tiles = dealt.join(sets, "doc_id").withColumns(tile).groupBy("owner", *tile)
-    to_others = tiles.applyInArrow(lambda own: join.link_counts(own), "first_id long, n_links long")
-    to_copies = classes.where("copies > 1").select("doc_id", F.col("copies") - 1)
-    totals = to_others.union(to_copies).groupBy("first_id").agg(F.sum("n_links").alias("n_links"))
+    """Add ``n_links``, which is counted once for all documents with the same set."""
+    weight = F.col("n_shingles") + _WEIGHT_OF_A_SET
+    classes = labelled.where("n_shingles > 0").groupBy("first_id", "component_id", weight).count()
+    classes = scratch.stage(classes.toDF("doc_id", "component_id", "weight", "copies"))
+    cells = members.select("doc_id", F.col("owner").alias("cell"))
+    totals = counter.count(classes, cells, join.similar_rows).toDF("first_id", "n_links")
     return labelled.join(scratch.stage(totals), "first_id", "left").fillna(0, "n_links")
 
 

@@ -27,6 +27,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def unpacked(sets: pa.ChunkedArray) -> list[np.ndarray]:
+    """The sets of a column in which each travels as the bytes of its hashes."""
+    return [np.frombuffer(packed, np.int64) for packed in sets.to_pylist()]
+
+
 def count_shingles(documents: DataFrame, width: int, counter_bits: int) -> np.ndarray:
     """Count every shingle of every document in one of ``2 ** counter_bits`` shared counters.
 
