@@ -19,6 +19,9 @@ import numpy as np
 from skyhex.llm.arrays import Flat
 from skyhex.llm.piece_lattice import WORD_END, Lattice
 
+# A word that goes on after so many pieces is finished in one pass over all its remaining bytes.
+_PIECES_ONE_BY_ONE = 32
+
 
 class Sample(NamedTuple):
     edges: np.ndarray
@@ -79,10 +82,13 @@ class GumbelSearch:
     def _completion(self, paths: _Paths, draw: Flat) -> np.ndarray:
         """Random edges to the end of the current word, then the draw's edges for later words."""
         lattice, edges, node = self._lattice, [], paths.node
-        while node != WORD_END:
+        while node != WORD_END and len(edges) < _PIECES_ONE_BY_ONE:
             choices = range(lattice.first_edge[node], lattice.first_edge[node + 1])
             edges.append(max(choices, key=lambda e: self._gumbel(lattice.log_probability.item(e))))
             node = lattice.target[edges[-1]]
+        if node != WORD_END:
+            seed = np.uint64(self._random.getrandbits(64))
+            edges = np.append(edges, lattice.finish_word(node, seed))
         later = draw.values[draw.bounds[paths.word] : draw.bounds[self._end]]
         return np.concatenate([np.array(edges, np.int32), later])
 

@@ -1,5 +1,6 @@
 """A SentencePiece vocabulary, and the lattice of all ways to cut a batch of texts into it."""
 
+import math
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,9 @@ from skyhex.llm.arrays import GOLDEN, Flat, binary_array, bounds_of, mix, run_st
 WORD_END = 0
 
 _CERTAIN = 1 << 32
+# Words are worked through side by side, a step at a time. When no more than so many are still
+# unfinished, a step is too small for that to pay, and the rest gets a linear pass of its own.
+_FEW_TO_SUM, _FEW_TO_DRAW = 8, 64
 
 
 class Vocabulary:
@@ -83,6 +87,7 @@ class Lattice:
         node_at[places] = np.arange(1, len(letters) + 1)
         self.roots = node_at[bounds[:-1]][words.indices.to_numpy()]
         node_at[bounds] = WORD_END
+        self._node_at, self._places, self._word_bounds = node_at, places.astype(np.int32), bounds
 
         counts, self.length, self.piece = _edges(vocabulary, letters, places, left[places])
         self.first_edge = np.concatenate([[0], bounds_of(counts)])
@@ -99,28 +104,51 @@ class Lattice:
         at, node = self._word_starts[:-1], self.roots
         origins = seeds - self._text_starts[:-1].view(np.uint64)
         origin = np.repeat(origins, np.diff(self.text_words))
-        while len(node):
-            luck = (mix((origin + at.view(np.uint64)) * GOLDEN) >> np.uint64(32)).astype(np.uint32)
-            edge = self.first_edge.take(node)
-            unsettled = np.flatnonzero(luck > self._last_luck.take(edge))
-            while len(unsettled):
-                edge[unsettled] += 1
-                beyond = luck.take(unsettled) > self._last_luck.take(edge.take(unsettled))
-                unsettled = unsettled[beyond]
+        while len(node) > _FEW_TO_DRAW:
+            edge = self._choose(node, origin + at.view(np.uint64))
             taken[at] = edge
             node = self.target.take(edge)
             going = np.flatnonzero(node != WORD_END)
             at = at.take(going) + self.length.take(edge.take(going))
             node, origin = node.take(going), origin.take(going)
+        for start, first, seed in zip(at, node, origin + at.view(np.uint64)):
+            rest = self.finish_word(first, seed)
+            taken[start : start + len(rest)] = rest
         edges = taken.take(np.flatnonzero(taken >= 0))
         ends = np.flatnonzero(self.target.take(edges) == WORD_END) + 1
         return Flat(edges, np.concatenate([[0], ends]))
 
+    def finish_word(self, node: int, seed: np.uint64) -> np.ndarray:
+        """Random edges from a node to its word's end: all bytes choose at once, then some count."""
+        place = self._places[node - 1]
+        end = self._word_bounds[np.searchsorted(self._word_bounds, place, "right")]
+        nodes = np.append(node, self._node_at[place + 1 : end])
+        edges = self._choose(nodes, seed + np.arange(len(nodes), dtype=np.uint64))
+        lengths, visited, at = memoryview(self.length.take(edges)), bytearray(len(nodes)), 0
+        while at < len(visited):
+            visited[at] = True
+            at += lengths[at]
+        return edges[np.frombuffer(visited, bool)]
+
+    def _choose(self, nodes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """One edge out of each node, by its probability."""
+        luck = (mix(seeds * GOLDEN) >> np.uint64(32)).astype(np.uint32)
+        edge = self.first_edge.take(nodes)
+        unsettled = np.flatnonzero(luck > self._last_luck.take(edge))
+        while len(unsettled):
+            edge[unsettled] += 1
+            beyond = luck.take(unsettled) > self._last_luck.take(edge.take(unsettled))
+            unsettled = unsettled[beyond]
+        return edge
+
     def _normalize(self, levels: np.ndarray, counts: np.ndarray) -> None:
         """The backward pass: sum over all paths from each node, nearest to a word's end first."""
         first, weight = self.first_edge, self.log_probability
         total = np.zeros(len(counts) + 1)
-        for low, high in pairwise([*levels.tolist(), len(total)]):
+        for low, high in pairwise(memoryview(np.append(levels, len(total)))):
+            if high - low <= _FEW_TO_SUM:
+                self._sum_one_by_one(low, total)
+                break
             edges = slice(first[low], first[high])
             weight[edges] += total[self.target[edges]]
             total[low:high] = np.logaddexp.reduceat(weight[edges], first[low:high] - first[low])
@@ -132,6 +160,20 @@ class Lattice:
         own[first[2:] - 1] = _CERTAIN
         self._last_luck = np.clip(own - 1, 0, _CERTAIN - 1).astype(np.uint32)
 
+    def _sum_one_by_one(self, start: int, totals: np.ndarray) -> None:
+        """The backward pass from a node on, adding up in the order and manner of ``logaddexp``."""
+        arrays = self.first_edge, self.target, self.log_probability, totals
+        first, target, weight, total = map(memoryview, arrays)
+        for node, (low, high) in enumerate(pairwise(first[start:]), start):
+            summed = weight[low] + total[target[low]]
+            for edge in range(low + 1, high):
+                other = weight[edge] + total[target[edge]]
+                if other > summed:
+                    summed, other = other, summed
+                summed += math.log1p(math.exp(other - summed))
+            total[node] = summed
+        self.log_probability[first[start] :] += totals[self.target[first[start] :]]
+
 
 def _trie(pieces: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A table of the state after each state and byte, 0 for none, and the piece at each state."""

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from skyhex.llm import gumbel_search
 from skyhex.llm.arrays import mix
 from skyhex.llm.gumbel_search import GumbelSearch
 from skyhex.llm.piece_lattice import Lattice, Vocabulary
@@ -63,7 +64,12 @@ def test_asking_for_more_than_there_are_gives_each_segmentation_once(library, vo
         assert log_inclusion == 0
 
 
-def test_draws_are_without_replacement_and_their_weights_unbiased(library, vocabulary):
+@pytest.mark.parametrize("as_long_words", [False, True])
+def test_draws_are_without_replacement_and_their_weights_unbiased(
+    library, vocabulary, monkeypatch, as_long_words
+):
+    if as_long_words:
+        monkeypatch.setattr(gumbel_search, "_PIECES_ONE_BY_ONE", 0)
     truth, trials = all_segmentations(library, vocabulary, "in a"), 12_000
     first, second, weights = Counter(), Counter(), Counter()
     for found in searches(vocabulary, "in a", 3, trials):
@@ -78,6 +84,24 @@ def test_draws_are_without_replacement_and_their_weights_unbiased(library, vocab
         assert weights[ids] == pytest.approx(chance, abs=0.015)
 
 
+@pytest.mark.parametrize("word", ["x" * 900, "".join(prose(Random(2), 200).split()), "漢字é" * 90])
+def test_a_long_word_is_drawn_alike_alone_and_among_many(vocabulary, word):
+    def first_path(texts):
+        lattice = Lattice(vocabulary, pa.array(texts), ALPHA)
+        edges = next(lattice.draw(mix(np.arange(1, len(texts) + 1, dtype=np.uint64))).rows())
+        return lattice.piece[edges].tolist(), lattice.log_probability[edges].tolist()
+
+    assert first_path([word]) == first_path([word, *(f"{n}{word}" for n in range(100))])
+
+
+def test_a_text_without_spaces_takes_few_steps(library, vocabulary, monkeypatch):
+    text, steps, choose = "".join(prose(Random(3), 20_000).split()), [], Lattice._choose
+    monkeypatch.setattr(Lattice, "_choose", lambda *given: steps.append(1) or choose(*given))
+    [found] = searches(vocabulary, text, 3, 1)
+    assert len({ids for ids, _, _ in found}) == 3 and len(steps) <= 6
+    assert all(library.decode(list(ids)) == text for ids, _, _ in found)
+
+
 def test_samples_are_distinct_and_decode_to_the_text(spark, piece_file, library):
     sampled = sample_segmentations(corpus(spark, TEXTS), piece_file, samples=4)
     spellings = defaultdict(set)
