@@ -57,7 +57,9 @@ def group_copies(
     totals = open_runs.groupBy("open_content").agg(
         pick("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
     )
-    joined_up = open_runs.drop("keep_id", "group_size").join(stage(totals), "open_content")
+    # Whole texts can be far larger in memory than in their files, so they are never broadcast.
+    totals = stage(totals).hint("merge")
+    joined_up = open_runs.drop("keep_id", "group_size").join(totals, "open_content")
     return (
         runs.where(F.col("open_content").isNull())
         .unionByName(joined_up)
