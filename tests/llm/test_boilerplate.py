@@ -1,8 +1,11 @@
+from collections import defaultdict
+from random import Random
+
 import pytest
 
 from skyhex.llm.boilerplate import remove_boilerplate
 from skyhex.session import small_frame
-from tests.llm.texts import by_id
+from tests.llm.texts import ODD_TEXTS, by_id
 
 COLUMNS = "doc_id long, text string, host string"
 
@@ -38,3 +41,35 @@ def test_the_threshold_is_exact_even_with_coarse_sketches(spark, sketch_bits):
     documents = small_frame(spark, rows, COLUMNS).repartition(5)
     found = by_id(remove_boilerplate(documents, "host", min_sites=120, sketch_bits=sketch_bits))
     assert [found[site]["text"] for site in range(300)] == [lines(site, 120) for site in range(300)]
+
+
+def cleaned_by_hand(rows, min_sites):
+    sites = defaultdict(set)
+    for _, text, site in rows:
+        for line in (text or "").encode().split(b"\n"):
+            if line.strip() and site is not None:
+                sites[line.strip()].add(site)
+    for doc_id, text, _ in rows:
+        lines = dict(enumerate((text or "").encode().split(b"\n")))
+        removed = [n for n, line in lines.items() if len(sites[line.strip()]) >= min_sites]
+        kept = b"\n".join(line for n, line in lines.items() if n not in removed)
+        yield doc_id, [len(lines), len(removed), removed, kept.decode()]
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("min_sites", [1, 5, 20])
+def test_a_random_crawl_is_cleaned_as_by_sets_of_sites(spark, min_sites):
+    random = Random(min_sites)
+
+    def line():
+        before, after = random.choices(["", "", " ", "\t", "\r", "\N{NO-BREAK SPACE}"], k=2)
+        return before + random.choice(["", f"line {int(random.paretovariate(0.5))}"]) + after
+
+    texts = ["\n".join(line() for _ in range(random.randrange(15))) for _ in range(400)]
+    hosts = [None, "", *["busy"] * 20, *(f"site{n}" for n in range(40))]
+    rows = [(n, text, random.choice(hosts)) for n, text in enumerate(texts + ODD_TEXTS * 6)]
+    documents = small_frame(spark, rows, COLUMNS).repartition(5)
+    found = by_id(remove_boilerplate(documents, "host", min_sites=min_sites))
+    names = "n_lines", "n_removed", "removed_lines", "text"
+    cleaned = {doc_id: [row[name] for name in names] for doc_id, row in found.items()}
+    assert cleaned == dict(cleaned_by_hand(rows, min_sites))

@@ -5,6 +5,7 @@ import pytest
 
 from skyhex.llm.quality_ranking import classify_quality, fit_bradley_terry, rank_documents
 from skyhex.session import small_frame
+from tests.llm.test_text_features import features_by_hand
 from tests.llm.texts import ODD_TEXTS, by_id, corpus, junk, prose
 
 _RANDOM = Random(1)
@@ -58,3 +59,29 @@ def test_preferences_need_no_labels(spark):
     found = by_id(rank_documents(corpus(spark, texts), preferences))
     unseen = range(1, 60, 2)
     assert np.corrcoef(unseen, [found[n]["strength"] for n in unseen])[0, 1] < -0.9
+
+
+def test_strengths_are_those_at_which_the_pairwise_loss_is_least(spark):
+    random, texts = Random(3), [text or "" for text in [*TEXTS[:40], *ODD_TEXTS]]
+    pairs = [tuple(random.sample(range(40), 2)) for _ in range(300)]
+    preferences = small_frame(spark, pairs, "winner_id long, loser_id long")
+    found = by_id(rank_documents(corpus(spark, texts), preferences))
+    strengths = np.array([found[n]["strength"] for n in range(len(texts))])
+
+    features = np.array([features_by_hand(text) for text in texts])
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    # The loss curves by at most a quarter, so steps scaled by that fixed bound always descend.
+    bound = differences.T @ differences / (4 * len(pairs)) + 1e-5 * np.eye(features.shape[1])
+    scale, weights = np.linalg.inv(bound), np.zeros(features.shape[1])
+    for _ in range(500):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        weights += scale @ (upsets @ differences / len(pairs) - 1e-5 * weights)
+    assert strengths == pytest.approx(features @ weights, abs=0.01)
+
+
+def test_the_documents_that_fail_are_the_weakest(spark):
+    given = labels(spark, enumerate(QUALITY[:100]))
+    found = by_id(classify_quality(corpus(spark, TEXTS), given, drop_share=0.25))
+    ranked = sorted(found.values(), key=lambda row: row["strength"])
+    assert [row["predicted"] for row in ranked] == [0] * 100 + [1] * 300
+    assert [row["score"] for row in ranked] == sorted(row["score"] for row in ranked)

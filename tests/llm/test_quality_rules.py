@@ -2,6 +2,7 @@ import re
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
 from skyhex.llm.quality_rules import RULES, Rule, fit_label_model, judge_quality
@@ -92,3 +93,46 @@ def test_base_test_at_its_bounds(spark):
     found = by_id(judge_quality(corpus(spark, texts)))
     assert [found[doc_id]["base_failed"] for doc_id in range(4)] == [True, False, False, True]
     assert not found[0]["kept"] and not found[3]["kept"]
+
+
+def posteriors_by_hand(votes):
+    """Expectation-maximisation on a matrix of all votes, with products instead of log odds."""
+    accepts, rejects = (np.array([[v == sign for v in own] for own in votes]) for sign in "+-")
+    share, on_good, on_bad = 0.8, 0.99, 0.3
+    for _ in range(201):
+        raised = np.maximum(on_good / (1 - on_bad), 1) ** accepts
+        lowered = np.minimum((1 - on_good) / on_bad, 1) ** rejects
+        odds = share / (1 - share) * (raised * lowered).prod(axis=1)
+        good, bad = odds / (1 + odds), 1 / (1 + odds)
+        share = (good.sum() + 8) / (len(votes) + 10)
+        on_good = (good @ accepts + 9.9) / (good @ (accepts | rejects) + 10)
+        on_bad = (bad @ rejects + 3) / (bad @ (accepts | rejects) + 10)
+    return good
+
+
+def test_votes_and_posteriors_equal_those_worked_out_per_document(spark):
+    rules = [
+        Rule("length", "n_words >= 100", "n_words < 50"),
+        Rule("symbols", "n_symbols = 0", "2 * n_symbols > n_words"),
+        Rule("capitals", "9 * n_capitals < n_letters", "2 * n_capitals > n_letters"),
+        Rule("repeats", "n_words > 0", "2 * n_repeat_words > n_words"),
+    ]
+
+    def votes_by_hand(n):
+        conditions = [
+            (n["n_words"] >= 100, n["n_words"] < 50),
+            (n["n_symbols"] == 0, 2 * n["n_symbols"] > n["n_words"]),
+            (9 * n["n_capitals"] < n["n_letters"], 2 * n["n_capitals"] > n["n_letters"]),
+            (n["n_words"] > 0, 2 * n["n_repeat_words"] > n["n_words"]),
+        ]
+        return "".join("-" if no else "+" if yes else "." for yes, no in conditions)
+
+    random = Random(6)
+    texts = [prose(random, random.randint(20, 200)) for _ in range(150)]
+    texts += [*(junk(random, kind) for kind in range(50)), *ODD_TEXTS]
+    votes = [votes_by_hand(counted_by_hand(text)) for text in texts]
+    found = by_id(judge_quality(corpus(spark, texts), rules))
+    for doc_id, (own, good) in enumerate(zip(votes, posteriors_by_hand(votes))):
+        assert found[doc_id]["votes"] == own
+        assert found[doc_id]["probability"] == pytest.approx(good, abs=1e-4)
+        assert found[doc_id]["kept"] == (good >= 0.5 and "-" not in own[0] + own[3])
