@@ -3,16 +3,21 @@
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from skyhex.curation.states import snapshots_since
+from skyhex.functions import clock
 from skyhex.jobs.outcome import Outcome, report
 from skyhex.session import small_frame
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.files import Files
 from skyhex.sources.layouts import ByKey, ByPosition, ByProviderTime, Copy
 from skyhex.sources.versions import Version
-from skyhex.sources.warehouse import Warehouse
+from skyhex.sources.warehouse import Warehouse, hours_of
 from skyhex.tables import (
     CITY_DOCS,
     HITS,
@@ -70,6 +75,22 @@ def open_lookup(warehouse: Warehouse, name: str) -> Copy:
     return _copy(warehouse, name, progress)
 
 
+def recent_snapshots(warehouse: Warehouse, start: datetime) -> DataFrame:
+    """The stored tile snapshots that the provider took at or after ``start``.
+
+    The table's folders go by the collector's clock, which does not bound the provider's. If there
+    is a copy by provider time, it and the writes since its update tell which folders to open. The
+    rows come from the table, so they are right however old the copy is.
+    """
+    stored, name = warehouse[TILE_SNAPSHOTS], "snapshots_by_time"
+    progress, hours = _Progress(**_record(warehouse, name).properties), None
+    if progress.copied_version is not None:
+        copied = _copy(warehouse, name, progress).between(int(clock.as_utc(start).timestamp()))
+        later = stored.written_between(progress.copied_version + 1, stored.version().number)
+        hours = hours_of(snapshots_since(copied.unionByName(later), start), TILE_SNAPSHOTS.time)
+    return snapshots_since(stored.read(hours=hours), start).where(clock.is_epoch_second("epoch_s"))
+
+
 def obsolete_copies(warehouse: Warehouse) -> list[str]:
     """The folders of the copies that have since been built anew."""
     return [

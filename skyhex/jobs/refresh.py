@@ -19,6 +19,7 @@ from skyhex.curation.hits import weather_as_of, with_payload
 from skyhex.curation.weather import observations
 from skyhex.functions import clock
 from skyhex.jobs import cities, exports, grids, hits, maintenance, traffic, weather
+from skyhex.jobs.lookups import recent_snapshots
 from skyhex.jobs.outcome import Outcome, log, report
 from skyhex.operators.grids import Grid
 from skyhex.operators.keyed import with_presence
@@ -32,7 +33,6 @@ from skyhex.tables import (
     HITS,
     LANDED,
     STATES,
-    TILE_SNAPSHOTS,
     WEATHER_CURRENT,
     WEATHER_HISTORY,
     WEATHER_RAW,
@@ -125,7 +125,7 @@ def live_traffic_refresh(
 
     steps: Steps = {
         "load_recent_states": lambda: traffic.load_recent_states(
-            warehouse, warehouse[TILE_SNAPSHOTS].read(), now, settings
+            warehouse, recent_snapshots(warehouse, now - settings.snapshot_window), now, settings
         ),
         "refresh_active_weather": lambda: weather.refresh_active_weather(
             warehouse, responses, now, settings

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,14 @@ from skyhex.cli import main
 from skyhex.curation.weather import newest_documents
 from skyhex.functions.geo import Box
 from skyhex.functions.z_order import z_value
-from skyhex.jobs.lookups import LOOKUPS, obsolete_copies, open_lookup, update_lookups
-from skyhex.plans.folder import read_table, working_copy
+from skyhex.jobs.lookups import (
+    LOOKUPS,
+    obsolete_copies,
+    open_lookup,
+    recent_snapshots,
+    update_lookups,
+)
+from skyhex.plans.folder import NOW, read_table, working_copy
 from skyhex.sources.layouts import ByKey, ByPosition, ByProviderTime
 from skyhex.sources.parquet import no_rows
 from tests.compare import assert_same_rows, values
@@ -97,6 +104,33 @@ def test_other_hours_of_the_snapshots_stay_unopened(spark, frame, tmp_path):
     assert replace(copy, folder=str(tmp_path / "none")).between(0).collect() == []
 
 
+def test_recent_snapshots_are_right_with_any_copy_and_skip_old_folders(warehouse, frame, tmp_path):
+    stored, second = warehouse[t.TILE_SNAPSHOTS], int(NOW.timestamp())
+    last_week, slow_clock = NOW - timedelta(days=7), NOW - timedelta(days=2)
+
+    def append(*rows: tuple) -> None:
+        named = [dict(zip(("snapshot_id", "epoch_s", "fetched_at"), row)) for row in rows]
+        stored.append(frame(t.TILE_SNAPSHOTS, *named))
+
+    def found() -> list[int]:
+        return sorted(n for (n,) in values(recent_snapshots(warehouse, NOW), "snapshot_id"))
+
+    append((1, second - 1, NOW), (2, second, NOW), (3, second, slow_clock), (4, second, None))
+    append((5, second - 7 * 86_400, last_week), (6, None, NOW), (7, 10**15, NOW))
+    assert found() == [2, 3, 4]
+
+    update_lookups(warehouse, names=["snapshots_by_time"])
+    [old] = tmp_path.glob(f"**/dt={last_week:%Y-%m-%d}/*.parquet")
+    old.write_text("Spoilt on purpose, so that opening it fails.")
+    assert found() == [2, 3, 4]
+
+    append((8, second + 9, NOW - timedelta(days=3)))
+    assert found() == [2, 3, 4, 8]
+    assert recent_snapshots(warehouse, NOW + timedelta(days=1)).isEmpty()
+    stored.overwrite(frame(t.TILE_SNAPSHOTS, {"snapshot_id": 9, "epoch_s": second}))
+    assert found() == [9]
+
+
 def test_copies_follow_their_table(warehouse, frame, capsys):
     stored, name = warehouse[t.HITS], "hits_by_aircraft"
 
