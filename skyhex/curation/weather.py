@@ -13,7 +13,7 @@ from skyhex.functions.payload import (
     to_metres_per_second,
     with_payload_fields,
 )
-from skyhex.operators.keyed import first_per_key, lookup, present_in, with_presence
+from skyhex.operators.keyed import first_per_key, lookup, with_presence
 from skyhex.tables import WEATHER_HISTORY
 
 # The verdicts on raw rows that someone should look into.
@@ -53,8 +53,13 @@ def typed_observations(raw: DataFrame) -> DataFrame:
 
 
 def latest_documents(raw: DataFrame, cells: DataFrame) -> DataFrame:
-    """The newest raw row of each ``cell`` in ``cells``. A row without a time is the oldest."""
-    return newest_documents(present_in(raw.where(F.col("cell").isNotNull()), cells, "cell"))
+    """The newest raw row of each ``cell`` in ``cells``. A row without a time is the oldest.
+
+    Each task sends on one row per cell at most, and the two sides meet in the partitions in which
+    they were reduced. Spark would move a semi join ahead of that, and shuffle every payload for it.
+    """
+    wanted = cells.select("cell").distinct().hint("merge")
+    return newest_documents(raw).join(wanted, "cell").select(*raw.columns)
 
 
 def newest_documents(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.analytics.monitoring import provider_usage_daily
+from skyhex.curation.weather import latest_documents
 from skyhex.operators.keyed import lookup, present_in
 from skyhex.plans import catalog
 from skyhex.plans.folder import read_table
@@ -118,3 +119,10 @@ def test_the_usage_audit_has_one_plan_for_any_budget(cluster_like, sample_dir):
         return re.sub(r"\d+", "", plan)
 
     assert shape(900) == shape(100_000)
+
+
+def test_latest_documents_are_picked_before_their_only_shuffle(cluster_like, sample_dir):
+    raw, hits = (read_table(cluster_like, sample_dir, table) for table in (WEATHER_RAW, HITS))
+    plan = physical_plan(latest_documents(raw, hits))
+    assert plan.count("Exchange") == 2
+    assert re.search(r"Exchange hashpartitioning\(cell.*\n.*WindowGroupLimit.*Partial", plan)
