@@ -67,6 +67,13 @@ class Run:
             return read_json_slices(spark, f"{self.landed_dir}/{table.name}")
         return read_table(spark, self.landed_dir, table)
 
+    def recent_snapshots(self) -> DataFrame:
+        """The landed tile snapshots; of a warehouse, only the folders that hold recent ones."""
+        landed = Warehouse(self.warehouse.spark, self.landed_dir)
+        if landed[tables.TILE_SNAPSHOTS].exists():
+            return lookups.recent_snapshots(landed, self.now - self.settings.snapshot_window)
+        return self.landed(tables.TILE_SNAPSHOTS)
+
     def arriving(self, table: tables.Table) -> Source:
         """The files that land for a table or, in a warehouse, the rows that are committed to it."""
         spark = self.warehouse.spark
@@ -114,11 +121,14 @@ JOBS: dict[str, Callable[[Run], Outcome]] = {
     "collect_tile_snapshots": lambda r: traffic.collect_tile_snapshots(
         r.warehouse, r.landed(tables.STATES), r.landed(tables.TILES), r.now
     ),
+    "collect_tile_chunks": lambda r: traffic.collect_tile_chunks(
+        r.warehouse, r.landed(tables.STATES), r.landed(tables.TILES), r.now, r.settings
+    ),
     "load_snapshot_documents": lambda r: traffic.load_snapshot_documents(
         r.warehouse, read_documents(r.warehouse.spark, f"{r.landed_dir}/snapshot_documents")
     ),
     "load_recent_states": lambda r: traffic.load_recent_states(
-        r.warehouse, r.landed(tables.TILE_SNAPSHOTS), r.now, r.settings
+        r.warehouse, r.recent_snapshots(), r.now, r.settings
     ),
     "backfill_states": lambda r: traffic.backfill_states(
         r.warehouse, r.landed(tables.TILE_SNAPSHOTS)

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyhex.functions import clock
@@ -12,10 +12,12 @@ from skyhex.functions.grid import with_cell
 from skyhex.functions.values import clean_callsign, decimal_number
 from skyhex.functions.vectors import read_vector, slot, state_as_vector
 from skyhex.operators.grids import EQUAL_AREA, Grid
-from skyhex.operators.keyed import first_per_key, present_in, top_per_key
+from skyhex.operators.keyed import first_per_key, lookup, present_in, top_per_key
 from skyhex.operators.spatial import assign_tiles
 from skyhex.tables import STATE_VALUES, STATES
 
+_SNAPSHOT = ["tile_id", "epoch_s"]
+
 
 def list_length() -> Column:
     """The length of a snapshot's ``states``; 0 for a null list."""
@@ -175,11 +177,42 @@ def pack_tile_snapshots(states: DataFrame, tiles: DataFrame, now: datetime) -> D
 
     Repeats are removed first, so a list is only as long as the tile had aircraft in that second.
     """
-    second = clock.slice_number("ts", timedelta(seconds=1)).alias("epoch_s")
-    entry = F.struct("icao24", "ts", state_as_vector().alias("vector"))
-    return (
-        assign_tiles(distinct_states(states), tiles)
-        .groupBy("tile_id", second)
-        .agg(F.sort_array(F.collect_list(entry))["vector"].alias("states"))
-        .withColumn("fetched_at", clock.instant(now))
+    return _packed(_tile_entries(states, tiles), _SNAPSHOT, now)
+
+
+def pack_tile_chunks(
+    states: DataFrame, tiles: DataFrame, now: datetime, max_aircraft: int
+) -> DataFrame:
+    """Like :func:`pack_tile_snapshots`, in rows of at most ``max_aircraft``, each with a ``chunk``.
+
+    A crowded snapshot is dealt by aircraft to parts that are half full on average, so no task ever
+    holds all of it. A part that overflows all the same is cut in order. An aircraft lies in one
+    chunk, and so the chunks read back as the whole snapshot does. Their numbers may have gaps; a
+    snapshot of no more than ``max_aircraft`` states is chunk 0.
+    """
+    if max_aircraft < 1:
+        raise ValueError("A chunk must have room for an aircraft.")
+    entries, size, n_parts = _tile_entries(states, tiles), F.col("count"), F.col("n_parts")
+    crowded = entries.groupBy(_SNAPSHOT).count().where(size > max_aircraft)
+    splits = crowded.select(*_SNAPSHOT, F.ceil(2 * size / max_aircraft).alias("n_parts"))
+
+    in_part = Window.partitionBy(*_SNAPSHOT, "part").orderBy("entry.icao24")
+    overflows = F.floor((F.dense_rank().over(in_part) - 1) / max_aircraft)
+    dealt = (
+        lookup(entries, splits, _SNAPSHOT)
+        .fillna({"n_parts": 1})
+        .withColumn("part", F.pmod(F.xxhash64("entry.icao24"), n_parts))
+        .withColumn("chunk", F.col("part") + n_parts * overflows)
     )
+    return _packed(dealt, [*_SNAPSHOT, "part", "chunk"], now).drop("part")
+
+
+def _tile_entries(states: DataFrame, tiles: DataFrame) -> DataFrame:
+    second = clock.slice_number("ts", timedelta(seconds=1)).alias("epoch_s")
+    entry = F.struct("icao24", "ts", state_as_vector().alias("vector")).alias("entry")
+    return assign_tiles(distinct_states(states), tiles).select("tile_id", second, entry)
+
+
+def _packed(entries: DataFrame, key: list[str], now: datetime) -> DataFrame:
+    vectors = F.sort_array(F.collect_list("entry"))["vector"].alias("states")
+    return entries.groupBy(key).agg(vectors).withColumn("fetched_at", clock.instant(now))

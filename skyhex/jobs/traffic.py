@@ -21,6 +21,12 @@ MALFORMED_DOCUMENTS = Table(
     {"file_name": "string", "text": "string"},
     key=("file_name", "text"),
 )
+TILE_CHUNKS = replace(
+    TILE_SNAPSHOTS,
+    name="tile_snapshot_chunks",
+    columns=TILE_SNAPSHOTS.pick(*TILE_SNAPSHOTS.columns) | {"chunk": "bigint"},
+    key=(*TILE_SNAPSHOTS.key, "chunk"),
+)
 REBUILT_STATES = replace(
     STATES,
     name="rebuilt_states",
@@ -42,6 +48,25 @@ def collect_tile_snapshots(
     return report("collect_tile_snapshots", collected, written=written)
 
 
+def collect_tile_chunks(
+    warehouse: Warehouse,
+    traffic: DataFrame,
+    tiles: DataFrame,
+    now: datetime,
+    settings: Settings = DEFAULTS,
+) -> Outcome:
+    """Store the snapshots of ``traffic`` in ``tile_snapshot_chunks``, as rows of a bounded size.
+
+    States load from the chunks as they do from snapshots. A snapshot that is stored already stays
+    as it is, however it was cut. The outcome holds the chunks fetched ``now``, as read back.
+    """
+    stored = warehouse[TILE_CHUNKS]
+    chunks = states.pack_tile_chunks(traffic, tiles, now, settings.aircraft_per_chunk)
+    written = stored.append_absent(chunks, TILE_SNAPSHOTS.key, since=now)
+    collected = stored.read(since=now).where(F.col("fetched_at") == clock.instant(now))
+    return report("collect_tile_chunks", collected, written=written)
+
+
 def load_snapshot_documents(warehouse: Warehouse, documents: DataFrame) -> Outcome:
     """Append the provider's own JSON documents to the raw snapshots, under new ids.
 

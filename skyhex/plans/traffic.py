@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhex.analytics import flights, monitoring, sketches
@@ -24,13 +24,21 @@ def collect_tile_snapshots(spark: SparkSession, data_dir: str, *, now: datetime
     """Cut the states into raw snapshots by tile and second; the aircraft in each of them."""
     traffic, tiles = read_tables(spark, data_dir, STATES, TILES)
     collected = jobs.collect_tile_snapshots(working_copy(spark, data_dir), traffic, tiles, now)
-    return collected.rows.select(
-        "tile_id",
-        "epoch_s",
-        "fetched_at",
+    return collected.rows.select("tile_id", "epoch_s", "fetched_at", *_snapshot_contents())
+
+
+def collect_tile_chunks(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Cut the states into snapshot chunks of a bounded size; the aircraft in each of them."""
+    traffic, tiles = read_tables(spark, data_dir, STATES, TILES)
+    collected = jobs.collect_tile_chunks(working_copy(spark, data_dir), traffic, tiles, now)
+    return collected.rows.select("tile_id", "epoch_s", "chunk", "fetched_at", *_snapshot_contents())
+
+
+def _snapshot_contents() -> list[Column]:
+    return [
         states.list_length().cast("bigint").alias("n_states"),
         F.transform("states", lambda vector: slot(vector, "icao24")).alias("aircraft"),
-    )
+    ]
 
 
 def flatten_state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

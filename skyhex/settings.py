@@ -14,6 +14,7 @@ class Settings:
     # Traffic
     snapshot_window: timedelta = timedelta(minutes=20)
     snapshot_retention: timedelta = timedelta(days=7)
+    aircraft_per_chunk: int = 1000
     leg_gap: timedelta = timedelta(minutes=15)
 
     # Weather requests for the cells that have waited longest

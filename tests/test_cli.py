@@ -6,6 +6,7 @@ import pytest
 
 from skyhex import tables as t
 from skyhex.cli import DATABASE_URL_VARIABLE, JOBS, main
+from skyhex.jobs.lookups import update_lookups
 from skyhex.plans.folder import NOW
 from skyhex.sources.database import embedded_database
 from skyhex.sources.warehouse import Warehouse
@@ -47,6 +48,25 @@ def test_from_downloads_to_a_report(spark, tmp_path, capsys):
         main(["stream", "weather_mix", "--warehouse", warehouse])
 
 
+def test_loading_recent_states_opens_no_old_folder_of_a_warehouse(spark, frame, tmp_path, capsys):
+    folder = str(tmp_path / "warehouse")
+    main(["init", "--warehouse", folder])
+    warehouse, last_week = Warehouse(spark, folder), at(-7 * 24 * 60)
+    snapshots = [
+        {"epoch_s": int(time.timestamp()), "fetched_at": time, "states": [vector(name, "0", "0")]}
+        for name, time in (("old", last_week), ("new", at(-5)))
+    ]
+    warehouse[t.TILE_SNAPSHOTS].append(frame(t.TILE_SNAPSHOTS, *snapshots).drop("snapshot_id"))
+    update_lookups(warehouse, names=["snapshots_by_time"])
+    [old] = tmp_path.glob(f"**/dt={last_week:%Y-%m-%d}/*.parquet")
+    old.write_text("Spoilt on purpose, so that opening it fails.")
+
+    places = ["--warehouse", folder, "--landed", folder]
+    main(["job", "load_recent_states", *places, "--now", NOW.isoformat()])
+    assert json.loads(capsys.readouterr().out) == {"appended": 1}
+    assert values(warehouse[t.STATES].read(), "icao24") == [("new",)]
+
+
 @pytest.fixture
 def database_url(spark, monkeypatch) -> None:
     monkeypatch.setenv(DATABASE_URL_VARIABLE, embedded_database(spark).masked_url)
