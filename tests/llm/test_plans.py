@@ -62,9 +62,9 @@ def test_findings_list_all_spans_and_digest_the_base_ones(spark, tmp_path):
     # The credentials are made up for the test.
     documents = corpus(spark, [f"token={'ab' * 12} xoxb-{'x' * 10}"])
     documents.write.parquet(f"{tmp_path}/documents.parquet")
-    digest = hashlib.sha256(b"assign:6:30,hex:6:30").hexdigest()
+    digest = hashlib.sha256(b"assign:0:30,hex:6:30").hexdigest()
     assert values(plans.secret_findings(spark, str(tmp_path))) == [
-        (0, 1, 0, 1, digest, "assign:6:30,hex:6:30,slack:31:46")
+        (0, 1, 0, 1, digest, "assign:0:30,hex:6:30,slack:31:46")
     ]
 
 

@@ -1,9 +1,11 @@
 import re
+from hashlib import sha256
 from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skyhex.llm.plans import secret_findings
 from skyhex.llm.secret_scan import RULES, SecretRule, find_secrets, redact_secrets
 from skyhex.llm.staging import stage
 from skyhex.llm.trigram_index import build_index, search_index
@@ -153,3 +155,17 @@ def test_the_index_loses_no_base_secret_of_the_sample(spark, sample_dir):
     scanned = by_id(find_secrets(documents))
     found = {(n, *span) for n, row in scanned.items() for span in spans_of(row)}
     assert {own for own in found if own[1] in plain} == expected != set()
+
+
+def test_findings_give_the_whole_match_of_an_assignment(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = {
+        "😀 token=123456": "assign:2:14",
+        "password = 12345": "",
+        "Secret = '" + "ab" * 12 + "Z'": "assign:0:35,hex:10:34",
+    }
+    corpus(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(secret_findings(spark, str(tmp_path)))
+    for doc_id, spans in enumerate(cases.values()):
+        assert found[doc_id]["spans"] == spans
+        assert found[doc_id]["base_sha256"] == sha256(spans.encode()).hexdigest()
