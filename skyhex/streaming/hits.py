@@ -128,17 +128,16 @@ def stream_hits(
     def apply_joined(batch: MicroBatch, *batches: DataFrame) -> None:
         # A row is on time if all that it could meet is still in the state store.
         late, timely = _Sides(*batches[:2]).split_at(batch.horizon() + tolerance)
-        settle(late, timely, _Findings(*batches[2:]))
+        joined = batches[2]
+        settle(late, timely, _Findings(joined.dropna(subset="weather_ts"), beaten_states(joined)))
         warehouse[SEEN_WEATHER].append(timely.weather)
         warehouse[SEEN_STATES].append(timely.states)
 
     if isinstance(states, Followed) or isinstance(history, Followed):
         return start_stream(warehouse, "nearest_hits", [states, history], apply_followed, every)
     sides = narrowed(states, history)
-    pairs = candidate_hits(
-        *sides, tolerance=tolerance, lateness=lateness, n_salts=settings.stream_salts
-    )
-    streams = [*sides, pairs, beaten_states(sides.states, delay=lateness + tolerance)]
+    spread = {"n_salts": settings.stream_salts, "n_shards": settings.stream_shards}
+    streams = [*sides, candidate_hits(*sides, tolerance=tolerance, lateness=lateness, **spread)]
     return start_stateful_stream(warehouse, "nearest_hits", streams, apply_joined, every)
 
 

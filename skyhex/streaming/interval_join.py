@@ -1,24 +1,32 @@
-"""The stream-to-stream joins behind the nearest weather of arriving states.
+"""The stream-to-stream join behind the nearest weather of arriving states.
 
-A plain interval join pairs each state of a busy cell with every observation near it. Here an
-observation is first narrowed to the times at which no other of its Arrow batch is nearer. The
-nearest of all is also the nearest of its batch, so nothing is lost, and a state meets about one
-observation per batch. The join is keyed by cell, time slice and salt, which spreads a hub airport.
+A plain interval join compares each state of a busy cell with every observation near it, one read of
+the state store at a time. Here both sides are grouped by time slice, shard of cells and salt, which
+spreads a hub airport. A group's rows are one value in the state store, and a single sorted pass
+over them finds each state's nearest observation. Each state also goes, without its cell, to the
+shard of its aircraft, where it meets its rivals.
 """
 
 from collections.abc import Iterator
-from datetime import timedelta
-from functools import partial
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState
 
-from skyhex.functions.clock import interval, micros
+from skyhex.functions.clock import EPOCH, instant, micros
+from skyhex.settings import DEFAULTS
 from skyhex.streaming.stateful import watermarked
 
+_SLICE = timedelta(hours=2)
+_GROUP = ["slice", "shard", "salt"]
+# pandas can hold no time much later, so the watermark stops here.
+_LAST_EVENT_TIME = datetime(2262, 1, 1, tzinfo=UTC)
+
 
 def candidate_hits(
     states: DataFrame,
@@ -27,56 +35,117 @@ def candidate_hits(
     tolerance: timedelta,
     lateness: timedelta,
     n_salts: int,
+    n_shards: int = DEFAULTS.stream_shards,
 ) -> DataFrame:
-    """Each state with the observations of its cell that may be its nearest, as ``weather_ts``.
+    """Each state's id, key and cell with its nearest observation so far, made at ``weather_ts``.
 
-    A pair comes out in the batch that brings its later member. Rows leave the state store when the
-    newest time seen is ``lateness`` beyond their reach.
+    A pair comes out in the batch that brings its later member, and so does a row without weather
+    for each of the :func:`beaten_states`. A slice leaves the state store when the newest time seen
+    is ``lateness`` beyond its reach.
     """
-    delay, width = lateness + tolerance, 2 * max(micros(tolerance), 1)
-    asking = (
-        states.withColumn("at", F.unix_micros("ts"))
-        .withColumn("slice", F.expr(f"at div {width}"))
-        .withColumn("salt", F.pmod(F.hash("icao24", "ts"), F.lit(n_salts)))
+    reach, width = micros(tolerance), micros(_SLICE)
+    told = [name for name in observations.columns if name not in ("cell", "fetched_at")]
+    # Each side gives the other's id a value, as pandas would turn ids among nulls into floats.
+    asking = states.dropna(subset=["icao24", "ts"]).select(
+        *("state_id", "icao24", F.lit(0).alias("history_id"), F.lit(True).alias("asks")),
+        F.explode(F.array_distinct(F.array("cell", F.lit(None)))).alias("cell"),
+        F.unix_micros("ts").alias("at"),
+        F.expr(f"unix_micros(ts) div {width}").alias("slice"),
+        F.pmod(F.hash("icao24", "ts"), F.lit(n_salts)).alias("salt"),
     )
-    schema = StructType([*observations.schema, *StructType.fromDDL("since long, until long")])
+    served = F.expr(f"sequence((at - {reach}) div {width}, (at + {reach}) div {width})")
     serving = (
         observations.dropna(subset=["cell", "fetched_at"])
-        .mapInArrow(partial(_with_served_times, micros(tolerance)), schema)
-        .withColumn("slice", F.expr(f"explode(sequence(since div {width}, until div {width}))"))
+        .select("cell", *told, F.unix_micros("fetched_at").alias("at"))
+        .withColumns({"state_id": F.lit(0), "asks": F.lit(False)})
+        .withColumn("slice", F.explode(served))
         .withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
     )
-    asking = watermarked(asking, "ts", delay, "cell", "slice", "salt", "at")
-    serving = watermarked(serving, "fetched_at", delay, "cell", "slice", "salt", "since", "until")
-
-    # The narrower bounds imply the first two, from which Spark learns when a row can be forgotten.
-    reach = f"INTERVAL {interval(tolerance)}"
-    meets = F.expr(
-        f"ts >= fetched_at - {reach} AND ts <= fetched_at + {reach} AND at >= since AND at <= until"
-        " AND s.cell = w.cell AND s.slice = w.slice AND s.salt = w.salt"
+    shard = F.pmod(F.xxhash64(F.coalesce("cell", "icao24")), F.lit(n_shards))
+    rows = asking.unionByName(serving, allowMissingColumns=True).withColumn("shard", shard)
+    kept = rows.drop(*_GROUP)
+    held, paired = to_arrow_schema(kept.schema), kept.withColumn("weather_at", F.col("at")).schema
+
+    def table_of(arrived: pd.DataFrame) -> pa.Table:
+        return pa.table([pa.array(arrived[own.name], own.type) for own in held], names=held.names)
+
+    def meet(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        earlier = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+        known = pa.concat_tables([*earlier, *map(table_of, arrivals)]).combine_chunks()
+        _hold(state, known, until_ms=(int(key[0]) + 1) * width // 1000)
+        if news := _news(known, sum(map(len, earlier)), reach):
+            yield news.to_pandas(use_threads=False)
+
+    if rows.isStreaming:
+        first, last = instant(EPOCH), instant(_LAST_EVENT_TIME)
+        time = F.least(F.greatest(F.timestamp_micros("at"), first), last)
+        timed = watermarked(rows.withColumn("time", time), "time", lateness + tolerance, *_GROUP)
+        found = timed.groupBy(_GROUP).applyInPandasWithState(
+            meet, paired, "rows binary", "append", "EventTimeTimeout"
+        )
+    else:
+        found = rows.groupBy(_GROUP).applyInPandas(
+            lambda arrived: _news(table_of(arrived), 0, reach).to_pandas(), paired
+        )
+    return found.select(
+        *("state_id", "icao24", F.timestamp_micros("at").alias("ts"), "cell", *told),
+        F.when(~F.col("asks"), F.timestamp_micros("weather_at")).alias("weather_ts"),
     )
-    told = [f"w.{name}" for name in observations.columns if name != "cell"]
-    pairs = asking.alias("s").join(serving.alias("w"), meets)
-    chosen = pairs.select(*(f"s.{name}" for name in states.columns), *told)
-    return chosen.withColumnRenamed("fetched_at", "weather_ts")
-
-
-def beaten_states(states: DataFrame, *, delay: timedelta) -> DataFrame:
-    """The states that share their aircraft and time with one of a lower id, in any order."""
-    recent = watermarked(states.drop("cell"), "ts", delay, "icao24", "state_id")
-    loses = F.expr("s.icao24 = rival.icao24 AND s.ts = rival.ts AND s.state_id > rival.state_id")
-    return recent.alias("s").join(recent.alias("rival"), loses, "left_semi")
-
-
-def _with_served_times(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each observation the times, ``since`` to ``until``, up to halfway to its neighbours."""
-    for batch in filter(len, batches):
-        batch = batch.sort_by([(key, "ascending") for key in ("cell", "fetched_at", "history_id")])
-        cells = batch["cell"].dictionary_encode().indices.to_numpy()
-        times = batch["fetched_at"].cast(pa.int64()).to_numpy()
-        halves = np.where(np.diff(cells), reach, np.minimum((np.diff(times) + 1) // 2, reach))
-        since, until = times - np.append(reach, halves), times + np.append(halves, reach)
-        # Of those made at one instant, only the first and the last can be anyone's nearest.
-        differs = (np.diff(cells) != 0) | (np.diff(times) != 0)
-        served = batch.append_column("since", since).append_column("until", until)
-        yield served.filter(np.append(True, differs) | np.append(differs, True))
+
+
+def beaten_states(candidates: DataFrame) -> DataFrame:
+    """The states of :func:`candidate_hits` that share their aircraft and time with a lower id."""
+    return candidates.where(F.isnull("weather_ts")).select("state_id", "icao24", "ts")
+
+
+def _hold(state: GroupState, rows: pa.Table, until_ms: int) -> None:
+    """Keep a group's rows until the watermark passes a time."""
+    if until_ms > state.getCurrentWatermarkMs():
+        packed = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+        with pa.ipc.new_stream(packed, rows.schema, options=options) as writer:
+            writer.write_table(rows)
+        state.update((packed.getvalue().to_pybytes(),))
+        state.setTimeoutTimestamp(until_ms)
+    elif state.exists:
+        state.remove()
+
+
+def _news(rows: pa.Table, n_old: int, reach: int) -> pa.Table:
+    """Each state with its nearest observation or its winner, unless both are of the old rows."""
+    pairs = np.hstack([_with_nearest(rows, reach), _with_winners(rows)])
+    own, theirs = map(rows.take, pairs[:, pairs.max(axis=0) >= n_old])
+    columns = dict(zip(rows.column_names, theirs.columns)) | {"weather_at": theirs["at"]}
+    return pa.table(columns | {name: own[name] for name in ("state_id", "icao24", "at")})
+
+
+def _with_nearest(rows: pa.Table, reach: int) -> np.ndarray:
+    """The row numbers of the states that have an observation in reach, and of the nearest ones."""
+    cells = _numbered(rows["cell"])
+    times, asks, ids = (rows[name].to_numpy() for name in ("at", "asks", "history_id"))
+    # Of the observations of one instant, looking back finds the last and looking ahead the first.
+    order = np.lexsort((ids, asks, times, cells))
+    states, observed = order[asks[order]], np.append(order[~asks[order]], -1)
+    n_passed = np.cumsum(~asks[order])[asks[order]]
+    sides = observed[np.stack([n_passed - 1, n_passed])]
+    serves = (sides >= 0) & (cells[sides] == cells[states])
+    back, ahead = np.where(serves, abs(times[sides] - times[states]), reach + 1)
+    return np.stack([states, np.where(back <= ahead, *sides)])[:, np.minimum(back, ahead) <= reach]
+
+
+def _with_winners(rows: pa.Table) -> np.ndarray:
+    """The row numbers of the rivals that lose, and of those with the lowest id of their key."""
+    rivals = np.flatnonzero(rows["cell"].is_null().to_numpy())
+    times, ids = (rows[name].to_numpy() for name in ("at", "state_id"))
+    aircraft = _numbered(rows["icao24"])
+    order = rivals[np.lexsort((ids[rivals], times[rivals], aircraft[rivals]))]
+    opens = (np.diff(aircraft[order], prepend=-1) != 0) | (np.diff(times[order], prepend=0) != 0)
+    winners = order[opens][np.cumsum(opens) - 1]
+    return np.stack([order, winners])[:, ids[order] > ids[winners]]
+
+
+def _numbered(texts: pa.ChunkedArray) -> np.ndarray:
+    return texts.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()

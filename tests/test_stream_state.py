@@ -205,3 +205,22 @@ def test_a_leg_that_began_before_the_journals_horizon_still_takes_late_states(wa
     assert tidied.counts["forgotten"] == 1
     assert legs_with(-5, -195) == [(at(-900), 1), (at(-200), 22)]
     assert values(warehouse[too_old_for(traffic.SEEN_LEG_STATES)].read(), "ts") == [(at(-195),)]
+
+
+def test_a_state_meets_one_observation_however_they_are_spread_over_tasks(frame):
+    states = frame(t.STATES, *(state(n, f"a{n}", n / 5 - 40) for n in range(500)))
+    history = frame(t.WEATHER_HISTORY, *(observation(n, n // 3 / 2.5 - 20) for n in range(300)))
+    spans = {"tolerance": DEFAULTS.match_tolerance, "lateness": DEFAULTS.stream_lateness}
+    candidates = candidate_hits(states, history.repartition(10), **spans, n_salts=3)
+    pair = "state_id", "ts", "history_id", "weather_ts"
+    assert values(candidates, *pair) == values(nearest_weather(states, history), *pair)
+
+
+def test_rows_of_any_century_are_matched(spark, tmp_path):
+    feed = Feed(spark, tmp_path, hits.stream_hits, t.STATES, t.WEATHER_HISTORY)
+    past, future = -100 * 365 * DAY, 1000 * 365 * DAY
+    feed([state(1, "past", past), state(2, "future", future)], [observation(1, past)])
+    feed([], [observation(2, future)])
+    feed([state(3, "last", future + 1)], [])
+    found = values(feed.warehouse[hits.NEAREST_HITS].read(), "icao24", "history_id")
+    assert dict(found) == {"past": 1, "future": 2, "last": 2}
