@@ -52,4 +52,4 @@ def _move(warehouse: Warehouse, table: Table, grid: Grid) -> int:
         rows = rows.where(F.col("cell").isNotNull())
     if table is WEATHER_CURRENT:
         rows = newest_per_cell(rows)
-    return stored.rewrite(rows, grid=grid.name)
+    return stored.rewrite(rows, keep_flat=True, grid=grid.name)

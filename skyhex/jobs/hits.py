@@ -1,6 +1,7 @@
 """Pairing aircraft states with weather and storing the hits."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +43,13 @@ def join_hourly_hits(warehouse: Warehouse, now: datetime, settings: Settings = D
         matched=F.count("*"),
         appended=F.count_if("appended"),
     )
+    # Hits are written where they meet their payload, which so travels once and not once per hit.
+    with_payload = partial(hits.with_payload, history=history)
     if counts["matched"]:
-        warehouse.hourly_folders(HITS).append_absent(hits.with_payload(matched, history))
+        warehouse.hourly_folders(HITS).append_absent(with_payload(matched), gather=False)
     if counts["appended"]:
         new = matched.where("appended").drop("appended", "summary")
-        stored.append(new, completing=lambda numbered: hits.with_payload(numbered, history))
+        stored.append(new, completing=with_payload, gather=False)
     return report("join_hourly_hits", matched, **counts)
 
 

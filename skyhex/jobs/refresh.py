@@ -26,7 +26,7 @@ from skyhex.operators.keyed import with_presence
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.export_runs import run_id_of
 from skyhex.sources.files import Files
-from skyhex.sources.warehouse import Warehouse, hours_of
+from skyhex.sources.warehouse import Change, Warehouse, hours_of
 from skyhex.tables import (
     CITIES,
     CITY_DOCS,
@@ -158,16 +158,17 @@ def refresh_on_grid(
     """
     run_id = f"{grid.name}_{run_id_of(now)}"
 
-    def nearest_hits() -> DataFrame:
+    def with_weather(matches: DataFrame) -> DataFrame:
         history = warehouse[WEATHER_HISTORY].read(since=now - settings.history_window)
-        return with_payload(hits.join_hourly_hits(warehouse, now, settings).rows, history)
+        return matches if "weather" in matches.columns else with_payload(matches, history)
 
     joins = {
-        "join_hourly_hits": nearest_hits,
+        "join_hourly_hits": lambda: hits.join_hourly_hits(warehouse, now, settings).rows,
         "populate_latest_hits": lambda: hits.populate_latest_hits(
             warehouse, region_snapshots, now, settings
         ).rows,
     }
+    keep_hits = partial(_keep_hits, warehouse, run_id, completing=with_weather)
     steps: Steps = {
         "move_to_grid": lambda: grids.move_to_grid(warehouse, grid),
         "load_recent_states": lambda: traffic.load_recent_states(
@@ -176,7 +177,7 @@ def refresh_on_grid(
         "refresh_active_weather": lambda: weather.refresh_active_weather(
             warehouse, warehouse[WEATHER_RESPONSES].read(), now, settings
         ),
-        **{job: partial(_keep_hits, warehouse, run_id, job, join) for job, join in joins.items()},
+        **{job: partial(keep_hits, job, join) for job, join in joins.items()},
     }
     steps_run = _run_steps(warehouse, run_id, steps)
     found = (warehouse[_found_by(job)].read().select(F.lit(job).alias("job"), "*") for job in joins)
@@ -189,13 +190,16 @@ def _found_by(job: str) -> Table:
 
 
 def _keep_hits(
-    warehouse: Warehouse, run_id: str, job: str, join: Callable[[], DataFrame]
+    warehouse: Warehouse, run_id: str, job: str, join: Callable[[], DataFrame], completing: Change
 ) -> Outcome:
-    """Run a join and store its hits. Ids tell which existed, even if it has been stopped before."""
+    """Run a join and store its hits. Ids tell which existed, even if it has been stopped before.
+
+    ``completing`` adds the payloads last, which keeps them out of that search.
+    """
     last_id = _last_ids(warehouse, run_id, f"before_{job}", HITS)["hit_id"]
     found = join().drop("existed")
     earlier = warehouse[HITS].read(hours=hours_of(found, "ts")).where(F.col("hit_id") <= last_id)
-    flagged = with_presence(found, earlier, HITS.key, "existed")
+    flagged = completing(with_presence(found, earlier, HITS.key, "existed"))
     return Outcome(flagged, {"found": warehouse[_found_by(job)].overwrite(flagged)})
 
 

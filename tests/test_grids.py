@@ -2,6 +2,7 @@
 
 import math
 from importlib.resources import files
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,8 +19,9 @@ from skyhex.plans.hits import standard_neighbor_weather_join
 from skyhex.plans.plain_sql import with_shared_relations
 from skyhex.session import small_frame
 from tests.compare import assert_matches_sql, assert_same_rows, select, values
-from tests.rows import write_folder
+from tests.rows import at, numbered, payload, write_folder
 from tests.stops import Stopped, stop_before
+from tests.work import shuffled_by
 
 # The two joins after states are loaded and weather is fetched, over tables that have been rekeyed.
 CYCLE = """
@@ -137,3 +139,20 @@ def test_weather_is_borrowed_from_standard_neighbours(spark, sample_dir):
     pairs = set(values(borrowed, "cell", "weather_cell"))
     cells = small_frame(spark, {pair[:1] for pair in pairs}, "cell string")
     assert pairs and pairs <= set(values(with_h3_neighbours(cells, "cell", "neighbour")))
+
+
+def test_the_cycle_shuffles_no_payload_per_hit_nor_to_rekey_it(spark, tmp_path):
+    # The payload is made up for the test, of noise that does not compress.
+    bulky, n_rows = payload(notice=Random(1).randbytes(20_000).hex()), 200
+    place = {"cell": "hx6:0:860", "ts": at(-30), "fetched_at": at(-30)}
+    contents = {
+        t.STATES: numbered(t.STATES, (place | {"icao24": f"a{n}"} for n in range(n_rows))),
+        t.WEATHER_HISTORY: numbered(t.WEATHER_HISTORY, [place | {"weather": bulky}]),
+        t.WEATHER_RAW: numbered(t.WEATHER_RAW, [place | {"payload": bulky}] * n_rows),
+    }
+
+    def cycle() -> None:
+        found = operations.standard_hexagon_refresh(spark, write_folder(tmp_path, contents))
+        assert values(found, "weather") == [(bulky,)] * n_rows
+
+    assert shuffled_by(spark, cycle).n_bytes < n_rows * len(bulky) / 4

@@ -1,24 +1,47 @@
 """How much work Spark has done."""
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Shuffled(NamedTuple):
+    n_rows: int
+    n_bytes: int
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_read_and_written(spark: SparkSession, job_group: object) -> tuple[int, int]:
     """The totals over all stages of a group of finished jobs, such as a streaming query's run."""
+    stages = _stages_of(spark, job_group)
+    return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
+    """What all the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    written = [(s.shuffleWriteRecords(), s.shuffleWriteBytes()) for s in _stages_of(spark, group)]
+    return Shuffled(*map(sum, zip(*written)))
+
+
+def _stages_of(spark: SparkSession, job_group: object) -> list:
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(job_group)))
     # Spark soon forgets the stages that it skipped.
     numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
-    return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
+    return [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
 
 
 def rows_read_for(rows: DataFrame) -> int:
