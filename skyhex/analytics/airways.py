@@ -2,7 +2,7 @@
 
 Positions are measured along and across an airway's general direction. Every kilometre along it is a
 *station*, to which each passing flight gives its nearest report. The medians of those are the
-airway's profile. They are mergeable sketches, so a busy airway never gathers in one task.
+airway's profile. They are sketches, one per station, so a busy airway never gathers in one task.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from skyhex.curation.weather import observations
 from skyhex.functions import clock
 from skyhex.functions.geo import KM_PER_DEGREE, is_usable_position
 from skyhex.functions.grid import with_center
-from skyhex.functions.payload import is_wet
+from skyhex.functions.payload import is_wet, may_be_wet
 from skyhex.functions.values import is_finite
 from skyhex.operators.keyed import first_per_key, lookup, with_presence
 from skyhex.operators.spatial import within_distance
@@ -85,12 +85,37 @@ def _in_airway_frames(reports: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_to_stations(reports: DataFrame) -> DataFrame:
+    """Each flight's nearest report, the earliest of equals, for every ``station`` within reach.
+
+    A report can be that only up to halfway to the next one along the airway, on either side.
+    """
+    in_line = Window.partitionBy("flight_id").orderBy("along", "ts")
+    along, report = F.col("along"), F.struct("along", "ts")
+    own = F.round(along).cast("bigint")
+    first = F.greatest(own - _REACH_KM, F.floor((F.col("behind.along") + along) / 2))
+    last = F.least(own + _REACH_KM, F.ceil((along + F.col("ahead.along")) / 2))
+
+    def claim(of: Column) -> Column:
+        return F.struct(F.abs(of["along"] - F.col("station")).alias("miss"), of["ts"].alias("ts"))
+
+    def beats(side: str) -> Column:
+        return F.isnull(side) | (claim(report) < claim(F.col(side)))
+
+    return (
+        reports.withColumn("repeats", F.lag(along).over(in_line).eqNullSafe(along))
+        .where("NOT repeats")
+        .withColumns({"behind": F.lag(report).over(in_line), "ahead": F.lead(report).over(in_line)})
+        .withColumn("station", F.explode(F.sequence(first, last)))
+        .where(beats("behind") & beats("ahead"))
+        .select(*reports.columns, "station", claim(report)["miss"].alias("miss"))
+    )
+
+
 def _profiles(reports: DataFrame) -> DataFrame:
     """Per station, the ``usual`` measures and the ``slope`` of the course against the direction."""
-    own = F.round("along").cast("bigint")
-    offers = reports.withColumn("station", F.explode(F.sequence(own - _REACH_KM, own + _REACH_KM)))
-    offers = offers.withColumn("miss", F.abs(F.col("along") - F.col("station")))
-    nearest = first_per_key(offers, ["flight_id", "station"], "miss", "ts")
+    # A sketch per task and station would be larger than its rows, and slow to merge.
+    nearest = _nearest_to_stations(reports).repartition(*_STATION)
     medians = F.struct(*(F.percentile_approx(name, 0.5).alias(name) for name in _MEASURES))
     # The map bounds an airway's stations, whatever its traffic.
     around = Window.partitionBy("airway").orderBy("station").rangeBetween(-_SLOPE_KM, _SLOPE_KM)
@@ -145,7 +170,7 @@ def _near_precipitation(reports: DataFrame, history: DataFrame, limits: Limits)
     reach = limits.weather_time
     # A slice is shorter than a report's window, so its first and last time stand for all of it.
     wet = (
-        observations(history, "condition")
+        observations(history.where(may_be_wet("weather")), "condition")
         .where(is_wet("condition"))
         .groupBy("cell", clock.slice_number("fetched_at", reach).alias("slice"))
         .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))

@@ -2,19 +2,22 @@
 
 import math
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from skyhex.analytics.airways import FLAGS
+from skyhex.analytics.airways import FLAGS, _nearest_to_stations
 from skyhex.functions.geo import EARTH_RADIUS_KM
 from skyhex.functions.grid import with_center
-from skyhex.functions.payload import is_wet, with_payload_fields
+from skyhex.functions.payload import is_wet, may_be_wet, with_payload_fields
 from skyhex.plans.folder import read_table
 from skyhex.plans.studies import detect_weather_deviations
+from skyhex.session import small_frame
 from skyhex.tables import AREA_WEATHER
 from tests.compare import records, run_sql, values
+from tests.work import shuffled_by
 
 REPORTS = """
     SELECT flight_id, first(airway) OVER (PARTITION BY flight_id ORDER BY ts) AS airway,
@@ -79,3 +82,27 @@ def test_awkward_rows_give_each_flight_its_reports_and_four_flags(spark, awkward
     found = values(detect_weather_deviations(spark, awkward_dir))
     assert sorted(row[:3] for row in found) == sorted(zip(*counts.to_pydict().values()))
     assert all(None not in row and any(row[3:6]) >= row[6] for row in found)
+
+
+def test_stations_get_their_nearest_reports_from_one_shuffle_of_the_reports(spark):
+    random, expected = Random(1), {}
+    rows = [(ts % 10, ts, random.randrange(-400, 400) / 4 + 1000) for ts in range(400)]
+    for flight_id, ts, along in rows:
+        for station in range(int(along + 0.5) - 12, int(along + 0.5) + 13):
+            claim = abs(along - station), ts
+            expected[flight_id, station] = min(claim, expected.get((flight_id, station), claim))
+    nearest = _nearest_to_stations(small_frame(spark, rows, "flight_id int, ts int, along double"))
+
+    def compare() -> None:
+        found = values(nearest, "flight_id", "station", "miss", "ts")
+        assert sorted(found) == sorted((*key, *claim) for key, claim in expected.items())
+
+    assert shuffled_by(spark, compare).n_rows <= len(rows)
+
+
+def test_the_check_before_parsing_passes_every_wet_payload(spark):
+    conditions = "Drizzle", "Rain", "Snow", "Thunderstorm", r"R\u0061in", "Clear", "rain"
+    texts = [[f'{{"weather": [{{"main": "{condition}"}}]}}'] for condition in conditions]
+    parsed = with_payload_fields(small_frame(spark, texts, "weather string"), "condition")
+    judged = parsed.select(is_wet("condition").alias("wet"), may_be_wet("weather").alias("passes"))
+    assert sorted(values(judged)) == [(False, False)] * 2 + [(True, True)] * 5
