@@ -12,6 +12,7 @@ from skyhex.functions import clock
 from skyhex.operators.grids import EQUAL_AREA, Grid
 from skyhex.operators.keyed import first_per_key, lookup, with_presence
 from skyhex.operators.ranking import with_share
+from skyhex.session import checkpoint
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.tables import WEATHER_HISTORY
 
@@ -81,12 +82,17 @@ def neighbour_weather(
         "history_id", F.col("neighbour").alias("cell"), "fetched_at"
     )
     own = weather_as_of(observed.select(lent.columns), settings.match_tolerance)
-    adjacent = weather_as_of(lent, settings.match_tolerance)
+    answer = ["cell", "ts", "nearest.history_id"]
+    at_home = checkpoint(own.nearest(own.instants_of(states)).select(answer))
+
+    # Weather is lent only where and when a cell lacks its own, which gets rarer as history grows.
+    lacking = at_home.where(F.isnull("history_id")).drop("history_id")
+    wanted = weather_as_of(lent, settings.match_tolerance).within_reach_of(lacking)
+    next_door = weather_as_of(wanted, settings.match_tolerance).nearest(lacking).select(answer)
 
     sources = observations(history, "label").withColumnRenamed("cell", "weather_cell")
     matches = (
-        adjacent.nearest(own.nearest(own.instants_of(states), "own"), "adjacent")
-        .select("cell", "ts", F.coalesce("own", "adjacent")["history_id"].alias("history_id"))
+        at_home.union(next_door)
         .join(sources, "history_id")
         .withColumn("borrowed", F.col("weather_cell") != F.col("cell"))
     )
