@@ -1,7 +1,7 @@
 """Weather borrowed from adjacent cells."""
 
 from skyhex.analytics.matching import neighbour_weather
-from skyhex.operators.grids import EQUAL_AREA, Grid
+from skyhex.operators.grids import EQUAL_AREA, STANDARD, Grid
 from skyhex.session import small_frame
 from skyhex.tables import STATES, WEATHER_HISTORY
 from tests.compare import values
@@ -29,3 +29,7 @@ def assert_lent_only_where_lacking(spark, frame, grid: Grid) -> None:
 
 def test_weather_is_lent_only_where_a_cell_lacks_its_own(spark, frame):
     assert_lent_only_where_lacking(spark, frame, EQUAL_AREA)
+
+
+def test_weather_is_lent_only_where_a_standard_cell_lacks_its_own(spark, frame):
+    assert_lent_only_where_lacking(spark, frame, STANDARD)
