@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyhex.analytics.encounters import KM_PER_DEGREE, aircraft_in_path, storm_encounters
 from skyhex.functions import clock
 from skyhex.functions.grid import LATTICE_HEIGHT_KM, LATTICE_WIDTH_KM, with_axes, with_center
-from skyhex.functions.payload import is_wet, with_payload_fields
+from skyhex.functions.payload import is_wet, may_be_wet, with_payload_fields
 from skyhex.functions.values import constant
 from skyhex.operators.chains import chain_origins
 from skyhex.operators.keyed import absent_from, first_per_key, lookup, present_in
@@ -23,10 +23,16 @@ _PATCHES_PER_REACH = 3
 
 def storm_cells(history: DataFrame) -> DataFrame:
     """The cells whose last observation of an hour is wet, each with its ``region_id``."""
-    hourly = history.withColumn("hour_start", clock.hour_start("fetched_at"))
-    last = first_per_key(hourly, ["hour_start", "cell"], F.desc("fetched_at"), F.desc("history_id"))
-    wet = with_payload_fields(last, "condition").where(is_wet("condition"))
-    return checkpoint(connected_regions(checkpoint(wet.select("hour_start", "cell")), "hour_start"))
+    key, arrival = ["hour_start", "cell"], ["fetched_at", "history_id"]
+    suspected = history.withColumn("weather", F.when(may_be_wet("weather"), F.col("weather")))
+    hourly = (
+        with_payload_fields(suspected, "condition")
+        .withColumn("hour_start", clock.hour_start("fetched_at"))
+        .select(*key, *arrival, is_wet("condition").alias("is_wet"))
+    )
+    # Shuffled first, a task sorts a partition of flags and not a whole input split of payloads.
+    wet = first_per_key(hourly.repartition(*key), key, *map(F.desc, arrival)).where("is_wet")
+    return checkpoint(connected_regions(checkpoint(wet.select(key)), "hour_start"))
 
 
 def storm_regions(history: DataFrame, states: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def _links(cells: DataFrame, layer: str, block_size: int) -> DataFrame:
         .withColumn("step", F.explode(F.lit(_FORWARD_STEPS)))
         .withColumns({"a": F.col("a") + F.col("step")[0], "b": F.col("b") + F.col("step")[1]})
     )
-    return placed.join(stepped, [layer, "a", "b"])
+    # Spark takes the steps for no more rows than the cells, and would hold them all in every task.
+    return placed.join(stepped.hint("merge"), [layer, "a", "b"])
 
 
 def _first_connected(links: DataFrame, layer: str, *within: str) -> DataFrame:

@@ -16,6 +16,7 @@ from skyhex.plans.folder import read_table
 from skyhex.tables import AREA_WEATHER, STATES, WEATHER_HISTORY
 from tests.compare import assert_same_rows, records, select, values
 from tests.rows import at, numbered, payload
+from tests.work import shuffled_by
 
 # A row of the grid near 37° north, where distances on the grid are true.
 ROW = 860
@@ -194,3 +195,16 @@ def test_lineage_equals_comparing_the_cells_of_all_regions(spark, sample_dir, aw
         ahead = {s["icao24"] for s in valid if cell_at(s["lat"] - north, s["lon"] - east) in own}
         assert (row["region_cells"], row["region_aircraft"]) == (len(own), len(inside))
         assert row["aircraft_ahead"] == len(ahead)
+
+
+def assert_no_payload_is_shuffled(spark, frame, study) -> None:
+    # The payloads are made up for the test, of noise that does not compress.
+    bulky, cells = payload("Rain", notice=Random(1).randbytes(20_000).hex()), band(1, 100)
+    rows = ({"cell": cell, "fetched_at": at(), "weather": bulky} for cell in cells)
+    history = frame(WEATHER_HISTORY, *numbered(WEATHER_HISTORY, rows))
+    shuffled = shuffled_by(spark, lambda: study(history, frame(STATES)).collect())
+    assert shuffled.n_bytes < len(cells) * len(bulky) / 4
+
+
+def test_forecasts_sort_and_shuffle_no_payload(spark, frame):
+    assert_no_payload_is_shuffled(spark, frame, forecast_encounters)
