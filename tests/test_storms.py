@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from skyhex.analytics.storms import forecast_encounters, storm_cells, track_storms
+from skyhex.analytics.storms import forecast_encounters, storm_cells, storm_lineage, track_storms
 from skyhex.functions.geo import EARTH_RADIUS_KM
 from skyhex.functions.grid import LATTICE_HEIGHT_KM, LATTICE_WIDTH_KM, TRUE_SCALE, with_center
 from skyhex.plans import studies
@@ -208,3 +208,7 @@ def assert_no_payload_is_shuffled(spark, frame, study) -> None:
 
 def test_forecasts_sort_and_shuffle_no_payload(spark, frame):
     assert_no_payload_is_shuffled(spark, frame, forecast_encounters)
+
+
+def test_lineage_sorts_and_shuffles_no_payload(spark, frame):
+    assert_no_payload_is_shuffled(spark, frame, storm_lineage)
