@@ -213,3 +213,18 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir, markup):
         plain = F.regexp_replace("html", "<(/?)(nav|article|footer|div)[^>]*>", "<$1div>")
         found = values(extract_main_text(pages.withColumn("html", plain)), "page_id", "text")
         assert len(expected.intersection(found)) >= 0.98 * len(expected)
+
+
+def test_a_rare_design_is_learnt_beside_many_commoner_layouts(spark):
+    random, pages = Random(3), site("obscure", 4)
+    for name in [*map("".join, combinations("jkqvwxyz", 3))] * 5:
+        text = " ".join(invented_words(random, 30))
+        pages.append(("//obscure.example/", f"<div class={name}><p>{text}</p></div>", text))
+    assert_articles(extract_main_text(table_of(spark, pages)), pages)
+
+
+def test_markup_that_no_two_pages_share_does_not_grow_the_wrapper(spark):
+    names = map("".join, combinations("jkqvwxyz", 3))
+    pages = [("//a/", f"<p>{name}</p><h2 class={name}>Title</h2>", "") for name in names]
+    tree = induce_wrappers(table_of(spark, pages)).first()["tree"]
+    assert '"p"' in tree and "h2" not in tree
