@@ -241,3 +241,15 @@ def test_a_stretch_that_repeats_two_words_makes_few_leads(spark):
         findings = passage_dedup._findings(corpus(spark, texts), PassageSearch(), scratch)
         # Per copy: the whole stretch in either join, and the two ends of what is proven.
         assert 10 <= passage_dedup._leads(findings, PassageSearch()).count() <= 10 * 4
+
+
+def test_the_rows_between_batches_and_buckets_grow_like_the_corpus():
+    small, large = ((size / seed_join.batch_bytes_for(size)) ** 2 for size in (2 << 30, 200 << 30))
+    assert large == pytest.approx(100 * small, rel=0.01)
+
+
+def test_the_size_of_batches_changes_no_passage(spark, monkeypatch):
+    documents = corpus(spark, map(" ".join, SCENE.values()))
+    expected = values(find_repeated_passages(documents))
+    monkeypatch.setattr(passage_dedup, "batch_bytes_for", lambda _: 500)
+    assert values(find_repeated_passages(documents)) == expected != []
