@@ -12,9 +12,10 @@ from skyhex.functions import clock
 from skyhex.operators.grids import EQUAL_AREA, Grid
 from skyhex.operators.keyed import first_per_key, lookup, with_presence
 from skyhex.operators.ranking import with_share
+from skyhex.operators.spread import Spread
 from skyhex.session import checkpoint
 from skyhex.settings import DEFAULTS, Settings
-from skyhex.tables import WEATHER_HISTORY
+from skyhex.tables import STATES, WEATHER_HISTORY
 
 NO_WEATHER = "(none)"
 
@@ -76,28 +77,32 @@ def neighbour_weather(
     states: DataFrame, history: DataFrame, settings: Settings = DEFAULTS, grid: Grid = EQUAL_AREA
 ) -> DataFrame:
     """Each state with the nearest weather of its cell or, failing that, ``borrowed`` next door."""
-    history = history.where(F.col("weather").isNotNull())
-    observed = observations(history)
-    lent = grid.with_neighbours(observed, "neighbour").select(
-        "history_id", F.col("neighbour").alias("cell"), "fetched_at"
-    )
-    own = weather_as_of(observed.select(lent.columns), settings.match_tolerance)
-    answer = ["cell", "ts", "nearest.history_id"]
+    labelled = observations(history.where(F.col("weather").isNotNull()), "label")
+    observed = checkpoint(labelled.select("history_id", "cell", "fetched_at", "label"))
+    sources = observed.withColumn("weather_cell", F.col("cell"))
+
+    # An observation lies on two timelines of its own cell, and on two of each of six neighbours.
+    n_states, n_observed = states.count(), observed.count()
+    spread = Spread.for_rows(states.sparkSession, n_states + 2 * n_observed)
+    wider = Spread.for_rows(states.sparkSession, n_states + 12 * n_observed)
+
+    own = weather_as_of(sources, settings.match_tolerance, spread)
+    answer = ["cell", "ts", "nearest.history_id", "nearest.weather_cell", "nearest.label"]
     at_home = checkpoint(own.nearest(own.instants_of(states)).select(answer))
 
     # Weather is lent only where and when a cell lacks its own, which gets rarer as history grows.
-    lacking = at_home.where(F.isnull("history_id")).drop("history_id")
-    wanted = weather_as_of(lent, settings.match_tolerance).within_reach_of(lacking)
-    next_door = weather_as_of(wanted, settings.match_tolerance).nearest(lacking).select(answer)
-
-    sources = observations(history, "label").withColumnRenamed("cell", "weather_cell")
-    matches = (
-        at_home.union(next_door)
-        .join(sources, "history_id")
-        .withColumn("borrowed", F.col("weather_cell") != F.col("cell"))
-    )
-    matched = distinct_states(states).join(matches, ["cell", "ts"])
-    return matched.select("icao24", "ts", "cell", "history_id", "weather_cell", "borrowed", "label")
+    lacking = at_home.where(F.isnull("history_id")).select("cell", "ts")
+    adjacent = grid.with_neighbours(observed.select("cell").distinct(), "neighbour")
+    offered = spread.join(sources, adjacent, "cell")
+    lent = offered.drop("cell").withColumnRenamed("neighbour", "cell")
+    wanted = weather_as_of(lent, settings.match_tolerance, spread).within_reach_of(lacking)
+    next_door = weather_as_of(wanted, settings.match_tolerance, wider).nearest(lacking)
+
+    matches = at_home.union(next_door.select(answer)).where(F.isnotnull("history_id"))
+    distinct = distinct_states(spread.by(states, STATES.key))
+    matched = spread.join(distinct, matches, ["cell", "ts"])
+    borrowed = (F.col("weather_cell") != F.col("cell")).alias("borrowed")
+    return matched.select("icao24", "ts", "cell", "history_id", "weather_cell", borrowed, "label")
 
 
 def interpolate_temperature(

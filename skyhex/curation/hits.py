@@ -13,6 +13,7 @@ from skyhex.functions.values import clean_callsign, last_known
 from skyhex.operators.asof import AsOf
 from skyhex.operators.grids import EQUAL_AREA, Grid
 from skyhex.operators.keyed import present_in
+from skyhex.operators.spread import Spread
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.tables import HITS
 
@@ -20,7 +21,11 @@ from skyhex.tables import HITS
 TRACES = dict.fromkeys(("position_from", "callsign_from"), "struct<snapshot_id: bigint, pos: int>")
 
 
-def weather_as_of(observed: DataFrame, tolerance: timedelta = DEFAULTS.match_tolerance) -> AsOf:
+def weather_as_of(
+    observed: DataFrame,
+    tolerance: timedelta = DEFAULTS.match_tolerance,
+    spread: Spread | None = None,
+) -> AsOf:
     """Weather observations, to be looked up by the ``cell`` and ``ts`` of states or hits."""
     return AsOf(
         observed,
@@ -29,6 +34,7 @@ def weather_as_of(observed: DataFrame, tolerance: timedelta = DEFAULTS.match_tol
         observed="fetched_at",
         order="history_id",
         tolerance=tolerance,
+        spread=spread,
     )
 
 

@@ -85,8 +85,8 @@ def standard_neighbor_weather_join(spark: SparkSession, data_dir: str) -> DataFr
     states, history = read_tables(spark, data_dir, STATES, WEATHER_HISTORY)
     moved = partial(rekeyed, source=grid_of(spark, data_dir, STATES), target=STANDARD)
     states = moved(states.select("state_id", *HITS.key, "lat", "lon"), by_position=True)
-    tables = map(checkpoint, (states, moved(history, by_position=False)))
-    return matching.neighbour_weather(*tables, grid=STANDARD)
+    history = moved(history, by_position=False)
+    return matching.neighbour_weather(checkpoint(states), history, grid=STANDARD)
 
 
 def interpolate_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

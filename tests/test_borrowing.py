@@ -1,12 +1,14 @@
 """Weather borrowed from adjacent cells."""
 
+from pyspark.sql import functions as F
+
 from skyhex.analytics.matching import neighbour_weather
 from skyhex.operators.grids import EQUAL_AREA, STANDARD, Grid
 from skyhex.session import small_frame
 from skyhex.tables import STATES, WEATHER_HISTORY
 from tests.compare import values
 from tests.rows import at, numbered, payload
-from tests.work import shuffled_by
+from tests.work import most_rows_in_a_task, shuffled_by, with_one_shuffle_partition
 
 
 def assert_lent_only_where_lacking(spark, frame, grid: Grid) -> None:
@@ -33,3 +35,26 @@ def test_weather_is_lent_only_where_a_cell_lacks_its_own(spark, frame):
 
 def test_weather_is_lent_only_where_a_standard_cell_lacks_its_own(spark, frame):
     assert_lent_only_where_lacking(spark, frame, STANDARD)
+
+
+def test_more_states_make_more_tasks_and_not_larger_ones(spark):
+    session, n_states = with_one_shuffle_partition(spark), 1_500_000
+    # A row of 1,000 cells is flown for 1,500 seconds. Every other cell is observed half way.
+    states = session.range(n_states).selectExpr(
+        "id AS state_id",
+        "string(id % 1000) AS icao24",
+        "timestamp_seconds(id div 1000) AS ts",
+        "concat('hx6:', 2 * (id % 1000), ':0') AS cell",
+    )
+    history = session.range(500).selectExpr(
+        "id AS history_id",
+        "concat('hx6:', 4 * id, ':0') AS cell",
+        "timestamp_seconds(750) AS fetched_at",
+    )
+
+    def match() -> None:
+        found = neighbour_weather(states, history.withColumn("weather", F.lit(payload("Rain"))))
+        counts = values(found.groupBy("borrowed", "label").count(), "borrowed", "label", "count")
+        assert set(counts) == {(False, "Rain", n_states // 2), (True, "Rain", n_states // 2)}
+
+    assert most_rows_in_a_task(session, match) < 0.6 * n_states

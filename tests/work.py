@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyhex.session import tuned
+
 
 class Shuffled(NamedTuple):
     n_rows: int
@@ -24,14 +26,35 @@ def rows_read_and_written(spark: SparkSession, job_group: object) -> tuple[int,
 
 def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
     """What all the jobs of an action write to shuffles."""
+    written = [(s.shuffleWriteRecords(), s.shuffleWriteBytes()) for s in _stages_run(spark, action)]
+    return Shuffled(*map(sum, zip(*written)))
+
+
+def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one task of an action reads from shuffles."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in _stages_run(spark, action):
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), 2**31 - 1).iterator()
+        while tasks.hasNext():
+            most = max(most, tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead())
+    return most
+
+
+def with_one_shuffle_partition(spark: SparkSession) -> SparkSession:
+    """A session like one whose tables have far outgrown its number of partitions."""
+    session = tuned(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
+def _stages_run(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    written = [(s.shuffleWriteRecords(), s.shuffleWriteBytes()) for s in _stages_of(spark, group)]
-    return Shuffled(*map(sum, zip(*written)))
+    return _stages_of(spark, group)
 
 
 def _stages_of(spark: SparkSession, job_group: object) -> list:
