@@ -8,6 +8,7 @@ from skyhex.functions import clock, grid
 from skyhex.functions.geo import is_usable_position, is_valid_position
 from skyhex.functions.values import clamp, is_finite
 from skyhex.operators.keyed import first_per_key
+from skyhex.operators.spread import Spread
 
 HORIZON_S, STEP_S = 1800, 15
 # Forecasts move in straight lines of latitude and longitude, at this scale.
@@ -18,6 +19,7 @@ _REGION = ["hour_start", "region_id"]
 _OBSERVED_AT_S = 1800
 # No storm gets this far off the map, so paths beyond need no squares of their own.
 _FURTHEST_DEGREES = 2000.0
+_IN_BOX = "lat BETWEEN lat_min AND lat_max AND lon BETWEEN lon_min AND lon_max"
 
 
 def storm_encounters(cells: DataFrame, regions: DataFrame, states: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def storm_encounters(cells: DataFrame, regions: DataFrame, states: DataFrame) ->
         for axis in ("lat", "lon")
     }
     stepped = pairs.withColumn("seconds", F.explode(steps)).withColumns(relative)
-    near = stepped.where("lat BETWEEN lat_min AND lat_max AND lon BETWEEN lon_min AND lon_max")
+    near = stepped.where(_IN_BOX)
     meet_at = F.timestamp_micros(F.unix_micros("ts") + F.min(seconds).cast("bigint") * 1_000_000)
     return (
         grid.with_cell(near)
@@ -64,8 +66,11 @@ def aircraft_in_path(cells: DataFrame, regions: DataFrame, states: DataFrame) ->
         "icao24", "lat", "lon", _hour_before().alias("hour_start"), square.alias("square")
     )
     undrifted = {axis: F.col(axis) - F.col(f"storm_{axis}_per_s") * 3600 for axis in ("lat", "lon")}
-    pairs = seen.join(_swept_squares(_moving_storms(cells, regions)), ["hour_start", "square"])
-    inside = grid.with_cell(pairs.withColumns(undrifted)).join(cells, [*_REGION, "cell"], "semi")
+    spread, storms = Spread.of(states, cells), _moving_storms(cells, regions)
+    pairs = spread.join(seen, _swept_squares(storms), ["hour_start", "square"])
+    # A square may hold many storms, so a pair is shuffled only if it lies in the storm's own box.
+    near = pairs.withColumns(undrifted).where(_IN_BOX)
+    inside = spread.join(grid.with_cell(near), cells, [*_REGION, "cell"], "semi")
     return inside.groupBy(_REGION).agg(F.count_distinct("icao24"))
 
 

@@ -14,6 +14,7 @@ from skyhex.functions.values import constant
 from skyhex.operators.chains import chain_origins
 from skyhex.operators.keyed import absent_from, first_per_key, lookup, present_in
 from skyhex.operators.regions import connected_regions
+from skyhex.operators.spread import Spread
 from skyhex.session import checkpoint
 
 _REGION = ["hour_start", "region_id"]
@@ -31,7 +32,8 @@ def storm_cells(history: DataFrame) -> DataFrame:
         .select(*key, *arrival, is_wet("condition").alias("is_wet"))
     )
     # Shuffled first, a task sorts a partition of flags and not a whole input split of payloads.
-    wet = first_per_key(hourly.repartition(*key), key, *map(F.desc, arrival)).where("is_wet")
+    flags = Spread.of(history).by(hourly, key)
+    wet = first_per_key(flags, key, *map(F.desc, arrival)).where("is_wet")
     return checkpoint(connected_regions(checkpoint(wet.select(key)), "hour_start"))
 
 
@@ -140,7 +142,7 @@ def _tracked_regions(
 
 def _aircraft_in(cells: DataFrame, states: DataFrame, name: str) -> DataFrame:
     visits = states.select(clock.hour_start("ts").alias("hour_start"), "cell", "icao24")
-    crossings = visits.dropna().distinct().join(cells, ["hour_start", "cell"])
+    crossings = Spread.of(states, cells).join(visits.dropna(), cells, ["hour_start", "cell"])
     return crossings.groupBy(_REGION).agg(F.count_distinct("icao24").alias(name))
 
 
@@ -149,8 +151,8 @@ def _overlaps(cells: DataFrame) -> DataFrame:
     located = cells.select("cell", F.struct(*_REGION).alias("node"), "hour_start")
     next_hour = F.timestamp_micros(F.unix_micros("hour_start") + clock.micros(clock.HOUR))
     earlier = located.withColumnRenamed("node", "previous").withColumn("hour_start", next_hour)
-    shared = located.join(earlier, ["hour_start", "cell"]).groupBy("previous", "node")
-    return shared.agg(F.count("*").alias("fit"))
+    shared = Spread.of(cells).join(located, earlier, ["hour_start", "cell"])
+    return shared.groupBy("previous", "node").agg(F.count("*").alias("fit"))
 
 
 def _fits(cells: DataFrame, regions: DataFrame, reach_km: float) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyhex.functions.grid import NEIGHBOUR_STEPS, with_axes
-from skyhex.operators.keyed import lookup
+from skyhex.operators.spread import Spread
 from skyhex.session import checkpoint
 
 # Each pair of neighbours is met once by stepping in these directions only.
@@ -25,34 +25,36 @@ def connected_regions(cells: DataFrame, layer: str, *, block_size: int = 256) ->
     ``cells`` holds each ``cell`` once per value of ``layer``, and is read several times. Regions
     stay within a layer. A malformed id is a region of its own.
     """
-    links = _links(cells, layer, block_size)
+    spread = Spread.for_rows(cells.sparkSession, cells.count() * len(_FORWARD_STEPS))
+    links = _links(cells, layer, block_size, spread)
     inside = F.col("block") == F.col("other_block")
-    fragments = checkpoint(_first_connected(links.where(inside), layer, "block"))
+    fragments = checkpoint(_first_connected(links.where(inside), spread, layer, "block"))
 
     def replaced(rows: DataFrame, column: str, firsts: DataFrame) -> DataFrame:
-        found = lookup(rows, firsts.withColumnRenamed("cell", column), [layer, column])
-        return found.withColumn(column, F.coalesce("first", column)).drop("first")
+        found = spread.join(rows, firsts.withColumnRenamed("cell", column), [layer, column], "left")
+        return found.withColumn(column, F.coalesce("first", column)).select(rows.columns)
 
     crossings = replaced(replaced(links.where(~inside), "cell", fragments), "other", fragments)
-    joined = _first_connected(crossings.select(layer, "cell", "other").distinct(), layer)
+    joined = _first_connected(crossings.select(layer, "cell", "other").distinct(), spread, layer)
     alone = cells.withColumn("region_id", F.col("cell"))
     return replaced(replaced(alone, "region_id", fragments), "region_id", joined)
 
 
-def _links(cells: DataFrame, layer: str, block_size: int) -> DataFrame:
+def _links(cells: DataFrame, layer: str, block_size: int, spread: Spread) -> DataFrame:
     """Every pair of neighbours, ``cell`` and ``other``, with the blocks they lie in."""
     block = F.array(F.floor(F.col("a") / block_size), F.floor(F.col("b") / block_size))
-    placed = with_axes(cells.select(layer, "cell")).withColumn("block", block)
+    placed = with_axes(cells.select(layer, "cell"))
     stepped = (
-        placed.withColumnsRenamed({"cell": "other", "block": "other_block"})
+        placed.withColumnRenamed("cell", "other")
+        .withColumn("other_block", block)
         .withColumn("step", F.explode(F.lit(_FORWARD_STEPS)))
         .withColumns({"a": F.col("a") + F.col("step")[0], "b": F.col("b") + F.col("step")[1]})
+        .withColumn("block", block)
     )
-    # Spark takes the steps for no more rows than the cells, and would hold them all in every task.
-    return placed.join(stepped.hint("merge"), [layer, "a", "b"])
+    return spread.join(stepped, placed, [layer, "a", "b"])
 
 
-def _first_connected(links: DataFrame, layer: str, *within: str) -> DataFrame:
+def _first_connected(links: DataFrame, spread: Spread, layer: str, *within: str) -> DataFrame:
     """Each linked ``cell`` with the ``first`` cell that the links of its group lead to."""
 
     @F.pandas_udf("array<struct<cell: string, first: string>>")
@@ -61,7 +63,7 @@ def _first_connected(links: DataFrame, layer: str, *within: str) -> DataFrame:
             lambda pairs: [{"cell": c, "first": f} for c, f in _least_linked(pairs).items()]
         )
 
-    grouped = links.groupBy(layer, *within).agg(
+    grouped = spread.by(links, [layer, *within]).groupBy(layer, *within).agg(
         F.collect_list(F.array("cell", "other")).alias("pairs")
     )
     return grouped.select(layer, F.inline(resolve("pairs")))

@@ -11,12 +11,13 @@ import pytest
 from skyhex.analytics.storms import forecast_encounters, storm_cells, storm_lineage, track_storms
 from skyhex.functions.geo import EARTH_RADIUS_KM
 from skyhex.functions.grid import LATTICE_HEIGHT_KM, LATTICE_WIDTH_KM, TRUE_SCALE, with_center
+from skyhex.operators.grids import EQUAL_AREA
 from skyhex.plans import studies
 from skyhex.plans.folder import read_table
 from skyhex.tables import AREA_WEATHER, STATES, WEATHER_HISTORY
 from tests.compare import assert_same_rows, records, select, values
 from tests.rows import at, numbered, payload
-from tests.work import shuffled_by
+from tests.work import most_rows_in_a_task, shuffled_by, with_one_shuffle_partition
 
 # A row of the grid near 37° north, where distances on the grid are true.
 ROW = 860
@@ -212,3 +213,28 @@ def test_forecasts_sort_and_shuffle_no_payload(spark, frame):
 
 def test_lineage_sorts_and_shuffles_no_payload(spark, frame):
     assert_no_payload_is_shuffled(spark, frame, storm_lineage)
+
+
+def test_more_observations_and_states_make_more_tasks_and_not_larger_ones(spark):
+    session, n_rows = with_one_shuffle_partition(spark), 1_200_000
+    # A row of 1,000 cells is swept again and again in one hour, with rain on the first ten.
+    history = session.range(n_rows).selectExpr(
+        "id AS history_id",
+        "concat('hx6:', 2 * (id % 1000), ':0') AS cell",
+        "timestamp_seconds(id div 1000) AS fetched_at",
+        """if(id % 1000 < 10, '{"weather": [{"main": "Rain"}]}', '{}') AS weather""",
+    )
+    # Of the aircraft in that hour and the next, one in 100 is in the first cell.
+    positions = session.range(n_rows).selectExpr(
+        "string(id) AS icao24",
+        f"timestamp_seconds(id * 7200 div {n_rows}) AS ts",
+        "0D AS lat",
+        "double(id % 100) AS lon",
+    )
+
+    def track() -> None:
+        (storm,) = records(storm_lineage(history, EQUAL_AREA.with_cell(positions)))
+        assert storm["region_cells"] == 10
+        assert storm["region_aircraft"] == storm["aircraft_ahead"] == n_rows // 200
+
+    assert most_rows_in_a_task(session, track) < 0.6 * n_rows
