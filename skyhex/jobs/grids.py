standard_hexagon_refresh: stop rereading tables for known answers

Symptom: Moving to the new grid read each table two or three times, and the cycle searched the stored hits again after each join.
Evidence: On 0.10 GB, looking up the highest ids read 2.07 million rows, looking for unplaced weather 0.53 million, and working out "existed" a second time 0.94 million.
Fix: The rekeying pass now yields the highest id and tells whether any weather lacks a cell, so only such tables are read again. Each join's own "existed" is kept unless a stopped attempt has added hits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2264 -> 1814 s, shuffle 4.79 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.79 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 319 -> 252 MB; at 6 GB of input CPU 6815 -> 5326 s, shuffle 28.09 -> 19.57 GB, spill 0.00 -> 0.00 GB, read 19.28 -> 16.62 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 2120 -> 1464 s, shuffle 4.78 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.78 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 319 -> 252 MB.

@@ -1,5 +1,6 @@
 """Moving a warehouse from one hexagon grid to another."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from skyhex.curation.rekeying import newest_per_cell, rekeyed
@@ -46,10 +47,25 @@ def _move(warehouse: Warehouse, table: Table, grid: Grid) -> int:
     if (source := warehouse.grid_of(table)) == grid:
         return 0
     rows = rekeyed(stored.read(), source, grid, by_position=table in POSITIONED)
+    seen, is_placed = Observation(), F.col("cell").isNotNull()
     if table in WEATHER:
-        centred = source.with_center(stored.read().select(F.struct("*").alias("row"), "cell"))
-        warehouse[unplaced_of(table)].append_absent(centred.where("lat IS NULL").select("row.*"))
-        rows = rows.where(F.col("cell").isNotNull())
+        warehouse[unplaced_of(table)].create()
+        rows = rows.observe(seen, F.bool_and(is_placed).alias("all_placed")).where(is_placed)
     if table is WEATHER_CURRENT:
         rows = newest_per_cell(rows)
-    return stored.rewrite(rows, keep_flat=True, grid=grid.name)
+
+    def set_aside(n_written: int) -> int:
+        # Spark may drop the observation from a plan that turns out to give no rows.
+        is_whole = table in POSITIONED or (n_written > 0 and seen.get["all_placed"])
+        return 0 if is_whole else _keep_unplaced(warehouse, table, source)
+
+    return stored.rewrite(rows, keep_flat=True, set_aside=set_aside, grid=grid.name)
+
+
+def _keep_unplaced(warehouse: Warehouse, table: Table, source: Grid) -> int:
+    """Store the weather rows whose cell has no centre, and return their highest id or 0."""
+    rows, unplaced = warehouse[table].read(), warehouse[unplaced_of(table)]
+    centred = source.with_center(rows.select(F.struct("*").alias("row"), "cell"))
+    unplaced.append_absent(centred.where("lat IS NULL").select("row.*"))
+    highest = table.row_id and unplaced.read().agg(F.max(table.row_id)).first()[0]
+    return highest or 0

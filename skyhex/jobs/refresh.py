@@ -162,8 +162,12 @@ def refresh_on_grid(
         history = warehouse[WEATHER_HISTORY].read(since=now - settings.history_window)
         return matches if "weather" in matches.columns else with_payload(matches, history)
 
+    def hourly_hits() -> DataFrame:
+        matched = hits.join_hourly_hits(warehouse, now, settings).rows
+        return matched.withColumn("existed", ~F.col("appended"))
+
     joins = {
-        "join_hourly_hits": lambda: hits.join_hourly_hits(warehouse, now, settings).rows,
+        "join_hourly_hits": hourly_hits,
         "populate_latest_hits": lambda: hits.populate_latest_hits(
             warehouse, region_snapshots, now, settings
         ).rows,
@@ -192,14 +196,19 @@ def _found_by(job: str) -> Table:
 def _keep_hits(
     warehouse: Warehouse, run_id: str, job: str, join: Callable[[], DataFrame], completing: Change
 ) -> Outcome:
-    """Run a join and store its hits. Ids tell which existed, even if it has been stopped before.
+    """Run a join and store its hits, with its word on which ``existed``.
 
+    If a stopped attempt has added hits, the join counts those too, so ids have to tell instead.
     ``completing`` adds the payloads last, which keeps them out of that search.
     """
     last_id = _last_ids(warehouse, run_id, f"before_{job}", HITS)["hit_id"]
-    found = join().drop("existed")
-    earlier = warehouse[HITS].read(hours=hours_of(found, "ts")).where(F.col("hit_id") <= last_id)
-    flagged = completing(with_presence(found, earlier, HITS.key, "existed"))
+    stored = warehouse[HITS]
+    has_added_before = stored.last_id() > last_id
+    found = join()
+    if has_added_before:
+        earlier = stored.read(hours=hours_of(found, "ts")).where(F.col("hit_id") <= last_id)
+        found = with_presence(found.drop("existed"), earlier, HITS.key, "existed")
+    flagged = completing(found)
     return Outcome(flagged, {"found": warehouse[_found_by(job)].overwrite(flagged)})
 
 

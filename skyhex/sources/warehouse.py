@@ -152,14 +152,28 @@ class StoredTable:
         admitted = self._admitted(rows, replace(base, pieces=()))
         return self._commit(base, (), self._write(self._with_ids(admitted, base)), **properties)
 
-    def rewrite(self, rows: DataFrame, *, keep_flat: bool = False, **properties: object) -> int:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        *,
+        keep_flat: bool = False,
+        set_aside: Callable[[int], int] | None = None,
+        **properties: object,
+    ) -> int:
         """Replace the table with another form of its own rows, which need no ids and no check.
 
         With ``keep_flat``, an adopted dataset is not laid out by time, which spares a shuffle.
+
+        ``set_aside`` is told how many rows were written, before they replace the old ones. It saves
+        those left out and returns their highest id or 0, which spares searching the table for it.
         """
-        base = self._base()
+        base = self.version() if set_aside else self._base()
         flat = keep_flat and not any(piece.folder for piece in base.pieces)
-        return self._commit(base, (), self._write(rows, flat=flat), **properties)
+        written = self._write(rows, flat=flat)
+        left_out = set_aside(written.n_new) if set_aside else 0
+        if self.table.row_id and base.last_id is None:
+            base = replace(base, last_id=left_out)
+        return self._commit(base, (), written, **properties)
 
     def append_absent(
         self,

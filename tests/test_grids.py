@@ -21,7 +21,7 @@ from skyhex.session import small_frame
 from tests.compare import assert_matches_sql, assert_same_rows, select, values
 from tests.rows import at, numbered, payload, write_folder
 from tests.stops import Stopped, stop_before
-from tests.work import shuffled_by
+from tests.work import rows_read_by, shuffled_by
 
 # The two joins after states are loaded and weather is fetched, over tables that have been rekeyed.
 CYCLE = """
@@ -156,3 +156,48 @@ def test_the_cycle_shuffles_no_payload_per_hit_nor_to_rekey_it(spark, tmp_path):
         assert values(found, "weather") == [(bulky,)] * n_rows
 
     assert shuffled_by(spark, cycle).n_bytes < n_rows * len(bulky) / 4
+
+
+def test_a_move_reads_each_row_once(spark, tmp_path):
+    tables, n_rows = (t.STATES, t.HITS, t.WEATHER_HISTORY, t.WEATHER_RAW), 50
+    contents = {table: numbered(table, [{"cell": "hx6:0:860"}] * n_rows) for table in tables}
+    warehouse = working_copy(spark, write_folder(tmp_path, contents), *tables)
+    n_read = rows_read_by(spark, lambda: grids.move_to_grid(warehouse, STANDARD))
+    assert n_read == n_rows * len(tables)
+    assert [warehouse[table].last_id() for table in tables] == [n_rows] * len(tables)
+    assert warehouse[grids.unplaced_of(t.WEATHER_RAW)].exists()
+
+
+def test_a_stopped_move_keeps_unplaced_rows_and_their_ids(spark, frame, tmp_path):
+    cells = [{"cell": cell} for cell in ("hx6:0:860", "nowhere", None)]
+    contents = {t.WEATHER_RAW: numbered(t.WEATHER_RAW, cells) * 2, t.WEATHER_CURRENT: cells[1:]}
+    warehouse = working_copy(spark, write_folder(tmp_path, contents), *contents, t.STATES)
+    warehouse[t.WEATHER_HISTORY].append(frame(t.WEATHER_HISTORY, {"fetched_at": at()}))
+    for stop in "/unplaced_weather_raw/versions/0000000002", "/weather_raw/":
+        with stop_before(warehouse, stop), pytest.raises(Stopped):
+            grids.move_to_grid(warehouse, STANDARD)
+    grids.move_to_grid(warehouse, STANDARD)
+
+    unplaced = {table: warehouse[grids.unplaced_of(table)].read() for table in grids.WEATHER}
+    assert values(unplaced[t.WEATHER_RAW], "doc_id") == [(2,), (2,), (3,), (3,)]
+    assert values(unplaced[t.WEATHER_CURRENT], "cell") == [(None,), ("nowhere",)]
+    assert values(unplaced[t.WEATHER_HISTORY], "history_id") == [(1,)]
+    assert values(warehouse[t.WEATHER_RAW].read(), "doc_id") == [(1,), (1,)]
+    with_ids = t.WEATHER_RAW, t.WEATHER_HISTORY, t.STATES
+    assert [warehouse[table].last_id() for table in with_ids] == [3, 1, 0]
+
+
+def test_an_unbroken_cycle_searches_the_stored_hits_once(spark, tmp_path):
+    place, n_hits = {"cell": "hx6:0:860", "ts": at(-30), "fetched_at": at(-30)}, 1000
+    contents = {
+        t.STATES: numbered(t.STATES, (place | {"icao24": name} for name in ("a0", "b"))),
+        t.WEATHER_HISTORY: numbered(t.WEATHER_HISTORY, [place]),
+        t.HITS: numbered(t.HITS, (place | {"icao24": f"a{n}"} for n in range(n_hits))),
+    }
+
+    def cycle() -> None:
+        found = operations.standard_hexagon_refresh(spark, write_folder(tmp_path, contents))
+        assert values(found, "icao24", "existed") == [("a0", True), ("b", False)]
+
+    # Once to rekey them, and once to search them.
+    assert rows_read_by(spark, cycle) < 2.5 * n_hits

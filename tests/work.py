@@ -30,6 +30,11 @@ def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
     return Shuffled(*map(sum, zip(*written)))
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all the jobs of an action read from tables."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, action))
+
+
 def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
     """The most rows that any one task of an action reads from shuffles."""
     store, most = spark.sparkContext._jsc.sc().statusStore(), 0
