@@ -15,7 +15,7 @@ from skyhex.operators.grids import EQUAL_AREA, Grid
 from skyhex.operators.keyed import present_in
 from skyhex.operators.spread import Spread
 from skyhex.settings import DEFAULTS, Settings
-from skyhex.tables import HITS
+from skyhex.tables import HITS, STATES
 
 # The snapshot and list position from which a hit has its position and its callsign.
 TRACES = dict.fromkeys(("position_from", "callsign_from"), "struct<snapshot_id: bigint, pos: int>")
@@ -43,13 +43,16 @@ def nearest_weather(
     history: DataFrame,
     *fields: str,
     tolerance: timedelta = DEFAULTS.match_tolerance,
+    direct: bool = False,
 ) -> DataFrame:
     """Each distinct state with the observation nearest in time in its cell, if there is one.
 
-    Adds ``history_id``, ``weather_ts`` and the named payload fields.
+    Adds ``history_id``, ``weather_ts`` and the named payload fields. A ``direct`` match shuffles
+    far less, but sorts whole states and not just their instants. Compute it in ``smaller_tasks``.
     """
     weather = weather_as_of(observations(history, *fields), tolerance)
-    matched = weather.join_nearest(distinct_states(states), drawn_from=states)
+    row_key = STATES.key if direct else None
+    matched = weather.join_nearest(distinct_states(states), drawn_from=states, row_key=row_key)
     return matched.withColumnRenamed("fetched_at", "weather_ts")
 
 

@@ -12,7 +12,7 @@ from skyhex.functions import clock
 from skyhex.functions.values import clean_callsign
 from skyhex.jobs.outcome import Outcome, report
 from skyhex.operators.keyed import with_presence
-from skyhex.session import checkpoint, checkpoint_and_measure
+from skyhex.session import checkpoint, checkpoint_and_measure, smaller_tasks
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import Warehouse
 from skyhex.tables import BY_HOUR, HITS, STATES, WEATHER_CURRENT, WEATHER_HISTORY, Table
@@ -75,10 +75,11 @@ def backfill_hits(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Outcom
     warehouse.grid_of(STATES, WEATHER_HISTORY)
     states, history = warehouse[STATES].read(), warehouse[WEATHER_HISTORY].read()
     matched = hits.nearest_weather(
-        states, history, "label", "temp_k", tolerance=settings.match_tolerance
+        states, history, "label", "temp_k", tolerance=settings.match_tolerance, direct=True
     )
     rebuilt = warehouse[REBUILT_HITS]
-    written = rebuilt.overwrite(matched.withColumn("callsign", clean_callsign("callsign")))
+    with smaller_tasks(warehouse.spark):
+        written = rebuilt.overwrite(matched.withColumn("callsign", clean_callsign("callsign")))
     return report("backfill_hits", rebuilt.read(), written=written)
 
 
