join_hourly_hits: shuffle states less on their way to a match

Symptom: Pairing the last hour's states with weather shuffled three times the size of the input.
Evidence: On 0.06 GB it shuffled 203 MB. States were joined back to their matched instants and then shuffled again, only to learn which hits were stored (35 MB). A fifth of the observations were too old to match.
Fix: States are matched directly on the timelines, and stored hits are looked up while the states still lie by aircraft and time. Observations out of reach are filtered at the scan. recent_hits now takes the stored hits as an argument.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 736 -> 686 s, shuffle 2.08 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 2186 -> 2101 s, shuffle 11.92 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 754 -> 717 s, shuffle 2.03 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 319 -> 252 MB.

@@ -1,5 +1,6 @@
 """Hits: aircraft states paired with the weather of their cell."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from skyhex.functions.geo import is_valid_position
 from skyhex.functions.values import clean_callsign, last_known
 from skyhex.operators.asof import AsOf
 from skyhex.operators.grids import EQUAL_AREA, Grid
-from skyhex.operators.keyed import present_in
+from skyhex.operators.keyed import present_in, with_presence
 from skyhex.operators.spread import Spread
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.tables import HITS, STATES
@@ -44,15 +45,17 @@ def nearest_weather(
     *fields: str,
     tolerance: timedelta = DEFAULTS.match_tolerance,
     direct: bool = False,
+    marking: Callable[[DataFrame], DataFrame] = lambda states: states,
 ) -> DataFrame:
     """Each distinct state with the observation nearest in time in its cell, if there is one.
 
     Adds ``history_id``, ``weather_ts`` and the named payload fields. A ``direct`` match shuffles
     far less, but sorts whole states and not just their instants. Compute it in ``smaller_tasks``.
+    ``marking`` may add columns to the distinct states while they lie by aircraft and time.
     """
     weather = weather_as_of(observations(history, *fields), tolerance)
-    row_key = STATES.key if direct else None
-    matched = weather.join_nearest(distinct_states(states), drawn_from=states, row_key=row_key)
+    distinct, row_key = marking(distinct_states(states)), STATES.key if direct else None
+    matched = weather.join_nearest(distinct, drawn_from=states, row_key=row_key)
     return matched.withColumnRenamed("fetched_at", "weather_ts")
 
 
@@ -69,14 +72,35 @@ def with_payload(matches: DataFrame, history: DataFrame) -> DataFrame:
     return matches.join(history.select("history_id", "weather"), "history_id")
 
 
+def earliest_weather(now: datetime, settings: Settings = DEFAULTS) -> datetime:
+    """The time of the oldest observation that one of the latest states can take."""
+    return now - min(settings.history_window, settings.hit_window + settings.match_tolerance)
+
+
 def recent_hits(
-    states: DataFrame, history: DataFrame, now: datetime, settings: Settings = DEFAULTS
+    states: DataFrame,
+    history: DataFrame,
+    stored: DataFrame,
+    now: datetime,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """:func:`nearest_weather` for the latest states, with the payload's ``summary``."""
-    states = states.where(clock.since("ts", now - settings.hit_window))
-    history = history.where(clock.since("fetched_at", now - settings.history_window))
-    matched = nearest_weather(states, history, "summary", tolerance=settings.match_tolerance)
-    kept = ["callsign", "lat", "lon", "history_id", "weather_ts", "summary"]
+    """A direct :func:`nearest_weather` for the latest states, with the payload's ``summary``.
+
+    ``known`` tells whether the ``stored`` hits hold the hit's key.
+    """
+
+    def with_known(distinct: DataFrame) -> DataFrame:
+        return with_presence(distinct, stored, HITS.key, "known", grouped_by=STATES.key)
+
+    matched = nearest_weather(
+        states.where(clock.since("ts", now - settings.hit_window)),
+        history.where(clock.since("fetched_at", earliest_weather(now, settings))),
+        "summary",
+        tolerance=settings.match_tolerance,
+        direct=True,
+        marking=with_known,
+    )
+    kept = ["callsign", "lat", "lon", "history_id", "weather_ts", "summary", "known"]
     return matched.select(*HITS.key, *kept)
 
 

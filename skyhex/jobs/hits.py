@@ -11,7 +11,6 @@ from skyhex.curation.states import latest_snapshots
 from skyhex.functions import clock
 from skyhex.functions.values import clean_callsign
 from skyhex.jobs.outcome import Outcome, report
-from skyhex.operators.keyed import with_presence
 from skyhex.session import checkpoint, checkpoint_and_measure, smaller_tasks
 from skyhex.settings import DEFAULTS, Settings
 from skyhex.sources.warehouse import Warehouse
@@ -35,21 +34,21 @@ def join_hourly_hits(warehouse: Warehouse, now: datetime, settings: Settings = D
     warehouse.grid_of(STATES, WEATHER_HISTORY, HITS)
     stored, start = warehouse[HITS], now - settings.hit_window
     states = warehouse[STATES].read(since=start)
-    history = warehouse[WEATHER_HISTORY].read(since=now - settings.history_window)
-    matched = hits.recent_hits(states, history, now, settings)
-    matched = with_presence(matched, stored.read(since=start), HITS.key, "known")
-    matched, counts = checkpoint_and_measure(
-        matched.withColumn("appended", ~F.col("known")).drop("known"),
-        matched=F.count("*"),
-        appended=F.count_if("appended"),
-    )
+    history = warehouse[WEATHER_HISTORY].read(since=hits.earliest_weather(now, settings))
+    matched = hits.recent_hits(states, history, stored.read(since=start), now, settings)
     # Hits are written where they meet their payload, which so travels once and not once per hit.
     with_payload = partial(hits.with_payload, history=history)
-    if counts["matched"]:
-        warehouse.hourly_folders(HITS).append_absent(with_payload(matched), gather=False)
-    if counts["appended"]:
-        new = matched.where("appended").drop("appended", "summary")
-        stored.append(new, completing=with_payload, gather=False)
+    with smaller_tasks(warehouse.spark):
+        matched, counts = checkpoint_and_measure(
+            matched.withColumn("appended", ~F.col("known")).drop("known"),
+            matched=F.count("*"),
+            appended=F.count_if("appended"),
+        )
+        if counts["matched"]:
+            warehouse.hourly_folders(HITS).append_absent(with_payload(matched), gather=False)
+        if counts["appended"]:
+            new = matched.where("appended").drop("appended", "summary")
+            stored.append(new, completing=with_payload, gather=False)
     return report("join_hourly_hits", matched, **counts)
 
 

@@ -54,8 +54,18 @@ def absent_from(rows: DataFrame, other: DataFrame, key: Key) -> DataFrame:
     return lookup(rows, other.select(*key_columns(key)).distinct(), key, "left_anti")
 
 
-def with_presence(rows: DataFrame, other: DataFrame, key: Key, flag: str) -> DataFrame:
-    """Add a column ``flag`` that tells whether the row's key occurs in ``other``."""
+def with_presence(
+    rows: DataFrame, other: DataFrame, key: Key, flag: str, *, grouped_by: Key = ()
+) -> DataFrame:
+    """Add a column ``flag`` that tells whether the row's key occurs in ``other``.
+
+    If ``rows`` has just been ``grouped_by`` a part of the key, and has no nulls in it, name that
+    part. The rows then stay where they are, and only ``other`` is shuffled.
+    """
+    if part := key_columns(grouped_by):
+        rest = F.struct(*(name for name in key_columns(key) if name not in part))
+        joined = rows.join(other.groupBy(part).agg(F.collect_set(rest).alias(flag)), part, "left")
+        return joined.withColumn(flag, F.array_contains(flag, rest).eqNullSafe(True))
     keys = other.select(*key_columns(key)).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, keys, key).withColumn(flag, F.col(flag).isNotNull())
 

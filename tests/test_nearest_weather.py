@@ -48,6 +48,40 @@ def test_a_backfill_shuffles_each_state_three_times(shuffling, traffic, tmp_path
     assert shuffled_by(shuffling, backfill).n_rows < 3.1 * N_STATES
 
 
+def test_the_hourly_join_shuffles_each_state_four_times(shuffling, traffic, tmp_path):
+    out_of_reach = [{"cell": "c", "fetched_at": at(-100, micros=n)} for n in range(N_STATES)]
+    history = numbered(t.WEATHER_HISTORY, [{"cell": "c", "fetched_at": at(-30)}, *out_of_reach])
+    folder = write_folder(tmp_path, traffic | {t.WEATHER_HISTORY: history})
+
+    def join() -> None:
+        assert hits.join_hourly_hits(shuffling, folder).where("appended").count() == N_STATES
+
+    # To remove repeats, to match, and to meet the payload for the folders and for the table.
+    assert shuffled_by(shuffling, join).n_rows < 4.1 * N_STATES
+
+
+def test_an_hourly_hit_is_known_only_by_its_whole_key(shuffling, tmp_path):
+    def rows(*keys: tuple) -> list[dict]:
+        return [{"icao24": name, "cell": cell, "ts": at(-60)} for name, cell in keys]
+
+    flown = rows(("a", "c"), ("b", "c"), ("b", "d"), ("e", None), ("e", "c"), (None, "c"))
+    flown += rows(("f", "c"), ("g", "d")) + [{"icao24": "a", "cell": "c"}]
+    stored = rows(("a", "c"), ("a", "c"), ("a", None), ("b", "d"), ("b", None), (None, "c"))
+    observed = [
+        {"cell": "c", "fetched_at": at(-75)},
+        {"cell": "d", "fetched_at": at(-75, micros=-1)},
+        {"cell": None, "fetched_at": at(-60)},
+    ]
+    contents = {
+        t.STATES: numbered(t.STATES, flown) * 2,
+        t.WEATHER_HISTORY: numbered(t.WEATHER_HISTORY, observed),
+        t.HITS: numbered(t.HITS, stored),
+    }
+    found = hits.join_hourly_hits(shuffling, write_folder(tmp_path, contents))
+    expected = [("a", 1, False), ("b", 1, True), ("f", 1, True)]
+    assert values(found, "icao24", "history_id", "appended") == expected
+
+
 def test_dealt_states_match_as_their_instants_do(spark, awkward_dir):
     tables = read_tables(spark, awkward_dir, t.STATES, t.WEATHER_HISTORY)
     states, history = (rows.union(rows) for rows in tables)
